@@ -19,7 +19,7 @@ from tillworks.operators.fingerprints import fingerprints
 from tillworks.operators.joins import union_all
 from tillworks.operators.profile import exact_profile
 from tillworks.session import run_together
-from tillworks.sources.schemas import SchemaError
+from tillworks.sources.schemas import UNIQUE_KEYS, SchemaError
 from tillworks.sources.shop import Shop, file_schema
 from tillworks.sources.store import PARTS, RELEASES, Release, Store
 
@@ -52,52 +52,64 @@ def _require_contents(tables: Mapping[str, DataFrame], expected: Mapping[str, An
         raise BackupError(f"row count or checksum differs for {', '.join(wrong)}")
 
 
-def write_backup(store: Store, tables: Mapping[str, DataFrame], **notes: Any) -> Release:
+def write_backup(
+    store: Store, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None
+) -> Release:
     """Copy tables into a store, and publish them once the copy is seen to equal the originals."""
     with store.publish(fresh=True) as backup:
         backup.write_all(tables)
-        backup.notes.update(notes, **{CONTENTS: _contents(tables)})
+        backup.notes = {**(notes or {}), CONTENTS: _contents(tables)}
         _require_contents(backup.read_all(), backup.notes[CONTENTS])
     return backup
 
 
-def write_differential(
-    store: Store, full: Release, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
-) -> Release:
-    """Back up only the rows in which ``tables`` differ from a full backup, by their unique ``keys``.
+def write_differential(store: Store, full: Release, tables: Mapping[str, DataFrame]) -> Release:
+    """Back up only the rows in which ``tables`` differ from a full backup.
 
-    The manifest names the full backup and records what the two together must restore to.
+    The manifest names the full backup and records what the two together must restore to. A table
+    that has no unique key, or that the full backup holds in no such form, is copied whole.
     """
-    changes = {name: table_diff(full[name], rows, keys[name]) for name, rows in tables.items()}
+    if CONTENTS not in full.notes or DIFFERENTIAL in full.notes:
+        raise BackupError(f"{full.folder} holds no complete full backup")
+    keys = {
+        name: list(UNIQUE_KEYS[name])
+        for name, rows in tables.items()
+        if name in UNIQUE_KEYS and name in full and full[name].dtypes == rows.dtypes
+    }
+    changes = {name: table_diff(full[name], tables[name], key) for name, key in keys.items()}
     basis = {
         "full_backup": full.folder.uri,
         "full_version": full.version,
-        "keys": {name: list(keys[name]) for name in tables},
+        "keys": keys,
         CONTENTS: _contents(tables),
     }
-    return write_backup(store, changes, **{DIFFERENTIAL: basis})
+    return write_backup(store, {**tables, **changes}, {DIFFERENTIAL: basis})
 
 
-def read_verified(backup: Release) -> dict[str, DataFrame]:
-    """The tables that a full or differential backup stands for. Raises ``BackupError`` if it is unsound."""
+def _verify_files(backup: Release) -> None:
     if CONTENTS not in backup.notes:
         raise BackupError(f"{backup.folder} holds no complete backup")
     spark = backup.folder.spark
     try:
-        tables = backup.read_all()
-        schemas = run_together(spark, *[partial(file_schema, spark, *table) for table in backup.tables.items()])
-        for (name, table), schema in zip(backup.tables.items(), schemas, strict=True):
-            if schema.simpleString() != table.schema.simpleString():
+        footers = [partial(file_schema, spark, *table) for table in backup.tables.items()]
+        for name, schema in zip(backup.tables, run_together(spark, *footers), strict=True):
+            if schema.simpleString() != backup.tables[name].schema.simpleString():
                 raise BackupError(f"the schema of {name} differs from the manifest")
-        _require_contents(tables, backup.notes[CONTENTS])
+        _require_contents(backup.read_all(), backup.notes[CONTENTS])
     except (Py4JJavaError, PySparkException, SchemaError) as error:
         raise BackupError(f"a file in {backup.folder} is missing or damaged") from error
 
+
+def read_verified(backup: Release) -> dict[str, DataFrame]:
+    """The tables that a full or differential backup stands for; ``BackupError`` if it is unsound."""
+    _verify_files(backup)
+    tables = backup.read_all()
     if basis := backup.notes.get(DIFFERENTIAL):
-        full = read_verified(Store(spark, basis["full_backup"]).release(basis["full_version"]))
-        tables = {name: apply_diff(full[name], tables[name], basis["keys"][name]) for name in tables}
+        full = Store(backup.folder.spark, basis["full_backup"]).release(basis["full_version"])
+        _verify_files(full)
+        for name, key in basis["keys"].items():
+            tables[name] = apply_diff(full[name], tables[name], key)
         _require_contents(tables, basis[CONTENTS])
-        return full | tables
     return tables
 
 
@@ -121,19 +133,36 @@ def _database_tables(shop: Shop) -> dict[str, DataFrame]:
     return dict(zip(names, tables, strict=True))
 
 
-def backup_database(spark: SparkSession, source: str, backup: str | None = None) -> DataFrame:
-    """Export the whole database to the folder ``backup``, exactly as it is, and return the manifest."""
-    written = write_backup(Store(spark, backup), _database_tables(Shop(spark, source)))
-    manifest = [
+def _manifest(backup: Release) -> DataFrame:
+    entries = [
         {
             "table_name": name,
             "row_count": content["row_count"],
-            "column_names": ",".join(written.tables[name].schema.names),
+            "column_names": ",".join(backup.tables[name].schema.names),
             "checksum": content["checksum"],
         }
-        for name, content in written.notes[CONTENTS].items()
+        for name, content in backup.notes[CONTENTS].items()
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(manifest))
+    return backup.folder.spark.createDataFrame(pa.Table.from_pylist(entries))
+
+
+def backup_database(spark: SparkSession, source: str, backup: str | None = None) -> DataFrame:
+    """Export the whole database to the folder ``backup``, exactly as it is.
+
+    Returns the manifest: each table's row count, columns and checksum.
+    """
+    return _manifest(write_backup(Store(spark, backup), _database_tables(Shop(spark, source))))
+
+
+def backup_changes(
+    spark: SparkSession, source: str, full_backup: str, backup: str | None = None
+) -> DataFrame:
+    """Export to the folder ``backup`` only the rows that changed since a full backup.
+
+    Restoring that folder rebuilds the database from both. Returns the manifest of the changes.
+    """
+    full, tables = Store(spark, full_backup).current(), _database_tables(Shop(spark, source))
+    return _manifest(write_differential(Store(spark, backup), full, tables))
 
 
 def restore_backup(

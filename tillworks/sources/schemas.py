@@ -41,7 +41,7 @@ _REVIEW = _columns(
 )
 
 SCHEMAS = {
-    # Stored tables. The first column is the key; order_items adds line_no to it.
+    # Stored tables.
     "lookup_codes": _columns(code_id=BIGINT, code_kind=TEXT, code_name=TEXT),
     "customers": _columns(
         customer_id=BIGINT,
@@ -122,6 +122,17 @@ SCHEMAS = {
     ),
 }
 
+UNIQUE_KEYS = {
+    "lookup_codes": ("code_id",),
+    "customers": ("customer_id",),
+    "suppliers": ("supplier_id",),
+    "products": ("product_id",),
+    "inventory": ("product_id",),
+    "customer_orders": ("order_id",),
+    "order_items": ("order_id", "line_no"),
+    "reviews": ("review_id",),
+}
+
 
 class ForeignKey(NamedTuple):
     """A column whose values must be keys of the ``parent`` table."""
