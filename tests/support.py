@@ -90,8 +90,8 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, job, folder: str) -> None:
-    """Check a job's result against its plain SQL: names, types and rows."""
+def assert_matches_sql(result: DataFrame, job, folder: str) -> int:
+    """Check the names, types and rows of a job's result against its plain SQL; return its size."""
     found, expected = result.toArrow(), run_sql(folder, plain_sql(job))
     assert found.column_names == expected.column_names
     for mine, theirs in zip(found.schema, expected.schema, strict=True):
@@ -99,3 +99,4 @@ def assert_matches_sql(result: DataFrame, job, folder: str) -> None:
     assert found.num_rows == expected.num_rows
     for mine, theirs in zip(rows_of(found), rows_of(expected), strict=True):
         assert all(map(_close, mine, theirs)), f"{mine} should be {theirs}"
+    return found.num_rows

@@ -6,8 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join, tiled_join, union_all
-from tillworks.session import task_count
+from tillworks.operators.joins import lookup_join, spread, tiled_join, union_all
 from tillworks.sources.scratch import materialize
 
 SMALL_BASKET = 256
@@ -43,8 +42,8 @@ def _sum_counts(*counts: DataFrame) -> DataFrame:
 
 def _with_later_item(rows: DataFrame, group: list[str]) -> DataFrame:
     """Each ``item`` with each ``later_item`` of its group. Only for groups of bounded size."""
-    spread = rows.repartition(task_count(rows.sparkSession), *group)
-    lists = spread.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    lists = spread(rows, *group).groupBy(*group).agg(items)
     later = F.slice("items", F.col("position") + 2, F.size("items"))
     firsts = lists.select(*group, "items", F.posexplode("items").alias("position", "item"))
     return firsts.select(*group, "item", F.explode(later).alias("later_item"))

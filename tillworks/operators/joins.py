@@ -18,6 +18,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks, by key or evenly, ahead of a step that multiplies their work.
+
+    Spark sizes tasks by input bytes, which is far too few tasks for such a step.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def lookup_join(
     rows: DataFrame,
     per_key: DataFrame,
@@ -25,11 +33,11 @@ def lookup_join(
     how: str = "left",
     key_count: int | None = None,
 ) -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
+    """Join rows to a computed table that has one row per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join key does not, so it is rebalanced first. A narrow aggregate whose
-    ``key_count`` is known and small is broadcast instead.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    result of an aggregate or a join on the same key does not, so it is rebalanced first. A narrow
+    table whose ``key_count`` is known and small is broadcast instead.
     """
     small = key_count is not None and key_count <= MAX_BROADCAST_ROWS
     return rows.join(per_key.hint("broadcast" if small else "rebalance"), list(keys), how)
@@ -56,9 +64,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, right_size: str) ->
     tiles = F.ceil(F.col(right_size) / TILE_ROWS)
     copies = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(right_size)
-    # The inputs are small next to the output, so Spark must not size the tasks by them.
-    spread = dealt.repartition(task_count(left.sparkSession), key, "tile")
-    return copies.join(spread.hint("merge"), [key, "tile"]).drop("tile")
+    return copies.join(spread(dealt, key, "tile").hint("merge"), [key, "tile"]).drop("tile")
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
@@ -68,6 +74,5 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """
     chunk_starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))
     chunks = rows.where(times > 0).withColumn("chunk", F.explode(chunk_starts))
-    spread = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
     in_chunk = F.sequence("chunk", F.least(F.col("chunk") + COPIES_PER_CHUNK - 1, times))
-    return spread.withColumn(number, F.explode(in_chunk)).drop("chunk")
+    return spread(chunks).withColumn(number, F.explode(in_chunk)).drop("chunk")

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField
 
 from tillworks.functions.money import or_zero
 from tillworks.functions.text import is_blank
+from tillworks.operators.joins import spread
 
 # 2**14 registers give distinct counts with a standard error below 1 percent.
 SKETCH_BITS = 14
@@ -77,7 +78,8 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
         )
 
     joint = (
-        rows.select(_values(rows).alias("values"))
+        spread(rows)
+        .select(_values(rows).alias("values"))
         .select("values", F.posexplode("values").alias("left", "left_value"))
         .select("left", "left_value", F.posexplode("values").alias("right", "right_value"))
         .where(F.col("left") < F.col("right"))

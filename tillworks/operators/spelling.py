@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.hashing import text_key
+from tillworks.operators.joins import spread
 
 
 def with_edit_patterns(rows: DataFrame, column: str) -> DataFrame:
@@ -34,7 +35,7 @@ def suggest_spellings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def patterns(side: DataFrame, other: DataFrame) -> DataFrame:
         # A word's patterns grow with the square of its length, so skip those too long to match.
         longest = other.agg(F.zeroifnull(F.max(F.length("word")))).first()[0]
-        return with_edit_patterns(side.where(F.length("word") <= longest + 1), "word")
+        return with_edit_patterns(spread(side.where(F.length("word") <= longest + 1)), "word")
 
     rank = F.struct((-F.col("weight")).alias("lightness"), F.col("word").alias("suggestion"))
     best = patterns(vocabulary, words).groupBy("pattern").agg(F.min(rank).alias("rank"))

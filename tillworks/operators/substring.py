@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
-from tillworks.session import task_count
+from tillworks.operators.joins import lookup_join, spread
 from tillworks.sources.scratch import materialize
 
 GRAM_WIDTHS = (1, 2, 4, 8)
@@ -25,8 +24,7 @@ def substring_join(terms: DataFrame, texts: DataFrame) -> DataFrame:
     texts, so it only meets texts that nearly contain it, in an ordinary equality join. Both inputs
     are read more than once.
     """
-    spread = texts.repartition(task_count(texts.sparkSession), "text")
-    text_grams = _grams(spread, "text", F.explode(F.lit(list(GRAM_WIDTHS))))
+    text_grams = _grams(spread(texts), "text", F.explode(F.lit(list(GRAM_WIDTHS))))
     widest = F.greatest(*[F.when(F.length("term") >= width, width) for width in GRAM_WIDTHS])
     term_grams = _grams(terms.select("term"), "term", widest)
 

@@ -102,7 +102,8 @@ def _restock(shop: Shop, release: Draft, changes: DataFrame) -> DataFrame:
 
 
 def _admit_reviews(shop: Shop, pending: Shop, release: Draft, orders: DataFrame) -> DataFrame:
-    deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
+    # The orders come from a join on order_id; only a new shuffle lets Spark split a huge order.
+    deliveries = delivered_lines(orders.hint("rebalance"), shop["order_items"], shop.codes)
     judged = materialize(judge_submissions(pending["review_submissions"], deliveries), "submissions")
     return _counted(reviews_admitted=publish_reviews(release, judged))
 

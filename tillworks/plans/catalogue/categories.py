@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import tokens
+from tillworks.operators.joins import spread
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -30,8 +31,8 @@ def suggest_product_category(spark: SparkSession, source: str) -> DataFrame:
 
     texts = F.posexplode(F.array("product_name", "description")).alias("field", "text")
     word = F.explode_outer(F.array_distinct(tokens("text"))).alias("word")
-    words = products.select("product_id", "category_name", texts).select("*", word).drop("text")
-    words = materialize(words, "product_words")
+    fields = spread(products).select("product_id", "category_name", texts)
+    words = materialize(fields.select("*", word).drop("text"), "product_words")
     own = [F.col("category_name").eqNullSafe(name).cast("int") for name in sizes]
     seen = words.groupBy("field", "word").agg(F.array(*map(F.sum, own)).alias("seen"))
 

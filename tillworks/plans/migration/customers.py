@@ -10,7 +10,7 @@ from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.hashing import pbkdf2_sha256
 from tillworks.functions.text import is_blank
 from tillworks.operators.constraints import count_true, first_true
-from tillworks.session import task_count
+from tillworks.operators.joins import spread
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
@@ -97,9 +97,7 @@ def hash_credentials(
     records = Shop(spark, source)["legacy_customers"].select("record_id", "customer_id", *SECRETS)
     password, salt = F.col("plain_password"), F.nullif(F.col("salt"), F.lit(""))
     faults = {"no_password": password.isNull(), "no_salt": salt.isNull()}
-    # The rows are small and hashing is slow by design, so tasks are not sized by bytes.
-    spread = records.distinct().repartition(task_count(spark), "record_id")
-    credentials = spread.select(
+    credentials = spread(records.distinct()).select(
         "record_id",
         "customer_id",
         pbkdf2_sha256(password, salt, iterations).alias("password_hash"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import union_all
 from tillworks.operators.profile import functional_dependencies, sketched_profile
-from tillworks.session import task_count
 from tillworks.sources.shop import Shop
 
 
@@ -33,5 +32,4 @@ def discover_dependencies(
 
     Repeated rows count once. A dependency holds exactly when it has no violating values.
     """
-    # Each row is expanded once per pair of columns, so tasks are not sized by their input.
-    return functional_dependencies(Shop(spark, source)[table].distinct().repartition(task_count(spark)))
+    return functional_dependencies(Shop(spark, source)[table].distinct())

@@ -9,7 +9,7 @@ from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of, moment
 from tillworks.functions.money import as_total, line_total, or_zero
 from tillworks.operators.constraints import first_true
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.sales import sale_lines
 from tillworks.rules.statuses import sequenced_change
@@ -71,8 +71,7 @@ def daily_stock_movements(spark: SparkSession, source: str) -> DataFrame:
 
     units, none = F.col("quantity"), F.lit(0)
     daily = (
-        shop["order_items"]
-        .join(_movement_days(shop), "order_id")
+        lookup_join(shop["order_items"], _movement_days(shop), ["order_id"], "inner")
         .select(
             "product_id",
             F.inline(F.array(movement("out_day", units, none), movement("back_day", none, units))),
