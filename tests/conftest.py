@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import write_shop
 from tillworks import build_session
+from tillworks.sources.files import Location
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,19 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopped_before_publishing(monkeypatch) -> Callable[[], AbstractContextManager]:
+    """A block in which a job writes all its tables and is then stopped short of its manifest."""
+
+    def stop(*_: object) -> None:
+        raise RuntimeError("stopped by the test")
+
+    @contextmanager
+    def block() -> Iterator[None]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "create_text", stop)
+            yield
+
+    return block

@@ -2,15 +2,18 @@
 
 import math
 import os
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillworks import Shop
 from tillworks.plain_sql import plain_sql
 from tillworks.sources.schemas import SCHEMAS
 
@@ -29,6 +32,8 @@ CODES = [
     (HOME, "product_category", "Home"),
 ]
 RAW_TABLES = [name for name in SCHEMAS if name != "reviews"]
+SALES = """(SELECT * FROM order_items JOIN customer_orders USING (order_id)
+    WHERE status_id NOT IN (SELECT code_id FROM lookup_codes WHERE code_name = 'Cancelled'))"""
 
 at = datetime.fromisoformat
 
@@ -100,3 +105,23 @@ def assert_matches_sql(result: DataFrame, job, folder: str) -> int:
     for mine, theirs in zip(rows_of(found), rows_of(expected), strict=True):
         assert all(map(_close, mine, theirs)), f"{mine} should be {theirs}"
     return found.num_rows
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of these rows, with columns given as in SQL."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def request(number: int, kind: str, when: str = "2025-01-01", **fields: object) -> dict:
+    return {"request_id": number, "request_type": kind, "requested_ts": at(when), **fields}
+
+
+def change(number: int, order: int, status: int, when: str, received: str | None = None) -> tuple:
+    return (number, order, status, at(when), at(received or when))
+
+
+def published(spark: SparkSession, folder: str, table: str, *columns: str) -> list[tuple]:
+    """The rows of a table in a folder's current release."""
+    return rows_of(Shop(spark, folder)[table].select(*(columns or "*")))

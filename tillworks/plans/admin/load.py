@@ -60,7 +60,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     """
     raw = Shop(spark, source)
     tables = [table for step in LOAD_STEPS for table in step]
-    raw.require(*tables)
+    raw.require(*tables, each_file=True)
     with Store(spark, target).publish(fresh=True) as database:
         for step in LOAD_STEPS:
             run_together(spark, *[partial(_load_table, raw, database, table) for table in step])

@@ -47,7 +47,7 @@ def stage_legacy_order_lines(
     ``quarantined_order_lines``. Returns each distinct row's readable values and outcome.
     """
     shop = Shop(spark, source)
-    shop.require(EXTRACT)
+    shop.require(EXTRACT, each_file=True)
     keys = [*LINE_KEY, "customer_id", "product_id"]
     typed = {
         "order_ts": parse_time("order_time"),
@@ -90,7 +90,7 @@ def normalize_legacy_orders(
     outcome; a conflict holds back only that key, not the rows that point to it.
     """
     shop = Shop(spark, source)
-    shop.require(EXTRACT)
+    shop.require(EXTRACT, each_file=True)
     extract = shop[EXTRACT]
     found = run_together(spark, *[partial(_versions, extract, entity) for entity in ENTITIES.values()])
     agreed = F.col("versions") == 1

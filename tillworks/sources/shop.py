@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property, partial
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -67,12 +68,14 @@ class Shop:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return listing.load(parts).drop("content")
 
-    def require(self, *names: str) -> None:
+    def require(self, *names: str, each_file: bool = False) -> None:
         """Raise ``SchemaError`` unless the files of these tables have the declared columns.
 
-        Spark reads a column that a file lacks as null, so jobs that publish check first.
+        Spark reads a column that a file lacks as null, so jobs that publish check first. The
+        footers show a wrong type in any file, and a column that all files lack. To notice one that
+        only some lack takes a scan; ``each_file`` asks for that, for files that come from outside.
         """
-        run_together(self.spark, *(partial(self._require, name) for name in names))
+        run_together(self.spark, *(partial(self._require, name, each_file) for name in names))
 
     @contextmanager
     def revise(self, target: str | None) -> Iterator[Draft]:
@@ -87,11 +90,17 @@ class Shop:
             draft.tables.update(self.release.tables)
             yield draft
 
-    def _require(self, name: str) -> None:
+    def _require(self, name: str, each_file: bool) -> None:
         if name not in self:
             raise SchemaError(f"{self.folder} has no table {name}")
         found = file_schema(self.spark, name, self.release.tables[name])
         require_columns(name, found, SCHEMAS[name])
+        rows = self[name]
+        if each_file and len(rows.inputFiles()) > 1:
+            fewest = F.least(*map(F.count, rows.columns)).alias("fewest_values")
+            files = rows.groupBy("_metadata.file_path").agg(fewest)
+            for path, _ in files.where(F.col("fewest_values") == 0).toLocalIterator():
+                require_columns(path, self.spark.read.parquet(unquote(path)).schema, SCHEMAS[name])
 
 
 def file_schema(spark: SparkSession, name: str, table: Table) -> StructType:
