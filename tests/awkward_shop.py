@@ -36,18 +36,70 @@ BIRTHDAYS = [
     date(2025, 3, 1),
 ]
 WORDS = ["widget", "Widgets", "CAFÉ", "cafe", "50%", "usb_c", "黒", "a.b", "📦box", "aaaaaaaaaa"]
-TERMS = [None, "", "  ", " WIDGET ", "idg", "%", "_", "a", "widgt", "widgetz", "cafés", "t c", "a b",
-         "📦bax", "aaaaaaaaa", "widget cafe", "zzzz zzzz", "a*b", "x" * 300]
+TERMS = [
+    None,
+    "",
+    "  ",
+    " WIDGET ",
+    "idg",
+    "%",
+    "_",
+    "a",
+    "widgt",
+    "widgetz",
+    "cafés",
+    "t c",
+    "a b",
+    "📦bax",
+    "aaaaaaaaa",
+    "widget cafe",
+    "zzzz zzzz",
+    "a*b",
+    "x" * 300,
+]
 TEXTS = [None, "", " \n", "Great!", "GREAT! ", "great!\r\n", "so\t bad", "so bad", "So bad."]
 NAMES = [None, "", " ", "Ann Lee", " Ann Lee", "Lee, Ann", "Bo Ek", "ロタル"]
 EMAILS = [None, "", " ", *["none@shop.example"] * 9, *[f"P{n}@shop.example " for n in range(12)]]
 PHONES = [None, "n/a", "٣٣", *[f"+999 {n}" for n in range(25)], *[f"999-{n}" for n in range(25)]]
-TIME_TEXTS = [None, "", "soon", "2023-03-01 10:00:00", " 01/03/2023 10:00 ", "2023-02-30 10:00:00",
-              "2024-03-10 02:30:00", "2023-03-01 24:00:00", "2023-03-01 23:59:60", "1/3/2023 10:00",
-              "2023-03-01T10:00:00", "2023-03-01 10:00:00\n", "29/02/2024 00:00", "29/02/2023 00:00",
-              "0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00"]
-NUMBER_TEXTS = [None, "", "1", " 2 ", "-1", "+1", "007", "1234567890", "1,234.5", "1,23", "1.234",
-                "12,345,678.90", "1234,567", "٣", "1\n", "1.", ".5", "1e3"]
+TIME_TEXTS = [
+    None,
+    "",
+    "soon",
+    "2023-03-01 10:00:00",
+    " 01/03/2023 10:00 ",
+    "2023-02-30 10:00:00",
+    "2024-03-10 02:30:00",
+    "2023-03-01 24:00:00",
+    "2023-03-01 23:59:60",
+    "1/3/2023 10:00",
+    "2023-03-01T10:00:00",
+    "2023-03-01 10:00:00\n",
+    "29/02/2024 00:00",
+    "29/02/2023 00:00",
+    "0000-01-01 00:00:00",
+    "0001-01-01 00:00:00",
+    "1582-10-10 00:00:00",
+]
+NUMBER_TEXTS = [
+    None,
+    "",
+    "1",
+    " 2 ",
+    "-1",
+    "+1",
+    "007",
+    "1234567890",
+    "1,234.5",
+    "1,23",
+    "1.234",
+    "12,345,678.90",
+    "1234,567",
+    "٣",
+    "1\n",
+    "1.",
+    ".5",
+    "1e3",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -79,10 +131,25 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def request(number: int) -> tuple:
         kinds = ["day_products", "update_supplier", "delete_order", *["search"] * 4]
         kind = "deactivate_customer" if number < 8 else pick(kinds)
-        return (number, kind, moment(), maybe_id(12), maybe_id(300), maybe_id(5), pick(TERMS), patch())
+        return (
+            number,
+            kind,
+            moment(),
+            maybe_id(12),
+            maybe_id(300),
+            maybe_id(5),
+            pick(TERMS),
+            patch(),
+        )
 
     def legacy_line() -> tuple:
-        order = (maybe_id(40), pick([None, 1, 2, 3]), pick(TIME_TEXTS), pick([None, "Shipped"]), "Card")
+        order = (
+            maybe_id(40),
+            pick([None, 1, 2, 3]),
+            pick(TIME_TEXTS),
+            pick([None, "Shipped"]),
+            "Card",
+        )
         customer = (maybe_id(60), pick(NAMES), None)
         product = (maybe_id(30), pick(WORDS), pick([None, "Home"]), maybe_id(60), pick(NAMES))
         return (*order, *customer, *product, pick(["1", pick(NUMBER_TEXTS)]), pick(NUMBER_TEXTS))
@@ -116,24 +183,50 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customers": [customer(number) for number in range(13)],
         "suppliers": [(n, pick(NAMES), pick(EMAILS), pick([None, "GB"])) for n in range(6)],
         "products": [
-            (n, product_name(), pick([None, 99, 3, 21, 21, 22, 22, 22, 24]), maybe_id(5), pick(PRICES), pick(TEXTS))
+            (
+                n,
+                product_name(),
+                pick([None, 99, 3, 21, 21, 22, 22, 22, 24]),
+                maybe_id(5),
+                pick(PRICES),
+                pick(TEXTS),
+            )
             for n in [*range(31), *range(100, 160)]
         ],
         "inventory": [(n, pick([None, -3, 0, 40])) for n in range(3, 32)],
         "customer_orders": [
-            (n, maybe_id(12), moment(), pick(STATUSES), pick([None, 11, 11, 12, 98])) for n in range(301)
+            (
+                n,
+                maybe_id(12),
+                moment(),
+                pick(STATUSES),
+                pick([None, 11, 11, 12, 98]),
+            ) for n in range(301)
         ],
         "order_items": items + bundles,
         "status_changes": with_repeats(
-            [(n, some_id(300), pick([1, 2, pick(STATUSES)]), moment(), moment()) for n in range(900)]
+            [
+                (n, some_id(300), pick([1, 2, pick(STATUSES)]), moment(), moment())
+                for n in range(900)
+            ]
         ),
         "review_submissions": with_repeats(
             [
-                (n, maybe_id(12), maybe_id(30), pick([None, 0, 1, 2, 3, 4, 5, 6]), pick(TEXTS), moment())
+                (
+                    n,
+                    maybe_id(12),
+                    maybe_id(30),
+                    pick([None, 0, 1, 2, 3, 4, 5, 6]),
+                    pick(TEXTS),
+                    moment(),
+                )
                 for n in range(400)
             ]
         ),
         "service_requests": with_repeats([request(number) for number in range(600)]),
         "legacy_customers": with_repeats([legacy_customer(number) for number in range(60)]),
-        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + [(None,), (None,)],
+        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + [
+            (None,),
+            (None,),
+        ],
     }

@@ -43,7 +43,7 @@ def sample_folder(scale: str) -> str:
 
 
 def add_file(folder: Path | str, table: str, rows: list) -> None:
-    """Add one file to a table. A row is a dict, or a tuple of its first columns; the rest is null."""
+    """Add one file to a table. A row is a dict or a tuple; columns that it lacks are null."""
     schema = to_arrow_schema(SCHEMAS[table])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     table_folder = Path(folder) / f"{table}.parquet"

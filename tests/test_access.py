@@ -13,7 +13,7 @@ from tillworks.jobs import all_jobs
 from tillworks.plans.admin.roles import PolicyError, publish_role_extracts
 from tillworks.plans.admin.sql_objects import publish_sql_objects
 from tillworks.plans.catalogue.search import search_products
-from tillworks.plans.orders.history import order_history
+from tillworks.plans.orders.history import customer_day_products, order_history
 
 BORN = date(1970, 1, 1)
 
@@ -40,7 +40,9 @@ def test_each_role_gets_only_its_tables_columns_and_rows(spark, source, target):
 
 def test_publishing_again_withdraws_what_is_no_longer_granted(spark, source, target, caplog):
     publish_role_extracts(spark, source, target)
-    publish_role_extracts(spark, source, target, {"analyst": {"customers": {"columns": ["country"]}}})
+    publish_role_extracts(
+        spark, source, target, {"analyst": {"customers": {"columns": ["country"]}}}
+    )
     assert list(Store(spark, f"{target}/analyst").current().tables) == ["customers"]
     assert published(spark, f"{target}/analyst", "customers") == [("GB",), ("NL",)]
     assert Store(spark, f"{target}/support").current().tables == {}
@@ -60,17 +62,23 @@ def test_publishing_again_withdraws_what_is_no_longer_granted(spark, source, tar
 )
 def test_an_unsound_policy_is_refused_before_anything_is_written(spark, source, target, policy):
     with pytest.raises(PolicyError):
-        publish_role_extracts(spark, source, target, {"good": {"inventory": {"columns": ["stock_qty"]}}, **policy})
+        publish_role_extracts(
+            spark, source, target, {"good": {"inventory": {"columns": ["stock_qty"]}}, **policy}
+        )
     assert not Path(target).exists()
 
 
 def test_the_rules_are_callable_from_sql_even_when_published_twice(spark, source):
     for _ in range(2):
         publish_sql_objects(Shop(spark, source), "demo_")
-    calls = """SELECT order_id, demo_order_total(order_id), demo_is_eligible_review(customer_id, 10),
-        demo_is_eligible_review(NULL, 10) FROM demo_customer_orders"""
+    calls = """SELECT order_id, demo_order_total(order_id),
+        demo_is_eligible_review(customer_id, 10), demo_is_eligible_review(NULL, 10)
+        FROM demo_customer_orders"""
     assert rows_of(spark.sql(calls)) == [(1, Decimal("2.50"), True, False), (2, 0, False, False)]
-    assert rows_of(spark.sql("SELECT * FROM demo_order_line_totals(1)")) == [(1, Decimal("2.50")), (2, None)]
+    assert rows_of(spark.sql("SELECT * FROM demo_order_line_totals(1)")) == [
+        (1, Decimal("2.50")),
+        (2, None),
+    ]
     assert spark.table("demo_order_history").count() == 3
     assert not spark.catalog.tableExists("demo_legacy_customers")
 
@@ -83,13 +91,33 @@ def test_age_is_the_same_in_sql_and_in_python(spark, source, day):
     assert rows_of(in_sql) == rows_of(days.select("born", age_years("born", day)))
 
 
+def test_one_customers_day_runs_from_midnight_to_midnight(spark, shop_with):
+    times = ["2025-01-01T23:59:59.999999", "2025-01-02", "2025-01-02T23:59:59.999999", "2025-01-03"]
+    orders = [(number, 1, at(time), PENDING) for number, time in enumerate(times)]
+    source = shop_with(
+        suppliers=[(5, "Firm")],
+        products=[(10, "lamp", None, 5)],
+        customer_orders=[*orders, (4, 2, at("2025-01-02"), PENDING)],
+        order_items=[(number, 1, 10, 1) for number in range(5)],
+    )
+    found = customer_day_products(spark, source, customer_id=1, day=date(2025, 1, 2))
+    assert rows_of(found.select("order_id", "supplier_name")) == [(1, "Firm"), (2, "Firm")]
+
+
 def test_the_order_history_is_a_named_view(spark, source):
     order_history(spark, source, view="demo_history")
     assert rows_of(spark.sql("SELECT DISTINCT full_name FROM demo_history")) == [("Ann",), ("Bo",)]
 
 
 @pytest.mark.parametrize(
-    ("term", "found"), [("50%", [10]), ("5_0", []), ("pACK", [11]), (" pack ", []), ("", [10, 11]), (None, [])]
+    ("term", "found"), [
+        ("50%", [10]),
+        ("5_0", []),
+        ("pACK", [11]),
+        (" pack ", []),
+        ("", [10, 11]),
+        (None, []),
+    ]
 )
 def test_search_terms_are_literal(spark, source, term, found):
     assert [row[0] for row in rows_of(search_products(spark, source, term))] == found
@@ -100,7 +128,10 @@ def test_search_terms_are_literal(spark, source, term, found):
     [
         (["older_premium_buyers", "--day", "2020-06-01", "--older-than", "49"], [(1, "Ann", 50)]),
         (["older_premium_buyers", "--category", "Home"], []),
-        (["check_unique_keys", "--keys", '{"order_items": ["product_id"]}'], [("order_items", 10, 0, 2, 2)]),
+        (
+            ["check_unique_keys", "--keys", '{"order_items": ["product_id"]}'],
+            [("order_items", 10, 0, 2, 2)],
+        ),
         (["stream_order_status", "--files-per-batch", "1"], []),
     ],
 )

@@ -28,14 +28,18 @@ def assert_same_tables(spark, first: str, second: str) -> None:
 
 @pytest.fixture
 def small_backup(spark, tmp_path):
-    return write_backup(Store(spark, str(tmp_path / "backup")), {"numbers": spark.range(0, 10, 1, 2)})
+    return write_backup(
+        Store(spark, str(tmp_path / "backup")), {"numbers": spark.range(0, 10, 1, 2)}
+    )
 
 
 def test_a_full_backup_restores_every_row(spark, tmp_path, target):
     tables = awkward_tables(seed=2)
     source, backup = write_shop(tmp_path / "shop", **tables), str(tmp_path / "backup")
     manifest = {row.table_name: row for row in backup_database(spark, source, backup).collect()}
-    assert {name: row.row_count for name, row in manifest.items()} == {name: len(tables[name]) for name in TABLES}
+    assert {name: row.row_count for name, row in manifest.items()} == {
+        name: len(tables[name]) for name in TABLES
+    }
     assert manifest["inventory"].column_names == "product_id,stock_qty"
     restore_backup(spark, backup, target)
     assert_same_tables(spark, source, target)
@@ -43,11 +47,17 @@ def test_a_full_backup_restores_every_row(spark, tmp_path, target):
 
 def test_a_differential_holds_only_changes_and_restores_the_later_state(spark, tmp_path, target):
     tables = awkward_tables(seed=3)
-    earlier = write_shop(tmp_path / "earlier", **tables | {"inventory": [(1, 1), (2, None), (3, None), (4, 4)]})
-    later = write_shop(tmp_path / "later", **tables | {"inventory": [(2, 0), (3, None), (4, 4), (5, 5)]})
+    earlier = write_shop(
+        tmp_path / "earlier", **tables | {"inventory": [(1, 1), (2, None), (3, None), (4, 4)]}
+    )
+    later = write_shop(
+        tmp_path / "later", **tables | {"inventory": [(2, 0), (3, None), (4, 4), (5, 5)]}
+    )
     full, differential = str(tmp_path / "full"), str(tmp_path / "differential")
     backup_database(spark, earlier, full)
-    sizes = dict(backup_changes(spark, later, full, differential).select("table_name", "row_count").collect())
+    sizes = dict(
+        backup_changes(spark, later, full, differential).select("table_name", "row_count").collect()
+    )
     assert (sizes["inventory"], sizes["order_items"]) == (3, 0)
     kinds = published(spark, differential, "inventory", "product_id", "change_kind")
     assert kinds == [(1, "delete"), (2, "update"), (5, "insert")]
@@ -78,7 +88,9 @@ def add_a_column(file: Path) -> None:
 
 
 @pytest.mark.parametrize("damage", [lose, truncate, alter_a_value, add_a_column])
-def test_a_damaged_backup_leaves_the_target_untouched(spark, tmp_path, target, small_backup, damage):
+def test_a_damaged_backup_leaves_the_target_untouched(
+    spark, tmp_path, target, small_backup, damage
+):
     damage(next((tmp_path / "backup").rglob("part-*.parquet")))
     with pytest.raises(BackupError):
         restore(small_backup, Store(spark, target))
@@ -101,7 +113,9 @@ def test_a_target_in_use_is_replaced_only_on_request(spark, shop_with, small_bac
     assert list(occupied.current().tables) == ["numbers"]
 
 
-def test_a_stopped_restore_can_be_rerun_without_replace(spark, target, small_backup, stopped_before_publishing):
+def test_a_stopped_restore_can_be_rerun_without_replace(
+    spark, target, small_backup, stopped_before_publishing
+):
     store = Store(spark, target)
     with stopped_before_publishing():
         restore(small_backup, store)

@@ -57,7 +57,9 @@ def test_frequent_itemsets(spark):
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(600), 600)
-    edges = [*pairwise(chain), *[(1000, leaf) for leaf in range(900, 1000)], (2000, 2000), (950, 1000)]
+    edges = [
+        *pairwise(chain), *[(1000, leaf) for leaf in range(900, 1000)], (2000, 2000), (950, 1000)
+    ]
     nodes = [*chain, *range(900, 1001), 2000, -5]
     found = connected_components(
         frame(spark, zip(nodes), "node bigint"), frame(spark, edges, "src bigint, dst bigint")
@@ -82,14 +84,18 @@ def test_product_rank_is_twenty_steps_of_weighted_pagerank(spark, shop_with):
         for line, product in enumerate(basket + basket[:1])
     ]
     cancelled = (len(baskets), 1, at("2025-01-01"), CANCELLED)
-    ranked = copurchase_product_rank(spark, shop_with(customer_orders=[*orders, cancelled], order_items=lines))
+    ranked = copurchase_product_rank(
+        spark, shop_with(customer_orders=[*orders, cancelled], order_items=lines)
+    )
 
     weights = weights_by_node(subsets(baskets, 2, 3))
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(20):
         per_weight = {node: scores[node] / sum(weights[node].values()) for node in weights}
         scores = {
-            node: 0.15 / len(weights) + 0.85 * sum(per_weight[other] * w for other, w in near.items())
+            node: 0.15 / len(weights) + 0.85 * sum(
+                per_weight[other] * w for other, w in near.items()
+            )
             for node, near in weights.items()
         }
     expected = [(node, len(weights[node]), pytest.approx(scores[node])) for node in sorted(weights)]
@@ -110,7 +116,9 @@ def test_product_communities_have_high_modularity(spark):
     pairs = rows_of(run_sql(folder, plain_sql(products_bought_together)))
     weights = weights_by_node({(a, b): shared for a, b, shared, *_ in pairs})
     found = rows_of(product_communities(spark, folder))
-    assert [row[:2] for row in found] == sorted((n, sum(near.values())) for n, near in weights.items())
+    assert [row[:2] for row in found] == sorted(
+        (n, sum(near.values())) for n, near in weights.items()
+    )
 
     members = defaultdict(set)
     for product, _, community in found:

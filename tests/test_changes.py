@@ -22,7 +22,7 @@ from tests.support import (
 from tillworks import Shop, Store
 from tillworks.plans.admin.load import load_shop_database
 from tillworks.plans.admin.recovery import restore_to_point_in_time
-from tillworks.plans.admin.release import apply_pending_changes
+from tillworks.plans.admin.release import apply_pending_changes, preview_pending_changes
 from tillworks.plans.customers.accounts import deactivate_customers
 from tillworks.plans.integrity.values import (
     check_product_prices,
@@ -87,13 +87,17 @@ def source(shop_with) -> str:
             request(6, "deactivate_customer", customer_id=2),
             request(7, "deactivate_customer"),
             request(8, "update_supplier", supplier_id=1, patch={"supplier_name": " New "}),
-            request(9, "update_supplier", supplier_id=1, patch={"supplier_name": " ", "country": "X"}),
+            request(
+                9, "update_supplier", supplier_id=1, patch={"supplier_name": " ", "country": "X"}
+            ),
             request(10, "update_supplier", supplier_id=2, patch={"supplier_name": "Other"}),
         ],
     )
 
 
-def test_a_cancellation_restocks_once_through_stops_and_reruns(spark, source, stopped_before_publishing):
+def test_a_cancellation_restocks_once_through_stops_and_reruns(
+    spark, source, stopped_before_publishing
+):
     with stopped_before_publishing():
         cancel_restock(spark, source, source)
     assert published(spark, source, "inventory") == [(10, 10)]
@@ -128,8 +132,12 @@ def test_an_account_keeps_its_first_closing_date_and_its_details(spark, source,
     deactivate_customers(spark, target, target, day=date(2025, 6, 1))
     ann, *others = published(spark, source, "customers")
     assert published(spark, target, "customers") == [(*ann[:-2], False, date(2025, 1, 1)), *others]
-    assert published(spark, target, "refused_deactivations", "request_id", "reason") == [(7, "not_found")]
-    assert published(spark, target, "customer_orders") == published(spark, source, "customer_orders")
+    assert published(spark, target, "refused_deactivations", "request_id", "reason") == [
+        (7, "not_found")
+    ]
+    assert published(spark, target, "customer_orders") == published(
+        spark, source, "customer_orders"
+    )
 
 
 def test_a_review_is_appended_only_once(spark, source, target):
@@ -160,6 +168,20 @@ def test_pending_changes_make_one_version_however_often_they_are_started(
     assert published(spark, target, "refused_deletions", "request_id") == [(3,), (4,)]
 
 
+def test_a_preview_counts_the_changes_and_makes_none(spark, source):
+    assert rows_of(preview_pending_changes(spark, source)) == [
+        ("customer_orders", "delete", 2),
+        ("customer_orders", "update", 1),
+        ("customers", "update", 1),
+        ("inventory", "insert", 1),
+        ("inventory", "update", 1),
+        ("order_items", "delete", 2),
+        ("reviews", "insert", 2),
+        ("suppliers", "update", 1),
+    ]
+    assert Store(spark, source).versions() == []
+
+
 def test_a_grown_feed_makes_a_new_version_without_repeating_the_old_work(spark, source):
     apply_pending_changes(spark, source, target=source)
     add_file(source, "status_changes", [change(6, 4, DELIVERED, "2025-01-01")])
@@ -191,13 +213,24 @@ def test_the_summary_takes_each_batch_once_and_a_late_change_corrects_it(spark,
     assert store.versions() == [1, 2, 3, 4, 5]
 
 
-def test_loading_cascades_rejections_and_can_be_rerun(spark, source, target, stopped_before_publishing):
+def test_loading_cascades_rejections_and_can_be_rerun(
+    spark, source, target, stopped_before_publishing
+):
     with stopped_before_publishing():
         load_shop_database(spark, source, target)
     load_shop_database(spark, source, target)
-    assert published(spark, target, "order_items", "order_id", "line_no") == [(1, 1), (1, 2), (2, 1), (3, 1)]
-    assert published(spark, target, "quarantined_customer_orders", "order_id", "reason") == [(4, "no_parent")]
-    assert published(spark, target, "quarantined_products", "product_id", "reason") == [(11, "check_failed")]
+    assert published(spark, target, "order_items", "order_id", "line_no") == [
+        (1, 1),
+        (1, 2),
+        (2, 1),
+        (3, 1),
+    ]
+    assert published(spark, target, "quarantined_customer_orders", "order_id", "reason") == [
+        (4, "no_parent")
+    ]
+    assert published(spark, target, "quarantined_products", "product_id", "reason") == [
+        (11, "check_failed")
+    ]
     assert published(spark, target, "quarantined_suppliers") == []
     assert published(spark, target, "reviews") == [(1, 1, 10, 5, "good\nlamp", PLACED)]
     assert published(spark, target, "codes_payment_method", "code_name") == [("Card",), ("Wallet",)]

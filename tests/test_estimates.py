@@ -52,7 +52,9 @@ def test_order_value_quantiles(spark, source):
         totals[month].append(total)
         totals["All"].append(total)
     found = rows_of(approx_order_value_quantiles(spark, source))
-    assert [row[:2] for row in found] == [(m, p) for m in sorted(totals) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == [
+        (m, p) for m in sorted(totals) for p in (25, 50, 75, 90, 99)
+    ]
     for month, percentile, count, total in found:
         below, up_to = bisect_left(totals[month], total), bisect_right(totals[month], total)
         assert count == len(totals[month]) and below < up_to
@@ -68,6 +70,11 @@ def test_column_profiles(spark, source):
             values = rows[name].drop_null().to_pylist()
             text = (None, None)
             if rows[name].type == "string":
-                text = (sum(not value.strip(" ") for value in values), max(map(len, values), default=None))
-            expected.append((table, name, rows.num_rows, rows[name].null_count, *text, about(len(set(values)))))
+                text = (
+                    sum(not value.strip(" ") for value in values),
+                    max(map(len, values), default=None),
+                )
+            expected.append(
+                (table, name, rows.num_rows, rows[name].null_count, *text, about(len(set(values))))
+            )
     assert rows_of(profile_legacy_columns(spark, source)) == expected

@@ -21,19 +21,31 @@ def check(spark, expression: Column, cases: dict, kind: str = "string") -> None:
 
 
 @pytest.mark.parametrize(
-    ("day", "leap_day_age"), [(date(2025, 2, 28), 40), (date(2025, 3, 1), 41), (date(2024, 2, 29), 40)]
+    ("day", "leap_day_age"), [
+        (date(2025, 2, 28), 40),
+        (date(2025, 3, 1), 41),
+        (date(2024, 2, 29), 40),
+    ]
 )
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark, day, leap_day_age):
     check(spark, age_years("value", day), {date(1984, 2, 29): leap_day_age}, "date")
 
 
 def test_age_counts_completed_years(spark):
-    cases = {date(1960, 8, 1): 41, date(1960, 8, 2): 40, date(2001, 8, 1): 0, date(2001, 8, 2): None, None: None}
+    cases = {
+        date(1960, 8, 1): 41,
+        date(1960, 8, 2): 40,
+        date(2001, 8, 1): 0,
+        date(2001, 8, 2): None,
+        None: None,
+    }
     check(spark, age_years("value", date(2001, 8, 1)), cases, "date")
 
 
 def test_durations_ignore_daylight_saving(spark):
-    times = frame(spark, [(at("2024-03-10"), at("2024-03-10T02:30:00.5"))], "a timestamp_ntz, b timestamp_ntz")
+    times = frame(
+        spark, [(at("2024-03-10"), at("2024-03-10T02:30:00.5"))], "a timestamp_ntz, b timestamp_ntz"
+    )
     assert times.select(seconds_between("a", "b")).first()[0] == Decimal("9000.5")
 
 
@@ -48,14 +60,19 @@ def test_a_slot_includes_its_start_but_not_its_end(spark):
 
 # The malformed values below are made up for the tests.
 def test_times_must_be_real_and_exactly_formatted(spark):
-    good = {" 2023-03-01 10:00:05 ": at("2023-03-01T10:00:05"), "29/02/2024 23:59": at("2024-02-29T23:59")}
+    good = {
+        " 2023-03-01 10:00:05 ": at("2023-03-01T10:00:05"),
+        "29/02/2024 23:59": at("2024-02-29T23:59"),
+    }
     bad = ["29/02/2023 10:00", "2023-3-01 10:00:00", "2023-03-01", "2023-03-01 10:00:60", "", None]
     check(spark, parse_time("value"), good | dict.fromkeys(bad))
 
 
 def test_quantities_are_up_to_nine_ascii_digits(spark):
     bad = ["1234567890", "+1", "1.0", "1,000", "\t1", "1\n", "٣", "-", None]
-    check(spark, parse_quantity("value"), {" -07 ": -7, "999999999": 999999999} | dict.fromkeys(bad))
+    check(
+        spark, parse_quantity("value"), {" -07 ": -7, "999999999": 999999999} | dict.fromkeys(bad)
+    )
 
 
 def test_prices_have_all_their_commas_or_none(spark):
@@ -65,7 +82,11 @@ def test_prices_have_all_their_commas_or_none(spark):
 
 
 def test_only_spaces_are_trimmed(spark):
-    check(spark, folded("value"), {" CAFÉ ": "café", "ΟΔΟΣ": "οδος", "\tA": "\ta", "  ": None, None: None})
+    check(
+        spark,
+        folded("value"),
+        {" CAFÉ ": "café", "ΟΔΟΣ": "οδος", "\tA": "\ta", "  ": None, None: None},
+    )
     check(spark, squeezed("value"), {"\tA \r\n b ": "a b", "\n": None, "a b": "a b"})
     check(spark, digits("value"), {"+9 (1)-2": "912", "٣": None})
     check(spark, distinct_words("value"), {" A  b, a": ["a", "b,"], " ": [], None: None})
@@ -74,7 +95,9 @@ def test_only_spaces_are_trimmed(spark):
 def test_password_hashes_agree_with_the_standard_library(spark):
     # These passwords are made up for the test.
     passwords = ["", " test-only-é ", "x" * 500]
-    cases = {text: hashlib.pbkdf2_hmac("sha256", text.encode(), b"0a", 7).hex() for text in passwords}
+    cases = {
+        text: hashlib.pbkdf2_hmac("sha256", text.encode(), b"0a", 7).hex() for text in passwords
+    }
     check(spark, pbkdf2_sha256(F.col("value"), F.lit("0a"), 7), cases | {None: None})
 
 

@@ -59,7 +59,9 @@ def test_credentials_are_salted_pbkdf2_hashes(spark, source, target):
         (4, 2, None, "no_salt"),
         (5, 2, None, "no_password"),
     ]
-    assert published(spark, target, "credentials", "record_id", "salt", "iterations")[0] == (1, "0a", 1000)
+    assert published(
+        spark, target, "credentials", "record_id", "salt", "iterations"
+    )[0] == (1, "0a", 1000)
 
 
 @pytest.mark.parametrize("job", [hash_credentials, consolidate_customers, upsert_legacy_customers])
@@ -74,7 +76,9 @@ def test_no_written_file_holds_a_password(spark, source, target, job):
 
 def test_records_without_a_customer_are_set_aside(spark, source, target):
     consolidate_customers(spark, source, target)
-    assert published(spark, target, "unassigned_records", "record_id", "full_name") == [(2, "Nobody")]
+    assert published(
+        spark, target, "unassigned_records", "record_id", "full_name"
+    ) == [(2, "Nobody")]
 
 
 def test_merging_legacy_customers_again_changes_nothing(spark, source, target):
@@ -99,9 +103,14 @@ def test_staging_twice_leaves_no_row_twice(spark, source, target):
 def test_a_conflict_holds_back_only_its_own_key(spark, source, target):
     normalize_legacy_orders(spark, source, target)
     assert published(spark, target, "normalized_customer") == []
-    assert published(spark, target, "normalized_order") == [(1, 1, "01/03/2023 10:00", "Shipped", None)]
+    assert published(spark, target, "normalized_order") == [
+        (1, 1, "01/03/2023 10:00", "Shipped", None)
+    ]
     assert published(spark, target, "normalized_product") == [(10, "lamp", "Home", 5)]
     assert published(spark, target, "status_names") == [("Shipped",)]
     assert published(spark, target, "method_names") == []
     conflicts = published(spark, target, "conflicts", "source_rows", "attributes")
-    assert [(rows, json.loads(text)["customer_name"]) for rows, text in conflicts] == [(1, None), (3, "Ann")]
+    assert [(rows, json.loads(text)["customer_name"]) for rows, text in conflicts] == [
+        (1, None),
+        (3, "Ann"),
+    ]

@@ -23,7 +23,7 @@ from tillworks.plans.baskets.recommendations import recommend_products
 from tillworks.plans.catalogue.categories import suggest_product_category
 from tillworks.plans.customers.lapse import predict_customer_lapse
 from tillworks.plans.customers.value import segment_customers
-from tillworks.plans.migration.identity import match_legacy_customers
+from tillworks.plans.migration.matching import match_legacy_customers
 from tillworks.plans.orders.cancellation_risk import predict_cancellation
 from tillworks.plans.reviews.authenticity import score_fake_reviews
 from tillworks.plans.reviews.rating_model import predict_review_rating
@@ -47,16 +47,21 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 def assert_alike(first, second) -> None:
     rows = rows_of(first)
-    assert rows and rows_of(second) == [(*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in rows]
+    assert rows and rows_of(second) == [
+        (*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in rows
+    ]
 
 
 def before(tables: dict, day: str) -> dict:
-    return tables | {"customer_orders": [row for row in tables["customer_orders"] if row[2] < at(day)]}
+    return tables | {
+        "customer_orders": [row for row in tables["customer_orders"] if row[2] < at(day)]
+    }
 
 
 def purchases(source: str, period: str) -> dict[int, set[int]]:
     bought = defaultdict(set)
-    pairs = f"SELECT customer_id, product_id FROM {SALES} WHERE customer_id IS NOT NULL AND {period}"
+    pairs = f"""SELECT customer_id, product_id FROM {SALES}
+        WHERE customer_id IS NOT NULL AND {period}"""
     for customer, product in query(source, pairs):
         bought[customer].add(product)
     return bought
@@ -72,16 +77,22 @@ def test_recommendations_beat_the_bestseller_list(spark, sample):
         for customer, own in history.items()
     )
     suggestions = rows_of(recommend_products(spark, sample))
-    assert sum(product in later[customer] for customer, _, product, _ in suggestions) >= 1.5 * chart_hits
+    assert sum(
+        product in later[customer] for customer, _, product, _ in suggestions
+    ) >= 1.5 * chart_hits
 
 
 def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, shop_with, tables):
     source = shop_with(**tables)
-    history, suggested = purchases(source, "order_ts < '2024-12-01'"), recommend_products(spark, source)
+    history, suggested = purchases(
+        source, "order_ts < '2024-12-01'"
+    ), recommend_products(spark, source)
     rows, sold = rows_of(suggested), set().union(*history.values())
     assert {row[0] for row in rows} <= set(history)
     for customer, own in history.items():
-        places, products, scores = ([row[n] for row in rows if row[0] == customer] for n in (1, 2, 3))
+        places, products, scores = (
+            [row[n] for row in rows if row[0] == customer] for n in (1, 2, 3)
+        )
         assert places == list(range(1, min(10, len(sold - own)) + 1))
         assert len(set(products) & (sold - own)) == len(places)
         assert scores == sorted(scores, reverse=True)
@@ -95,13 +106,19 @@ def test_cancellations_are_told_from_deliveries(spark, sample):
 
 def test_later_statuses_do_not_reach_the_cancellation_model(spark, shop_with, tables):
     orders = tables["customer_orders"]
-    flipped = [(*row[:3], CANCELLED, row[4]) if row[2] >= at("2024-09-01") else row for row in orders]
+    flipped = [
+        (*row[:3], CANCELLED, row[4]) if row[2] >= at("2024-09-01") else row for row in orders
+    ]
     first, second = (
-        predict_cancellation(spark, shop_with(**tables | {"customer_orders": each})).drop("was_cancelled")
+        predict_cancellation(spark, shop_with(**tables | {"customer_orders": each})).drop(
+            "was_cancelled"
+        )
         for each in (orders, flipped)
     )
     assert_alike(first, second)
-    assert first.where("cancel_probability BETWEEN 0 AND 1").count() == sum(row[2] >= at("2024-09-01") for row in orders)
+    assert first.where("cancel_probability BETWEEN 0 AND 1").count() == sum(
+        row[2] >= at("2024-09-01") for row in orders
+    )
 
 
 def test_lapses_are_predicted_better_than_by_any_constant(spark, sample):
@@ -133,18 +150,23 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     last_week = f"""SELECT product_id, sum(quantity)::BIGINT FROM {SALES}
         WHERE order_ts >= '2025-01-20' AND order_ts < '2025-01-27' GROUP BY product_id"""
     repeated = found.product_id.map(dict(query(sample, last_week))).fillna(0)
-    assert (found.forecast_units - found.actual_units).abs().sum() < (repeated - found.actual_units).abs().sum()
+    assert (found.forecast_units - found.actual_units).abs().sum() < (
+        repeated - found.actual_units
+    ).abs().sum()
     assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.15)
 
 
 def test_later_sales_are_reported_but_do_not_reach_the_forecast(spark, shop_with, tables):
     source = shop_with(**tables)
     found = forecast_product_demand(spark, source)
-    weekly = f"SELECT product_id, date_trunc('week', order_ts)::DATE, sum(quantity) FROM {SALES} GROUP BY ALL"
+    weekly = f"""SELECT product_id, date_trunc('week', order_ts)::DATE, sum(quantity)
+        FROM {SALES} GROUP BY ALL"""
     units = {(product, week): sold for product, week, sold in query(source, weekly)}
     weeks = [date(2025, 1, 27) + timedelta(weeks=ahead) for ahead in range(4)]
     known = sorted({product for product, week in units if week < weeks[0]})
-    expected = [(product, week, units.get((product, week), 0)) for product in known for week in weeks]
+    expected = [
+        (product, week, units.get((product, week), 0)) for product in known for week in weeks
+    ]
     assert rows_of(found.where("forecast_units >= 0").drop("forecast_units")) == expected
     blind = forecast_product_demand(spark, shop_with(**before(tables, "2025-01-27")))
     assert_alike(found.drop("actual_units"), blind.drop("actual_units"))
@@ -173,12 +195,18 @@ def test_ratings_are_read_from_text(spark, sample):
     assert error <= 0.6 * (found.rating.mean() - found.rating).abs().mean()
 
 
-@pytest.mark.parametrize("lessons", [[], [(5, "good")], [(4, "!"), (2, "?")], [(5, "good"), (1, "bad")] * 3])
+@pytest.mark.parametrize(
+    "lessons", [[], [(5, "good")], [(4, "!"), (2, "?")], [(5, "good"), (1, "bad")] * 3]
+)
 def test_any_text_gets_a_rating_on_the_scale(spark, shop_with, lessons):
     # These review texts are made up for the test.
     texts = ["good " * 4000, "unseen", "unseen", "📦", "\n"]
-    reviews = [(100 + n, 1, 1, rating, text, at("2024-01-01")) for n, (rating, text) in enumerate(lessons)]
-    reviews += [(n, None, None, 9, text, at("2024-01-01")) for n, text in enumerate([*texts, " ", None])] * 2
+    reviews = [
+        (100 + n, 1, 1, rating, text, at("2024-01-01")) for n, (rating, text) in enumerate(lessons)
+    ]
+    reviews += [
+        (n, None, None, 9, text, at("2024-01-01")) for n, text in enumerate([*texts, " ", None])
+    ] * 2
     found = rows_of(predict_review_rating(spark, shop_with(review_submissions=reviews)))
     assert [row[0] for row in found] == list(range(len(texts)))
     assert all(1 <= row[2] <= 5 for row in found) and found[1][2] == found[2][2]
@@ -191,7 +219,9 @@ def test_categories_are_recognised(spark, sample):
 
 def test_a_products_own_category_never_speaks_for_it(spark, shop_with):
     def suggestions(*products: tuple) -> list[str | None]:
-        return [row[2] for row in rows_of(suggest_product_category(spark, shop_with(products=products)))]
+        return [
+            row[2] for row in rows_of(suggest_product_category(spark, shop_with(products=products)))
+        ]
 
     assert suggestions((1, "lamp", HOME), (2, None, 99)) == [None, "Home"]
     others = [(2, "desk lamp", HOME), (3, "floor lamp", HOME), (4, "gold watch", PREMIUM)]
@@ -201,7 +231,9 @@ def test_a_products_own_category_never_speaks_for_it(spark, shop_with):
 
 def test_fragments_are_matched_precisely_and_mostly(spark, sample):
     found = match_legacy_customers(spark, sample).dropna(subset="customer_id").toPandas()
-    known = query(sample, "SELECT customer_id FROM legacy_customers WHERE updated_ts < '2022-10-01'")
+    known = query(
+        sample, "SELECT customer_id FROM legacy_customers WHERE updated_ts < '2022-10-01'"
+    )
     right = (found.customer_id == found.matched_customer_id).sum()
     assert right >= 0.97 * found.matched_customer_id.notna().sum()
     assert right >= 0.9 * found.customer_id.isin([row[0] for row in known]).sum()
@@ -227,7 +259,10 @@ def test_matches_rest_on_details_and_not_on_placeholders_or_given_ids(spark, sho
 def test_a_ring_of_copiers_outranks_honest_buyers(spark, shop_with):
     # These reviews are made up for the test: accounts 1 to 3 praise two products they never bought.
     when, joined = at("2025-01-10"), date(2020, 1, 1)
-    ring = [(n, n % 3 + 1, 10 + n // 3, 5, "Best  EVER" if n % 2 else "best ever", when) for n in range(6)]
+    ring = [
+        (n, n % 3 + 1, 10 + n // 3, 5, "Best  EVER" if n % 2 else "best ever", when)
+        for n in range(6)
+    ]
     honest = [(6, 4, 10, 4, "works well", when), (7, 4, 10, 5, None, when)]
     source = shop_with(
         customers=[(n, None, None, None, None, None, joined, True) for n in range(1, 5)],

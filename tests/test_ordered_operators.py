@@ -39,7 +39,11 @@ def test_scans_in_both_directions(spark, rng, keys):
     ).rows.collect()
     assert len(scanned) == len(rows)
     for row in scanned:
-        group = [(n, value) for key, n, value in rows if value is not None and (key == row.key or not keys)]
+        group = [
+            (n, value)
+            for key, n, value in rows
+            if value is not None and (key == row.key or not keys)
+        ]
         before = [value for n, value in group if n < row.n]
         after = [value for n, value in group if n > row.n]
         assert (row.previous, row.sum_before) == (before[-1] if before else None, sum(before))
@@ -49,7 +53,9 @@ def test_scans_in_both_directions(spark, rng, keys):
 
 def test_a_hot_key_is_cut_into_even_slices(spark, configure):
     configure(HOT_KEY_ROWS, 1000)
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(30_000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     ordered = OrderedRows.of(rows, ["key"], ["id"])
     windows = ordered.table.groupBy(*ordered.table.drop("id").columns).count()
     assert windows.agg(F.max("count")).first()[0] < 2_500
@@ -110,5 +116,7 @@ def test_count_nearby(spark, rng):
     counted = count_nearby(events, ["key"], "time", "member", reach).collect()
     assert len(counted) == len(rows)
     for row in counted:
-        near = [who for _, key, time, who in rows if key == row.key and abs(time - row.time) <= reach]
+        near = [
+            who for _, key, time, who in rows if key == row.key and abs(time - row.time) <= reach
+        ]
         assert (row.nearby_events, row.nearby_members) == (len(near), len(set(near)))

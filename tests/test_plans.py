@@ -53,7 +53,9 @@ def test_filters_and_columns_reach_the_scan(spark, plan_of, name, pushed, unread
 def test_large_tables_are_neither_broadcast_nor_crossed(spark, configure, plan_of, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(JOBS[name](spark, sample_folder("sf0.001")))
-    assert not [word for word in ("Broadcast", "Cartesian", "Python", "SinglePartition") if word in plan]
+    assert not [
+        word for word in ("Broadcast", "Cartesian", "Python", "SinglePartition") if word in plan
+    ]
 
 
 @pytest.mark.parametrize(

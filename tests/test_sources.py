@@ -29,7 +29,10 @@ def test_a_reader_keeps_its_release_while_another_is_published(spark, target):
     reader = Shop(spark, target)
     publish(store, second=5)
     assert (reader["first"].count(), reader["second"].count()) == (1, 1)
-    assert {name: rows.count() for name, rows in store.current().read_all().items()} == {"first": 1, "second": 5}
+    assert {name: rows.count() for name, rows in store.current().read_all().items()} == {
+        "first": 1,
+        "second": 5,
+    }
 
 
 def test_a_growing_feed_stands_still_for_one_view(spark, shop_with):
@@ -40,7 +43,9 @@ def test_a_growing_feed_stands_still_for_one_view(spark, shop_with):
     assert shop["inventory"].count() == 1
 
 
-def test_a_stopped_job_publishes_nothing_and_its_parts_are_stale(spark, target, stopped_before_publishing):
+def test_a_stopped_job_publishes_nothing_and_its_parts_are_stale(
+    spark, target, stopped_before_publishing
+):
     store = Store(spark, target)
     publish(store, numbers=1)
     with stopped_before_publishing():
@@ -55,7 +60,9 @@ def test_of_two_writers_in_one_place_the_second_fails(spark, shop_with):
     folder = shop_with(inventory=[(1, 1)])
     first, second = Shop(spark, folder), Shop(spark, folder)
     with first.revise(folder) as release:
-        release.write("inventory", first["inventory"].withColumn("stock_qty", F.col("stock_qty") + 1))
+        release.write(
+            "inventory", first["inventory"].withColumn("stock_qty", F.col("stock_qty") + 1)
+        )
     with pytest.raises(ConcurrentWriteError), second.revise(folder) as release:
         release.write("inventory", second["inventory"])
     assert published(spark, folder, "inventory") == [(1, 2)]
@@ -77,13 +84,18 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, target, m
         with store.publish() as release:
             table.accumulate(release, frame(spark, [(9, 1), (number, 10)], columns))
     with store.publish() as release:
-        table.upsert(release, frame(spark, [(1, 0)], columns), withdrawn=frame(spark, [(2, 0)], columns))
+        table.upsert(
+            release, frame(spark, [(1, 0)], columns), withdrawn=frame(spark, [(2, 0)], columns)
+        )
     assert rows_of(table.read(store.current())) == [(0, 10), (1, 0), (3, 10), (9, 4)]
     assert len(store.current().tables["totals"].parts) <= 3
 
 
 @pytest.mark.parametrize(
-    "columns", [{"product_id": [1]}, {"product_id": [1], "stock_qty": ["many"]}], ids=["missing", "mistyped"]
+    "columns", [{"product_id": [1]}, {"product_id": [1], "stock_qty": ["many"]}], ids=[
+        "missing",
+        "mistyped",
+    ]
 )
 def test_a_file_must_have_the_declared_columns(spark, tmp_path, columns):
     pq.write_table(pa.table(columns), tmp_path / "inventory.parquet")
@@ -92,7 +104,10 @@ def test_a_file_must_have_the_declared_columns(spark, tmp_path, columns):
 
 
 @pytest.mark.parametrize(
-    "columns", [{"product_id": [2]}, {"product_id": [2], "stock_qty": ["many"]}], ids=["missing", "mistyped"]
+    "columns", [{"product_id": [2]}, {"product_id": [2], "stock_qty": ["many"]}], ids=[
+        "missing",
+        "mistyped",
+    ]
 )
 def test_one_bad_file_among_good_ones_is_noticed(spark, shop_with, columns):
     folder = shop_with(inventory=[(1, 1)])
@@ -103,12 +118,18 @@ def test_one_bad_file_among_good_ones_is_noticed(spark, shop_with, columns):
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
-        files = [Path(urlparse(uri).path) for uri in materialize(spark.range(3), "rows").inputFiles()]
-        assert files and all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files)
+        files = [
+            Path(urlparse(uri).path) for uri in materialize(spark.range(3), "rows").inputFiles()
+        ]
+        assert files and all(
+            path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files
+        )
     assert not any(path.exists() for path in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -51,7 +51,9 @@ def test_shuffled_batches_with_stops_before_and_after_publishing(
     spark, shop_with, target, monkeypatch, stopped_before_publishing, job
 ):
     tables = awkward_tables(seed=4)
-    feeds = {name: random.Random(5).sample(tables[name], len(tables[name])) for name in FEEDS_OF[job]}
+    feeds = {
+        name: random.Random(5).sample(tables[name], len(tables[name])) for name in FEEDS_OF[job]
+    }
     source = shop_with(**tables | {name: rows[0::3] for name, rows in feeds.items()})
     create_text = Location.create_text
 
@@ -89,7 +91,9 @@ def test_an_earlier_delivery_that_arrives_late_takes_the_stock_back(spark, shop_
 
 def test_a_timely_change_that_arrives_late_withdraws_the_flag(spark, shop_with, target):
     source = shop_with(customer_orders=[(1, None, at("2025-01-01"), PENDING)])
-    assert rows_of(stream_unshipped_orders(spark, source, target)) == [(1, None, at("2025-01-03"), None)]
+    assert rows_of(stream_unshipped_orders(spark, source, target)) == [
+        (1, None, at("2025-01-03"), None)
+    ]
     add_file(source, "status_changes", [change(1, 1, SHIPPED, "2025-01-03")])
     assert rows_of(stream_unshipped_orders(spark, source, target)) == []
 
@@ -131,7 +135,9 @@ def test_repeats_in_later_batches_are_published_once(spark, shop_with, tmp_path)
 def test_a_feed_without_files_gives_the_stored_state(spark, tmp_path, target):
     add_file(tmp_path, "suppliers", [(1, "Firm")])
     Path(tmp_path, "service_requests.parquet").mkdir()
-    assert rows_of(stream_update_suppliers(spark, str(tmp_path), target)) == [(1, "Firm", None, None, None)]
+    assert rows_of(stream_update_suppliers(spark, str(tmp_path), target)) == [
+        (1, "Firm", None, None, None)
+    ]
 
 
 def test_a_target_without_its_checkpoint_is_refused(spark, shop_with, target):

@@ -15,6 +15,7 @@ READERS = {
     str: str,
     str | None: str,
     int: int,
+    int | None: int,
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
@@ -22,17 +23,18 @@ READERS = {
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option, kind, default = parameter.name.replace("_", "-"), parameter.annotation, parameter.default
+    option = "--" + parameter.name.replace("_", "-")
+    kind, default = parameter.annotation, parameter.default
     if default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         command.add_argument("--every", help="keep running, such as every '1 minute'")
     elif kind is bool:
-        command.add_argument(f"--{option}", action=argparse.BooleanOptionalAction, default=default)
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     else:
         reader = READERS.get(kind, json.loads)
-        command.add_argument(f"--{option}", type=reader, default=default, help="default: %(default)s")
+        command.add_argument(option, type=reader, default=default, help="default: %(default)s")
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> None:

@@ -15,6 +15,12 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def within_days(column: str, first_day: date, last_day: date) -> Column:
+    """Whether a timestamp is on one of these days, as a range that the Parquet scan can apply."""
+    end = last_day + timedelta(days=1)
+    return (F.col(column) >= moment(first_day)) & (F.col(column) < moment(end))
+
+
 def month_of(column: str) -> Column:
     """The first day of the month. Group by this and label the few groups afterwards."""
     return F.trunc(day_of(column), "month")
@@ -34,6 +40,10 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)")
 
 
+def hours_between(start: str, end: str) -> Column:
+    return seconds_between(start, end).cast("double") / 3600
+
+
 def time_slot(column: str, length: timedelta) -> Column:
     """The start of the slot that holds a timestamp, when time is cut into slots of ``length``."""
     origin = moment(date.min)

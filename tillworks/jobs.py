@@ -1,4 +1,4 @@
-"""Finding the jobs: the public functions in ``plans`` and ``streaming`` that start with a session."""
+"""The jobs: all public functions in ``plans`` and ``streaming`` that take a session first."""
 
 import inspect
 from collections.abc import Callable

@@ -1,6 +1,6 @@
 """Rules that set bad rows aside instead of failing the job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,10 @@ def count_true(conditions: Sequence[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    return count_true([F.col(column).isNull() for column in columns]) > 0
+
+
 def with_orphan_flag(child: DataFrame, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
     """Add whether any non-null foreign key of a row lacks its parent.
 
@@ -64,7 +68,7 @@ def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> Da
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Non-null keys held by several rows, with ``row_count`` and the number of ``distinct_rows``."""
+    """The non-null keys that several rows hold, with ``row_count`` and ``distinct_rows``."""
     versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")

@@ -16,7 +16,7 @@ class Fingerprint(NamedTuple):
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, Fingerprint]:
-    """The row count and order-independent checksum of each table, from one scan and no shuffle of rows."""
+    """The row count and order-independent checksum of each table, from one scan of each."""
     measured = union_all(
         rows.agg(F.lit(name), F.count("*"), table_checksum(rows.schema)).toDF(
             "name", *Fingerprint._fields

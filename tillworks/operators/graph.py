@@ -1,5 +1,6 @@
 """Iterative algorithms on undirected graphs, given as tables of ``src`` and ``dst`` node ids."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,27 +21,23 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges with each end that has a ``leader`` replaced by it."""
+    """The edges with each end replaced by its ``leader``."""
     for end in ("src", "dst"):
-        led = edges.join(leaders.toDF(end, "leader"), end, "left")
-        edges = led.withColumn(end, F.coalesce("leader", end)).select(*edges.columns)
+        led = edges.join(leaders.toDF(end, "leader"), end)
+        edges = led.withColumn(end, F.col("leader")).select(*edges.columns)
     return edges
 
 
 def _label_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Follow successive ``node`` to ``leader`` tables; add each group's lowest node and size."""
-    groups = nodes.withColumn("leader", F.col("node"))
+
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        joined = earlier.join(later.toDF("leader", "onward"), "leader", "left")
+        return joined.withColumn("leader", F.coalesce("onward", "leader")).select(*earlier.columns)
+
     # Later tables are smaller, so they are composed first.
-    final = None
-    for merged in reversed(merges):
-        if final is not None:
-            onward = merged.join(final.toDF("leader", "onward"), "leader", "left")
-            moved_later = final.join(merged, "node", "left_anti")
-            merged = onward.select("node", F.coalesce("onward", "leader").alias("leader"))
-            merged = materialize(merged.unionByName(moved_later), "leaders")
-        final = merged
-    if final is not None:
-        groups = nodes.join(final, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    steps = [nodes.withColumn("leader", F.col("node")), *merges]
+    groups = materialize(reduce(follow, reversed(steps)), "groups")
     labels = groups.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -63,8 +60,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
         lowest = both_ways(edges).groupBy("src").agg(F.min_by("dst", other_hash).alias("dst"))
-        leaders = lowest.where(other_hash < own_hash).toDF("node", "leader")
-        merges.append(materialize(leaders, "leaders"))
+        leader = F.when(other_hash < own_hash, F.col("dst")).otherwise(F.col("src"))
+        merges.append(materialize(lowest.select("src", leader).toDF("node", "leader"), "leaders"))
         edges = _contract(edges, merges[-1])
     return _label_groups(nodes, merges)
 
@@ -86,8 +83,8 @@ def communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> Data
     merges, reached = [], degrees.agg(modularity).first()[0]
     while True:
         leaders = _best_merges(links, degrees, all_weight)
-        merged = _contract(links, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        links = materialize(merged, "links")
+        merged = _contract(links, leaders).groupBy("src", "dst")
+        links = materialize(merged.agg(F.sum("weight").alias("weight")), "links")
         degrees = _degrees(links)
         gain = degrees.agg(modularity).first()[0] - reached
         if gain > 0:
@@ -104,7 +101,7 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 
 def _best_merges(links: DataFrame, degrees: DataFrame, all_weight: float) -> DataFrame:
-    """The nodes that join their most rewarding neighbour, because it is heavier and stays put."""
+    """Each node's leader: its most rewarding neighbour if that is heavier and stays, or itself."""
     between = links.where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         between = between.join(degrees.select("node", "degree").toDF(end, f"{end}_degree"), end)
@@ -115,7 +112,9 @@ def _best_merges(links: DataFrame, degrees: DataFrame, all_weight: float) -> Dat
     wishes = best.where("best.heavier").select("src", "best.dst").toDF("node", "leader")
     wishes = materialize(wishes, "wishes")
     moving = wishes.select(F.col("node").alias("leader"))
-    return wishes.join(moving, "leader", "left_anti").select("node", "leader")
+    moves = wishes.join(moving, "leader", "left_anti")
+    leaders = degrees.join(moves, "node", "left")
+    return leaders.select("node", F.coalesce("leader", "node").alias("leader"))
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -16,7 +16,7 @@ PAIR = ["item_a", "item_b"]
 def frequent_pairs(
     contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``, with their ``baskets``.
+    """The pairs ``item_a`` < ``item_b`` with their ``baskets``, if at least ``min_baskets``.
 
     A basket of up to ``small_basket`` items adds a bounded number of counts per item, which are
     summed before they are shuffled. Larger baskets go through ``_add_large_baskets``.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
 
+# Fitted numbers keep this many decimals, which hides the order in which tasks happened to finish.
+DECIMALS = 5
+
 
 def log_size(amount: Column | str) -> Column:
     """ln(1 + x), with negative and null amounts counting as 0."""
@@ -35,9 +38,9 @@ def fit_probability(examples: DataFrame, label: Column, features: Sequence[Colum
         return F.lit((positives + 1) / (size + 2))
     regression = LogisticRegression(regParam=1 / size, maxIter=100)
     model = regression.fit(training.withColumn("features", array_to_vector("features")))
-    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((value.cast("double") * weight for value, weight in terms), F.lit(model.intercept))
-    return logistic(log_odds)
+    weights = [*model.coefficients.toArray().tolist(), model.intercept]
+    terms = zip([*features, F.lit(1)], weights, strict=True)
+    return logistic(sum(value.cast("double") * round(weight, DECIMALS) for value, weight in terms))
 
 
 def logistic(log_odds: Column) -> Column:
@@ -54,7 +57,7 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
 
 
 def fit_clusters(rows: DataFrame, features: Sequence[Column], clusters: int, starts: int) -> Column:
-    """Run k-means from several starts; return the number, from 1, of the best run's nearest centre."""
+    """The number, from 1, of a row's nearest centre in the best of several k-means runs."""
     if clusters == 1 or rows.isEmpty():
         return F.lit(1)
     points = rows.select(array_to_vector(_as_array(features)).alias("features"))

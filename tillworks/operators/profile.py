@@ -42,7 +42,7 @@ def exact_profile(rows: DataFrame) -> DataFrame:
 
 
 def sketched_profile(rows: DataFrame) -> DataFrame:
-    """Per column, exact null, blank and length figures and estimated distinct values, in one scan."""
+    """Per column, exact nulls, blanks and length and estimated distinct values, in one scan."""
 
     def measures(field: StructField) -> Column:
         value = F.col(field.name)
@@ -64,7 +64,7 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 
 
 def functional_dependencies(rows: DataFrame) -> DataFrame:
-    """For each ordered pair of columns, how far the ``determinant`` is from fixing the ``dependent``.
+    """For each pair of columns, how far the ``determinant`` is from fixing the ``dependent``.
 
     ``violating_values`` counts the determinant values seen with several dependent values, and
     ``rows_to_remove`` is the fewest rows without which there would be none. Null is a value for
@@ -72,10 +72,9 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
     once and then mirrored.
     """
 
-    def direction(first: str, second: str, value: str) -> Column:
-        return F.struct(
-            F.col(first).alias("first"), F.col(second).alias("second"), F.col(value).alias("value")
-        )
+    def direction(first: str, second: str) -> Column:
+        value = F.col(f"{first}_value").alias("value")
+        return F.struct(F.col(first).alias("first"), F.col(second).alias("second"), value)
 
     joint = (
         spread(rows)
@@ -86,7 +85,7 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
         .groupBy("left", "right", "left_value", "right_value")
         .count()
     )
-    both = F.array(direction("left", "right", "left_value"), direction("right", "left", "right_value"))
+    both = F.array(direction("left", "right"), direction("right", "left"))
     measured = (
         joint.select(F.inline(both), "count")
         .dropna(subset="value")

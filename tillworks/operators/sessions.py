@@ -11,6 +11,9 @@ from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.sources.scratch import materialize
 
+# The order of what happens at one instant of a timeline, which makes both ends of a reach count.
+_ENTER, _READ, _LEAVE = range(3)
+
 
 def _session_slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """One row per key and occupied slot of length ``gap``, with the start of its session.
@@ -57,7 +60,7 @@ def count_nearby(
             return F.struct(at.alias("at"), F.lit(phase).alias("phase"), F.lit(step).alias(counter))
 
         enters, leaves = F.col(first) - F.lit(reach), F.col(last) + F.lit(reach)
-        return F.inline(F.array(mark(enters, 0, 1), mark(leaves, 2, -1)))
+        return F.inline(F.array(mark(enters, _ENTER, 1), mark(leaves, _LEAVE, -1)))
 
     stretches = session_spans(events, [*keys, member], time, 2 * reach)
     tie = F.xxhash64(*events.columns).alias("tie")
@@ -73,12 +76,13 @@ def count_nearby(
                 *keys,
                 tie,
                 F.col(time).alias("at"),
-                F.lit(1).alias("phase"),
+                F.lit(_READ).alias("phase"),
                 F.struct(*events.columns).alias("event"),
             ),
         ]
     )
-    counted = OrderedRows.of(materialize(timeline, "timeline"), keys, ["at", "phase", "tie"]).through(
+    in_time = OrderedRows.of(materialize(timeline, "timeline"), keys, ["at", "phase", "tie"])
+    counted = in_time.through(
         nearby_events=total(F.col("event_step")), nearby_members=total(F.col("member_step"))
     )
     readings = counted.rows.where(F.col("event").isNotNull())

@@ -33,7 +33,8 @@ WITH orders AS (
     UNION ALL
     SELECT quantity FROM updated JOIN order_items USING (order_id) WHERE new_status = 'Cancelled'
 ), patches AS (
-    SELECT DISTINCT request_id, supplier_id, patch.supplier_name, patch.contact_email, patch.country,
+    SELECT DISTINCT request_id, supplier_id,
+        patch.supplier_name, patch.contact_email, patch.country,
         coalesce(trim(patch.supplier_name, ' ') <> '', true) AS accepted
     FROM service_requests
     WHERE request_type = 'update_supplier' AND supplier_id IN (SELECT supplier_id FROM suppliers)

@@ -4,7 +4,7 @@ A backup is a release whose manifest also records each table's row count and che
 is written last, so a backup that stopped halfway does not exist.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
@@ -86,7 +86,8 @@ def write_differential(store: Store, full: Release, tables: Mapping[str, DataFra
     return write_backup(store, {**tables, **changes}, {DIFFERENTIAL: basis})
 
 
-def _verify_files(backup: Release) -> None:
+def verify(backup: Release) -> None:
+    """Raise ``BackupError`` unless the files have the manifest's schemas, counts and checksums."""
     if CONTENTS not in backup.notes:
         raise BackupError(f"{backup.folder} holds no complete backup")
     spark = backup.folder.spark
@@ -101,12 +102,12 @@ def _verify_files(backup: Release) -> None:
 
 
 def read_verified(backup: Release) -> dict[str, DataFrame]:
-    """The tables that a full or differential backup stands for; ``BackupError`` if it is unsound."""
-    _verify_files(backup)
+    """Verify a full or differential backup, and return the tables that it stands for."""
+    verify(backup)
     tables = backup.read_all()
     if basis := backup.notes.get(DIFFERENTIAL):
         full = Store(backup.folder.spark, basis["full_backup"]).release(basis["full_version"])
-        _verify_files(full)
+        verify(full)
         for name, key in basis["keys"].items():
             tables[name] = apply_diff(full[name], tables[name], key)
         _require_contents(tables, basis[CONTENTS])
@@ -168,7 +169,7 @@ def backup_changes(
 def restore_backup(
     spark: SparkSession, backup: str, target: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Verify the newest backup in a folder, restore it to ``target`` and profile the restored tables.
+    """Verify the newest backup in a folder, restore it to ``target`` and profile the result.
 
     An unsound backup leaves the target untouched, and a target in use needs ``replace``.
     """

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import count_true, judge, with_orphan_flag
+from tillworks.operators.constraints import any_null, judge, with_orphan_flag
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import REVIEWS, delivered_lines, has_valid_rating, with_eligibility
@@ -32,25 +32,33 @@ def _loaded_name(table: str) -> str:
 
 
 def _load_table(raw: Shop, database: Draft, table: str) -> None:
-    """Write a table's good rows, judged against the parents already loaded, and quarantine the rest."""
-    foreign_keys = FOREIGN_KEYS.get(table, ())
-    parents = {column: database[parent].select(id_column(parent)) for column, parent in foreign_keys}
-    required = {*REQUIRED.get(table, ()), *parents}
+    """Judge a table against the parents already loaded; write its good rows and its bad ones."""
+    parents = {
+        column: database[parent].select(id_column(parent))
+        for column, parent in FOREIGN_KEYS.get(table, ())
+    }
     rows = with_orphan_flag(raw[table].distinct(), parents, "is_orphan")
-    faults = {"missing_value": count_true([F.col(name).isNull() for name in sorted(required)]) > 0}
+    faults = {"missing_value": any_null([*REQUIRED.get(table, ()), *parents])}
     if table in CHECKS:
         faults["check_failed"] = ~CHECKS[table]()
     faults["no_parent"] = F.col("is_orphan")
     if table == SUBMISSIONS:
-        deliveries = delivered_lines(database["customer_orders"], database["order_items"], raw.codes)
-        rows = with_eligibility(materialize(rows, table), deliveries)
+        orders, lines = database["customer_orders"], database["order_items"]
+        rows = with_eligibility(materialize(rows, table), delivered_lines(orders, lines, raw.codes))
         faults["not_eligible"] = ~F.col("is_eligible")
     judged = judge(rows, faults).select(*raw[table].columns, "reason")
     database.write_split(judged, _loaded_name(table), f"quarantined_{table}")
 
 
+def _codes_by_kind(codes: DataFrame) -> dict[str, DataFrame]:
+    return {
+        f"codes_{kind}": codes.where(F.col("code_kind") == kind).drop("code_kind")
+        for (kind,) in codes.select("code_kind").distinct().collect()
+    }
+
+
 def load_shop_database(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Create the shop database in ``target`` from the raw files in ``source``, setting bad rows aside.
+    """Create the shop database from raw files, enforcing its rules and setting bad rows aside.
 
     A row is quarantined for the first of: 'missing_value', 'check_failed' (price or rating),
     'no_parent' among the loaded rows, so that rejections cascade, and 'not_eligible' for a review
@@ -64,11 +72,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     with Store(spark, target).publish(fresh=True) as database:
         for step in LOAD_STEPS:
             run_together(spark, *[partial(_load_table, raw, database, table) for table in step])
-        codes = database["lookup_codes"]
-        kinds = [row.code_kind for row in codes.select("code_kind").distinct().collect()]
-        database.write_all(
-            {f"codes_{kind}": codes.where(F.col("code_kind") == kind).drop("code_kind") for kind in kinds}
-        )
+        database.write_all(_codes_by_kind(database["lookup_codes"]))
 
     outcomes = union_all(
         rows.select(F.lit(table).alias("table_name"), outcome.alias("outcome"))

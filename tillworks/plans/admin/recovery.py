@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillworks.defaults import SNAPSHOT_TIME
 from tillworks.functions.dates import moment
 from tillworks.functions.money import or_zero
+from tillworks.plans.admin.backup import CONTENTS, verify
+from tillworks.plans.stock.restock import write_restocked_inventory
 from tillworks.rules.statuses import (
     of_open_orders,
     sequenced_change,
     winning_changes,
     with_new_statuses,
 )
-from tillworks.rules.stock import restock, returned_units
+from tillworks.rules.stock import returned_units
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
@@ -29,15 +31,17 @@ def restore_to_point_in_time(
 ) -> DataFrame:
     """Recover orders and stock to ``stop_time`` from a full backup and the log of status changes.
 
-    The log lies in ``log``, or else in ``backup``. It is replayed as it arrived, by ``received_ts``,
-    and an order takes no change after a final one. Returns each order's recovered status, the
-    number of changes that it took and the units that it gave back.
+    The log lies in ``log``, or else in ``backup``. It is replayed by ``received_ts``, and an
+    order takes no change after a final one. Returns each order's recovered status, the number of
+    changes that it took and the units that it gave back.
     """
     shop, store = Shop(spark, backup), Store(spark, target)
     if store.folder.uri == shop.folder.uri:
         raise ValueError("recover to a new location; the backup must stay unchanged")
+    if CONTENTS in shop.release.notes:
+        verify(shop.release)
     shop.require("customer_orders", "inventory")
-    orders, lines, inventory = shop["customer_orders"], shop["order_items"], shop["inventory"]
+    orders, lines = shop["customer_orders"], shop["order_items"]
     logged = Shop(spark, log or backup)["status_changes"]
     logged = logged.where(F.col("received_ts") <= moment(stop_time))
 
@@ -51,11 +55,11 @@ def restore_to_point_in_time(
         .groupBy("order_id")
         .agg(F.count_distinct("change_id").alias("changes_replayed"))
     )
-    cancelled = last.where(shop.codes.is_cancelled("new_status_id"))
-    stock = restock(inventory, returned_units(lines, cancelled)).select(*inventory.columns)
     with shop.revise(store.folder.uri) as recovered:
-        recovered.write_all({"customer_orders": with_new_statuses(orders, last), "inventory": stock})
+        recovered.write("customer_orders", with_new_statuses(orders, last))
+        write_restocked_inventory(recovered, shop, last)
 
+    cancelled = last.where(shop.codes.is_cancelled("new_status_id"))
     return (
         recovered["customer_orders"]
         .join(replayed, "order_id", "left")

@@ -7,39 +7,78 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
-from tillworks.operators.constraints import split
+from tillworks.operators.diff import table_diff
 from tillworks.operators.fingerprints import fingerprints
 from tillworks.operators.joins import union_all
-from tillworks.rules.accounts import DEACTIVATE_CUSTOMER, close_accounts, refused_closures
-from tillworks.rules.orders import DELETE_ORDER, delete_orders, judge_deletions
-from tillworks.rules.reviews import delivered_lines, judge_submissions, publish_reviews
+from tillworks.plans.customers.accounts import write_closures
+from tillworks.plans.orders.deletion import write_deletions
+from tillworks.plans.reviews.admission import write_reviews
+from tillworks.plans.stock.restock import write_restocked_inventory
+from tillworks.plans.suppliers.updates import write_supplier_updates
+from tillworks.rules.accounts import DEACTIVATE_CUSTOMER
+from tillworks.rules.orders import DELETE_ORDER
+from tillworks.rules.reviews import delivered_lines, judge_submissions
 from tillworks.rules.statuses import effective_changes, with_new_statuses
-from tillworks.rules.stock import restock, returned_units
-from tillworks.rules.suppliers import (
-    UPDATE_SUPPLIER,
-    apply_settings,
-    judge_patches,
-    latest_settings,
-)
+from tillworks.rules.suppliers import UPDATE_SUPPLIER
 from tillworks.session import run_together
+from tillworks.sources.schemas import SCHEMAS, UNIQUE_KEYS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Draft, Store
+from tillworks.sources.store import Draft, Store, Table
 
 TABLES = ("lookup_codes", "customers", "suppliers", "inventory", "customer_orders", "order_items")
 FEEDS = ("status_changes", "review_submissions", "service_requests")
 SUMMARY = "release_summary"
 APPLIED_INPUT = "applied_input"
-FIGURES = (
-    "newly_delivered",
-    "newly_cancelled",
-    "reviews_admitted",
-    "orders_left",
-    "lines_left",
-    "stock_total",
-    "active_customers",
-    "suppliers_changed",
-)
+
+
+def _input_checksums(shop: Shop, pending: Shop, store: Store) -> list[str]:
+    """What a run's input is known by. A database that is changed in place is known by its store."""
+    files = {"feeds": pending.files(*FEEDS)}
+    if store.folder.uri != shop.folder.uri:
+        files["tables"] = shop.files(*TABLES)
+    return [found.checksum for found in fingerprints(files).values()]
+
+
+def _write_changes(release: Draft, shop: Shop, pending: Shop, day: date) -> None:
+    changes = effective_changes(pending["status_changes"], shop["customer_orders"], shop.codes)
+    changes = materialize(changes, "changes")
+    orders = materialize(with_new_statuses(shop["customer_orders"], changes), "orders")
+
+    def admit_reviews() -> DataFrame:
+        deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
+        judged = judge_submissions(pending["review_submissions"], deliveries)
+        return write_reviews(release, materialize(judged, "submissions"))
+
+    deletions, closures, patches = map(
+        pending.requests, (DELETE_ORDER, DEACTIVATE_CUSTOMER, UPDATE_SUPPLIER)
+    )
+    admitted, *_ = run_together(
+        shop.spark,
+        admit_reviews,
+        partial(write_restocked_inventory, release, shop, changes),
+        partial(write_deletions, release, shop, orders, deletions),
+        partial(write_closures, release, shop["customers"], closures, day),
+        partial(write_supplier_updates, release, shop["suppliers"], patches),
+    )
+    release.write(SUMMARY, _summary(release, shop, changes, admitted))
+
+
+def _summary(release: Draft, shop: Shop, changes: DataFrame, admitted: DataFrame) -> DataFrame:
+    def count(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    figures = {
+        "newly_delivered": count(changes.where(shop.codes.is_delivered("new_status_id"))),
+        "newly_cancelled": count(changes.where(shop.codes.is_cancelled("new_status_id"))),
+        "reviews_admitted": count(admitted),
+        "orders_left": count(release["customer_orders"]),
+        "lines_left": count(release["order_items"]),
+        "stock_total": release["inventory"].agg(F.zeroifnull(F.sum("stock_qty"))).scalar(),
+        "active_customers": count(release["customers"].where("is_active")),
+        "suppliers_changed": count(release["suppliers"].subtract(shop["suppliers"])),
+    }
+    return shop.spark.range(1, numPartitions=1).withColumns(figures).drop("id")
 
 
 def apply_pending_changes(
@@ -59,77 +98,31 @@ def apply_pending_changes(
     shop, pending, store = Shop(spark, source), Shop(spark, feeds or source), Store(spark, target)
     shop.require(*TABLES)
     pending.require(*FEEDS)
-    files = {"feeds": pending.files(*FEEDS)}
-    if store.folder.uri != shop.folder.uri:
-        files["tables"] = shop.files(*TABLES)
-    this_input = [day.isoformat(), *[found.checksum for found in fingerprints(files).values()]]
+    this_input = [day.isoformat(), *_input_checksums(shop, pending, store)]
     published = store.current()
     if published.notes.get(APPLIED_INPUT) == this_input:
         return published[SUMMARY]
-
-    changes = effective_changes(pending["status_changes"], shop["customer_orders"], shop.codes)
-    changes = materialize(changes, "changes")
-    orders = with_new_statuses(shop["customer_orders"], changes)
     with shop.revise(store.folder.uri) as release:
-        figures = run_together(
-            spark,
-            partial(_restock, shop, release, changes),
-            partial(_admit_reviews, shop, pending, release, orders),
-            partial(_delete_orders, shop, pending, release, orders),
-            partial(_close_accounts, shop, pending, release, day),
-            partial(_update_suppliers, shop, pending, release),
-        )
-        release.write(SUMMARY, union_all(figures).agg(*map(_only_value, FIGURES)))
+        _write_changes(release, shop, pending, day)
         release.notes[APPLIED_INPUT] = this_input
     return release[SUMMARY]
 
 
-def _only_value(figure: str) -> Column:
-    return F.zeroifnull(F.sum(figure)).alias(figure)
-
-
-def _counted(**tables: DataFrame) -> DataFrame:
-    return union_all(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
-
-
-def _restock(shop: Shop, release: Draft, changes: DataFrame) -> DataFrame:
-    delivered = changes.where(shop.codes.is_delivered("new_status_id"))
-    cancelled = changes.where(shop.codes.is_cancelled("new_status_id"))
-    stock = restock(shop["inventory"], returned_units(shop["order_items"], cancelled))
-    stock = release.write("inventory", stock.select(*shop["inventory"].columns))
-    stock_total = stock.agg(F.sum("stock_qty").alias("stock_total"))
-    return union_all([_counted(newly_delivered=delivered, newly_cancelled=cancelled), stock_total])
-
-
-def _admit_reviews(shop: Shop, pending: Shop, release: Draft, orders: DataFrame) -> DataFrame:
-    # The orders come from a join on order_id; only a new shuffle lets Spark split a huge order.
-    deliveries = delivered_lines(orders.hint("rebalance"), shop["order_items"], shop.codes)
-    judged = materialize(judge_submissions(pending["review_submissions"], deliveries), "submissions")
-    return _counted(reviews_admitted=publish_reviews(release, judged))
-
-
-def _delete_orders(shop: Shop, pending: Shop, release: Draft, orders: DataFrame) -> DataFrame:
-    judged = judge_deletions(pending.requests(DELETE_ORDER), orders, shop.codes)
-    accepted, refused = split(materialize(judged, "deletions"))
-    orders, lines = delete_orders(orders, shop["order_items"], accepted)
-    release.write_all({"customer_orders": orders, "order_items": lines, "refused_deletions": refused})
-    return _counted(orders_left=release["customer_orders"], lines_left=release["order_items"])
-
-
-def _close_accounts(shop: Shop, pending: Shop, release: Draft, day: date) -> DataFrame:
-    customers, requests = shop["customers"], pending.requests(DEACTIVATE_CUSTOMER)
-    closed = close_accounts(customers, requests, day).select(*customers.columns)
-    refused = refused_closures(customers, requests)
-    release.write_all({"customers": closed, "refused_deactivations": refused})
-    return _counted(active_customers=release["customers"].where("is_active"))
-
+def preview_pending_changes(
+    spark: SparkSession, source: str, feeds: str | None = None, day: date = BUSINESS_DAY
+) -> DataFrame:
+    """Count the rows that the pending changes would insert, update and delete in each table.
 
-def _update_suppliers(shop: Shop, pending: Shop, release: Draft) -> DataFrame:
-    suppliers = shop["suppliers"]
-    judged = judge_patches(pending.requests(UPDATE_SUPPLIER), suppliers)
-    accepted, rejected = split(materialize(judged, "patches"))
-    updated = apply_settings(suppliers, latest_settings(accepted))
-    release.write_all(
-        {"suppliers": updated.select(*suppliers.columns), "rejected_supplier_updates": rejected}
-    )
-    return _counted(suppliers_changed=updated.where("changed"))
+    The release is made in a trial store and compared with the database, which stays as it is.
+    """
+    before, trial = Shop(spark, source), Store(spark)
+    apply_pending_changes(spark, source, feeds, trial.folder.uri, day)
+    after = trial.current()
+    changes = []
+    for name, key in UNIQUE_KEYS.items():
+        if after.tables.get(name) != before.release.tables.get(name):
+            earlier = before[name] if name in before else Table(SCHEMAS[name]).read(spark)
+            differences = table_diff(earlier, after[name], key)
+            changes.append(differences.select(F.lit(name).alias("table_name"), "change_kind"))
+    counts = union_all(changes).groupBy("table_name", "change_kind")
+    return counts.agg(F.count("*").alias("row_count"))

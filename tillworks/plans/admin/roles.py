@@ -18,6 +18,7 @@ from tillworks.operators.joins import union_all
 from tillworks.operators.profile import exact_profile
 from tillworks.session import run_together
 from tillworks.sources.codes import PENDING
+from tillworks.sources.files import Location
 from tillworks.sources.schemas import id_column
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Release, Store
@@ -56,7 +57,9 @@ class Scope(NamedTuple):
 
 SCOPES = {
     "active_customers": Scope("customers", lambda shop: F.col("is_active")),
-    "pending_orders": Scope("customer_orders", lambda shop: shop.codes.is_named("status_id", PENDING)),
+    "pending_orders": Scope(
+        "customer_orders", lambda shop: shop.codes.is_named("status_id", PENDING)
+    ),
 }
 
 
@@ -77,7 +80,10 @@ def _extract(shop: Shop, table: str, grant: Mapping[str, Any]) -> DataFrame:
         if scope is None or id_column(scope.table) not in rows.columns:
             raise PolicyError(f"no scope {grant['rows']} applies to {table}")
         allowed = shop[scope.table].where(scope.condition(shop))
-        rows = allowed if table == scope.table else rows.join(allowed, id_column(scope.table), "left_semi")
+        if table == scope.table:
+            rows = allowed
+        else:
+            rows = rows.join(allowed, id_column(scope.table), "left_semi")
     return rows.select(*columns)
 
 
@@ -93,7 +99,8 @@ def role_extracts(shop: Shop, policy: Policy) -> dict[str, dict[str, DataFrame]]
     }
 
 
-def _publish(store: Store, role: str, tables: Mapping[str, DataFrame]) -> Release:
+def _publish(root: Location, role: str, tables: Mapping[str, DataFrame]) -> Release:
+    store = Store(root.spark, f"{root}/{role}")
     with store.publish(fresh=True) as release:
         release.write_all(tables)
         release.notes[ROLE] = role
@@ -115,10 +122,7 @@ def publish_role_extracts(
     for name in root.names():
         if ROLE in Store(spark, f"{root}/{name}").current().notes:
             extracts.setdefault(name, {})
-    releases = run_together(
-        spark,
-        *[partial(_publish, Store(spark, f"{root}/{role}"), role, extracts[role]) for role in extracts],
-    )
+    releases = run_together(spark, *[partial(_publish, root, *role) for role in extracts.items()])
     return union_all(
         exact_profile(rows).select(
             F.lit(release.notes[ROLE]).alias("role_name"),

@@ -31,7 +31,8 @@ FUNCTIONS = (
     """order_total(of_order BIGINT) RETURNS DECIMAL(18, 2)
     RETURN SELECT max(order_total) FROM {prefix}order_totals WHERE order_id = of_order""",
     """order_line_totals(of_order BIGINT) RETURNS TABLE (line_no INT, line_total DECIMAL(18, 2))
-    RETURN SELECT line_no, quantity * unit_price FROM {prefix}order_items WHERE order_id = of_order""",
+    RETURN SELECT line_no, quantity * unit_price
+    FROM {prefix}order_items WHERE order_id = of_order""",
     """is_eligible_review(of_customer BIGINT, of_product BIGINT) RETURNS BOOLEAN
     RETURN EXISTS (
         SELECT 1 FROM {prefix}delivered_purchases

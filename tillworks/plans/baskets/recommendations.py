@@ -31,7 +31,8 @@ def _rules(sales: DataFrame) -> DataFrame:
     contents = basket_contents(sales)
     links = both_ways(frequent_pairs(contents, MIN_RULE_ORDERS).toDF("src", "dst", "shared"))
     orders = materialize(contents.groupBy("item").count().toDF("src", "orders"), "product_orders")
-    rules = links.join(orders, "src").where(F.col("shared") >= MIN_RULE_CONFIDENCE * F.col("orders"))
+    confidence = F.col("shared") / F.col("orders")
+    rules = links.join(orders, "src").where(confidence >= MIN_RULE_CONFIDENCE)
     strength = F.col("shared") / (F.col("orders") + PRIOR_ORDERS)
     # Fixed-point strengths add up alike in any order, so ties fall the same way in every run.
     return rules.select("src", "dst", strength.cast("decimal(7,6)")).toDF(
@@ -41,17 +42,18 @@ def _rules(sales: DataFrame) -> DataFrame:
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    placed = candidates.withColumn("place", F.row_number().over(by_score))
-    return placed.where(F.col("place") <= places).select("customer_id", "place", "product_id", "score")
+    place = F.row_number().over(by_score).alias("place")
+    placed = candidates.select("customer_id", place, "product_id", "score")
+    return placed.where(F.col("place") <= places)
 
 
 def _bestsellers_for(customers: DataFrame, bought: DataFrame, places: int) -> DataFrame:
-    """Enough of the products with most buyers to fill the places of customers who ``own`` so many."""
+    """The products with most buyers: for each customer, ``places`` more than they ``own``."""
     popularity = bought.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
     chart = OrderedRows.of(popularity, [], ["rarity", "product_id"]).through(rank=total(F.lit(1)))
     wanted = repeat_rows(customers, F.col("own") + places, "rank")
-    score = 1 / F.col("rank") - 1
-    return wanted.join(materialize(chart.rows, "chart"), "rank").select(*PURCHASE, score.alias("score"))
+    bestsellers = wanted.join(materialize(chart.rows, "chart"), "rank")
+    return bestsellers.select(*PURCHASE, (1 / F.col("rank") - 1).alias("score"))
 
 
 def recommend_products(

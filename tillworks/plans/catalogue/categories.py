@@ -14,49 +14,56 @@ PRIOR_PRODUCTS = 5.0
 EVIDENCE_UNIT = 1e-6
 
 
-def suggest_product_category(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest a category for every product from its name and description, to fill gaps and raise doubts.
+def _is_in(category: str) -> Column:
+    return F.col("category_name").eqNullSafe(category).cast("int")
+
+
+def _prior(category: str, sizes: dict[str, int]) -> Column:
+    """The category's share of the other labelled products; null if none of them has it."""
+    others = sum(sizes.values()) - F.col("category_name").isNotNull().cast("int")
+    return F.try_divide(F.nullifzero(sizes[category] - _is_in(category)), others)
 
-    The model is naive Bayes, which consists of counts. A labelled product is taken out of every
-    count before it is scored, so its own category never speaks for it and one pass does the work of
-    leave-one-out training.
-    """
-    shop = Shop(spark, source)
-    products = shop["products"].withColumn("category_name", shop.codes.name_of("category_id"))
-    # One row per name in the lookup table at most.
-    labelled = products.dropna(subset="category_name").groupBy("category_name").count()
-    sizes = dict(sorted(labelled.collect()))
-    if not sizes:
-        return products.select("product_id", "category_name", F.col("category_name").alias("suggested_category"))
 
+def _with_evidence(products: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Per product, an array of how much its words speak for each category."""
     texts = F.posexplode(F.array("product_name", "description")).alias("field", "text")
     word = F.explode_outer(F.array_distinct(tokens("text"))).alias("word")
     fields = spread(products).select("product_id", "category_name", texts)
     words = materialize(fields.select("*", word).drop("text"), "product_words")
-    own = [F.col("category_name").eqNullSafe(name).cast("int") for name in sizes]
-    seen = words.groupBy("field", "word").agg(F.array(*map(F.sum, own)).alias("seen"))
-
-    is_labelled = F.col("category_name").isNotNull().cast("int")
-    others = sum(sizes.values()) - is_labelled
-    # A category that only the product itself has gets a null prior, and so no score.
-    priors = [
-        F.try_divide(F.nullifzero(size - mine), others)
-        for size, mine in zip(sizes.values(), own, strict=True)
-    ]
-
-    def evidence(index: int) -> Column:
-        holders = F.col("seen")[index] - own[index]
-        return F.sum((F.log1p(holders / (PRIOR_PRODUCTS * priors[index])) / EVIDENCE_UNIT).cast("bigint"))
-
-    weighed = (
-        words.join(materialize(seen, "word_counts"), ["field", "word"], "left")
+    holders = F.array(*[F.sum(_is_in(category)) for category in sizes]).alias("holders")
+    counts = materialize(words.groupBy("field", "word").agg(holders), "word_counts")
+
+    def evidence(index: int, category: str) -> Column:
+        other_holders = F.col("holders")[index] - _is_in(category)
+        weight = F.log1p(other_holders / (PRIOR_PRODUCTS * _prior(category, sizes)))
+        return F.zeroifnull(F.sum((weight / EVIDENCE_UNIT).cast("bigint"))) * EVIDENCE_UNIT
+
+    return (
+        words.join(counts, ["field", "word"], "left")
         .groupBy("product_id", "category_name")
-        .agg(F.array(*map(evidence, range(len(sizes)))).alias("evidence"))
+        .agg(F.array(*[evidence(*category) for category in enumerate(sizes)]).alias("evidence"))
     )
 
-    def choice(index: int, name: str) -> Column:
-        score = F.log(priors[index]) + F.zeroifnull(F.col("evidence")[index]) * EVIDENCE_UNIT
-        return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("name")))
 
-    best = F.array_max(F.array(*[choice(index, name) for index, name in enumerate(sizes)]))
-    return weighed.select("product_id", "category_name", best["name"].alias("suggested_category"))
+def suggest_product_category(spark: SparkSession, source: str) -> DataFrame:
+    """Suggest a category for every product from its text, to fill gaps and raise doubts.
+
+    The model is naive Bayes over the words of name and description, so it consists of counts. A
+    labelled product is taken out of every count before it is scored: its own category never speaks
+    for it, and one pass does the work of leave-one-out training.
+    """
+    shop = Shop(spark, source)
+    products = shop["products"].withColumn("category_name", shop.codes.name_of("category_id"))
+    # One row per name in the lookup table at most.
+    labelled = products.dropna(subset="category_name").groupBy("category_name").count()
+    sizes = dict(sorted(labelled.collect()))
+
+    def choice(index: int, category: str) -> Column:
+        score = F.log(_prior(category, sizes)) + F.col("evidence")[index]
+        return F.when(score.isNotNull(), F.struct(score, F.lit(category).alias("name")))
+
+    best = F.lit(None).cast("string")
+    if sizes:
+        products = _with_evidence(products, sizes)
+        best = F.array_max(F.array(*[choice(*category) for category in enumerate(sizes)]))["name"]
+    return products.select("product_id", "category_name", best.alias("suggested_category"))

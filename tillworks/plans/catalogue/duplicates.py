@@ -17,7 +17,8 @@ def near_duplicate_products(spark: SparkSession, source: str, threshold: float =
     one, and are only told apart again to write out the pairs that were found.
     """
     words = F.sort_array(distinct_words("product_name")).alias("words")
-    products = Shop(spark, source)["products"].select("product_id", words).where(F.size("words") > 0)
+    catalogue = Shop(spark, source)["products"]
+    products = catalogue.select("product_id", words).where(F.size("words") > 0)
     sets = products.groupBy("words").agg(
         F.min("product_id").alias("set_id"), F.count("*").alias("listings")
     )

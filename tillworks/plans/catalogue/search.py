@@ -15,14 +15,15 @@ from tillworks.operators.asof import asof_join
 from tillworks.operators.joins import lookup_join
 from tillworks.operators.spelling import suggest_spellings
 from tillworks.operators.substring import substring_join
+from tillworks.rules.catalogue import has_valid_price
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 
 def _searches(shop: Shop, *columns: str) -> DataFrame:
     """Each logged search once, with its trimmed, lower-cased ``term``. Empty terms are skipped."""
-    searches = shop.requests("search").select("request_id", *columns, folded("search_term").alias("term"))
-    return searches.dropna(subset="term").distinct()
+    searches = shop.requests("search").withColumn("term", folded("search_term"))
+    return searches.dropna(subset="term").select("request_id", *columns, "term").distinct()
 
 
 def search_products(spark: SparkSession, source: str, term: str | None = "WIDGET") -> DataFrame:
@@ -33,23 +34,29 @@ def search_products(spark: SparkSession, source: str, term: str | None = "WIDGET
     shop = Shop(spark, source)
     matches = F.contains(F.lower("product_name"), F.lower(F.lit(term).cast("string")))
     category_name = shop.codes.name_of("category_id").alias("category_name")
-    return shop["products"].where(matches).select("product_id", "product_name", category_name, "price")
+    found = shop["products"].where(matches)
+    return found.select("product_id", "product_name", category_name, "price")
 
 
 def search_demand(spark: SparkSession, source: str) -> DataFrame:
-    """Run every logged term against the whole catalogue, to see what is sought and what is not found.
+    """Run every logged term against the catalogue, to see what is sought and what is not found.
 
     ``cheapest_product_id`` is the match with the lowest price above 0, then the lowest id.
     """
     shop = Shop(spark, source)
-    terms = materialize(_searches(shop).groupBy("term").agg(F.count("*").alias("search_count")), "terms")
+    terms = _searches(shop).groupBy("term").agg(F.count("*").alias("search_count"))
+    terms = materialize(terms, "terms")
+    offer = F.when(has_valid_price(), F.struct("price", "product_id"))
     # Products of one name are matched as one text.
-    names = shop["products"].groupBy(F.lower("product_name").alias("text")).agg(
-        F.count("*").alias("products"),
-        F.min(F.when(F.col("price") > 0, F.struct("price", "product_id"))).alias("cheapest"),
+    names = (
+        shop["products"]
+        .groupBy(F.lower("product_name").alias("text"))
+        .agg(F.count("*").alias("products"), F.min(offer).alias("cheapest"))
     )
-    matches = substring_join(terms, materialize(names, "names")).groupBy("term").agg(
-        F.sum("products").alias("products"), F.min("cheapest").alias("cheapest")
+    matches = (
+        substring_join(terms, materialize(names, "names"))
+        .groupBy("term")
+        .agg(F.sum("products").alias("products"), F.min("cheapest").alias("cheapest"))
     )
     return terms.join(matches, "term", "left").select(
         "term",
@@ -86,7 +93,9 @@ def search_conversion(spark: SparkSession, source: str, within_hours: int = 24)
     labelled = bought.join(labels, "text").drop("text")
     answers = lookup_join(labelled, searches.select(*wish).distinct(), wish, "left_semi")
     answers = materialize(answers.distinct(), "answers")
-    paired = asof_join(searches, answers, wish, "requested_ts", "order_ts", "order_id", forward=True)
+    paired = asof_join(
+        searches, answers, wish, "requested_ts", "order_ts", "order_id", forward=True
+    )
     in_time = F.col("order_ts") <= deadline
     wait = seconds_between("requested_ts", "order_ts").cast("double")
     return paired.select(
@@ -109,7 +118,8 @@ def typo_tolerant_search(spark: SparkSession, source: str, min_length: int = 4)
         return words.groupBy("word").agg(F.count("*").alias(count))
 
     vocabulary = materialize(word_counts(shop["products"], "product_name", "weight"), "vocabulary")
-    sought = word_counts(_searches(shop), "term", "search_count").where(F.length("word") >= min_length)
-    unknown = materialize(sought.join(vocabulary, "word", "left_anti"), "unknown_words")
+    sought = word_counts(_searches(shop), "term", "search_count")
+    unknown = sought.where(F.length("word") >= min_length).join(vocabulary, "word", "left_anti")
+    unknown = materialize(unknown, "unknown_words")
     suggested = unknown.join(suggest_spellings(unknown, vocabulary), "word", "left")
     return suggested.withColumnRenamed("weight", "product_count")

@@ -4,7 +4,8 @@ WITH searches AS (
     FROM service_requests
     WHERE request_type = 'search'
 ), conversions AS (
-    SELECT request_id, order_id, (epoch_us(order_ts) - epoch_us(requested_ts)) / 1e6 AS seconds_to_order
+    SELECT request_id, order_id,
+        (epoch_us(order_ts) - epoch_us(requested_ts)) / 1e6 AS seconds_to_order
     FROM searches
     JOIN customer_orders USING (customer_id)
     JOIN order_items USING (order_id)

@@ -1,4 +1,4 @@
-"""Closing accounts, and the record that is kept of closed ones."""
+"""Closing accounts, the record that is kept of closed ones, and accounts opened twice."""
 
 from datetime import date
 
@@ -8,9 +8,26 @@ from pyspark.sql import functions as F
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import as_total, or_zero
+from tillworks.functions.text import folded
+from tillworks.operators.joins import lookup_join
 from tillworks.rules.accounts import DEACTIVATE_CUSTOMER, close_accounts, refused_closures
 from tillworks.rules.sales import with_totals
 from tillworks.sources.shop import Shop
+from tillworks.sources.store import Draft
+
+
+def write_closures(
+    release: Draft, customers: DataFrame, requests: DataFrame, day: date
+) -> DataFrame:
+    """Write the customers after the requests, and the refusals; return customers and outcomes."""
+    closed = close_accounts(customers, requests, day)
+    release.write_all(
+        {
+            "customers": closed.select(*customers.columns),
+            "refused_deactivations": refused_closures(customers, requests),
+        }
+    )
+    return closed
 
 
 def deactivate_customers(
@@ -23,15 +40,8 @@ def deactivate_customers(
     """
     shop = Shop(spark, source)
     shop.require("customers")
-    customers, requests = shop["customers"], shop.requests(DEACTIVATE_CUSTOMER)
-    closed = close_accounts(customers, requests, day)
     with shop.revise(target) as release:
-        release.write_all(
-            {
-                "customers": closed.select(*customers.columns),
-                "refused_deactivations": refused_closures(customers, requests),
-            }
-        )
+        closed = write_closures(release, shop["customers"], shop.requests(DEACTIVATE_CUSTOMER), day)
     return closed.select("customer_id", "is_active", "deactivated_on", "outcome")
 
 
@@ -67,3 +77,19 @@ def deactivated_account_records(spark: SparkSession, source: str) -> DataFrame:
         F.when(is_dated, F.zeroifnull("orders_after")).alias("orders_after"),
         *or_zero("review_count"),
     )
+
+
+def shared_email_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Find accounts that share an email, and the one to keep, before emails are made unique.
+
+    Emails compare without case and outer spaces. An active account is kept before a closed one,
+    then the one registered first, then the lowest id.
+    """
+    accounts = Shop(spark, source)["customers"].withColumn("email", folded("email"))
+    claim = F.struct(~F.col("is_active"), "registered_on", "customer_id")
+    emails = accounts.groupBy("email").agg(
+        F.count("*").alias("account_count"),
+        F.min_by("customer_id", claim).alias("keep_customer_id"),
+    )
+    shared = lookup_join(accounts, emails.where(F.col("account_count") > 1), ["email"], "inner")
+    return shared.select("customer_id", "email", "account_count", "keep_customer_id")

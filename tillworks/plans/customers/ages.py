@@ -32,7 +32,7 @@ def older_premium_buyers(
     older_than: int = 40,
     category: str = "Premium",
 ) -> DataFrame:
-    """List the customers above an age who bought from a category in an order that was not cancelled."""
+    """List the customers above an age who bought from a category and did not cancel."""
     shop = Shop(spark, source)
     products = shop["products"].where(shop.codes.is_named("category_id", category))
     # The category is the most selective condition, so it is applied to the lines first.
@@ -42,7 +42,9 @@ def older_premium_buyers(
     return older.join(buyers, "customer_id", "left_semi").select("customer_id", "full_name", "age")
 
 
-def age_band_category_spend(spark: SparkSession, source: str, day: date = BUSINESS_DAY) -> DataFrame:
+def age_band_category_spend(
+    spark: SparkSession, source: str, day: date = BUSINESS_DAY
+) -> DataFrame:
     """Show how each age band's spending is spread over the categories, and how many buy in each."""
     shop = Shop(spark, source)
     bands = {band: F.col("age") >= lowest for band, lowest in AGE_BANDS.items()}

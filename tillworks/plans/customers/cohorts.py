@@ -16,7 +16,8 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """
     orders = standing_orders(Shop(spark, source)).dropna(subset="customer_id")
     # A customer's set of months is bounded by the calendar, and is merged before the shuffle.
-    customers = orders.groupBy("customer_id").agg(F.collect_set(month_of("order_ts")).alias("months"))
+    months = F.collect_set(month_of("order_ts")).alias("months")
+    customers = orders.groupBy("customer_id").agg(months)
     active = (
         customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
         .groupBy("cohort", (month_number("month") - month_number("cohort")).alias("months_since"))

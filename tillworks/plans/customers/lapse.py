@@ -15,7 +15,7 @@ SETTLING_DAYS = 30
 
 
 def _habits(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Per customer with an order before ``day``: how they had ordered, and if they then ``lapsed``."""
+    """Per customer with an order before ``day``: their habits, and if they then ``lapsed``."""
     days_ago = F.datediff(F.lit(day), day_of("order_ts"))
     past = F.when(days_ago > 0, days_ago)
     habits = orders.groupBy("customer_id").agg(

@@ -6,14 +6,14 @@ accepted rows under the table's name and the others, with their ``reason``, as `
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import Split, count_true, judge, missing_values, split
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import has_valid_rating
-from tillworks.sources.schemas import REQUIRED_COLUMNS, id_column
+from tillworks.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, id_column
 from tillworks.sources.shop import Shop
 
 
@@ -32,6 +32,13 @@ def split_by_required(rows: DataFrame, columns: Sequence[str]) -> Split:
     return split(judge(rows, missing_values(columns)))
 
 
+def row_address(table: str) -> list[Column]:
+    """``table_name``, ``row_id`` and ``line_no``, which is 0 in tables that have no lines."""
+    line_no = F.col("line_no") if "line_no" in SCHEMAS[table].names else F.lit(0)
+    row_id = F.col(id_column(table))
+    return [F.lit(table).alias("table_name"), row_id.alias("row_id"), line_no.alias("line_no")]
+
+
 def _deliver(shop: Shop, target: str | None, splits: Mapping[str, Split]) -> None:
     if target is None:
         return
@@ -73,9 +80,7 @@ def check_required_columns(
     _deliver(shop, target, splits)
     return union_all(
         rejected.select(
-            F.lit(name).alias("table_name"),
-            F.col(id_column(name)).alias("row_id"),
-            (F.col("line_no") if "line_no" in rejected.columns else F.lit(0)).alias("line_no"),
+            *row_address(name),
             "reason",
             count_true(list(missing_values(required[name]).values())).alias("missing_count"),
         )

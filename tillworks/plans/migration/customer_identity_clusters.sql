@@ -7,7 +7,9 @@ WITH RECURSIVE contacts AS (
     WHERE contact <> ''
     QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 15
 ), links AS (
-    SELECT a.record_id AS one, b.record_id AS other FROM usable a JOIN usable b USING (kind, contact)
+    SELECT a.record_id AS one, b.record_id AS other
+    FROM usable a
+    JOIN usable b USING (kind, contact)
 ), reach (record_id, reached) AS (
     SELECT record_id, record_id FROM legacy_customers
     UNION

@@ -1,152 +1,39 @@
-"""Which customer fragments belong to the same person."""
+"""Customer fragments that are connected by the contact details they share."""
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import moment
-from tillworks.functions.text import digits, folded, tokens
+from tillworks.functions.text import digits, folded
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup_join
-from tillworks.operators.learning import fit_probability
-from tillworks.plans.migration.customers import DETAILS
-from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
-# The details that two records can agree on. A "word" is one word of the name.
-TRAITS = ("email", "phone", "name", "born", "word")
-# Combinations of traits that point to a customer if only one customer has them.
-POINTERS = (
-    ("email",),
-    ("phone",),
-    ("name",),
-    ("email", "phone"),
-    ("email", "born"),
-    ("phone", "born"),
-    ("name", "born"),
-    ("email", "word"),
-    ("phone", "word"),
-    ("born", "word"),
-)
-# One known record in this many is matched against the others, to learn from the outcome.
-PRACTICE_EVERY = 4
-
 
-def customer_identity_clusters(spark: SparkSession, source: str, max_holders: int = 15) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, source: str, max_holders: int = 15
+) -> DataFrame:
     """Group the customer records that shared emails or phones connect, over chains of any length.
 
     Emails compare without case and outer spaces, phones by their digits. A value that more than
     ``max_holders`` records have is a placeholder and links nothing. A cluster is named by its
     lowest record id.
     """
+    fragments = Shop(spark, source)["legacy_customers"]
     contacts = F.array(folded("email"), digits("phone")).alias("contacts")
-    records = Shop(spark, source)["legacy_customers"].select(F.col("record_id").alias("node"), contacts)
-    records = materialize(records.distinct(), "contacts")
-    held = records.select("node", F.posexplode("contacts").alias("kind", "value")).dropna()
-    holders = held.groupBy("kind", "value").agg(F.count("*").alias("holders"), F.min("node").alias("dst"))
-    # Linking each holder to the first connects them all, without listing their pairs.
-    shared = holders.where(F.col("holders").between(2, max_holders))
-    edges = lookup_join(held, shared, ["kind", "value"], "inner").select(F.col("node").alias("src"), "dst")
-    clusters = connected_components(records.select("node"), edges)
-    return clusters.select("node", "group_id", "group_size").toDF("record_id", "cluster_id", "cluster_size")
-
-
-def _clues(records: DataFrame) -> DataFrame:
-    """One row per record and ``clue``: a hash of one of its traits, or of a pointer's traits."""
-    words = F.sort_array(F.array_distinct(tokens("full_name")))
-    traits = records.withColumn("words", words).withColumns(
-        {
-            "email": folded("email"),
-            "phone": digits("phone"),
-            "name": F.when(F.size("words") > 0, F.xxhash64("words")),
-            "born": F.col("date_of_birth"),
-        }
-    )
-
-    def clue(parts: tuple[str, ...]) -> Column:
-        complete = F.least(F.lit(True), *[F.col(part).isNotNull() for part in parts])
-        # A record has a row per word here; clues without a word are taken from the first only.
-        due = F.lit("word" in parts) | (F.zeroifnull("word_no") == 0)
-        return F.struct(
-            F.when(complete & due, F.xxhash64(F.lit(" ".join(parts)), *parts)).alias("clue"),
-            F.lit(parts[0] if len(parts) == 1 else "").alias("trait"),
-            F.lit(parts in POINTERS).alias("points"),
-        )
-
-    kinds = dict.fromkeys([*[(trait,) for trait in TRAITS], *POINTERS])
-    by_word = traits.select("*", F.posexplode_outer("words").alias("word_no", "word"))
-    clues = by_word.select("record_id", "customer_id", "known", F.inline(F.array(*map(clue, kinds))))
-    return materialize(clues.dropna(subset="clue"), "clues")
-
-
-def _compare(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """For each sought record and each ``candidate`` that a clue points to, how their traits compare.
-
-    A clue points to one customer or to none, so a placeholder that thousands share pairs nobody.
-    ``same_<trait>`` is 1 over the number of customers who have the shared value, and
-    ``other_<trait>`` says that both have the trait but no value in common.
-    """
-    owned = known.select(F.col("customer_id").alias("candidate"), "clue", "trait").distinct()
-    owned = materialize(owned, "owned_clues")
-    owners = owned.groupBy("clue").agg(F.count("*").alias("owners"), F.min("candidate").alias("owner"))
-    sought = materialize(lookup_join(sought, owners, ["clue"]), "sought_clues")
-    pointed = sought.where(F.col("points") & (F.col("owners") == 1))
-    candidates = pointed.select("record_id", F.col("owner").alias("candidate")).distinct()
-
-    is_trait = F.col("trait") != ""
-    on_file = owned.where(is_trait).groupBy("candidate").agg(F.collect_set("trait").alias("on_file"))
-    shared = owned.where(is_trait).select("candidate", "clue", F.lit(True).alias("shared"))
-    agreement = F.when(F.col("shared"), 1 / F.col("owners")).otherwise(0.0)
-    compared = (
-        candidates.join(sought.where(is_trait), "record_id")
-        .join(shared, ["candidate", "clue"], "left")
-        .groupBy("record_id", "customer_id", "candidate")
-        .agg(*[F.max(F.when(F.col("trait") == trait, agreement)).alias(trait) for trait in TRAITS])
+    records = materialize(fragments.select("record_id", contacts).distinct(), "contacts")
+    contact = ["kind", "value"]
+    held = records.select("record_id", F.posexplode("contacts").alias(*contact)).dropna()
+    shared = (
+        held.groupBy(*contact)
+        .agg(F.count("*").alias("holders"), F.min("record_id").alias("first_holder"))
+        .where(F.col("holders").between(2, max_holders))
     )
-    features = {}
-    for trait in TRAITS:
-        features[f"same_{trait}"] = F.zeroifnull(trait)
-        features[f"other_{trait}"] = F.col(trait).eqNullSafe(0.0) & F.array_contains("on_file", trait)
-    return lookup_join(compared, on_file, ["candidate"], "inner").withColumns(features)
-
-
-def match_legacy_customers(
-    spark: SparkSession,
-    source: str,
-    day: date = date(2022, 10, 1),
-    min_probability: float = 0.5,
-) -> DataFrame:
-    """Assign customer fragments to known customers despite misspellings, old details and placeholders.
-
-    Known records have a customer id and were last updated before ``day``. Some of them are matched
-    against the rest to learn, by logistic regression, what agreeing and differing details are
-    worth. Every other record then gets its most probable customer, or null. Its own customer id
-    plays no part and is returned only to judge the match.
-    """
-    is_known = F.col("customer_id").isNotNull() & (F.col("updated_ts") < moment(day))
-    records = Shop(spark, source)["legacy_customers"].select(
-        "record_id",
-        "customer_id",
-        *DETAILS,
-        F.coalesce(is_known, F.lit(False)).alias("known"),
-    ).distinct()
-    clues = _clues(records)
-    known, sought = clues.where("known"), clues.where(~F.col("known"))
-
-    practises = F.pmod(F.xxhash64("record_id"), F.lit(PRACTICE_EVERY)) == 0
-    examples, compared = run_together(
-        spark,
-        partial(_compare, known.where(practises), known.where(~practises)),
-        partial(_compare, sought, known),
+    # Linking each holder to the first connects them all, without listing their pairs.
+    edges = lookup_join(held, shared, contact, "inner").select("record_id", "first_holder")
+    nodes = records.select(F.col("record_id").alias("node"))
+    return connected_components(nodes, edges.toDF("src", "dst")).select(
+        F.col("node").alias("record_id"),
+        F.col("group_id").alias("cluster_id"),
+        F.col("group_size").alias("cluster_size"),
     )
-    rarities = [F.col(f"same_{trait}") for trait in TRAITS]
-    features = [*rarities, *[rarity > 0 for rarity in rarities], *[F.col(f"other_{trait}") for trait in TRAITS]]
-    probability = fit_probability(examples, F.col("candidate") == F.col("customer_id"), features)
-
-    likely = compared.withColumn("probability", probability).where(F.col("probability") >= min_probability)
-    merit = F.struct("probability", sum(rarities), -F.col("candidate"))
-    matches = likely.groupBy("record_id").agg(F.max_by("candidate", merit).alias("matched_customer_id"))
-    return records.where(~F.col("known")).select("record_id", "customer_id").join(matches, "record_id", "left")

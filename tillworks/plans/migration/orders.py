@@ -4,18 +4,18 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
 from tillworks.functions.money import or_zero
 from tillworks.functions.parsing import parse_price, parse_quantity, parse_time
-from tillworks.operators.constraints import count_true, first_true, judge, split
-from tillworks.operators.joins import lookup_join, union_all
+from tillworks.operators.constraints import any_null, first_true, judge, split
+from tillworks.operators.joins import union_all
 from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Store
+from tillworks.sources.store import Draft, Store
 
 EXTRACT = "legacy_order_lines"
 LINE_KEY = ["order_id", "line_no"]
@@ -24,17 +24,26 @@ LINE_KEY = ["order_id", "line_no"]
 class Entity(NamedTuple):
     """A table hidden in the extract: its key, and the attributes that depend on the key alone."""
 
+    name: str
     key: tuple[str, ...]
     attributes: tuple[str, ...]
 
-
-ENTITIES = {
-    "customer": Entity(("customer_id",), ("customer_name", "customer_email")),
-    "supplier": Entity(("supplier_id",), ("supplier_name",)),
-    "product": Entity(("product_id",), ("product_name", "category_name", "supplier_id")),
-    "order": Entity(("order_id",), ("customer_id", "order_time", "status_name", "method_name")),
-    "line": Entity(("order_id", "line_no"), ("product_id", "quantity_text", "price_text")),
-}
+    def address(self) -> list[Column]:
+        """The key in a form that all entities share; ``line_no`` is 0 except for lines."""
+        return [
+            F.lit(self.name).alias("entity"),
+            F.col(self.key[0]).alias("entity_id"),
+            (F.col("line_no") if "line_no" in self.key else F.lit(0)).alias("line_no"),
+        ]
+
+
+ENTITIES = (
+    Entity("customer", ("customer_id",), ("customer_name", "customer_email")),
+    Entity("supplier", ("supplier_id",), ("supplier_name",)),
+    Entity("product", ("product_id",), ("product_name", "category_name", "supplier_id")),
+    Entity("order", ("order_id",), ("customer_id", "order_time", "status_name", "method_name")),
+    Entity("line", ("order_id", "line_no"), ("product_id", "quantity_text", "price_text")),
+)
 LOOKUP_COLUMNS = ("category_name", "status_name", "method_name")
 
 
@@ -55,7 +64,7 @@ def stage_legacy_order_lines(
         "unit_price": parse_price("price_text"),
     }
     faults = {
-        "missing_key": count_true([F.col(key).isNull() for key in keys]) > 0,
+        "missing_key": any_null(keys),
         "bad_time": F.col("order_ts").isNull(),
         "bad_quantity": F.col("quantity").isNull(),
         "bad_price": F.col("unit_price").isNull(),
@@ -73,17 +82,39 @@ def stage_legacy_order_lines(
 
 
 def _versions(extract: DataFrame, entity: Entity) -> DataFrame:
-    """Each distinct set of attributes of each key, with its ``source_rows`` and the key's ``versions``."""
+    """Each key's distinct sets of attributes, with their ``source_rows``."""
     complete = extract.dropna(subset=list(entity.key))
-    found = complete.groupBy(*entity.key, *entity.attributes).agg(F.count("*").alias("source_rows"))
-    per_key = found.groupBy(*entity.key).agg(F.count("*").alias("versions"))
-    return materialize(lookup_join(found, per_key, entity.key, "inner"), "versions")
+    return complete.groupBy(*entity.key, *entity.attributes).agg(F.count("*").alias("source_rows"))
+
+
+def _split_off(release: Draft, extract: DataFrame, entity: Entity) -> DataFrame:
+    """Write the table of an entity's undisputed keys, and return all keys with their counts."""
+    keys = (
+        _versions(extract, entity)
+        .groupBy(*entity.key)
+        .agg(
+            F.sum("source_rows").alias("source_rows"),
+            F.count("*").alias("versions"),
+            F.min(F.struct(*entity.attributes)).alias("attributes"),
+        )
+    )
+    keys = materialize(keys, f"{entity.name}_keys")
+    undisputed = keys.where(F.col("versions") == 1)
+    release.write(f"normalized_{entity.name}", undisputed.select(*entity.key, "attributes.*"))
+    return keys
+
+
+def _conflicts(extract: DataFrame, entity: Entity, keys: DataFrame) -> DataFrame:
+    disputed = extract.join(keys.where(F.col("versions") > 1), list(entity.key), "left_semi")
+    attributes = F.to_json(F.struct(*entity.attributes), {"ignoreNullFields": "false"})
+    versions = _versions(disputed, entity)
+    return versions.select(*entity.address(), attributes.alias("attributes"), "source_rows")
 
 
 def normalize_legacy_orders(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Split the wide extract into third-normal-form tables, holding back keys whose attributes conflict.
+    """Split the wide extract into third-normal-form tables, holding back conflicting keys.
 
     Publishes ``normalized_<entity>`` tables, a lookup per kind of name and, in ``conflicts``, every
     version of each conflicting key. Attributes compare exactly and unparsed. Returns each key's
@@ -92,31 +123,18 @@ def normalize_legacy_orders(
     shop = Shop(spark, source)
     shop.require(EXTRACT, each_file=True)
     extract = shop[EXTRACT]
-    found = run_together(spark, *[partial(_versions, extract, entity) for entity in ENTITIES.values()])
-    agreed = F.col("versions") == 1
-
-    tables = {f"{name}s": extract.select(name).dropna().distinct() for name in LOOKUP_COLUMNS}
-    described = []
-    for (name, entity), versions in zip(ENTITIES.items(), found, strict=True):
-        tables[f"normalized_{name}"] = versions.where(agreed).select(*entity.key, *entity.attributes)
-        described.append(
-            versions.select(
-                F.lit(name).alias("entity"),
-                F.col(entity.key[0]).alias("entity_id"),
-                (F.col("line_no") if "line_no" in entity.key else F.lit(0)).alias("line_no"),
-                F.to_json(F.struct(*entity.attributes), {"ignoreNullFields": "false"}).alias("attributes"),
-                "source_rows",
-                "versions",
-            )
-        )
-    all_versions = union_all(described)
+    lookups = {f"{name}s": extract.select(name).dropna().distinct() for name in LOOKUP_COLUMNS}
     with Store(spark, target).publish() as release:
-        release.write_all({**tables, "conflicts": all_versions.where(~agreed)})
-
-    keys = all_versions.groupBy("entity", "entity_id", "line_no").agg(
-        F.sum("source_rows").alias("source_rows"), F.count("*").alias("versions")
+        splits = [partial(_split_off, release, extract, entity) for entity in ENTITIES]
+        keys = dict(zip(ENTITIES, run_together(spark, *splits), strict=True))
+        conflicts = union_all(_conflicts(extract, entity, keys[entity]) for entity in ENTITIES)
+        release.write_all({**lookups, "conflicts": conflicts})
+
+    outcome = first_true({"written": F.col("versions") == 1}, otherwise="conflict")
+    return union_all(
+        keys[entity].select(*entity.address(), "source_rows", "versions", outcome.alias("outcome"))
+        for entity in ENTITIES
     )
-    return keys.withColumn("outcome", first_true({"written": agreed}, otherwise="conflict"))
 
 
 def reconcile_legacy_orders(
@@ -124,7 +142,7 @@ def reconcile_legacy_orders(
 ) -> DataFrame:
     """Compare the extract line by line with the stored lines of orders placed before the migration.
 
-    Lines compare by product and quantity. A line is 'ambiguous' if the extract disagrees with itself.
+    Lines compare by product and quantity. One is 'ambiguous' if the extract disagrees with itself.
     """
     shop = Shop(spark, source)
     content = F.struct("product_id", "quantity")
@@ -133,7 +151,11 @@ def reconcile_legacy_orders(
         .dropna(subset=LINE_KEY)
         .withColumn("quantity", parse_quantity("quantity_text"))
         .groupBy(*LINE_KEY)
-        .agg(F.count("*").alias("legacy_rows"), F.min(content).alias("lowest"), F.max(content).alias("highest"))
+        .agg(
+            F.count("*").alias("legacy_rows"),
+            F.min(content).alias("lowest"),
+            F.max(content).alias("highest"),
+        )
     )
     migrated = shop["customer_orders"].where(F.col("order_ts") < moment(migration_day))
     stored = shop["order_items"].join(migrated, "order_id", "left_semi")

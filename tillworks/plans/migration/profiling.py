@@ -17,7 +17,7 @@ def profile_legacy_columns(
 ) -> DataFrame:
     """Profile every column of the exports: nulls, blanks, longest text and about how many values.
 
-    No stored value appears in the result, so it is safe to share although an export holds passwords.
+    No stored value appears in the result, so it can be shared although an export holds passwords.
     """
     shop = Shop(spark, source)
     return union_all(
@@ -28,7 +28,7 @@ def profile_legacy_columns(
 def discover_dependencies(
     spark: SparkSession, source: str, table: str = "legacy_order_lines"
 ) -> DataFrame:
-    """Measure which columns of the extract determine which others, as evidence for a normalised design.
+    """Measure which columns of the extract determine which others, to guide normalisation.
 
     Repeated rows count once. A dependency holds exactly when it has no violating values.
     """

@@ -7,7 +7,8 @@ WITH attempts AS (
     SELECT order_id, line_no, customer_id, product_id,
         CASE
             WHEN year(iso) > 0 AND strftime(iso, '%Y-%m-%d %H:%M:%S') = written THEN iso
-            WHEN year(day_first) > 0 AND strftime(day_first, '%d/%m/%Y %H:%M') = written THEN day_first
+            WHEN year(day_first) > 0 AND strftime(day_first, '%d/%m/%Y %H:%M') = written
+                THEN day_first
         END AS order_ts,
         CASE WHEN regexp_full_match(quantity_text, ' *-?[0-9]{1,9} *')
             THEN quantity_text::INT END AS quantity,

@@ -51,14 +51,19 @@ def predict_cancellation(
     closed, cancelled = known.agg(*record).first()
     records = materialize(known.groupBy("customer_id").agg(*record), "customer_records")
 
-    def with_record(rows: DataFrame, **less: Column) -> DataFrame:
-        counts = {name: F.zeroifnull(F.col(name) - less.get(name, 0)) for name in ("closed", "cancelled")}
-        return rows.join(records, "customer_id", "left").withColumns(counts)
+    def with_record(rows: DataFrame) -> DataFrame:
+        return rows.join(records, "customer_id", "left").fillna(0, ["closed", "cancelled"])
 
+    label = F.col("was_cancelled")
     # An example must not find its own outcome in its customer's record.
-    examples = with_record(known, closed=F.lit(1), cancelled=F.col("was_cancelled").cast("int"))
+    examples = with_record(known).withColumns(
+        {
+            "closed": F.greatest(F.col("closed") - 1, F.lit(0)),
+            "cancelled": F.greatest(F.col("cancelled") - label.cast("int"), F.lit(0)),
+        }
+    )
     features = _features(shop.codes, shop_rate=(cancelled + 1) / (closed + 2))
-    probability = fit_probability(examples, F.col("was_cancelled"), features)
+    probability = fit_probability(examples, label, features)
     return with_record(orders.where(~is_earlier)).select(
         "order_id", "was_cancelled", probability.alias("cancel_probability")
     )

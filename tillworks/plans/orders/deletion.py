@@ -4,9 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import split
-from tillworks.rules.orders import DELETE_ORDER, delete_orders, judge_deletions
+from tillworks.rules.orders import DELETE_ORDER, deleted_order_ids, judge_deletions
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
+from tillworks.sources.store import Draft
+
+
+def write_deletions(
+    release: Draft, shop: Shop, orders: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Write what is left of ``orders`` and their lines, and the refusals; return the verdicts."""
+    judged = materialize(judge_deletions(requests, orders, shop.codes), "deletions")
+    deleted = materialize(deleted_order_ids(judged), "deleted_orders")
+    release.write_all(
+        {
+            "customer_orders": orders.join(deleted, "order_id", "left_anti"),
+            "order_items": shop["order_items"].join(deleted, "order_id", "left_anti"),
+            "refused_deletions": split(judged).rejected,
+        }
+    )
+    return judged
 
 
 def delete_delivered_orders(
@@ -19,20 +36,16 @@ def delete_delivered_orders(
     """
     shop = Shop(spark, source)
     shop.require("customer_orders", "order_items")
-    orders, lines = shop["customer_orders"], shop["order_items"]
-    judged = materialize(judge_deletions(shop.requests(DELETE_ORDER), orders, shop.codes), "requests")
-    accepted, refused = split(judged)
-    orders_left, lines_left = delete_orders(orders, lines, accepted)
+    requests = shop.requests(DELETE_ORDER)
     with shop.revise(target) as release:
-        release.write_all(
-            {"customer_orders": orders_left, "order_items": lines_left, "refused_deletions": refused}
-        )
+        judged = write_deletions(release, shop, shop["customer_orders"], requests)
 
     outcome = F.coalesce("reason", F.lit("deleted")).alias("outcome")
     requested = judged.dropna(subset="order_id").select("order_id", outcome).distinct()
-    report = requested
-    for name, table in {"lines_before": lines, "lines_left": release["order_items"]}.items():
-        counts = table.join(requested, "order_id", "left_semi").groupBy("order_id").count()
+    report = requested = materialize(requested, "requested_orders")
+    for name, state in {"lines_before": shop, "lines_left": release}.items():
+        lines = state["order_items"].join(requested, "order_id", "left_semi")
+        counts = lines.groupBy("order_id").count()
         report = report.join(counts.toDF("order_id", name), "order_id", "left").fillna({name: 0})
     deleted = F.col("lines_before") - F.col("lines_left")
     return report.select("order_id", "outcome", deleted.alias("lines_deleted"), "lines_left")

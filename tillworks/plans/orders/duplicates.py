@@ -29,8 +29,8 @@ def duplicate_orders(spark: SparkSession, source: str, max_gap_seconds: int = 60
     Each duplicate names the like order just before it.
     """
     shop = Shop(spark, source)
-    orders = shop["customer_orders"].select("order_id", "customer_id", "order_ts")
-    digested = orders.dropna(subset="customer_id").join(_content_digests(shop["order_items"]), "order_id")
+    orders = shop["customer_orders"].select("order_id", "customer_id", "order_ts").dropna()
+    digested = orders.join(_content_digests(shop["order_items"]), "order_id")
     alike = OrderedRows.of(
         materialize(digested, "digests"), ["customer_id", *DIGEST], ["order_ts", "order_id"]
     ).before(previous_order_id=nearest(F.col("order_id")), previous_ts=nearest(F.col("order_ts")))

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY, STATUS_FEED_FIRST_DAY
-from tillworks.functions.dates import day_of, month_label, month_of, seconds_between
+from tillworks.functions.dates import day_of, hours_between, month_label, month_of
 from tillworks.functions.money import as_total, or_zero, ratio
 from tillworks.operators.joins import union_all
 from tillworks.operators.quantiles import exact_percentiles
@@ -15,8 +15,6 @@ from tillworks.rules.statuses import closing_changes
 from tillworks.sources.codes import DELIVERED, UNKNOWN
 from tillworks.sources.shop import Shop
 
-SECONDS_PER_HOUR = 3600
-
 
 def _with_closing_change(shop: Shop, how: str) -> DataFrame:
     closings = closing_changes(shop["status_changes"], shop.codes)
@@ -48,7 +46,7 @@ def delivery_lead_times(spark: SparkSession, source: str) -> DataFrame:
     lead_times = delivered.select(
         F.trunc(day_of("order_ts"), "week").alias("order_week"),
         shop.codes.name_of("payment_method_id", UNKNOWN).alias("method_name"),
-        (seconds_between("order_ts", "change_ts").cast("double") / SECONDS_PER_HOUR).alias("hours"),
+        hours_between("order_ts", "change_ts").alias("hours"),
     )
     groups = ["order_week", "method_name"]
     percents = {"median_hours": 50, "p90_hours": 90}
@@ -60,6 +58,10 @@ def delivery_lead_times(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last)).alias("report_day")
+
+
 def open_order_backlog(
     spark: SparkSession,
     source: str,
@@ -85,10 +87,8 @@ def open_order_backlog(
         .count()
     )
     since, until = F.greatest("opens", F.lit(first_day)), F.least("closes", F.lit(last_day))
-    span_days = spans.where(since <= until).withColumn("report_day", F.explode(F.sequence(since, until)))
-    calendar = spark.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("report_day")
-    )
+    span_days = spans.where(since <= until).select("*", _each_day(since, until))
+    calendar = spark.range(1, numPartitions=1).select(_each_day(F.lit(first_day), F.lit(last_day)))
     day = F.col("report_day")
     waits = ~day.eqNullSafe(F.col("closes"))
     counted = {

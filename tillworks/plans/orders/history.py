@@ -1,9 +1,12 @@
 """Orders with their lines, products and suppliers spelled out."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import day_of
+from tillworks.defaults import BUSINESS_DAY
+from tillworks.functions.dates import day_of, within_days
 from tillworks.functions.money import TOTAL, line_total
 from tillworks.operators.joins import lookup_join, union_all
 from tillworks.rules.sales import with_totals
@@ -12,7 +15,8 @@ from tillworks.sources.shop import Shop
 
 def _supplied_products(shop: Shop, how: str) -> DataFrame:
     products = shop["products"].select("product_id", "product_name", "category_id", "supplier_id")
-    return products.join(shop["suppliers"].select("supplier_id", "supplier_name"), "supplier_id", how)
+    suppliers = shop["suppliers"].select("supplier_id", "supplier_name")
+    return products.join(suppliers, "supplier_id", how)
 
 
 def history_rows(shop: Shop) -> DataFrame:
@@ -55,18 +59,28 @@ def order_history(spark: SparkSession, source: str, view: str = "order_history")
     return spark.table(view)
 
 
-def customer_day_products(spark: SparkSession, source: str) -> DataFrame:
-    """Answer every request for the products that a customer ordered that day, with their suppliers.
+def _requested_orders(shop: Shop, customer_id: int | None, day: date) -> DataFrame:
+    orders = shop["customer_orders"].withColumn("order_day", day_of("order_ts"))
+    if customer_id is not None:
+        that_day = orders.where(within_days("order_ts", day, day))
+        return that_day.where(F.col("customer_id") == customer_id)
+    asked = shop.requests("day_products").select(
+        "customer_id", day_of("requested_ts").alias("order_day")
+    )
+    return lookup_join(orders, asked.distinct(), ["customer_id", "order_day"], "left_semi")
+
+
+def customer_day_products(
+    spark: SparkSession, source: str, customer_id: int | None = None, day: date = BUSINESS_DAY
+) -> DataFrame:
+    """Answer every request for the products that a customer ordered that day, with suppliers.
 
     The day is the calendar day of the request, and orders count in any status. Lines whose product
-    or supplier is unknown are left out.
+    or supplier is unknown are left out. Given a ``customer_id``, it answers for that customer and
+    ``day`` instead of for the logged requests.
     """
     shop = Shop(spark, source)
-    asked = shop.requests("day_products").select(
-        "customer_id", day_of("requested_ts").alias("order_day")
-    )
-    dated = shop["customer_orders"].withColumn("order_day", day_of("order_ts"))
-    orders = lookup_join(dated, asked.distinct(), ["customer_id", "order_day"], "left_semi")
+    orders = _requested_orders(shop, customer_id, day)
     lines = shop["order_items"].join(orders, "order_id")
     return lines.join(_supplied_products(shop, "inner"), "product_id").select(
         "order_id",

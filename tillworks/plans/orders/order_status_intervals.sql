@@ -10,7 +10,8 @@ WITH changes AS (
         OVER (sequence ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
 ), numbered AS (
     SELECT *,
-        sum(starts::INT) OVER (PARTITION BY order_id ORDER BY change_ts, change_id)::INT AS interval_no
+        sum(starts::INT) OVER (PARTITION BY order_id ORDER BY change_ts, change_id)::INT
+            AS interval_no
     FROM kept
 )
 SELECT order_id, interval_no, new_status_id AS status_id, min(change_ts) AS valid_from,

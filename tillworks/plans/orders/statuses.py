@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import SNAPSHOT_TIME
-from tillworks.functions.dates import moment
+from tillworks.functions.dates import hours_between, moment
 from tillworks.operators.constraints import first_true
 from tillworks.operators.ordered import OrderedRows, least, nearest, total
 from tillworks.rules.statuses import effective_changes, sequenced_change
+from tillworks.sources.codes import UNKNOWN
 from tillworks.sources.shop import Shop
 
 
@@ -37,13 +38,8 @@ def orders_as_of(spark: SparkSession, source: str, cutoff: datetime = SNAPSHOT_T
     )
 
 
-def order_status_intervals(spark: SparkSession, source: str) -> DataFrame:
-    """Turn the status feed into the periods that each order spent in each status.
-
-    Consecutive changes to one status make one period. Changes after the first final one are
-    dropped, and the last period has no end.
-    """
-    shop = Shop(spark, source)
+def _intervals(shop: Shop) -> DataFrame:
+    """The periods of ``order_status_intervals``, each with the ``next_status_id``."""
     status = F.col("new_status_id")
     starts = ~status.eqNullSafe(F.col("previous_status"))
     numbered = (
@@ -53,14 +49,41 @@ def order_status_intervals(spark: SparkSession, source: str) -> DataFrame:
             previous_status=nearest(status),
         )
         .where(F.col("closings") == 0)
-        .through(interval_no=total(starts.cast("int")))
-        .after(valid_to=nearest(F.when(starts, F.col("change_ts"))))
+        .through(starts_so_far=total(starts.cast("int")))
+        .after(next_start=nearest(F.when(starts, F.struct("change_ts", status))))
     )
-    return numbered.rows.groupBy("order_id", F.col("interval_no").cast("int").alias("interval_no")).agg(
+    interval_no = F.col("starts_so_far").cast("int").alias("interval_no")
+    return numbered.rows.groupBy("order_id", interval_no).agg(
         F.min(status).alias("status_id"),
         F.min("change_ts").alias("valid_from"),
-        F.min("valid_to").alias("valid_to"),
+        F.min("next_start.change_ts").alias("valid_to"),
         F.count("*").alias("change_count"),
+        F.min("next_start.new_status_id").alias("next_status_id"),
+    )
+
+
+def order_status_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """Turn the status feed into the periods that each order spent in each status.
+
+    Consecutive changes to one status make one period. Changes after the first final one are
+    dropped, and the last period has no end.
+    """
+    return _intervals(Shop(spark, source)).drop("next_status_id")
+
+
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Count how often orders go from one status to another, and after how many hours on average.
+
+    It shows at which stage orders are cancelled, and steps that should not happen at all.
+    """
+    shop = Shop(spark, source)
+    steps = _intervals(shop).dropna(subset="valid_to")
+    return steps.groupBy(
+        shop.codes.name_of("status_id", UNKNOWN).alias("from_status"),
+        shop.codes.name_of("next_status_id", UNKNOWN).alias("to_status"),
+    ).agg(
+        F.count("*").alias("transition_count"),
+        F.avg(hours_between("valid_from", "valid_to")).alias("mean_hours"),
     )
 
 

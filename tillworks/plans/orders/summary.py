@@ -47,7 +47,10 @@ def start_summary(shop: Shop, store: Store) -> None:
         F.col("order_total").alias("order_value"),
     )
     valued = materialize(valued, "valued_orders")
-    no_change = {"change_ts": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("bigint")}
+    no_change = {
+        "change_ts": F.lit(None).cast("timestamp_ntz"),
+        "change_id": F.lit(None).cast("bigint"),
+    }
     with store.publish() as release:
         release.write(SUMMARY, _summarize(valued.withColumn("order_count", F.lit(1))))
         OPEN_ORDERS.upsert(release, valued.where(~shop.codes.is_closed()).withColumns(no_change))
@@ -57,7 +60,7 @@ def start_summary(shop: Shop, store: Store) -> None:
 def merge_batch(store: Store, name: str, changes: DataFrame, codes: Codes) -> None:
     """Adjust the summary for a batch of status changes, unless one of this name is applied already.
 
-    Each order's winner so far competes with the new changes, so a late one corrects earlier batches.
+    An order's winner so far competes with the new changes, so a late one corrects earlier batches.
     """
     current = store.current()
     if name in current.notes[APPLIED_BATCHES]:
@@ -67,12 +70,13 @@ def merge_batch(store: Store, name: str, changes: DataFrame, codes: Codes) -> No
     so_far = touched.dropna(subset="change_id").withColumnRenamed("status_id", "new_status_id")
     winners = winning_changes(arrived.unionByName(so_far.select(*CHANGE)), codes).select(*CHANGE)
     changed = touched.select("order_id", "order_day", "order_value").join(winners, "order_id")
+    changed = changed.withColumnRenamed("new_status_id", "status_id")
 
     def counted(sign: int) -> dict[str, Column]:
         return {"order_count": F.lit(sign), "order_value": F.col("order_value") * sign}
 
     with store.publish(after=current) as release:
-        changed = OPEN_ORDERS.upsert(release, changed.withColumnRenamed("new_status_id", "status_id"))
+        changed = OPEN_ORDERS.upsert(release, changed)
         moves = [touched.withColumns(counted(-1)), changed.withColumns(counted(1))]
         release.write(SUMMARY, _summarize(union_all([current[SUMMARY], *moves])))
         release.notes[APPLIED_BATCHES] = [*current.notes[APPLIED_BATCHES], name]

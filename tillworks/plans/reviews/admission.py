@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
+from tillworks.operators.constraints import split
+from tillworks.operators.joins import repeat_rows
 from tillworks.rules.reviews import (
     HIGHEST_RATING,
     LOWEST_RATING,
     PURCHASE,
+    REJECTED_REVIEWS,
+    REVIEWS,
     delivered_lines,
     has_valid_rating,
     judge_submissions,
-    publish_reviews,
+    not_yet_in,
     rated_reviews,
     stored_deliveries,
     with_eligibility,
 )
+from tillworks.sources.keyed import append
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
+from tillworks.sources.store import Draft
 
 
 def review_eligibility(spark: SparkSession, source: str) -> DataFrame:
@@ -27,6 +33,20 @@ def review_eligibility(spark: SparkSession, source: str) -> DataFrame:
     return with_eligibility(submissions, stored_deliveries(shop))
 
 
+def write_reviews(release: Draft, judged: DataFrame) -> DataFrame:
+    """Append the admitted submissions to ``reviews`` and return them; set the other rows aside.
+
+    A review that is stored already stays as it is. Every copy of a submission after the first goes
+    to ``rejected_reviews`` as 'duplicate_id'.
+    """
+    unstored = not_yet_in(judged, release[REVIEWS]) if REVIEWS in release else judged
+    admitted, rejected = split(unstored)
+    surplus = repeat_rows(judged, F.col("copies") - 1, "copy").drop("copy")
+    set_aside = rejected.unionByName(surplus.withColumn("reason", F.lit("duplicate_id")))
+    release.write(REJECTED_REVIEWS, set_aside.drop("copies"))
+    return append(release, REVIEWS, admitted.drop("copies"))
+
+
 def admit_reviews(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the reviews that have a valid rating and a delivery behind them.
 
@@ -38,7 +58,7 @@ def admit_reviews(spark: SparkSession, source: str, target: str | None = None) -
     judged = judge_submissions(shop["review_submissions"], stored_deliveries(shop))
     judged = materialize(judged, "submissions")
     with shop.revise(target) as release:
-        publish_reviews(release, judged)
+        write_reviews(release, judged)
     outcome = F.coalesce("reason", F.lit("admitted")).alias("outcome")
     return judged.select("review_id", *PURCHASE, "rating", "copies", outcome)
 
@@ -83,7 +103,10 @@ def review_invitations(spark: SparkSession, source: str) -> DataFrame:
         delivered.select(*PURCHASE, "order_ts", "order_id")
         .distinct()
         .groupBy(*PURCHASE)
-        .agg(F.count("*").alias("delivered_orders"), F.max(F.struct("order_ts", "order_id")).alias("last"))
+        .agg(
+            F.count("*").alias("delivered_orders"),
+            F.max(F.struct("order_ts", "order_id")).alias("last"),
+        )
     )
     reviewed = shop["review_submissions"].where(has_valid_rating()).select(*PURCHASE).distinct()
     unrated = purchases.join(reviewed, PURCHASE, "left_anti")

@@ -14,12 +14,7 @@ from tillworks.operators.joins import lookup_join
 from tillworks.operators.learning import logistic
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.operators.sessions import count_nearby
-from tillworks.rules.reviews import (
-    HIGHEST_RATING,
-    LOWEST_RATING,
-    PURCHASE,
-    stored_deliveries,
-)
+from tillworks.rules.reviews import HIGHEST_RATING, LOWEST_RATING, PURCHASE, stored_deliveries
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -108,6 +103,38 @@ def copied_review_bursts(
     )
 
 
+def _with_own_signs(reviews: DataFrame, shop: Shop) -> DataFrame:
+    """Add the signs that a review shows by itself, given its author's account and orders."""
+    purchases = stored_deliveries(shop).groupBy(*PURCHASE).agg(F.min("order_ts").alias("bought_ts"))
+    purchases = purchases.join(reviews.select(*PURCHASE).distinct(), PURCHASE, "left_semi")
+    day = day_of("review_ts")
+    was_open = (day >= F.col("registered_on")) & (day <= F.coalesce("deactivated_on", day))
+    signs = {
+        "no_purchase": ~F.coalesce(F.col("bought_ts") <= F.col("review_ts"), F.lit(False)),
+        "no_open_account": ~F.coalesce(was_open, F.lit(False)),
+        "extreme_rating": F.col("rating").isin(LOWEST_RATING, HIGHEST_RATING),
+    }
+    signed = (
+        lookup_join(reviews, purchases, PURCHASE)
+        .join(shop["customers"], "customer_id", "left")
+        .withColumns(signs)
+    )
+    return materialize(signed.select(*reviews.columns, *signs), "signs")
+
+
+def _with_group_signs(reviews: DataFrame, min_accounts: int, reach: timedelta) -> DataFrame:
+    """Add the signs that accounts act together; they are null where they do not apply."""
+    copies = materialize(_copies(reviews, min_accounts, reach), "copies")
+    unverified = reviews.where("no_purchase").dropna(subset=[*PURCHASE, "rating"])
+    crowds = _crowds(unverified, ["product_id", "rating"], min_accounts, reach)
+    for sign, members in {"copied_text": copies, "unverified_crowd": crowds}.items():
+        marks = members.select("review_id", F.lit(True).alias(sign))
+        reviews = reviews.join(marks, "review_id", "left")
+    several_products = F.min("product_id") < F.max("product_id")
+    copiers = copies.groupBy("customer_id").agg(several_products.alias("repeat_copier"))
+    return lookup_join(reviews, copiers, ["customer_id"])
+
+
 def score_fake_reviews(
     spark: SparkSession, source: str, min_accounts: int = 3, within_hours: int = 24
 ) -> DataFrame:
@@ -121,28 +148,8 @@ def score_fake_reviews(
     - extreme_rating: it gives one or five stars.
     """
     shop = Shop(spark, source)
-    reach = timedelta(hours=within_hours)
-    reviews = _keyed_reviews(shop)
-    purchases = stored_deliveries(shop).groupBy(*PURCHASE).agg(F.min("order_ts").alias("bought_ts"))
-    purchases = purchases.join(reviews.select(*PURCHASE).distinct(), PURCHASE, "left_semi")
-    day = day_of("review_ts")
-    was_open = (day >= F.col("registered_on")) & (day <= F.coalesce("deactivated_on", day))
-    own_signs = {
-        "no_purchase": ~F.coalesce(F.col("bought_ts") <= F.col("review_ts"), F.lit(False)),
-        "no_open_account": ~F.coalesce(was_open, F.lit(False)),
-        "extreme_rating": F.col("rating").isin(LOWEST_RATING, HIGHEST_RATING),
-    }
-    signed = lookup_join(reviews, purchases, PURCHASE).join(shop["customers"], "customer_id", "left")
-    signed = materialize(signed.withColumns(own_signs).select(*reviews.columns, *own_signs), "signs")
-
-    copies = materialize(_copies(reviews, min_accounts, reach), "copies")
-    targets = copies.groupBy("customer_id").agg(F.min("product_id") < F.max("product_id"))
-    unverified = signed.where("no_purchase").dropna(subset=[*PURCHASE, "rating"])
-    crowds = _crowds(unverified, ["product_id", "rating"], min_accounts, reach)
-    for sign, marked in {"copied_text": copies, "unverified_crowd": crowds}.items():
-        signed = signed.join(marked.select("review_id", F.lit(True).alias(sign)), "review_id", "left")
-    signed = lookup_join(signed, targets.toDF("customer_id", "repeat_copier"), ["customer_id"])
-
+    signed = _with_own_signs(_keyed_reviews(shop), shop)
+    signed = _with_group_signs(signed, min_accounts, timedelta(hours=within_hours))
     weights = [F.when(F.col(sign), weight).otherwise(0.0) for sign, weight in SIGN_WEIGHTS.items()]
     scored = signed.select(
         "review_id",

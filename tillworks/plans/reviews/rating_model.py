@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
 from tillworks.functions.text import is_blank, tokens
+from tillworks.operators.learning import DECIMALS
 from tillworks.rules.reviews import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -17,6 +18,13 @@ from tillworks.sources.shop import Shop
 WORD_SLOTS = 2**16
 
 
+def _with_word_shares(reviews: DataFrame) -> DataFrame:
+    """Add ``features``: each word's share of the text, so that length does not move the rating."""
+    count = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS)
+    share = Normalizer(inputCol="counts", outputCol="features", p=1.0)
+    return share.transform(count.transform(reviews.withColumn("words", tokens("review_text"))))
+
+
 def predict_review_rating(
     spark: SparkSession, source: str, day: date = date(2024, 9, 1)
 ) -> DataFrame:
@@ -27,10 +35,8 @@ def predict_review_rating(
     """
     written = Shop(spark, source)["review_submissions"].where(~is_blank("review_text"))
     teaches = F.coalesce(has_valid_rating() & (F.col("review_ts") < moment(day)), F.lit(False))
-    reviews = written.select("review_id", "rating", "review_text", teaches.alias("teaches")).distinct()
-    reviews = materialize(reviews, "reviews").withColumn("words", tokens("review_text"))
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS).transform(reviews)
-    shares = Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counts)
+    reviews = written.select("review_id", "rating", "review_text", teaches.alias("teaches"))
+    shares = _with_word_shares(materialize(reviews.distinct(), "reviews"))
     examples, others = shares.where("teaches"), shares.where(~F.col("teaches"))
 
     if examples.isEmpty():
@@ -39,4 +45,5 @@ def predict_review_rating(
         regression = LinearRegression(labelCol="rating", regParam=0.02, maxIter=30, tol=1e-4)
         scored = regression.fit(examples).transform(others)
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return scored.select("review_id", "rating", on_scale.alias("predicted_rating"))
+    predicted_rating = F.round(on_scale, DECIMALS).alias("predicted_rating")
+    return scored.select("review_id", "rating", predicted_rating)

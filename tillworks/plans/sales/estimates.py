@@ -16,7 +16,7 @@ RANK_ACCURACY = 2_000
 
 
 def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each category's distinct buyers in each month, in three months and in all time so far.
+    """Estimate each category's distinct buyers per month, over three months and to date.
 
     One HyperLogLog sketch is built per category and month. The longer periods merge sketches, so
     customer ids are never shuffled.
@@ -24,12 +24,14 @@ def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     shop = Shop(spark, source)
     sales = with_category(sale_lines(shop).dropna(subset="customer_id"), shop, keep_unknown=False)
     monthly = sales.groupBy("category_name", month_of("order_ts").alias("month")).agg(
-        F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers")
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
     )
     by_month = Window.partitionBy("category_name").orderBy(month_number("month"))
 
     def buyers_since(months: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(by_month.rangeBetween(months, 0)))
+        period = by_month.rangeBetween(months, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(period))
 
     return monthly.select(
         "category_name",

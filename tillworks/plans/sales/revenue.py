@@ -64,8 +64,10 @@ def top_products_per_category(spark: SparkSession, source: str, places: int = 10
     found by counting the products ahead, so no category is ever sorted whole.
     """
     shop = Shop(spark, source)
-    sold = sale_lines(shop).groupBy(month_of("order_ts").alias("month"), "product_id").agg(
-        F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue")
+    sold = (
+        sale_lines(shop)
+        .groupBy(month_of("order_ts").alias("month"), "product_id")
+        .agg(F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue"))
     )
     monthly = materialize(with_category(sold, shop, keep_unknown=False), "monthly_sales")
     chart = ["month", "category_name"]
@@ -80,7 +82,7 @@ def top_products_per_category(spark: SparkSession, source: str, places: int = 10
     previous = (
         monthly.join(F.broadcast(marks), chart)
         .where(_standing() <= F.col("mark"))
-        .groupBy(F.add_months("month", 1).alias("month"), F.col("mark.product_id").alias("product_id"))
+        .groupBy(F.add_months("month", 1).alias("month"), "mark.product_id")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
     return leaders.join(previous, ["month", "product_id"], "left").select(

@@ -6,30 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
-from tillworks.functions.dates import day_of, moment
+from tillworks.functions.dates import day_of, within_days
 from tillworks.functions.money import as_total, line_total, or_zero
 from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.sales import sale_lines
 from tillworks.rules.statuses import sequenced_change
+from tillworks.rules.stock import pending_cancellations, returned_units
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 
-def stock_cover(
-    spark: SparkSession, source: str, last_day: date = BUSINESS_DAY, window_days: int = 28
-) -> DataFrame:
-    """Show how long each product's stock lasts at its recent rate of sale, and how much to reorder.
-
-    ``reorder_qty`` is what is missing to sell as much again as in the window ending on ``last_day``.
-    """
-    shop = Shop(spark, source)
-    end = last_day + timedelta(days=1)
-    placed = F.col("order_ts")
-    recent = sale_lines(shop).where(
-        (placed >= moment(end - timedelta(days=window_days))) & (placed < moment(end))
-    )
+def _cover(shop: Shop, last_day: date, window_days: int) -> DataFrame:
+    first_day = last_day - timedelta(days=window_days - 1)
+    recent = sale_lines(shop).where(within_days("order_ts", first_day, last_day))
     sales = recent.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     stock, sold = F.col("stock_qty"), F.col("units_sold")
     return (
@@ -42,6 +33,39 @@ def stock_cover(
     )
 
 
+def stock_cover(
+    spark: SparkSession, source: str, last_day: date = BUSINESS_DAY, window_days: int = 28
+) -> DataFrame:
+    """Show how long each product's stock lasts at its recent rate of sale, and how much to reorder.
+
+    The window ends on ``last_day``. ``reorder_qty`` is what is missing to sell as much again.
+    """
+    return _cover(Shop(spark, source), last_day, window_days)
+
+
+def supplier_reorders(
+    spark: SparkSession, source: str, last_day: date = BUSINESS_DAY, window_days: int = 28
+) -> DataFrame:
+    """Total what to reorder from each supplier, after the units that cancellations will return.
+
+    Cancellations still waiting in the status feed lower a product's ``reorder_qty``, so that stock
+    which is on its way back is not bought again. Products without a supplier share a null row.
+    """
+    shop = Shop(spark, source)
+    returns = returned_units(shop["order_items"], pending_cancellations(shop))
+    needed = F.col("units_sold") - F.col("stock_qty") - F.zeroifnull("units_restored")
+    orders = (
+        _cover(shop, last_day, window_days)
+        .join(returns, "product_id", "left")
+        .where(needed > 0)
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("product_count"), F.sum(needed).alias("units"))
+    )
+    return orders.join(shop["suppliers"], "supplier_id", "left").select(
+        "supplier_id", "supplier_name", "contact_email", "product_count", "units"
+    )
+
+
 def _movement_days(shop: Shop) -> DataFrame:
     """Each order's ``out_day``, and its ``back_day`` if it is cancelled."""
     codes = shop.codes
@@ -55,11 +79,13 @@ def _movement_days(shop: Shop) -> DataFrame:
         codes.is_cancelled(), F.coalesce("cancel_day", day_of("order_ts"))
     )
     orders = shop["customer_orders"].join(endings, "order_id", "left")
-    return orders.select("order_id", day_of("order_ts").alias("out_day"), back_day.alias("back_day"))
+    return orders.select(
+        "order_id", day_of("order_ts").alias("out_day"), back_day.alias("back_day")
+    )
 
 
 def daily_stock_movements(spark: SparkSession, source: str) -> DataFrame:
-    """Build each product's daily ledger of units ordered and units returned, with a running balance.
+    """Build each product's daily ledger of units ordered and returned, with a running balance.
 
     Units go out on the day of the order. They come back on the day of its first cancellation, or
     on its own day if it is stored as Cancelled and the feed does not say when.
@@ -97,13 +123,13 @@ def product_abc_classes(
     shop = Shop(spark, source)
     sales = sale_lines(shop).groupBy("product_id").agg(F.sum(line_total()).alias("revenue"))
     products = shop["products"].join(sales, "product_id", "left")
-    products = materialize(products.select("product_id", as_total("revenue").alias("revenue")), "revenue")
+    products = products.select("product_id", as_total("revenue").alias("revenue"))
+    products = materialize(products, "product_revenue")
     revenue = F.col("revenue")
     earning = products.where(revenue > 0)
     whole = F.lit(earning.agg(F.sum(revenue)).first()[0]).cast("decimal(28,2)")
-    ranked = OrderedRows.of(earning.withColumn("loss", -revenue), [], ["loss", "product_id"]).through(
-        place=total(F.lit(1)), to_here=total(revenue)
-    )
+    best_first = OrderedRows.of(earning.withColumn("loss", -revenue), [], ["loss", "product_id"])
+    ranked = best_first.through(place=total(F.lit(1)), to_here=total(revenue))
     ahead = (F.col("to_here") - revenue) * 100
     classes = {"A": ahead < whole * a_percent, "B": ahead < whole * b_percent}
     classed = ranked.rows.select(

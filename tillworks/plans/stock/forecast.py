@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
+from tillworks.operators.learning import DECIMALS
 from tillworks.rules.sales import sale_lines
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -32,10 +33,14 @@ def forecast_product_demand(
 
     demand = F.greatest("units", F.lit(0))
     weight = F.sum(demand * F.pow(2.0, F.col("week") / SHARE_HALF_LIFE_WEEKS)).alias("weight")
-    last_weeks = [F.sum(F.when(F.col("week") == -back, demand)) for back in range(1, LEVEL_WEEKS + 1)]
+    last_weeks = [
+        F.sum(F.when(F.col("week") == -back, demand)) for back in range(1, LEVEL_WEEKS + 1)
+    ]
     first_week, all_weight, *recent = history.agg(F.min("week"), weight, *last_weeks).first()
-    # Weeks before the shop's first sale say nothing about its level.
-    units_per_weight = median(units or 0 for units in recent[:-first_week]) / all_weight if all_weight else 0.0
+    units_per_weight = 0.0
+    if all_weight:
+        weeks_trading = -first_week
+        units_per_weight = median(units or 0 for units in recent[:weeks_trading]) / all_weight
 
     forecasts = history.groupBy("product_id").agg(weight)
     coming = forecasts.withColumn("week", F.explode(F.lit(list(range(weeks)))))
@@ -43,5 +48,5 @@ def forecast_product_demand(
         "product_id",
         F.date_add(F.lit(first_day), F.col("week") * 7).alias("week_start"),
         F.zeroifnull("units").alias("actual_units"),
-        (F.col("weight") * units_per_weight).alias("forecast_units"),
+        F.round(F.col("weight") * units_per_weight, DECIMALS).alias("forecast_units"),
     )

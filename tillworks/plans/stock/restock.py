@@ -1,11 +1,24 @@
 """Applying the status feed to orders and stock."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup_join
+from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.statuses import effective_changes, with_new_statuses
-from tillworks.rules.stock import restock, returned_units
+from tillworks.rules.stock import pending_cancellations, restock, returned_units
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
+from tillworks.sources.store import Draft
+
+
+def write_restocked_inventory(release: Draft, shop: Shop, changes: DataFrame) -> DataFrame:
+    """Write the inventory after these effective changes; return the stock before and after."""
+    cancelled = changes.where(shop.codes.is_cancelled("new_status_id"))
+    returns = materialize(returned_units(shop["order_items"], cancelled), "returns")
+    stock = restock(shop["inventory"], returns)
+    release.write("inventory", stock.select(*shop["inventory"].columns))
+    return stock.select("product_id", "stock_before", "units_restored", "stock_qty")
 
 
 def cancel_restock(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -17,15 +30,29 @@ def cancel_restock(spark: SparkSession, source: str, target: str | None = None)
     """
     shop = Shop(spark, source)
     shop.require("customer_orders", "inventory")
-    orders, inventory = shop["customer_orders"], shop["inventory"]
+    orders = shop["customer_orders"]
     changes = materialize(effective_changes(shop["status_changes"], orders, shop.codes), "changes")
-    cancelled = changes.where(shop.codes.is_cancelled("new_status_id"))
-    stock = restock(inventory, materialize(returned_units(shop["order_items"], cancelled), "returns"))
     with shop.revise(target) as release:
-        release.write_all(
-            {
-                "customer_orders": with_new_statuses(orders, changes),
-                "inventory": stock.select(*inventory.columns),
-            }
-        )
-    return stock.select("product_id", "stock_before", "units_restored", "stock_qty")
+        release.write("customer_orders", with_new_statuses(orders, changes))
+        stock = write_restocked_inventory(release, shop, changes)
+    return stock
+
+
+def restock_audit_trail(spark: SparkSession, source: str) -> DataFrame:
+    """Show step by step how pending cancellations raise each product's stock.
+
+    There is a row per product and cancelled order, in the sequence of the cancellations. A
+    product's last ``stock_after`` is what ``cancel_restock`` would store.
+    """
+    shop = Shop(spark, source)
+    steps = (
+        lookup_join(shop["order_items"], pending_cancellations(shop), ["order_id"], "inner")
+        .groupBy("product_id", "order_id", "change_id", "change_ts")
+        .agg(F.sum("quantity").alias("units_restored"))
+    )
+    trail = OrderedRows.of(materialize(steps, "steps"), ["product_id"], ["change_ts", "change_id"])
+    restored = trail.through(so_far=total(F.col("units_restored"))).rows
+    stock_after = F.zeroifnull("stock_qty") + F.col("so_far")
+    return restored.join(shop["inventory"], "product_id", "left").select(
+        *steps.columns, stock_after.alias("stock_after")
+    )

@@ -7,15 +7,20 @@ from tillworks.functions.money import or_zero
 from tillworks.operators.constraints import split
 from tillworks.operators.joins import union_all
 from tillworks.operators.ordered import OrderedRows, nearest, total
-from tillworks.rules.suppliers import (
-    FIELDS,
-    UPDATE_SUPPLIER,
-    apply_settings,
-    judge_patches,
-    latest_settings,
-)
+from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, apply_patches, judge_patches
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
+from tillworks.sources.store import Draft
+
+
+def write_supplier_updates(release: Draft, suppliers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Write the suppliers after the requests, and the rejected ones; return the verdicts."""
+    judged = materialize(judge_patches(requests, suppliers), "patches")
+    accepted, rejected = split(judged)
+    release.write_all(
+        {"suppliers": apply_patches(suppliers, accepted), "rejected_supplier_updates": rejected}
+    )
+    return judged
 
 
 def update_suppliers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -27,11 +32,8 @@ def update_suppliers(spark: SparkSession, source: str, target: str | None = None
     shop = Shop(spark, source)
     shop.require("suppliers")
     suppliers = shop["suppliers"]
-    judged = materialize(judge_patches(shop.requests(UPDATE_SUPPLIER), suppliers), "patches")
-    accepted, rejected = split(judged)
-    updated = apply_settings(suppliers, latest_settings(accepted)).select(*suppliers.columns)
     with shop.revise(target) as release:
-        release.write_all({"suppliers": updated, "rejected_supplier_updates": rejected})
+        judged = write_supplier_updates(release, suppliers, shop.requests(UPDATE_SUPPLIER))
 
     counts = judged.groupBy("supplier_id").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted_count"),

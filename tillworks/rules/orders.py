@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import judge
+from tillworks.operators.constraints import judge, split
 from tillworks.sources.codes import Codes
-from tillworks.sources.scratch import materialize
 
 DELETE_ORDER = "delete_order"
 
@@ -18,9 +17,6 @@ def judge_deletions(requests: DataFrame, orders: DataFrame, codes: Codes) -> Dat
     return judged.select(*requests.columns, "reason")
 
 
-def delete_orders(
-    orders: DataFrame, lines: DataFrame, accepted: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The orders and the lines that are left after the accepted requests."""
-    deleted = materialize(accepted.select("order_id").distinct(), "deleted_orders")
-    return orders.join(deleted, "order_id", "left_anti"), lines.join(deleted, "order_id", "left_anti")
+def deleted_order_ids(judged: DataFrame) -> DataFrame:
+    """The orders that the accepted requests name, each once."""
+    return split(judged).accepted.select("order_id").distinct()

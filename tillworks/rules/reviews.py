@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import judge, split
-from tillworks.operators.joins import repeat_rows, with_match_flag
+from tillworks.operators.constraints import judge
+from tillworks.operators.joins import with_match_flag
 from tillworks.sources.codes import Codes
-from tillworks.sources.keyed import append
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Draft
 
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
@@ -46,7 +44,7 @@ def rated_reviews(shop: Shop) -> DataFrame:
 
 
 def judge_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each submission once, with its number of ``copies`` and the ``reason`` to refuse it, if any."""
+    """Each submission once, with its number of ``copies`` and any ``reason`` to refuse it."""
     once = submissions.groupBy(*submissions.columns).agg(F.count("*").alias("copies"))
     faults = {
         "missing_rating": F.col("rating").isNull(),
@@ -57,19 +55,6 @@ def judge_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 def not_yet_in(reviews: DataFrame, stored: DataFrame) -> DataFrame:
-    """The reviews whose id is not in ``stored``, which is scanned but not shuffled if they are few."""
+    """The reviews whose id is not in ``stored``, which is only scanned if they are few."""
     seen = stored.select("review_id").join(reviews.select("review_id"), "review_id", "left_semi")
     return reviews.join(seen, "review_id", "left_anti")
-
-
-def publish_reviews(release: Draft, judged: DataFrame) -> DataFrame:
-    """Append the admitted submissions to ``reviews`` and return them; set the other rows aside.
-
-    A review that is stored already stays as it is. Every copy of a submission after the first goes
-    to ``rejected_reviews`` as 'duplicate_id'.
-    """
-    surplus = repeat_rows(judged, F.col("copies") - 1, "copy").drop("copy")
-    admitted, rejected = split(not_yet_in(judged, release[REVIEWS]) if REVIEWS in release else judged)
-    set_aside = rejected.unionByName(surplus.withColumn("reason", F.lit("duplicate_id")))
-    release.write(REJECTED_REVIEWS, set_aside.drop("copies"))
-    return append(release, REVIEWS, admitted.drop("copies"))

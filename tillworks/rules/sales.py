@@ -21,7 +21,7 @@ def totals_by_order(lines: DataFrame) -> DataFrame:
 
 
 def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """All orders with the columns of ``totals_by_order``, which are 0 for an order without lines."""
+    """All orders with the columns of ``totals_by_order``, 0 for an order without lines."""
     return orders.join(totals_by_order(lines), "order_id", "left").select(
         *orders.columns,
         *or_zero("line_count", "unpriced_lines"),

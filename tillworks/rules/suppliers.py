@@ -41,8 +41,8 @@ def latest_settings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def apply_settings(suppliers: DataFrame, settings: DataFrame, how: str = "left") -> DataFrame:
-    """The suppliers with their new values, whether they have ``changed``, and the settings used."""
+def apply_patches(suppliers: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The suppliers after the accepted requests."""
+    joined = suppliers.join(latest_settings(accepted), "supplier_id", "left")
     updated = {field: F.coalesce(f"{field}_setting.value", field) for field in FIELDS}
-    changed = F.array(*updated.values()) != F.array(*FIELDS)
-    return suppliers.join(settings, "supplier_id", how).withColumns({**updated, "changed": changed})
+    return joined.withColumns(updated).select(*suppliers.columns)

@@ -56,7 +56,8 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavier than its size in bytes suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

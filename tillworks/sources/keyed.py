@@ -46,7 +46,9 @@ class KeyedTable:
             rows = self._newest(rows)
         return rows.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
-    def upsert(self, draft: Draft, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, draft: Draft, rows: DataFrame, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
         """Store ``rows`` and return them as written; take out the other keys in ``withdrawn``."""
         changes = rows.withColumn(REMOVED, F.lit(False))
         if withdrawn is not None and self.name in draft:
@@ -56,7 +58,7 @@ class KeyedTable:
         return written.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
     def accumulate(self, draft: Draft, rows: DataFrame, **merge: Callable[[str], Column]) -> None:
-        """Fold rows into the stored ones of their keys. A column is summed unless named in ``merge``."""
+        """Fold rows into the stored ones. A column is summed unless it is named in ``merge``."""
         types = {field.name: field.dataType for field in rows.schema if field.name not in self.key}
         if self.name in draft:
             rows = materialize(rows, self.name)

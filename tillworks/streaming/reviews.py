@@ -25,7 +25,7 @@ PRODUCT_RATINGS = KeyedTable("product_ratings", ["product_id"])
 def stream_admit_reviews(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Check reviews as they arrive, publish the authentic ones and keep each product's rating current.
+    """Check reviews as they arrive, publish the authentic ones and keep product ratings current.
 
     Each review goes once to ``reviews`` or ``rejected_reviews``. Those two tables are also the
     memory of the ids seen, so review texts are never held in the stream's state.

@@ -44,7 +44,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row in the batch that first holds it, however much later its copies come.
 
     Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of one
-    row does not land on one task. A stream's clock shows the batch's time, also when it is replayed.
+    row does not land on one task. A stream's clock shows the batch's time, also in a replay.
     """
     arrivals = stream.withColumn("arrival", F.current_timestamp()).groupBy(*stream.columns)
     seen = arrivals.agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
@@ -61,20 +61,21 @@ def follow(
     """
     spark = stream.sparkSession
     store = Store(spark, target)
-    checkpoint = store.folder / CHECKPOINT
-    if LAST_BATCH in store.current().notes and not checkpoint.exists():
+    newest, checkpoint = store.current(), store.folder / CHECKPOINT
+    if LAST_BATCH in newest.notes and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint} is missing; start over in a new target")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
         with scratch_scope(spark):
-            # Even a repeated batch is consumed, since that is what commits the stream's state. It is
-            # read back through the job's session, as the stream's own has adaptive execution off.
+            # Even a repeated batch is consumed, since that commits the stream's state. It is read
+            # back through the job's session, as the stream's own has adaptive execution off.
             rows = materialize(batch, "batch", reader=spark)
-            current = store.current()
-            if batch_id > current.notes.get(LAST_BATCH, -1):
-                with store.publish(after=current) as release:
+            if batch_id > newest.notes.get(LAST_BATCH, -1):
+                with store.publish(after=newest) as release:
                     apply(release, rows)
                     release.notes[LAST_BATCH] = batch_id
+                newest = release
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)

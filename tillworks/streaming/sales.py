@@ -26,7 +26,8 @@ def stream_daily_category_sales(
 
     def apply(release: Draft, orders: DataFrame) -> None:
         lines = shop["order_items"].join(orders, "order_id")
-        sales = totals_by_order_and_category(lines, shop, "order_day").groupBy(*DAILY_SALES.key).agg(
+        parts = totals_by_order_and_category(lines, shop, "order_day")
+        sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
             as_total(F.sum("revenue")).alias("revenue"),

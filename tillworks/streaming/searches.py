@@ -33,7 +33,7 @@ def _span(rows: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def _regroup(release: Draft, arrived: DataFrame, gap: timedelta) -> None:
-    """Replace the sessions within reach of the new searches by those that they all make together."""
+    """Replace the sessions within reach of the new searches by those they make together."""
     near = SESSIONS.read(release, among=arrived.select("customer_id").distinct())
     reached = near.join(_span(arrived, "requested_ts", "requested_ts"), "customer_id").where(
         (F.col("session_end") >= F.col("since") - F.lit(gap))

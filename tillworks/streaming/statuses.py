@@ -68,7 +68,8 @@ def stream_cancel_restock(
     def apply(release: Draft, closings: DataFrame) -> None:
         steps = []
         if CLOSING_LEDGER.name in release:
-            steps.append(CLOSING_LEDGER.read(release, among=closings).withColumn("step", -is_cancelled))
+            replaced = CLOSING_LEDGER.read(release, among=closings)
+            steps.append(replaced.withColumn("step", -is_cancelled))
         entries = of_open_orders(closings, shop["customer_orders"], shop.codes)
         steps.append(CLOSING_LEDGER.upsert(release, entries).withColumn("step", is_cancelled))
         turns = union_all(steps).groupBy("order_id").agg(F.sum("step").alias("turn"))
@@ -114,7 +115,8 @@ def stream_cancellation_windows(
     )
 
     def apply(release: Draft, arrived: DataFrame) -> None:
-        counts = arrived.groupBy(F.window("change_ts", f"{window_hours} hours", f"{slide_hours} hours")).agg(
+        window = F.window("change_ts", f"{window_hours} hours", f"{slide_hours} hours")
+        counts = arrived.groupBy(window).agg(
             F.count("*").alias("change_count"),
             F.count_if("is_cancelled").alias("cancelled_count"),
             F.count_if("is_late").alias("late_count"),
@@ -139,7 +141,7 @@ def stream_unshipped_orders(
 
     Orders and changes are two streams that meet in one state per order, so either may come first,
     and a timely change that arrives late withdraws the flag. Orders from before ``feed_start`` are
-    not watched. ``unshipped_orders`` also holds those not yet due, so ``now`` may move between runs.
+    not watched. ``unshipped_orders`` also holds those not yet due, so ``now`` may move on.
     """
     shop = Shop(spark, source)
     orders = read_feed(shop, "customer_orders", pace).where(F.col("order_ts") >= moment(feed_start))

@@ -9,7 +9,8 @@ WITH searches AS (
     FROM searches
     WHERE customer_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY customer_id ORDER BY requested_ts) AS number
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY customer_id ORDER BY requested_ts) AS number
     FROM marked
 )
 SELECT customer_id, min(requested_ts) AS session_start, max(requested_ts) AS session_end,
