@@ -20,7 +20,7 @@ def first_true(conditions: Mapping[str, Column], otherwise: str | None = None) -
     return F.coalesce(*names, F.lit(otherwise).cast("string"))
 
 
-def judge(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+def with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Add the ``reason``: the first fault that a row has, or null.
 
     As with a CHECK constraint in SQL, a fault that is null does not reject the row.
@@ -28,10 +28,10 @@ def judge(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("reason", first_true(faults))
 
 
-def split(judged: DataFrame) -> Split:
+def split(vetted: DataFrame) -> Split:
     """Part rows that have a ``reason`` column into accepted and rejected ones."""
     passed = F.col("reason").isNull()
-    return Split(judged.where(passed).drop("reason"), judged.where(~passed))
+    return Split(vetted.where(passed).drop("reason"), vetted.where(~passed))
 
 
 def missing_values(columns: Sequence[str]) -> dict[str, Column]:

@@ -36,11 +36,14 @@ def lookup_join(
     """Join rows to a computed table that has one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
-    result of an aggregate or a join on the same key does not, so it is rebalanced first. A narrow
-    table whose ``key_count`` is known and small is broadcast instead.
+    result of an aggregate or a join on the same key does not, so it is given a shuffle of its own.
+    A narrow table whose ``key_count`` is known and small is broadcast instead.
     """
-    small = key_count is not None and key_count <= MAX_BROADCAST_ROWS
-    return rows.join(per_key.hint("broadcast" if small else "rebalance"), list(keys), how)
+    if key_count is not None and key_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    # greatest(k, k) equals k, but Spark no longer takes the table to be partitioned by it.
+    unpartitioned = per_key.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(unpartitioned, list(keys), how)
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

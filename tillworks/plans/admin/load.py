@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import any_null, judge, with_orphan_flag
+from tillworks.operators.constraints import any_null, with_orphan_flag, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import REVIEWS, delivered_lines, has_valid_rating, with_eligibility
@@ -32,7 +32,7 @@ def _loaded_name(table: str) -> str:
 
 
 def _load_table(raw: Shop, database: Draft, table: str) -> None:
-    """Judge a table against the parents already loaded; write its good rows and its bad ones."""
+    """Check a table against the parents already loaded; write its good rows and its bad ones."""
     parents = {
         column: database[parent].select(id_column(parent))
         for column, parent in FOREIGN_KEYS.get(table, ())
@@ -46,8 +46,8 @@ def _load_table(raw: Shop, database: Draft, table: str) -> None:
         orders, lines = database["customer_orders"], database["order_items"]
         rows = with_eligibility(materialize(rows, table), delivered_lines(orders, lines, raw.codes))
         faults["not_eligible"] = ~F.col("is_eligible")
-    judged = judge(rows, faults).select(*raw[table].columns, "reason")
-    database.write_split(judged, _loaded_name(table), f"quarantined_{table}")
+    vetted = with_reason(rows, faults).select(*raw[table].columns, "reason")
+    database.write_split(vetted, _loaded_name(table), f"quarantined_{table}")
 
 
 def _codes_by_kind(codes: DataFrame) -> dict[str, DataFrame]:

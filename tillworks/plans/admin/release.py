@@ -17,7 +17,7 @@ from tillworks.plans.stock.restock import write_restocked_inventory
 from tillworks.plans.suppliers.updates import write_supplier_updates
 from tillworks.rules.accounts import DEACTIVATE_CUSTOMER
 from tillworks.rules.orders import DELETE_ORDER
-from tillworks.rules.reviews import delivered_lines, judge_submissions
+from tillworks.rules.reviews import delivered_lines, vet_submissions
 from tillworks.rules.statuses import effective_changes, with_new_statuses
 from tillworks.rules.suppliers import UPDATE_SUPPLIER
 from tillworks.session import run_together
@@ -47,8 +47,8 @@ def _write_changes(release: Draft, shop: Shop, pending: Shop, day: date) -> None
 
     def admit_reviews() -> DataFrame:
         deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
-        judged = judge_submissions(pending["review_submissions"], deliveries)
-        return write_reviews(release, materialize(judged, "submissions"))
+        vetted = vet_submissions(pending["review_submissions"], deliveries)
+        return write_reviews(release, materialize(vetted, "submissions"))
 
     deletions, closures, patches = map(
         pending.requests, (DELETE_ORDER, DEACTIVATE_CUSTOMER, UPDATE_SUPPLIER)
@@ -91,7 +91,7 @@ def apply_pending_changes(
     """Apply all pending status changes, reviews, deletions, deactivations and supplier updates.
 
     The feeds lie in ``feeds``, or else in ``source``. Statuses come first, so that reviews and
-    deletions see new deliveries; reviews are judged before orders are deleted. All changed tables
+    deletions see new deliveries; reviews are vetted before orders are deleted. All changed tables
     and refusals are published as one version. A run that stops publishes nothing, and one whose
     input is already applied returns that version's summary, so it is always safe to restart.
     """

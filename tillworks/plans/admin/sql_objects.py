@@ -44,14 +44,15 @@ WITH ordering AS (
     SELECT customer_id, count(*) AS order_count, sum(order_total) AS ordered_value
     FROM {prefix}order_totals
     GROUP BY customer_id
+), reviewed AS (
+    SELECT customer_id, product_id, count(DISTINCT review_id) AS reviews
+    FROM {prefix}review_submissions
+    GROUP BY customer_id, product_id
+), checked AS (
+    SELECT *, {prefix}is_eligible_review(customer_id, product_id) AS is_eligible FROM reviewed
 ), reviewing AS (
-    SELECT customer_id, sum(reviews) AS eligible_reviews
-    FROM (
-        SELECT customer_id, product_id, count(DISTINCT review_id) AS reviews
-        FROM {prefix}review_submissions
-        GROUP BY customer_id, product_id
-    )
-    WHERE {prefix}is_eligible_review(customer_id, product_id)
+    SELECT customer_id, sum(reviews) FILTER (WHERE is_eligible) AS eligible_reviews
+    FROM checked
     GROUP BY customer_id
 )
 SELECT

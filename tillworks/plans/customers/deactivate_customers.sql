@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT *,
         CASE
             WHEN NOT EXISTS (
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT customer_id, is_active AND outcome <> 'deactivated' AS is_active,
     if(outcome = 'deactivated', DATE '2025-02-28', deactivated_on) AS deactivated_on, outcome
-FROM judged
+FROM vetted

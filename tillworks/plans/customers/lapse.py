@@ -51,7 +51,7 @@ def predict_customer_lapse(
 
     The model steps back by one horizon, where the outcome is already known, and learns there from
     recency, frequency and the orders missed at the customer's usual rate. Nothing from ``day`` on
-    reaches it; ``lapsed`` is reported only to judge it.
+    reaches it; ``lapsed`` is reported only to evaluate it.
     """
     orders = Shop(spark, source)["customer_orders"].dropna(subset="customer_id")
     examples = _habits(orders, day - timedelta(days=horizon_days), horizon_days)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import Split, count_true, judge, missing_values, split
+from tillworks.operators.constraints import Split, count_true, missing_values, split, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import has_valid_rating
@@ -19,17 +19,17 @@ from tillworks.sources.shop import Shop
 
 def split_by_price(products: DataFrame) -> Split:
     """Reject prices of 0 and below. A null price passes, as it does a CHECK constraint."""
-    return split(judge(products, {"price_not_positive": ~has_valid_price()}))
+    return split(with_reason(products, {"price_not_positive": ~has_valid_price()}))
 
 
 def split_by_rating(reviews: DataFrame) -> Split:
     """Reject ratings off the scale. A null rating passes, as it does a CHECK constraint."""
-    return split(judge(reviews, {"rating_out_of_range": ~has_valid_rating()}))
+    return split(with_reason(reviews, {"rating_out_of_range": ~has_valid_rating()}))
 
 
 def split_by_required(rows: DataFrame, columns: Sequence[str]) -> Split:
     """Reject rows with a null in any of these columns, naming the first. Blank text is a value."""
-    return split(judge(rows, missing_values(columns)))
+    return split(with_reason(rows, missing_values(columns)))
 
 
 def row_address(table: str) -> list[Column]:

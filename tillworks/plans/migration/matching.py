@@ -111,7 +111,7 @@ def match_legacy_customers(
     Known records have a customer id and were last updated before ``day``. Some of them are matched
     against the rest to learn what agreeing and differing details are worth. Every other record then
     gets its most probable customer, or null. Its own customer id plays no part and is returned only
-    to judge the match.
+    to evaluate the match.
     """
     is_known = F.col("customer_id").isNotNull() & (F.col("updated_ts") < moment(day))
     records = (

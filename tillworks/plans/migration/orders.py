@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import moment
 from tillworks.functions.money import or_zero
 from tillworks.functions.parsing import parse_price, parse_quantity, parse_time
-from tillworks.operators.constraints import any_null, first_true, judge, split
+from tillworks.operators.constraints import any_null, first_true, split, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
@@ -69,8 +69,10 @@ def stage_legacy_order_lines(
         "bad_quantity": F.col("quantity").isNull(),
         "bad_price": F.col("unit_price").isNull(),
     }
-    judged = materialize(judge(shop[EXTRACT].distinct().withColumns(typed), faults), "parsed_lines")
-    staged, unreadable = split(judged)
+    vetted = materialize(
+        with_reason(shop[EXTRACT].distinct().withColumns(typed), faults), "parsed_lines"
+    )
+    staged, unreadable = split(vetted)
     with Store(spark, target).publish() as release:
         release.write_all(
             {
@@ -78,7 +80,7 @@ def stage_legacy_order_lines(
                 "quarantined_order_lines": unreadable.drop(*typed),
             }
         )
-    return judged.select(*keys, *typed, F.coalesce("reason", F.lit("staged")).alias("outcome"))
+    return vetted.select(*keys, *typed, F.coalesce("reason", F.lit("staged")).alias("outcome"))
 
 
 def _versions(extract: DataFrame, entity: Entity) -> DataFrame:

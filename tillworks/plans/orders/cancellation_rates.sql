@@ -12,7 +12,7 @@ WITH orders AS (
     SELECT order_id, sum(quantity * unit_price::DECIMAL(24, 2)) AS total
     FROM order_items
     GROUP BY order_id
-), judged AS (
+), vetted AS (
     SELECT strftime(order_ts, '%Y-%m') AS order_month,
         coalesce(m.code_name, 'Unknown') AS method_name,
         status = 'Cancelled' OR (status <> 'Delivered' AND new_status = 'Cancelled') AS cancelled,
@@ -26,5 +26,5 @@ SELECT order_month, method_name, count(*) AS order_count,
     count(*) FILTER (cancelled) AS cancelled_count,
     cancelled_count / order_count AS cancel_rate,
     coalesce(sum(total) FILTER (cancelled), 0)::DECIMAL(18, 2) AS cancelled_value
-FROM judged
+FROM vetted
 GROUP BY order_month, method_name

@@ -38,7 +38,7 @@ def predict_cancellation(
 
     A logistic regression learns from the closed orders placed before that day: their size, payment
     method, time of day and how the customer's other orders ended. No later status reaches the
-    model; ``was_cancelled`` is reported only to judge it.
+    model; ``was_cancelled`` is reported only to evaluate it.
     """
     shop = Shop(spark, source)
     outcome = F.when(shop.codes.is_closed(), shop.codes.is_cancelled())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import split
-from tillworks.rules.orders import DELETE_ORDER, deleted_order_ids, judge_deletions
+from tillworks.rules.orders import DELETE_ORDER, deleted_order_ids, vet_deletions
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
@@ -14,16 +14,16 @@ def write_deletions(
     release: Draft, shop: Shop, orders: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """Write what is left of ``orders`` and their lines, and the refusals; return the verdicts."""
-    judged = materialize(judge_deletions(requests, orders, shop.codes), "deletions")
-    deleted = materialize(deleted_order_ids(judged), "deleted_orders")
+    vetted = materialize(vet_deletions(requests, orders, shop.codes), "deletions")
+    deleted = materialize(deleted_order_ids(vetted), "deleted_orders")
     release.write_all(
         {
             "customer_orders": orders.join(deleted, "order_id", "left_anti"),
             "order_items": shop["order_items"].join(deleted, "order_id", "left_anti"),
-            "refused_deletions": split(judged).rejected,
+            "refused_deletions": split(vetted).rejected,
         }
     )
-    return judged
+    return vetted
 
 
 def delete_delivered_orders(
@@ -38,10 +38,10 @@ def delete_delivered_orders(
     shop.require("customer_orders", "order_items")
     requests = shop.requests(DELETE_ORDER)
     with shop.revise(target) as release:
-        judged = write_deletions(release, shop, shop["customer_orders"], requests)
+        vetted = write_deletions(release, shop, shop["customer_orders"], requests)
 
     outcome = F.coalesce("reason", F.lit("deleted")).alias("outcome")
-    requested = judged.dropna(subset="order_id").select("order_id", outcome).distinct()
+    requested = vetted.dropna(subset="order_id").select("order_id", outcome).distinct()
     report = requested = materialize(requested, "requested_orders")
     for name, state in {"lines_before": shop, "lines_left": release}.items():
         lines = state["order_items"].join(requested, "order_id", "left_semi")

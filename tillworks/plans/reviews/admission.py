@@ -14,10 +14,10 @@ from tillworks.rules.reviews import (
     REVIEWS,
     delivered_lines,
     has_valid_rating,
-    judge_submissions,
     not_yet_in,
     rated_reviews,
     stored_deliveries,
+    vet_submissions,
     with_eligibility,
 )
 from tillworks.sources.keyed import append
@@ -33,15 +33,15 @@ def review_eligibility(spark: SparkSession, source: str) -> DataFrame:
     return with_eligibility(submissions, stored_deliveries(shop))
 
 
-def write_reviews(release: Draft, judged: DataFrame) -> DataFrame:
+def write_reviews(release: Draft, vetted: DataFrame) -> DataFrame:
     """Append the admitted submissions to ``reviews`` and return them; set the other rows aside.
 
     A review that is stored already stays as it is. Every copy of a submission after the first goes
     to ``rejected_reviews`` as 'duplicate_id'.
     """
-    unstored = not_yet_in(judged, release[REVIEWS]) if REVIEWS in release else judged
+    unstored = not_yet_in(vetted, release[REVIEWS]) if REVIEWS in release else vetted
     admitted, rejected = split(unstored)
-    surplus = repeat_rows(judged, F.col("copies") - 1, "copy").drop("copy")
+    surplus = repeat_rows(vetted, F.col("copies") - 1, "copy").drop("copy")
     set_aside = rejected.unionByName(surplus.withColumn("reason", F.lit("duplicate_id")))
     release.write(REJECTED_REVIEWS, set_aside.drop("copies"))
     return append(release, REVIEWS, admitted.drop("copies"))
@@ -55,12 +55,12 @@ def admit_reviews(spark: SparkSession, source: str, target: str | None = None) -
     """
     shop = Shop(spark, source)
     shop.require("review_submissions")
-    judged = judge_submissions(shop["review_submissions"], stored_deliveries(shop))
-    judged = materialize(judged, "submissions")
+    vetted = vet_submissions(shop["review_submissions"], stored_deliveries(shop))
+    vetted = materialize(vetted, "submissions")
     with shop.revise(target) as release:
-        write_reviews(release, judged)
+        write_reviews(release, vetted)
     outcome = F.coalesce("reason", F.lit("admitted")).alias("outcome")
-    return judged.select("review_id", *PURCHASE, "rating", "copies", outcome)
+    return vetted.select("review_id", *PURCHASE, "rating", "copies", outcome)
 
 
 def verified_product_ratings(spark: SparkSession, source: str) -> DataFrame:

@@ -25,12 +25,13 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     ``order_count`` counts distinct orders, so it does not add up across categories.
     """
     shop = Shop(spark, source)
-    parts = totals_by_order_and_category(shop["order_items"], shop)
+    # Orders are joined last, so that the steps per order reuse that join's partitioning.
+    sales = with_category(shop["order_items"], shop).join(standing_orders(shop), "order_id")
     # An order has one part per category. Counting only its first part counts it once, without the
     # fourfold expansion that a distinct count in a cube would need.
     part_number = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name"))
     cells = (
-        parts.join(standing_orders(shop), "order_id")
+        totals_by_order_and_category(sales)
         .withColumn("part_number", part_number)
         .groupBy(month_of("order_ts").alias("month"), "category_name")
         .agg(

@@ -20,9 +20,9 @@ def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     trade = (
         shop["order_items"]
         .join(products, "product_id")
-        .groupBy("supplier_id", "order_id")
-        .agg(F.sum(line_total()).alias("value"))
         .join(shop["customer_orders"], "order_id")
+        .groupBy("supplier_id", "order_id", "status_id")
+        .agg(F.sum(line_total()).alias("value"))
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("order_count"),

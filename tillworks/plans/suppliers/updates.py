@@ -7,7 +7,7 @@ from tillworks.functions.money import or_zero
 from tillworks.operators.constraints import split
 from tillworks.operators.joins import union_all
 from tillworks.operators.ordered import OrderedRows, nearest, total
-from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, apply_patches, judge_patches
+from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, apply_patches, vet_patches
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
@@ -15,12 +15,12 @@ from tillworks.sources.store import Draft
 
 def write_supplier_updates(release: Draft, suppliers: DataFrame, requests: DataFrame) -> DataFrame:
     """Write the suppliers after the requests, and the rejected ones; return the verdicts."""
-    judged = materialize(judge_patches(requests, suppliers), "patches")
-    accepted, rejected = split(judged)
+    vetted = materialize(vet_patches(requests, suppliers), "patches")
+    accepted, rejected = split(vetted)
     release.write_all(
         {"suppliers": apply_patches(suppliers, accepted), "rejected_supplier_updates": rejected}
     )
-    return judged
+    return vetted
 
 
 def update_suppliers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -33,9 +33,9 @@ def update_suppliers(spark: SparkSession, source: str, target: str | None = None
     shop.require("suppliers")
     suppliers = shop["suppliers"]
     with shop.revise(target) as release:
-        judged = write_supplier_updates(release, suppliers, shop.requests(UPDATE_SUPPLIER))
+        vetted = write_supplier_updates(release, suppliers, shop.requests(UPDATE_SUPPLIER))
 
-    counts = judged.groupBy("supplier_id").agg(
+    counts = vetted.groupBy("supplier_id").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted_count"),
         F.count("reason").alias("rejected_count"),
     )
@@ -51,7 +51,7 @@ def supplier_versions(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     suppliers, requests = shop["suppliers"], shop.requests(UPDATE_SUPPLIER)
-    patches = split(judge_patches(requests, suppliers)).accepted
+    patches = split(vet_patches(requests, suppliers)).accepted
     # The stored row has no request_id, so it sorts first.
     steps = union_all([suppliers, patches.select("supplier_id", "request_id", "patch.*")])
     old = [f"old_{field}" for field in FIELDS]

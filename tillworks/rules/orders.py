@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import judge, split
+from tillworks.operators.constraints import split, with_reason
 from tillworks.sources.codes import Codes
 
 DELETE_ORDER = "delete_order"
 
 
-def judge_deletions(requests: DataFrame, orders: DataFrame, codes: Codes) -> DataFrame:
+def vet_deletions(requests: DataFrame, orders: DataFrame, codes: Codes) -> DataFrame:
     """Each request once, with the ``reason`` to refuse it, if any."""
     statuses = orders.select("order_id", "status_id")
     faults = {"not_found": F.col("status_id").isNull(), "not_delivered": ~codes.is_delivered()}
-    judged = judge(requests.distinct().join(statuses, "order_id", "left"), faults)
-    return judged.select(*requests.columns, "reason")
+    vetted = with_reason(requests.distinct().join(statuses, "order_id", "left"), faults)
+    return vetted.select(*requests.columns, "reason")
 
 
-def deleted_order_ids(judged: DataFrame) -> DataFrame:
+def deleted_order_ids(vetted: DataFrame) -> DataFrame:
     """The orders that the accepted requests name, each once."""
-    return split(judged).accepted.select("order_id").distinct()
+    return split(vetted).accepted.select("order_id").distinct()

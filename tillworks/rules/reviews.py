@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import judge
+from tillworks.operators.constraints import with_reason
 from tillworks.operators.joins import with_match_flag
 from tillworks.sources.codes import Codes
 from tillworks.sources.shop import Shop
@@ -43,7 +43,7 @@ def rated_reviews(shop: Shop) -> DataFrame:
     return with_eligibility(once, stored_deliveries(shop))
 
 
-def judge_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
+def vet_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each submission once, with its number of ``copies`` and any ``reason`` to refuse it."""
     once = submissions.groupBy(*submissions.columns).agg(F.count("*").alias("copies"))
     faults = {
@@ -51,7 +51,7 @@ def judge_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFram
         "rating_out_of_range": ~has_valid_rating(),
         "not_eligible": ~F.col("is_eligible"),
     }
-    return judge(with_eligibility(once, deliveries), faults).drop("is_eligible")
+    return with_reason(with_eligibility(once, deliveries), faults).drop("is_eligible")
 
 
 def not_yet_in(reviews: DataFrame, stored: DataFrame) -> DataFrame:

@@ -56,12 +56,10 @@ def with_category(rows: DataFrame, shop: Shop, keep_unknown: bool = True) -> Dat
     return joined.select(*rows.columns, category_name.alias("category_name"))
 
 
-def totals_by_order_and_category(lines: DataFrame, shop: Shop, *order_columns: str) -> DataFrame:
+def totals_by_order_and_category(sales: DataFrame) -> DataFrame:
     """``units`` and ``revenue`` per order and category, so that counting rows counts orders."""
-    return (
-        with_category(lines, shop)
-        .groupBy("order_id", *order_columns, "category_name")
-        .agg(F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue"))
+    return sales.groupBy("order_id", "order_ts", "category_name").agg(
+        F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue")
     )
 
 

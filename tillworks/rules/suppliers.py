@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import is_blank
-from tillworks.operators.constraints import judge, with_orphan_flag
+from tillworks.operators.constraints import with_orphan_flag, with_reason
 
 UPDATE_SUPPLIER = "update_supplier"
 FIELDS = ("supplier_name", "contact_email", "country")
 
 
-def judge_patches(requests: DataFrame, suppliers: DataFrame) -> DataFrame:
+def vet_patches(requests: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each request once, with the ``reason`` to reject it whole, if any."""
     parents = {"supplier_id": suppliers.select("supplier_id")}
     flagged = with_orphan_flag(requests.distinct(), parents, "unknown")
@@ -22,7 +22,7 @@ def judge_patches(requests: DataFrame, suppliers: DataFrame) -> DataFrame:
         "not_found": F.col("supplier_id").isNull() | F.col("unknown"),
         "blank_name": is_blank("patch.supplier_name"),
     }
-    return judge(flagged, faults).drop("unknown")
+    return with_reason(flagged, faults).drop("unknown")
 
 
 def _setting(field: str) -> Column:

@@ -78,15 +78,15 @@ class Draft(Release):
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         run_together(self.folder.spark, *writes)
 
-    def write_split(self, judged: DataFrame, accepted: str, rejected: str) -> None:
+    def write_split(self, vetted: DataFrame, accepted: str, rejected: str) -> None:
         """Write rows without a ``reason`` to one table and the others to another, in one pass."""
         part = self._new_part(accepted)
         side = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        judged.withColumn("side", side).write.partitionBy("side").parquet(part)
+        vetted.withColumn("side", side).write.partitionBy("side").parquet(part)
         written = Location(self.folder.spark, part).names()
         for name, folder, schema in (
-            (accepted, "side=accepted", judged.drop("reason").schema),
-            (rejected, "side=rejected", judged.schema),
+            (accepted, "side=accepted", vetted.drop("reason").schema),
+            (rejected, "side=rejected", vetted.schema),
         ):
             self.tables[name] = Table(schema, (f"{part}/{folder}",) if folder in written else ())
 

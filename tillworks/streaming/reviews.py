@@ -10,8 +10,8 @@ from tillworks.rules.reviews import (
     REJECTED_REVIEWS,
     REVIEWS,
     delivered_lines,
-    judge_submissions,
     not_yet_in,
+    vet_submissions,
 )
 from tillworks.sources.keyed import KeyedTable, append
 from tillworks.sources.scratch import materialize
@@ -40,11 +40,11 @@ def stream_admit_reviews(
                 submissions = not_yet_in(submissions, release[name])
         orders = lookup_join(shop["customer_orders"], authors, ["customer_id"], "left_semi")
         deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
-        judged = materialize(judge_submissions(submissions, deliveries).drop("copies"), "judged")
-        admitted, rejected = split(judged)
+        vetted = materialize(vet_submissions(submissions, deliveries).drop("copies"), "vetted")
+        admitted, rejected = split(vetted)
         append(release, REVIEWS, admitted)
         append(release, REJECTED_REVIEWS, rejected)
-        tallies = judged.dropna(subset="product_id").groupBy("product_id").agg(
+        tallies = vetted.dropna(subset="product_id").groupBy("product_id").agg(
             F.count_if(is_admitted).alias("admitted_count"),
             F.count_if(~is_admitted).alias("rejected_count"),
             F.sum(F.when(is_admitted, F.col("rating"))).alias("stars"),

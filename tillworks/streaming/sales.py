@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import as_total
-from tillworks.rules.sales import totals_by_order_and_category
+from tillworks.rules.sales import totals_by_order_and_category, with_category
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
@@ -25,8 +25,8 @@ def stream_daily_category_sales(
     shop = Shop(spark, source)
 
     def apply(release: Draft, orders: DataFrame) -> None:
-        lines = shop["order_items"].join(orders, "order_id")
-        parts = totals_by_order_and_category(lines, shop, "order_day")
+        lines = with_category(shop["order_items"].join(orders, "order_id"), shop)
+        parts = totals_by_order_and_category(lines).withColumn("order_day", day_of("order_ts"))
         sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
@@ -35,5 +35,4 @@ def stream_daily_category_sales(
         DAILY_SALES.accumulate(release, sales)
 
     orders = read_feed(shop, "customer_orders", pace).where(~shop.codes.is_cancelled())
-    dated = orders.select("order_id", day_of("order_ts").alias("order_day"))
-    return DAILY_SALES.read(follow(dated, target, pace, apply))
+    return DAILY_SALES.read(follow(orders.select("order_id", "order_ts"), target, pace, apply))

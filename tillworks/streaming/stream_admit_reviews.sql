@@ -9,7 +9,7 @@ WITH deliveries AS (
         WHERE d.customer_id = r.customer_id AND d.product_id = r.product_id
     ) AS is_eligible
     FROM review_submissions r
-), judged AS (
+), vetted AS (
     SELECT *, is_eligible AND coalesce(rating BETWEEN 1 AND 5, false) AS admitted FROM reviews
 )
 SELECT product_id,
@@ -17,6 +17,6 @@ SELECT product_id,
     count(*) FILTER (NOT admitted) AS rejected_count,
     avg(rating) FILTER (admitted) AS mean_rating,
     max(review_ts) FILTER (admitted) AS last_review_ts
-FROM judged
+FROM vetted
 WHERE product_id IS NOT NULL
 GROUP BY product_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import split
 from tillworks.operators.joins import union_all
-from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, judge_patches, latest_settings
+from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, latest_settings, vet_patches
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -28,7 +28,7 @@ def stream_update_suppliers(
     suppliers = shop["suppliers"]
 
     def apply(release: Draft, requests: DataFrame) -> None:
-        accepted, rejected = split(materialize(judge_patches(requests, suppliers), "patches"))
+        accepted, rejected = split(materialize(vet_patches(requests, suppliers), "patches"))
         REJECTED_UPDATES.upsert(release, rejected)
         if CURRENT_SUPPLIERS.name not in release:
             # The stored rows enter as patches without a request id, which any request outranks.
