@@ -195,13 +195,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "inventory": [(n, pick([None, -3, 0, 40])) for n in range(3, 32)],
         "customer_orders": [
-            (
-                n,
-                maybe_id(12),
-                moment(),
-                pick(STATUSES),
-                pick([None, 11, 11, 12, 98]),
-            ) for n in range(301)
+            (n, maybe_id(12), moment(), pick(STATUSES), pick([None, 11, 11, 12, 98]))
+            for n in range(301)
         ],
         "order_items": items + bundles,
         "status_changes": with_repeats(
@@ -225,8 +220,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "service_requests": with_repeats([request(number) for number in range(600)]),
         "legacy_customers": with_repeats([legacy_customer(number) for number in range(60)]),
-        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + [
-            (None,),
-            (None,),
-        ],
+        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + [(None,)] * 2,
     }

@@ -110,14 +110,8 @@ def test_the_order_history_is_a_named_view(spark, source):
 
 
 @pytest.mark.parametrize(
-    ("term", "found"), [
-        ("50%", [10]),
-        ("5_0", []),
-        ("pACK", [11]),
-        (" pack ", []),
-        ("", [10, 11]),
-        (None, []),
-    ]
+    ("term", "found"),
+    [("50%", [10]), ("5_0", []), ("pACK", [11]), (" pack ", []), ("", [10, 11]), (None, [])],
 )
 def test_search_terms_are_literal(spark, source, term, found):
     assert [row[0] for row in rows_of(search_products(spark, source, term))] == found

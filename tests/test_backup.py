@@ -15,7 +15,9 @@ from tillworks.plans.admin.backup import (
     backup_database,
     restore,
     restore_backup,
+    verify_backup,
     write_backup,
+    write_differential,
 )
 
 TABLES = (*STORED_TABLES, "review_submissions")
@@ -28,9 +30,8 @@ def assert_same_tables(spark, first: str, second: str) -> None:
 
 @pytest.fixture
 def small_backup(spark, tmp_path):
-    return write_backup(
-        Store(spark, str(tmp_path / "backup")), {"numbers": spark.range(0, 10, 1, 2)}
-    )
+    store = Store(spark, str(tmp_path / "backup"))
+    return write_backup(store, {"numbers": spark.range(0, 10, 1, 2)})
 
 
 def test_a_full_backup_restores_every_row(spark, tmp_path, target):
@@ -55,9 +56,8 @@ def test_a_differential_holds_only_changes_and_restores_the_later_state(spark, t
     )
     full, differential = str(tmp_path / "full"), str(tmp_path / "differential")
     backup_database(spark, earlier, full)
-    sizes = dict(
-        backup_changes(spark, later, full, differential).select("table_name", "row_count").collect()
-    )
+    manifest = backup_changes(spark, later, full, differential)
+    sizes = dict(manifest.select("table_name", "row_count").collect())
     assert (sizes["inventory"], sizes["order_items"]) == (3, 0)
     kinds = published(spark, differential, "inventory", "product_id", "change_kind")
     assert kinds == [(1, "delete"), (2, "update"), (5, "insert")]
@@ -97,6 +97,16 @@ def test_a_damaged_backup_leaves_the_target_untouched(
     assert not Path(target).exists()
 
 
+def test_a_differential_fails_its_check_once_its_full_backup_is_damaged(
+    spark, tmp_path, target, small_backup
+):
+    write_differential(Store(spark, target), small_backup, {"numbers": spark.range(4)})
+    assert verify_backup(spark, target).first().row_count == 4
+    alter_a_value(next((tmp_path / "backup").rglob("part-*.parquet")))
+    with pytest.raises(BackupError):
+        verify_backup(spark, target)
+
+
 def test_a_stopped_backup_does_not_count(spark, tmp_path, target, stopped_before_publishing):
     backup = str(tmp_path / "backup")
     with stopped_before_publishing():

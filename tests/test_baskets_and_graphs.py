@@ -57,9 +57,8 @@ def test_frequent_itemsets(spark):
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(600), 600)
-    edges = [
-        *pairwise(chain), *[(1000, leaf) for leaf in range(900, 1000)], (2000, 2000), (950, 1000)
-    ]
+    star = [(1000, leaf) for leaf in range(900, 1000)]
+    edges = [*pairwise(chain), *star, (2000, 2000), (950, 1000)]
     nodes = [*chain, *range(900, 1001), 2000, -5]
     found = connected_components(
         frame(spark, zip(nodes), "node bigint"), frame(spark, edges, "src bigint, dst bigint")
@@ -93,9 +92,7 @@ def test_product_rank_is_twenty_steps_of_weighted_pagerank(spark, shop_with):
     for _ in range(20):
         per_weight = {node: scores[node] / sum(weights[node].values()) for node in weights}
         scores = {
-            node: 0.15 / len(weights) + 0.85 * sum(
-                per_weight[other] * w for other, w in near.items()
-            )
+            node: 0.15 / len(weights) + 0.85 * sum(per_weight[n] * w for n, w in near.items())
             for node, near in weights.items()
         }
     expected = [(node, len(weights[node]), pytest.approx(scores[node])) for node in sorted(weights)]

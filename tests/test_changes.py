@@ -2,8 +2,10 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     CANCELLED,
@@ -18,18 +20,20 @@ from tests.support import (
     published,
     request,
     rows_of,
+    sample_folder,
 )
 from tillworks import Shop, Store
-from tillworks.plans.admin.load import load_shop_database
+from tillworks.plans.admin.load import load_shop_database, quarantine_root_causes
 from tillworks.plans.admin.recovery import restore_to_point_in_time
 from tillworks.plans.admin.release import apply_pending_changes, preview_pending_changes
-from tillworks.plans.customers.accounts import deactivate_customers
+from tillworks.plans.customers.accounts import deactivate_customers, erase_closed_accounts
 from tillworks.plans.integrity.values import (
     check_product_prices,
     check_required_columns,
     check_review_ratings,
 )
 from tillworks.plans.orders.deletion import delete_delivered_orders
+from tillworks.plans.orders.duplicates import cancel_duplicate_orders
 from tillworks.plans.orders.summary import refresh_order_summary
 from tillworks.plans.reviews.admission import admit_reviews
 from tillworks.plans.stock.restock import cancel_restock
@@ -132,12 +136,48 @@ def test_an_account_keeps_its_first_closing_date_and_its_details(spark, source,
     deactivate_customers(spark, target, target, day=date(2025, 6, 1))
     ann, *others = published(spark, source, "customers")
     assert published(spark, target, "customers") == [(*ann[:-2], False, date(2025, 1, 1)), *others]
-    assert published(spark, target, "refused_deactivations", "request_id", "reason") == [
-        (7, "not_found")
-    ]
-    assert published(spark, target, "customer_orders") == published(
-        spark, source, "customer_orders"
+    refused = published(spark, target, "refused_deactivations", "request_id", "reason")
+    assert refused == [(7, "not_found")]
+    orders = published(spark, source, "customer_orders")
+    assert published(spark, target, "customer_orders") == orders
+
+
+def test_only_long_closed_accounts_without_open_orders_are_erased(spark, shop_with):
+    def account(number: int, is_active: bool, closed_on: date | None) -> tuple:
+        # These details are made up for the test.
+        details = ("Ann", "ann@shop.example", "+999 1", date(1980, 6, 5), "GB")
+        return (number, *details, BORN, is_active, closed_on)
+
+    due, recent = date(2024, 2, 29), date(2024, 3, 1)
+    kept = [account(2, False, recent), account(3, False, due), account(4, False, None)]
+    kept.append(account(5, True, due))
+    orders = [(1, 1, PLACED, DELIVERED, CARD), (2, 3, PLACED, SHIPPED, CARD)]
+    folder = shop_with(customers=[account(1, False, due), *kept], customer_orders=orders)
+    for _ in range(2):
+        outcomes = [row[2] for row in rows_of(erase_closed_accounts(spark, folder, folder))]
+        assert outcomes == ["erased", "retained", "open_orders", "no_closing_date"]
+        erased = (1, "", "", "", date(1980, 1, 1), "GB", BORN, False, due)
+        assert published(spark, folder, "customers") == [erased, *kept]
+    assert published(spark, folder, "customer_orders") == orders
+
+
+def test_a_duplicate_order_is_cancelled_and_restocked_once(spark, shop_with):
+    statuses = {1: (1, PENDING), 2: (1, PENDING), 3: (2, CANCELLED), 4: (2, PENDING)}
+    statuses |= {5: (3, PENDING), 6: (3, PENDING)}
+    folder = shop_with(
+        inventory=[(10, 0)],
+        customer_orders=[(n, buyer, PLACED, status) for n, (buyer, status) in statuses.items()],
+        order_items=[(order, 1, 10, 2) for order in statuses],
+        status_changes=[change(1, 6, SHIPPED, "2024-12-02")],
     )
+    assert rows_of(cancel_duplicate_orders(spark, folder, folder)) == [
+        (2, 1, "cancelled", 2),
+        (4, 3, "replacement", 0),
+        (6, 5, "not_pending", 0),
+    ]
+    cancel_duplicate_orders(spark, folder, folder)
+    assert published(spark, folder, "inventory") == [(10, 2)]
+    assert (2, CANCELLED) in published(spark, folder, "customer_orders", "order_id", "status_id")
 
 
 def test_a_review_is_appended_only_once(spark, source, target):
@@ -219,21 +259,38 @@ def test_loading_cascades_rejections_and_can_be_rerun(
     with stopped_before_publishing():
         load_shop_database(spark, source, target)
     load_shop_database(spark, source, target)
-    assert published(spark, target, "order_items", "order_id", "line_no") == [
-        (1, 1),
-        (1, 2),
-        (2, 1),
-        (3, 1),
-    ]
-    assert published(spark, target, "quarantined_customer_orders", "order_id", "reason") == [
-        (4, "no_parent")
-    ]
-    assert published(spark, target, "quarantined_products", "product_id", "reason") == [
-        (11, "check_failed")
-    ]
+    lines = published(spark, target, "order_items", "order_id", "line_no")
+    assert lines == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    orders = published(spark, target, "quarantined_customer_orders", "order_id", "reason")
+    assert orders == [(4, "no_parent")]
+    products = published(spark, target, "quarantined_products", "product_id", "reason")
+    assert products == [(11, "check_failed")]
     assert published(spark, target, "quarantined_suppliers") == []
     assert published(spark, target, "reviews") == [(1, 1, 10, 5, "good\nlamp", PLACED)]
     assert published(spark, target, "codes_payment_method", "code_name") == [("Card",), ("Wallet",)]
+    assert rows_of(quarantine_root_causes(spark, target)) == [
+        ("customer_orders", 9, "absent", 1, TWO),
+        ("products", 11, "check_failed", 1, TWO),
+    ]
+
+
+def test_different_rows_with_one_key_are_all_held_back(spark, shop_with, target):
+    suppliers = [(1, "Copy"), (1, "Copy"), (2, "This"), (2, "That"), (None, "Keyless")]
+    source = shop_with(suppliers=suppliers, products=[(10, "lamp", HOME, 2, TWO)])
+    load_shop_database(spark, source, target)
+    assert published(spark, target, "suppliers", "supplier_id") == [(1,)]
+    held_back = published(spark, target, "quarantined_suppliers", "supplier_id", "reason")
+    assert held_back == [(2, "duplicate_key"), (2, "duplicate_key"), (None, "missing_value")]
+    assert published(spark, target, "quarantined_products", "reason") == [("no_parent",)]
+
+
+def test_each_loaded_file_holds_its_own_range_of_keys(spark, configure, target):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    load_shop_database(spark, sample_folder("sf0.001"), target)
+    files = Shop(spark, target)["order_items"].groupBy("_metadata.file_path")
+    ranges = rows_of(files.agg(F.min("order_id"), F.max("order_id")).drop("file_path"))
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
 @pytest.mark.parametrize(

@@ -40,9 +40,8 @@ def test_the_heaviest_word_one_edit_away_is_suggested(spark):
     weights = {word: rng.randint(1, 3) for word in sorted(some_texts(rng, "a1:é📦", 150, 5))}
     words = some_texts(rng, "a1:é📦z", 300, 7) - set(weights)
     found = suggest_spellings(
-        frame(spark, zip(words), "word string"), frame(
-            spark, weights.items(), "word string, weight bigint"
-        )
+        frame(spark, zip(words), "word string"),
+        frame(spark, weights.items(), "word string, weight bigint"),
     )
     expected = []
     for word in words:
@@ -60,11 +59,8 @@ def test_all_similar_sets_are_found(spark, threshold):
     for size in [*range(1, 24), 40]:
         base = rng.sample(vocabulary, size)
         for _ in range(8):
-            variants.add(
-                tuple(
-                    sorted({*base[rng.randrange(3) :], *rng.sample(vocabulary, rng.randrange(3))})
-                )
-            )
+            words = {*base[rng.randrange(3) :], *rng.sample(vocabulary, rng.randrange(3))}
+            variants.add(tuple(sorted(words)))
     sets = dict(enumerate(sorted(variants - {()})))
     expected = []
     for a, b in combinations(sets, 2):

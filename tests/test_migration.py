@@ -10,11 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, published, rows_of
-from tillworks.plans.migration.customers import (
-    consolidate_customers,
-    hash_credentials,
-    upsert_legacy_customers,
-)
+from tillworks.plans.migration.credentials import hash_credentials, weak_legacy_passwords
+from tillworks.plans.migration.customers import consolidate_customers, upsert_legacy_customers
 from tillworks.plans.migration.orders import normalize_legacy_orders, stage_legacy_order_lines
 
 PASSWORD = "test-only-Pä55"
@@ -59,9 +56,8 @@ def test_credentials_are_salted_pbkdf2_hashes(spark, source, target):
         (4, 2, None, "no_salt"),
         (5, 2, None, "no_password"),
     ]
-    assert published(
-        spark, target, "credentials", "record_id", "salt", "iterations"
-    )[0] == (1, "0a", 1000)
+    stored = published(spark, target, "credentials", "record_id", "salt", "iterations")
+    assert stored[0] == (1, "0a", 1000)
 
 
 @pytest.mark.parametrize("job", [hash_credentials, consolidate_customers, upsert_legacy_customers])
@@ -76,9 +72,8 @@ def test_no_written_file_holds_a_password(spark, source, target, job):
 
 def test_records_without_a_customer_are_set_aside(spark, source, target):
     consolidate_customers(spark, source, target)
-    assert published(
-        spark, target, "unassigned_records", "record_id", "full_name"
-    ) == [(2, "Nobody")]
+    unassigned = published(spark, target, "unassigned_records", "record_id", "full_name")
+    assert unassigned == [(2, "Nobody")]
 
 
 def test_merging_legacy_customers_again_changes_nothing(spark, source, target):
@@ -114,3 +109,21 @@ def test_a_conflict_holds_back_only_its_own_key(spark, source, target):
         (1, None),
         (3, "Ann"),
     ]
+
+
+def test_short_personal_and_common_passwords_are_weak(spark, shop_with):
+    owners_and_passwords = [
+        (1, "seven77"),
+        (2, "my-MARTA-test"),
+        (3, "my-ek-test-only"),
+        *[(customer, PASSWORD) for customer in (4, 5, 6, None)],
+        *[(7, "test-only-reused")] * 3,
+        (8, None),
+    ]
+    records = [
+        (number, "webshop", customer, "Marta Ek", None, None, None, password)
+        for number, (customer, password) in enumerate(owners_and_passwords)
+    ]
+    found = rows_of(weak_legacy_passwords(spark, shop_with(legacy_customers=records * 2)))
+    common = [(customer, "common") for customer in (4, 5, 6, None)]
+    assert [row[1:] for row in found] == [(1, "too_short"), (2, "own_name"), *common]

@@ -47,15 +47,13 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 def assert_alike(first, second) -> None:
     rows = rows_of(first)
-    assert rows and rows_of(second) == [
-        (*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in rows
-    ]
+    assert rows
+    assert rows_of(second) == [(*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in rows]
 
 
 def before(tables: dict, day: str) -> dict:
-    return tables | {
-        "customer_orders": [row for row in tables["customer_orders"] if row[2] < at(day)]
-    }
+    earlier = [row for row in tables["customer_orders"] if row[2] < at(day)]
+    return tables | {"customer_orders": earlier}
 
 
 def purchases(source: str, period: str) -> dict[int, set[int]]:
@@ -77,16 +75,14 @@ def test_recommendations_beat_the_bestseller_list(spark, sample):
         for customer, own in history.items()
     )
     suggestions = rows_of(recommend_products(spark, sample))
-    assert sum(
-        product in later[customer] for customer, _, product, _ in suggestions
-    ) >= 1.5 * chart_hits
+    hits = sum(product in later[customer] for customer, _, product, _ in suggestions)
+    assert hits >= 1.5 * chart_hits
 
 
 def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, shop_with, tables):
     source = shop_with(**tables)
-    history, suggested = purchases(
-        source, "order_ts < '2024-12-01'"
-    ), recommend_products(spark, source)
+    history = purchases(source, "order_ts < '2024-12-01'")
+    suggested = recommend_products(spark, source)
     rows, sold = rows_of(suggested), set().union(*history.values())
     assert {row[0] for row in rows} <= set(history)
     for customer, own in history.items():
@@ -109,16 +105,11 @@ def test_later_statuses_do_not_reach_the_cancellation_model(spark, shop_with, ta
     flipped = [
         (*row[:3], CANCELLED, row[4]) if row[2] >= at("2024-09-01") else row for row in orders
     ]
-    first, second = (
-        predict_cancellation(spark, shop_with(**tables | {"customer_orders": each})).drop(
-            "was_cancelled"
-        )
-        for each in (orders, flipped)
-    )
+    sources = [shop_with(**tables | {"customer_orders": each}) for each in (orders, flipped)]
+    first, second = (predict_cancellation(spark, each).drop("was_cancelled") for each in sources)
     assert_alike(first, second)
-    assert first.where("cancel_probability BETWEEN 0 AND 1").count() == sum(
-        row[2] >= at("2024-09-01") for row in orders
-    )
+    later_orders = sum(row[2] >= at("2024-09-01") for row in orders)
+    assert first.where("cancel_probability BETWEEN 0 AND 1").count() == later_orders
 
 
 def test_lapses_are_predicted_better_than_by_any_constant(spark, sample):
@@ -150,9 +141,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     last_week = f"""SELECT product_id, sum(quantity)::BIGINT FROM {SALES}
         WHERE order_ts >= '2025-01-20' AND order_ts < '2025-01-27' GROUP BY product_id"""
     repeated = found.product_id.map(dict(query(sample, last_week))).fillna(0)
-    assert (found.forecast_units - found.actual_units).abs().sum() < (
-        repeated - found.actual_units
-    ).abs().sum()
+    error = (found.forecast_units - found.actual_units).abs().sum()
+    assert error < (repeated - found.actual_units).abs().sum()
     assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.15)
 
 
@@ -204,9 +194,8 @@ def test_any_text_gets_a_rating_on_the_scale(spark, shop_with, lessons):
     reviews = [
         (100 + n, 1, 1, rating, text, at("2024-01-01")) for n, (rating, text) in enumerate(lessons)
     ]
-    reviews += [
-        (n, None, None, 9, text, at("2024-01-01")) for n, text in enumerate([*texts, " ", None])
-    ] * 2
+    for number, text in enumerate([*texts, " ", None]):
+        reviews += [(number, None, None, 9, text, at("2024-01-01"))] * 2
     found = rows_of(predict_review_rating(spark, shop_with(review_submissions=reviews)))
     assert [row[0] for row in found] == list(range(len(texts)))
     assert all(1 <= row[2] <= 5 for row in found) and found[1][2] == found[2][2]
@@ -219,9 +208,8 @@ def test_categories_are_recognised(spark, sample):
 
 def test_a_products_own_category_never_speaks_for_it(spark, shop_with):
     def suggestions(*products: tuple) -> list[str | None]:
-        return [
-            row[2] for row in rows_of(suggest_product_category(spark, shop_with(products=products)))
-        ]
+        found = suggest_product_category(spark, shop_with(products=products))
+        return [row[2] for row in rows_of(found)]
 
     assert suggestions((1, "lamp", HOME), (2, None, 99)) == [None, "Home"]
     others = [(2, "desk lamp", HOME), (3, "floor lamp", HOME), (4, "gold watch", PREMIUM)]

@@ -17,6 +17,11 @@ from tillworks.sources.schemas import SchemaError
 from tillworks.sources.scratch import materialize, scratch_scope, shared_folder
 from tillworks.sources.store import ConcurrentWriteError
 
+UNFIT_INVENTORIES = {
+    "missing": {"product_id": [2]},
+    "mistyped": {"product_id": [2], "stock_qty": ["many"]},
+}
+
 
 def publish(store: Store, **sizes: int) -> None:
     with store.publish() as release:
@@ -29,10 +34,8 @@ def test_a_reader_keeps_its_release_while_another_is_published(spark, target):
     reader = Shop(spark, target)
     publish(store, second=5)
     assert (reader["first"].count(), reader["second"].count()) == (1, 1)
-    assert {name: rows.count() for name, rows in store.current().read_all().items()} == {
-        "first": 1,
-        "second": 5,
-    }
+    sizes = {name: rows.count() for name, rows in store.current().read_all().items()}
+    assert sizes == {"first": 1, "second": 5}
 
 
 def test_a_growing_feed_stands_still_for_one_view(spark, shop_with):
@@ -91,24 +94,28 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, target, m
     assert len(store.current().tables["totals"].parts) <= 3
 
 
-@pytest.mark.parametrize(
-    "columns", [{"product_id": [1]}, {"product_id": [1], "stock_qty": ["many"]}], ids=[
-        "missing",
-        "mistyped",
-    ]
-)
+def test_compaction_leaves_a_large_old_part_and_its_removed_rows_stay_removed(
+    spark, target, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 3)
+    store, table = Store(spark, target), keyed.KeyedTable("numbers", ["id"])
+    steps = [((0, 50_000), (0, 0)), ((0, 0), (0, 10)), ((5, 6), (0, 0)), ((-1, 0), (0, 0))]
+    for stored, withdrawn in steps:
+        with store.publish() as release:
+            table.upsert(release, spark.range(*stored), withdrawn=spark.range(*withdrawn))
+    parts = store.current().tables["numbers"].parts
+    assert len(parts) == 3 and parts[:1] == store.release(1).tables["numbers"].parts
+    assert rows_of(table.read(store.current(), among=spark.range(-5, 11))) == [(-1,), (5,), (10,)]
+
+
+@pytest.mark.parametrize("columns", UNFIT_INVENTORIES.values(), ids=UNFIT_INVENTORIES)
 def test_a_file_must_have_the_declared_columns(spark, tmp_path, columns):
     pq.write_table(pa.table(columns), tmp_path / "inventory.parquet")
     with pytest.raises(SchemaError, match="stock_qty"):
         Shop(spark, str(tmp_path)).require("inventory")
 
 
-@pytest.mark.parametrize(
-    "columns", [{"product_id": [2]}, {"product_id": [2], "stock_qty": ["many"]}], ids=[
-        "missing",
-        "mistyped",
-    ]
-)
+@pytest.mark.parametrize("columns", UNFIT_INVENTORIES.values(), ids=UNFIT_INVENTORIES)
 def test_one_bad_file_among_good_ones_is_noticed(spark, shop_with, columns):
     folder = shop_with(inventory=[(1, 1)])
     pq.write_table(pa.table(columns), f"{folder}/inventory.parquet/part-1.parquet")
@@ -117,13 +124,11 @@ def test_one_bad_file_among_good_ones_is_noticed(spark, shop_with, columns):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
     with scratch_scope(spark):
-        files = [
-            Path(urlparse(uri).path) for uri in materialize(spark.range(3), "rows").inputFiles()
-        ]
-        assert files and all(
-            path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files
-        )
+        table = materialize(spark.range(3), "rows")
+        files = [Path(urlparse(uri).path) for uri in table.inputFiles()]
+        assert files and all(path.is_relative_to(shared) for path in files)
     assert not any(path.exists() for path in files)
 
 

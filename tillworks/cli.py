@@ -28,7 +28,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
     elif kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--files-per-batch", type=int, help="default: 128 MB for each task")
         command.add_argument("--every", help="keep running, such as every '1 minute'")
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)

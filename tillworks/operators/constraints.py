@@ -43,8 +43,12 @@ def count_true(conditions: Sequence[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
+def any_true(conditions: Sequence[Column]) -> Column:
+    return count_true(conditions) > 0
+
+
 def any_null(columns: Iterable[str]) -> Column:
-    return count_true([F.col(column).isNull() for column in columns]) > 0
+    return any_true([F.col(column).isNull() for column in columns])
 
 
 def with_orphan_flag(child: DataFrame, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
@@ -57,7 +61,7 @@ def with_orphan_flag(child: DataFrame, parents: Mapping[str, DataFrame], flag: s
         found = f"{column}_found"
         joined = joined.join(parent_keys.toDF(found), F.col(column) == F.col(found), "left")
         dangling.append(F.col(column).isNotNull() & F.col(found).isNull())
-    return joined.select(*child.columns, (count_true(dangling) > 0).alias(flag))
+    return joined.select(*child.columns, any_true(dangling).alias(flag))
 
 
 def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:

@@ -52,13 +52,20 @@ def _require_contents(tables: Mapping[str, DataFrame], expected: Mapping[str, An
         raise BackupError(f"row count or checksum differs for {', '.join(wrong)}")
 
 
-def write_backup(
-    store: Store, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None
-) -> Release:
+def _rebuilt(full: Release, differential: Release) -> dict[str, DataFrame]:
+    """The tables that a differential stands for, once they are seen to be what it recorded."""
+    tables, basis = differential.read_all(), differential.notes[DIFFERENTIAL]
+    for name, key in basis["keys"].items():
+        tables[name] = apply_diff(full[name], tables[name], key)
+    _require_contents(tables, basis[CONTENTS])
+    return tables
+
+
+def write_backup(store: Store, tables: Mapping[str, DataFrame]) -> Release:
     """Copy tables into a store, and publish them once the copy is seen to equal the originals."""
     with store.publish(fresh=True) as backup:
-        backup.write_all(tables)
-        backup.notes = {**(notes or {}), CONTENTS: _contents(tables)}
+        copy, measure = partial(backup.write_all, tables), partial(_contents, tables)
+        _, backup.notes[CONTENTS] = run_together(store.folder.spark, copy, measure)
         _require_contents(backup.read_all(), backup.notes[CONTENTS])
     return backup
 
@@ -66,8 +73,9 @@ def write_backup(
 def write_differential(store: Store, full: Release, tables: Mapping[str, DataFrame]) -> Release:
     """Back up only the rows in which ``tables`` differ from a full backup.
 
-    The manifest names the full backup and records what the two together must restore to. A table
-    that has no unique key, or that the full backup holds in no such form, is copied whole.
+    The manifest names the full backup, and is published once the two together are seen to give
+    ``tables``. A table that has no unique key, or that the full backup holds in no such form, is
+    copied whole.
     """
     if CONTENTS not in full.notes or DIFFERENTIAL in full.notes:
         raise BackupError(f"{full.folder} holds no complete full backup")
@@ -83,7 +91,11 @@ def write_differential(store: Store, full: Release, tables: Mapping[str, DataFra
         "keys": keys,
         CONTENTS: _contents(tables),
     }
-    return write_backup(store, {**tables, **changes}, {DIFFERENTIAL: basis})
+    with store.publish(fresh=True) as backup:
+        backup.write_all({**tables, **changes})
+        backup.notes = {DIFFERENTIAL: basis, CONTENTS: _contents(backup.read_all())}
+        _rebuilt(full, backup)
+    return backup
 
 
 def verify(backup: Release) -> None:
@@ -104,14 +116,11 @@ def verify(backup: Release) -> None:
 def read_verified(backup: Release) -> dict[str, DataFrame]:
     """Verify a full or differential backup, and return the tables that it stands for."""
     verify(backup)
-    tables = backup.read_all()
     if basis := backup.notes.get(DIFFERENTIAL):
         full = Store(backup.folder.spark, basis["full_backup"]).release(basis["full_version"])
         verify(full)
-        for name, key in basis["keys"].items():
-            tables[name] = apply_diff(full[name], tables[name], key)
-        _require_contents(tables, basis[CONTENTS])
-    return tables
+        return _rebuilt(full, backup)
+    return backup.read_all()
 
 
 def restore(backup: Release, target: Store, replace: bool = False) -> Release:
@@ -166,6 +175,17 @@ def backup_changes(
     return _manifest(write_differential(Store(spark, backup), full, tables))
 
 
+def verify_backup(spark: SparkSession, backup: str) -> DataFrame:
+    """Check that the newest backup in a folder could be restored, without writing anything.
+
+    Fails if a file of it, or of the full backup behind it, is missing or has changed. Returns the
+    manifest.
+    """
+    newest = Store(spark, backup).current()
+    read_verified(newest)
+    return _manifest(newest)
+
+
 def restore_backup(
     spark: SparkSession, backup: str, target: str | None = None, replace: bool = False
 ) -> DataFrame:

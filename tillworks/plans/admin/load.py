@@ -1,53 +1,81 @@
 """Creating the database from raw files, with all its constraints enforced."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import any_null, with_orphan_flag, with_reason
+from tillworks.functions.money import as_total, line_total
+from tillworks.operators.constraints import any_null, any_true, with_orphan_flag, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import REVIEWS, delivered_lines, has_valid_rating, with_eligibility
 from tillworks.session import run_together
-from tillworks.sources.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS, id_column
-from tillworks.sources.scratch import materialize
+from tillworks.sources.codes import Codes
+from tillworks.sources.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS, UNIQUE_KEYS, id_column
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
 
+LOOKUP = "lookup_codes"
 SUBMISSIONS = "review_submissions"
 # The raw tables in steps, each of which depends only on earlier ones.
 LOAD_STEPS = (
-    ("lookup_codes", "customers", "suppliers"),
+    (LOOKUP, "customers", "suppliers"),
     ("products", "customer_orders"),
     ("inventory", "order_items"),
     (SUBMISSIONS,),
 )
 REQUIRED = {**REQUIRED_COLUMNS, SUBMISSIONS: ("rating",)}
 CHECKS = {"products": has_valid_price, SUBMISSIONS: has_valid_rating}
+NO_PARENT = "no_parent"
 
 
 def _loaded_name(table: str) -> str:
     return REVIEWS if table == SUBMISSIONS else table
 
 
-def _load_table(raw: Shop, database: Draft, table: str) -> None:
-    """Check a table against the parents already loaded; write its good rows and its bad ones."""
+def _quarantine_name(table: str) -> str:
+    return f"quarantined_{table}"
+
+
+def _with_links(raw: Shop, database: Draft, table: str) -> DataFrame:
+    """A raw table with what the tables loaded before it say: ``is_orphan`` and ``is_eligible``."""
+    rows = raw[table]
+    if table == SUBMISSIONS:
+        orders, lines = database["customer_orders"], database["order_items"]
+        rows = with_eligibility(rows.distinct(), delivered_lines(orders, lines, raw.codes))
     parents = {
         column: database[parent].select(id_column(parent))
         for column, parent in FOREIGN_KEYS.get(table, ())
+        if parent != LOOKUP
+    }
+    return with_orphan_flag(rows, parents, "is_orphan")
+
+
+def _faults(table: str, codes: Codes) -> dict[str, Column]:
+    key, links = UNIQUE_KEYS[_loaded_name(table)], dict(FOREIGN_KEYS.get(table, ()))
+    unknown_codes = [~codes.is_known(column) for column in links if links[column] == LOOKUP]
+    return {
+        "missing_value": any_null([*key, *REQUIRED.get(table, ()), *links]),
+        "check_failed": ~CHECKS[table]() if table in CHECKS else F.lit(False),
+        NO_PARENT: any_true([F.col("is_orphan"), *unknown_codes]),
+        "not_eligible": ~F.col("is_eligible") if table == SUBMISSIONS else F.lit(False),
+        "duplicate_key": F.count("*").over(Window.partitionBy(*key)) > 1,
     }
-    rows = with_orphan_flag(raw[table].distinct(), parents, "is_orphan")
-    faults = {"missing_value": any_null([*REQUIRED.get(table, ()), *parents])}
-    if table in CHECKS:
-        faults["check_failed"] = ~CHECKS[table]()
-    faults["no_parent"] = F.col("is_orphan")
-    if table == SUBMISSIONS:
-        orders, lines = database["customer_orders"], database["order_items"]
-        rows = with_eligibility(materialize(rows, table), delivered_lines(orders, lines, raw.codes))
-        faults["not_eligible"] = ~F.col("is_eligible")
-    vetted = with_reason(rows, faults).select(*raw[table].columns, "reason")
-    database.write_split(vetted, _loaded_name(table), f"quarantined_{table}")
+
+
+def _load_table(raw: Shop, database: Draft, table: str) -> None:
+    """Check a table against the parents already loaded; write its good rows and its bad ones."""
+    key = UNIQUE_KEYS[_loaded_name(table)]
+    # One shuffle drops repeats, finds shared keys and gives each file a range of keys, by which
+    # later jobs skip the files that they do not need.
+    in_key_order = _with_links(raw, database, table).repartitionByRange(*key).distinct()
+    vetted = with_reason(in_key_order, _faults(table, raw.codes))
+    vetted = vetted.select(*raw[table].columns, "reason")
+    database.write_split(vetted, _loaded_name(table), _quarantine_name(table), order=key)
+    if table == LOOKUP:
+        database.write_all(_codes_by_kind(database[LOOKUP]))
 
 
 def _codes_by_kind(codes: DataFrame) -> dict[str, DataFrame]:
@@ -61,10 +89,11 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     """Create the shop database from raw files, enforcing its rules and setting bad rows aside.
 
     A row is quarantined for the first of: 'missing_value', 'check_failed' (price or rating),
-    'no_parent' among the loaded rows, so that rejections cascade, and 'not_eligible' for a review
-    without a delivery. Repeated rows count once. The seven entity tables, ``lookup_codes``, one
-    ``codes_<kind>`` table per kind of code and the ``quarantined_<table>`` tables are published
-    together. Returns the number of rows per raw table and outcome.
+    'no_parent' among the loaded rows, so that rejections cascade, 'not_eligible' for a review
+    without a delivery, and 'duplicate_key' if a different row has its key. Repeated rows count
+    once. The seven entity tables, ``lookup_codes``, one ``codes_<kind>`` table per kind of code and
+    the ``quarantined_<table>`` tables are published together, each in the order of its key.
+    Returns the number of rows per raw table and outcome.
     """
     raw = Shop(spark, source)
     tables = [table for step in LOAD_STEPS for table in step]
@@ -72,14 +101,54 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     with Store(spark, target).publish(fresh=True) as database:
         for step in LOAD_STEPS:
             run_together(spark, *[partial(_load_table, raw, database, table) for table in step])
-        database.write_all(_codes_by_kind(database["lookup_codes"]))
 
     outcomes = union_all(
         rows.select(F.lit(table).alias("table_name"), outcome.alias("outcome"))
         for table in tables
         for rows, outcome in (
             (database[_loaded_name(table)], F.lit("loaded")),
-            (database[f"quarantined_{table}"], F.col("reason")),
+            (database[_quarantine_name(table)], F.col("reason")),
         )
     )
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+
+
+def _blocked_totals() -> list[Column]:
+    return [
+        F.sum("blocked_lines").alias("blocked_lines"),
+        as_total(F.sum("blocked_value")).alias("blocked_value"),
+    ]
+
+
+def _causes(database: Shop, table: str, orphans: DataFrame) -> Iterator[DataFrame]:
+    """Charge the orphans' totals to their unloaded parents, and on up while those are orphans."""
+    for column, parent in FOREIGN_KEYS.get(table, ()):
+        key = id_column(parent)
+        unloaded = (
+            orphans.groupBy(F.col(column).alias(key))
+            .agg(*_blocked_totals())
+            .join(database[parent], key, "left_anti")
+            .join(database[_quarantine_name(parent)].dropDuplicates([key]), key, "left")
+            .fillna({"reason": "absent"})
+        )
+        at_fault = unloaded.where(F.col("reason") != NO_PARENT)
+        yield at_fault.withColumns({"table_name": F.lit(parent), "row_id": F.col(key)})
+        yield from _causes(database, parent, unloaded.where(F.col("reason") == NO_PARENT))
+
+
+def quarantine_root_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Trace the order lines that a load rejects in a cascade to the rows that need fixing.
+
+    One customer without a birth date keeps all their orders out. Each such row, or id that is
+    'absent', is listed with the number and value of the lines that it blocks; a line with two
+    causes counts under both. ``source`` is a loaded database, or raw files to load on trial.
+    """
+    database = Shop(spark, source)
+    if _quarantine_name("order_items") not in database:
+        trial = Store(spark).folder.uri
+        load_shop_database(spark, source, trial)
+        database = Shop(spark, trial)
+    lines = database[_quarantine_name("order_items")].where(F.col("reason") == NO_PARENT)
+    lines = lines.withColumns({"blocked_lines": F.lit(1), "blocked_value": line_total()})
+    causes = union_all(_causes(database, "order_items", lines))
+    return causes.groupBy("table_name", "row_id", "reason").agg(*_blocked_totals())

@@ -50,10 +50,12 @@ def restore_to_point_in_time(
     last = materialize(of_open_orders(winners, orders, shop.codes), "last_changes")
     arrival = sequenced_change("received_ts")
     replayed = (
-        logged.join(last.select("order_id", arrival.alias("last")), "order_id")
+        logged.drop("change_ts")
+        .distinct()
+        .join(last.select("order_id", arrival.alias("last")), "order_id")
         .where(arrival <= F.col("last"))
         .groupBy("order_id")
-        .agg(F.count_distinct("change_id").alias("changes_replayed"))
+        .agg(F.count("*").alias("changes_replayed"))
     )
     with shop.revise(store.folder.uri) as recovered:
         recovered.write("customer_orders", with_new_statuses(orders, last))

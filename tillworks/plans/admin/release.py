@@ -13,12 +13,12 @@ from tillworks.operators.joins import union_all
 from tillworks.plans.customers.accounts import write_closures
 from tillworks.plans.orders.deletion import write_deletions
 from tillworks.plans.reviews.admission import write_reviews
-from tillworks.plans.stock.restock import write_restocked_inventory
+from tillworks.plans.stock.restock import write_status_changes
 from tillworks.plans.suppliers.updates import write_supplier_updates
 from tillworks.rules.accounts import DEACTIVATE_CUSTOMER
 from tillworks.rules.orders import DELETE_ORDER
 from tillworks.rules.reviews import delivered_lines, vet_submissions
-from tillworks.rules.statuses import effective_changes, with_new_statuses
+from tillworks.rules.statuses import effective_changes
 from tillworks.rules.suppliers import UPDATE_SUPPLIER
 from tillworks.session import run_together
 from tillworks.sources.schemas import SCHEMAS, UNIQUE_KEYS
@@ -43,10 +43,10 @@ def _input_checksums(shop: Shop, pending: Shop, store: Store) -> list[str]:
 def _write_changes(release: Draft, shop: Shop, pending: Shop, day: date) -> None:
     changes = effective_changes(pending["status_changes"], shop["customer_orders"], shop.codes)
     changes = materialize(changes, "changes")
-    orders = materialize(with_new_statuses(shop["customer_orders"], changes), "orders")
+    write_status_changes(release, shop, changes)
+    deliveries = delivered_lines(release["customer_orders"], shop["order_items"], shop.codes)
 
     def admit_reviews() -> DataFrame:
-        deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
         vetted = vet_submissions(pending["review_submissions"], deliveries)
         return write_reviews(release, materialize(vetted, "submissions"))
 
@@ -56,9 +56,8 @@ def _write_changes(release: Draft, shop: Shop, pending: Shop, day: date) -> None
     admitted, *_ = run_together(
         shop.spark,
         admit_reviews,
-        partial(write_restocked_inventory, release, shop, changes),
-        partial(write_deletions, release, shop, orders, deletions),
-        partial(write_closures, release, shop["customers"], closures, day),
+        partial(write_deletions, release, deletions, shop.codes),
+        partial(write_closures, release, closures, day),
         partial(write_supplier_updates, release, shop["suppliers"], patches),
     )
     release.write(SUMMARY, _summary(release, shop, changes, admitted))

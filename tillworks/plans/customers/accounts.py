@@ -1,6 +1,7 @@
 """Closing accounts, the record that is kept of closed ones, and accounts opened twice."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,25 +10,31 @@ from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import as_total, or_zero
 from tillworks.functions.text import folded
+from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join
-from tillworks.rules.accounts import DEACTIVATE_CUSTOMER, close_accounts, refused_closures
+from tillworks.rules.accounts import (
+    DEACTIVATE_CUSTOMER,
+    close_accounts,
+    erase_details,
+    refused_closures,
+)
 from tillworks.rules.sales import with_totals
+from tillworks.session import run_together
+from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
 
 
-def write_closures(
-    release: Draft, customers: DataFrame, requests: DataFrame, day: date
-) -> DataFrame:
-    """Write the customers after the requests, and the refusals; return customers and outcomes."""
-    closed = close_accounts(customers, requests, day)
-    release.write_all(
-        {
-            "customers": closed.select(*customers.columns),
-            "refused_deactivations": refused_closures(customers, requests),
-        }
+def write_closures(release: Draft, requests: DataFrame, day: date) -> DataFrame:
+    """Close accounts in a draft, and write the refusals; return all customers and outcomes."""
+    customers, requested = release["customers"], requests.select("customer_id").distinct()
+    close = partial(close_accounts, requests=requests, day=day)
+    run_together(
+        requests.sparkSession,
+        partial(release.amend, "customers", requested, "customer_id", close),
+        partial(release.write, "refused_deactivations", refused_closures(customers, requests)),
     )
-    return closed
+    return close(customers)
 
 
 def deactivate_customers(
@@ -41,7 +48,7 @@ def deactivate_customers(
     shop = Shop(spark, source)
     shop.require("customers")
     with shop.revise(target) as release:
-        closed = write_closures(release, shop["customers"], shop.requests(DEACTIVATE_CUSTOMER), day)
+        closed = write_closures(release, shop.requests(DEACTIVATE_CUSTOMER), day)
     return closed.select("customer_id", "is_active", "deactivated_on", "outcome")
 
 
@@ -79,6 +86,37 @@ def deactivated_account_records(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def erase_closed_accounts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    day: date = BUSINESS_DAY,
+    retention_days: int = 365,
+) -> DataFrame:
+    """Erase the personal details of long-closed accounts, keeping their rows, orders and reviews.
+
+    An account is left as it is for the first of: 'no_closing_date', 'retained' if it closed less
+    than ``retention_days`` before ``day``, and 'open_orders'. Earlier releases and backups hold the
+    details until they are purged. Returns each closed account's outcome.
+    """
+    shop = Shop(spark, source)
+    shop.require("customers")
+    closed = shop["customers"].where(~F.col("is_active")).select("customer_id", "deactivated_on")
+    open_orders = shop["customer_orders"].where(~shop.codes.is_closed())
+    reasons = {
+        "no_closing_date": F.col("deactivated_on").isNull(),
+        "retained": F.col("deactivated_on") > day - timedelta(days=retention_days),
+        "open_orders": F.col("count").isNotNull(),
+    }
+    judged = closed.join(open_orders.groupBy("customer_id").count(), "customer_id", "left")
+    judged = judged.select(*closed.columns, first_true(reasons, "erased").alias("outcome"))
+    judged = materialize(judged, "closed_accounts")
+    due = judged.where(F.col("outcome") == "erased")
+    with shop.revise(target) as release:
+        release.amend("customers", due, "customer_id", partial(erase_details, due=due))
+    return judged
+
+
 def shared_email_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Find accounts that share an email, and the one to keep, before emails are made unique.
 

@@ -1,4 +1,4 @@
-"""Turning the customer fragments of the previous systems into accounts and credentials."""
+"""Turning the customer fragments of the previous systems into accounts."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
-from tillworks.functions.hashing import pbkdf2_sha256
 from tillworks.functions.text import is_blank
-from tillworks.operators.constraints import count_true, first_true
-from tillworks.operators.joins import spread
+from tillworks.operators.constraints import any_true, first_true
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
@@ -41,7 +39,8 @@ def consolidate_customers(
         return F.max_by(detail, F.when(has_value, F.struct(trust, *RECENCY))).alias(detail)
 
     has_customer = F.col("customer_id").isNotNull()
-    merged = records.where(has_customer).distinct().groupBy("customer_id").agg(
+    by_customer = records.where(has_customer).distinct().groupBy("customer_id")
+    merged = by_customer.agg(
         *map(best, DETAILS),
         F.count("*").alias("record_count"),
         F.count_distinct("source_system").alias("source_count"),
@@ -68,7 +67,7 @@ def upsert_legacy_customers(
         F.max_by(F.struct(*DETAILS), F.struct(*RECENCY)).alias("legacy")
     )
     filled = [F.col(name).isNull() & F.col("legacy")[name].isNotNull() for name in DETAILS]
-    actions = {"inserted": F.col("is_active").isNull(), "updated": count_true(filled) > 0}
+    actions = {"inserted": F.col("is_active").isNull(), "updated": any_true(filled)}
     merged = customers.join(newest, "customer_id", "full").withColumns(
         {
             **{name: F.coalesce(name, f"legacy.{name}") for name in DETAILS},
@@ -81,30 +80,3 @@ def upsert_legacy_customers(
     with shop.revise(target) as release:
         release.write("customers", merged.select(*customers.columns))
     return merged.select("customer_id", *DETAILS, "is_active", "action")
-
-
-def hash_credentials(
-    spark: SparkSession, source: str, target: str | None = None, iterations: int = 1000
-) -> DataFrame:
-    """Replace the plaintext passwords of the previous systems with salted PBKDF2 hashes.
-
-    Publishes ``credentials`` with hash, salt and iteration count. Plaintext goes to no table, not
-    even an intermediate one. Salts come with the records, so a retried task gives the same hashes.
-    Live passwords call for several hundred thousand ``iterations``.
-    """
-    if iterations < 1:
-        raise ValueError("hashing takes at least one iteration")
-    records = Shop(spark, source)["legacy_customers"].select("record_id", "customer_id", *SECRETS)
-    password, salt = F.col("plain_password"), F.nullif(F.col("salt"), F.lit(""))
-    faults = {"no_password": password.isNull(), "no_salt": salt.isNull()}
-    credentials = spread(records.distinct()).select(
-        "record_id",
-        "customer_id",
-        pbkdf2_sha256(password, salt, iterations).alias("password_hash"),
-        "salt",
-        F.lit(iterations).alias("iterations"),
-        first_true(faults, otherwise="hashed").alias("outcome"),
-    )
-    with Store(spark, target).publish() as release:
-        release.write("credentials", credentials)
-    return release["credentials"].drop("salt", "iterations")

@@ -13,6 +13,7 @@ from tillworks.functions.parsing import parse_price, parse_quantity, parse_time
 from tillworks.operators.constraints import any_null, first_true, split, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.session import run_together
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
@@ -160,7 +161,7 @@ def reconcile_legacy_orders(
         )
     )
     migrated = shop["customer_orders"].where(F.col("order_ts") < moment(migration_day))
-    stored = shop["order_items"].join(migrated, "order_id", "left_semi")
+    stored = pruned_join(shop["order_items"], migrated, "order_id", "left_semi")
     outcomes = {
         "only_stored": F.col("legacy_rows").isNull(),
         "only_legacy": F.col("product_id").isNull(),

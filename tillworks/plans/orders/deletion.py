@@ -1,29 +1,38 @@
 """Deleting orders on request."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import split
-from tillworks.rules.orders import DELETE_ORDER, deleted_order_ids, vet_deletions
+from tillworks.operators.joins import union_all
+from tillworks.rules.orders import DELETE_ORDER, DELETED, order_outcomes, vet_deletions
+from tillworks.session import run_together
+from tillworks.sources.codes import Codes
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
 
+ORDER_TABLES = ("customer_orders", "order_items")
 
-def write_deletions(
-    release: Draft, shop: Shop, orders: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """Write what is left of ``orders`` and their lines, and the refusals; return the verdicts."""
-    vetted = materialize(vet_deletions(requests, orders, shop.codes), "deletions")
-    deleted = materialize(deleted_order_ids(vetted), "deleted_orders")
-    release.write_all(
-        {
-            "customer_orders": orders.join(deleted, "order_id", "left_anti"),
-            "order_items": shop["order_items"].join(deleted, "order_id", "left_anti"),
-            "refused_deletions": split(vetted).rejected,
-        }
+
+def write_deletions(release: Draft, requests: DataFrame, codes: Codes) -> DataFrame:
+    """Take orders and their lines out of a draft, and write the refusals; return the outcomes."""
+    vetted = materialize(vet_deletions(requests, release["customer_orders"], codes), "deletions")
+    outcomes = materialize(order_outcomes(vetted), "requested_orders")
+    deleted = outcomes.where(F.col("outcome") == DELETED)
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return rows.join(deleted, "order_id", "left_anti")
+
+    run_together(
+        requests.sparkSession,
+        partial(release.write, "refused_deletions", split(vetted).rejected),
+        *[partial(release.amend, name, deleted, "order_id", remaining) for name in ORDER_TABLES],
     )
-    return vetted
+    return outcomes
 
 
 def delete_delivered_orders(
@@ -35,17 +44,16 @@ def delete_delivered_orders(
     and reviews stay. Returns each requested order's outcome and what became of its lines.
     """
     shop = Shop(spark, source)
-    shop.require("customer_orders", "order_items")
-    requests = shop.requests(DELETE_ORDER)
+    shop.require(*ORDER_TABLES)
     with shop.revise(target) as release:
-        vetted = write_deletions(release, shop, shop["customer_orders"], requests)
-
-    outcome = F.coalesce("reason", F.lit("deleted")).alias("outcome")
-    requested = vetted.dropna(subset="order_id").select("order_id", outcome).distinct()
-    report = requested = materialize(requested, "requested_orders")
-    for name, state in {"lines_before": shop, "lines_left": release}.items():
-        lines = state["order_items"].join(requested, "order_id", "left_semi")
-        counts = lines.groupBy("order_id").count()
-        report = report.join(counts.toDF("order_id", name), "order_id", "left").fillna({name: 0})
-    deleted = F.col("lines_before") - F.col("lines_left")
-    return report.select("order_id", "outcome", deleted.alias("lines_deleted"), "lines_left")
+        outcomes = write_deletions(release, shop.requests(DELETE_ORDER), shop.codes)
+
+    lines = union_all(
+        tables["order_items"].select("order_id", F.lit(True).alias(state))
+        for state, tables in {"before": shop, "after": release}.items()
+    )
+    requested = union_all([outcomes, pruned_join(lines, outcomes, "order_id")])
+    return requested.groupBy("order_id", "outcome").agg(
+        (F.count("before") - F.count("after")).alias("lines_deleted"),
+        F.count("after").alias("lines_left"),
+    )

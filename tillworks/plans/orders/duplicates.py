@@ -1,10 +1,16 @@
-"""Orders that were sent twice."""
+"""Finding and cancelling orders that were sent twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import seconds_between
+from tillworks.functions.money import or_zero
+from tillworks.operators.constraints import first_true
 from tillworks.operators.ordered import OrderedRows, nearest
+from tillworks.plans.stock.restock import write_status_changes
+from tillworks.rules.statuses import current_orders
+from tillworks.rules.stock import returned_units
+from tillworks.sources.codes import CANCELLED, PENDING
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -22,13 +28,7 @@ def _content_digests(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_orders(spark: SparkSession, source: str, max_gap_seconds: int = 600) -> DataFrame:
-    """Find orders placed soon after another of the same customer with the same content.
-
-    Content is the products and the summed quantity of each; line order and prices do not matter.
-    Each duplicate names the like order just before it.
-    """
-    shop = Shop(spark, source)
+def _duplicates(shop: Shop, max_gap_seconds: int) -> DataFrame:
     orders = shop["customer_orders"].select("order_id", "customer_id", "order_ts").dropna()
     digested = orders.join(_content_digests(shop["order_items"]), "order_id")
     alike = OrderedRows.of(
@@ -38,3 +38,45 @@ def duplicate_orders(spark: SparkSession, source: str, max_gap_seconds: int = 60
     return alike.rows.where(gap <= max_gap_seconds).select(
         "order_id", "customer_id", "previous_order_id", gap.cast("double").alias("gap_seconds")
     )
+
+
+def duplicate_orders(spark: SparkSession, source: str, max_gap_seconds: int = 600) -> DataFrame:
+    """Find orders placed soon after another of the same customer with the same content.
+
+    Content is the products and the summed quantity of each; line order and prices do not matter.
+    Each duplicate names the like order just before it.
+    """
+    return _duplicates(Shop(spark, source), max_gap_seconds)
+
+
+def cancel_duplicate_orders(
+    spark: SparkSession, source: str, target: str | None = None, max_gap_seconds: int = 600
+) -> DataFrame:
+    """Cancel the duplicate orders that are still Pending, and return their units to stock.
+
+    A duplicate is kept if it is 'not_pending', or if the order before it is cancelled, which makes
+    it a 'replacement'. Statuses count as the feed will leave them. Orders and inventory change in
+    one release. Returns each duplicate's outcome and the units that it gave back.
+    """
+    shop = Shop(spark, source)
+    shop.require("customer_orders", "inventory")
+    statuses = current_orders(shop).select("order_id", "status_id")
+    reasons = {
+        "not_pending": ~shop.codes.is_named("status_id", PENDING),
+        "replacement": shop.codes.is_cancelled("previous_status_id"),
+    }
+    judged = (
+        _duplicates(shop, max_gap_seconds)
+        .join(statuses, "order_id")
+        .join(statuses.toDF("previous_order_id", "previous_status_id"), "previous_order_id")
+        .select("order_id", "previous_order_id", first_true(reasons, "cancelled").alias("outcome"))
+    )
+    judged = materialize(judged, "duplicates")
+    new_status = F.lit(min(shop.codes.ids(CANCELLED), default=None)).alias("new_status_id")
+    changes = judged.where(F.col("outcome") == "cancelled").select("order_id", new_status)
+    with shop.revise(target) as release:
+        write_status_changes(release, shop, changes)
+
+    returns = returned_units(shop["order_items"], changes, by="order_id")
+    report = judged.join(returns, "order_id", "left")
+    return report.select(*judged.columns, *or_zero("units_restored"))

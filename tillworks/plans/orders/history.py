@@ -10,6 +10,7 @@ from tillworks.functions.dates import day_of, within_days
 from tillworks.functions.money import TOTAL, line_total
 from tillworks.operators.joins import lookup_join, union_all
 from tillworks.rules.sales import with_totals
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
 
 
@@ -26,12 +27,11 @@ def history_rows(shop: Shop) -> DataFrame:
     heads = with_totals(orders, items).join(names, "customer_id", "left")
     # A left join from orders could not split one huge order over several tasks. An inner join can,
     # so every order gets a blank line, which is kept only where there is no other.
-    lines = items.join(_supplied_products(shop, "left"), "product_id", "left")
-    padded = union_all([lines, orders.select("order_id")])
-    rows = heads.join(padded, "order_id").where(
+    padded = union_all([items, orders.select("order_id")])
+    rows = lookup_join(padded, heads, ["order_id"], "inner").where(
         F.col("line_no").isNotNull() | (F.col("line_count") == 0)
     )
-    return rows.select(
+    return rows.join(_supplied_products(shop, "left"), "product_id", "left").select(
         "order_id",
         "order_ts",
         "customer_id",
@@ -59,15 +59,16 @@ def order_history(spark: SparkSession, source: str, view: str = "order_history")
     return spark.table(view)
 
 
-def _requested_orders(shop: Shop, customer_id: int | None, day: date) -> DataFrame:
+def _requested_lines(shop: Shop, customer_id: int | None, day: date) -> DataFrame:
     orders = shop["customer_orders"].withColumn("order_day", day_of("order_ts"))
     if customer_id is not None:
-        that_day = orders.where(within_days("order_ts", day, day))
-        return that_day.where(F.col("customer_id") == customer_id)
+        theirs = within_days("order_ts", day, day) & (F.col("customer_id") == customer_id)
+        return pruned_join(shop["order_items"], orders.where(theirs), "order_id")
     asked = shop.requests("day_products").select(
         "customer_id", day_of("requested_ts").alias("order_day")
     )
-    return lookup_join(orders, asked.distinct(), ["customer_id", "order_day"], "left_semi")
+    requested = lookup_join(orders, asked.distinct(), ["customer_id", "order_day"], "left_semi")
+    return shop["order_items"].join(requested, "order_id")
 
 
 def customer_day_products(
@@ -80,8 +81,7 @@ def customer_day_products(
     ``day`` instead of for the logged requests.
     """
     shop = Shop(spark, source)
-    orders = _requested_orders(shop, customer_id, day)
-    lines = shop["order_items"].join(orders, "order_id")
+    lines = _requested_lines(shop, customer_id, day)
     return lines.join(_supplied_products(shop, "inner"), "product_id").select(
         "order_id",
         "line_no",

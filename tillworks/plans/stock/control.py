@@ -11,16 +11,18 @@ from tillworks.functions.money import as_total, line_total, or_zero
 from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
-from tillworks.rules.sales import sale_lines
+from tillworks.rules.sales import sale_lines, standing_orders
 from tillworks.rules.statuses import sequenced_change
 from tillworks.rules.stock import pending_cancellations, returned_units
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 
 def _cover(shop: Shop, last_day: date, window_days: int) -> DataFrame:
     first_day = last_day - timedelta(days=window_days - 1)
-    recent = sale_lines(shop).where(within_days("order_ts", first_day, last_day))
+    orders = standing_orders(shop).where(within_days("order_ts", first_day, last_day))
+    recent = pruned_join(shop["order_items"], orders, "order_id", "left_semi")
     sales = recent.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     stock, sold = F.col("stock_qty"), F.col("units_sold")
     return (

@@ -1,12 +1,15 @@
 """Applying the status feed to orders and stock."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.statuses import effective_changes, with_new_statuses
 from tillworks.rules.stock import pending_cancellations, restock, returned_units
+from tillworks.session import run_together
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
@@ -21,6 +24,17 @@ def write_restocked_inventory(release: Draft, shop: Shop, changes: DataFrame) ->
     return stock.select("product_id", "stock_before", "units_restored", "stock_qty")
 
 
+def write_status_changes(release: Draft, shop: Shop, changes: DataFrame) -> DataFrame:
+    """Write orders and inventory after these effective changes; return the stock as above."""
+    set_statuses = partial(with_new_statuses, effective=changes)
+    _, stock = run_together(
+        shop.spark,
+        partial(release.amend, "customer_orders", changes, "order_id", set_statuses),
+        partial(write_restocked_inventory, release, shop, changes),
+    )
+    return stock
+
+
 def cancel_restock(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the status feed to the orders and return the units of newly cancelled ones to stock.
 
@@ -33,8 +47,7 @@ def cancel_restock(spark: SparkSession, source: str, target: str | None = None)
     orders = shop["customer_orders"]
     changes = materialize(effective_changes(shop["status_changes"], orders, shop.codes), "changes")
     with shop.revise(target) as release:
-        release.write("customer_orders", with_new_statuses(orders, changes))
-        stock = write_restocked_inventory(release, shop, changes)
+        stock = write_status_changes(release, shop, changes)
     return stock
 
 
@@ -46,7 +59,7 @@ def restock_audit_trail(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     steps = (
-        lookup_join(shop["order_items"], pending_cancellations(shop), ["order_id"], "inner")
+        pruned_join(shop["order_items"], pending_cancellations(shop), "order_id")
         .groupBy("product_id", "order_id", "change_id", "change_ts")
         .agg(F.sum("quantity").alias("units_restored"))
     )

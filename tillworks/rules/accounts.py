@@ -27,3 +27,16 @@ def refused_closures(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request for a null or unknown customer, once, with the ``reason`` 'not_found'."""
     unknown = requests.distinct().join(customers, "customer_id", "left_anti")
     return unknown.select(*requests.columns, F.lit("not_found").alias("reason"))
+
+
+def erase_details(customers: DataFrame, due: DataFrame) -> DataFrame:
+    """Blank the name and contacts of the accounts in ``due``, and keep only their year of birth.
+
+    Nulls would break the rule on required columns, and a later merge would fill them in again.
+    """
+    erased = dict.fromkeys(("full_name", "email", "phone"), F.lit(""))
+    erased["date_of_birth"] = F.trunc("date_of_birth", "year")
+    is_due = F.col("is_due")
+    details = {name: F.when(is_due, new).otherwise(F.col(name)) for name, new in erased.items()}
+    marks = due.select("customer_id", F.lit(True).alias("is_due"))
+    return customers.join(marks, "customer_id", "left").withColumns(details).drop("is_due")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import split, with_reason
+from tillworks.operators.constraints import with_reason
 from tillworks.sources.codes import Codes
 
 DELETE_ORDER = "delete_order"
+DELETED = "deleted"
 
 
 def vet_deletions(requests: DataFrame, orders: DataFrame, codes: Codes) -> DataFrame:
@@ -17,6 +18,7 @@ def vet_deletions(requests: DataFrame, orders: DataFrame, codes: Codes) -> DataF
     return vetted.select(*requests.columns, "reason")
 
 
-def deleted_order_ids(vetted: DataFrame) -> DataFrame:
-    """The orders that the accepted requests name, each once."""
-    return split(vetted).accepted.select("order_id").distinct()
+def order_outcomes(vetted: DataFrame) -> DataFrame:
+    """Each order that the requests name, once, with its ``outcome``: 'deleted' or the reason."""
+    outcome = F.coalesce("reason", F.lit(DELETED)).alias("outcome")
+    return vetted.dropna(subset="order_id").select("order_id", outcome).distinct()

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import with_reason
-from tillworks.operators.joins import with_match_flag
+from tillworks.operators.joins import lookup_join, with_match_flag
 from tillworks.sources.codes import Codes
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
 
 LOWEST_RATING = 1
@@ -55,6 +56,7 @@ def vet_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def not_yet_in(reviews: DataFrame, stored: DataFrame) -> DataFrame:
-    """The reviews whose id is not in ``stored``, which is only scanned if they are few."""
-    seen = stored.select("review_id").join(reviews.select("review_id"), "review_id", "left_semi")
-    return reviews.join(seen, "review_id", "left_anti")
+    """The reviews whose id is not in ``stored``, which is not shuffled if they are few."""
+    new_ids = reviews.select("review_id").distinct()
+    seen = pruned_join(stored.select("review_id"), new_ids, "review_id", "left_semi")
+    return lookup_join(reviews, seen, ["review_id"], "left_anti")

@@ -50,8 +50,7 @@ def with_category(rows: DataFrame, shop: Shop, keep_unknown: bool = True) -> Dat
     if keep_unknown:
         joined = rows.join(products, "product_id", "left")
     else:
-        known = products.where(F.col("category_id").isin(list(shop.codes.names)))
-        joined = rows.join(known, "product_id")
+        joined = rows.join(products.where(shop.codes.is_known("category_id")), "product_id")
     category_name = shop.codes.name_of("category_id", UNKNOWN)
     return joined.select(*rows.columns, category_name.alias("category_name"))
 

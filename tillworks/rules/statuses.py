@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.sources.codes import Codes
+from tillworks.sources.shop import Shop
 
 
 def sequenced_change(time: str = "change_ts") -> Column:
@@ -38,7 +39,8 @@ def closing_changes(changes: DataFrame, codes: Codes) -> DataFrame:
 
 def of_open_orders(winners: DataFrame, orders: DataFrame, codes: Codes) -> DataFrame:
     """The winning changes that take effect: those to closed or unknown orders do not."""
-    return winners.join(orders.where(~codes.is_closed()), "order_id", "left_semi")
+    # Unlike a semi join, an inner one can broadcast the winners when they are few.
+    return winners.join(orders.where(~codes.is_closed()).select("order_id"), "order_id")
 
 
 def effective_changes(changes: DataFrame, orders: DataFrame, codes: Codes) -> DataFrame:
@@ -51,3 +53,9 @@ def with_new_statuses(orders: DataFrame, effective: DataFrame) -> DataFrame:
     changed = orders.join(effective.select("order_id", "new_status_id"), "order_id", "left")
     status = F.coalesce("new_status_id", "status_id")
     return changed.withColumn("status_id", status).select(*orders.columns)
+
+
+def current_orders(shop: Shop) -> DataFrame:
+    """All orders, with the status that they will have once the feed is applied."""
+    orders = shop["customer_orders"]
+    return with_new_statuses(orders, effective_changes(shop["status_changes"], orders, shop.codes))

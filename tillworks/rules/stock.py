@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.rules.statuses import closing_changes, of_open_orders
+from tillworks.sources.pruning import pruned_join
+from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 
@@ -11,12 +13,13 @@ def pending_cancellations(shop: Shop) -> DataFrame:
     """The changes in the status feed that cancel an order which is stored as open."""
     closings = closing_changes(shop["status_changes"], shop.codes)
     cancellations = closings.where(shop.codes.is_cancelled("new_status_id"))
-    return of_open_orders(cancellations, shop["customer_orders"], shop.codes)
+    effective = of_open_orders(cancellations, shop["customer_orders"], shop.codes)
+    return materialize(effective, "cancellations")
 
 
 def returned_units(lines: DataFrame, cancelled: DataFrame, by: str = "product_id") -> DataFrame:
     """The ``units_restored`` by the cancelled orders' lines, zero and negative ones included."""
-    returned = lines.join(cancelled.select("order_id"), "order_id", "left_semi")
+    returned = pruned_join(lines, cancelled, "order_id", "left_semi")
     return returned.groupBy(by).agg(F.sum("quantity").alias("units_restored"))
 
 

@@ -33,9 +33,16 @@ class Codes:
             raise ValueError(f"lookup_codes is an enumeration and may hold {MAX_CODES} rows")
         return cls(dict(rows))
 
+    def ids(self, *names: str) -> list[int]:
+        """The codes that have one of these names, lowest first. Several codes may share one."""
+        return [code for code, name in self.names.items() if name in names]
+
+    def is_known(self, column: str) -> Column:
+        """Whether ``column`` holds a code of any kind; null for null."""
+        return F.col(column).isin(list(self.names))
+
     def is_named(self, column: str, *names: str) -> Column:
-        """Whether the code in ``column`` has one of these names. Several codes may share one."""
-        return F.col(column).isin([code for code, name in self.names.items() if name in names])
+        return F.col(column).isin(self.ids(*names))
 
     def is_delivered(self, column: str = "status_id") -> Column:
         return self.is_named(column, DELIVERED)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ def unique_name(label: str) -> str:
     return f"{re.sub(r'[^A-Za-z0-9]+', '_', label).strip('_')}-{uuid.uuid4().hex[:16]}"
 
 
+def decoded_path(uri: str) -> str:
+    """A file's address as Spark reports it, in the form that readers and ``Location`` use."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Location:
     """A file or folder, addressed with the session's own file-system settings and credentials."""
 
@@ -32,6 +38,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The entries of this folder, sorted; none if the folder is absent."""
         if not self.exists():

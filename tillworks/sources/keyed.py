@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillworks.sources.files import Location
+from tillworks.sources.pruning import pruned
 from tillworks.sources.scratch import materialize
-from tillworks.sources.store import Draft, Release
+from tillworks.sources.store import Change, Draft, Release
 
 VERSION = "row_version"
 REMOVED = "row_removed"
@@ -15,17 +18,19 @@ MAX_PARTS = 32
 
 
 def append(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    draft: Draft, name: str, rows: DataFrame, compact: Change = lambda rows: rows
 ) -> DataFrame:
     """Append to a table that grows in small steps, and return the rows as written.
 
-    A table that has come to be in too many parts is first rewritten as ``compact`` of its rows.
+    If it has come to be in too many parts, the newer ones are first merged through ``compact``.
+    Old parts that outweigh all that follow them stay, so a large table is seldom copied.
     """
-    if name in draft and len(draft.tables[name].parts) >= MAX_PARTS:
-        draft.write(name, compact(draft[name]))
+    if name in draft and len(parts := draft.tables[name].parts) >= MAX_PARTS:
+        sizes = [Location(draft.folder.spark, part).size() for part in parts]
+        settled = 0
+        while settled < MAX_PARTS // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        draft.rewrite(name, parts[settled:], compact)
     return draft.write(name, rows, append=True)
 
 
@@ -41,6 +46,8 @@ class KeyedTable:
         rows = release[self.name]
         if among is not None:
             shared = [column for column in self.key if column in among.columns]
+            if isinstance(rows.schema[shared[0]].dataType, IntegralType):
+                rows = pruned(rows, among, shared[0])
             rows = rows.join(among.select(*shared), shared, "left_semi").select(*rows.columns)
         if len(release.tables[self.name].parts) > 1:
             rows = self._newest(rows)
@@ -67,6 +74,7 @@ class KeyedTable:
         self.upsert(draft, rows.groupBy(*self.key).agg(*merged))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's last change. Removals are kept, since an older part may hold their rows."""
         values = [column for column in rows.columns if column not in self.key]
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), VERSION).alias("newest"))
-        return newest.select(*self.key, "newest.*").where(~F.col(REMOVED)).select(*rows.columns)
+        return newest.select(*self.key, "newest.*").select(*rows.columns)

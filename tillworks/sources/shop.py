@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property, partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.session import apply_runtime_settings, run_together
 from tillworks.sources.codes import Codes
+from tillworks.sources.files import decoded_path
 from tillworks.sources.schemas import SCHEMAS, SchemaError, require_columns
 from tillworks.sources.store import Draft, Store, Table
 
@@ -100,7 +100,8 @@ class Shop:
             fewest = F.least(*map(F.count, rows.columns)).alias("fewest_values")
             files = rows.groupBy("_metadata.file_path").agg(fewest)
             for path, _ in files.where(F.col("fewest_values") == 0).toLocalIterator():
-                require_columns(path, self.spark.read.parquet(unquote(path)).schema, SCHEMAS[name])
+                suspect = self.spark.read.parquet(decoded_path(path))
+                require_columns(path, suspect.schema, SCHEMAS[name])
 
 
 def file_schema(spark: SparkSession, name: str, table: Table) -> StructType:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from posixpath import dirname
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.session import run_together
-from tillworks.sources.files import Location, unique_name
+from tillworks.sources.files import Location, decoded_path, unique_name
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import scratch_path
 
 PARTS = "parts"
 RELEASES = "releases"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a release after this one had read its input."""
@@ -42,6 +46,11 @@ class Table(NamedTuple):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*self.parts)
 
+    def separate_files(self, spark: SparkSession) -> list[str]:
+        """The table's files; none if they lie in partition folders, whose names hold values."""
+        files, parts = sorted(map(decoded_path, self.read(spark).inputFiles())), set(self.parts)
+        return files if all(parts & {file, dirname(file)} for file in files) else []
+
 
 @dataclass
 class Release:
@@ -78,11 +87,39 @@ class Draft(Release):
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         run_together(self.folder.spark, *writes)
 
-    def write_split(self, vetted: DataFrame, accepted: str, rejected: str) -> None:
+    def rewrite(self, name: str, parts: Sequence[str], change: Change) -> None:
+        """Replace some of a table's parts by ``change`` of their rows. The others stay linked."""
+        table, replaced = self.tables[name], set(parts)
+        if not replaced <= set(table.parts):
+            raise ValueError(f"only parts of {name} can be rewritten")
+        kept = tuple(part for part in table.parts if part not in replaced)
+        self.tables[name] = Table(table.schema, kept)
+        if parts:
+            rows = Table(table.schema, tuple(parts)).read(self.folder.spark)
+            self.write(name, change(rows).select(*rows.columns), append=True)
+
+    def amend(self, name: str, touched: DataFrame, column: str, change: Change) -> None:
+        """Update or delete rows: rewrite only the files that hold an id which ``touched`` has.
+
+        ``change`` must leave all other rows as they are.
+        """
+        table = self.tables[name]
+        files, affected = table.separate_files(self.folder.spark), table.parts
+        if len(files) > 1:
+            self.tables[name] = Table(table.schema, tuple(files))
+            located = self[name].select(column, "_metadata.file_path")
+            holders = pruned_join(located, touched, column, "left_semi").select("file_path")
+            affected = sorted(decoded_path(uri) for (uri,) in holders.distinct().collect())
+        self.rewrite(name, affected, change)
+
+    def write_split(
+        self, vetted: DataFrame, accepted: str, rejected: str, order: Sequence[str] = ()
+    ) -> None:
         """Write rows without a ``reason`` to one table and the others to another, in one pass."""
         part = self._new_part(accepted)
         side = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        vetted.withColumn("side", side).write.partitionBy("side").parquet(part)
+        sided = vetted.withColumn("side", side).sortWithinPartitions("side", *order)
+        sided.write.partitionBy("side").parquet(part)
         written = Location(self.folder.spark, part).names()
         for name, folder, schema in (
             (accepted, "side=accepted", vetted.drop("reason").schema),
@@ -140,20 +177,27 @@ class Store:
         self._commit(draft)
 
     def stale_parts(self, keep: int = 1) -> list[str]:
-        """Folders that none of the last ``keep`` releases uses, for a retention job to remove.
+        """Files and folders that none of the last ``keep`` releases uses, for a retention job.
 
         Ask while no job is writing here: the folders of an unpublished draft are listed too.
         """
         if keep < 1:
             raise ValueError("the current release is always kept")
-        prefix = f"{self.folder}/{PARTS}/"
         used = {
-            part.removeprefix(prefix).split("/")[0]
+            part
             for version in self.versions()[-keep:]
             for table in self.release(version).tables.values()
             for part in table.parts
         }
-        return [prefix + name for name in (self.folder / PARTS).names() if name not in used]
+        partly_used = {part[: slash.start()] for part in used for slash in re.finditer("/", part)}
+
+        def unused(folder: Location) -> Iterator[str]:
+            for name in folder.names():
+                path = f"{folder}/{name}"
+                if path not in used and not name.startswith("_"):
+                    yield from unused(folder / name) if path in partly_used else [path]
+
+        return list(unused(self.folder / PARTS))
 
     def _commit(self, draft: Draft) -> None:
         # The store's own parts are named relative to it, so that the folder can be moved.

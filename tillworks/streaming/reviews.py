@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import ratio
 from tillworks.operators.constraints import split
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import lookup_join, union_all
 from tillworks.rules.reviews import (
     REJECTED_REVIEWS,
     REVIEWS,
@@ -22,6 +22,14 @@ from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
 PRODUCT_RATINGS = KeyedTable("product_ratings", ["product_id"])
 
 
+def _deliveries_to(authors: DataFrame, shop: Shop) -> DataFrame:
+    """The authors' delivered lines. Once their orders prove to be few, no line is shuffled."""
+    delivered = shop["customer_orders"].where(shop.codes.is_delivered())
+    theirs = lookup_join(delivered, authors, ["customer_id"], "left_semi")
+    theirs = materialize(theirs.select("order_id", "customer_id", "status_id"), "orders")
+    return delivered_lines(theirs, shop["order_items"], shop.codes)
+
+
 def stream_admit_reviews(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -34,17 +42,16 @@ def stream_admit_reviews(
     is_admitted = F.col("reason").isNull()
 
     def apply(release: Draft, submissions: DataFrame) -> None:
-        authors = submissions.select("customer_id").distinct()
-        for name in (REVIEWS, REJECTED_REVIEWS):
-            if name in release:
-                submissions = not_yet_in(submissions, release[name])
-        orders = lookup_join(shop["customer_orders"], authors, ["customer_id"], "left_semi")
-        deliveries = delivered_lines(orders, shop["order_items"], shop.codes)
+        deliveries = _deliveries_to(submissions.select("customer_id").distinct(), shop)
+        if REVIEWS in release:
+            judged = union_all([release[REVIEWS], release[REJECTED_REVIEWS]])
+            submissions = not_yet_in(submissions, judged)
         vetted = materialize(vet_submissions(submissions, deliveries).drop("copies"), "vetted")
         admitted, rejected = split(vetted)
         append(release, REVIEWS, admitted)
         append(release, REJECTED_REVIEWS, rejected)
-        tallies = vetted.dropna(subset="product_id").groupBy("product_id").agg(
+        by_product = vetted.dropna(subset="product_id").groupBy("product_id")
+        tallies = by_product.agg(
             F.count_if(is_admitted).alias("admitted_count"),
             F.count_if(~is_admitted).alias("rejected_count"),
             F.sum(F.when(is_admitted, F.col("rating"))).alias("stars"),

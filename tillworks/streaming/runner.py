@@ -2,24 +2,29 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import union_all
+from tillworks.session import task_count
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Release, Store, Table
 
 CHECKPOINT = "checkpoint"
 LAST_BATCH = "last_batch"
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is run. By default it takes all that has arrived as one batch and then stops.
+    """How a stream is run. By default it works off all that has arrived and then stops.
 
-    With ``every``, such as '1 minute', it keeps looking for new files until it is interrupted.
+    A backlog is cut into batches that keep every task busy, so a stop loses one batch's work at
+    most. With ``every``, such as '1 minute', it keeps looking for new files until interrupted.
     """
 
     files_per_batch: int | None = None
@@ -35,9 +40,13 @@ def read_feed(shop: Shop, name: str, pace: Pace) -> DataFrame:
     reader = shop.spark.readStream.schema(table.schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # The file source accepts a folder or a pattern; as a pattern the table may also be one file.
-    splits = [part.rpartition("/") for part in table.parts]
-    return union_all(reader.parquet(f"{folder}/{{{entry}}}") for folder, _, entry in splits)
+    else:
+        reader = reader.option("maxBytesPerTrigger", task_count(shop.spark) * BATCH_BYTES_PER_TASK)
+    # The file source accepts a folder or a pattern, and a pattern can also name single files.
+    return union_all(
+        reader.parquet(folder + "/{" + ",".join(map(basename, parts)) + "}")
+        for folder, parts in groupby(sorted(table.parts), dirname)
+    )
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

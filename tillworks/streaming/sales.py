@@ -7,6 +7,7 @@ from tillworks.functions.dates import day_of
 from tillworks.functions.money import as_total
 from tillworks.rules.sales import totals_by_order_and_category, with_category
 from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
 from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
@@ -25,7 +26,7 @@ def stream_daily_category_sales(
     shop = Shop(spark, source)
 
     def apply(release: Draft, orders: DataFrame) -> None:
-        lines = with_category(shop["order_items"].join(orders, "order_id"), shop)
+        lines = with_category(pruned_join(shop["order_items"], orders, "order_id"), shop)
         parts = totals_by_order_and_category(lines).withColumn("order_day", day_of("order_ts"))
         sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),

@@ -40,7 +40,10 @@ def _regroup(release: Draft, arrived: DataFrame, gap: timedelta) -> None:
         & (F.col("session_start") <= F.col("until") + F.lit(gap))
     )
     reached = materialize(reached.select(*near.columns), "reached_sessions")
-    members = release[SEARCHES].join(_span(reached, "session_start", "session_end"), "customer_id")
+    # One bound for all customers lets the scan skip the files of older searches.
+    earliest = reached.agg(F.min("session_start")).scalar()
+    recent = release[SEARCHES].where(F.col("requested_ts") >= earliest)
+    members = recent.join(_span(reached, "session_start", "session_end"), "customer_id")
     members = members.where(F.col("requested_ts").between(F.col("since"), F.col("until")))
     sessions = materialize(_sessions(union_all([arrived, members]), gap), "sessions")
     # A session that now starts earlier has a new key, so its old one is withdrawn.

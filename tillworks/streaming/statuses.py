@@ -13,6 +13,7 @@ from tillworks.rules.statuses import closing_changes, of_open_orders, winning_ch
 from tillworks.rules.stock import restock
 from tillworks.sources.codes import CANCELLED, DELIVERED, SHIPPED
 from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.pruning import pruned, pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Release
@@ -26,6 +27,10 @@ UNSHIPPED_ORDERS = KeyedTable("unshipped_orders", ["order_id"])
 BASE_STOCK = "base_stock"
 
 
+def _effective(shop: Shop, batch: DataFrame) -> DataFrame:
+    return of_open_orders(batch, pruned(shop["customer_orders"], batch, "order_id"), shop.codes)
+
+
 def stream_order_status(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def stream_order_status(
     shop = Shop(spark, source)
 
     def apply(release: Draft, winners: DataFrame) -> None:
-        statuses = of_open_orders(winners, shop["customer_orders"], shop.codes).select(
+        statuses = _effective(shop, winners).select(
             "order_id",
             F.col("new_status_id").alias("status_id"),
             "change_id",
@@ -70,12 +75,12 @@ def stream_cancel_restock(
         if CLOSING_LEDGER.name in release:
             replaced = CLOSING_LEDGER.read(release, among=closings)
             steps.append(replaced.withColumn("step", -is_cancelled))
-        entries = of_open_orders(closings, shop["customer_orders"], shop.codes)
-        steps.append(CLOSING_LEDGER.upsert(release, entries).withColumn("step", is_cancelled))
+        entries = CLOSING_LEDGER.upsert(release, _effective(shop, closings))
+        steps.append(entries.withColumn("step", is_cancelled))
         turns = union_all(steps).groupBy("order_id").agg(F.sum("step").alias("turn"))
+        turns = materialize(turns.where(F.col("turn") != 0), "turns")
         returns = (
-            shop["order_items"]
-            .join(materialize(turns.where(F.col("turn") != 0), "turns"), "order_id")
+            pruned_join(shop["order_items"], turns, "order_id")
             .groupBy("product_id", "order_id", "turn")
             .agg(F.sum("quantity").alias("units"))
             .groupBy("product_id")
