@@ -1,5 +1,6 @@
 """Frequent sets and graph algorithms, against brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import CANCELLED, DELIVERED, at, frame, rows_of, run_sql, sample_folder
 from tillworks.operators.graph import communities, connected_components
-from tillworks.operators.itemsets import frequent_itemsets, frequent_pairs
+from tillworks.operators.itemsets import Baskets, frequent_itemsets, frequent_pairs
 from tillworks.plain_sql import plain_sql
 from tillworks.plans.baskets.together import (
     copurchase_product_rank,
@@ -37,7 +38,7 @@ def subsets(baskets: list[list[int]], size: int, least: int) -> dict[tuple, int]
 @pytest.mark.parametrize(("least", "small_basket"), [(3, 256), (1, 3), (2, 0), (5, 4)])
 def test_pair_counts_are_exact_whichever_baskets_count_as_large(spark, least, small_basket):
     baskets = some_baskets(least)
-    found = frequent_pairs(contents_of(spark, baskets), least, small_basket)
+    found = frequent_pairs(Baskets.of(contents_of(spark, baskets), small_basket), least)
     assert rows_of(found) == sorted((*pair, n) for pair, n in subsets(baskets, 2, least).items())
 
 
@@ -45,16 +46,31 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     # Expanding these two baskets would give ten billion pairs.
     huge = spark.range(200_000).select((F.col("id") % 2 - 2), F.floor(F.col("id") / 2))
     contents = contents_of(spark, [[5, 6, 7], [5, 6]]).union(huge)
-    assert rows_of(frequent_pairs(contents, 3)) == [(5, 6, 4), (5, 7, 3), (6, 7, 3)]
+    assert rows_of(frequent_pairs(Baskets.of(contents), 3)) == [(5, 6, 4), (5, 7, 3), (6, 7, 3)]
 
 
 def test_frequent_itemsets(spark):
     baskets = some_baskets(7) + [[1, 2, 3, 4, 5, 6]] * 4
-    found = frequent_itemsets(contents_of(spark, baskets), 4, max_size=4, small_basket=5)
+    found = frequent_itemsets(Baskets.of(contents_of(spark, baskets), 5), 4, max_size=4)
     expected = [each for size in (2, 3, 4) for each in subsets(baskets, size, 4).items()]
     assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(expected)
 
 
+def test_repeated_items_count_once_and_equal_baskets_each_time(spark):
+    lines = contents_of(spark, [[1, 2], [2, 1], [1, 1], [1, 3, 3, 4], [4, 3, 1]])
+    baskets = Baskets.of(lines, small_basket=2)
+    assert rows_of(baskets.item_counts()) == [(1, 5), (2, 2), (3, 2), (4, 2)]
+    assert rows_of(spark.range(1).select(baskets.count())) == [(5,)]
+
+
+def test_equal_baskets_are_expanded_once(spark):
+    # Expanding each of these baskets would give two billion sets.
+    lines = spark.range(2_000_000).select(F.floor(F.col("id") / 20), F.col("id") % 20)
+    found = frequent_itemsets(Baskets.of(lines.toDF("basket", "item")), 10, max_size=5)
+    sets = sum(math.comb(20, size) for size in range(2, 6))
+    assert rows_of(found.groupBy("baskets").count()) == [(100_000, sets)]
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(600), 600)
     star = [(1000, leaf) for leaf in range(900, 1000)]

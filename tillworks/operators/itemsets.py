@@ -1,9 +1,10 @@
-"""Exact counts of the items that baskets hold together, for baskets of any size.
+"""Exact counts of the items that baskets hold together, for baskets of any size."""
 
-``contents`` is always a table of distinct ``basket`` and ``item`` ids. It is read several times.
-"""
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup_join, spread, tiled_join, union_all
@@ -13,40 +14,79 @@ SMALL_BASKET = 256
 PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(
-    contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET
-) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` with their ``baskets``, if at least ``min_baskets``.
+@dataclass(frozen=True)
+class Baskets:
+    """Written tables of baskets. Create them with ``Baskets.of``.
 
-    A basket of up to ``small_basket`` items adds a bounded number of counts per item, which are
-    summed before they are shuffled. Larger baskets go through ``_add_large_baskets``.
+    ``small`` has each sorted set of ``items`` once, with the number of ``baskets`` that equal it,
+    so a set that is bought over and over costs no more than any other. Baskets that are too large
+    for one row are in ``large``, as a row per ``basket`` and ``item`` with the basket's ``size``.
     """
-    if min_baskets < 1:
-        raise ValueError("a pair must be required to share at least one basket")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_basket), "large_baskets")
-    small = contents.join(large, "basket", "left_anti")
-    counts = _count_pairs(_with_later_item(small, ["basket"]).toDF("basket", *PAIR))
-    if not large.isEmpty():
-        counts = _add_large_baskets(counts, contents.join(large, "basket"), min_baskets)
-    return counts.where(F.col("baskets") >= min_baskets)
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
+    small: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, lines: DataFrame, small_basket: int = SMALL_BASKET, sized_by: DataFrame | None = None
+    ) -> Baskets:
+        """Gather rows of ``basket`` and ``item`` ids, which may repeat.
+
+        ``sized_by`` may name a cheaper table that has at least as many rows per basket.
+        """
+        lengths = (lines if sized_by is None else sized_by).groupBy("basket").count()
+        long = materialize(lengths.where(F.col("count") > small_basket), "long_baskets")
+        large = None
+        if not long.isEmpty():
+            contents = lines.join(long, "basket", "left_semi").distinct()
+            sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+            large = materialize(lookup_join(contents, sizes, ["basket"], "inner"), "large_baskets")
+            lines = lines.join(long, "basket", "left_anti")
+        sets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        return cls(materialize(_count(sets, "items"), "small_baskets"), large)
+
+    def count(self) -> Column:
+        """The number of baskets, as a scalar subquery."""
+        small = self.small.agg(F.zeroifnull(F.sum("baskets"))).scalar()
+        if self.large is None:
+            return small
+        return small + self.large.agg(F.count_distinct("basket")).scalar()
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the number of ``baskets`` that hold it."""
+        held = [self.small.select(F.explode("items").alias("item"), "baskets")]
+        if self.large is not None:
+            held.append(self.large.select("item", F.lit(1).alias("baskets")))
+        return materialize(_sum(union_all(held), "item"), "item_counts")
+
+
+def _count(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("baskets"))
+
+
+def _sum(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))
+
+
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    """Each row once per pair of its sorted ``items``. Only for arrays of bounded length."""
+    firsts = rows.select("*", F.posexplode("items").alias("position", "item_a"))
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    return firsts.withColumn("item_b", F.explode(later))
 
-def _sum_counts(*counts: DataFrame) -> DataFrame:
-    return union_all(counts).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
 
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` with their ``baskets``, if at least ``min_baskets``.
 
-def _with_later_item(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Each ``item`` with each ``later_item`` of its group. Only for groups of bounded size."""
-    items = F.sort_array(F.collect_list("item")).alias("items")
-    lists = spread(rows, *group).groupBy(*group).agg(items)
-    later = F.slice("items", F.col("position") + 2, F.size("items"))
-    firsts = lists.select(*group, "items", F.posexplode("items").alias("position", "item"))
-    return firsts.select(*group, "item", F.explode(later).alias("later_item"))
+    A small basket adds a bounded number of counts per item, which are summed before they are
+    shuffled. Larger baskets go through ``_add_large_baskets``.
+    """
+    if min_baskets < 1:
+        raise ValueError("a pair must be required to share at least one basket")
+    counts = _sum(_with_pairs(baskets.small), *PAIR)
+    if baskets.large is not None:
+        counts = _add_large_baskets(counts, baskets.large, min_baskets)
+    return counts.where(F.col("baskets") >= min_baskets)
 
 
 def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
@@ -63,60 +103,75 @@ def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int) ->
     rest = large.join(sat_out, ["basket", "item"], "left_anti")
     sides = [rest.withColumnRenamed("item", name) for name in PAIR]
     met_in_large = tiled_join(*sides, "basket", "size").where(F.col("item_a") < F.col("item_b"))
-    met = materialize(_sum_counts(counts, _count_pairs(met_in_large)), "pairs_met")
+    met = materialize(_sum(counts.unionByName(_count(met_in_large, *PAIR)), *PAIR), "pairs_met")
 
     skipped = sat_out.groupBy("item").agg(F.collect_list("basket"))
     probes = met
     for item in PAIR:
         probes = lookup_join(probes, skipped.toDF(item, f"{item}_skipped"), [item], "inner")
     unseen = F.array_union("item_a_skipped", "item_b_skipped")
+    probes = probes.where(F.col("baskets") + F.size(unseen) >= min_baskets)
     probes = probes.select(*PAIR, F.explode(unseen).alias("basket"))
     for item in PAIR:
         probes = probes.join(large.withColumnRenamed("item", item), ["basket", item], "left_semi")
-    return _sum_counts(met, _count_pairs(probes))
+    return _sum(met.unionByName(_count(probes, *PAIR)), *PAIR)
 
 
-def frequent_itemsets(
-    contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET
-) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """Every sorted set of 2 to ``max_size`` ``items`` that enough ``baskets`` hold in full.
 
-    Sets grow one item at a time. An occurrence is a basket, a ``prefix`` and one more ``item`` that
-    make a frequent set; two occurrences with the same basket and prefix give a candidate of the
+    Sets grow one item at a time. A basket is projected on each ``prefix`` that it holds, keeping
+    only the items that extend the prefix to a frequent set; two of those give a candidate of the
     next size. A prefix starts with the set's item that has the fewest frequent partners, so it has
     at most the square root of twice the number of frequent pairs as extensions, whatever the
     basket's size and however popular an item is.
     """
     if max_size < 2:
         raise ValueError("a set has at least two items")
-    pairs = materialize(frequent_pairs(contents, min_baskets, small_basket), "frequent_pairs")
-    found = [pairs.select(F.array(*PAIR).alias("items"), "baskets")]
-    occurrences = (
-        contents.withColumnRenamed("item", "first")
-        .join(_from_fewer_partners(pairs), "first")
-        .join(contents, ["basket", "item"], "left_semi")
-        .select("basket", F.array("first").alias("prefix"), "item")
-    )
+    frequent = _from_fewer_partners(materialize(frequent_pairs(baskets, min_baskets), "pairs"))
+    found = [frequent]
+    no_prefix = F.array().cast(baskets.small.schema["items"].dataType)
+    projections = _project(baskets.small.withColumn("prefix", no_prefix), frequent)
+    if baskets.large is not None:
+        projections = projections.unionByName(_project_large(baskets.large, frequent))
     for _ in range(3, max_size + 1):
-        extended = _with_later_item(occurrences, ["basket", "prefix"]).select(
-            "basket", F.array_append("prefix", F.col("item")), "later_item"
-        )
-        candidates = materialize(extended.toDF("basket", "prefix", "item"), "candidates")
-        counted = candidates.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets), "frequent_sets")
+        projections = materialize(spread(_sum(projections, "prefix", "items")), "projections")
+        longer_prefix = F.array_append("prefix", F.col("item_a")).alias("prefix")
+        counts = _sum(_with_pairs(projections), longer_prefix, F.col("item_b").alias("item"))
+        frequent = materialize(counts.where(F.col("baskets") >= min_baskets), "frequent_sets")
         if frequent.isEmpty():
             break
-        items = F.sort_array(F.array_append("prefix", F.col("item")))
-        found.append(frequent.select(items.alias("items"), "baskets"))
-        occurrences = candidates.join(frequent, ["prefix", "item"], "left_semi")
-    return union_all(found)
+        found.append(frequent)
+        projections = _project(projections, frequent)
+    items = F.sort_array(F.array_append("prefix", F.col("item")))
+    return union_all(found).select(items.alias("items"), "baskets")
 
 
 def _from_fewer_partners(pairs: DataFrame) -> DataFrame:
-    """Each pair as ``first`` and ``item``, where ``first`` is the one in fewer pairs."""
+    """Each pair as a ``prefix`` and an ``item``, where the prefix is the one in fewer pairs."""
     partners = pairs.select(F.explode(F.array(*PAIR)).alias("item")).groupBy("item").count()
     for item in PAIR:
         pairs = lookup_join(pairs, partners.toDF(item, f"{item}_partners"), [item], "inner")
     a_first = F.col("item_a_partners") <= F.col("item_b_partners")
     ordered = F.when(a_first, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
-    return materialize(pairs.select(ordered[0], ordered[1]).toDF("first", "item"), "extensions")
+    split = pairs.select(F.array(ordered[0]).alias("prefix"), ordered[1].alias("item"), "baskets")
+    return materialize(split, "frequent_sets")
+
+
+def _project(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Move each item in turn to a row's prefix, and keep the ``items`` that can then follow."""
+    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+    moved = rows.where(F.size("items") > 2).withColumn("item", F.explode("items"))
+    moved = moved.withColumn("prefix", F.array_append("prefix", F.col("item")))
+    kept = lookup_join(moved, extensions, ["prefix"], "inner").select(
+        "prefix", F.sort_array(F.array_intersect("items", "extensions")).alias("items"), "baskets"
+    )
+    return kept.where(F.size("items") > 1)
+
+
+def _project_large(large: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The first projections of large baskets, found by probing them for the frequent pairs."""
+    firsts = large.select("basket", F.array("item").alias("prefix"))
+    held = firsts.join(pairs, "prefix").join(large, ["basket", "item"], "left_semi")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return held.groupBy("basket", "prefix").agg(items, F.lit(1).alias("baskets")).drop("basket")

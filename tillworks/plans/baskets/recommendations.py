@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
 from tillworks.operators.graph import both_ways
-from tillworks.operators.itemsets import frequent_pairs
+from tillworks.operators.itemsets import Baskets, frequent_pairs
 from tillworks.operators.joins import repeat_rows
 from tillworks.operators.ordered import OrderedRows, total
-from tillworks.plans.baskets.together import basket_contents
-from tillworks.rules.sales import sale_lines
+from tillworks.plans.baskets.together import baskets_of
+from tillworks.rules.sales import standing_orders
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -22,15 +22,14 @@ MIN_RULE_CONFIDENCE = 0.05
 PRIOR_ORDERS = 10
 
 
-def _rules(sales: DataFrame) -> DataFrame:
+def _rules(baskets: Baskets) -> DataFrame:
     """Association rules: who buys ``product_id`` also buys ``suggested``, with this ``strength``.
 
     The confidence threshold also bounds a product's rules by its mean basket size, so even a
     product that is in every basket has few.
     """
-    contents = basket_contents(sales)
-    links = both_ways(frequent_pairs(contents, MIN_RULE_ORDERS).toDF("src", "dst", "shared"))
-    orders = materialize(contents.groupBy("item").count().toDF("src", "orders"), "product_orders")
+    links = both_ways(frequent_pairs(baskets, MIN_RULE_ORDERS).toDF("src", "dst", "shared"))
+    orders = baskets.item_counts().toDF("src", "orders")
     confidence = F.col("shared") / F.col("orders")
     rules = links.join(orders, "src").where(confidence >= MIN_RULE_CONFIDENCE)
     strength = F.col("shared") / (F.col("orders") + PRIOR_ORDERS)
@@ -64,11 +63,13 @@ def recommend_products(
     Each purchase votes for the products that usually share its basket. Places that the votes leave
     open go to bestsellers, whose scores are 0 or less.
     """
-    sales = sale_lines(Shop(spark, source)).dropna(subset="customer_id")
-    sales = sales.where(F.col("order_ts") < moment(day))
+    shop = Shop(spark, source)
+    orders = standing_orders(shop).dropna(subset="customer_id")
+    orders = orders.where(F.col("order_ts") < moment(day))
+    sales = shop["order_items"].join(orders, "order_id")
     bought = materialize(sales.groupBy(*PURCHASE).agg(F.count("*").alias("times")), "bought")
     votes = (
-        bought.join(materialize(_rules(sales), "rules"), "product_id")
+        bought.join(materialize(_rules(baskets_of(orders, shop)), "rules"), "product_id")
         .groupBy("customer_id", F.col("suggested").alias("product_id"))
         .agg(F.sum(F.col("times") * F.col("strength")).cast("double").alias("score"))
     )

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.graph import communities, pagerank
-from tillworks.operators.itemsets import frequent_itemsets, frequent_pairs
-from tillworks.rules.sales import sale_lines
+from tillworks.operators.itemsets import Baskets, frequent_itemsets, frequent_pairs
+from tillworks.rules.sales import standing_orders
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 
-def basket_contents(sales: DataFrame) -> DataFrame:
-    """The distinct ``basket`` and ``item`` ids of these sales, as a written table."""
-    contents = sales.select("order_id", "product_id").toDF("basket", "item")
-    return materialize(contents.distinct(), "baskets")
+def baskets_of(orders: DataFrame, shop: Shop) -> Baskets:
+    """The products of each of these orders."""
+    lines = shop["order_items"].select("order_id", "product_id").toDF("basket", "item")
+    theirs = lines.join(orders.select(F.col("order_id").alias("basket")), "basket", "left_semi")
+    return Baskets.of(theirs, sized_by=lines)
+
+
+def _sold_baskets(spark: SparkSession, source: str) -> Baskets:
+    shop = Shop(spark, source)
+    return baskets_of(standing_orders(shop), shop)
 
 
 def _links(spark: SparkSession, source: str, min_orders: int) -> DataFrame:
-    contents = basket_contents(sale_lines(Shop(spark, source)))
-    return materialize(frequent_pairs(contents, min_orders).toDF("src", "dst", "weight"), "links")
+    pairs = frequent_pairs(_sold_baskets(spark, source), min_orders)
+    return materialize(pairs.toDF("src", "dst", "weight"), "links")
 
 
 def products_bought_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
@@ -29,17 +35,16 @@ def products_bought_together(spark: SparkSession, source: str, min_orders: int =
 
     ``lift`` says how many times more often they do so than chance would have it.
     """
-    contents = basket_contents(sale_lines(Shop(spark, source)))
-    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
-    orders = materialize(contents.groupBy("item").count(), "product_orders")
+    baskets = _sold_baskets(spark, source)
+    orders = baskets.item_counts()
     pairs = (
-        frequent_pairs(contents, min_orders)
+        frequent_pairs(baskets, min_orders)
         .toDF("product_a", "product_b", "pair_orders")
         .join(orders.toDF("product_a", "orders_a"), "product_a")
         .join(orders.toDF("product_b", "orders_b"), "product_b")
     )
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("pair_orders").cast("double") * all_baskets / by_chance
+    lift = F.col("pair_orders").cast("double") * baskets.count() / by_chance
     return pairs.select(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift")
     )
@@ -49,8 +54,7 @@ def frequent_product_sets(
     spark: SparkSession, source: str, min_orders: int = 10, max_size: int = 5
 ) -> DataFrame:
     """Find every set of products that at least ``min_orders`` baskets hold, as possible bundles."""
-    contents = basket_contents(sale_lines(Shop(spark, source)))
-    return frequent_itemsets(contents, min_orders, max_size).select(
+    return frequent_itemsets(_sold_baskets(spark, source), min_orders, max_size).select(
         F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
