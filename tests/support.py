@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks import Shop
+from tillworks.jobs import Job
 from tillworks.plain_sql import plain_sql
 from tillworks.sources.schemas import SCHEMAS
 
@@ -34,6 +38,7 @@ CODES = [
 RAW_TABLES = [name for name in SCHEMAS if name != "reviews"]
 SALES = """(SELECT * FROM order_items JOIN customer_orders USING (order_id)
     WHERE status_id NOT IN (SELECT code_id FROM lookup_codes WHERE code_name = 'Cancelled'))"""
+JOBS_AT_ONCE = 4
 
 at = datetime.fromisoformat
 
@@ -69,10 +74,31 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+@contextmanager
+def started(
+    fixture: pytest.FixtureRequest, jobs: Mapping[str, Job], spark: SparkSession, folder: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Run a few at a time the jobs that the selected tests of a fixture have as their ``name``."""
+
+    def run(name: str) -> pa.Table:
+        return jobs[name](spark, folder).toArrow()
+
+    tests = [test for test in fixture.session.items if fixture.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that tiny differences between floats do not change."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
+    rows = zip(*[column.to_pylist() for column in _as_arrow(result).columns], strict=True)
 
     def sort_key(row: tuple) -> list:
         exact_first = sorted(row, key=lambda value: isinstance(value, float))
@@ -95,9 +121,9 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, job, folder: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Job, folder: str) -> int:
     """Check the names, types and rows of a job's result against its plain SQL; return its size."""
-    found, expected = result.toArrow(), run_sql(folder, plain_sql(job))
+    found, expected = _as_arrow(result), run_sql(folder, plain_sql(job))
     assert found.column_names == expected.column_names
     for mine, theirs in zip(found.schema, expected.schema, strict=True):
         assert mine.type == theirs.type or mine.type.value_type == theirs.type.value_type, mine.name

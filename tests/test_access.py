@@ -137,6 +137,18 @@ def test_the_command_line_passes_parameters_and_writes_the_result(
     assert rows_of(spark.read.parquet(target)) == expected
 
 
+def test_a_check_can_gate_a_schedule_and_still_writes_its_findings(
+    spark, source, target, monkeypatch
+):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["check_foreign_keys", source, "--expect-empty"])
+    as_csv = ["--format", "csv", "--output", target]
+    with pytest.raises(SystemExit, match="check_unique_keys found rows"):
+        cli.main(["check_unique_keys", source, "--expect-empty", *as_csv])
+    findings = spark.read.csv(target, header=True).select("table_name", "row_count")
+    assert rows_of(findings) == [("order_items", "2")]
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in all_jobs():

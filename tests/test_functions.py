@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.support import at, frame
+from tests.support import at, frame, rows_of
 from tillworks.functions.dates import age_years, seconds_between, time_slot
 from tillworks.functions.hashing import pbkdf2_sha256
+from tillworks.functions.money import total_of_lines
 from tillworks.functions.parsing import parse_price, parse_quantity, parse_time
 from tillworks.functions.text import digits, distinct_words, folded, squeezed
 from tillworks.operators.fingerprints import fingerprints
@@ -21,11 +22,8 @@ def check(spark, expression: Column, cases: dict, kind: str = "string") -> None:
 
 
 @pytest.mark.parametrize(
-    ("day", "leap_day_age"), [
-        (date(2025, 2, 28), 40),
-        (date(2025, 3, 1), 41),
-        (date(2024, 2, 29), 40),
-    ]
+    ("day", "leap_day_age"),
+    [(date(2025, 2, 28), 40), (date(2025, 3, 1), 41), (date(2024, 2, 29), 40)],
 )
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark, day, leap_day_age):
     check(spark, age_years("value", day), {date(1984, 2, 29): leap_day_age}, "date")
@@ -58,6 +56,14 @@ def test_a_slot_includes_its_start_but_not_its_end(spark):
     check(spark, time_slot("value", timedelta(minutes=30)), cases, "timestamp_ntz")
 
 
+def test_totals_are_exact_up_to_the_largest_that_can_be_reported(spark):
+    dearest, cent = Decimal("9999999999.99"), Decimal("0.01")
+    rows = [(1, 1_000_000, dearest), (1, 999_999, cent), (2, -3, Decimal("0.35")), (3, 5, None)]
+    lines = frame(spark, rows, "order_id int, quantity int, unit_price decimal(12,2)")
+    totals = rows_of(lines.groupBy("order_id").agg(total_of_lines()))
+    assert totals == [(1, Decimal("9999999999999999.99")), (2, Decimal("-1.05")), (3, 0)]
+
+
 # The malformed values below are made up for the tests.
 def test_times_must_be_real_and_exactly_formatted(spark):
     good = {

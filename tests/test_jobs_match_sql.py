@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, sample_folder, write_shop
+from tests.support import assert_matches_sql, sample_folder, started, write_shop
 from tillworks.jobs import all_jobs
 from tillworks.operators.ordered import HOT_KEY_ROWS
 from tillworks.plain_sql import plain_sql
@@ -31,25 +31,42 @@ def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), lookup_codes=[])
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_shop):
+    slicing = spark.newSession()
+    slicing.conf.set(HOT_KEY_ROWS, 5)
+    with started(request, JOBS, slicing, awkward_shop) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark):
+    with started(request, JOBS, spark, sample_folder("sf0.001")) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_shop):
+    with started(request, JOBS, spark, empty_shop) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_sliced(spark, configure, awkward_shop, name):
-    configure(HOT_KEY_ROWS, 5)
-    result = JOBS[name](spark, awkward_shop)
-    assert assert_matches_sql(result, JOBS[name], awkward_shop) > 0
+def test_on_awkward_rows_with_hot_keys_sliced(awkward_runs, awkward_shop, name):
+    assert assert_matches_sql(awkward_runs[name].result(), JOBS[name], awkward_shop) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, name):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
+def test_on_the_sample_shop(sample_runs, name):
+    assert_matches_sql(sample_runs[name].result(), JOBS[name], sample_folder("sf0.001"))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_sql(JOBS[name](spark, empty_shop), JOBS[name], empty_shop)
+def test_on_empty_tables(empty_runs, empty_shop, name):
+    assert_matches_sql(empty_runs[name].result(), JOBS[name], empty_shop)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_cope_with_empty_tables(spark, empty_shop, name):
+def test_other_jobs_cope_with_empty_tables(empty_runs, name):
     rows_about_tables = {"backup_database": 8, "profile_legacy_columns": 25}
-    assert len(JOBS[name](spark, empty_shop).collect()) == rows_about_tables.get(name, 0)
+    assert empty_runs[name].result().num_rows == rows_about_tables.get(name, 0)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -10,6 +11,16 @@ from tillworks.jobs import Job, all_jobs
 from tillworks.session import build_session
 from tillworks.streaming.runner import Pace
 
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
 # How an argument of each type is read. Lists and mappings are given as JSON.
 READERS = {
     str: str,
@@ -48,7 +59,10 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> N
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         _add_parameter(command, parameter)
-    command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    result = command.add_argument_group("the result")
+    result.add_argument("--output", help="a new folder for all its rows")
+    result.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of that folder")
+    result.add_argument("--expect-empty", action="store_true", help="fail if it has any row")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,11 +76,18 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, and write its result to ``--output`` or else show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    job, output = arguments.pop("job"), arguments.pop("output")
+    job, output, output_format, expect_empty = map(
+        arguments.pop, ("job", "output", "format", "expect_empty")
+    )
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
+
     result = job(build_session(), **arguments)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, output_format, **FORMAT_OPTIONS[output_format])
     else:
         result.show(truncate=60)
+    if expect_empty and not result.isEmpty():
+        raise SystemExit(f"{job.__name__} found rows")

@@ -1,9 +1,12 @@
 """Exact amounts of money, and ratios of them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(18,2)"
+CENT = Decimal("0.01")
 
 
 def line_total() -> Column:
@@ -16,6 +19,21 @@ def as_total(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
+def _cents(amount: Column) -> Column:
+    # Whole cents hold every ``TOTAL`` exactly, and Spark adds them much faster than wide decimals.
+    return (amount * 100).cast("bigint")
+
+
+def total_of(amount: Column) -> Column:
+    """An aggregate: the sum of the amounts, 0 if all are null."""
+    return as_total(F.sum(_cents(amount)) * CENT)
+
+
+def total_of_lines() -> Column:
+    """An aggregate: the sum of the ``line_total`` of order lines, 0 if none has a price."""
+    return as_total(F.sum(F.col("quantity") * _cents(F.col("unit_price"))) * CENT)
+
+
 def ratio(part: str, whole: str) -> Column:
     """``part`` over ``whole`` without decimal rounding; null if ``whole`` is 0."""
     return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))

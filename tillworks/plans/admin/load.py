@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import as_total, line_total
+from tillworks.functions.money import line_total, total_of
 from tillworks.operators.constraints import any_null, any_true, with_orphan_flag, with_reason
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
@@ -116,7 +116,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
 def _blocked_totals() -> list[Column]:
     return [
         F.sum("blocked_lines").alias("blocked_lines"),
-        as_total(F.sum("blocked_value")).alias("blocked_value"),
+        total_of(F.col("blocked_value")).alias("blocked_value"),
     ]
 
 

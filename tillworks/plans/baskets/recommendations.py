@@ -20,6 +20,8 @@ MIN_RULE_ORDERS = 2
 MIN_RULE_CONFIDENCE = 0.05
 # Imagined orders without the suggested product, which temper the rules of rarely sold products.
 PRIOR_ORDERS = 10
+# Strengths are whole millionths, which add up alike in any order, so ties always fall the same way.
+FULL_STRENGTH = 1_000_000
 
 
 def _rules(baskets: Baskets) -> DataFrame:
@@ -32,11 +34,8 @@ def _rules(baskets: Baskets) -> DataFrame:
     orders = baskets.item_counts().toDF("src", "orders")
     confidence = F.col("shared") / F.col("orders")
     rules = links.join(orders, "src").where(confidence >= MIN_RULE_CONFIDENCE)
-    strength = F.col("shared") / (F.col("orders") + PRIOR_ORDERS)
-    # Fixed-point strengths add up alike in any order, so ties fall the same way in every run.
-    return rules.select("src", "dst", strength.cast("decimal(7,6)")).toDF(
-        "product_id", "suggested", "strength"
-    )
+    strength = F.ceil(F.col("shared") / (F.col("orders") + PRIOR_ORDERS) * FULL_STRENGTH)
+    return rules.select("src", "dst", strength).toDF("product_id", "suggested", "strength")
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
@@ -71,7 +70,7 @@ def recommend_products(
     votes = (
         bought.join(materialize(_rules(baskets_of(orders, shop)), "rules"), "product_id")
         .groupBy("customer_id", F.col("suggested").alias("product_id"))
-        .agg(F.sum(F.col("times") * F.col("strength")).cast("double").alias("score"))
+        .agg((F.sum(F.col("times") * F.col("strength")) / FULL_STRENGTH).alias("score"))
     )
     voted = materialize(_best(votes.join(bought, PURCHASE, "left_anti"), places), "voted")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of
-from tillworks.functions.money import as_total, or_zero
+from tillworks.functions.money import as_total, or_zero, total_of
 from tillworks.functions.text import folded
 from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join
@@ -66,7 +66,7 @@ def deactivated_account_records(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.max("order_ts").alias("last_order_ts"),
-            F.sum("order_total").alias("ordered_value"),
+            total_of(F.col("order_total")).alias("ordered_value"),
             F.count_if(~shop.codes.is_closed()).alias("open_orders"),
             F.count_if(day_of("order_ts") > F.col("deactivated_on")).alias("orders_after"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import age_years
-from tillworks.functions.money import as_total, line_total, ratio
+from tillworks.functions.money import ratio, total_of, total_of_lines
 from tillworks.operators.constraints import first_true
 from tillworks.rules.sales import sale_lines, standing_orders, with_category
 from tillworks.sources.shop import Shop
@@ -51,10 +51,10 @@ def age_band_category_spend(
     return (
         with_category(sale_lines(shop), shop)
         .groupBy("customer_id", "category_name")
-        .agg(F.sum(line_total()).alias("spent"))
+        .agg(total_of_lines().alias("spent"))
         .join(_with_age(shop, day), "customer_id")
         .groupBy(first_true(bands, otherwise="unknown").alias("age_band"), "category_name")
-        .agg(F.count("*").alias("buyers"), as_total(F.sum("spent")).alias("revenue"))
+        .agg(F.count("*").alias("buyers"), total_of(F.col("spent")).alias("revenue"))
         .withColumn("band_revenue", F.sum("revenue").over(Window.partitionBy("age_band")))
         .withColumn("band_share", ratio("revenue", "band_revenue"))
         .drop("band_revenue")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY, STATUS_FEED_FIRST_DAY
 from tillworks.functions.dates import day_of, hours_between, month_label, month_of
-from tillworks.functions.money import as_total, or_zero, ratio
+from tillworks.functions.money import or_zero, ratio, total_of
 from tillworks.operators.joins import union_all
 from tillworks.operators.quantiles import exact_percentiles
 from tillworks.rules.sales import with_totals
@@ -120,7 +120,7 @@ def cancellation_rates(spark: SparkSession, source: str) -> DataFrame:
     return groups.agg(
         F.count("*").alias("order_count"),
         F.count_if(cancelled).alias("cancelled_count"),
-        as_total(F.sum(F.when(cancelled, F.col("order_total")))).alias("cancelled_value"),
+        total_of(F.when(cancelled, F.col("order_total"))).alias("cancelled_value"),
     ).select(
         month_label("month").alias("order_month"),
         "method_name",

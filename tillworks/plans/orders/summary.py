@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of, moment
-from tillworks.functions.money import as_total
+from tillworks.functions.money import total_of
 from tillworks.operators.fingerprints import fingerprints
 from tillworks.operators.joins import union_all
 from tillworks.rules.sales import with_totals
@@ -33,7 +33,7 @@ CHANGE = ["order_id", "change_ts", "change_id", "new_status_id"]
 def _summarize(rows: DataFrame) -> DataFrame:
     summed = rows.groupBy("order_day", "status_id").agg(
         F.sum("order_count").alias("order_count"),
-        as_total(F.sum("order_value")).alias("order_value"),
+        total_of(F.col("order_value")).alias("order_value"),
     )
     return summed.where(F.col("order_count") > 0)
 

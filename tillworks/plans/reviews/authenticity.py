@@ -10,10 +10,11 @@ from tillworks.functions.hashing import text_key
 from tillworks.functions.text import squeezed
 from tillworks.operators.asof import asof_join
 from tillworks.operators.constraints import first_true
+from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup_join
 from tillworks.operators.learning import logistic
 from tillworks.operators.ordered import OrderedRows, total
-from tillworks.operators.sessions import count_nearby
+from tillworks.operators.sessions import count_nearby, with_session_start
 from tillworks.rules.reviews import HIGHEST_RATING, LOWEST_RATING, PURCHASE, stored_deliveries
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -103,6 +104,31 @@ def copied_review_bursts(
     )
 
 
+def reviewer_rings(
+    spark: SparkSession, source: str, min_accounts: int = 3, within_hours: int = 24
+) -> DataFrame:
+    """Group the accounts that post copied reviews together, so that a ring is handled as a whole.
+
+    A burst is a run of ``copied_review_bursts`` with one product and text, at most ``within_hours``
+    apart. Accounts that share a burst, directly or through others, form a ring, which is named by
+    its lowest customer id.
+    """
+    reach, alike = timedelta(hours=within_hours), ["product_id", "text_key"]
+    reviews = _keyed_reviews(Shop(spark, source))
+    copies = materialize(_copies(reviews, min_accounts, reach), "copies")
+    burst = [*alike, "session_start"]
+    members = with_session_start(copies, alike, "review_ts", reach).select(*burst, "customer_id")
+    firsts = members.groupBy(*burst).agg(F.min("customer_id").alias("first_member"))
+    links = lookup_join(members, firsts, burst, "inner").select("customer_id", "first_member")
+    accounts = copies.groupBy(F.col("customer_id").alias("node")).count()
+    return connected_components(accounts, links.toDF("src", "dst")).select(
+        F.col("node").alias("customer_id"),
+        F.col("count").alias("copied_reviews"),
+        F.col("group_id").alias("ring_id"),
+        F.col("group_size").alias("ring_size"),
+    )
+
+
 def _with_own_signs(reviews: DataFrame, shop: Shop) -> DataFrame:
     """Add the signs that a review shows by itself, given its author's account and orders."""
     purchases = stored_deliveries(shop).groupBy(*PURCHASE).agg(F.min("order_ts").alias("bought_ts"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label, month_of
-from tillworks.functions.money import as_total, line_total
+from tillworks.functions.money import total_of, total_of_lines
 from tillworks.rules.sales import (
     sale_lines,
     standing_orders,
@@ -38,7 +38,7 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("parts"),
             F.count_if(F.col("part_number") == 1).alias("first_parts"),
             F.sum("units").alias("units"),
-            F.sum("revenue").alias("revenue"),
+            total_of(F.col("revenue")).alias("revenue"),
         )
     )
     all_categories = F.grouping("category_name") == 1
@@ -46,7 +46,7 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
         F.lit(GRAINS)[F.grouping_id()].alias("grain"),
         F.when(all_categories, F.sum("first_parts")).otherwise(F.sum("parts")).alias("order_count"),
         F.sum("units").alias("units"),
-        as_total(F.sum("revenue")).alias("revenue"),
+        total_of(F.col("revenue")).alias("revenue"),
     )
     return levels.select(
         "grain",
@@ -68,7 +68,7 @@ def top_products_per_category(spark: SparkSession, source: str, places: int = 10
     sold = (
         sale_lines(shop)
         .groupBy(month_of("order_ts").alias("month"), "product_id")
-        .agg(F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), total_of_lines().alias("revenue"))
     )
     monthly = materialize(with_category(sold, shop, keep_unknown=False), "monthly_sales")
     chart = ["month", "category_name"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of, within_days
-from tillworks.functions.money import as_total, line_total, or_zero
+from tillworks.functions.money import as_total, or_zero, total_of_lines
 from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
@@ -123,7 +123,7 @@ def product_abc_classes(
     of revenue, and B while less than ``b_percent``. Without positive revenue its class is 'none'.
     """
     shop = Shop(spark, source)
-    sales = sale_lines(shop).groupBy("product_id").agg(F.sum(line_total()).alias("revenue"))
+    sales = sale_lines(shop).groupBy("product_id").agg(total_of_lines().alias("revenue"))
     products = shop["products"].join(sales, "product_id", "left")
     products = products.select("product_id", as_total("revenue").alias("revenue"))
     products = materialize(products, "product_revenue")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import as_total, line_total, or_zero
+from tillworks.functions.money import as_total, or_zero, total_of, total_of_lines
 from tillworks.rules.reviews import rated_reviews
 from tillworks.sources.shop import Shop
 
@@ -22,12 +22,12 @@ def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
         .join(products, "product_id")
         .join(shop["customer_orders"], "order_id")
         .groupBy("supplier_id", "order_id", "status_id")
-        .agg(F.sum(line_total()).alias("value"))
+        .agg(total_of_lines().alias("value"))
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(cancelled).alias("cancelled_orders"),
-            F.sum(F.when(~cancelled, F.col("value"))).alias("revenue"),
+            total_of(F.when(~cancelled, F.col("value"))).alias("revenue"),
         )
     )
     ratings = (

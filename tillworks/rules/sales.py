@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
-from tillworks.functions.money import as_total, line_total, or_zero
+from tillworks.functions.money import as_total, or_zero, total_of, total_of_lines
 from tillworks.sources.codes import UNKNOWN
 from tillworks.sources.shop import Shop
 
@@ -16,7 +16,7 @@ def totals_by_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("unit_price").isNull()).alias("unpriced_lines"),
-        as_total(F.sum(line_total())).alias("order_total"),
+        total_of_lines().alias("order_total"),
     )
 
 
@@ -58,7 +58,7 @@ def with_category(rows: DataFrame, shop: Shop, keep_unknown: bool = True) -> Dat
 def totals_by_order_and_category(sales: DataFrame) -> DataFrame:
     """``units`` and ``revenue`` per order and category, so that counting rows counts orders."""
     return sales.groupBy("order_id", "order_ts", "category_name").agg(
-        F.sum("quantity").alias("units"), as_total(F.sum(line_total())).alias("revenue")
+        F.sum("quantity").alias("units"), total_of_lines().alias("revenue")
     )
 
 
@@ -71,6 +71,6 @@ def buyer_values(shop: Shop, day: date) -> DataFrame:
         .agg(
             F.datediff(F.lit(day), F.max(day_of("order_ts"))).alias("recency_days"),
             F.count("*").alias("order_count"),
-            as_total(F.sum("order_total")).alias("revenue"),
+            total_of(F.col("order_total")).alias("revenue"),
         )
     )

@@ -9,6 +9,7 @@ folders that no manifest names, and can simply be run again.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from tillworks.sources.files import Location, decoded_path, unique_name
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 PARTS = "parts"
 RELEASES = "releases"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
@@ -175,6 +178,8 @@ class Store:
             draft.notes.update(previous.notes)
         yield draft
         self._commit(draft)
+        changed = [name for name in draft.tables if draft.tables[name] != previous.tables.get(name)]
+        log.info("Published version %d of %s: %s", draft.version, self.folder, sorted(changed))
 
     def stale_parts(self, keep: int = 1) -> list[str]:
         """Files and folders that none of the last ``keep`` releases uses, for a retention job.

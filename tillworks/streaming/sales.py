@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
-from tillworks.functions.money import as_total
+from tillworks.functions.money import total_of
 from tillworks.rules.sales import totals_by_order_and_category, with_category
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.pruning import pruned_join
@@ -31,7 +31,7 @@ def stream_daily_category_sales(
         sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
-            as_total(F.sum("revenue")).alias("revenue"),
+            total_of(F.col("revenue")).alias("revenue"),
         )
         DAILY_SALES.accumulate(release, sales)
 

@@ -9,13 +9,19 @@ from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, latest_settings,
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Draft
+from tillworks.sources.store import Draft, Release
 from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
 
 CURRENT_SUPPLIERS = KeyedTable("current_suppliers", ["supplier_id"])
 REJECTED_UPDATES = KeyedTable("rejected_supplier_updates", ["request_id"])
 
 
+def current_suppliers(release: Release) -> DataFrame:
+    """The suppliers as of any release that ``stream_update_suppliers`` has published."""
+    values = [F.col(f"{field}_setting.value").alias(field) for field in FIELDS]
+    return CURRENT_SUPPLIERS.read(release).select("supplier_id", *values, "last_request_id")
+
+
 def stream_update_suppliers(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -38,6 +44,5 @@ def stream_update_suppliers(
         CURRENT_SUPPLIERS.accumulate(release, settings, **dict.fromkeys(settings.columns, F.max))
 
     requests = read_feed(shop, "service_requests", pace)
-    release = follow(requests.where(F.col("request_type") == UPDATE_SUPPLIER), target, pace, apply)
-    values = [F.col(f"{field}_setting.value").alias(field) for field in FIELDS]
-    return CURRENT_SUPPLIERS.read(release).select("supplier_id", *values, "last_request_id")
+    updates = requests.where(F.col("request_type") == UPDATE_SUPPLIER)
+    return current_suppliers(follow(updates, target, pace, apply))
