@@ -28,6 +28,8 @@ def plan_of(capsys, configure):
         ("older_premium_buyers", "EqualTo(category_id,", "unit_price"),
         ("delivered_electronics_orders", "EqualTo(status_id,", "order_ts"),
         ("stock_cover", "GreaterThanOrEqual(order_ts,", "description"),
+        ("stock_cover", "GreaterThanOrEqual(order_id,", "unit_price"),
+        ("reconcile_legacy_orders", "LessThanOrEqual(order_id,", "unit_price"),
         ("orders_as_of", "LessThanOrEqual(change_ts,", "received_ts"),
         ("customer_day_products", "EqualTo(request_type,day_products)", "search_term"),
         ("verified_product_ratings", "GreaterThanOrEqual(rating,1)", "review_text"),

@@ -36,6 +36,7 @@ def test_a_reader_keeps_its_release_while_another_is_published(spark, target):
     assert (reader["first"].count(), reader["second"].count()) == (1, 1)
     sizes = {name: rows.count() for name, rows in store.current().read_all().items()}
     assert sizes == {"first": 1, "second": 5}
+    assert Shop(spark, target, version=1)["second"].count() == 1
 
 
 def test_a_growing_feed_stands_still_for_one_view(spark, shop_with):

@@ -20,6 +20,7 @@ from tests.support import (
     rows_of,
 )
 from tillworks import Store
+from tillworks.plans.stock.restock import cancel_restock
 from tillworks.sources.files import Location
 from tillworks.streaming.reviews import stream_admit_reviews
 from tillworks.streaming.runner import LAST_BATCH, Pace
@@ -89,6 +90,21 @@ def test_an_earlier_delivery_that_arrives_late_takes_the_stock_back(spark, shop_
     assert rows_of(current_stock(Store(spark, target).release(1))) == [(10, 1, 3, 8), (11, 1, 4, 4)]
 
 
+def test_a_release_of_the_source_does_not_make_a_resumed_stream_restock_twice(
+    spark, shop_with, target
+):
+    source = shop_with(
+        inventory=[(10, 5)],
+        customer_orders=[(order, 1, at("2025-01-01"), PENDING) for order in (1, 2)],
+        order_items=[(1, 1, 10, 2), (2, 1, 10, 1)],
+        status_changes=[change(1, 1, CANCELLED, "2025-01-03")],
+    )
+    stream_cancel_restock(spark, source, target)
+    cancel_restock(spark, source, source)
+    add_file(source, "status_changes", [change(2, 2, CANCELLED, "2025-01-04")])
+    assert rows_of(stream_cancel_restock(spark, source, target)) == [(10, 2, 3, 8)]
+
+
 def test_a_timely_change_that_arrives_late_withdraws_the_flag(spark, shop_with, target):
     source = shop_with(customer_orders=[(1, None, at("2025-01-01"), PENDING)])
     assert rows_of(stream_unshipped_orders(spark, source, target)) == [
@@ -145,3 +161,9 @@ def test_a_target_without_its_checkpoint_is_refused(spark, shop_with, target):
         release.notes[LAST_BATCH] = 3
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         stream_order_status(spark, shop_with(), target)
+
+
+def test_a_stream_does_not_publish_over_its_source(spark, shop_with):
+    source = shop_with()
+    with pytest.raises(ValueError, match="target of its own"):
+        stream_order_status(spark, source, source)

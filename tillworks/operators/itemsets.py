@@ -57,7 +57,7 @@ class Baskets:
         held = [self.small.select(F.explode("items").alias("item"), "baskets")]
         if self.large is not None:
             held.append(self.large.select("item", F.lit(1).alias("baskets")))
-        return materialize(_sum(union_all(held), "item"), "item_counts")
+        return _sum(union_all(held), "item")
 
 
 def _count(rows: DataFrame, *keys: str) -> DataFrame:

@@ -112,16 +112,18 @@ def preview_pending_changes(
 ) -> DataFrame:
     """Count the rows that the pending changes would insert, update and delete in each table.
 
-    The release is made in a trial store and compared with the database, which stays as it is.
+    The release is made in a trial store, and the files that it replaces are compared with the new
+    ones. The database stays as it is.
     """
-    before, trial = Shop(spark, source), Store(spark)
+    before, trial = Shop(spark, source).release, Store(spark)
     apply_pending_changes(spark, source, feeds, trial.folder.uri, day)
     after = trial.current()
     changes = []
     for name, key in UNIQUE_KEYS.items():
-        if after.tables.get(name) != before.release.tables.get(name):
-            earlier = before[name] if name in before else Table(SCHEMAS[name]).read(spark)
-            differences = table_diff(earlier, after[name], key)
+        old, new = (each.tables.get(name, Table(SCHEMAS[name])) for each in (before, after))
+        if old != new:
+            replaced, written = old.read_unshared(spark, new), new.read_unshared(spark, old)
+            differences = table_diff(replaced, written, key)
             changes.append(differences.select(F.lit(name).alias("table_name"), "change_kind"))
     counts = union_all(changes).groupBy("table_name", "change_kind")
     return counts.agg(F.count("*").alias("row_count"))

@@ -18,6 +18,7 @@ from tillworks.sources.shop import Shop
 PURCHASE = ["customer_id", "product_id"]
 MIN_RULE_ORDERS = 2
 MIN_RULE_CONFIDENCE = 0.05
+MIN_LINK_SHARE = 0.01
 # Imagined orders without the suggested product, which temper the rules of rarely sold products.
 PRIOR_ORDERS = 10
 # Strengths are whole millionths, which add up alike in any order, so ties always fall the same way.
@@ -27,13 +28,17 @@ FULL_STRENGTH = 1_000_000
 def _rules(baskets: Baskets) -> DataFrame:
     """Association rules: who buys ``product_id`` also buys ``suggested``, with this ``strength``.
 
-    The confidence threshold also bounds a product's rules by its mean basket size, so even a
-    product that is in every basket has few.
+    A few wholesale orders link everything with everything, which says nothing. So a rule must also
+    stand out among its product's links, which only ``1 / MIN_LINK_SHARE`` of them can.
     """
-    links = both_ways(frequent_pairs(baskets, MIN_RULE_ORDERS).toDF("src", "dst", "shared"))
-    orders = baskets.item_counts().toDF("src", "orders")
-    confidence = F.col("shared") / F.col("orders")
-    rules = links.join(orders, "src").where(confidence >= MIN_RULE_CONFIDENCE)
+    pairs = materialize(frequent_pairs(baskets, MIN_RULE_ORDERS), "pairs")
+    links = both_ways(pairs.toDF("src", "dst", "shared"))
+    weights = links.groupBy("src").agg(F.sum("shared").alias("link_weight"))
+    products = weights.join(baskets.item_counts().toDF("src", "orders"), "src")
+    rules = links.join(materialize(products, "linked_products"), "src").where(
+        (F.col("shared") >= F.col("orders") * MIN_RULE_CONFIDENCE)
+        & (F.col("shared") >= F.col("link_weight") * MIN_LINK_SHARE)
+    )
     strength = F.ceil(F.col("shared") / (F.col("orders") + PRIOR_ORDERS) * FULL_STRENGTH)
     return rules.select("src", "dst", strength).toDF("product_id", "suggested", "strength")
 

@@ -36,7 +36,7 @@ def products_bought_together(spark: SparkSession, source: str, min_orders: int =
     ``lift`` says how many times more often they do so than chance would have it.
     """
     baskets = _sold_baskets(spark, source)
-    orders = baskets.item_counts()
+    orders = materialize(baskets.item_counts(), "product_orders")
     pairs = (
         frequent_pairs(baskets, min_orders)
         .toDF("product_a", "product_b", "pair_orders")

@@ -66,6 +66,11 @@ def search_demand(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _first_orders(orders: DataFrame, of: str) -> DataFrame:
+    """Of a customer's orders of one thing at one instant, only the lowest id can be the first."""
+    return orders.groupBy("customer_id", of, "order_ts").agg(F.min("order_id").alias("order_id"))
+
+
 def search_conversion(spark: SparkSession, source: str, within_hours: int = 24) -> DataFrame:
     """Find for each search by a customer their first order of a matching product soon after it.
 
@@ -78,21 +83,23 @@ def search_conversion(spark: SparkSession, source: str, within_hours: int = 24)
     deadline = F.col("requested_ts") + F.lit(timedelta(hours=within_hours))
 
     days = F.explode(F.sequence(day_of("requested_ts"), deadline.cast("date")))
-    watched = searches.select("customer_id", days.alias("day")).distinct()
-    dated = shop["customer_orders"].withColumn("day", day_of("order_ts"))
+
+    def after_a_search(orders: DataFrame, *keys: str) -> DataFrame:
+        watched = searches.select(*keys, days.alias("day")).distinct()
+        dated = orders.withColumn("day", day_of("order_ts"))
+        return lookup_join(dated, watched, [*keys, "day"], "left_semi")
+
     bought = (
-        lookup_join(dated, watched, ["customer_id", "day"], "left_semi")
+        after_a_search(shop["customer_orders"], "customer_id")
         .join(shop["order_items"], "order_id")
-        .join(shop["products"], "product_id")
-        .select("customer_id", "order_ts", "order_id", F.lower("product_name").alias("text"))
+        .join(shop["products"].withColumn("text", F.lower("product_name")), "product_id")
     )
-    bought = materialize(bought, "bought")
+    bought = materialize(_first_orders(bought, "text"), "bought")
     labels = substring_join(searches.select("term").distinct(), bought.select("text").distinct())
 
     wish = ["customer_id", "term"]
-    labelled = bought.join(labels, "text").drop("text")
-    answers = lookup_join(labelled, searches.select(*wish).distinct(), wish, "left_semi")
-    answers = materialize(answers.distinct(), "answers")
+    answers = after_a_search(bought.join(labels, "text"), *wish)
+    answers = materialize(_first_orders(answers, "term"), "answers")
     paired = asof_join(
         searches, answers, wish, "requested_ts", "order_ts", "order_id", forward=True
     )

@@ -108,13 +108,13 @@ def erase_closed_accounts(
         "retained": F.col("deactivated_on") > day - timedelta(days=retention_days),
         "open_orders": F.col("count").isNotNull(),
     }
-    judged = closed.join(open_orders.groupBy("customer_id").count(), "customer_id", "left")
-    judged = judged.select(*closed.columns, first_true(reasons, "erased").alias("outcome"))
-    judged = materialize(judged, "closed_accounts")
-    due = judged.where(F.col("outcome") == "erased")
+    vetted = closed.join(open_orders.groupBy("customer_id").count(), "customer_id", "left")
+    vetted = vetted.select(*closed.columns, first_true(reasons, "erased").alias("outcome"))
+    vetted = materialize(vetted, "closed_accounts")
+    due = vetted.where(F.col("outcome") == "erased")
     with shop.revise(target) as release:
         release.amend("customers", due, "customer_id", partial(erase_details, due=due))
-    return judged
+    return vetted
 
 
 def shared_email_accounts(spark: SparkSession, source: str) -> DataFrame:

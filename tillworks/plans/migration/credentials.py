@@ -58,14 +58,14 @@ def weak_legacy_passwords(
     )
     own_faults = {"too_short": F.length(password) < min_length, "own_name": holds_own_name}
     records = Shop(spark, source)["legacy_customers"].where(password.isNotNull())
-    judged = records.select(
+    vetted = records.select(
         "record_id",
         "customer_id",
         text_key(password).alias("digest"),
         first_true(own_faults).alias("own_fault"),
     ).distinct()
-    sharers = judged.groupBy("digest").agg(F.count_distinct("customer_id").alias("sharers"))
+    sharers = vetted.groupBy("digest").agg(F.count_distinct("customer_id").alias("sharers"))
     common = sharers.where(F.col("sharers") >= min_sharers).withColumn("fault", F.lit("common"))
     weakness = F.coalesce("own_fault", "fault").alias("weakness")
-    found = lookup_join(judged, common, ["digest"]).select("record_id", "customer_id", weakness)
+    found = lookup_join(vetted, common, ["digest"]).select("record_id", "customer_id", weakness)
     return found.dropna(subset="weakness")

@@ -65,18 +65,18 @@ def cancel_duplicate_orders(
         "not_pending": ~shop.codes.is_named("status_id", PENDING),
         "replacement": shop.codes.is_cancelled("previous_status_id"),
     }
-    judged = (
+    vetted = (
         _duplicates(shop, max_gap_seconds)
         .join(statuses, "order_id")
         .join(statuses.toDF("previous_order_id", "previous_status_id"), "previous_order_id")
         .select("order_id", "previous_order_id", first_true(reasons, "cancelled").alias("outcome"))
     )
-    judged = materialize(judged, "duplicates")
+    vetted = materialize(vetted, "duplicates")
     new_status = F.lit(min(shop.codes.ids(CANCELLED), default=None)).alias("new_status_id")
-    changes = judged.where(F.col("outcome") == "cancelled").select("order_id", new_status)
+    changes = vetted.where(F.col("outcome") == "cancelled").select("order_id", new_status)
     with shop.revise(target) as release:
         write_status_changes(release, shop, changes)
 
     returns = returned_units(shop["order_items"], changes, by="order_id")
-    report = judged.join(returns, "order_id", "left")
-    return report.select(*judged.columns, *or_zero("units_restored"))
+    report = vetted.join(returns, "order_id", "left")
+    return report.select(*vetted.columns, *or_zero("units_restored"))

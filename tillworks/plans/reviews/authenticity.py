@@ -104,7 +104,7 @@ def copied_review_bursts(
     )
 
 
-def reviewer_rings(
+def review_rings(
     spark: SparkSession, source: str, min_accounts: int = 3, within_hours: int = 24
 ) -> DataFrame:
     """Group the accounts that post copied reviews together, so that a ring is handled as a whole.

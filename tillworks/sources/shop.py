@@ -24,12 +24,14 @@ class Shop:
 
     The folder holds either plain ``<table>.parquet`` files or the releases that a job has
     published. The release is chosen once, here, so a long report is not disturbed by later ones.
+    It is the newest unless ``version`` names another; the plain files are version 0.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         apply_runtime_settings(spark)
         self.spark = spark
-        self.release = Store(spark, folder).current()
+        store = Store(spark, folder)
+        self.release = store.current() if version is None else store.release(version)
         self.folder = self.release.folder
         if not self.release.version:
             present = self.folder.names()

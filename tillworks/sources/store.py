@@ -54,6 +54,13 @@ class Table(NamedTuple):
         files, parts = sorted(map(decoded_path, self.read(spark).inputFiles())), set(self.parts)
         return files if all(parts & {file, dirname(file)} for file in files) else []
 
+    def read_unshared(self, spark: SparkSession, other: Table) -> DataFrame:
+        """The rows of the files that another state of this table does not have too."""
+        files = set(self.separate_files(spark))
+        if shared := files.intersection(other.separate_files(spark)):
+            return Table(self.schema, tuple(sorted(files - shared))).read(spark)
+        return self.read(spark)
+
 
 @dataclass
 class Release:
@@ -151,10 +158,11 @@ class Store:
 
     def current(self) -> Release:
         """The newest release, or an empty one numbered 0 if nothing has been published."""
-        versions = self.versions()
-        return self.release(versions[-1]) if versions else Release(self.folder)
+        return self.release(max(self.versions(), default=0))
 
     def release(self, version: int) -> Release:
+        if not version:
+            return Release(self.folder)
         manifest = json.loads(self._manifest(version).read_text())
         tables = {
             name: Table(

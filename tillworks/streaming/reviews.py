@@ -17,7 +17,7 @@ from tillworks.sources.keyed import KeyedTable, append
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
-from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
+from tillworks.streaming.runner import CATCH_UP, Follower, Pace
 
 PRODUCT_RATINGS = KeyedTable("product_ratings", ["product_id"])
 
@@ -38,14 +38,15 @@ def stream_admit_reviews(
     Each review goes once to ``reviews`` or ``rejected_reviews``. Those two tables are also the
     memory of the ids seen, so review texts are never held in the stream's state.
     """
-    shop = Shop(spark, source)
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
     is_admitted = F.col("reason").isNull()
 
     def apply(release: Draft, submissions: DataFrame) -> None:
         deliveries = _deliveries_to(submissions.select("customer_id").distinct(), shop)
         if REVIEWS in release:
-            judged = union_all([release[REVIEWS], release[REJECTED_REVIEWS]])
-            submissions = not_yet_in(submissions, judged)
+            decided = union_all([release[REVIEWS], release[REJECTED_REVIEWS]])
+            submissions = not_yet_in(submissions, decided)
         vetted = materialize(vet_submissions(submissions, deliveries).drop("copies"), "vetted")
         admitted, rejected = split(vetted)
         append(release, REVIEWS, admitted)
@@ -59,7 +60,7 @@ def stream_admit_reviews(
         )
         PRODUCT_RATINGS.accumulate(release, tallies, last_review_ts=F.max)
 
-    release = follow(read_feed(shop, "review_submissions", pace), target, pace, apply)
+    release = follower.follow(follower.feed("review_submissions"), apply)
     return PRODUCT_RATINGS.read(release).select(
         "product_id",
         "admitted_count",

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import union_all
@@ -16,8 +16,12 @@ from tillworks.sources.store import Draft, Release, Store, Table
 
 CHECKPOINT = "checkpoint"
 LAST_BATCH = "last_batch"
+SOURCE_VERSION = "source_version"
+NO_BATCH = -1
 BATCH_BYTES_PER_TASK = 128 * 2**20
 
+Apply = Callable[[Draft, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,19 +38,69 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_feed(shop: Shop, name: str, pace: Pace) -> DataFrame:
-    """A table as a stream of its files, with its declared schema."""
-    table = shop.release.tables[name]
-    reader = shop.spark.readStream.schema(table.schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", task_count(shop.spark) * BATCH_BYTES_PER_TASK)
-    # The file source accepts a folder or a pattern, and a pattern can also name single files.
-    return union_all(
-        reader.parquet(folder + "/{" + ",".join(map(basename, parts)) + "}")
-        for folder, parts in groupby(sorted(table.parts), dirname)
-    )
+class Follower:
+    """Follows the feeds in ``source``, and keeps its tables and checkpoint in ``target``.
+
+    ``shop`` is the release of the source on which the stream first started. A later one may already
+    include the feed, which a resumed stream would then apply a second time.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace):
+        self._spark, self._pace = spark, pace
+        self._store = Store(spark, target)
+        self._newest, self._checkpoint = self._store.current(), self._store.folder / CHECKPOINT
+        if LAST_BATCH in self._newest.notes and not self._checkpoint.exists():
+            raise FileNotFoundError(f"{self._checkpoint} is missing; start over in a new target")
+        self.shop = Shop(spark, source, self._newest.notes.get(SOURCE_VERSION))
+        if self.shop.folder.uri == self._store.folder.uri:
+            raise ValueError("a stream needs a target of its own")
+
+    def feed(self, name: str) -> DataFrame:
+        """A table as a stream of its files, with its declared schema."""
+        table = self.shop.release.tables[name]
+        limit = {"maxBytesPerTrigger": task_count(self._spark) * BATCH_BYTES_PER_TASK}
+        if self._pace.files_per_batch:
+            limit = {"maxFilesPerTrigger": self._pace.files_per_batch}
+        reader = self._spark.readStream.schema(table.schema).options(**limit)
+        # The file source accepts a folder or a pattern, and a pattern can also name single files.
+        return union_all(
+            reader.parquet(folder + "/{" + ",".join(map(basename, parts)) + "}")
+            for folder, parts in groupby(sorted(table.parts), dirname)
+        )
+
+    def follow(self, stream: DataFrame, apply: Apply) -> Release:
+        """Run a stream in update mode, publishing what ``apply`` makes of each batch as a release.
+
+        The batch's number is published with its tables. If Spark repeats the batch after a stop, it
+        is recognised and changes nothing.
+        """
+
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                # Even a repeated batch is consumed, since that commits the stream's state. It is
+                # read back through the job's session, as the stream's has adaptive execution off.
+                rows = materialize(batch, "batch", reader=self._spark)
+                if batch_id > self._newest.notes.get(LAST_BATCH, NO_BATCH):
+                    self._publish(apply, rows, batch_id)
+
+        every = self._pace.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(take_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=self._checkpoint.uri)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+        if not self._newest.version:
+            self._publish(apply, Table(stream.schema).read(self._spark), NO_BATCH)
+        return self._store.current()
+
+    def _publish(self, apply: Apply, rows: DataFrame, batch_id: int) -> None:
+        with self._store.publish(after=self._newest) as release:
+            apply(release, rows)
+            release.notes |= {LAST_BATCH: batch_id, SOURCE_VERSION: self.shop.release.version}
+        self._newest = release
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -58,43 +112,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     arrivals = stream.withColumn("arrival", F.current_timestamp()).groupBy(*stream.columns)
     seen = arrivals.agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
     return seen.where("is_new").drop("is_new")
-
-
-def follow(
-    stream: DataFrame, target: str | None, pace: Pace, apply: Callable[[Draft, DataFrame], object]
-) -> Release:
-    """Run a stream in update mode, publishing what ``apply`` makes of each batch as one release.
-
-    The batch's number is published with its tables. If Spark repeats the batch after a stop, it is
-    recognised and changes nothing.
-    """
-    spark = stream.sparkSession
-    store = Store(spark, target)
-    newest, checkpoint = store.current(), store.folder / CHECKPOINT
-    if LAST_BATCH in newest.notes and not checkpoint.exists():
-        raise FileNotFoundError(f"{checkpoint} is missing; start over in a new target")
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal newest
-        with scratch_scope(spark):
-            # Even a repeated batch is consumed, since that commits the stream's state. It is read
-            # back through the job's session, as the stream's own has adaptive execution off.
-            rows = materialize(batch, "batch", reader=spark)
-            if batch_id > newest.notes.get(LAST_BATCH, -1):
-                with store.publish(after=newest) as release:
-                    apply(release, rows)
-                    release.notes[LAST_BATCH] = batch_id
-                newest = release
-
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=checkpoint.uri)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-    if not store.versions():
-        with store.publish() as release:
-            apply(release, Table(stream.schema).read(spark))
-    return store.current()

@@ -8,9 +8,8 @@ from tillworks.functions.money import total_of
 from tillworks.rules.sales import totals_by_order_and_category, with_category
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.pruning import pruned_join
-from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
-from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
+from tillworks.streaming.runner import CATCH_UP, Follower, Pace
 
 DAILY_SALES = KeyedTable("daily_category_sales", ["order_day", "category_name"])
 
@@ -23,7 +22,8 @@ def stream_daily_category_sales(
     An order arrives once, so the figures of batches add up. One that arrives late counts on its own
     day, and cancelled ones do not count.
     """
-    shop = Shop(spark, source)
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
 
     def apply(release: Draft, orders: DataFrame) -> None:
         lines = with_category(pruned_join(shop["order_items"], orders, "order_id"), shop)
@@ -35,5 +35,5 @@ def stream_daily_category_sales(
         )
         DAILY_SALES.accumulate(release, sales)
 
-    orders = read_feed(shop, "customer_orders", pace).where(~shop.codes.is_cancelled())
-    return DAILY_SALES.read(follow(orders.select("order_id", "order_ts"), target, pace, apply))
+    orders = follower.feed("customer_orders").where(~shop.codes.is_cancelled())
+    return DAILY_SALES.read(follower.follow(orders.select("order_id", "order_ts"), apply))

@@ -10,9 +10,8 @@ from tillworks.operators.joins import union_all
 from tillworks.operators.sessions import with_session_start
 from tillworks.sources.keyed import KeyedTable, append
 from tillworks.sources.scratch import materialize
-from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
-from tillworks.streaming.runner import CATCH_UP, Pace, first_arrivals, follow, read_feed
+from tillworks.streaming.runner import CATCH_UP, Follower, Pace, first_arrivals
 
 SEARCHES = "searches"
 SESSIONS = KeyedTable("search_sessions", ["customer_id", "session_start"])
@@ -64,7 +63,8 @@ def stream_search_sessions(
     search can lengthen one or join two.
     """
     gap = timedelta(minutes=gap_minutes)
-    requests = read_feed(Shop(spark, source), "service_requests", pace).dropna(subset="customer_id")
+    follower = Follower(spark, source, target, pace)
+    requests = follower.feed("service_requests").dropna(subset="customer_id")
     searches = requests.where(F.col("request_type") == "search").select(
         "request_id", "customer_id", "requested_ts", folded("search_term").alias("term")
     )
@@ -76,4 +76,4 @@ def stream_search_sessions(
             SESSIONS.upsert(release, _sessions(arrived, gap))
         append(release, SEARCHES, arrived)
 
-    return SESSIONS.read(follow(first_arrivals(searches), target, pace, apply))
+    return SESSIONS.read(follower.follow(first_arrivals(searches), apply))

@@ -17,7 +17,7 @@ from tillworks.sources.pruning import pruned, pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Release
-from tillworks.streaming.runner import CATCH_UP, Pace, first_arrivals, follow, read_feed
+from tillworks.streaming.runner import CATCH_UP, Follower, Pace, first_arrivals
 
 ORDER_STATUSES = KeyedTable("order_statuses", ["order_id"])
 CLOSING_LEDGER = KeyedTable("closing_ledger", ["order_id"])
@@ -35,7 +35,8 @@ def stream_order_status(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the current status of every open order that has changes in ``order_statuses``."""
-    shop = Shop(spark, source)
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
 
     def apply(release: Draft, winners: DataFrame) -> None:
         statuses = _effective(shop, winners).select(
@@ -47,8 +48,8 @@ def stream_order_status(
         )
         ORDER_STATUSES.upsert(release, statuses)
 
-    winners = winning_changes(read_feed(shop, "status_changes", pace), shop.codes)
-    return ORDER_STATUSES.read(follow(winners, target, pace, apply))
+    winners = winning_changes(follower.feed("status_changes"), shop.codes)
+    return ORDER_STATUSES.read(follower.follow(winners, apply))
 
 
 def current_stock(release: Release) -> DataFrame:
@@ -67,7 +68,8 @@ def stream_cancel_restock(
     ``closing_ledger`` holds each open order's earliest final change. Stock moves only when that
     entry turns to Cancelled, or turns away from it because an earlier delivery arrived late.
     """
-    shop = Shop(spark, source)
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
     is_cancelled = shop.codes.is_cancelled("new_status_id").cast("int")
 
     def apply(release: Draft, closings: DataFrame) -> None:
@@ -92,8 +94,8 @@ def stream_cancel_restock(
         RETURNED_STOCK.accumulate(release, returns)
         release.tables[BASE_STOCK] = shop.release.tables["inventory"]
 
-    closings = closing_changes(read_feed(shop, "status_changes", pace), shop.codes)
-    return current_stock(follow(closings, target, pace, apply))
+    closings = closing_changes(follower.feed("status_changes"), shop.codes)
+    return current_stock(follower.follow(closings, apply))
 
 
 def stream_cancellation_windows(
@@ -110,9 +112,10 @@ def stream_cancellation_windows(
     Every change counts once, whether or not it takes effect. It is late if it was received more
     than ``late_hours`` after it happened.
     """
-    shop = Shop(spark, source)
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
     is_late = F.col("received_ts") - F.col("change_ts") > F.lit(timedelta(hours=late_hours))
-    changes = read_feed(shop, "status_changes", pace).select(
+    changes = follower.feed("status_changes").select(
         "change_id",
         "change_ts",
         shop.codes.is_cancelled("new_status_id").alias("is_cancelled"),
@@ -129,7 +132,7 @@ def stream_cancellation_windows(
         starts = counts.select(F.col("window.start").alias("window_start"), "*").drop("window")
         CANCELLATION_WINDOWS.accumulate(release, starts)
 
-    windows = CANCELLATION_WINDOWS.read(follow(first_arrivals(changes), target, pace, apply))
+    windows = CANCELLATION_WINDOWS.read(follower.follow(first_arrivals(changes), apply))
     return windows.withColumn("cancelled_share", ratio("cancelled_count", "change_count"))
 
 
@@ -148,10 +151,11 @@ def stream_unshipped_orders(
     and a timely change that arrives late withdraws the flag. Orders from before ``feed_start`` are
     not watched. ``unshipped_orders`` also holds those not yet due, so ``now`` may move on.
     """
-    shop = Shop(spark, source)
-    orders = read_feed(shop, "customer_orders", pace).where(F.col("order_ts") >= moment(feed_start))
+    follower = Follower(spark, source, target, pace)
+    shop = follower.shop
+    orders = follower.feed("customer_orders").where(F.col("order_ts") >= moment(feed_start))
     acts = shop.codes.is_named("new_status_id", SHIPPED, DELIVERED, CANCELLED)
-    actions = read_feed(shop, "status_changes", pace).where(acts)
+    actions = follower.feed("status_changes").where(acts)
     progress = union_all([orders, actions]).groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min(F.col("order_ts") + F.lit(timedelta(hours=due_hours))).alias("due_ts"),
@@ -162,5 +166,5 @@ def stream_unshipped_orders(
     def apply(release: Draft, updated: DataFrame) -> None:
         UNSHIPPED_ORDERS.upsert(release, updated.where(~in_time), withdrawn=updated.where(in_time))
 
-    release = follow(progress.dropna(subset="due_ts"), target, pace, apply)
+    release = follower.follow(progress.dropna(subset="due_ts"), apply)
     return UNSHIPPED_ORDERS.read(release).where(F.col("due_ts") <= moment(now))

@@ -8,9 +8,8 @@ from tillworks.operators.joins import union_all
 from tillworks.rules.suppliers import FIELDS, UPDATE_SUPPLIER, latest_settings, vet_patches
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.scratch import materialize
-from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Release
-from tillworks.streaming.runner import CATCH_UP, Pace, follow, read_feed
+from tillworks.streaming.runner import CATCH_UP, Follower, Pace
 
 CURRENT_SUPPLIERS = KeyedTable("current_suppliers", ["supplier_id"])
 REJECTED_UPDATES = KeyedTable("rejected_supplier_updates", ["request_id"])
@@ -30,8 +29,8 @@ def stream_update_suppliers(
     Each field is stored with the request that set it, so an older request that arrives late fills
     only the fields that no newer one has set.
     """
-    shop = Shop(spark, source)
-    suppliers = shop["suppliers"]
+    follower = Follower(spark, source, target, pace)
+    suppliers = follower.shop["suppliers"]
 
     def apply(release: Draft, requests: DataFrame) -> None:
         accepted, rejected = split(materialize(vet_patches(requests, suppliers), "patches"))
@@ -43,6 +42,6 @@ def stream_update_suppliers(
         settings = latest_settings(accepted)
         CURRENT_SUPPLIERS.accumulate(release, settings, **dict.fromkeys(settings.columns, F.max))
 
-    requests = read_feed(shop, "service_requests", pace)
+    requests = follower.feed("service_requests")
     updates = requests.where(F.col("request_type") == UPDATE_SUPPLIER)
-    return current_suppliers(follow(updates, target, pace, apply))
+    return current_suppliers(follower.follow(updates, apply))
