@@ -1,5 +1,7 @@
 """Role extracts, SQL objects and the command line. The people here are made up for the tests."""
 
+import inspect
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -149,6 +151,19 @@ def test_a_check_can_gate_a_schedule_and_still_writes_its_findings(
     assert rows_of(findings) == [("order_items", "2")]
 
 
+def test_lists_and_mappings_can_be_given_on_the_command_line():
+    parser = cli.build_parser()
+    for name, job in all_jobs().items():
+        _, *parameters = inspect.signature(job).parameters.values()
+        folders = ["folder" for each in parameters if each.default is each.empty]
+        for each in parameters:
+            if isinstance(each.default, tuple | dict):
+                text = json.dumps(each.default, default=str)
+                option = "--" + each.name.replace("_", "-")
+                given = getattr(parser.parse_args([name, *folders, option, text]), each.name)
+                assert list(given) == list(each.default), name
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in all_jobs():

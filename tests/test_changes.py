@@ -23,6 +23,7 @@ from tests.support import (
     sample_folder,
 )
 from tillworks import Shop, Store
+from tillworks.plans.admin.backup import backup_database
 from tillworks.plans.admin.load import load_shop_database, quarantine_root_causes
 from tillworks.plans.admin.recovery import restore_to_point_in_time
 from tillworks.plans.admin.release import apply_pending_changes, preview_pending_changes
@@ -274,6 +275,17 @@ def test_loading_cascades_rejections_and_can_be_rerun(
     ]
 
 
+def test_a_loaded_database_follows_its_feeds_and_is_backed_up_whole(spark, source, target):
+    load_shop_database(spark, source, target)
+    add_file(source, "status_changes", [change(6, 3, CANCELLED, "2024-12-02")])
+    cancel_restock(spark, target, target)
+    assert published(spark, target, "inventory") == [(10, 16)]
+
+    backed_up = {row.table_name for row in backup_database(spark, target).collect()}
+    assert {"reviews", "codes_order_status", "quarantined_suppliers"} < backed_up
+    assert "legacy_customers" not in backed_up
+
+
 def test_different_rows_with_one_key_are_all_held_back(spark, shop_with, target):
     suppliers = [(1, "Copy"), (1, "Copy"), (2, "This"), (2, "That"), (None, "Keyless")]
     source = shop_with(suppliers=suppliers, products=[(10, "lamp", HOME, 2, TWO)])

@@ -76,6 +76,12 @@ def test_records_without_a_customer_are_set_aside(spark, source, target):
     assert unassigned == [(2, "Nobody")]
 
 
+def test_publishing_into_a_folder_of_plain_files_keeps_them_in_view(spark, source):
+    consolidate_customers(spark, source, source)
+    assert published(spark, source, "customers", "customer_id") == [(1,)]
+    assert published(spark, source, "consolidated_customers", "customer_id") == [(1,), (2,)]
+
+
 def test_merging_legacy_customers_again_changes_nothing(spark, source, target):
     upsert_legacy_customers(spark, source, target, day=date(2025, 1, 1))
     again = upsert_legacy_customers(spark, target, target, day=date(2025, 2, 2))

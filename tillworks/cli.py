@@ -30,6 +30,7 @@ READERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in json.loads(text)],
 }
 
 

@@ -19,7 +19,7 @@ from tillworks.operators.fingerprints import fingerprints
 from tillworks.operators.joins import union_all
 from tillworks.operators.profile import exact_profile
 from tillworks.session import run_together
-from tillworks.sources.schemas import UNIQUE_KEYS, SchemaError
+from tillworks.sources.schemas import EXPORTS, UNIQUE_KEYS, SchemaError
 from tillworks.sources.shop import Shop, file_schema
 from tillworks.sources.store import PARTS, RELEASES, Release, Store
 
@@ -32,7 +32,8 @@ STORED_TABLES = (
     "customer_orders",
     "order_items",
 )
-REVIEW_TABLES = ("review_submissions", "reviews")
+# These lie beside the database but are input from other systems, and one holds passwords.
+NOT_BACKED_UP = ("status_changes", "service_requests", *EXPORTS)
 CONTENTS = "contents"
 DIFFERENTIAL = "differential"
 
@@ -138,7 +139,9 @@ def restore(backup: Release, target: Store, replace: bool = False) -> Release:
 
 
 def _database_tables(shop: Shop) -> dict[str, DataFrame]:
-    names = [*STORED_TABLES, *[name for name in REVIEW_TABLES if name in shop]]
+    if missing := [name for name in STORED_TABLES if name not in shop]:
+        raise SchemaError(f"{shop.folder} lacks the tables {', '.join(missing)}")
+    names = [name for name in shop.release.tables if name not in NOT_BACKED_UP]
     tables = run_together(shop.spark, *[partial(shop.as_stored, name) for name in names])
     return dict(zip(names, tables, strict=True))
 
@@ -159,7 +162,8 @@ def _manifest(backup: Release) -> DataFrame:
 def backup_database(spark: SparkSession, source: str, backup: str | None = None) -> DataFrame:
     """Export the whole database to the folder ``backup``, exactly as it is.
 
-    Returns the manifest: each table's row count, columns and checksum.
+    That is every table but the status and request logs and the exports of previous systems. Returns
+    the manifest: each table's row count, columns and checksum.
     """
     return _manifest(write_backup(Store(spark, backup), _database_tables(Shop(spark, source))))
 

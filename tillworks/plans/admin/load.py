@@ -13,7 +13,14 @@ from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import REVIEWS, delivered_lines, has_valid_rating, with_eligibility
 from tillworks.session import run_together
 from tillworks.sources.codes import Codes
-from tillworks.sources.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS, UNIQUE_KEYS, id_column
+from tillworks.sources.schemas import (
+    EXPORTS,
+    FEEDS,
+    FOREIGN_KEYS,
+    REQUIRED_COLUMNS,
+    UNIQUE_KEYS,
+    id_column,
+)
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
 
@@ -92,7 +99,8 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     'no_parent' among the loaded rows, so that rejections cascade, 'not_eligible' for a review
     without a delivery, and 'duplicate_key' if a different row has its key. Repeated rows count
     once. The seven entity tables, ``lookup_codes``, one ``codes_<kind>`` table per kind of code and
-    the ``quarantined_<table>`` tables are published together, each in the order of its key.
+    the ``quarantined_<table>`` tables are published together, each in the order of its key. The
+    feeds and exports in ``source`` are linked, so every other job can run on the new database.
     Returns the number of rows per raw table and outcome.
     """
     raw = Shop(spark, source)
@@ -101,6 +109,8 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     with Store(spark, target).publish(fresh=True) as database:
         for step in LOAD_STEPS:
             run_together(spark, *[partial(_load_table, raw, database, table) for table in step])
+        for name in raw.release.tables.keys() & {*FEEDS, *EXPORTS}:
+            database.tables[name] = raw.release.tables[name]
 
     outcomes = union_all(
         rows.select(F.lit(table).alias("table_name"), outcome.alias("outcome"))

@@ -21,13 +21,12 @@ from tillworks.rules.reviews import delivered_lines, vet_submissions
 from tillworks.rules.statuses import effective_changes
 from tillworks.rules.suppliers import UPDATE_SUPPLIER
 from tillworks.session import run_together
-from tillworks.sources.schemas import SCHEMAS, UNIQUE_KEYS
+from tillworks.sources.schemas import FEEDS, SCHEMAS, UNIQUE_KEYS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store, Table
 
 TABLES = ("lookup_codes", "customers", "suppliers", "inventory", "customer_orders", "order_items")
-FEEDS = ("status_changes", "review_submissions", "service_requests")
 SUMMARY = "release_summary"
 APPLIED_INPUT = "applied_input"
 

@@ -122,6 +122,9 @@ SCHEMAS = {
     ),
 }
 
+FEEDS = ("status_changes", "review_submissions", "service_requests")
+EXPORTS = ("legacy_customers", "legacy_order_lines")
+
 UNIQUE_KEYS = {
     "lookup_codes": ("code_id",),
     "customers": ("customer_id",),

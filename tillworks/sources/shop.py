@@ -33,11 +33,6 @@ class Shop:
         store = Store(spark, folder)
         self.release = store.current() if version is None else store.release(version)
         self.folder = self.release.folder
-        if not self.release.version:
-            present = self.folder.names()
-            for name, schema in SCHEMAS.items():
-                if f"{name}.parquet" in present:
-                    self.release.tables[name] = Table(schema, (f"{self.folder}/{name}.parquet",))
         self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:

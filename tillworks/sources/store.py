@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tillworks.session import run_together
 from tillworks.sources.files import Location, decoded_path, unique_name
 from tillworks.sources.pruning import pruned_join
+from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -157,12 +158,12 @@ class Store:
         return sorted(int(match[1]) for match in matches if match)
 
     def current(self) -> Release:
-        """The newest release, or an empty one numbered 0 if nothing has been published."""
         return self.release(max(self.versions(), default=0))
 
     def release(self, version: int) -> Release:
+        """A release by its number. Number 0 is the folder's plain ``<table>.parquet`` files."""
         if not version:
-            return Release(self.folder)
+            return Release(self.folder, tables=self._plain_tables())
         manifest = json.loads(self._manifest(version).read_text())
         tables = {
             name: Table(
@@ -212,6 +213,14 @@ class Store:
 
         return list(unused(self.folder / PARTS))
 
+    def _plain_tables(self) -> dict[str, Table]:
+        present = self.folder.names()
+        return {
+            name: Table(schema, (f"{self.folder}/{name}.parquet",))
+            for name, schema in SCHEMAS.items()
+            if f"{name}.parquet" in present
+        }
+
     def _commit(self, draft: Draft) -> None:
         # The store's own parts are named relative to it, so that the folder can be moved.
         tables = {
