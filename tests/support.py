@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -57,10 +58,12 @@ def add_file(folder: Path | str, table: str, rows: list) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"part-{number}.parquet")
 
 
-def write_shop(folder: Path | str, **tables: list) -> str:
+def write_shop(folder: Path | str, files: int = 1, **tables: list) -> str:
     """Write a shop with these rows. Other tables are empty, but for the usual lookup codes."""
     for name in RAW_TABLES:
-        add_file(folder, name, tables.get(name, CODES if name == "lookup_codes" else []))
+        rows = tables.get(name, CODES if name == "lookup_codes" else [])
+        for start, end in pairwise(len(rows) * cut // files for cut in range(files + 1)):
+            add_file(folder, name, rows[start:end])
     return str(folder)
 
 

@@ -164,6 +164,12 @@ def test_lists_and_mappings_can_be_given_on_the_command_line():
                 assert list(given) == list(each.default), name
 
 
+def test_a_job_that_publishes_must_be_given_its_day(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["deactivate_customers", "folder"])
+    assert "required: --day" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in all_jobs():

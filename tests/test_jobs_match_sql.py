@@ -23,7 +23,7 @@ UNSTATED = [name for name, job in JOBS.items() if name not in STATED and needs_o
 
 @pytest.fixture(scope="module")
 def awkward_shop(tmp_path_factory) -> str:
-    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_shop(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="module")

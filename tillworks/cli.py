@@ -34,7 +34,9 @@ READERS = {
 }
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_parameter(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, publishes: bool
+) -> None:
     option = "--" + parameter.name.replace("_", "-")
     kind, default = parameter.annotation, parameter.default
     if default is inspect.Parameter.empty:
@@ -44,6 +46,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--every", help="keep running, such as every '1 minute'")
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+    elif kind in (date, datetime) and publishes:
+        # A report on the wrong day can be run again, but a wrong closing date stays.
+        command.add_argument(option, type=READERS[kind], required=True)
     else:
         reader = READERS.get(kind, json.loads)
         command.add_argument(option, type=reader, default=default, help="default: %(default)s")
@@ -58,11 +63,12 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> N
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(job=job)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        _add_parameter(command, parameter)
+    parameters = inspect.signature(job).parameters
+    for parameter in list(parameters.values())[1:]:
+        _add_parameter(command, parameter, publishes="target" in parameters)
     result = command.add_argument_group("the result")
     result.add_argument("--output", help="a new folder for all its rows")
-    result.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of that folder")
+    result.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     result.add_argument("--expect-empty", action="store_true", help="fail if it has any row")
 
 

@@ -22,7 +22,8 @@ def hash_credentials(
 
     Publishes ``credentials`` with hash, salt and iteration count. Plaintext goes to no table, not
     even an intermediate one. Salts come with the records, so a retried task gives the same hashes.
-    Live passwords call for several hundred thousand ``iterations``.
+    Live passwords call for several hundred thousand ``iterations``, and for
+    ``spark.io.encryption.enabled``, since they pass through shuffle files.
     """
     if iterations < 1:
         raise ValueError("hashing takes at least one iteration")

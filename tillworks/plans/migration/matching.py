@@ -131,7 +131,7 @@ def match_legacy_customers(
     features = [feature for trait in TRAITS for feature in _features(trait)]
     probability = fit_probability(examples, F.col("candidate") == F.col("customer_id"), features)
 
-    merit = F.struct(probability, sum(map(F.zeroifnull, TRAITS)), -F.col("candidate"))
+    merit = F.struct(probability, sum(map(F.zeroifnull, TRAITS)), F.bitwise_not("candidate"))
     matches = (
         compared.where(probability >= min_probability)
         .groupBy("record_id")
