@@ -40,6 +40,15 @@ def test_each_role_gets_only_its_tables_columns_and_rows(spark, source, target):
     assert "customers" not in Shop(spark, f"{target}/warehouse")
 
 
+def test_a_condition_narrows_a_scope_without_showing_its_columns(spark, source, target):
+    grant = {"columns": ["full_name"], "where": "country = 'NL'"}
+    scoped = grant | {"rows": "active_customers"}
+    policy = {"all": {"customers": grant}, "open": {"customers": scoped}}
+    publish_role_extracts(spark, source, target, policy)
+    assert published(spark, f"{target}/all", "customers") == [("Bo",)]
+    assert published(spark, f"{target}/open", "customers") == []
+
+
 def test_publishing_again_withdraws_what_is_no_longer_granted(spark, source, target, caplog):
     publish_role_extracts(spark, source, target)
     publish_role_extracts(
@@ -59,6 +68,8 @@ def test_publishing_again_withdraws_what_is_no_longer_granted(spark, source, tar
         {"clerk": {"customers": {"columns": ["*"]}}},
         {"clerk": {"customers": {"columns": ["email"], "row": "active_customers"}}},
         {"clerk": {"inventory": {"columns": ["stock_qty"], "rows": "active_customers"}}},
+        {"clerk": {"customers": {"columns": ["email"], "where": "salary > 0"}}},
+        {"clerk": {"customers": {"columns": ["email"], "where": "country ="}}},
         {"../clerk": {"customers": {"columns": ["email"]}}},
     ],
 )
@@ -81,6 +92,8 @@ def test_the_rules_are_callable_from_sql_even_when_published_twice(spark, source
         (1, Decimal("2.50")),
         (2, None),
     ]
+    found = spark.sql("SELECT * FROM demo_search_products('0% O')")
+    assert rows_of(found) == [(10, "50% off", "Premium", None)]
     assert spark.table("demo_order_history").count() == 3
     assert not spark.catalog.tableExists("demo_legacy_customers")
 
@@ -105,6 +118,10 @@ def test_one_customers_day_runs_from_midnight_to_midnight(spark, shop_with):
     found = customer_day_products(spark, source, customer_id=1, day=date(2025, 1, 2))
     assert rows_of(found.select("order_id", "supplier_name")) == [(1, "Firm"), (2, "Firm")]
 
+    publish_sql_objects(Shop(spark, source), "demo_")
+    in_sql = spark.sql("SELECT * FROM demo_customer_day_products(1, DATE '2025-01-02')")
+    assert rows_of(in_sql) == rows_of(found.select(*in_sql.columns))
+
 
 def test_the_order_history_is_a_named_view(spark, source):
     order_history(spark, source, view="demo_history")

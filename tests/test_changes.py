@@ -209,7 +209,10 @@ def test_pending_changes_make_one_version_however_often_they_are_started(
     assert published(spark, target, "refused_deletions", "request_id") == [(3,), (4,)]
 
 
-def test_a_preview_counts_the_changes_and_makes_none(spark, source):
+@pytest.mark.parametrize("untouched_file", [False, True])
+def test_a_preview_counts_the_changes_and_makes_none(spark, source, untouched_file):
+    if untouched_file:
+        add_file(source, "customer_orders", [(50, 1, PLACED, PENDING, CARD)])
     assert rows_of(preview_pending_changes(spark, source)) == [
         ("customer_orders", "delete", 2),
         ("customer_orders", "update", 1),

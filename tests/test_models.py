@@ -95,6 +95,16 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, shop_with, t
     assert_alike(suggested, recommend_products(spark, shop_with(**before(tables, "2024-12-01"))))
 
 
+def test_wholesale_orders_alone_make_no_rules(spark, shop_with):
+    baskets = [range(300), range(300), [1], [500, 501], [500, 501], [500]]
+    source = shop_with(
+        customer_orders=[(n, n, at("2024-01-01"), DELIVERED) for n in range(len(baskets))],
+        order_items=[(n, item, item, 1) for n, basket in enumerate(baskets) for item in basket],
+    )
+    by_rule = recommend_products(spark, source).where("score > 0")
+    assert rows_of(by_rule.select("customer_id", "product_id")) == [(5, 501)]
+
+
 def test_cancellations_are_told_from_deliveries(spark, sample):
     closed = predict_cancellation(spark, sample).dropna().toPandas()
     assert area_under_roc(closed.was_cancelled, closed.cancel_probability) >= 0.7

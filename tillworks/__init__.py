@@ -1,7 +1,8 @@
 """Spark jobs that load, change, protect and analyse the database of an online shop."""
 
 from tillworks.session import build_session
+from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
 
-__all__ = ["Shop", "Store", "build_session"]
+__all__ = ["Shop", "Store", "build_session", "scratch_scope"]

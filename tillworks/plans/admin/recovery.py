@@ -16,7 +16,7 @@ from tillworks.rules.statuses import (
     winning_changes,
     with_new_statuses,
 )
-from tillworks.rules.stock import returned_units
+from tillworks.rules.stock import returns_by_order
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
@@ -65,6 +65,6 @@ def restore_to_point_in_time(
     return (
         recovered["customer_orders"]
         .join(replayed, "order_id", "left")
-        .join(returned_units(lines, cancelled, by="order_id"), "order_id", "left")
+        .join(returns_by_order(lines, cancelled), "order_id", "left")
         .select("order_id", "status_id", *or_zero("changes_replayed", "units_restored"))
     )

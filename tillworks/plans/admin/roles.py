@@ -1,8 +1,8 @@
 """Extracts that hold only what a role needs.
 
 A policy maps each role to its tables, and each table to its ``columns`` and, optionally, the name
-of a scope in ``rows``. Whatever is not listed is left out. The job shapes the extracts; keeping a
-role to its own folder is up to the storage system's permissions.
+of a scope in ``rows`` and a SQL condition in ``where``. Whatever is not listed is left out. The job
+shapes the extracts; keeping a role to its own folder is up to the storage system's permissions.
 """
 
 import logging
@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,8 @@ def _extract(shop: Shop, table: str, grant: Mapping[str, Any]) -> DataFrame:
     if table not in shop:
         raise PolicyError(f"unknown table {table}")
     rows, columns = shop[table], grant.get("columns")
-    if not columns or set(grant) - {"columns", "rows"}:
-        raise PolicyError(f"the grant on {table} must have columns, and may have only rows besides")
+    if not columns or set(grant) - {"columns", "rows", "where"}:
+        raise PolicyError(f"the grant on {table} must have columns, and may have rows and where")
     if unknown := set(columns) - set(rows.columns):
         raise PolicyError(f"unknown columns in {table}: {', '.join(sorted(unknown))}")
     if "rows" in grant:
@@ -84,7 +85,10 @@ def _extract(shop: Shop, table: str, grant: Mapping[str, Any]) -> DataFrame:
             rows = allowed
         else:
             rows = rows.join(allowed, id_column(scope.table), "left_semi")
-    return rows.select(*columns)
+    try:
+        return rows.where(grant.get("where", "true")).select(*columns)
+    except AnalysisException as error:
+        raise PolicyError(f"the condition on {table} is unsound: {error.getMessage()}") from error
 
 
 def role_extracts(shop: Shop, policy: Policy) -> dict[str, dict[str, DataFrame]]:

@@ -37,6 +37,17 @@ FUNCTIONS = (
     RETURN EXISTS (
         SELECT 1 FROM {prefix}delivered_purchases
         WHERE customer_id = of_customer AND product_id = of_product)""",
+    """search_products(term STRING) RETURNS TABLE
+    RETURN SELECT product_id, product_name, code_name AS category_name, price
+    FROM {prefix}products LEFT JOIN {prefix}lookup_codes ON code_id = category_id
+    WHERE contains(lower(product_name), lower(term))""",
+    """customer_day_products(of_customer BIGINT, on_day DATE) RETURNS TABLE
+    RETURN SELECT order_id, line_no, product_id, product_name, quantity, supplier_id, supplier_name
+    FROM {prefix}customer_orders
+    JOIN {prefix}order_items USING (order_id)
+    JOIN {prefix}products USING (product_id)
+    JOIN {prefix}suppliers USING (supplier_id)
+    WHERE customer_id = of_customer AND date(order_ts) = on_day""",
 )
 
 CUSTOMER_REPORT = """
@@ -71,8 +82,9 @@ def publish_sql_objects(shop: Shop, prefix: str = "shop_") -> None:
     """Make the shop usable from ``spark.sql`` in this session. Publishing again replaces it all.
 
     Views: the tables, ``order_history``, ``order_totals`` and ``delivered_purchases``. Functions:
-    ``age_years``, ``order_total``, ``is_eligible_review`` and the table function
-    ``order_line_totals``. They are SQL functions, which Spark inlines and turns into joins.
+    ``age_years``, ``order_total`` and ``is_eligible_review``. Table functions: ``search_products``,
+    ``order_line_totals`` and ``customer_day_products``. All are SQL functions, which Spark inlines
+    and turns into joins.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", prefix):
         raise ValueError("the prefix must be the start of a plain SQL name")

@@ -9,7 +9,7 @@ from tillworks.operators.constraints import first_true
 from tillworks.operators.ordered import OrderedRows, nearest
 from tillworks.plans.stock.restock import write_status_changes
 from tillworks.rules.statuses import current_orders
-from tillworks.rules.stock import returned_units
+from tillworks.rules.stock import returns_by_order
 from tillworks.sources.codes import CANCELLED, PENDING
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -77,6 +77,6 @@ def cancel_duplicate_orders(
     with shop.revise(target) as release:
         write_status_changes(release, shop, changes)
 
-    returns = returned_units(shop["order_items"], changes, by="order_id")
+    returns = returns_by_order(shop["order_items"], changes)
     report = vetted.join(returns, "order_id", "left")
     return report.select(*vetted.columns, *or_zero("units_restored"))

@@ -1,6 +1,6 @@
 """Revenue by month, category and product. Sales are the lines of orders that are not cancelled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label, month_of
@@ -79,10 +79,12 @@ def top_products_per_category(spark: SparkSession, source: str, places: int = 10
 
     month_before = leaders.select(F.add_months("month", -1).alias("month"), "product_id")
     their_sales = monthly.join(F.broadcast(month_before), ["month", "product_id"], "left_semi")
-    marks = their_sales.select(*chart, _standing().alias("mark"))
+    marks = their_sales.select(*chart, F.struct("revenue", "product_id").alias("mark"))
+    revenue, mark = F.col("revenue"), F.col("mark")
+    wins_tie = (revenue == mark["revenue"]) & (F.col("product_id") <= mark["product_id"])
     previous = (
         monthly.join(F.broadcast(marks), chart)
-        .where(_standing() <= F.col("mark"))
+        .where((revenue > mark["revenue"]) | wins_tie)
         .groupBy(F.add_months("month", 1).alias("month"), "mark.product_id")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
@@ -95,8 +97,3 @@ def top_products_per_category(spark: SparkSession, source: str, places: int = 10
         "revenue",
         "previous_place",
     )
-
-
-def _standing() -> Column:
-    """A value that is lower for a product that ranks higher."""
-    return F.struct((-F.col("revenue")).alias("loss"), "product_id")

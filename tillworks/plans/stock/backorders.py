@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.statuses import current_orders
-from tillworks.rules.stock import pending_cancellations, restock, returned_units
+from tillworks.rules.stock import pending_cancellations, restock, returns_by_product
 from tillworks.sources.codes import PENDING
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
@@ -20,7 +20,7 @@ def backordered_lines(spark: SparkSession, source: str) -> DataFrame:
     stock count as the status feed will leave them.
     """
     shop = Shop(spark, source)
-    returns = returned_units(shop["order_items"], pending_cancellations(shop))
+    returns = returns_by_product(shop["order_items"], pending_cancellations(shop))
     oversold = restock(shop["inventory"], returns).where(F.col("stock_qty") < 0)
     pending = current_orders(shop).where(shop.codes.is_named("status_id", PENDING))
     waiting = (

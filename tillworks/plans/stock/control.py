@@ -13,7 +13,7 @@ from tillworks.operators.joins import lookup_join, union_all
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.sales import sale_lines, standing_orders
 from tillworks.rules.statuses import sequenced_change
-from tillworks.rules.stock import pending_cancellations, returned_units
+from tillworks.rules.stock import pending_cancellations, returns_by_product
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -54,7 +54,7 @@ def supplier_reorders(
     which is on its way back is not bought again. Products without a supplier share a null row.
     """
     shop = Shop(spark, source)
-    returns = returned_units(shop["order_items"], pending_cancellations(shop))
+    returns = returns_by_product(shop["order_items"], pending_cancellations(shop))
     needed = F.col("units_sold") - F.col("stock_qty") - F.zeroifnull("units_restored")
     orders = (
         _cover(shop, last_day, window_days)

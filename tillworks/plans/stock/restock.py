@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.rules.statuses import effective_changes, with_new_statuses
-from tillworks.rules.stock import pending_cancellations, restock, returned_units
+from tillworks.rules.stock import pending_cancellations, restock, returns_by_product
 from tillworks.session import run_together
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.scratch import materialize
@@ -18,7 +18,7 @@ from tillworks.sources.store import Draft
 def write_restocked_inventory(release: Draft, shop: Shop, changes: DataFrame) -> DataFrame:
     """Write the inventory after these effective changes; return the stock before and after."""
     cancelled = changes.where(shop.codes.is_cancelled("new_status_id"))
-    returns = materialize(returned_units(shop["order_items"], cancelled), "returns")
+    returns = materialize(returns_by_product(shop["order_items"], cancelled), "returns")
     stock = restock(shop["inventory"], returns)
     release.write("inventory", stock.select(*shop["inventory"].columns))
     return stock.select("product_id", "stock_before", "units_restored", "stock_qty")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.rules.statuses import closing_changes, of_open_orders
-from tillworks.sources.pruning import pruned_join
+from tillworks.sources.pruning import pruned, pruned_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -17,10 +17,19 @@ def pending_cancellations(shop: Shop) -> DataFrame:
     return materialize(effective, "cancellations")
 
 
-def returned_units(lines: DataFrame, cancelled: DataFrame, by: str = "product_id") -> DataFrame:
+def _units_by(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key).agg(F.sum("quantity").alias("units_restored"))
+
+
+def returns_by_product(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     """The ``units_restored`` by the cancelled orders' lines, zero and negative ones included."""
-    returned = pruned_join(lines, cancelled, "order_id", "left_semi")
-    return returned.groupBy(by).agg(F.sum("quantity").alias("units_restored"))
+    return _units_by(pruned_join(lines, cancelled, "order_id", "left_semi"), "product_id")
+
+
+def returns_by_order(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """The same units per order. They are summed before the join, however large an order is."""
+    units = _units_by(pruned(lines, cancelled, "order_id"), "order_id")
+    return units.join(cancelled, "order_id", "left_semi")
 
 
 def restock(inventory: DataFrame, returns: DataFrame) -> DataFrame:
