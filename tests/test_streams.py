@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     CANCELLED,
+    CODES,
     DELIVERED,
     PENDING,
     SHIPPED,
@@ -15,13 +16,16 @@ from tests.support import (
     assert_matches_sql,
     at,
     change,
+    frame,
     published,
     request,
     rows_of,
 )
 from tillworks import Store
+from tillworks.plans.reviews.admission import admit_reviews
 from tillworks.plans.stock.restock import cancel_restock
 from tillworks.sources.files import Location
+from tillworks.sources.schemas import SCHEMAS
 from tillworks.streaming.reviews import stream_admit_reviews
 from tillworks.streaming.runner import LAST_BATCH, Pace
 from tillworks.streaming.sales import stream_daily_category_sales
@@ -148,6 +152,19 @@ def test_repeats_in_later_batches_are_published_once(spark, shop_with, tmp_path)
     assert rows_of(rejected.select("request_id", "reason")) == [(1, "not_found")]
 
 
+@pytest.mark.parametrize("job", [admit_reviews, stream_admit_reviews])
+def test_copies_in_different_partition_folders_count_once(spark, tmp_path, target, job):
+    review = (1, 1, 10, 5, "fine", at("2025-01-02"))
+    add_file(tmp_path, "lookup_codes", CODES)
+    add_file(tmp_path, "customer_orders", [(1, 1, at("2025-01-01"), DELIVERED)])
+    add_file(tmp_path, "order_items", [(1, 1, 10, 1)])
+    delivery = frame(spark, [review], SCHEMAS["review_submissions"].toDDL())
+    for day in ("2025-01-02", "2025-01-03"):
+        delivery.write.parquet(f"{tmp_path}/review_submissions.parquet/arrived_on={day}")
+    job(spark, str(tmp_path), target)
+    assert published(spark, target, "reviews") == [review]
+
+
 def test_a_feed_without_files_gives_the_stored_state(spark, tmp_path, target):
     add_file(tmp_path, "suppliers", [(1, "Firm")])
     Path(tmp_path, "service_requests.parquet").mkdir()

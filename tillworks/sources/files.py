@@ -38,6 +38,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -48,7 +48,8 @@ class Table(NamedTuple):
     parts: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*self.parts)
+        """The declared columns only. Others from partition folders would tell copies apart."""
+        return spark.read.schema(self.schema).parquet(*self.parts).select(*self.schema.names)
 
     def separate_files(self, spark: SparkSession) -> list[str]:
         """The table's files; none if they lie in partition folders, whose names hold values."""

@@ -44,9 +44,8 @@ def stream_admit_reviews(
 
     def apply(release: Draft, submissions: DataFrame) -> None:
         deliveries = _deliveries_to(submissions.select("customer_id").distinct(), shop)
-        if REVIEWS in release:
-            decided = union_all([release[REVIEWS], release[REJECTED_REVIEWS]])
-            submissions = not_yet_in(submissions, decided)
+        if decided := [release[name] for name in (REVIEWS, REJECTED_REVIEWS) if name in release]:
+            submissions = not_yet_in(submissions, union_all(decided))
         vetted = materialize(vet_submissions(submissions, deliveries).drop("copies"), "vetted")
         admitted, rejected = split(vetted)
         append(release, REVIEWS, admitted)

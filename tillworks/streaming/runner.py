@@ -1,6 +1,6 @@
 """Reading a feed as a stream, and publishing each of its batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from posixpath import basename, dirname
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import union_all
 from tillworks.session import task_count
+from tillworks.sources.files import Location
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Release, Store, Table
@@ -62,11 +63,7 @@ class Follower:
         if self._pace.files_per_batch:
             limit = {"maxFilesPerTrigger": self._pace.files_per_batch}
         reader = self._spark.readStream.schema(table.schema).options(**limit)
-        # The file source accepts a folder or a pattern, and a pattern can also name single files.
-        return union_all(
-            reader.parquet(folder + "/{" + ",".join(map(basename, parts)) + "}")
-            for folder, parts in groupby(sorted(table.parts), dirname)
-        )
+        return union_all(map(reader.parquet, self._stream_paths(table))).select(*table.schema.names)
 
     def follow(self, stream: DataFrame, apply: Apply) -> Release:
         """Run a stream in update mode, publishing what ``apply`` makes of each batch as a release.
@@ -96,6 +93,14 @@ class Follower:
             self._publish(apply, Table(stream.schema).read(self._spark), NO_BATCH)
         return self._store.current()
 
+    def _stream_paths(self, table: Table) -> Iterator[str]:
+        """The file source takes folders and patterns, so single files are named by a pattern."""
+        for parent, (first, *others) in groupby(sorted(table.parts), dirname):
+            if not others and Location(self._spark, first).is_folder():
+                yield first
+            else:
+                yield parent + "/{" + ",".join(map(basename, [first, *others])) + "}"
+
     def _publish(self, apply: Apply, rows: DataFrame, batch_id: int) -> None:
         with self._store.publish(after=self._newest) as release:
             apply(release, rows)
