@@ -34,7 +34,7 @@ from tillworks.plans.integrity.values import (
     check_review_ratings,
 )
 from tillworks.plans.orders.deletion import delete_delivered_orders
-from tillworks.plans.orders.duplicates import cancel_duplicate_orders
+from tillworks.plans.orders.duplicates import cancel_duplicate_orders, duplicate_orders
 from tillworks.plans.orders.summary import refresh_order_summary
 from tillworks.plans.reviews.admission import admit_reviews
 from tillworks.plans.stock.restock import cancel_restock
@@ -162,6 +162,15 @@ def test_only_long_closed_accounts_without_open_orders_are_erased(spark, shop_wi
     assert published(spark, folder, "customer_orders") == orders
 
 
+@pytest.mark.parametrize(("max_gap", "found"), [(0, [(3, 2)]), (600, [(2, 1), (3, 2)])])
+def test_a_duplicate_follows_within_the_gap_to_the_microsecond(spark, shop_with, max_gap, found):
+    times = ["10:09:59", "10:19:59", "10:19:59", "10:29:59.000001"]
+    orders = [(n, 1, at(f"2025-01-01T{time}"), PENDING) for n, time in enumerate(times, 1)]
+    source = shop_with(customer_orders=orders, order_items=[(n, 1, 10, 2) for n in range(1, 5)])
+    duplicates = duplicate_orders(spark, source, max_gap)
+    assert rows_of(duplicates.select("order_id", "previous_order_id")) == found
+
+
 def test_a_duplicate_order_is_cancelled_and_restocked_once(spark, shop_with):
     statuses = {1: (1, PENDING), 2: (1, PENDING), 3: (2, CANCELLED), 4: (2, PENDING)}
     statuses |= {5: (3, PENDING), 6: (3, PENDING)}

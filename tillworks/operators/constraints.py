@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.sources.scratch import materialize
+
 
 class Split(NamedTuple):
     """Every input row is in exactly one half. Rejected rows have an extra ``reason`` column."""
@@ -72,9 +74,13 @@ def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> Da
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-null keys that several rows hold, with ``row_count`` and ``distinct_rows``."""
-    versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
-    keys = versions.groupBy(*key).agg(
+    """The non-null keys that several rows hold, with ``row_count`` and ``distinct_rows``.
+
+    Keys are counted alone first, so whole rows are compared only for the few that repeat.
+    """
+    counts = rows.dropna(subset=list(key)).groupBy(*key).count()
+    repeated = materialize(counts.where(F.col("count") > 1), "repeated_keys")
+    versions = rows.join(repeated, list(key), "left_semi").groupBy(*rows.columns).count()
+    return versions.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
     )
-    return keys.where(F.col("row_count") > 1)

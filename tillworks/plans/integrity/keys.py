@@ -1,12 +1,14 @@
 """Checks on unique keys and foreign keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import missing_parents, repeated_keys
 from tillworks.operators.joins import union_all
+from tillworks.session import run_together
 from tillworks.sources.schemas import FOREIGN_KEYS, id_column
 from tillworks.sources.shop import Shop
 
@@ -46,13 +48,14 @@ def check_unique_keys(
     if any(len(key) not in (1, 2) for key in keys.values()):
         raise ValueError("a key has one or two columns")
     shop = Shop(spark, source)
+    checks = [partial(repeated_keys, shop[table], key) for table, key in keys.items()]
     return union_all(
-        repeated_keys(shop[table], key).select(
+        repeated.select(
             F.lit(table).alias("table_name"),
             F.col(key[0]).cast("bigint").alias("key_1"),
             (F.col(key[1]) if len(key) == 2 else F.lit(0)).cast("bigint").alias("key_2"),
             "row_count",
             "distinct_rows",
         )
-        for table, key in keys.items()
+        for (table, key), repeated in zip(keys.items(), run_together(spark, *checks), strict=True)
     )

@@ -1,9 +1,11 @@
 """Finding and cancelling orders that were sent twice."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import seconds_between
+from tillworks.functions.dates import seconds_between, time_slot
 from tillworks.functions.money import or_zero
 from tillworks.operators.constraints import first_true
 from tillworks.operators.ordered import OrderedRows, nearest
@@ -28,9 +30,21 @@ def _content_digests(lines: DataFrame) -> DataFrame:
     )
 
 
+def _close_together(orders: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The orders that have another of their customer in the same or an adjacent slot of time."""
+    length = timedelta(seconds=max(max_gap_seconds, 1))
+    slot, spot = time_slot("order_ts", length), ["customer_id", "slot"]
+    reaching = orders.withColumn("slot", F.explode(F.array(slot, slot + F.lit(length))))
+    shared = reaching.groupBy(*spot).count().where(F.col("count") > 1)
+    close = reaching.join(materialize(shared, "shared_slots"), spot, "left_semi")
+    return materialize(close.drop("slot").distinct(), "close_orders")
+
+
 def _duplicates(shop: Shop, max_gap_seconds: int) -> DataFrame:
     orders = shop["customer_orders"].select("order_id", "customer_id", "order_ts").dropna()
-    digested = orders.join(_content_digests(shop["order_items"]), "order_id")
+    close = _close_together(orders, max_gap_seconds)
+    lines = shop["order_items"].join(close, "order_id", "left_semi")
+    digested = close.join(_content_digests(lines), "order_id")
     alike = OrderedRows.of(
         materialize(digested, "digests"), ["customer_id", *DIGEST], ["order_ts", "order_id"]
     ).before(previous_order_id=nearest(F.col("order_id")), previous_ts=nearest(F.col("order_ts")))
