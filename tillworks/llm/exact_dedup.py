@@ -7,9 +7,9 @@ table then groups the bucket. Hashes only find candidates: equality is decided o
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,17 +55,23 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
             yield _group(bucket)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in grace_groups(batches, bucket_bytes, spill_folder):
-            yield groups.drop_columns("content")
-
-    narrow = "doc_id long, digest binary, group_size long"
+        """Pass the members on, and give one row for each content that several documents have."""
+        with GraceTable(bucket_bytes, spill_folder) as table:
+            for batch in batches:
+                yield batch.drop_columns("content").filter(batch["content"].is_null())
+                table.add(batch.drop_null())
+            for groups in table.groups():
+                yield groups.drop_columns("content").filter(groups["group_size"].to_numpy() > 1)
+
+    narrow, is_member = "doc_id long, digest binary, group_size long", F.isnull("group_size")
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-    combined = materialize(texts.mapInArrow(combine, f"{narrow}, content binary"), "records")
-    is_member = F.col("group_size").isNull()
-    buckets = combined.where(~is_member).repartition(task_count(spark), "digest")
-    groups = buckets.mapInArrow(resolve, narrow).withColumnRenamed("doc_id", "keep_id")
-    copied = materialize(groups.where(F.col("group_size") > 1), "groups")
-    members = combined.where(is_member).select("doc_id", "digest")
+    # Members are dealt by their own id, so that those of a large group spread over all tasks.
+    buckets = texts.mapInArrow(combine, f"{narrow}, content binary").repartition(
+        task_count(spark), "digest", F.when(is_member, F.col("doc_id"))
+    )
+    resolved = materialize(buckets.mapInArrow(resolve, narrow), "groups")
+    members = resolved.where(is_member).drop("group_size")
+    copied = resolved.where(~is_member).withColumnRenamed("doc_id", "keep_id")
     keep_id = F.coalesce("keep_id", "doc_id")
     return lookup_join(members, copied, ["digest"], key_count=copied.count()).select(
         "doc_id",
@@ -130,39 +136,54 @@ def _group(bucket: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch([ids, records["digest"], sizes, contents], schema=RECORD).filter(sizes > 0)
 
 
-def grace_groups(
-    records: Iterable[pa.RecordBatch], bucket_bytes: int, spill_folder: str, depth: int = 1
-) -> Iterator[pa.RecordBatch]:
-    """One record per distinct content, spilling below ``spill_folder`` if they do not all fit."""
-    records, held = iter(records), []
-    while more := _take(records, bucket_bytes // 2):
-        held = [_group(held + more)]
-        if held[0].nbytes > bucket_bytes and len(held[0]) > 1:
-            break
-    else:
-        yield from held
-        return
-
-    # Each attempt has a folder of its own, so a retried task meets nothing of an earlier one.
-    files, folder = task_file_system(f"{spill_folder}/{uuid.uuid4().hex}")
-    files.create_dir(folder)
-    paths = [f"{folder}/{number}.arrow" for number in range(SPILL_FILES)]
-    try:
-        with ExitStack() as stack:
-            sinks = [stack.enter_context(files.open_output_stream(path, "zstd")) for path in paths]
-            writers = [stack.enter_context(pa.ipc.new_stream(sink, RECORD)) for sink in sinks]
-            more.clear()
-            _deal(chain([held.pop()], records), writers, depth)
-        for path in paths:
-            with files.open_input_stream(path, "zstd") as spilled:
-                bucket = pa.ipc.open_stream(spilled)
-                yield from grace_groups(bucket, bucket_bytes, spill_folder, depth + 1)
-    finally:
-        files.delete_dir(folder)
-
-
-def _deal(records: Iterable[pa.RecordBatch], writers: list, seed: int) -> None:
-    for batch in records:
-        parts = _hashes(batch, seed) % len(writers)
+class GraceTable(ExitStack):
+    """Groups any number of records in bounded memory. Leaving it removes its spill files."""
+
+    def __init__(self, bucket_bytes: int, spill_folder: str, depth: int = 1):
+        super().__init__()
+        self.bucket_bytes, self.spill_folder, self.depth = bucket_bytes, spill_folder, depth
+        self._held, self._unmerged_bytes = [], 0
+        self._writers, self._readers = [], []
+
+    def add(self, records: pa.RecordBatch) -> None:
+        if self._writers:
+            self._spill(records)
+            return
+        self._held.append(records)
+        self._unmerged_bytes += records.nbytes
+        if 2 * self._unmerged_bytes > self.bucket_bytes:
+            # Merging first ends the recursion even where most records are copies of one.
+            self._held, self._unmerged_bytes = [_group(self._held)], 0
+            if self._held[0].nbytes > self.bucket_bytes and len(self._held[0]) > 1:
+                self._open_spill_files()
+                self._spill(self._held.pop())
+
+    def groups(self) -> Iterator[pa.RecordBatch]:
+        """One record for each distinct content that was added."""
+        if self._held:
+            yield _group(self._held)
+        for writer, sink in self._writers:
+            writer.close()
+            sink.close()
+        for open_file in self._readers:
+            inner = GraceTable(self.bucket_bytes, self.spill_folder, self.depth + 1)
+            with inner, open_file() as spilled:
+                for records in pa.ipc.open_stream(spilled):
+                    inner.add(records)
+                yield from inner.groups()
+
+    def _open_spill_files(self) -> None:
+        # A folder of its own keeps a retried task from meeting the files of an earlier attempt.
+        files, folder = task_file_system(f"{self.spill_folder}/{uuid.uuid4().hex}")
+        files.create_dir(folder)
+        self.callback(files.delete_dir, folder)
+        for number in range(SPILL_FILES):
+            path = f"{folder}/{number}.arrow.zst"
+            sink = self.enter_context(files.open_output_stream(path))
+            self._writers.append((pa.ipc.new_stream(sink, RECORD), sink))
+            self._readers.append(partial(files.open_input_stream, path))
+
+    def _spill(self, records: pa.RecordBatch) -> None:
+        parts = _hashes(records, self.depth) % SPILL_FILES
         for part in np.unique(parts):
-            writers[part].write_batch(batch.filter(parts == part))
+            self._writers[part][0].write_batch(records.filter(parts == part))

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import block_slices
+from tillworks.operators.joins import lookup_join
 from tillworks.session import apply_runtime_settings
+from tillworks.sources.scratch import materialize
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def valid_text(column: str) -> Column:
@@ -62,3 +66,21 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents without those whose decision (doc_id, kept) is to go, one row for each id."""
+    dropped = materialize(decisions.where(~F.col("kept")).select("doc_id"), "dropped")
+    remaining = lookup_join(identified(docs), dropped, ["doc_id"], "left_anti", dropped.count())
+    return remaining.to(docs.schema)
+
+
+def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but the shuffle files go at once, not at the next garbage collection."""
+    settings = rows.sparkSession.conf
+    chosen = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows.select("*"), label)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, chosen)

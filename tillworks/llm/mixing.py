@@ -85,7 +85,7 @@ def pfair_mix(
     """
     if min(block_size, max_epochs) < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("block_size and max_epochs must be positive, and no weight negative")
-    docs = identified(docs.drop(*RESULTS))
+    docs = identified(docs.drop(*RESULTS), content="source")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     sizes = dict(docs.groupBy(source).count().take(max_period + 1))
     if len(sizes) > max_period:
