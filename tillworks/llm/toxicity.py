@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import lists, offsets_of, owners, run_starts, structs, text_blocks
+from tillworks.llm.arrays import lists, mix, offsets_of, owners, run_starts, structs, text_blocks
 from tillworks.llm.frames import valid_text, with_fields
 from tillworks.llm.words import SPACE, Words, hash_spans, plain_words
 from tillworks.operators.joins import lookup_join, spread
 from tillworks.sources.scratch import materialize
 
 THRESHOLD = 0.7
-STEM_BYTES = (4, 5, 6, 7, 8)
+STEM_BYTES = (10, 9, 8, 7, 6, 5, 4)
+# A feature's lowest bits say how general it is: 0 for a word, and more the shorter a stem is.
+GENERALITY_BITS = 3
 FIELDS = (
     "score double, predicted int, n_sentences int, "
     "offending array<struct<start: int, end: int, score: double>>"
@@ -34,8 +36,8 @@ class Training(NamedTuple):
 
     max_examples: int = 50_000  # labelled documents to learn from, chosen by a hash of their id
     max_features: int = 5_000  # the words and stems that tell most about the label
-    min_evidence: float = 8.0  # log-likelihood ratio that a feature must reach to be one of them
-    penalty: float = 0.25  # L1 cost of a unit of weight, in nats
+    min_evidence: float = 5.0  # log-likelihood ratio that a feature must reach to be one of them
+    penalty: float = 0.03  # L1 cost of a unit of weight, in nats
     steps: int = 400
     step_size: float = 0.2
 
@@ -59,10 +61,11 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     example[rows] = np.arange(len(rows))
     starts, lengths = words.starts[example], (words.ends - words.starts)[example]
     table = np.zeros((len(distinct), 1 + len(STEM_BYTES)), np.uint64)
-    table[:, 0] = distinct
+    table[:, 0] = distinct << GENERALITY_BITS
     for column, size in enumerate(STEM_BYTES, start=1):
         long = np.flatnonzero(lengths >= size)
-        table[long, column] = ~hash_spans(words.folded, starts[long], np.full(len(long), size))
+        stems = hash_spans(words.folded, starts[long], np.full(len(long), size))
+        table[long, column] = stems << GENERALITY_BITS | column
     return table.view(np.int64), rows
 
 
@@ -218,6 +221,12 @@ def _fit(bags: pa.Table, features: np.ndarray, settings: Training) -> ToxicityMo
     sentence, bag = np.cumsum(opens_sentence) - 1, bag[opens_sentence]
     # Sentences without any feature all have the same score, so they are only counted.
     featureless = sizes - np.bincount(bag, minlength=len(toxic))
+    # Of features that always occur together, the labels vouch only for the most specific.
+    places = np.zeros(len(features), np.uint64)
+    np.add.at(places, feature, mix(sentence.astype(np.uint64) + 1))
+    order = np.lexsort((features % (1 << GENERALITY_BITS), places))
+    is_used = np.zeros(len(features), bool)
+    is_used[order[run_starts(places[order])]] = True
 
     def sigmoid(odds: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -odds))
@@ -239,6 +248,6 @@ def _fit(bags: pa.Table, features: np.ndarray, settings: Training) -> ToxicityMo
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= settings.step_size * direction
-        values[2:] = values[2:].clip(0)
+        values[2:] = values[2:].clip(0) * is_used
     used = values[2:] > 0
     return ToxicityModel(features[used], values[2:][used], float(values[0]), float(values[1]))
