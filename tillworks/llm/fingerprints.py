@@ -52,12 +52,12 @@ class Syncmers:
         return by_blocks(self._matches, MATCH, F.col(fingerprint), F.col(other))
 
     def inner_hashes(self, points: np.ndarray) -> np.ndarray:
-        """The hash of the s-mer that starts at each position; its high half orders the s-mers."""
+        """The 32-bit hash of the s-mer that starts at each position, which also orders s-mers."""
         count = len(points) - self.s + 1
-        hashes = np.zeros(count, np.uint64)
+        hashes = np.zeros(count, np.uint32)
         for place in range(self.s):
             hashes += points[place : place + count]
-            hashes *= GOLDEN
+            hashes *= np.uint32(GOLDEN >> 32)
         return hashes
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
@@ -65,11 +65,11 @@ class Syncmers:
         filled = [text and text.ljust(self.k, "\ud800") for text in texts.to_pylist()]
         offsets = offsets_of(np.array([len(text) for text in filled]))
         encoded = "".join([*filled, " " * self.k]).encode("utf-32-le", "surrogatepass")
-        inner = self.inner_hashes(np.frombuffer(encoded, np.uint32).astype(np.uint64))
+        inner = self.inner_hashes(np.frombuffer(encoded, np.uint32))
 
-        reach, order = self.k - self.s, (inner >> 32).astype(np.uint32)
-        least = _sliding_minimum(order, reach + 1)
-        is_anchor = (least == order[:-reach]) | (least == order[reach:])
+        reach = self.k - self.s
+        least = _sliding_minimum(inner, reach + 1)
+        is_anchor = (least == inner[:-reach]) | (least == inner[reach:])
         has_text = np.diff(offsets) > 0
         is_anchor[offsets[:-1][has_text]] = is_anchor[offsets[1:][has_text] - self.k] = True
         is_anchor[offsets[1:][has_text, None] - np.arange(1, self.k)] = False
@@ -80,8 +80,8 @@ class Syncmers:
             hashes = mix(hashes + inner[places + place])
         firsts, gaps = np.searchsorted(places, offsets), np.diff(places, prepend=0)
         gaps[firsts[:-1][has_text]] = 0
-        packed = (hashes << 8 | gaps.astype(np.uint64)).astype("<u8").view(np.uint8)
-        encoded = base64.b64encode(packed.reshape(-1, 8)[:, :ANCHOR_BYTES].tobytes())
+        packed = (hashes << 8 | gaps.astype(np.uint64)).astype("<u8")
+        encoded = base64.b64encode(packed.view("V8").astype(f"V{ANCHOR_BYTES}").tobytes())
         return binaries(encoded, firsts * (ANCHOR_BYTES * 4 // 3)).cast(pa.string())
 
     def _matches(self, fingerprints: pa.Array, others: pa.Array) -> pa.Array:
