@@ -45,6 +45,8 @@ at = datetime.fromisoformat
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -70,10 +72,9 @@ def write_shop(folder: Path | str, files: int = 1, **tables: list) -> str:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of plain tables."""
     with duckdb.connect() as database:
-        for name in RAW_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
