@@ -17,7 +17,7 @@ LABELS = "doc_id long, toxic int"
 def made_up_document(number: int) -> tuple[str, str | None]:
     """A text, and for every fifth the one sentence in it that offends."""
     rng = random.Random(number)
-    sentences = [" ".join(rng.choices(WORDS, k=8)) for _ in range(rng.randint(1, 30))]
+    sentences = [" ".join([*rng.choices(WORDS, k=8), "né"]) for _ in range(rng.randint(1, 30))]
     offence = f"{rng.choice(WORDS)} {rng.choice(INSULTS)} né" if number % 5 == 0 else None
     if offence:
         sentences.insert(rng.randint(0, len(sentences)), offence)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import lists, mix, offsets_of, owners, run_starts, structs, text_blocks
+from tillworks.llm.arrays import lists, offsets_of, owners, run_starts, structs, text_blocks
 from tillworks.llm.frames import valid_text, with_fields
 from tillworks.llm.words import SPACE, Words, hash_spans, plain_words
 from tillworks.operators.joins import lookup_join, spread
@@ -212,6 +212,20 @@ def _telling_features(examples: DataFrame, settings: Training) -> np.ndarray:
     return np.array([row.feature for row in best.take(settings.max_features)], np.int64)
 
 
+def _is_needed(
+    features: np.ndarray, feature: np.ndarray, sentence: np.ndarray, in_toxic: np.ndarray
+) -> np.ndarray:
+    """Whether each feature is the most reliable one of any sentence; of equals, the most specific.
+
+    The others would only take weight from it: a stem would no longer flag new endings by itself, or
+    would flag harmless words because it happened to occur in one insult only.
+    """
+    toxic, total = (np.bincount(of, minlength=len(features)) for of in (feature[in_toxic], feature))
+    order = np.lexsort((features % (1 << GENERALITY_BITS), -(toxic + 1) / (total + 2)))
+    best = np.minimum.reduceat(np.argsort(order)[feature], np.flatnonzero(run_starts(sentence)))
+    return np.bincount(order[best], minlength=len(features)) > 0
+
+
 def _fit(bags: pa.Table, features: np.ndarray, settings: Training) -> ToxicityModel:
     """Maximise the labels' likelihood under the noisy-or by Adam, with weights of at least 0."""
     toxic, sizes = np.asarray(bags["toxic"], bool), np.asarray(bags["n_sentences"])
@@ -221,12 +235,7 @@ def _fit(bags: pa.Table, features: np.ndarray, settings: Training) -> ToxicityMo
     sentence, bag = np.cumsum(opens_sentence) - 1, bag[opens_sentence]
     # Sentences without any feature all have the same score, so they are only counted.
     featureless = sizes - np.bincount(bag, minlength=len(toxic))
-    # Of features that always occur together, the labels vouch only for the most specific.
-    places = np.zeros(len(features), np.uint64)
-    np.add.at(places, feature, mix(sentence.astype(np.uint64) + 1))
-    order = np.lexsort((features % (1 << GENERALITY_BITS), places))
-    is_used = np.zeros(len(features), bool)
-    is_used[order[run_starts(places[order])]] = True
+    is_used = _is_needed(features, feature, sentence, toxic[bag][sentence])
 
     def sigmoid(odds: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -odds))
@@ -244,7 +253,7 @@ def _fit(bags: pa.Table, features: np.ndarray, settings: Training) -> ToxicityMo
     values = np.concatenate(([-6.0, -6.0], np.zeros(len(features))))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, settings.steps + 1):
-        slope = gradient(values[0], values[1], values[2:])
+        slope = gradient(*values[:2], values[2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= settings.step_size * direction
