@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, long_text, words_of
+from tillworks.llm import suffix_tree
 from tillworks.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 
 SETTINGS = TreeSettings(max_depth=3, min_share=0.002)
@@ -78,15 +79,18 @@ def measures(result) -> list[tuple]:
 
 def test_contexts_of_several_lengths_are_kept_and_others_dropped(tree):
     plain = PlainTree(TRAINING)
-    lengths = Counter(len(node.symbols) for node in tree.nodes.values())
+    lengths = Counter(tree.contexts.depths[tree.contexts.is_kept])
     assert lengths == Counter(map(len, plain.kept))
-    assert set(lengths) == {0, 1, 2, 3} and len(tree.nodes) < plain.tried
+    assert set(lengths) == {0, 1, 2, 3} and lengths.total() < plain.tried
     for context in plain.kept:
         assert math.isclose(sum(plain.p(context, symbol) for symbol in [*plain.counts[()], "unseen"]), 1)
 
 
 @pytest.mark.parametrize("broadcast_entries", [0, 50, 10**6])
-def test_scores_are_those_of_the_plain_model_however_much_is_broadcast(spark, tree, broadcast_entries):
+def test_scores_are_those_of_the_plain_model_however_much_is_broadcast(
+    spark, tree, broadcast_entries, monkeypatch
+):
+    monkeypatch.setattr(suffix_tree, "REQUEST_BYTES_PER_TASK", 500)
     texts, plain = [*map(made_up_text, range(290, 340)), *ODD_TEXTS, "of the unheard of"], PlainTree(TRAINING)
     found = measures(score_texts(documents(spark, texts), tree, broadcast_entries))
     assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]

@@ -1,215 +1,193 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The symbols are words and the end of a text. A node is a context, the words just before a symbol, and
-its parent is that context without its oldest word. The tree grows a level at a time: a context is
-tried if it has at least a set share of all positions, and kept if its next-symbol distribution
-diverges from its parent's. A symbol is scored in the longest kept context that precedes it.
+The symbols are words and the end of a text. A context, the words just before a symbol, is tried if
+it has at least a set share of all positions, and kept if its next-symbol distribution diverges from
+that of the context one word shorter. A symbol is scored in the longest kept context before it.
 
-The share bounds the number of nodes, so the tree's shape is broadcast. The next-symbol counts grow
-with the corpus, are never pruned and stay in a distributed table.
+The share bounds the number of contexts, so the tree's shape goes to every task. The next-symbol
+counts grow with the corpus: they are never pruned, and stay in a table of shards.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.llm.arrays import lists, offsets_of, owners, text_blocks
+from tillworks.llm.arrays import lists, owners, text_blocks
+from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, merge_counts, symbols_of
 from tillworks.llm.frames import identified, materialize_and_release
-from tillworks.llm.words import spaced_words
-from tillworks.operators.joins import union_all
-
-ROOT = 0
-END = 0x454E44 << 40
-PSEUDO_COUNT = 0.5
+from tillworks.llm.packets import PACKETS, pack, unpack
+from tillworks.operators.joins import lookup_join, spread
+from tillworks.session import task_count
+
+TOKENS_PER_SHARD = 2_000_000
+RECORDS_AT_ONCE = 500_000
+# Stored packets are small, since Spark reads several thousand rows of a file at a time.
+STORED_RECORDS = 256
+REQUEST_BYTES_PER_TASK = 32 << 20
 BROADCAST_ENTRIES = 1_000_000
-COMBINED_POSITIONS = 4_000_000
+COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
+REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
+SUMS = "doc_id long, n_tokens long, n_known double, base_score double, score double"
 
 
 class TreeSettings(NamedTuple):
     """The settings of ``train_suffix_tree``."""
 
-    max_depth: int = 3  # words in the longest context
-    min_share: float = 1e-4  # of all positions, so a level has at most 1 / min_share contexts
+    max_depth: int = 4  # words in the longest context
+    min_share: float = 1e-4  # of all positions, so a depth has at most 1 / min_share contexts
     min_count: int = 10  # occurrences without which a context cannot be tested
     min_divergence: float = 0.02  # nats per symbol that a context must gain over its parent
     discount: float = 0.9  # taken off each count and given to the parent's distribution
 
 
-class Node(NamedTuple):
-    parent: int
-    symbols: tuple[int, ...]  # oldest first
-    log_backoff: float = 0.0  # log10 of the weight of the parent's distribution
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """The kept ``nodes`` by number, and a table of the symbols seen after them.
-
-    An entry has a ``key``, the exclusive or of node and symbol, its ``count``, and a ``bonus``: by
-    how much, in log10, the symbol is more likely there than if it had not been seen.
-    """
+    """The tree's shape, and packets of how often each symbol follows each node."""
 
-    nodes: dict[int, Node]
-    entries: DataFrame
-    tokens: int
-    vocabulary: int
+    contexts: Contexts
+    counts: DataFrame
 
     @property
-    def log_unseen(self) -> float:
-        """The log10 probability at the root of a word that was never seen."""
-        return math.log10(PSEUDO_COUNT / (self.tokens + PSEUDO_COUNT * (self.vocabulary + 1)))
+    def tokens(self) -> int:
+        return int(self.contexts.totals[ROOT])
+
 
+def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
+    """Learn a tree from the whole ``text`` of every row, in two passes over them.
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All symbols, after one END that stands for the start of the first text, and their counts."""
-    words = spaced_words(texts)
-    return np.insert(words.hashes().view(np.int64), words.offsets, END), np.diff(words.offsets) + 1
+    The test is the Kullback-Leibler divergence from the parent, estimated with each occurrence left
+    out in turn, since over so many words every plain estimate looks large.
 
+    A null text is empty, which is one end symbol. Repeated rows count as often as they occur, and
+    no rows give a tree that has seen nothing.
+    """
+    if not 0 < settings.discount < 1 or settings.min_count < 2 or settings.min_share <= 0:
+        raise ValueError("discount must be between 0 and 1, min_count above 1, min_share above 0")
+    texts = docs.select("text")
+    tokens, candidates = _candidates(texts, settings)
+    shards = max(task_count(docs.sparkSession), -(-tokens // TOKENS_PER_SHARD))
+    contexts = Contexts.of(candidates, settings.discount, shards)
+    counts = _count_symbols(texts, contexts)
+
+    def by_node(weigh: Callable[..., list[np.ndarray]], *fields: str) -> np.ndarray:
+        def add_up(nodes: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+            numbers, present = pd.factorize(nodes)
+            return [present, *(np.bincount(numbers, weights) for weights in weigh(nodes, *others))]
+
+        schema = ", ".join(["node int", *(f"{field} double" for field in fields)])
+        sums = np.zeros((len(fields), len(contexts.totals)))
+        for node, *values in _by_shard(counts, add_up, schema).groupBy("node").sum(*fields).collect():
+            sums[:, node] = values
+        return sums
+
+    totals, kinds = by_node(lambda nodes, _, seen: [seen, np.ones(len(nodes))], "total", "kinds")
+    contexts = replace(contexts, totals=totals, kinds=kinds)
+    is_tried = totals >= max(settings.min_count, settings.min_share * tokens)
+
+    def gains(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
+        at, weights = np.flatnonzero(is_tried[nodes] & (nodes != ROOT)), np.zeros(len(nodes))
+        rows = contexts.probabilities(Lookup(nodes ^ symbols, seen), nodes[at], symbols[at], True)
+        depth, entry = contexts.depths[nodes[at]], np.arange(len(at))
+        weights[at] = seen[at] * np.log(rows[depth, entry] / rows[depth - 1, entry])
+        return [weights]
+
+    (gain,) = by_node(gains, "gain")
+    return SuffixTree(contexts.pruned(is_tried & (gain >= settings.min_divergence * totals)), counts)
+
+
+def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[int, list[tuple]]:
+    """The number of symbols, and at most 2 / min_share contexts per depth, with all frequent ones.
+
+    A block reports the contexts that have half the share in it. What goes unreported is less than
+    half the share of the corpus, so the reports of a frequent context add up to the other half.
+    """
+    share = settings.min_share / 2
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            symbols = symbols_of(block["text"])[0]
+            places, numbers = np.arange(1, len(symbols)), np.zeros(len(symbols) - 1, np.int64)
+            for depth in range(settings.max_depth + 1):
+                counts = np.bincount(numbers)
+                is_frequent, example = counts >= share * (len(symbols) - 1), np.zeros_like(counts)
+                example[numbers] = places
+                found = symbols[example[is_frequent, None] - np.arange(depth, 0, -1)]
+                found = lists(found.ravel(), np.arange(len(found) + 1) * depth)
+                yield pa.record_batch([found, counts[is_frequent]], ["context", "count"])
+                # No context reaches back beyond the start of its text.
+                grows = is_frequent[numbers] & ((symbols[places - depth] != END) | (depth == 0))
+                places = places[grows]
+                numbers = pd.factorize(numbers[grows] ^ symbols[places - depth - 1])[0]
+
+    reports = texts.mapInArrow(report, "context array<long>, count long")
+    sums = reports.groupBy("context").agg(F.sum("count").alias("count"))
+    sums = materialize_and_release(sums, "reports")
+    tokens = sums.agg(F.zeroifnull(F.max("count"))).first()[0]
+    frequent = sums.where((F.col("count") >= share * tokens) & (F.size("context") > 0))
+    return tokens, [tuple(row.context) for row in frequent.collect()]
+
+
+def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """Count every symbol after every context, first within each task and then within shards."""
+
+    def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        return merge_counts(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def dealt(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        nodes, symbols, seen = merged(parts)
+        return pack(contexts.shard_of(nodes, symbols), COUNT, nodes, symbols, seen)
 
-def _edges(nodes: dict[int, Node]) -> pd.Series:
-    """Each node's number by the exclusive or of its parent and its oldest symbol."""
-    edges = {node.parent ^ node.symbols[0]: number for number, node in nodes.items() if number}
-    return pd.Series(list(edges.values()), np.array(list(edges), np.int64), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for block in text_blocks(batches):
+            symbols = symbols_of(block["text"])[0]
+            parts += [merge_counts(nodes, symbols[at]) for at, nodes in contexts.walk(symbols)]
+            if sum(len(part[0]) for part in parts) > RECORDS_AT_ONCE:
+                yield dealt(parts)
+                parts = []
+        if parts:
+            yield dealt(parts)
 
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts = [merged([*parts, unpack(batch, COUNT)])]
+        packets = pack(np.arange(len(parts[0][0])) // STORED_RECORDS, COUNT, *parts[0])
+        yield packets.set_column(0, "shard", pa.repeat(key[0], len(packets)))
 
-def _states(symbols: np.ndarray, edges: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 0, the positions that follow a context that long, and its node."""
-    places, depth = np.arange(1, len(symbols)), 0
-    nodes = np.full(len(places), ROOT)
-    while len(places):
-        yield places, nodes
-        depth += 1
-        edge = edges.index.get_indexer(nodes ^ symbols[places - depth])
-        places, nodes = places[edge >= 0], edges.to_numpy()[edge[edge >= 0]]
+    shards = spread(texts.mapInArrow(count, PACKETS), "shard").groupBy("shard")
+    return materialize_and_release(shards.applyInArrow(total, PACKETS), "counts")
 
 
-def _count_level(texts: DataFrame, nodes: dict[int, Node], depth: int) -> DataFrame:
-    """How often each ``symbol`` follows each ``node`` of this depth, combined within tasks first."""
-    edges, names = _edges(nodes), ["node", "symbol", "count"]
+def _by_shard(counts: DataFrame, compute: Callable[..., list], schema: str) -> DataFrame:
+    """The columns that ``compute`` makes of each shard's nodes, symbols and counts."""
+    names = StructType.fromDDL(schema).names
 
-    def combined(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        node, symbol = np.concatenate(pairs, axis=1)
-        pairs.clear()
-        numbers, keys = pd.factorize(node ^ symbol)
-        own_node = np.empty(len(keys), np.int64)
-        own_node[numbers] = node
-        return pa.record_batch([own_node, keys ^ own_node, np.bincount(numbers)], names)
+    def apply(packets: pa.Table) -> pa.Table:
+        return pa.table(compute(*unpack(packets, COUNT)), names)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = []
-        for block in text_blocks(batches):
-            symbols = _symbols(block["text"])[0]
-            for places, own_nodes in list(_states(symbols, edges))[depth:]:
-                pairs.append(np.array([own_nodes, symbols[places]]))
-            if sum(part.shape[1] for part in pairs) > COMBINED_POSITIONS:
-                yield combined(pairs)
-        if pairs:
-            yield combined(pairs)
-
-    partial = texts.mapInArrow(count, "node long, symbol long, count long")
-    counts = partial.groupBy("node", "symbol").agg(F.sum("count").alias("count"))
-    return materialize_and_release(counts, "counts")
-
-
-def _extensions(counts: DataFrame, nodes: dict[int, Node], min_count: float) -> dict[int, Node]:
-    """The frequent pairs of a context and its next symbol, as the contexts of the next level."""
-    numbers = {node.symbols: number for number, node in nodes.items()}
-    # END opens the context at the start of a text, and no context reaches back beyond that.
-    usable = (F.col("symbol") != END) | (F.col("node") == ROOT)
-    frequent = counts.where(usable & (F.col("count") >= min_count)).collect()
-    contexts = sorted((*nodes[row.node].symbols, row.symbol) for row in frequent)
-    numbered = enumerate(contexts, len(nodes))
-    return {number: Node(numbers[symbols[1:]], symbols) for number, symbols in numbered}
-
-
-def _smoothed(counts: DataFrame, totals: DataFrame, parents: DataFrame, discount: float) -> DataFrame:
-    """Interpolate discounted counts with the parent's ``p``.
-
-    ``left_out`` is the probability of an occurrence as estimated from all the others.
-    """
-    lower = parents.select("node", "symbol", "p", "left_out")
-    lower = lower.toDF("parent", "symbol", "parent_p", "parent_left_out")
-    joined = counts.join(F.broadcast(totals), "node").join(lower, ["parent", "symbol"])
-    count, total, kinds = F.col("count"), F.col("total"), F.col("kinds")
-    inherited = discount * kinds / total * F.col("parent_p")
-    p = (count - discount) / total + inherited
-    other_kinds = kinds - (count == 1).cast("long")
-    own = F.greatest(count - 1 - discount, F.lit(0))
-    left_out = (own + discount * other_kinds * F.col("parent_left_out")) / (total - 1)
-    level = joined.select(
-        *counts.columns,
-        p.alias("p"),
-        left_out.cast("float").alias("left_out"),
-        F.log10(p / inherited).alias("bonus"),
-        (count / total * F.log(left_out / F.col("parent_left_out"))).cast("float").alias("gain"),
-    )
-    return materialize_and_release(level, "level")
+    return counts.groupBy("shard").applyInArrow(apply, schema)
 
 
-def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn a tree from the whole ``text`` of every row, with one pass over them for each level.
+def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]:
+    """The keys and measures of each shard's most frequent entries, ``limit`` in all at most."""
+    contexts = tree.contexts
 
-    The root adds half a count to every word and to one class for unseen words; deeper nodes use
-    absolute discounting. The test is the Kullback-Leibler divergence from the parent, estimated with
-    each occurrence left out in turn, since over so many words every plain estimate looks large.
+    def most_frequent(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> list:
+        kept, keys = np.flatnonzero(contexts.is_kept[nodes]), nodes ^ symbols
+        top = kept[np.argsort(-seen[kept])[: limit // contexts.shards]]
+        return [keys[top], *contexts.measures(Lookup(keys, seen), nodes[top], symbols[top])]
 
-    A null text is empty, which is one end symbol. Repeated rows count as often as they occur, and
-    no rows give a tree that has seen nothing.
-    """
-    if not 0 < settings.discount < 1 or settings.min_count < 2 or settings.min_share <= 0:
-        raise ValueError("discount must be between 0 and 1, min_count above 1, min_share above 0")
-    texts, nodes, kept = docs.select("text"), {ROOT: Node(ROOT, ())}, {ROOT}
-    counts, count = _count_level(texts, nodes, 0), F.col("count")
-    tokens, vocabulary = counts.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
-    mass = tokens + PSEUDO_COUNT * (vocabulary + 1)
-    root = {
-        "p": (count + PSEUDO_COUNT) / mass,
-        "left_out": (count - 1 + PSEUDO_COUNT) / (mass - 1),
-        "bonus": F.log10(count / PSEUDO_COUNT + 1),
-    }
-    levels = [counts.withColumns(root)]
-
-    for depth in range(1, settings.max_depth + 1):
-        tried = _extensions(counts, nodes, max(settings.min_count, settings.min_share * tokens))
-        if not tried:
-            break
-        counts = _count_level(texts, nodes | tried, depth)
-        totals = counts.groupBy("node").agg(F.sum(count).alias("total"), F.count("*").alias("kinds"))
-        totals = totals.toArrow()
-        for number, total, kinds in zip(*totals.to_pydict().values(), strict=True):
-            backoff = settings.discount * kinds / total
-            nodes[number] = tried[number]._replace(log_backoff=math.log10(backoff))
-        parents = [nodes[number].parent for number in totals["node"].to_pylist()]
-        totals = docs.sparkSession.createDataFrame(totals.append_column("parent", [parents]))
-        levels.append(_smoothed(counts, totals, levels[-1], settings.discount))
-
-        divergences = levels[-1].groupBy("node").sum("gain").collect()
-        for number in (number for number, gain in divergences if gain >= settings.min_divergence):
-            # A context that gains nothing itself stays if it leads to one that does.
-            while number not in kept:
-                kept.add(number)
-                number = nodes[number].parent
-
-    kept_nodes = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"node": sorted(kept)})))
-    key = F.col("node").bitwiseXOR(F.col("symbol")).alias("key")
-    entries = union_all(levels).join(kept_nodes, "node").select(key, "node", "count", "bonus")
-    return SuffixTree({number: nodes[number] for number in kept}, entries, tokens, vocabulary)
-
-
-def _is_common(entries: DataFrame, limit: int) -> Column:
-    """A condition that holds for the entries with the highest counts, ``limit`` of them at most."""
-    magnitude = F.floor(4 * F.log2("count"))
-    for own_magnitude, size in sorted(entries.groupBy(magnitude).count().collect(), reverse=True):
-        if (limit := limit - size) < 0:
-            return magnitude > own_magnitude
-    return F.lit(True)
+    schema = "key long, known double, base_score double, score double"
+    keys, *measures = _by_shard(tree.counts, most_frequent, schema).toArrow().columns
+    return pd.Index(keys.to_numpy()), np.array([measure.to_numpy() for measure in measures])
 
 
 def score_texts(
@@ -219,57 +197,60 @@ def score_texts(
 
     Also returns ``n_tokens`` with the end, how many of them were seen in training (``n_known``),
     ``base_score`` under the root alone, and the ``perplexity``. The most frequent entries, at most
-    ``broadcast_entries``, are looked up in the tasks, which takes all hot words out of the shuffle.
-    The others are found by a join, so that number changes the plan and never a score.
+    ``broadcast_entries``, are looked up in the tasks, which keeps hot words out of the shuffle. The
+    other symbols are sent to their shards, so that number changes the plan and never a score.
 
     A null text is empty. Rows without an id are left out, rows that share an id are one document
     (see ``identified``), other columns are ignored, and no rows give no rows.
     """
-    is_common = _is_common(tree.entries, broadcast_entries)
-    common = tree.entries.where(is_common).select("key", "bonus").toArrow()
-    log_backoffs = np.zeros(max(tree.nodes) + 1)
-    log_backoffs[list(tree.nodes)] = [node.log_backoff for node in tree.nodes.values()]
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (_edges(tree.nodes), pd.Index(common["key"].to_numpy()), np.append(common["bonus"], 0.0))
-    )
+    contexts, names = tree.contexts, StructType.fromDDL(SUMS).names
+    common = docs.sparkSession.sparkContext.broadcast(_common_entries(tree, broadcast_entries))
+
+    def summed(doc_ids: np.ndarray, measures: np.ndarray) -> pa.Table:
+        numbers, distinct = pd.factorize(doc_ids)
+        sums = [np.bincount(numbers, measure).astype(float) for measure in measures]
+        return pa.table([distinct, np.bincount(numbers), *sums], names)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum what is known here, at the root and below it, and list the keys that are not."""
-        edges, common_keys, bonuses = shared.value
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of sums for the symbols that are known here, and packets of requests for the rest."""
+        common_keys, measures = common.value
         for block in text_blocks(batches):
-            symbols, lengths = _symbols(block["text"])
-            places, nodes = map(np.concatenate, zip(*_states(symbols, edges), strict=True))
-            keys, doc = nodes ^ symbols[places], owners(lengths)[places - 1]
-            entry, cell = common_keys.get_indexer(keys), 2 * doc + (nodes != ROOT)
-            sums = np.bincount(cell, bonuses[entry] + log_backoffs[nodes], 2 * len(block))
-            known = np.bincount(cell[entry >= 0], minlength=2 * len(block))[::2]
-            rare = np.flatnonzero(entry < 0)
-            rare = rare[np.argsort(doc[rare], kind="stable")]
-            wanted = lists(keys[rare], offsets_of(np.bincount(doc[rare], minlength=len(block))))
-            columns = [block["doc_id"], lengths, known, sums[::2], sums[1::2], wanted]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "known", "root", "deep", "keys"])
+            symbols, lengths = symbols_of(block["text"])
+            states = np.zeros(len(symbols), np.int32)
+            for places, nodes in contexts.walk(symbols):
+                states[places] = nodes
+            wanted = states[1:], symbols[1:], block["doc_id"].to_numpy()[owners(lengths)]
+            entry = common_keys.get_indexer(wanted[0] ^ wanted[1])
+            rare = [column[entry < 0] for column in wanted]
+            sums = summed(wanted[2][entry >= 0], measures[:, entry[entry >= 0]])
+            requests = pa.table(pack(contexts.shard_of(*rare[:2]), REQUEST, *rare))
+            yield from pa.concat_tables([sums, requests], promote_options="default").to_batches()
+
+    def score_rare(requests: pa.Table, packets: pa.Table) -> pa.Table:
+        nodes, symbols, seen = unpack(packets, COUNT)
+        *wanted, doc_ids = unpack(requests, REQUEST)
+        return summed(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted))
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-    schema = "doc_id long, n_tokens long, known long, root double, deep double, keys array<long>"
-    partial = materialize_and_release(texts.mapInArrow(look_up, schema), "partial_scores")
-    wanted = partial.select("doc_id", F.explode("keys").alias("key"))
-    at_root = F.col("node") == ROOT
-    found = wanted.join(tree.entries.where(~is_common), "key").select(
-        "doc_id",
-        at_root.cast("long").alias("known"),
-        F.when(at_root, F.col("bonus")).alias("root"),
-        F.when(~at_root, F.col("bonus")).alias("deep"),
-    )
-    base_score = F.sum("n_tokens") * tree.log_unseen + F.sum("root")
-    score = base_score + F.sum("deep")
-    return (
-        union_all([partial.drop("keys"), found])
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.sum("n_tokens")).alias("perplexity"),
-        )
+    partial = materialize_and_release(texts.mapInArrow(score_common, f"{SUMS}, {PACKETS}"), "partial")
+    requests, counts = _split_busy_shards(partial.select("shard", "packet").dropna(), tree.counts)
+    answers = requests.cogroup(counts).applyInArrow(score_rare, SUMS)
+    sums = partial.select(*names).dropna().union(answers).groupBy("doc_id").sum(*names[1:])
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return sums.toDF(*names).withColumns({"n_known": F.col("n_known").cast("long"), "perplexity": perplexity})
+
+
+def _split_busy_shards(requests: DataFrame, counts: DataFrame) -> list[GroupedData]:
+    """Both grouped alike, a shard in as many copies as its requests need to be of bounded size."""
+    copies = F.ceil(F.sum(F.length("packet")) / REQUEST_BYTES_PER_TASK).alias("copies")
+    demand = materialize_and_release(requests.groupBy("shard").agg(copies), "demand")
+    parts = (
+        (requests, F.pmod(F.xxhash64("packet"), F.col("copies"))),
+        (counts, F.explode(F.sequence(F.lit(0), F.col("copies") - 1))),
     )
+    return [
+        lookup_join(rows, demand, ["shard"], "inner", demand.count())
+        .select("shard", part.alias("part"), "packet")
+        .groupBy("shard", "part")
+        for rows, part in parts
+    ]
