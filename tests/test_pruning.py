@@ -48,11 +48,11 @@ def delete_stock(spark, folder: str, *ids: int) -> None:
 
 
 def file_names(spark, folder: str) -> set[str]:
-    return {Path(uri).name for uri in Shop(spark, folder)["inventory"].inputFiles()}
+    return {name for (name,) in published(spark, folder, "inventory", "_metadata.file_name")}
 
 
 def test_an_amendment_rewrites_only_the_files_with_touched_rows(spark, tmp_path):
-    folder = str(tmp_path / "50% off é")
+    folder = str(tmp_path / "50% off +é")
     for first in (0, 10, 20):
         add_file(folder, "inventory", [(first, 1), (first + 1, 1)])
     delete_stock(spark, folder, 10, 99)
@@ -81,3 +81,6 @@ def test_only_the_replaced_file_becomes_stale(spark, target):
     delete_stock(spark, target, 4)
     (replaced,) = before - file_names(spark, target)
     assert [Path(path).name for path in store.stale_parts()] == [replaced]
+    table = store.current().tables["inventory"]
+    assert len(table.parts) == 2 and [Path(path).name for path in table.replaced] == [replaced]
+    assert store.stale_parts(keep=2) == []

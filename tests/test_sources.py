@@ -14,7 +14,7 @@ from tests.support import add_file, frame, published, rows_of
 from tillworks import Shop, Store
 from tillworks.sources import keyed
 from tillworks.sources.schemas import SchemaError
-from tillworks.sources.scratch import materialize, scratch_scope, shared_folder
+from tillworks.sources.scratch import materialize, rolling_table, scratch_scope, shared_folder
 from tillworks.sources.store import ConcurrentWriteError
 
 UNFIT_INVENTORIES = {
@@ -139,3 +139,13 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    with rolling_table(spark, "numbers") as write:
+        first = write(spark.range(3))
+        files = [
+            Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (first, write(first))
+        ]
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()

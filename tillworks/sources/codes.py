@@ -13,8 +13,6 @@ DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
 UNKNOWN = "Unknown"
 
-MAX_CODES = 10_000
-
 
 class Codes:
     """The lookup table as column expressions.
@@ -28,10 +26,7 @@ class Codes:
 
     @classmethod
     def read(cls, lookup_codes: DataFrame) -> Codes:
-        rows = lookup_codes.select("code_id", "code_name").take(MAX_CODES + 1)
-        if len(rows) > MAX_CODES:
-            raise ValueError(f"lookup_codes is an enumeration and may hold {MAX_CODES} rows")
-        return cls(dict(rows))
+        return cls(dict(lookup_codes.select("code_id", "code_name").collect()))
 
     def ids(self, *names: str) -> list[int]:
         """The codes that have one of these names, lowest first. Several codes may share one."""
@@ -61,3 +56,12 @@ class Codes:
             F.lit(list(self.names.values())).cast("array<string>"),
         )
         return F.coalesce(F.try_element_at(names, F.col(column)), F.lit(default))
+
+    def id_of(self, column: str) -> Column:
+        """The lowest code that has the name in ``column``; null if there is none."""
+        lowest = {name: code for code, name in reversed(self.names.items())}
+        codes = F.map_from_arrays(
+            F.lit(list(lowest)).cast("array<string>"),
+            F.lit(list(lowest.values())).cast("array<bigint>"),
+        )
+        return F.try_element_at(codes, F.col(column))

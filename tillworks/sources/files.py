@@ -6,7 +6,8 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_name(label: str) -> str:
@@ -19,6 +20,12 @@ def decoded_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def file_of_row() -> Column:
+    """The ``decoded_path`` of a row's file. A filter on it skips files without opening them."""
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.regexp_replace(F.url_decode(escaped), "^([^:]*):///", "$1:/")
+
+
 class Location:
     """A file or folder, addressed with the session's own file-system settings and credentials."""
 

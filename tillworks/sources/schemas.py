@@ -120,10 +120,19 @@ SCHEMAS = {
         quantity_text=TEXT,
         price_text=TEXT,
     ),
+    # Logins and moderation.
+    "account_credentials": _columns(
+        customer_id=BIGINT, password_hash=TEXT, salt=TEXT, iterations=INT
+    ),
+    "login_attempts": _columns(
+        attempt_id=BIGINT, customer_id=BIGINT, attempted_ts=TIME, plain_password=TEXT
+    ),
+    "review_verdicts": _columns(review_id=BIGINT, is_fake=BooleanType(), decided_ts=TIME),
 }
 
 FEEDS = ("status_changes", "review_submissions", "service_requests")
 EXPORTS = ("legacy_customers", "legacy_order_lines")
+LOGINS_AND_MODERATION = ("account_credentials", "login_attempts", "review_verdicts")
 
 UNIQUE_KEYS = {
     "lookup_codes": ("code_id",),

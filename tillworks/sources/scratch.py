@@ -1,7 +1,7 @@
 """Intermediate tables, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -16,7 +16,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then uses the temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @lru_cache(maxsize=8)
@@ -60,3 +59,22 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def rolling_table(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: each table is dropped by the next call or the block's end."""
+    folders = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(spark, _session_folder(spark), label))
+        rows.write.parquet(f"{folders[-1]}/rows")
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return spark.read.schema(rows.schema).parquet(f"{folders[-1]}/rows")
+
+    try:
+        yield advance
+    finally:
+        for folder in folders:
+            folder.remove()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.session import run_together
-from tillworks.sources.files import Location, decoded_path, unique_name
+from tillworks.sources.files import Location, decoded_path, file_of_row, unique_name
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.scratch import scratch_path
@@ -42,20 +42,32 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Table(NamedTuple):
-    """Where a table's rows are: the union of the Parquet files or folders in ``parts``."""
+    """A table's rows are in the Parquet folders or files ``parts``, less the ``replaced`` files."""
 
     schema: StructType
     parts: tuple[str, ...] = ()
+    replaced: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        return self.own_rows(spark.read.schema(self.schema).parquet(*self.parts))
+
+    def own_rows(self, scan: DataFrame) -> DataFrame:
         """The declared columns only. Others from partition folders would tell copies apart."""
-        return spark.read.schema(self.schema).parquet(*self.parts).select(*self.schema.names)
+        if self.replaced:
+            scan = scan.where(~file_of_row().isin(*self.replaced))
+        return scan.select(*self.schema.names)
 
     def separate_files(self, spark: SparkSession) -> list[str]:
         """The table's files; none if they lie in partition folders, whose names hold values."""
-        files, parts = sorted(map(decoded_path, self.read(spark).inputFiles())), set(self.parts)
+        files = sorted({*map(decoded_path, self.read(spark).inputFiles())} - {*self.replaced})
+        parts = set(self.parts)
         return files if all(parts & {file, dirname(file)} for file in files) else []
 
+    def with_parts(self, parts: Iterable[str]) -> Table:
+        """The table in other parts, which forgets the replaced files of those that it loses."""
+        parts = tuple(parts)
+        return Table(self.schema, parts, tuple(f for f in self.replaced if dirname(f) in parts))
+
     def read_unshared(self, spark: SparkSession, other: Table) -> DataFrame:
         """The rows of the files that another state of this table does not have too."""
         files = set(self.separate_files(spark))
@@ -104,11 +116,8 @@ class Draft(Release):
         table, replaced = self.tables[name], set(parts)
         if not replaced <= set(table.parts):
             raise ValueError(f"only parts of {name} can be rewritten")
-        kept = tuple(part for part in table.parts if part not in replaced)
-        self.tables[name] = Table(table.schema, kept)
-        if parts:
-            rows = Table(table.schema, tuple(parts)).read(self.folder.spark)
-            self.write(name, change(rows).select(*rows.columns), append=True)
+        self.tables[name] = table.with_parts(part for part in table.parts if part not in replaced)
+        self._write_changed(name, table.with_parts(parts), change)
 
     def amend(self, name: str, touched: DataFrame, column: str, change: Change) -> None:
         """Update or delete rows: rewrite only the files that hold an id which ``touched`` has.
@@ -116,13 +125,25 @@ class Draft(Release):
         ``change`` must leave all other rows as they are.
         """
         table = self.tables[name]
-        files, affected = table.separate_files(self.folder.spark), table.parts
-        if len(files) > 1:
-            self.tables[name] = Table(table.schema, tuple(files))
-            located = self[name].select(column, "_metadata.file_path")
-            holders = pruned_join(located, touched, column, "left_semi").select("file_path")
-            affected = sorted(decoded_path(uri) for (uri,) in holders.distinct().collect())
-        self.rewrite(name, affected, change)
+        files = table.separate_files(self.folder.spark)
+        if not files or files == [table.parts[0]]:
+            self.rewrite(name, table.parts, change)
+            return
+        located = self[name].select(column, "_metadata.file_path")
+        holders = pruned_join(located, touched, column, "left_semi").select("file_path")
+        affected = tuple(sorted(decoded_path(uri) for (uri,) in holders.distinct().collect()))
+        in_use = {path for file in {*files} - {*affected} for path in (file, dirname(file))}
+        # A linked folder stays even if all its files are replaced, since more may be delivered.
+        own = f"{self.folder}/{PARTS}/"
+        in_use |= {part for part in table.parts if not part.startswith(own)} - {*affected}
+        amended = table._replace(replaced=table.replaced + affected)
+        self.tables[name] = amended.with_parts(part for part in table.parts if part in in_use)
+        self._write_changed(name, Table(table.schema, affected), change)
+
+    def _write_changed(self, name: str, old: Table, change: Change) -> None:
+        if old.parts:
+            rows = old.read(self.folder.spark)
+            self.write(name, change(rows).select(*rows.columns), append=True)
 
     def write_split(
         self, vetted: DataFrame, accepted: str, rejected: str, order: Sequence[str] = ()
@@ -143,8 +164,8 @@ class Draft(Release):
         return f"{self.folder}/{PARTS}/{unique_name(name)}"
 
     def _add(self, name: str, written: Table, append: bool) -> DataFrame:
-        earlier = self.tables[name].parts if append and name in self else ()
-        self.tables[name] = Table(written.schema, earlier + written.parts)
+        earlier = self.tables[name] if append and name in self else Table(written.schema)
+        self.tables[name] = Table(written.schema, earlier.parts + written.parts, earlier.replaced)
         return written.read(self.folder.spark)
 
 
@@ -168,7 +189,9 @@ class Store:
         manifest = json.loads(self._manifest(version).read_text())
         tables = {
             name: Table(
-                StructType.fromJson(table["schema"]), tuple(map(self._resolve, table["parts"]))
+                StructType.fromJson(table["schema"]),
+                tuple(map(self._resolve, table["parts"])),
+                tuple(map(self._resolve, table.get("replaced", ()))),
             )
             for name, table in manifest["tables"].items()
         }
@@ -198,18 +221,22 @@ class Store:
         """
         if keep < 1:
             raise ValueError("the current release is always kept")
-        used = {
-            part
-            for version in self.versions()[-keep:]
-            for table in self.release(version).tables.values()
-            for part in table.parts
-        }
+        releases = map(self.release, self.versions()[-keep:])
+        tables = [table for release in releases for table in release.tables.values()]
+        # For each part in use, the files in it that every table which uses it has replaced.
+        used: dict[str, set[str]] = {}
+        for table in tables:
+            for part in table.parts:
+                replaced = set(table.with_parts([part]).replaced)
+                used[part] = used.get(part, replaced) & replaced
         partly_used = {part[: slash.start()] for part in used for slash in re.finditer("/", part)}
 
         def unused(folder: Location) -> Iterator[str]:
             for name in folder.names():
                 path = f"{folder}/{name}"
-                if path not in used and not name.startswith("_"):
+                if used.get(path):
+                    yield from sorted(used[path] & {f"{path}/{f}" for f in (folder / name).names()})
+                elif path not in used and not name.startswith("_"):
                     yield from unused(folder / name) if path in partly_used else [path]
 
         return list(unused(self.folder / PARTS))
@@ -228,6 +255,7 @@ class Store:
             name: {
                 "schema": table.schema.jsonValue(),
                 "parts": [self._relative(part) for part in table.parts],
+                "replaced": [self._relative(file) for file in table.replaced],
             }
             for name, table in sorted(draft.tables.items())
         }

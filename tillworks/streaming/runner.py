@@ -1,8 +1,7 @@
 """Reading a feed as a stream, and publishing each of its batches exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,8 @@ class Follower:
         if self._pace.files_per_batch:
             limit = {"maxFilesPerTrigger": self._pace.files_per_batch}
         reader = self._spark.readStream.schema(table.schema).options(**limit)
-        return union_all(map(reader.parquet, self._stream_paths(table))).select(*table.schema.names)
+        scans = (reader.parquet(self._stream_path(part)) for part in table.parts)
+        return union_all(map(table.own_rows, scans))
 
     def follow(self, stream: DataFrame, apply: Apply) -> Release:
         """Run a stream in update mode, publishing what ``apply`` makes of each batch as a release.
@@ -93,13 +93,11 @@ class Follower:
             self._publish(apply, Table(stream.schema).read(self._spark), NO_BATCH)
         return self._store.current()
 
-    def _stream_paths(self, table: Table) -> Iterator[str]:
-        """The file source takes folders and patterns, so single files are named by a pattern."""
-        for parent, (first, *others) in groupby(sorted(table.parts), dirname):
-            if not others and Location(self._spark, first).is_folder():
-                yield first
-            else:
-                yield parent + "/{" + ",".join(map(basename, [first, *others])) + "}"
+    def _stream_path(self, part: str) -> str:
+        """The file source takes folders and patterns, so a single file is named by a pattern."""
+        if Location(self._spark, part).is_folder():
+            return part
+        return dirname(part) + "/{" + basename(part) + "}"
 
     def _publish(self, apply: Apply, rows: DataFrame, batch_id: int) -> None:
         with self._store.publish(after=self._newest) as release:
