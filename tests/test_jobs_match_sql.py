@@ -7,7 +7,7 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, sample_folder, started, write_shop
 from tillworks.jobs import all_jobs
-from tillworks.operators.ordered import HOT_KEY_ROWS
+from tillworks.operators.joins import HOT_KEY_ROWS
 from tillworks.plain_sql import plain_sql
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame
 from tillworks.operators.asof import asof_join
-from tillworks.operators.ordered import HOT_KEY_ROWS, OrderedRows, least, nearest, total
+from tillworks.operators.joins import HOT_KEY_ROWS
+from tillworks.operators.ordered import OrderedRows, least, nearest, total
 from tillworks.operators.quantiles import exact_percentiles
 from tillworks.operators.sessions import count_nearby, session_spans
 

@@ -4,9 +4,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import sample_folder
+from tests.support import PENDING, at, sample_folder
 from tillworks.jobs import all_jobs
-from tillworks.operators.joins import lookup_join, with_match_flag
+from tillworks.operators.joins import (
+    HOT_KEY_ROWS,
+    lookup_join,
+    many_to_many_join,
+    salted_join,
+    with_match_flag,
+)
 
 JOBS = all_jobs()
 
@@ -77,3 +83,43 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, configure, plan_of, join
     joined = join(spark.range(0, 150_000, 1, 8).select(key, F.xxhash64("id").alias("payload")))
     assert joined.toArrow().num_rows == 150_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure(HOT_KEY_ROWS, 500)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("huge_lines", [0, 3000])
+def test_the_history_spreads_a_huge_order_and_filters_reach_its_scans(
+    spark, many_tasks, plan_of, shop_with, huge_lines
+):
+    lines = [(n // 3, n, n, 1) for n in range(3000)] + [(0, -n, n, 1) for n in range(1, huge_lines)]
+    orders = [(n, n, at("2025-01-01"), PENDING) for n in range(1000)]
+    history = JOBS["order_history"](spark, shop_with(customer_orders=orders, order_items=lines))
+    plan = plan_of(history.where("order_id = 77")).splitlines()
+    scans = [line for line in plan if "FileScan" in line and "order_id" in line]
+    assert len(scans) >= 2 and all("EqualTo(order_id,77)" in scan for scan in scans)
+    assert largest_task_share(history.where("order_total = 0")) < 0.2
+
+
+def test_a_salted_join_spreads_a_hot_key(spark, many_tasks):
+    rows = spark.range(9000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    )
+    joined = salted_join(rows, spark.range(9000).toDF("key"), "key")
+    assert joined.count() == 9000 and largest_task_share(joined) < 0.15
+
+
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark, many_tasks):
+    rows = spark.range(3100).withColumn("key", F.greatest(F.col("id") - 2999, F.lit(0)))
+    pairs = many_to_many_join(rows, rows.toDF("other", "key"), "key")
+    assert pairs.count() == 3000**2 + 100 and largest_task_share(pairs) < 0.3

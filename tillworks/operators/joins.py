@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.session import task_count
+from tillworks.sources.scratch import materialize
 
+HOT_KEY_ROWS = "spark.tillworks.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_BROADCAST_ROWS = 1_000_000
 TILE_ROWS = 256
 COPIES_PER_CHUNK = 10_000
@@ -26,6 +29,38 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def hot_values(rows: DataFrame, key: Column | str) -> list:
+    """The heaviest values of a key that have more rows than the limit, one per task at most.
+
+    A value that misses the list for lack of room holds no more rows than an average task does.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    heavy = rows.groupBy(key).count().where(F.col("count") > limit)
+    return [value for value, _ in heavy.orderBy(F.desc("count")).take(task_count(spark))]
+
+
+def salted(rows: DataFrame, per_key: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``salt`` to join on beside the key, which deals out the ``hot`` values.
+
+    Adaptive execution sees skew in compressed bytes only, and cannot part what one task has
+    written.
+    """
+    salts, is_hot = task_count(rows.sparkSession), F.col(key).isin(hot)
+    own = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return rows.withColumn("salt", own), per_key.withColumn("salt", every)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left or semi join in which the key's hot values are counted first and salted."""
+    hot = hot_values(rows, key)
+    if not hot:
+        return rows.join(per_key, key, how)
+    rows, per_key = salted(rows, per_key, key, hot)
+    return rows.join(per_key, [key, "salt"], how).drop("salt")
+
+
 def lookup_join(
     rows: DataFrame,
     per_key: DataFrame,
@@ -70,6 +105,16 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, right_size: str) ->
     return copies.join(spread(dealt, key, "tile").hint("merge"), [key, "tile"]).drop("tile")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that tiles the keys which many ``right`` rows have. ``right`` is read twice."""
+    sizes = right.groupBy(key).agg(F.count("*").alias("crowd"))
+    crowded = materialize(sizes.where(F.col("crowd") > TILE_ROWS), "crowded_keys")
+    if not (count := crowded.count()):
+        return left.join(right, key)
+    sized = [lookup_join(side, crowded, [key], key_count=count) for side in (left, right)]
+    return tiled_join(*[side.fillna({"crowd": 1}) for side in sized], key, "crowd").drop("crowd")
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Each row so many ``times``, with the copies numbered from 1 in the column ``number``.
 

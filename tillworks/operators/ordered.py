@@ -14,12 +14,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import hot_values
 from tillworks.session import task_count
 from tillworks.sources.scratch import materialize
 
-HOT_KEY_ROWS = "spark.tillworks.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
 _SLICE = "order_slice"
 _UNSLICED = -1
 _WHOLE_TABLE = "whole_table"
@@ -75,7 +73,7 @@ class OrderedRows:
         if not keys:
             whole = rows.withColumn(_WHOLE_TABLE, F.lit(0))
             return cls(_slice(whole, order), (_WHOLE_TABLE,), tuple(order))
-        hot_hashes = _hot_key_hashes(rows if sized_by is None else sized_by, keys)
+        hot_hashes = hot_values(rows if sized_by is None else sized_by, F.xxhash64(*keys))
         if hot_hashes:
             is_hot = F.xxhash64(*keys).isin(hot_hashes)
             ordinary = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
@@ -148,18 +146,6 @@ class OrderedRows:
         )
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The heaviest keys above the limit, one per task at most.
-
-    A key that misses the list for lack of room holds no more rows than an average task does.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heaviest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(task_count(spark))
-    return [row.key_hash for row in heaviest]
-
-
 def _slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample. Writing the slices makes every reader see the same ones.
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *columns)

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import lookup_join, many_to_many_join
 from tillworks.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     candidates = _short_candidates(sized, share)
     if share < 1:
         candidates = candidates.unionByName(_long_candidates(sized, share))
-    pairs = candidates.where(F.col("larger") != F.col("smaller")).select(
+    pairs = candidates.select(
         F.least("larger", "smaller").alias("set_a"), F.greatest("larger", "smaller").alias("set_b")
     )
     words = sets.select("set_id", "words")
@@ -49,6 +49,17 @@ def _share_of_smaller(share: Fraction) -> Fraction:
     return 2 * share / (1 + share)
 
 
+def _meet(larger: DataFrame, smaller: DataFrame, share: Fraction) -> DataFrame:
+    """Pair rows of set, size and key by key, if the sizes allow it; equal sizes meet once."""
+    sides = [
+        rows.toDF(role, f"{role}_size", "key")
+        for role, rows in {"larger": larger, "smaller": smaller}.items()
+    ]
+    in_order = F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger")
+    sizes_fit = F.col("smaller_size") * share.denominator >= F.col("larger_size") * share.numerator
+    return many_to_many_join(*sides, "key").where(in_order & sizes_fit).select("larger", "smaller")
+
+
 def _short_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
     """Pairs whose larger set has only one word to spare: they are joined on all the other words.
 
@@ -56,14 +67,11 @@ def _short_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
     """
     less_one = F.transform("words", lambda word: F.xxhash64(F.array_remove("words", word)))
     short = sets.where(_spare_words(share) <= 1)
-    larger = short.where(_spare_words(share) == 1).select(
-        F.col("set_id").alias("larger"), F.explode(less_one).alias("key")
-    )
+    larger = short.where(_spare_words(share) == 1).select("set_id", "size", F.explode(less_one))
     whole = F.array(F.xxhash64("words"))
     can_lose_one = _spare_words(_share_of_smaller(share)) >= 1
     keys = F.when(can_lose_one, F.concat(whole, less_one)).otherwise(whole)
-    smaller = short.select(F.col("set_id").alias("smaller"), F.explode(keys).alias("key"))
-    return larger.join(smaller, "key").select("larger", "smaller")
+    return _meet(larger, short.select("set_id", "size", F.explode(keys)), share)
 
 
 def _long_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -80,13 +88,9 @@ def _long_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
     counted = lookup_join(words, words.groupBy("word").count(), ["word"], "inner")
     ranked = materialize(counted.groupBy("set_id", "size").agg(by_rarity.alias("words")), "ranked")
 
-    def prefixes(role: str, kept_share: Fraction, rows: DataFrame) -> DataFrame:
+    def prefixes(kept_share: Fraction, rows: DataFrame) -> DataFrame:
         rarest = F.slice("words", 1, (_spare_words(kept_share) + 1).cast("int"))
-        return rows.select("set_id", "size", F.explode(rarest)).toDF(role, f"{role}_size", "word")
+        return rows.select("set_id", "size", F.explode(rarest))
 
-    larger = prefixes("larger", share, ranked.where(_spare_words(share) > 1))
-    smaller = prefixes("smaller", _share_of_smaller(share), ranked)
-    sizes_fit = (F.col("smaller_size") <= F.col("larger_size")) & (
-        F.col("smaller_size") * share.denominator >= F.col("larger_size") * share.numerator
-    )
-    return larger.join(smaller, "word").where(sizes_fit).select("larger", "smaller")
+    larger = prefixes(share, ranked.where(_spare_words(share) > 1))
+    return _meet(larger, prefixes(_share_of_smaller(share), ranked), share)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import age_years
-from tillworks.functions.money import ratio, total_of, total_of_lines
+from tillworks.functions.money import ratio, total_of
 from tillworks.operators.constraints import first_true
-from tillworks.rules.sales import sale_lines, standing_orders, with_category
+from tillworks.rules.sales import category_sales, standing_orders
+from tillworks.sources.codes import UNKNOWN
 from tillworks.sources.shop import Shop
 
 # Each band with the lowest age in it, oldest first.
@@ -49,9 +50,9 @@ def age_band_category_spend(
     shop = Shop(spark, source)
     bands = {band: F.col("age") >= lowest for band, lowest in AGE_BANDS.items()}
     return (
-        with_category(sale_lines(shop), shop)
-        .groupBy("customer_id", "category_name")
-        .agg(total_of_lines().alias("spent"))
+        category_sales(shop)
+        .groupBy("customer_id", shop.codes.name_of("category_id", UNKNOWN).alias("category_name"))
+        .agg(total_of(F.col("revenue")).alias("spent"))
         .join(_with_age(shop, day), "customer_id")
         .groupBy(first_true(bands, otherwise="unknown").alias("age_band"), "category_name")
         .agg(F.count("*").alias("buyers"), total_of(F.col("spent")).alias("revenue"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import seconds_between, time_slot
 from tillworks.functions.money import or_zero
 from tillworks.operators.constraints import first_true
+from tillworks.operators.joins import salted_join
 from tillworks.operators.ordered import OrderedRows, nearest
 from tillworks.plans.stock.restock import write_status_changes
 from tillworks.rules.statuses import current_orders
@@ -43,7 +44,7 @@ def _close_together(orders: DataFrame, max_gap_seconds: int) -> DataFrame:
 def _duplicates(shop: Shop, max_gap_seconds: int) -> DataFrame:
     orders = shop["customer_orders"].select("order_id", "customer_id", "order_ts").dropna()
     close = _close_together(orders, max_gap_seconds)
-    lines = shop["order_items"].join(close, "order_id", "left_semi")
+    lines = salted_join(shop["order_items"].drop("unit_price"), close, "order_id", "left_semi")
     digested = close.join(_content_digests(lines), "order_id")
     alike = OrderedRows.of(
         materialize(digested, "digests"), ["customer_id", *DIGEST], ["order_ts", "order_id"]

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of, within_days
-from tillworks.functions.money import TOTAL, line_total
-from tillworks.operators.joins import lookup_join, union_all
-from tillworks.rules.sales import with_totals
+from tillworks.functions.money import TOTAL, as_total, line_total
+from tillworks.operators.joins import hot_values, lookup_join, salted
+from tillworks.rules.sales import totals_by_order
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
 
@@ -20,17 +20,29 @@ def _supplied_products(shop: Shop, how: str) -> DataFrame:
     return products.join(suppliers, "supplier_id", how)
 
 
+def _with_lines_and_total(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One join and a window on its keys, through which a filter on the order reaches both scans.
+
+    The lines of a huge order are dealt over all tasks, so its total is added up beforehand.
+    """
+    huge, summed = hot_values(items, "order_id"), F.sum(line_total())
+    if not huge:
+        total = summed.over(Window.partitionBy("order_id"))
+        return orders.join(items, "order_id", "left").withColumn("order_total", as_total(total))
+    totals = totals_by_order(items.where(F.col("order_id").isin(huge)))
+    orders = lookup_join(orders, totals, ["order_id"], key_count=len(huge))
+    items, orders = salted(items, orders, "order_id", huge)
+    rows = orders.join(items, ["order_id", "salt"], "left")
+    total = F.coalesce("order_total", summed.over(Window.partitionBy("order_id", "salt")))
+    is_unused_salt = F.col("line_no").isNull() & F.col("order_total").isNotNull()
+    return rows.where(~is_unused_salt).withColumn("order_total", as_total(total))
+
+
 def history_rows(shop: Shop) -> DataFrame:
     """One row per order line, or one without line columns for an order that has no lines."""
-    orders, items, codes = shop["customer_orders"], shop["order_items"], shop.codes
-    names = shop["customers"].select("customer_id", "full_name")
-    heads = with_totals(orders, items).join(names, "customer_id", "left")
-    # A left join from orders could not split one huge order over several tasks. An inner join can,
-    # so every order gets a blank line, which is kept only where there is no other.
-    padded = union_all([items, orders.select("order_id")])
-    rows = lookup_join(padded, heads, ["order_id"], "inner").where(
-        F.col("line_no").isNotNull() | (F.col("line_count") == 0)
-    )
+    names, codes = shop["customers"].select("customer_id", "full_name"), shop.codes
+    orders = shop["customer_orders"].join(names, "customer_id", "left")
+    rows = _with_lines_and_total(orders, shop["order_items"])
     return rows.join(_supplied_products(shop, "left"), "product_id", "left").select(
         "order_id",
         "order_ts",

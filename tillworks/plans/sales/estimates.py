@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_label, month_number, month_of
 from tillworks.operators.profile import SKETCH_BITS
 from tillworks.plans.sales.revenue import ALL
-from tillworks.rules.sales import sale_lines, sold_orders, with_category
+from tillworks.rules.sales import category_sales, sold_orders
 from tillworks.sources.shop import Shop
 
 # Percentiles are off by at most one part in this many, in rank.
@@ -22,9 +22,12 @@ def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     customer ids are never shuffled.
     """
     shop = Shop(spark, source)
-    sales = with_category(sale_lines(shop).dropna(subset="customer_id"), shop, keep_unknown=False)
-    monthly = sales.groupBy("category_name", month_of("order_ts").alias("month")).agg(
-        F.count("*").alias("line_count"),
+    sales = (
+        category_sales(shop).dropna(subset="customer_id").where(shop.codes.is_known("category_id"))
+    )
+    category_name = shop.codes.name_of("category_id").alias("category_name")
+    monthly = sales.groupBy(category_name, month_of("order_ts").alias("month")).agg(
+        F.sum("line_count").alias("line_count"),
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
     )
     by_month = Window.partitionBy("category_name").orderBy(month_number("month"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import as_total, or_zero, total_of, total_of_lines
+from tillworks.operators.joins import salted_join
 from tillworks.sources.codes import UNKNOWN
 from tillworks.sources.shop import Shop
 
@@ -62,6 +63,20 @@ def totals_by_order_and_category(sales: DataFrame) -> DataFrame:
     )
 
 
+def category_sales(shop: Shop) -> DataFrame:
+    """Each sold order once per ``category_id``, with that one's ``line_count`` and ``revenue``.
+
+    Lines are summed before they meet their order, so a huge order is a few rows by then.
+    """
+    categories = shop["products"].select("product_id", "category_id")
+    return (
+        salted_join(shop["order_items"], categories, "product_id", "left")
+        .groupBy("order_id", "category_id")
+        .agg(F.count("*").alias("line_count"), total_of_lines().alias("revenue"))
+        .join(standing_orders(shop), "order_id")
+    )
+
+
 def buyer_values(shop: Shop, day: date) -> DataFrame:
     """Per customer with sales: ``recency_days`` on ``day``, ``order_count`` and ``revenue``."""
     return (

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import salted_join
 from tillworks.rules.statuses import closing_changes, of_open_orders
-from tillworks.sources.pruning import pruned, pruned_join
+from tillworks.sources.pruning import pruned
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
@@ -23,7 +24,8 @@ def _units_by(lines: DataFrame, key: str) -> DataFrame:
 
 def returns_by_product(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     """The ``units_restored`` by the cancelled orders' lines, zero and negative ones included."""
-    return _units_by(pruned_join(lines, cancelled, "order_id", "left_semi"), "product_id")
+    nearby = pruned(lines.drop("unit_price"), cancelled, "order_id")
+    return _units_by(salted_join(nearby, cancelled, "order_id", "left_semi"), "product_id")
 
 
 def returns_by_order(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
