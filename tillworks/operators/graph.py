@@ -3,14 +3,14 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup_join
-from tillworks.sources.scratch import materialize
+from tillworks.operators.ordered import OrderedRows, total
+from tillworks.sources.scratch import materialize, rolling_table
 
 ITERATIONS_PER_TABLE = 5
-MIN_MODULARITY_GAIN = 0.002
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -52,69 +52,89 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     al., "In-database connected component analysis", 2020).
     """
     merges = []
-    for seed in count():
-        links = edges.where(F.col("src") != F.col("dst"))
-        edges = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
-        edges = materialize(edges.distinct(), "edges")
-        if edges.isEmpty():
-            break
-        own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-        lowest = both_ways(edges).groupBy("src").agg(F.min_by("dst", other_hash).alias("dst"))
-        leader = F.when(other_hash < own_hash, F.col("dst")).otherwise(F.col("src"))
-        merges.append(materialize(lowest.select("src", leader).toDF("node", "leader"), "leaders"))
-        edges = _contract(edges, merges[-1])
+    with rolling_table(edges.sparkSession, "edges") as write_edges:
+        for seed in count():
+            links = edges.where(F.col("src") != F.col("dst"))
+            edges = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
+            edges = write_edges(edges.distinct())
+            if edges.isEmpty():
+                break
+            own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
+            lowest = both_ways(edges).groupBy("src").agg(F.min_by("dst", other_hash).alias("dst"))
+            leader = F.when(other_hash < own_hash, F.col("dst")).otherwise(F.col("src"))
+            leaders = lowest.select("src", leader).toDF("node", "leader")
+            merges.append(materialize(leaders, "leaders"))
+            edges = _contract(edges, merges[-1])
     return _label_groups(nodes, merges)
 
 
-def communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its community's lowest node as ``group_id``.
 
     Modularity is raised greedily, by many merges at once (after Schuetz and Caflisch, "Efficient
-    modularity optimization by multistep greedy algorithm", 2008). Each pass contracts the graph,
-    and passes go on until one gains less than ``min_gain``. One that loses is undone.
+    modularity optimization by multistep greedy algorithm", 2008). Each pass contracts the graph and
+    gains, and passes go on until no two communities would gain by merging.
     """
-    links = materialize(both_ways(edges.select("src", "dst", "weight")), "links")
-    degrees = _degrees(links)
-    nodes = degrees.select("node", "degree")
+    spark, merges = edges.sparkSession, []
+    links = both_ways(edges.select("src", "dst", "weight"))
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = degrees = materialize(degrees, "degrees")
     all_weight = float(nodes.agg(F.sum("degree")).first()[0] or 1)
-    inner, expected = F.col("inner") / all_weight, F.pow(F.col("degree") / all_weight, 2)
-    modularity = F.zeroifnull(F.sum(inner - expected))
-
-    merges, reached = [], degrees.agg(modularity).first()[0]
-    while True:
-        leaders = _best_merges(links, degrees, all_weight)
-        merged = _contract(links, leaders).groupBy("src", "dst")
-        links = materialize(merged.agg(F.sum("weight").alias("weight")), "links")
-        degrees = _degrees(links)
-        gain = degrees.agg(modularity).first()[0] - reached
-        if gain > 0:
-            merges.append(leaders)
-            reached += gain
-        if gain <= min_gain:
-            return _label_groups(nodes, merges)
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    degrees = links.groupBy("src").agg(F.sum("weight"), inner).toDF("node", "degree", "inner")
-    return materialize(degrees, "degrees")
-
-
-def _best_merges(links: DataFrame, degrees: DataFrame, all_weight: float) -> DataFrame:
-    """Each node's leader: its most rewarding neighbour if that is heavier and stays, or itself."""
+    with (
+        rolling_table(spark, "links") as write_links,
+        rolling_table(spark, "wishes") as write_wishes,
+        rolling_table(spark, "degrees") as write_degrees,
+    ):
+        for seed in count():
+            wishes = write_wishes(_wishes(links, degrees, all_weight, seed))
+            if wishes.isEmpty():
+                break
+            moved = degrees.join(_granted(wishes, all_weight, seed), "node", "left")
+            leaders = moved.select("node", F.coalesce("leader", "node").alias("leader"))
+            merges.append(materialize(leaders, "leaders"))
+            merged = _contract(links, merges[-1]).groupBy("src", "dst")
+            links = write_links(merged.agg(F.sum("weight").alias("weight")))
+            degrees = write_degrees(links.groupBy("src").sum("weight").toDF(*nodes.columns))
+    return _label_groups(nodes, merges)
+
+
+def _wishes(links: DataFrame, degrees: DataFrame, all_weight: float, seed: int) -> DataFrame:
+    """Each node's most rewarding link, if it gains and leads to a heavier node.
+
+    Hashes that change with the pass break ties, so that a run of equal nodes merges all along.
+    """
+
+    def heft(end: str) -> Column:
+        return F.struct(f"{end}_degree", F.xxhash64(F.lit(seed), end), end)
+
     between = links.where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
-        between = between.join(degrees.select("node", "degree").toDF(end, f"{end}_degree"), end)
+        between = between.join(degrees.toDF(end, f"{end}_degree"), end)
     gain = F.col("weight") - F.col("src_degree").cast("double") * F.col("dst_degree") / all_weight
-    heavier = F.array("dst_degree", "dst") > F.array("src_degree", "src")
-    choice = F.struct(gain.alias("gain"), heavier.alias("heavier"), "dst")
-    best = between.where(gain > 0).groupBy("src").agg(F.max(choice).alias("best"))
-    wishes = best.where("best.heavier").select("src", "best.dst").toDF("node", "leader")
-    wishes = materialize(wishes, "wishes")
-    moving = wishes.select(F.col("node").alias("leader"))
-    moves = wishes.join(moving, "leader", "left_anti")
-    leaders = degrees.join(moves, "node", "left")
-    return leaders.select("node", F.coalesce("leader", "node").alias("leader"))
+    reward = F.struct(
+        gain, F.xxhash64(F.lit(seed), F.least("src", "dst"), F.greatest("src", "dst"))
+    )
+    best = between.where(gain > 0).groupBy("src").agg(F.max_by(F.struct("*"), reward).alias("best"))
+    return best.select("best.*").where(heft("dst") > heft("src"))
+
+
+def _granted(wishes: DataFrame, all_weight: float, seed: int) -> DataFrame:
+    """The wishes that can come true together, as ``node`` and ``leader``; there is at least one.
+
+    A node moves only to one that stays, and a hash decides whether a node that is wished for gives
+    up its own wish. A leader takes its closest followers first, for as long as each still gains.
+    """
+    stays = F.xxhash64(F.lit(~seed), "dst") > 0
+    staying = wishes.where(stays).select(F.col("dst").alias("src")).distinct()
+    moving = wishes.join(staying, "src", "left_anti")
+    moves = lookup_join(moving, moving.select(F.col("src").alias("dst")), ["dst"], "left_anti")
+    moves = moves.withColumn("looseness", F.col("src_degree") / F.col("weight"))
+    queues = OrderedRows.of(moves, ["dst"], ["looseness", "src"], sized_by=wishes)
+    queued = queues.before(taken=total(F.col("src_degree"))).rows
+    expected = F.col("src_degree").cast("double") * (
+        F.col("dst_degree") + F.col("taken")
+    ) / all_weight
+    return queued.where(F.col("weight") > expected).select("src", "dst").toDF("node", "leader")
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
