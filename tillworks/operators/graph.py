@@ -1,8 +1,11 @@
 """Iterative algorithms on undirected graphs, given as tables of ``src`` and ``dst`` node ids."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tillworks.operators.ordered import OrderedRows, total
 from tillworks.sources.scratch import materialize, rolling_table
 
 ITERATIONS_PER_TABLE = 5
+FINAL_EDGES = 500_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -44,12 +48,31 @@ def _label_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     return lookup_join(groups, labels, ["leader"], "inner").drop("leader")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _last_merges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its component's lowest as ``leader``, for a bounded number of edges."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, ends = np.unique(pa.Table.from_batches(batches).columns, return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch([nodes, nodes[roots]], ["src", "dst"])
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "leader")
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, final_edges: int = FINAL_EDGES
+) -> DataFrame:
     """Add to each ``node`` its component's lowest node as ``group_id``, and the ``group_size``.
 
     In each pass a node merges into the neighbour with the lowest hash. The graph shrinks by a
     constant factor whatever its shape, so a chain of n nodes takes about log n passes (Bögeholz et
-    al., "In-database connected component analysis", 2020).
+    al., "In-database connected component analysis", 2020). The last passes would each cost a round
+    of jobs for a few rows, so once no more than ``final_edges`` are left, one task finishes them.
     """
     merges = []
     with rolling_table(edges.sparkSession, "edges") as write_edges:
@@ -57,7 +80,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             links = edges.where(F.col("src") != F.col("dst"))
             edges = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
             edges = write_edges(edges.distinct())
-            if edges.isEmpty():
+            if (remaining := edges.count()) <= final_edges:
+                merges += [materialize(_last_merges(edges), "leaders")] if remaining else []
                 break
             own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
             lowest = both_ways(edges).groupBy("src").agg(F.min_by("dst", other_hash).alias("dst"))
