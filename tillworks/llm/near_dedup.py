@@ -121,7 +121,9 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 def _with_centres(members: DataFrame, rank: Column) -> DataFrame:
     """The members that are not alone in their ``bucket``, with its least ``rank`` as ``centre``."""
-    buckets = members.groupBy("bucket").agg(F.min(rank).alias("centre"), F.count("*").alias("peers"))
+    buckets = members.groupBy("bucket").agg(
+        F.min(rank).alias("centre"), F.count("*").alias("peers"), F.min("size").alias("least_size")
+    )
     return lookup_join(members, buckets.where(F.col("peers") > 1), ["bucket"], "inner")
 
 
@@ -166,7 +168,8 @@ def _settle(
     empties the buckets of boilerplate. Stars again do most of the work; after them, only members
     outside the centre's component are compared with the others.
     """
-    held = sets.join(nodes, "node").select(
+    sets = materialize(lookup_join(sets, nodes, ["node"], "left_semi", nodes.count()), "sets")
+    held = sets.select(
         "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
     shared = held.groupBy("bucket").count().where(F.col("count") > 1)
@@ -177,8 +180,8 @@ def _settle(
     )
     prefixes = ordered.where(similarity.reached(size - skipped, size))
     members = _with_centres(materialize_and_release(prefixes, "prefixes"), F.struct(skipped, "node"))
-    possible = similarity.reached(size - skipped, size + F.col("centre.skipped"))
-    members = materialize(members.where(possible), "members")
+    least_union = F.greatest(size + F.col("centre.skipped"), skipped + F.col("least_size"))
+    members = materialize(members.where(similarity.reached(size - skipped, least_union)), "members")
 
     components = _joined(components, _stars(members), sets, similarity)
     centres = components.toDF("centre_node", "centre_component")
