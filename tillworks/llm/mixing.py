@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import ranges
+from tillworks.llm.arrays import offsets_of
 from tillworks.llm.frames import identified, unused_name
 from tillworks.session import task_count
 
@@ -99,8 +99,9 @@ def pfair_mix(
     period = sum(shares)
     # The slots of the first source within a period, then those of the second, and so on.
     turns = np.argsort(pfair_schedule(shares), kind="stable")
+    first_turns = offsets_of(shares)
     if slots is None:
-        own_turns = np.split(turns, np.cumsum(shares, dtype=int))
+        own_turns = np.split(turns, first_turns[1:])
         first_unfilled = (
             blocks[name] // len(own) * period + int(own[blocks[name] % len(own)])
             for name, own in zip(names, own_turns, strict=False)
@@ -108,18 +109,21 @@ def pfair_mix(
         slots = min(first_unfilled, default=0)
 
     rank, plan, turn = (unused_name(docs, name) for name in ("rank", "plan", "turn"))
-    counts = np.array(shares, np.int64)
-    plans = _broadcast(docs, plan, names, share=shares, size=[sizes[name] for name in names])
-    turns = _broadcast(docs, turn, np.repeat(names, counts), number=ranges(0, counts), slot=turns)
+    plans = {
+        "source": pa.array(names, pa.string()),
+        "share": np.array(shares, np.int64),
+        "size": np.array([sizes[name] for name in names], np.int64),
+        "first_turn": first_turns[:-1],
+    }
     share, size, block = F.col(plan)["share"], F.col(plan)["size"], F.col("block")
-    place = F.col("epoch") * size + F.col(rank)
-    is_turn = F.struct(source, block % share) == F.struct(f"{turn}.source", f"{turn}.number")
+    place, own_turn = F.col("epoch") * size + F.col(rank), F.col(plan)["first_turn"] + block % share
+    turns = _broadcast(docs, turn, {"number": np.arange(period), "slot": turns})
     scheduled = (
         _ranked(docs, source, seed, rank)
-        .join(plans, source == F.col(plan)["source"], "left")
+        .join(_broadcast(docs, plan, plans), source == F.col(plan)["source"], "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", _divide(place, F.lit(block_size)))
-        .join(turns, is_turn, "left")
+        .join(turns, own_turn == F.col(turn)["number"], "left")
     )
     slot = _divide(block, share) * period + F.col(turn)["slot"]
     results = {
@@ -141,11 +145,10 @@ def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _broadcast(docs: DataFrame, name: str, sources: Sequence[str], **numbers: Sequence) -> DataFrame:
+def _broadcast(docs: DataFrame, name: str, fields: Mapping[str, Sequence]) -> DataFrame:
     """A table of at most a period's rows, as one struct column."""
-    columns = {field: pa.array(values, pa.int64()) for field, values in numbers.items()}
-    table = pa.table({"source": pa.array(list(sources), pa.string()), **columns})
-    return F.broadcast(docs.sparkSession.createDataFrame(table).select(F.struct("*").alias(name)))
+    table = docs.sparkSession.createDataFrame(pa.table(fields))
+    return F.broadcast(table.select(F.struct("*").alias(name)))
 
 
 def _ranked(docs: DataFrame, source: Column, seed: int, rank: str) -> DataFrame:
