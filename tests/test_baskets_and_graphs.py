@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import CANCELLED, DELIVERED, at, frame, rows_of, run_sql, sample_folder
+from tillworks.operators.associations import Floors, association_rules
 from tillworks.operators.graph import communities, connected_components
 from tillworks.operators.itemsets import Baskets, frequent_itemsets, frequent_pairs
 from tillworks.plain_sql import plain_sql
@@ -71,13 +72,16 @@ def test_equal_baskets_are_expanded_once(spark):
     assert rows_of(found.groupBy("baskets").count()) == [(100_000, sets)]
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("final_edges", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_loners(spark, final_edges):
     chain = random.Random(1).sample(range(600), 600)
     star = [(1000, leaf) for leaf in range(900, 1000)]
     edges = [*pairwise(chain), *star, (2000, 2000), (950, 1000)]
     nodes = [*chain, *range(900, 1001), 2000, -5]
     found = connected_components(
-        frame(spark, zip(nodes), "node bigint"), frame(spark, edges, "src bigint, dst bigint")
+        frame(spark, zip(nodes), "node bigint"),
+        frame(spark, edges, "src bigint, dst bigint"),
+        final_edges,
     )
     expected = [(n, 0, 600) for n in chain] + [(n, 900, 101) for n in range(900, 1001)]
     assert rows_of(found) == sorted([*expected, (2000, 2000, 1), (-5, -5, 1)])
@@ -143,3 +147,32 @@ def test_product_communities_have_high_modularity(spark):
         modularity += sum(weight for other, weight in ends if other in group) / all_weight
         modularity -= (sum(weight for _, weight in ends) / all_weight) ** 2
     assert modularity >= 0.6
+
+
+def test_a_long_chain_is_merged_until_no_merge_gains(spark):
+    chain = spark.range(1999).selectExpr("id AS src", "id + 1 AS dst", "3L AS weight")
+    degrees = defaultdict(int)
+    for _, degree, group in rows_of(communities(chain).select("node", "degree", "group_id")):
+        degrees[group] += degree
+    shares = [degree / (6 * 1999) for degree in degrees.values()]
+    assert 1 - (len(shares) - 1) / 1999 - sum(share**2 for share in shares) > 0.94
+    assert all(a * b >= 1 / (2 * 1999) for a, b in zip(shares, shares[1:]))
+
+
+@pytest.mark.parametrize("small_basket", [4, 256])
+def test_association_rules_equal_those_of_all_pairs(spark, small_basket):
+    baskets, floors = some_baskets(seed=5), Floors(2, 1.31, 0.331, usual_size=3)
+
+    def weights(*items: int) -> list[float]:
+        return [min(3 / len(basket), 1) for basket in baskets if set(items) <= set(basket)]
+
+    expected = [
+        (a, b, pytest.approx(sum(weights(a, b))))
+        for a in range(-2, 22)
+        for b in range(-2, 22)
+        if a != b and sum(weights(a, b)) >= max(
+            floors.evidence, floors.confidence * sum(weights(a))
+        )
+    ]
+    rules = association_rules(Baskets.of(contents_of(spark, baskets), small_basket), floors)
+    assert expected and rows_of(rules.selectExpr("src", "dst", "double(evidence)")) == expected

@@ -25,7 +25,7 @@ from tillworks.plans.customers.lapse import predict_customer_lapse
 from tillworks.plans.customers.value import segment_customers
 from tillworks.plans.migration.matching import match_legacy_customers
 from tillworks.plans.orders.cancellation_risk import predict_cancellation
-from tillworks.plans.reviews.authenticity import score_fake_reviews
+from tillworks.plans.reviews.authenticity import predict_fake_reviews, score_fake_reviews
 from tillworks.plans.reviews.rating_model import predict_review_rating
 from tillworks.plans.stock.forecast import forecast_product_demand
 
@@ -273,3 +273,34 @@ def test_a_ring_of_copiers_outranks_honest_buyers(spark, shop_with):
     assert [row.review_id for row in found] == [0, 1, 2, 3, 4, 5, 8, 7, 6]
     assert found[0].fake_score > 0.95 > 0.05 > found[-1].fake_score
     assert "repeat_copier" in found[0].signs and found[-1].signs == ""
+
+
+def test_a_product_with_two_hundred_equal_partners_still_gives_suggestions(spark, shop_with):
+    baskets = [range(201), range(201), [0]]
+    source = shop_with(
+        customer_orders=[(n, n, at("2024-01-01"), DELIVERED) for n in range(len(baskets))],
+        order_items=[(n, item, item, 1) for n, basket in enumerate(baskets) for item in basket],
+    )
+    assert recommend_products(spark, source).where("customer_id = 2 AND score > 0").count() == 10
+
+
+def test_clues_that_are_each_shared_still_find_their_customer(spark, shop_with):
+    # These people are made up for the test.
+    old, born, email = at("2021-01-01"), date(1980, 5, 5), "family@shop.example"
+    records = [
+        (1, "store", 10, None, email, "+999 1", None, None, None, old),
+        (2, "store", 10, None, None, None, born, None, None, old),
+        (3, "store", 20, None, email, "+999 1", date(1950, 1, 1), None, None, old),
+        (4, "store", None, None, email, "+999 1", born),
+    ]
+    assert rows_of(
+        match_legacy_customers(spark, shop_with(legacy_customers=records), min_probability=0)
+    ) == [(4, None, 10)]
+
+
+def test_later_verdicts_are_predicted_from_earlier_ones(spark, sample):
+    judged = predict_fake_reviews(spark, sample).dropna().collect()
+    honest, fake = ([row.fake_probability for row in judged if row.is_fake == n] for n in (0, 1))
+    assert sum(
+        (a > b) + (a == b) / 2 for a in fake for b in honest
+    ) > 0.8 * len(fake) * len(honest) > 0

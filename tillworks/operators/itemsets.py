@@ -68,7 +68,7 @@ def _sum(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))
 
 
-def _with_pairs(rows: DataFrame) -> DataFrame:
+def with_pairs(rows: DataFrame) -> DataFrame:
     """Each row once per pair of its sorted ``items``. Only for arrays of bounded length."""
     firsts = rows.select("*", F.posexplode("items").alias("position", "item_a"))
     later = F.slice("items", F.col("position") + 2, F.size("items"))
@@ -83,7 +83,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """
     if min_baskets < 1:
         raise ValueError("a pair must be required to share at least one basket")
-    counts = _sum(_with_pairs(baskets.small), *PAIR)
+    counts = _sum(with_pairs(baskets.small), *PAIR)
     if baskets.large is not None:
         counts = _add_large_baskets(counts, baskets.large, min_baskets)
     return counts.where(F.col("baskets") >= min_baskets)
@@ -137,7 +137,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     for _ in range(3, max_size + 1):
         projections = materialize(spread(_sum(projections, "prefix", "items")), "projections")
         longer_prefix = F.array_append("prefix", F.col("item_a")).alias("prefix")
-        counts = _sum(_with_pairs(projections), longer_prefix, F.col("item_b").alias("item"))
+        counts = _sum(with_pairs(projections), longer_prefix, F.col("item_b").alias("item"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets), "frequent_sets")
         if frequent.isEmpty():
             break

@@ -25,7 +25,9 @@ def _as_array(features: Sequence[Column]) -> Column:
     return F.array(*[feature.cast("double") for feature in features]).alias("features")
 
 
-def fit_probability(examples: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+def fit_probability(
+    examples: DataFrame, label: Column, features: Sequence[Column], max_iterations: int = 100
+) -> Column:
     """Fit a logistic regression and return it as an expression over the same non-null features.
 
     Scoring is then plain column arithmetic. Unless the examples show both outcomes, the result is
@@ -36,7 +38,7 @@ def fit_probability(examples: DataFrame, label: Column, features: Sequence[Colum
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    regression = LogisticRegression(regParam=1 / size, maxIter=100)
+    regression = LogisticRegression(regParam=1 / size, maxIter=max_iterations)
     model = regression.fit(training.withColumn("features", array_to_vector("features")))
     weights = [*model.coefficients.toArray().tolist(), model.intercept]
     terms = zip([*features, F.lit(1)], weights, strict=True)
@@ -56,12 +58,20 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def fit_clusters(rows: DataFrame, features: Sequence[Column], clusters: int, starts: int) -> Column:
+def fit_clusters(
+    rows: DataFrame,
+    features: Sequence[Column],
+    clusters: int,
+    starts: int,
+    max_iterations: int = 50,
+) -> Column:
     """The number, from 1, of a row's nearest centre in the best of several k-means runs."""
     if clusters == 1 or rows.isEmpty():
         return F.lit(1)
     points = rows.select(array_to_vector(_as_array(features)).alias("features"))
-    runs = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01) for seed in range(starts)]
+    runs = [
+        KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=0.01) for seed in range(starts)
+    ]
     models = run_together(rows.sparkSession, *[partial(run.fit, points) for run in runs])
     centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 

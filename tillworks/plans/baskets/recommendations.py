@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
-from tillworks.operators.graph import both_ways
-from tillworks.operators.itemsets import Baskets, frequent_pairs
+from tillworks.operators.associations import Floors, association_rules
+from tillworks.operators.itemsets import Baskets
 from tillworks.operators.joins import repeat_rows
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.plans.baskets.together import baskets_of
@@ -16,30 +16,17 @@ from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
 PURCHASE = ["customer_id", "product_id"]
-MIN_RULE_ORDERS = 2
-MIN_RULE_CONFIDENCE = 0.05
-MIN_LINK_SHARE = 0.01
 # Imagined orders without the suggested product, which temper the rules of rarely sold products.
 PRIOR_ORDERS = 10
 # Strengths are whole millionths, which add up alike in any order, so ties always fall the same way.
 FULL_STRENGTH = 1_000_000
 
 
-def _rules(baskets: Baskets) -> DataFrame:
-    """Association rules: who buys ``product_id`` also buys ``suggested``, with this ``strength``.
-
-    A few wholesale orders link everything with everything, which says nothing. So a rule must also
-    stand out among its product's links, which only ``1 / MIN_LINK_SHARE`` of them can.
-    """
-    pairs = materialize(frequent_pairs(baskets, MIN_RULE_ORDERS), "pairs")
-    links = both_ways(pairs.toDF("src", "dst", "shared"))
-    weights = links.groupBy("src").agg(F.sum("shared").alias("link_weight"))
-    products = weights.join(baskets.item_counts().toDF("src", "orders"), "src")
-    rules = links.join(materialize(products, "linked_products"), "src").where(
-        (F.col("shared") >= F.col("orders") * MIN_RULE_CONFIDENCE)
-        & (F.col("shared") >= F.col("link_weight") * MIN_LINK_SHARE)
-    )
-    strength = F.ceil(F.col("shared") / (F.col("orders") + PRIOR_ORDERS) * FULL_STRENGTH)
+def _rules(baskets: Baskets, floors: Floors) -> DataFrame:
+    """Who buys ``product_id`` also buys ``suggested``, with this ``strength``."""
+    rules = association_rules(baskets, floors)
+    tempered = F.col("evidence").cast("double") / (F.col("src_weight") + PRIOR_ORDERS)
+    strength = F.ceil(tempered * FULL_STRENGTH)
     return rules.select("src", "dst", strength).toDF("product_id", "suggested", "strength")
 
 
@@ -60,20 +47,32 @@ def _bestsellers_for(customers: DataFrame, bought: DataFrame, places: int) -> Da
 
 
 def recommend_products(
-    spark: SparkSession, source: str, day: date = date(2024, 12, 1), places: int = 10
+    spark: SparkSession,
+    source: str,
+    day: date = date(2024, 12, 1),
+    places: int = 10,
+    min_orders: int = 2,
+    min_evidence: float = 0.08,
+    min_confidence: float = 0.05,
+    usual_basket: int = 10,
 ) -> DataFrame:
     """Suggest to each customer products that they have not bought, from the sales before ``day``.
 
     Each purchase votes for the products that usually share its basket. Places that the votes leave
     open go to bestsellers, whose scores are 0 or less.
+
+    A wholesale order links everything with everything, so a basket of more than ``usual_basket``
+    products weighs less in proportion. A vote needs ``min_orders`` shared baskets, which together
+    weigh ``min_evidence`` and the share ``min_confidence`` of all baskets with the product bought.
     """
+    floors = Floors(min_orders, min_evidence, min_confidence, usual_basket)
     shop = Shop(spark, source)
     orders = standing_orders(shop).dropna(subset="customer_id")
     orders = orders.where(F.col("order_ts") < moment(day))
     sales = shop["order_items"].join(orders, "order_id")
     bought = materialize(sales.groupBy(*PURCHASE).agg(F.count("*").alias("times")), "bought")
     votes = (
-        bought.join(materialize(_rules(baskets_of(orders, shop)), "rules"), "product_id")
+        bought.join(materialize(_rules(baskets_of(orders, shop), floors), "rules"), "product_id")
         .groupBy("customer_id", F.col("suggested").alias("product_id"))
         .agg((F.sum(F.col("times") * F.col("strength")) / FULL_STRENGTH).alias("score"))
     )

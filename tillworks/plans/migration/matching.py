@@ -1,8 +1,8 @@
 """Learning which known customer a fragment describes.
 
-A record's traits, alone and in pairs, are its clues. A clue that only one known customer has
-points to that customer, which gives a record a few candidates without pairing it with everyone who
-shares a placeholder or a birthday. A regression then weighs each candidate trait by trait.
+A record's traits, alone and in pairs, are its clues. A clue points to the known customers who
+have it, unless so many do that it is a placeholder. That gives a record its candidates without
+pairing it with everyone. A regression then weighs each candidate trait by trait.
 """
 
 from datetime import date
@@ -35,8 +35,6 @@ POINTERS = (
     ("phone", "word"),
     ("born", "word"),
 )
-# One known record in this many is matched against the others, to learn from the outcome.
-PRACTICE_EVERY = 4
 
 
 def _clue(traits: tuple[str, ...]) -> Column:
@@ -69,7 +67,7 @@ def _clues(records: DataFrame) -> DataFrame:
     return materialize(clues.dropna(subset="clue"), "clues")
 
 
-def _compare(sought: DataFrame, known: DataFrame) -> DataFrame:
+def _compare(sought: DataFrame, known: DataFrame, max_sharers: int) -> DataFrame:
     """Each sought record with each ``candidate``, and the traits that one has ``on_file``.
 
     A column per trait holds 1 over the number of customers who have the value that the two share,
@@ -77,12 +75,10 @@ def _compare(sought: DataFrame, known: DataFrame) -> DataFrame:
     """
     owned = known.select(F.col("customer_id").alias("candidate"), "clue", "trait").distinct()
     owned = materialize(owned, "owned_clues")
-    owners = owned.groupBy("clue").agg(
-        F.count("*").alias("owners"), F.min("candidate").alias("owner")
-    )
+    owners = owned.groupBy("clue").agg(F.count("*").alias("owners"))
     sought = materialize(lookup_join(sought, owners, ["clue"]), "sought_clues")
-    pointed = sought.where(F.col("points") & (F.col("owners") == 1))
-    candidates = pointed.select("record_id", F.col("owner").alias("candidate")).distinct()
+    pointing = sought.where(F.col("points") & (F.col("owners") <= max_sharers))
+    candidates = pointing.join(owned, "clue").select("record_id", "candidate").distinct()
 
     owned_traits = owned.dropna(subset="trait")
     on_file = owned_traits.groupBy("candidate").agg(F.collect_set("trait").alias("on_file"))
@@ -104,14 +100,20 @@ def _features(trait: str) -> list[Column]:
 
 
 def match_legacy_customers(
-    spark: SparkSession, source: str, day: date = date(2022, 10, 1), min_probability: float = 0.5
+    spark: SparkSession,
+    source: str,
+    day: date = date(2022, 10, 1),
+    min_probability: float = 0.5,
+    max_sharers: int = 20,
+    practice_every: int = 4,
 ) -> DataFrame:
     """Assign customer fragments to known customers despite misspellings and outdated details.
 
-    Known records have a customer id and were last updated before ``day``. Some of them are matched
-    against the rest to learn what agreeing and differing details are worth. Every other record then
-    gets its most probable customer, or null. Its own customer id plays no part and is returned only
-    to evaluate the match.
+    Known records have a customer id and were last updated before ``day``. One in ``practice_every``
+    is matched against the rest to learn what agreeing and differing details are worth. Every other
+    record then gets its most probable customer, or null if there is none or a tie. A clue that more
+    than ``max_sharers`` customers have is a placeholder: it is still weighed, but proposes no
+    candidate by itself. A record's own customer id is returned only to evaluate the match.
     """
     is_known = F.col("customer_id").isNotNull() & (F.col("updated_ts") < moment(day))
     records = (
@@ -122,20 +124,23 @@ def match_legacy_customers(
     )
     clues = _clues(records)
     known, sought = clues.where("is_known"), clues.where(~F.col("is_known"))
-    practises = F.pmod(F.xxhash64("record_id"), F.lit(PRACTICE_EVERY)) == 0
+    practises = F.pmod(F.xxhash64("record_id"), F.lit(practice_every)) == 0
     examples, compared = run_together(
         spark,
-        partial(_compare, known.where(practises), known.where(~practises)),
-        partial(_compare, sought, known),
+        partial(_compare, known.where(practises), known.where(~practises), max_sharers),
+        partial(_compare, sought, known, max_sharers),
     )
     features = [feature for trait in TRAITS for feature in _features(trait)]
     probability = fit_probability(examples, F.col("candidate") == F.col("customer_id"), features)
 
-    merit = F.struct(probability, sum(map(F.zeroifnull, TRAITS)), F.bitwise_not("candidate"))
+    merit, candidate = F.struct(probability, sum(map(F.zeroifnull, TRAITS))), F.col("candidate")
+    lowest, highest = (
+        F.max_by(candidate, F.struct(merit, tie)) for tie in (F.bitwise_not(candidate), candidate)
+    )
     matches = (
         compared.where(probability >= min_probability)
         .groupBy("record_id")
-        .agg(F.max_by("candidate", merit).alias("matched_customer_id"))
+        .agg(F.when(lowest == highest, lowest).alias("matched_customer_id"))
     )
     unknown = records.where(~F.col("is_known")).select("record_id", "customer_id")
     return unknown.join(matches, "record_id", "left")

@@ -1,26 +1,26 @@
 """Signs that a review is not what it claims to be."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import day_of
+from tillworks.functions.dates import day_of, moment
 from tillworks.functions.hashing import text_key
 from tillworks.functions.text import squeezed
 from tillworks.operators.asof import asof_join
 from tillworks.operators.constraints import first_true
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup_join
-from tillworks.operators.learning import logistic
+from tillworks.operators.learning import fit_probability, logistic
 from tillworks.operators.ordered import OrderedRows, total
 from tillworks.operators.sessions import count_nearby, with_session_start
 from tillworks.rules.reviews import HIGHEST_RATING, LOWEST_RATING, PURCHASE, stored_deliveries
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
-# The log odds of a review without any sign, and what each sign adds. There are no labels to learn
-# from, so these are set such that no single sign but copied text makes a review likely to be fake.
+# The log odds of a review without any sign, and what each sign adds. For a shop without verdicts,
+# these are set such that no single sign but copied text makes a review likely to be fake.
 BASE_LOG_ODDS = -4.5
 SIGN_WEIGHTS = {
     "copied_text": 4.5,
@@ -186,3 +186,28 @@ def score_fake_reviews(
     by_score = materialize(scored, "scores").withColumn("trust", -F.col("fake_score"))
     ranked = OrderedRows.of(by_score, [], ["trust", "review_id"]).through(place=total(F.lit(1)))
     return ranked.rows.select("place", *scored.columns)
+
+
+def predict_fake_reviews(
+    spark: SparkSession,
+    source: str,
+    day: date = date(2024, 9, 1),
+    min_accounts: int = 3,
+    within_hours: int = 24,
+) -> DataFrame:
+    """Learn from moderators' verdicts what the signs of ``score_fake_reviews`` are worth.
+
+    Verdicts reached before ``day`` teach. Every other review gets the probability that a moderator
+    would call it fake, beside any later verdict. Moderators look more often at suspect reviews, so
+    the probabilities hold as far as they choose by these signs.
+    """
+    shop = Shop(spark, source)
+    signed = _with_own_signs(_keyed_reviews(shop), shop)
+    signed = _with_group_signs(signed, min_accounts, timedelta(hours=within_hours))
+    judged = materialize(signed.join(shop["review_verdicts"], "review_id", "left"), "judged")
+    teaches = F.col("is_fake").isNotNull() & (F.col("decided_ts") < moment(day))
+    signs = [F.coalesce(sign, F.lit(False)) for sign in SIGN_WEIGHTS]
+    probability = fit_probability(judged.where(teaches), F.col("is_fake"), signs)
+    return judged.where(~teaches).select(
+        "review_id", probability.alias("fake_probability"), "is_fake"
+    )

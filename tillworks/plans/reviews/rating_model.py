@@ -14,35 +14,39 @@ from tillworks.rules.reviews import HIGHEST_RATING, LOWEST_RATING, has_valid_rat
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
-# Words are hashed into this many slots, so the model's size does not grow with the vocabulary.
-WORD_SLOTS = 2**16
 
-
-def _with_word_shares(reviews: DataFrame) -> DataFrame:
+def _with_word_shares(reviews: DataFrame, word_slots: int) -> DataFrame:
     """Add ``features``: each word's share of the text, so that length does not move the rating."""
-    count = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS)
+    count = HashingTF(inputCol="words", outputCol="counts", numFeatures=word_slots)
     share = Normalizer(inputCol="counts", outputCol="features", p=1.0)
     return share.transform(count.transform(reviews.withColumn("words", tokens("review_text"))))
 
 
 def predict_review_rating(
-    spark: SparkSession, source: str, day: date = date(2024, 9, 1)
+    spark: SparkSession,
+    source: str,
+    day: date = date(2024, 9, 1),
+    word_slots: int = 2**16,
+    max_iterations: int = 30,
 ) -> DataFrame:
     """Propose a rating from the text of each review that is new or has no valid rating.
 
     A ridge regression on word shares learns from the validly rated reviews before ``day``. Reviews
     without text are skipped. With nothing to learn from, the middle of the scale is proposed.
+    Words are hashed into ``word_slots``, so the model's size does not grow with the vocabulary.
     """
     written = Shop(spark, source)["review_submissions"].where(~is_blank("review_text"))
     teaches = F.coalesce(has_valid_rating() & (F.col("review_ts") < moment(day)), F.lit(False))
     reviews = written.select("review_id", "rating", "review_text", teaches.alias("teaches"))
-    shares = _with_word_shares(materialize(reviews.distinct(), "reviews"))
+    shares = _with_word_shares(materialize(reviews.distinct(), "reviews"), word_slots)
     examples, others = shares.where("teaches"), shares.where(~F.col("teaches"))
 
     if examples.isEmpty():
         scored = others.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
     else:
-        regression = LinearRegression(labelCol="rating", regParam=0.02, maxIter=30, tol=1e-4)
+        regression = LinearRegression(
+            labelCol="rating", regParam=0.02, maxIter=max_iterations, tol=1e-4
+        )
         scored = regression.fit(examples).transform(others)
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     predicted_rating = F.round(on_scale, DECIMALS).alias("predicted_rating")
