@@ -1,20 +1,27 @@
 """Measuring the columns of any table."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tillworks.functions.hashing import text_key
 from tillworks.functions.money import or_zero
 from tillworks.functions.text import is_blank
-from tillworks.operators.joins import spread
+from tillworks.operators.itemsets import with_pairs
+from tillworks.operators.joins import lookup_join, spread, union_all
+from tillworks.sources.scratch import materialize
 
 # 2**14 registers give distinct counts with a standard error below 1 percent.
 SKETCH_BITS = 14
+DIGEST_BYTES = 16
 
 
-def _values(rows: DataFrame) -> Column:
-    """A row as an array of text, in which values of a column are equal only if they were before."""
-    return F.array(*[F.col(column).cast("string") for column in rows.columns])
+def _compact(text: Column) -> Column:
+    """A short text's bytes or a long one's digest; by their lengths, one is never the other."""
+    is_short = F.octet_length(text) < DIGEST_BYTES
+    return F.when(is_short, text.cast("binary")).otherwise(text_key(text))
 
 
 def _numbered_columns(rows: DataFrame, position: str, name: str) -> Column:
@@ -23,16 +30,22 @@ def _numbered_columns(rows: DataFrame, position: str, name: str) -> Column:
 
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``row_count``, ``null_count`` and ``distinct_values``."""
-    cells = rows.select(F.posexplode(_values(rows)).alias("position", "value"))
-    counts = (
-        cells.groupBy("position", "value")
+    cells_by_type = defaultdict(list)
+    for position, field in enumerate(rows.schema):
+        value = _compact(rows[field.name]) if field.dataType == StringType() else rows[field.name]
+        cell = F.struct(F.lit(position).alias("position"), value.alias("value"))
+        cells_by_type[field.dataType].append(cell)
+    values = union_all(
+        rows.select(F.inline(F.array(*cells)))
+        .groupBy("position", "value")
         .count()
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_values"),
-        )
+        .select("position", "count", F.isnull("value").alias("is_null"))
+        for cells in cells_by_type.values()
+    )
+    counts = values.groupBy("position").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_values"),
     )
     one_row = rows.sparkSession.range(1, numPartitions=1)
     columns = one_row.select(_numbered_columns(rows, "position", "column_name"))
@@ -68,44 +81,54 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
 
     ``violating_values`` counts the determinant values seen with several dependent values, and
     ``rows_to_remove`` is the fewest rows without which there would be none. Null is a value for
-    the dependent only. The joint counts of two columns serve both directions, so they are taken
-    once and then mirrored.
-    """
+    the dependent only.
 
-    def direction(first: str, second: str) -> Column:
-        value = F.col(f"{first}_value").alias("value")
-        return F.struct(F.col(first).alias("first"), F.col(second).alias("second"), value)
-
-    joint = (
-        spread(rows)
-        .select(_values(rows).alias("values"))
-        .select("values", F.posexplode("values").alias("left", "left_value"))
-        .select("left", "left_value", F.posexplode("values").alias("right", "right_value"))
-        .where(F.col("left") < F.col("right"))
-        .groupBy("left", "right", "left_value", "right_value")
-        .count()
+    Each value is replaced by a number. Only values that repeat are paired, and only pairs that
+    repeat are followed up: a value without such a pair has every dependent value once.
+    """
+    texts = F.array(*[_compact(F.col(column).cast("string")) for column in rows.columns])
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), texts.alias("texts"))
+    cells = materialize(numbered, "rows").select(
+        "row", F.posexplode("texts").alias("first", "text")
     )
-    both = F.array(direction("left", "right"), direction("right", "left"))
-    measured = (
-        joint.select(F.inline(both), "count")
-        .dropna(subset="value")
-        .groupBy("first", "second", "value")
-        .agg((F.sum("count") - F.max("count")).alias("excess"))
+    cells = cells.select("row", F.struct("first", "text").alias("cell"))
+    values = cells.groupBy("cell").agg(F.min("row").alias("code"), F.count("*").alias("rows"))
+    values = materialize(values, "values")
+    repeated = values.where(F.col("rows") > 1)
+    determinants = values.where(F.col("cell.text").isNotNull()).select("cell.first", "code", "rows")
+
+    coded = lookup_join(cells, repeated, ["cell"], "inner").select("row", "cell.first", "code")
+    coded = spread(coded, "row").groupBy("row")
+    coded = coded.agg(F.sort_array(F.collect_list(F.struct("first", "code"))).alias("items"))
+    joint = with_pairs(coded).select("item_a.*", "item_b.*").toDF("a", "a_code", "b", "b_code")
+    joint = joint.groupBy(*joint.columns).count().where(F.col("count") > 1)
+    mirrored = joint.select(F.stack(F.lit(2), "a", "a_code", "b", "b", "b_code", "a"), "count")
+    commonest = mirrored.toDF("first", "code", "second", "count").groupBy("first", "code", "second")
+    agreeing = (
+        commonest.agg(F.max("count").alias("count"))
+        .join(determinants.where(F.col("rows") > 1), ["first", "code"])
         .groupBy("first", "second")
         .agg(
-            F.count("*").alias("determinant_values"),
-            F.count_if(F.col("excess") > 0).alias("violating_values"),
-            F.sum("excess").alias("rows_to_remove"),
+            F.count_if(F.col("count") == F.col("rows")).alias("unanimous"),
+            F.sum(F.col("count") - 1).alias("repeats_kept"),
         )
     )
+    by_column = determinants.groupBy("first").agg(
+        F.count("*").alias("determinant_values"),
+        F.count_if(F.col("rows") > 1).alias("repeated"),
+        F.sum(F.col("rows") - 1).alias("repeats"),
+    )
     column_pairs = (
         rows.sparkSession.range(1, numPartitions=1)
         .select(_numbered_columns(rows, "first", "determinant"))
         .select("*", _numbered_columns(rows, "second", "dependent"))
         .where(F.col("first") != F.col("second"))
     )
-    return column_pairs.join(measured, ["first", "second"], "left").select(
+    measured = column_pairs.join(by_column, "first", "left")
+    return measured.join(agreeing, ["first", "second"], "left").select(
         "determinant",
         "dependent",
-        *or_zero("determinant_values", "violating_values", "rows_to_remove"),
+        *or_zero("determinant_values"),
+        (F.zeroifnull("repeated") - F.zeroifnull("unanimous")).alias("violating_values"),
+        (F.zeroifnull("repeats") - F.zeroifnull("repeats_kept")).alias("rows_to_remove"),
     )

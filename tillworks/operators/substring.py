@@ -1,5 +1,7 @@
 """Finding many terms in many texts without comparing each term with each text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +19,33 @@ def _grams(rows: DataFrame, text: str, width: Column) -> DataFrame:
     return placed.withColumn("gram", F.substring(text, F.col("position"), F.col("width")))
 
 
-def substring_join(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each row of ``texts`` once for every ``term`` that its ``text`` contains literally.
+def substring_join(terms: DataFrame, texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``texts`` once for every ``term`` with its ``keys`` that its ``text`` contains.
 
-    Terms must be distinct and not empty. Each one is anchored on its gram that is rarest in the
-    texts, so it only meets texts that nearly contain it, in an ordinary equality join. Both inputs
-    are read more than once.
+    Terms must be distinct and not empty, and are read more than once. Each is anchored on its gram
+    that is rarest in the texts, so it only meets texts that nearly contain it, in an equality join.
+    Texts are cut into grams once, and only the grams of terms go on, with a number for the text.
     """
-    text_grams = _grams(spread(texts), "text", F.explode(F.lit(list(GRAM_WIDTHS))))
+    terms, gram = terms.select(*keys, "term"), [*keys, "gram"]
     widest = F.greatest(*[F.when(F.length("term") >= width, width) for width in GRAM_WIDTHS])
-    term_grams = _grams(terms.select("term"), "term", widest)
+    term_grams = _grams(terms, "term", widest)
+    wanted = materialize(term_grams.select(*gram).distinct(), "term_grams")
+    per_width = dict(wanted.groupBy(F.length("gram")).count().collect())
+
+    numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    widths = F.explode(F.lit(sorted(per_width)).cast("array<int>"))
+    text_grams = _grams(spread(numbered.select(*keys, "text_id", "text")), "text", widths)
+    hits = lookup_join(text_grams, wanted, gram, "left_semi", sum(per_width.values()))
+    hits = materialize(hits.select(*gram, "text_id"), "text_grams")
 
-    wanted = materialize(term_grams.select("gram").distinct(), "term_grams")
-    frequency = text_grams.groupBy("gram").count().join(wanted, "gram", "left_semi")
-    rarest = F.min(F.struct(F.zeroifnull("count").alias("count"), "gram", "position"))
+    rarest = F.min(F.struct(F.zeroifnull("count").alias("count"), "gram"))
     anchors = (
-        lookup_join(term_grams, frequency, ["gram"])
-        .groupBy("term")
+        lookup_join(term_grams, hits.groupBy(*gram).count(), gram)
+        .groupBy(*terms.columns)
         .agg(rarest.alias("anchor"))
         .where(F.col("anchor.count") > 0)
-        .select("term", "anchor.gram", F.col("anchor.position").alias("offset"))
+        .select(*terms.columns, "anchor.gram")
     )
-
-    # A text may hold the anchor several times; only the one in the term's first occurrence counts.
-    found_at = F.instr(F.col("text"), F.col("term"))
-    is_first = (found_at > 0) & (found_at == F.col("position") - F.col("offset") + 1)
-    candidates = text_grams.join(materialize(anchors, "anchors"), "gram")
-    return candidates.where(is_first).select("term", *texts.columns)
+    candidates = hits.join(materialize(anchors, "anchors"), gram).select("text_id", "term")
+    found = candidates.distinct().join(numbered, "text_id").where(F.contains("text", "term"))
+    return found.select("term", *texts.columns)

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import day_of, seconds_between
 from tillworks.functions.text import distinct_words, folded
 from tillworks.operators.asof import asof_join
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import salted_join, union_all
 from tillworks.operators.spelling import suggest_spellings
 from tillworks.operators.substring import substring_join
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 
+# Up to this many terms of one customer and day are simply tried on each of their purchases.
+FEW_TERMS = 32
+CUSTOMER_DAY = ["customer_id", "day"]
+
 
 def _searches(shop: Shop, *columns: str) -> DataFrame:
     """Each logged search once, with its trimmed, lower-cased ``term``. Empty terms are skipped."""
@@ -66,40 +70,44 @@ def search_demand(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _first_orders(orders: DataFrame, of: str) -> DataFrame:
+def _first_orders(orders: DataFrame, *of: str) -> DataFrame:
     """Of a customer's orders of one thing at one instant, only the lowest id can be the first."""
-    return orders.groupBy("customer_id", of, "order_ts").agg(F.min("order_id").alias("order_id"))
+    return orders.groupBy("customer_id", *of, "order_ts").agg(F.min("order_id").alias("order_id"))
+
+
+def _matching_purchases(watched: DataFrame, shop: Shop) -> DataFrame:
+    """The purchases on the customers' watched days, once for each ``term`` that they match."""
+    days = watched.groupBy(*CUSTOMER_DAY).agg((F.count("*") > FEW_TERMS).alias("is_busy"))
+    days = materialize(days, "watched_days")
+    orders = shop["customer_orders"].withColumn("day", day_of("order_ts")).join(days, CUSTOMER_DAY)
+    lines = salted_join(
+        shop["order_items"].select("order_id", "line_no", "product_id"), orders, "order_id"
+    )
+    named = lines.join(shop["products"].withColumn("text", F.lower("product_name")), "product_id")
+    bought = materialize(_first_orders(named, "day", "is_busy", "text"), "bought")
+
+    few_terms = watched.join(days.where("is_busy"), CUSTOMER_DAY, "left_anti")
+    tried = bought.where(~F.col("is_busy")).join(few_terms, CUSTOMER_DAY)
+    matches = [tried.where(F.contains("text", "term"))]
+    if not bought.where("is_busy").isEmpty():
+        many_terms = watched.join(days.where("is_busy"), CUSTOMER_DAY, "left_semi")
+        matches.append(substring_join(many_terms, bought.where("is_busy"), CUSTOMER_DAY))
+    return union_all(matches)
 
 
 def search_conversion(spark: SparkSession, source: str, within_hours: int = 24) -> DataFrame:
     """Find for each search by a customer their first order of a matching product soon after it.
 
-    Searches are not compared with each order of their customer. The products ordered near a search
-    are labelled with the terms that they match, and each search takes its term's next order.
+    A purchase is compared only with the terms that its own customer sought around that day, through
+    an index if they are many. Each search then takes the next order that its term matches.
     """
-    shop = Shop(spark, source)
+    shop, wish = Shop(spark, source), ["customer_id", "term"]
     searches = _searches(shop, "customer_id", "requested_ts").dropna(subset="customer_id")
     searches = materialize(searches, "searches")
     deadline = F.col("requested_ts") + F.lit(timedelta(hours=within_hours))
-
     days = F.explode(F.sequence(day_of("requested_ts"), deadline.cast("date")))
-
-    def after_a_search(orders: DataFrame, *keys: str) -> DataFrame:
-        watched = searches.select(*keys, days.alias("day")).distinct()
-        dated = orders.withColumn("day", day_of("order_ts"))
-        return lookup_join(dated, watched, [*keys, "day"], "left_semi")
-
-    bought = (
-        after_a_search(shop["customer_orders"], "customer_id")
-        .join(shop["order_items"], "order_id")
-        .join(shop["products"].withColumn("text", F.lower("product_name")), "product_id")
-    )
-    bought = materialize(_first_orders(bought, "text"), "bought")
-    labels = substring_join(searches.select("term").distinct(), bought.select("text").distinct())
-
-    wish = ["customer_id", "term"]
-    answers = after_a_search(bought.join(labels, "text"), *wish)
-    answers = materialize(_first_orders(answers, "term"), "answers")
+    watched = materialize(searches.select(*wish, days.alias("day")).distinct(), "watched")
+    answers = materialize(_first_orders(_matching_purchases(watched, shop), "term"), "answers")
     paired = asof_join(
         searches, answers, wish, "requested_ts", "order_ts", "order_id", forward=True
     )

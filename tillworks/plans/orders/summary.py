@@ -19,14 +19,16 @@ from tillworks.operators.joins import union_all
 from tillworks.rules.sales import with_totals
 from tillworks.rules.statuses import winning_changes
 from tillworks.sources.codes import Codes
-from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.files import file_of_row
+from tillworks.sources.keyed import KeyedTable, append
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Store
+from tillworks.sources.store import Release, Store
 
 SUMMARY = "order_summary"
 OPEN_ORDERS = KeyedTable("open_orders", ["order_id"])
 APPLIED_BATCHES = "applied_batches"
+APPLIED_FILES = "applied_files"
 CHANGE = ["order_id", "change_ts", "change_id", "new_status_id"]
 
 
@@ -57,10 +59,13 @@ def start_summary(shop: Shop, store: Store) -> None:
         release.notes[APPLIED_BATCHES] = []
 
 
-def merge_batch(store: Store, name: str, changes: DataFrame, codes: Codes) -> None:
+def merge_batch(
+    store: Store, name: str, changes: DataFrame, codes: Codes, completes: DataFrame | None = None
+) -> None:
     """Adjust the summary for a batch of status changes, unless one of this name is applied already.
 
     An order's winner so far competes with the new changes, so a late one corrects earlier batches.
+    The files that the batch ``completes`` are recorded with it.
     """
     current = store.current()
     if name in current.notes[APPLIED_BATCHES]:
@@ -80,6 +85,21 @@ def merge_batch(store: Store, name: str, changes: DataFrame, codes: Codes) -> No
         moves = [touched.withColumns(counted(-1)), changed.withColumns(counted(1))]
         release.write(SUMMARY, _summarize(union_all([current[SUMMARY], *moves])))
         release.notes[APPLIED_BATCHES] = [*current.notes[APPLIED_BATCHES], name]
+        if completes is not None:
+            append(release, APPLIED_FILES, completes)
+
+
+def _new_changes(shop: Shop, current: Release) -> tuple[DataFrame, DataFrame]:
+    """The files of the feed that are new or have changed, and their rows.
+
+    Files are listed before they are read, so one that arrives meanwhile is never taken for applied.
+    """
+    files = shop.files("status_changes").withColumn("path", file_of_row())
+    if APPLIED_FILES not in current:
+        return materialize(files, "new_files"), shop["status_changes"]
+    files = materialize(files.subtract(current[APPLIED_FILES]), "new_files")
+    is_new = file_of_row().isin([file.path for file in files.collect()])
+    return files, shop["status_changes"].where(is_new)
 
 
 def refresh_order_summary(
@@ -90,20 +110,25 @@ def refresh_order_summary(
 ) -> DataFrame:
     """Keep a stored summary of orders by day and status current as status changes arrive.
 
-    The feed is cut into batches by ``received_ts`` at ``batch_starts``. A batch is known by its
-    period and checksum, so a rerun merges only those that are new or have grown.
+    Only files of the feed that are not yet in ``applied_files`` are read. Their changes are cut
+    into batches by ``received_ts`` at ``batch_starts``, and a run that stopped goes on with the
+    next.
     """
     shop, store = Shop(spark, source), Store(spark, target)
     if SUMMARY not in store.current():
         start_summary(shop, store)
+    files, changes = _new_changes(shop, store.current())
     batches = {}
     for since, until in pairwise([None, *sorted(batch_starts), None]):
-        batch = shop["status_changes"]
+        batch = changes
         if since:
             batch = batch.where(F.col("received_ts") >= moment(since))
         if until:
             batch = batch.where(F.col("received_ts") < moment(until))
         batches[f"{since or ''}..{until or ''}"] = batch
-    for period, fingerprint in fingerprints(batches).items():
-        merge_batch(store, f"{period} {fingerprint.checksum}", batches[period], shop.codes)
+    found = fingerprints({APPLIED_FILES: files, **batches})
+    periods = [period for period in batches if found[period].row_count]
+    for period in periods:
+        name, is_last = f"{period} {found[APPLIED_FILES].checksum}", period == periods[-1]
+        merge_batch(store, name, batches[period], shop.codes, files if is_last else None)
     return store.current()[SUMMARY]

@@ -5,29 +5,32 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import ratio
 from tillworks.operators.constraints import split
-from tillworks.operators.joins import lookup_join, union_all
-from tillworks.rules.reviews import (
-    REJECTED_REVIEWS,
-    REVIEWS,
-    delivered_lines,
-    not_yet_in,
-    vet_submissions,
-)
+from tillworks.operators.joins import lookup_join, salted_join, union_all
+from tillworks.rules.reviews import PURCHASE, REJECTED_REVIEWS, REVIEWS, not_yet_in, vet_submissions
 from tillworks.sources.keyed import KeyedTable, append
+from tillworks.sources.pruning import pruned
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft
 from tillworks.streaming.runner import CATCH_UP, Follower, Pace
 
 PRODUCT_RATINGS = KeyedTable("product_ratings", ["product_id"])
+DELIVERED_PURCHASES = "delivered_purchases"
 
 
-def _deliveries_to(authors: DataFrame, shop: Shop) -> DataFrame:
-    """The authors' delivered lines. Once their orders prove to be few, no line is shuffled."""
-    delivered = shop["customer_orders"].where(shop.codes.is_delivered())
-    theirs = lookup_join(delivered, authors, ["customer_id"], "left_semi")
-    theirs = materialize(theirs.select("order_id", "customer_id", "status_id"), "orders")
-    return delivered_lines(theirs, shop["order_items"], shop.codes)
+def _delivered_purchases(shop: Shop) -> DataFrame:
+    """Each customer and product that was delivered to them, once and in the order of customers."""
+    delivered = (
+        shop["customer_orders"].where(shop.codes.is_delivered()).dropna(subset="customer_id")
+    )
+    lines = shop["order_items"].select("order_id", "line_no", "product_id")
+    return salted_join(lines, delivered, "order_id").select(*PURCHASE).distinct().orderBy(*PURCHASE)
+
+
+def _deliveries_for(submissions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchases that these reviews claim. If the claims are few, no purchase is shuffled."""
+    nearby, claimed = pruned(purchases, submissions, "customer_id"), submissions.select(*PURCHASE)
+    return lookup_join(nearby, claimed.distinct(), PURCHASE, "left_semi", claimed.count())
 
 
 def stream_admit_reviews(
@@ -36,14 +39,17 @@ def stream_admit_reviews(
     """Check reviews as they arrive, publish the authentic ones and keep product ratings current.
 
     Each review goes once to ``reviews`` or ``rejected_reviews``. Those two tables are also the
-    memory of the ids seen, so review texts are never held in the stream's state.
+    memory of the ids seen, so review texts are never held in the stream's state. Orders and lines
+    are read once, when the stream first starts, to make ``delivered_purchases``.
     """
     follower = Follower(spark, source, target, pace)
     shop = follower.shop
     is_admitted = F.col("reason").isNull()
 
     def apply(release: Draft, submissions: DataFrame) -> None:
-        deliveries = _deliveries_to(submissions.select("customer_id").distinct(), shop)
+        if DELIVERED_PURCHASES not in release:
+            release.write(DELIVERED_PURCHASES, _delivered_purchases(shop))
+        deliveries = _deliveries_for(submissions, release[DELIVERED_PURCHASES])
         if decided := [release[name] for name in (REVIEWS, REJECTED_REVIEWS) if name in release]:
             submissions = not_yet_in(submissions, union_all(decided))
         vetted = materialize(vet_submissions(submissions, deliveries).drop("copies"), "vetted")
