@@ -2,17 +2,19 @@
 
 import inspect
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import DELIVERED, PENDING, PREMIUM, at, published, rows_of
-from tillworks import Shop, Store, cli
+from tillworks import Shop, cli
 from tillworks.functions.dates import age_years
 from tillworks.jobs import all_jobs
-from tillworks.plans.admin.roles import PolicyError, publish_role_extracts
+from tillworks.plans.admin.roles import PolicyError, WithdrawnDataError, publish_role_extracts
 from tillworks.plans.admin.sql_objects import publish_sql_objects
 from tillworks.plans.catalogue.search import search_products
 from tillworks.plans.orders.history import customer_day_products, order_history
@@ -35,9 +37,9 @@ def source(shop_with) -> str:
 
 def test_each_role_gets_only_its_tables_columns_and_rows(spark, source, target):
     publish_role_extracts(spark, source, target)
-    assert published(spark, f"{target}/analyst", "customers") == [(1, BORN)]
-    assert published(spark, f"{target}/warehouse", "order_items") == [(2, 1, 11, 1)]
-    assert "customers" not in Shop(spark, f"{target}/warehouse")
+    assert published(spark, f"{target}/edition-1/analyst", "customers") == [(1, BORN)]
+    assert published(spark, f"{target}/edition-1/warehouse", "order_items") == [(2, 1, 11, 1)]
+    assert "customers" not in Shop(spark, f"{target}/edition-1/warehouse")
 
 
 def test_a_condition_narrows_a_scope_without_showing_its_columns(spark, source, target):
@@ -45,19 +47,31 @@ def test_a_condition_narrows_a_scope_without_showing_its_columns(spark, source,
     scoped = grant | {"rows": "active_customers"}
     policy = {"all": {"customers": grant}, "open": {"customers": scoped}}
     publish_role_extracts(spark, source, target, policy)
-    assert published(spark, f"{target}/all", "customers") == [("Bo",)]
-    assert published(spark, f"{target}/open", "customers") == []
+    assert published(spark, f"{target}/edition-1/all", "customers") == [("Bo",)]
+    assert published(spark, f"{target}/edition-1/open", "customers") == []
 
 
-def test_publishing_again_withdraws_what_is_no_longer_granted(spark, source, target, caplog):
-    publish_role_extracts(spark, source, target)
+def test_publishing_again_fails_until_withdrawn_data_is_purged(spark, source, target):
+    names = {"customers": {"columns": ["customer_id", "full_name"]}}
     publish_role_extracts(
-        spark, source, target, {"analyst": {"customers": {"columns": ["country"]}}}
+        spark, source, target, dict.fromkeys(("same", "columns", "rows", "gone"), names)
     )
-    assert list(Store(spark, f"{target}/analyst").current().tables) == ["customers"]
-    assert published(spark, f"{target}/analyst", "customers") == [("GB",), ("NL",)]
-    assert Store(spark, f"{target}/support").current().tables == {}
-    assert "support/parts/customers" in caplog.text
+    narrower = {
+        "same": names,
+        "columns": {"customers": {"columns": ["customer_id"]}},
+        "rows": {"customers": names["customers"] | {"rows": "active_customers"}},
+    }
+    with pytest.raises(WithdrawnDataError) as refusal:
+        publish_role_extracts(spark, source, target, narrower)
+    withdrawn = [f"{target}/edition-1/{role}" for role in ("columns", "gone", "rows")]
+    assert refusal.value.folders == [f"file:{folder}" for folder in withdrawn]
+    files = Path(target, "edition-2/columns").rglob("*.parquet")
+    assert {name for file in files for name in pq.read_schema(file).names} == {"customer_id"}
+    assert published(spark, f"{target}/edition-2/rows", "customers") == [(1, "Ann")]
+
+    for folder in withdrawn:
+        shutil.rmtree(folder)
+    assert publish_role_extracts(spark, source, target, narrower).count() == 5
 
 
 @pytest.mark.parametrize(

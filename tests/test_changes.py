@@ -1,8 +1,11 @@
 """The jobs that change the database: what they publish, and that stops and reruns are harmless."""
 
+import logging
+import os
 from datetime import date
 from decimal import Decimal
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +36,7 @@ from tillworks.plans.integrity.values import (
     check_required_columns,
     check_review_ratings,
 )
+from tillworks.plans.migration.orders import normalize_legacy_orders
 from tillworks.plans.orders.deletion import delete_delivered_orders
 from tillworks.plans.orders.duplicates import cancel_duplicate_orders, duplicate_orders
 from tillworks.plans.orders.summary import refresh_order_summary
@@ -330,4 +334,66 @@ def test_a_check_delivers_both_halves_with_all_their_columns(spark, source, targ
     checked = Shop(spark, target)
     rejected = checked[f"rejected_{table}"]
     assert rejected.count() == 1
-    assert rows_of(checked[table].union(rejected.drop("reason"))) == published(spark, source, table)
+    accepted = checked[f"accepted_{table}" if check is check_review_ratings else table]
+    assert rows_of(accepted.union(rejected.drop("reason"))) == published(spark, source, table)
+
+
+def test_a_check_without_a_target_writes_both_halves_on_trial(spark, source, caplog):
+    caplog.set_level(logging.INFO, "tillworks")
+    check_product_prices(spark, source)
+    assert "['products', 'rejected_products']" in caplog.text
+
+
+def test_a_review_that_arrives_after_a_check_in_place_is_admitted(spark, source):
+    check_review_ratings(spark, source, source)
+    add_file(source, "review_submissions", [(9, 1, 10, 4, None, PLACED)])
+    admit_reviews(spark, source, source)
+    assert published(spark, source, "reviews", "review_id") == [(1,), (9,)]
+
+
+def test_pending_changes_are_applied_again_after_another_job_reset_the_target(
+    spark, source, target
+):
+    apply_pending_changes(spark, source, target=target)
+    update_suppliers(spark, source, target)
+    summary = apply_pending_changes(spark, source, target=target).first()
+    assert summary.orders_left == len(published(spark, target, "customer_orders")) == 2
+    assert published(spark, target, "inventory") == [(10, 15), (11, 1)]
+
+
+def test_no_table_keeps_the_details_of_an_erased_account_and_feeds_stay_live(spark, shop_with):
+    # These people and passwords are made up for the test.
+    people = {1: "erased", 2: "kept"}
+    folder = shop_with(
+        customers=[(n, who, who, who, BORN, "GB", BORN, n == 2, BORN) for n, who in people.items()],
+        legacy_customers=[
+            (n, "store", n, who, who, who, BORN, who, who) for n, who in people.items()
+        ],
+        legacy_order_lines=[
+            {"customer_id": n, "customer_name": who, "customer_email": email}
+            for n, who in people.items()
+            for email in (who, None)
+        ],
+        account_credentials=[(n, who, who, 1) for n, who in people.items()],
+        login_attempts=[(n, n, PLACED, who) for n, who in people.items()],
+    )
+    normalize_legacy_orders(spark, folder, folder)
+    erase_closed_accounts(spark, folder, folder)
+    contents = {
+        name: str(rows_of(rows)) for name, rows in Store(spark, folder).current().read_all().items()
+    }
+    assert not [name for name in contents if "erased" in contents[name]]
+    assert len([name for name in contents if "kept" in contents[name]]) == 6
+    add_file(folder, "login_attempts", [(3, 2, PLACED, "later")])
+    assert published(spark, folder, "login_attempts", "attempt_id") == [(1,), (2,), (3,)]
+
+
+def test_the_summary_does_not_open_applied_files_again(spark, source, target):
+    refresh_order_summary(spark, source, target)
+    # Corrupted on purpose, in a way that its size and time do not show.
+    applied = Path(source, "status_changes.parquet/part-0.parquet")
+    before = applied.stat()
+    applied.write_bytes(bytes(before.st_size))
+    os.utime(applied, ns=(before.st_atime_ns, before.st_mtime_ns))
+    add_file(source, "status_changes", [change(6, 4, SHIPPED, "2025-02-10")])
+    assert (PLACED.date(), SHIPPED, 1, 0) in rows_of(refresh_order_summary(spark, source, target))

@@ -91,18 +91,19 @@ def apply_pending_changes(
     The feeds lie in ``feeds``, or else in ``source``. Statuses come first, so that reviews and
     deletions see new deliveries; reviews are vetted before orders are deleted. All changed tables
     and refusals are published as one version. A run that stops publishes nothing, and one whose
-    input is already applied returns that version's summary, so it is always safe to restart.
+    input made the newest version returns its summary, so it is always safe to restart.
     """
     shop, pending, store = Shop(spark, source), Shop(spark, feeds or source), Store(spark, target)
     shop.require(*TABLES)
     pending.require(*FEEDS)
     this_input = [day.isoformat(), *_input_checksums(shop, pending, store)]
     published = store.current()
-    if published.notes.get(APPLIED_INPUT) == this_input:
+    # Later releases inherit the note but may hold other tables, so it names its own version.
+    if published.notes.get(APPLIED_INPUT) == [published.version, *this_input]:
         return published[SUMMARY]
     with shop.revise(store.folder.uri) as release:
         _write_changes(release, shop, pending, day)
-        release.notes[APPLIED_INPUT] = this_input
+        release.notes[APPLIED_INPUT] = [release.version, *this_input]
     return release[SUMMARY]
 
 

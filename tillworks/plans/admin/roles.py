@@ -5,9 +5,8 @@ of a scope in ``rows`` and a SQL condition in ``where``. Whatever is not listed
 shapes the extracts; keeping a role to its own folder is up to the storage system's permissions.
 """
 
-import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -22,9 +21,7 @@ from tillworks.sources.codes import PENDING
 from tillworks.sources.files import Location
 from tillworks.sources.schemas import id_column
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Release, Store
-
-log = logging.getLogger(__name__)
+from tillworks.sources.store import PARTS, Release, Store
 
 Policy = Mapping[str, Mapping[str, Mapping[str, Any]]]
 
@@ -47,6 +44,7 @@ DEFAULT_POLICY: Policy = {
 }
 ROLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_-]*")
 ROLE = "role"
+EDITION_NAME = re.compile(r"edition-(\d+)")
 
 
 class Scope(NamedTuple):
@@ -68,6 +66,14 @@ class PolicyError(ValueError):
     """A policy names something that does not exist."""
 
 
+class WithdrawnDataError(RuntimeError):
+    """The ``folders`` of earlier editions still hold data that their role is no longer granted."""
+
+    def __init__(self, edition: Location, folders: list[str]):
+        super().__init__(f"{edition} is published, but purge the withdrawn {', '.join(folders)}")
+        self.folders = folders
+
+
 def _extract(shop: Shop, table: str, grant: Mapping[str, Any]) -> DataFrame:
     if table not in shop:
         raise PolicyError(f"unknown table {table}")
@@ -103,30 +109,51 @@ def role_extracts(shop: Shop, policy: Policy) -> dict[str, dict[str, DataFrame]]
     }
 
 
-def _publish(root: Location, role: str, tables: Mapping[str, DataFrame]) -> Release:
-    store = Store(root.spark, f"{root}/{role}")
-    with store.publish(fresh=True) as release:
+def _publish(edition: Location, role: str, tables: Mapping[str, DataFrame]) -> Release:
+    with Store(edition.spark, f"{edition}/{role}").publish(fresh=True) as release:
         release.write_all(tables)
         release.notes[ROLE] = role
-    if stale := store.stale_parts():
-        log.warning("Purge these superseded extracts of %s: %s", role, ", ".join(stale))
     return release
 
 
+def _is_granted(part: Location, granted: DataFrame | None) -> bool:
+    """Whether a written extract has only granted columns and rows. Half of one cannot be told."""
+    if granted is None or "_SUCCESS" not in part.names():
+        return False
+    written = part.spark.read.parquet(part.uri)
+    if not set(written.columns) <= set(granted.columns):
+        return False
+    return written.subtract(granted.select(*written.columns)).isEmpty()
+
+
+def _withdrawn(edition: Location, extracts: Mapping[str, Mapping[str, DataFrame]]) -> Iterator[str]:
+    """The role folders of an earlier edition that hold anything which ``extracts`` do not."""
+    for role in edition.names():
+        parts, tables = edition / role / PARTS, extracts.get(role, {})
+        for name in parts.names():
+            if not _is_granted(parts / name, tables.get(name.rpartition("-")[0])):
+                yield f"{edition}/{role}"
+                break
+
+
 def publish_role_extracts(
     spark: SparkSession, source: str, target: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Publish each role's extracts in ``<target>/<role>``, and describe their columns.
+    """Publish each role's extracts in a new ``<target>/edition-<n>/<role>``, and describe them.
 
-    A role's new release holds only what the policy grants now, and a role that the policy no longer
-    names gets an empty one. The files of earlier releases are logged for the operator to purge.
+    That folder holds only what the policy grants now. The job never deletes what an earlier run
+    wrote. Instead, once the new edition is complete, it fails with ``WithdrawnDataError`` for as
+    long as an earlier one holds a table, column or row that is no longer granted to its role.
     """
     extracts = role_extracts(Shop(spark, source), policy)
     root = Store(spark, target).folder
-    for name in root.names():
-        if ROLE in Store(spark, f"{root}/{name}").current().notes:
-            extracts.setdefault(name, {})
-    releases = run_together(spark, *[partial(_publish, root, *role) for role in extracts.items()])
+    earlier = list(filter(None, map(EDITION_NAME.fullmatch, root.names())))
+    edition = root / f"edition-{max((int(found[1]) for found in earlier), default=0) + 1}"
+    releases = run_together(
+        spark, *[partial(_publish, edition, *role) for role in extracts.items()]
+    )
+    if folders := [folder for found in earlier for folder in _withdrawn(root / found[0], extracts)]:
+        raise WithdrawnDataError(edition, folders)
     return union_all(
         exact_profile(rows).select(
             F.lit(release.notes[ROLE]).alias("role_name"),

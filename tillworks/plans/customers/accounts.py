@@ -12,10 +12,12 @@ from tillworks.functions.money import as_total, or_zero, total_of
 from tillworks.functions.text import folded
 from tillworks.operators.constraints import first_true
 from tillworks.operators.joins import lookup_join
+from tillworks.plans.migration.orders import CONFLICTS
 from tillworks.rules.accounts import (
     DEACTIVATE_CUSTOMER,
     close_accounts,
     erase_details,
+    holds_details,
     refused_closures,
 )
 from tillworks.rules.sales import with_totals
@@ -86,6 +88,21 @@ def deactivated_account_records(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _write_erasures(release: Draft, due: DataFrame) -> None:
+    """Erase the accounts in all tables: exports, logins and quarantines hold details too."""
+    erasures = [
+        partial(release.amend, name, due, "customer_id", partial(erase_details, due=due))
+        for name, table in release.tables.items()
+        if holds_details(table.schema.names)
+    ]
+    run_together(due.sparkSession, *erasures)
+    if CONFLICTS in release:
+        theirs = due.select(
+            F.lit("customer").alias("entity"), F.col("customer_id").alias("entity_id")
+        )
+        release.write(CONFLICTS, release[CONFLICTS].join(theirs, theirs.columns, "left_anti"))
+
+
 def erase_closed_accounts(
     spark: SparkSession,
     source: str,
@@ -96,8 +113,9 @@ def erase_closed_accounts(
     """Erase the personal details of long-closed accounts, keeping their rows, orders and reviews.
 
     An account is left as it is for the first of: 'no_closing_date', 'retained' if it closed less
-    than ``retention_days`` before ``day``, and 'open_orders'. Earlier releases and backups hold the
-    details until they are purged. Returns each closed account's outcome.
+    than ``retention_days`` before ``day``, and 'open_orders'. Names, contacts and passwords go
+    from every row of the release that bears the account's id, in whatever table. Source files,
+    earlier releases and backups hold them until they are purged. Returns each account's outcome.
     """
     shop = Shop(spark, source)
     shop.require("customers")
@@ -113,7 +131,7 @@ def erase_closed_accounts(
     vetted = materialize(vetted, "closed_accounts")
     due = vetted.where(F.col("outcome") == "erased")
     with shop.revise(target) as release:
-        release.amend("customers", due, "customer_id", partial(erase_details, due=due))
+        _write_erasures(release, due)
     return vetted
 
 

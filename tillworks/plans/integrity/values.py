@@ -1,7 +1,7 @@
 """Checks on the values of single rows.
 
-Each check parts a table into accepted and rejected rows. Given a ``target``, its job publishes the
-accepted rows under the table's name and the others, with their ``reason``, as ``rejected_<table>``.
+Each check publishes a table's accepted rows under its name and the others, with their ``reason``,
+as ``rejected_<table>``. A feed goes on growing, so it stays as it is beside ``accepted_<table>``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from tillworks.operators.constraints import Split, count_true, missing_values, s
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
 from tillworks.rules.reviews import has_valid_rating
-from tillworks.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, id_column
+from tillworks.sources.schemas import FEEDS, REQUIRED_COLUMNS, SCHEMAS, id_column
 from tillworks.sources.shop import Shop
 
 
@@ -40,9 +40,10 @@ def row_address(table: str) -> list[Column]:
 
 
 def _deliver(shop: Shop, target: str | None, splits: Mapping[str, Split]) -> None:
-    if target is None:
-        return
-    accepted = {name: halves.accepted for name, halves in splits.items()}
+    accepted = {
+        f"accepted_{name}" if name in FEEDS else name: halves.accepted
+        for name, halves in splits.items()
+    }
     rejected = {f"rejected_{name}": halves.rejected for name, halves in splits.items()}
     with shop.revise(target) as release:
         release.write_all(accepted | rejected)

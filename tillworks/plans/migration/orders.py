@@ -19,6 +19,7 @@ from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
 
 EXTRACT = "legacy_order_lines"
+CONFLICTS = "conflicts"
 LINE_KEY = ["order_id", "line_no"]
 
 
@@ -48,6 +49,15 @@ ENTITIES = (
 LOOKUP_COLUMNS = ("category_name", "status_name", "method_name")
 
 
+def typed_values() -> dict[str, Column]:
+    """What the extract's texts say, under the names of the stored columns; null if unreadable."""
+    return {
+        "order_ts": parse_time("order_time"),
+        "quantity": parse_quantity("quantity_text"),
+        "unit_price": parse_price("price_text"),
+    }
+
+
 def stage_legacy_order_lines(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -59,11 +69,7 @@ def stage_legacy_order_lines(
     shop = Shop(spark, source)
     shop.require(EXTRACT, each_file=True)
     keys = [*LINE_KEY, "customer_id", "product_id"]
-    typed = {
-        "order_ts": parse_time("order_time"),
-        "quantity": parse_quantity("quantity_text"),
-        "unit_price": parse_price("price_text"),
-    }
+    typed = typed_values()
     faults = {
         "missing_key": any_null(keys),
         "bad_time": F.col("order_ts").isNull(),
@@ -131,7 +137,7 @@ def normalize_legacy_orders(
         splits = [partial(_split_off, release, extract, entity) for entity in ENTITIES]
         keys = dict(zip(ENTITIES, run_together(spark, *splits), strict=True))
         conflicts = union_all(_conflicts(extract, entity, keys[entity]) for entity in ENTITIES)
-        release.write_all({**lookups, "conflicts": conflicts})
+        release.write_all({**lookups, CONFLICTS: conflicts})
 
     outcome = first_true({"written": F.col("versions") == 1}, otherwise="conflict")
     return union_all(

@@ -1,5 +1,6 @@
 """Closing an account marks it and keeps its row, orders and reviews."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from tillworks.operators.constraints import first_true
 
 DEACTIVATE_CUSTOMER = "deactivate_customer"
+# The columns, in any table, that say who a customer is, and those that let someone log in as them.
+CONTACTS = ("full_name", "email", "phone", "customer_name", "customer_email")
+LOGIN_SECRETS = ("plain_password", "password_hash", "salt")
 
 
 def close_accounts(customers: DataFrame, requests: DataFrame, day: date) -> DataFrame:
@@ -29,14 +33,23 @@ def refused_closures(customers: DataFrame, requests: DataFrame) -> DataFrame:
     return unknown.select(*requests.columns, F.lit("not_found").alias("reason"))
 
 
-def erase_details(customers: DataFrame, due: DataFrame) -> DataFrame:
-    """Blank the name and contacts of the accounts in ``due``, and keep only their year of birth.
+def holds_details(columns: Sequence[str]) -> bool:
+    """Whether a table has personal details of the customers whom it names."""
+    return "customer_id" in columns and bool(
+        {*CONTACTS, *LOGIN_SECRETS, "date_of_birth"} & {*columns}
+    )
 
-    Nulls would break the rule on required columns, and a later merge would fill them in again.
+
+def erase_details(rows: DataFrame, due: DataFrame) -> DataFrame:
+    """Blank the contacts of the accounts in ``due``, drop their secrets, keep their year of birth.
+
+    Null contacts would break the rule on required columns, and a later merge would fill them again.
     """
-    erased = dict.fromkeys(("full_name", "email", "phone"), F.lit(""))
+    erased = dict.fromkeys(CONTACTS, F.lit("")) | dict.fromkeys(LOGIN_SECRETS, F.lit(None))
     erased["date_of_birth"] = F.trunc("date_of_birth", "year")
-    is_due = F.col("is_due")
-    details = {name: F.when(is_due, new).otherwise(F.col(name)) for name, new in erased.items()}
+    details = {
+        name: F.when(F.col("is_due"), erased[name]).otherwise(F.col(name))
+        for name in erased.keys() & rows.columns
+    }
     marks = due.select("customer_id", F.lit(True).alias("is_due"))
-    return customers.join(marks, "customer_id", "left").withColumns(details).drop("is_due")
+    return rows.join(marks, "customer_id", "left").withColumns(details).drop("is_due")
