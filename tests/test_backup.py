@@ -15,10 +15,12 @@ from tillworks.plans.admin.backup import (
     backup_database,
     restore,
     restore_backup,
+    restore_database,
     verify_backup,
     write_backup,
     write_differential,
 )
+from tillworks.sources.store import Draft
 
 TABLES = (*STORED_TABLES, "review_submissions")
 
@@ -132,3 +134,18 @@ def test_a_stopped_restore_can_be_rerun_without_replace(
     assert restore(small_backup, store)["numbers"].count() == 10
     with pytest.raises(FileExistsError):
         restore(small_backup, store)
+
+
+def test_a_rehearsal_does_not_replace_a_live_database_unasked(spark, shop_with):
+    live = shop_with(inventory=[(1, 1)])
+    with pytest.raises(FileExistsError):
+        restore_database(spark, shop_with(), target=live)
+    assert published(spark, live, "inventory") == [(1, 1)]
+
+
+def test_a_copy_that_lost_rows_is_not_published(spark, target, small_backup, monkeypatch):
+    write = Draft.write
+    monkeypatch.setattr(Draft, "write", lambda draft, name, rows: write(draft, name, rows.limit(9)))
+    with pytest.raises(BackupError):
+        restore(small_backup, Store(spark, target))
+    assert Store(spark, target).versions() == []

@@ -5,6 +5,7 @@ is written last, so a backup that stopped halfway does not exist.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -19,7 +20,7 @@ from tillworks.operators.fingerprints import fingerprints
 from tillworks.operators.joins import union_all
 from tillworks.operators.profile import exact_profile
 from tillworks.session import run_together
-from tillworks.sources.schemas import EXPORTS, UNIQUE_KEYS, SchemaError
+from tillworks.sources.schemas import EXPORTS, LOGINS_AND_MODERATION, UNIQUE_KEYS, SchemaError
 from tillworks.sources.shop import Shop, file_schema
 from tillworks.sources.store import PARTS, RELEASES, Release, Store
 
@@ -32,10 +33,11 @@ STORED_TABLES = (
     "customer_orders",
     "order_items",
 )
-# These lie beside the database but are input from other systems, and one holds passwords.
-NOT_BACKED_UP = ("status_changes", "service_requests", *EXPORTS)
+# These lie beside the database but belong to other systems, and some hold passwords.
+NOT_BACKED_UP = ("status_changes", "service_requests", *EXPORTS, *LOGINS_AND_MODERATION)
 CONTENTS = "contents"
 DIFFERENTIAL = "differential"
+TAKEN_AT = "taken_at"
 
 
 class BackupError(RuntimeError):
@@ -56,6 +58,8 @@ def _require_contents(tables: Mapping[str, DataFrame], expected: Mapping[str, An
 def _rebuilt(full: Release, differential: Release) -> dict[str, DataFrame]:
     """The tables that a differential stands for, once they are seen to be what it recorded."""
     tables, basis = differential.read_all(), differential.notes[DIFFERENTIAL]
+    if basis.get("full_contents", full.notes[CONTENTS]) != full.notes[CONTENTS]:
+        raise BackupError(f"{differential.folder} was not taken from the backup in {full.folder}")
     for name, key in basis["keys"].items():
         tables[name] = apply_diff(full[name], tables[name], key)
     _require_contents(tables, basis[CONTENTS])
@@ -71,12 +75,14 @@ def write_backup(store: Store, tables: Mapping[str, DataFrame]) -> Release:
     return backup
 
 
-def write_differential(store: Store, full: Release, tables: Mapping[str, DataFrame]) -> Release:
+def write_differential(
+    store: Store, full: Release, tables: Mapping[str, DataFrame], taken_at: datetime | None = None
+) -> Release:
     """Back up only the rows in which ``tables`` differ from a full backup.
 
     The manifest names the full backup, and is published once the two together are seen to give
     ``tables``. A table that has no unique key, or that the full backup holds in no such form, is
-    copied whole.
+    copied whole. ``taken_at`` is the time up to which the tables include the status log.
     """
     if CONTENTS not in full.notes or DIFFERENTIAL in full.notes:
         raise BackupError(f"{full.folder} holds no complete full backup")
@@ -89,6 +95,8 @@ def write_differential(store: Store, full: Release, tables: Mapping[str, DataFra
     basis = {
         "full_backup": full.folder.uri,
         "full_version": full.version,
+        "full_contents": full.notes[CONTENTS],
+        TAKEN_AT: taken_at and taken_at.isoformat(),
         "keys": keys,
         CONTENTS: _contents(tables),
     }
@@ -114,27 +122,36 @@ def verify(backup: Release) -> None:
         raise BackupError(f"a file in {backup.folder} is missing or damaged") from error
 
 
-def read_verified(backup: Release) -> dict[str, DataFrame]:
-    """Verify a full or differential backup, and return the tables that it stands for."""
+def read_verified(backup: Release, full: Release | None = None) -> dict[str, DataFrame]:
+    """Verify a full or differential backup, and return the tables that it stands for.
+
+    A differential builds on ``full``, or else on the backup at the place that it has recorded.
+    """
     verify(backup)
     if basis := backup.notes.get(DIFFERENTIAL):
-        full = Store(backup.folder.spark, basis["full_backup"]).release(basis["full_version"])
+        if full is None:
+            full = Store(backup.folder.spark, basis["full_backup"]).release(basis["full_version"])
         verify(full)
         return _rebuilt(full, backup)
     return backup.read_all()
 
 
-def restore(backup: Release, target: Store, replace: bool = False) -> Release:
-    """Verify a backup and then publish its tables, and only those, in ``target``.
-
-    What a stopped restore left behind does not count as an existing target.
-    """
+def replaceable(target: Store, replace: bool) -> Release:
+    """The target's current release, if it may be replaced. A stopped restore's remains may be."""
     current = target.current()
     if not replace and (current.version or set(target.folder.names()) - {PARTS, RELEASES}):
         raise FileExistsError(f"{target.folder} is in use; set replace to restore over it")
-    tables = read_verified(backup)
+    return current
+
+
+def restore(backup: Release, target: Store, replace: bool = False) -> Release:
+    """Verify a backup, copy its tables to ``target``, verify the copy and publish only that."""
+    current, tables = replaceable(target, replace), read_verified(backup)
     with target.publish(after=current, fresh=True) as restored:
         restored.write_all(tables)
+        _require_contents(
+            restored.read_all(), backup.notes.get(DIFFERENTIAL, backup.notes)[CONTENTS]
+        )
     return restored
 
 
@@ -162,21 +179,26 @@ def _manifest(backup: Release) -> DataFrame:
 def backup_database(spark: SparkSession, source: str, backup: str | None = None) -> DataFrame:
     """Export the whole database to the folder ``backup``, exactly as it is.
 
-    That is every table but the status and request logs and the exports of previous systems. Returns
-    the manifest: each table's row count, columns and checksum.
+    That is every table but the status and request logs, the exports of previous systems, logins and
+    verdicts. Returns the manifest: each table's row count, columns and checksum.
     """
     return _manifest(write_backup(Store(spark, backup), _database_tables(Shop(spark, source))))
 
 
 def backup_changes(
-    spark: SparkSession, source: str, full_backup: str, backup: str | None = None
+    spark: SparkSession,
+    source: str,
+    full_backup: str,
+    backup: str | None = None,
+    taken_at: datetime | None = None,
 ) -> DataFrame:
     """Export to the folder ``backup`` only the rows that changed since a full backup.
 
-    Restoring that folder rebuilds the database from both. Returns the manifest of the changes.
+    Restoring that folder rebuilds the database from both. For ``recover_from_backups`` to use it,
+    say in ``taken_at`` up to when the status log is applied. Returns the manifest of the changes.
     """
     full, tables = Store(spark, full_backup).current(), _database_tables(Shop(spark, source))
-    return _manifest(write_differential(Store(spark, backup), full, tables))
+    return _manifest(write_differential(Store(spark, backup), full, tables, taken_at))
 
 
 def verify_backup(spark: SparkSession, backup: str) -> DataFrame:
@@ -191,13 +213,21 @@ def verify_backup(spark: SparkSession, backup: str) -> DataFrame:
 
 
 def restore_backup(
-    spark: SparkSession, backup: str, target: str | None = None, replace: bool = False
+    spark: SparkSession,
+    backup: str,
+    target: str | None = None,
+    replace: bool = False,
+    profile: bool = False,
 ) -> DataFrame:
-    """Verify the newest backup in a folder, restore it to ``target`` and profile the result.
+    """Verify the newest backup in a folder, restore it to ``target`` and verify the copy.
 
-    An unsound backup leaves the target untouched, and a target in use needs ``replace``.
+    An unsound backup leaves the target untouched, and a target in use needs ``replace``. Returns
+    the backup's manifest, or with ``profile`` the rows, nulls and distinct values of every column.
     """
-    restored = restore(Store(spark, backup).current(), Store(spark, target), replace)
+    newest = Store(spark, backup).current()
+    restored = restore(newest, Store(spark, target), replace)
+    if not profile:
+        return _manifest(newest)
     return union_all(
         exact_profile(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in restored.read_all().items()
@@ -209,13 +239,13 @@ def restore_database(
     source: str,
     backup: str | None = None,
     target: str | None = None,
-    replace: bool = True,
+    replace: bool = False,
 ) -> DataFrame:
     """Rehearse a recovery: back the database up, then restore that backup to a standby location.
 
-    Each rehearsal replaces the last one's standby. Returns the rows, nulls and distinct values of
-    every restored column.
+    Only a trial run, which has no ``target``, replaces without being told to. Returns the rows,
+    nulls and distinct values of every restored column.
     """
     folder = Store(spark, backup).folder.uri
     backup_database(spark, source, folder)
-    return restore_backup(spark, folder, target, replace)
+    return restore_backup(spark, folder, target, replace or target is None, profile=True)

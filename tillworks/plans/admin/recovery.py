@@ -1,5 +1,6 @@
-"""Recovering to a moment between two backups."""
+"""Recovering to a moment between two backups, by replaying the log of status changes."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,54 @@ from pyspark.sql import functions as F
 from tillworks.defaults import SNAPSHOT_TIME
 from tillworks.functions.dates import moment
 from tillworks.functions.money import or_zero
-from tillworks.plans.admin.backup import CONTENTS, verify
-from tillworks.plans.stock.restock import write_restocked_inventory
+from tillworks.operators.constraints import first_true
+from tillworks.operators.joins import union_all
+from tillworks.plans.admin.backup import (
+    CONTENTS,
+    DIFFERENTIAL,
+    TAKEN_AT,
+    BackupError,
+    read_verified,
+    replaceable,
+)
 from tillworks.rules.statuses import (
     of_open_orders,
     sequenced_change,
     winning_changes,
     with_new_statuses,
 )
-from tillworks.rules.stock import returns_by_order
+from tillworks.rules.stock import restock, returns_by_order, returns_by_product
+from tillworks.sources.codes import Codes
+from tillworks.sources.schemas import SchemaError, id_column
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Store
+from tillworks.sources.store import Release, Store
+
+ORDERS, LINES, STOCK, LOG = "customer_orders", "order_items", "inventory", "status_changes"
+Tables = Mapping[str, DataFrame]
+
+
+def logged_changes(log: Shop, until: datetime, since: datetime | None = None) -> DataFrame:
+    """The changes that were received after ``since``, and up to and including ``until``."""
+    if LOG not in log:
+        raise SchemaError(f"{log.folder} has no {LOG}; name the folder that holds them as the log")
+    changes = log[LOG].where(F.col("received_ts") <= moment(until))
+    return changes.where(F.col("received_ts") > moment(since)) if since else changes
+
+
+def replay(tables: Tables | Shop, changes: DataFrame, codes: Codes) -> tuple[dict, DataFrame]:
+    """Orders and inventory after changes in order of arrival, and the last that each order took."""
+    winners = winning_changes(changes, codes, time="received_ts")
+    last = materialize(of_open_orders(winners, tables[ORDERS], codes), "last_changes")
+    returns = returns_by_product(tables[LINES], last.where(codes.is_cancelled("new_status_id")))
+    stock = restock(tables[STOCK], returns).select(*tables[STOCK].columns)
+    return {ORDERS: with_new_statuses(tables[ORDERS], last), STOCK: stock}, last
+
+
+def _free_target(store: Store, replace: bool, *inputs: Release | Shop | Store) -> Release:
+    if any(store.folder.uri == given.folder.uri for given in inputs):
+        raise ValueError("recover to a new location; the backups must stay unchanged")
+    return replaceable(store, replace)
 
 
 def restore_to_point_in_time(
@@ -28,26 +65,32 @@ def restore_to_point_in_time(
     log: str | None = None,
     target: str | None = None,
     stop_time: datetime = SNAPSHOT_TIME,
+    replace: bool = False,
 ) -> DataFrame:
-    """Recover orders and stock to ``stop_time`` from a full backup and the log of status changes.
+    """Recover orders and stock to ``stop_time`` from a backup and the log of status changes.
 
-    The log lies in ``log``, or else in ``backup``. It is replayed by ``received_ts``, and an
-    order takes no change after a final one. Returns each order's recovered status, the number of
-    changes that it took and the units that it gave back.
+    ``backup`` is a full or differential backup, which is verified, or any copy of the tables. The
+    log lies in ``log``, or else in ``backup``. It is replayed by ``received_ts``, and an order
+    takes no change after a final one. A target in use needs ``replace``. Returns each order's
+    recovered status, the number of changes that it took and the units that it gave back.
     """
     shop, store = Shop(spark, backup), Store(spark, target)
-    if store.folder.uri == shop.folder.uri:
-        raise ValueError("recover to a new location; the backup must stay unchanged")
+    current, since = _free_target(store, replace, shop), _taken_at(shop.release)
+    if since and since > stop_time:
+        raise BackupError(f"{shop.folder} was taken after the stop time, at {since}")
+    logged = logged_changes(Shop(spark, log or backup), stop_time, since)
     if CONTENTS in shop.release.notes:
-        verify(shop.release)
-    shop.require("customer_orders", "inventory")
-    orders, lines = shop["customer_orders"], shop["order_items"]
-    logged = Shop(spark, log or backup)["status_changes"]
-    logged = logged.where(F.col("received_ts") <= moment(stop_time))
-
-    # A replay ends with the winner by arrival time, and takes every change up to that one.
-    winners = winning_changes(logged, shop.codes, time="received_ts")
-    last = materialize(of_open_orders(winners, orders, shop.codes), "last_changes")
+        tables = copied = read_verified(shop.release)
+    else:
+        shop.require(ORDERS, STOCK)
+        tables, copied = shop, {}
+    codes = Codes.read(tables["lookup_codes"])
+    changed, last = replay(tables, logged, codes)
+    with store.publish(after=current, fresh=True) as recovered:
+        recovered.tables.update(shop.release.tables)
+        recovered.write_all(copied | changed)
+
+    # A replay takes every change of an order up to its last one.
     arrival = sequenced_change("received_ts")
     replayed = (
         logged.drop("change_ts")
@@ -57,14 +100,72 @@ def restore_to_point_in_time(
         .groupBy("order_id")
         .agg(F.count("*").alias("changes_replayed"))
     )
-    with shop.revise(store.folder.uri) as recovered:
-        recovered.write("customer_orders", with_new_statuses(orders, last))
-        write_restocked_inventory(recovered, shop, last)
-
-    cancelled = last.where(shop.codes.is_cancelled("new_status_id"))
+    cancelled = last.where(codes.is_cancelled("new_status_id"))
     return (
-        recovered["customer_orders"]
+        recovered[ORDERS]
         .join(replayed, "order_id", "left")
-        .join(returns_by_order(lines, cancelled), "order_id", "left")
+        .join(returns_by_order(recovered[LINES], cancelled), "order_id", "left")
         .select("order_id", "status_id", *or_zero("changes_replayed", "units_restored"))
     )
+
+
+def _taken_at(backup: Release) -> datetime | None:
+    time = backup.notes.get(DIFFERENTIAL, {}).get(TAKEN_AT)
+    return time and datetime.fromisoformat(time)
+
+
+def _latest_differential(store: Store, stop_time: datetime) -> Release | None:
+    """The last one taken by the stop time. A gap in the chain might hide it, so it fails."""
+    versions = store.versions()
+    if not versions or len(versions) != versions[-1]:
+        raise BackupError(f"a differential is missing from {store.folder}")
+    backups = list(map(store.release, versions))
+    if not all(map(_taken_at, backups)):
+        raise BackupError(f"{store.folder} holds a backup that is no differential with a time")
+    usable = [backup for backup in backups if _taken_at(backup) <= stop_time]
+    return max(reversed(usable), key=_taken_at, default=None)
+
+
+def _origins(name: str, value: str, recovered: Release, start: Tables, full: Release) -> DataFrame:
+    """Each row of a table with the last link of the chain that changed it."""
+    key, rows = id_column(name), recovered[name]
+    whole, differs = F.struct(*rows.columns), {}
+    for link, earlier in {"log": start, "differential": full}.items():
+        rows = rows.join(earlier[name].select(key, whole.alias(link)), key, "left")
+        differs[link] = ~F.col(link).eqNullSafe(whole)
+    origin = first_true(differs, otherwise="full").alias("restored_from")
+    return rows.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), value, origin)
+
+
+def recover_from_backups(
+    spark: SparkSession,
+    full_backup: str,
+    differentials: str,
+    log: str,
+    target: str | None = None,
+    stop_time: datetime = SNAPSHOT_TIME,
+    replace: bool = False,
+) -> DataFrame:
+    """Recover to ``stop_time`` from a full backup, the right differential and the status log.
+
+    ``differentials`` is the folder to which ``backup_changes`` has written them with their times.
+    The latest that is not after the stop is restored, and the changes received since are replayed.
+    Both backups are verified before anything is written, and all tables are published at once, so a
+    rerun never restocks twice. A target in use needs ``replace``. Returns each order's status and
+    each product's stock, and whether its row is ``restored_from`` the 'log', 'differential' or
+    'full'.
+    """
+    full, chain = Store(spark, full_backup).current(), Store(spark, differentials)
+    store, logs = Store(spark, target), Shop(spark, log)
+    current = _free_target(store, replace, full, chain)
+    link = _latest_differential(chain, stop_time) or full
+    logged, start = logged_changes(logs, stop_time, _taken_at(link)), read_verified(link, full)
+    codes = Codes.read(start["lookup_codes"]) if "lookup_codes" in start else logs.codes
+    with store.publish(after=current, fresh=True) as recovered:
+        start[LINES] = recovered.write(LINES, start[LINES])
+        start[ORDERS] = materialize(start[ORDERS], "restored_orders")
+        tables = start | replay(start, logged, codes)[0]
+        recovered.write_all({name: rows for name, rows in tables.items() if name != LINES})
+    values = {ORDERS: "status_id", STOCK: "stock_qty"}
+    origins = union_all(_origins(*table, recovered, start, full) for table in values.items())
+    return origins.select("table_name", "row_id", *values.values(), "restored_from")
