@@ -102,6 +102,29 @@ NUMBER_TEXTS = [
 ]
 
 
+def extract_row(order_id: int | None, line_no: int | None = 1, **changes: object) -> dict:
+    """A sound row of the previous system's extract, but for the changes."""
+    order = {"order_time": "2023-03-01 10:00:00", "status_name": "Cancelled", "method_name": "Card"}
+    line = {"product_id": 1, "quantity_text": "2", "price_text": "1,000.5"}
+    return {"order_id": order_id, "line_no": line_no, "customer_id": 1, **order, **line, **changes}
+
+
+# Orders that only the extract holds: the first is sound, and each of the others has one fault.
+UNMIGRATED = [
+    *[extract_row(900)] * 2,
+    extract_row(900, order_time=" 01/03/2023 10:00", quantity_text=" 02", price_text="1000.50"),
+    extract_row(900, 2, quantity_text="-1", price_text="1"),
+    *[extract_row(order) for order in range(901, 907)],
+    extract_row(901, None),
+    extract_row(902, 2, price_text="1,23", customer_id=77),
+    extract_row(903, 2, product_id=77),
+    extract_row(904, 2, status_name="cancelled"),
+    extract_row(905, quantity_text="3"),
+    extract_row(906, 2, method_name="Wallet"),
+    *[(None,)] * 2,
+]
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     pick = rng.choice
@@ -220,5 +243,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "service_requests": with_repeats([request(number) for number in range(600)]),
         "legacy_customers": with_repeats([legacy_customer(number) for number in range(60)]),
-        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + [(None,)] * 2,
+        "legacy_order_lines": with_repeats([legacy_line() for _ in range(150)]) + UNMIGRATED,
     }

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from tillworks.jobs import Job, all_jobs
@@ -30,6 +30,7 @@ READERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Sequence[date]: lambda text: [date.fromisoformat(day) for day in json.loads(text)],
 }
 
@@ -40,7 +41,7 @@ def _add_parameter(
     option = "--" + parameter.name.replace("_", "-")
     kind, default = parameter.annotation, parameter.default
     if default is inspect.Parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=READERS[kind])
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="default: 128 MB for each task")
         command.add_argument("--every", help="keep running, such as every '1 minute'")
@@ -72,17 +73,17 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> N
     result.add_argument("--expect-empty", action="store_true", help="fail if it has any row")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Run one of the shop's jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_command(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job, and write its result to ``--output`` or else show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, output_format, expect_empty = map(
         arguments.pop, ("job", "output", "format", "expect_empty")
     )

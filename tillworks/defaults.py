@@ -1,6 +1,6 @@
 """Default dates shared by the jobs.
 
-No job reads the clock: its day is a parameter, so a rerun gives the same result.
+A job's day is a parameter and never comes from the clock, so a rerun gives the same result.
 """
 
 from datetime import date, datetime

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
-def pbkdf2_sha256(password: Column, salt: Column, iterations: int) -> Column:
-    """PBKDF2-HMAC-SHA256 (RFC 8018) of UTF-8 text as 64 hex digits; null if an input is null."""
+def pbkdf2_sha256(password: Column, salt: Column, iterations: Column | int) -> Column:
+    """PBKDF2-HMAC-SHA256 (RFC 8018) of UTF-8 text as 64 hex digits; null if a text is null."""
 
     @F.pandas_udf("string")
-    def derive_key(passwords: pd.Series, salts: pd.Series) -> pd.Series:
+    def derive_key(passwords: pd.Series, salts: pd.Series, counts: pd.Series) -> pd.Series:
         keys = [
-            None if None in pair else hashlib.pbkdf2_hmac("sha256", *pair, iterations).hex()
-            for pair in zip(passwords, salts, strict=True)
+            None if None in pair else hashlib.pbkdf2_hmac("sha256", *pair, int(count)).hex()
+            for *pair, count in zip(passwords, salts, counts, strict=True)
         ]
         return pd.Series(keys, dtype=object)
 
-    return derive_key(password.cast("binary"), salt.cast("binary"))
+    return derive_key(password.cast("binary"), salt.cast("binary"), F.lit(iterations))
 
 
 def text_key(text: Column) -> Column:

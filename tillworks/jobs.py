@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,21 @@ from tillworks import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session first, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
+    }
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, in the order of their modules."""
     jobs = {}
     for package in (plans, streaming):
         for found in walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs

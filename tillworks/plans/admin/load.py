@@ -17,6 +17,7 @@ from tillworks.sources.schemas import (
     EXPORTS,
     FEEDS,
     FOREIGN_KEYS,
+    LOGINS_AND_MODERATION,
     REQUIRED_COLUMNS,
     UNIQUE_KEYS,
     id_column,
@@ -60,7 +61,8 @@ def _with_links(raw: Shop, database: Draft, table: str) -> DataFrame:
     return with_orphan_flag(rows, parents, "is_orphan")
 
 
-def _faults(table: str, codes: Codes) -> dict[str, Column]:
+def constraint_faults(table: str, codes: Codes) -> dict[str, Column]:
+    """The ways in which a row that has its links looked up can break its table's rules."""
     key, links = UNIQUE_KEYS[_loaded_name(table)], dict(FOREIGN_KEYS.get(table, ()))
     unknown_codes = [~codes.is_known(column) for column in links if links[column] == LOOKUP]
     return {
@@ -78,7 +80,7 @@ def _load_table(raw: Shop, database: Draft, table: str) -> None:
     # One shuffle drops repeats, finds shared keys and gives each file a range of keys, by which
     # later jobs skip the files that they do not need.
     in_key_order = _with_links(raw, database, table).repartitionByRange(*key).distinct()
-    vetted = with_reason(in_key_order, _faults(table, raw.codes))
+    vetted = with_reason(in_key_order, constraint_faults(table, raw.codes))
     vetted = vetted.select(*raw[table].columns, "reason")
     database.write_split(vetted, _loaded_name(table), _quarantine_name(table), order=key)
     if table == LOOKUP:
@@ -109,7 +111,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     with Store(spark, target).publish(fresh=True) as database:
         for step in LOAD_STEPS:
             run_together(spark, *[partial(_load_table, raw, database, table) for table in step])
-        for name in raw.release.tables.keys() & {*FEEDS, *EXPORTS}:
+        for name in raw.release.tables.keys() & {*FEEDS, *EXPORTS, *LOGINS_AND_MODERATION}:
             database.tables[name] = raw.release.tables[name]
 
     outcomes = union_all(

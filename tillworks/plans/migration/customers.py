@@ -79,4 +79,4 @@ def upsert_legacy_customers(
     merged = materialize(merged.drop("legacy"), "merged_customers")
     with shop.revise(target) as release:
         release.write("customers", merged.select(*customers.columns))
-    return merged.select("customer_id", *DETAILS, "is_active", "action")
+    return merged.select("customer_id", *DETAILS, "registered_on", "is_active", "action")

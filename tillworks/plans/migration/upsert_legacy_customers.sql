@@ -11,6 +11,7 @@ SELECT customer_id,
     coalesce(c.email, n.email) AS email,
     coalesce(c.phone, n.phone) AS phone,
     coalesce(c.date_of_birth, n.date_of_birth) AS date_of_birth,
+    coalesce(c.registered_on, DATE '2025-02-28') AS registered_on,
     coalesce(c.is_active, false) AS is_active,
     CASE
         WHEN c.customer_id IS NULL THEN 'inserted'

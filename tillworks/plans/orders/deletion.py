@@ -18,19 +18,26 @@ from tillworks.sources.store import Draft
 ORDER_TABLES = ("customer_orders", "order_items")
 
 
-def write_deletions(release: Draft, requests: DataFrame, codes: Codes) -> DataFrame:
-    """Take orders and their lines out of a draft, and write the refusals; return the outcomes."""
-    vetted = materialize(vet_deletions(requests, release["customer_orders"], codes), "deletions")
-    outcomes = materialize(order_outcomes(vetted), "requested_orders")
-    deleted = outcomes.where(F.col("outcome") == DELETED)
+def remove_orders(release: Draft, deleted: DataFrame) -> None:
+    """Take these orders and their lines out of a draft."""
 
     def remaining(rows: DataFrame) -> DataFrame:
         return rows.join(deleted, "order_id", "left_anti")
 
+    removals = [
+        partial(release.amend, name, deleted, "order_id", remaining) for name in ORDER_TABLES
+    ]
+    run_together(deleted.sparkSession, *removals)
+
+
+def write_deletions(release: Draft, requests: DataFrame, codes: Codes) -> DataFrame:
+    """Take orders and their lines out of a draft, and write the refusals; return the outcomes."""
+    vetted = materialize(vet_deletions(requests, release["customer_orders"], codes), "deletions")
+    outcomes = materialize(order_outcomes(vetted), "requested_orders")
     run_together(
         requests.sparkSession,
         partial(release.write, "refused_deletions", split(vetted).rejected),
-        *[partial(release.amend, name, deleted, "order_id", remaining) for name in ORDER_TABLES],
+        partial(remove_orders, release, outcomes.where(F.col("outcome") == DELETED)),
     )
     return outcomes
 

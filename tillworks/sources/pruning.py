@@ -13,6 +13,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup_join
+from tillworks.sources.scratch import materialize
+
 MAX_RANGES = 16
 # Ids are grouped on a log scale of this resolution, which has under 18,000 steps for all bigints.
 STEPS_PER_UNIT = 200
@@ -45,3 +48,13 @@ def pruned(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 def pruned_join(table: DataFrame, wanted: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """An inner or semi join that reads only the ``pruned`` part of ``table``."""
     return pruned(table, wanted, column).join(wanted, column, how)
+
+
+def stored_keys(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The keys that ``table`` has among the rows of ``wanted``, whose first column is an id.
+
+    If those are few they are broadcast, and no row of ``table`` is shuffled.
+    """
+    nearby = pruned(table, wanted, wanted.columns[0]).select(*wanted.columns)
+    found = lookup_join(nearby, wanted.distinct(), wanted.columns, "left_semi", wanted.count())
+    return materialize(found.distinct(), "stored_keys")
