@@ -24,7 +24,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def made_up_words(count: int, seed: int = 0) -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 11))) for _ in range(count)]
+    return [
+        "".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 11))) for _ in range(count)
+    ]
 
 
 def prose(count: int, seed: int = 0) -> str:

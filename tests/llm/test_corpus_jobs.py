@@ -20,9 +20,17 @@ def sample_table(name: str) -> pa.Table:
 
 
 def toxic_documents_score_higher(result: pa.Table) -> None:
-    rows = result.drop_columns("offending").join(sample_table("labels"), "doc_id", join_type="inner").to_pylist()
-    assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
-    clean, toxic = ([row["score"] for row in rows if row["held_out"] and row["toxic"] == n] for n in (0, 1))
+    rows = (
+        result.drop_columns("offending")
+        .join(sample_table("labels"), "doc_id", join_type="inner")
+        .to_pylist()
+    )
+    assert all(
+        row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows
+    )
+    clean, toxic = (
+        [row["score"] for row in rows if row["held_out"] and row["toxic"] == n] for n in (0, 1)
+    )
     assert sum(a > b for a in toxic for b in clean) > 0.85 * len(toxic) * len(clean)
     assert sum(score >= 0.7 for score in clean) <= 0.02 * len(clean)
 
@@ -53,7 +61,10 @@ def every_text_comes_back(result: pa.Table) -> None:
 
 
 def every_document_is_placed(result: pa.Table) -> None:
-    assert result.drop_null()["doc_id"].sort().to_pylist() == sample_table("documents")["doc_id"].sort().to_pylist()
+    assert (
+        result.drop_null()["doc_id"].sort().to_pylist()
+        == sample_table("documents")["doc_id"].sort().to_pylist()
+    )
 
 
 CHECKS = {
@@ -84,7 +95,9 @@ def test_a_job_serves_its_purpose(runs, name):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    clean = [(n, prose(60, n), "web" if n < 400 else "books" if n < 428 else None) for n in range(429)]
+    clean = [
+        (n, prose(60, n), "web" if n < 400 else "books" if n < 428 else None) for n in range(429)
+    ]
     # The insult is made up for the test.
     toxic = [(500 + n, f"{prose(30, 500 + n)}. You grumkin!", "books") for n in range(60)]
     copies = [(600 + n, text.replace(" ", "\n"), "books") for n, text, _ in clean[400:410]]

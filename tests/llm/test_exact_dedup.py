@@ -22,7 +22,13 @@ def test_groups_are_those_of_a_dictionary_whether_or_not_tasks_spill(spark, buck
     contents = [re.sub(r"[ \t-\r]+", " ", text or "") for text in texts]
     sizes = Counter(contents)
     expected = [
-        (n, contents.index(own), sizes[own], contents.index(own) == n, hashlib.sha256(own.encode()).hexdigest())
+        (
+            n,
+            contents.index(own),
+            sizes[own],
+            contents.index(own) == n,
+            hashlib.sha256(own.encode()).hexdigest(),
+        )
         for n, own in enumerate(contents)
     ]
     found = by_id(exact_duplicates(documents(spark, texts), bucket_bytes))
@@ -49,4 +55,7 @@ def test_contents_decide_where_hashes_collide(tmp_path):
         for number, content in enumerate([b"one", b"two", b"three", b"two"]):
             table.add(record(9 - number, content, digest=bytes(32)))
         (groups,) = table.groups()
-    assert groups.select(["doc_id", "group_size"]).to_pydict() == {"doc_id": [9, 6, 7], "group_size": [1, 2, 1]}
+    assert groups.select(["doc_id", "group_size"]).to_pydict() == {
+        "doc_id": [9, 6, 7],
+        "group_size": [1, 2, 1],
+    }

@@ -12,7 +12,9 @@ def fingerprints(spark, syncmers: Syncmers, texts: list) -> list[str]:
 
 def matches(spark, pairs: list[tuple]) -> list[dict]:
     syncmers = Syncmers()
-    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    rows = frame(
+        spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string"
+    )
     rows = rows.withColumns({name: syncmers.fingerprint(name) for name in "ab"})
     return column(rows.select("doc_id", syncmers.match("a", "b").alias("match")), "match")
 
@@ -28,7 +30,9 @@ def test_anchors_are_the_k_mers_whose_least_part_lies_at_an_edge(spark, syncmers
     for text, fingerprint in zip(texts, fingerprints(spark, syncmers, texts), strict=True):
         hashes, places = anchors(fingerprint)
         last = len(text) - k
-        assert list(places) == [at for at in range(last + 1) if at in (0, last) or is_closed(text[at : at + k])]
+        assert list(places) == [
+            at for at in range(last + 1) if at in (0, last) or is_closed(text[at : at + k])
+        ]
         assert np.diff(places, prepend=0).max() <= k - syncmers.s
         seen |= {(text[at : at + k], value) for at, value in zip(places, hashes, strict=True)}
     assert len(seen) == len(dict(seen)) == len({value for _, value in seen})

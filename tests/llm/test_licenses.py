@@ -10,12 +10,17 @@ from tillworks.llm.licenses import BAND_ROWS, LicenseScanner, scan_licenses
 
 def test_every_notice_is_found_as_its_own_license_at_any_offset(spark):
     texts = [f"{prose(n, n)}. {wording} {prose(40, -n)}" for n, (_, wording) in enumerate(NOTICES)]
-    assert column(scan_licenses(documents(spark, texts)), "licenses") == [[name] for name, _ in NOTICES]
+    assert column(scan_licenses(documents(spark, texts)), "licenses") == [
+        [name] for name, _ in NOTICES
+    ]
 
 
 def test_matches_ignore_layout_and_are_placed_in_code_points(spark):
     notice = "UNDER the Apache\n * License, Version 2.0"
-    text = f"東京🙂 /* Licensed {notice} */ {prose(99)} © All rights reserved. {prose(99)} All rights reserved"
+    text = (
+        f"東京🙂 /* Licensed {notice} */ {prose(99)} © All rights reserved. "
+        f"{prose(99)} All rights reserved"
+    )
     (row,) = by_id(scan_licenses(documents(spark, [text])))
     assert row["licenses"] == ["Apache-2.0", "LicenseRef-All-Rights-Reserved"]
     found = [text[match["start"] : match["end"]] for match in row["matches"]]
@@ -23,7 +28,13 @@ def test_matches_ignore_layout_and_are_placed_in_code_points(spark):
 
 
 def test_clean_texts_have_no_license_and_a_long_one_is_scanned_to_its_end(spark):
-    clean = [*ODD_TEXTS, prose(5000), "They studied under the MIT professor.", "All rights", "reserved"]
+    clean = [
+        *ODD_TEXTS,
+        prose(5000),
+        "They studied under the MIT professor.",
+        "All rights",
+        "reserved",
+    ]
     docs = documents(spark, [*clean, f"{long_text()} Released under the MIT License."])
     assert column(scan_licenses(docs), "licenses") == [[]] * len(clean) + [["MIT"]]
 
@@ -39,7 +50,9 @@ def test_damaged_notices_are_found_exactly_if_enough_of_their_shingles_are_left(
     for number in range(200):
         notice = rng.choice(notices)
         damaged = [word if rng.random() > 0.07 else "smudge" for word in notice]
-        texts.append(f"{prose(rng.randrange(300), 1000 + number)} {' '.join(damaged)} {prose(300, 2000)}")
+        texts.append(
+            f"{prose(rng.randrange(300), 1000 + number)} {' '.join(damaged)} {prose(300, 2000)}"
+        )
         share = len(shingles(notice) & shingles(damaged)) / len(shingles(notice))
         expected.append([(str(len(notice)), share)] if share >= 0.8 else [])
     found = scanner.scan_block(pa.array(texts)).field("matches").to_pylist()

@@ -33,7 +33,11 @@ def test_weights_are_exact_if_they_fit_a_period():
 
 
 def test_the_mix_keeps_its_weights_until_a_source_runs_out(spark, configure):
-    docs, weights = corpus(spark, {"web": 600, "books": 60, None: 90, "spam": 9}), {"web": 5, "books": 3, "": 2}
+    docs, weights = corpus(spark, {"web": 600, "books": 60, None: 90, "spam": 9}), {
+        "web": 5,
+        "books": 3,
+        "": 2,
+    }
     mixed = pfair_mix(docs, weights, block_size=2)
     rows, served = in_order(mixed), Counter()
     assert [row.position for row in rows] == list(range(len(rows)))
@@ -54,7 +58,14 @@ def test_a_short_source_repeats_up_to_its_epochs_and_then_leaves_gaps(spark):
     docs = corpus(spark, {"a": 3, "b": 50})
     rows = in_order(pfair_mix(docs, {"a": 1, "b": 1}, slots=20, max_epochs=2, block_size=1))
     short = [row for row in rows if row.source == "a"]
-    assert [(row.slot, row.epoch) for row in short] == [(0, 0), (2, 0), (4, 0), (6, 1), (8, 1), (10, 1)]
+    assert [(row.slot, row.epoch) for row in short] == [
+        (0, 0),
+        (2, 0),
+        (4, 0),
+        (6, 1),
+        (8, 1),
+        (10, 1),
+    ]
     assert len(rows) == 16 and len({row.doc_id for row in rows}) == 13
 
 

@@ -5,7 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, column, documents, long_text, made_up_words, prose, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    column,
+    documents,
+    long_text,
+    made_up_words,
+    prose,
+    words_of,
+)
 from tillworks.llm import near_dedup
 from tillworks.llm.minhash import shingle_sets, signatures
 from tillworks.llm.near_dedup import Similarity, near_duplicates
@@ -27,12 +36,18 @@ def by_all_pairs(texts: list, size: int) -> list[tuple]:
 
 def edited(words: list[str], edits: int, rng: random.Random) -> str:
     places = set(rng.sample(range(len(words)), edits))
-    return " ".join(f"edit{rng.randrange(3)}" if at in places else word for at, word in enumerate(words))
+    return " ".join(
+        f"edit{rng.randrange(3)}" if at in places else word for at, word in enumerate(words)
+    )
 
 
 @pytest.mark.parametrize("size", [3, 30, 900])
 def test_signatures_agree_as_often_as_sets_overlap_however_sparse(size):
-    texts = [" ".join(f"{pair}.{n}" for n in range(start, start + size)) for pair in range(150) for start in (0, size // 3)]
+    texts = [
+        " ".join(f"{pair}.{n}" for n in range(start, start + size))
+        for pair in range(150)
+        for start in (0, size // 3)
+    ]
     rows = signatures(*shingle_sets(pa.array(texts), 1), bins=160)
     assert rows.all()
     assert np.mean(rows[::2] == rows[1::2]) == pytest.approx(0.5, abs=0.02)

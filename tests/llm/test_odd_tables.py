@@ -20,15 +20,27 @@ from tillworks.llm.suffix_tree import score_texts, train_suffix_tree
 from tillworks.llm.toxicity import score_toxicity
 from tillworks.llm.warc import read_archive, write_archive
 
-ROWS = [(1, "same", "a"), (1, "same", "a"), (2, "b", None), (2, None, "a"), (3, None, None), (None, "x", "a")]
-CLASHING = "row count Score slot shard position rank slice plan node size kept digest matches token_ids a.b"
+ROWS = [
+    (1, "same", "a"),
+    (1, "same", "a"),
+    (2, "b", None),
+    (2, None, "a"),
+    (3, None, None),
+    (None, "x", "a"),
+]
+CLASHING = (
+    "row count Score slot shard position rank slice plan node size kept digest matches "
+    "token_ids a.b"
+)
 EVERY_ROW, EVERY_ID = [1, 1, 2, 2, 3, None], [1, 2, 3]
 
 
 def archived(docs, folder):
     pages = docs.withColumnsRenamed({"doc_id": "page_id", "text": "html", "source": "url"})
     write_archive(pages, f"{folder}/archive", datetime(2025, 1, 1))
-    return read_archive(docs.sparkSession, f"{folder}/archive").withColumnRenamed("page_id", "doc_id")
+    return (
+        read_archive(docs.sparkSession, f"{folder}/archive").withColumnRenamed("page_id", "doc_id")
+    )
 
 
 def stage(name: str):
@@ -56,7 +68,9 @@ BY_ID = {
 
 def odd_documents(spark, rows: list):
     docs = frame(spark, rows, "doc_id long, text string, source string").coalesce(2)
-    return docs.withColumns({name: F.create_map(F.lit(1), F.lit(name)) for name in CLASHING.split()})
+    return docs.withColumns(
+        {name: F.create_map(F.lit(1), F.lit(name)) for name in CLASHING.split()}
+    )
 
 
 @pytest.fixture(scope="module", params=[ROWS, []], ids=["odd", "empty"])
@@ -78,15 +92,25 @@ def test_the_result_is_defined(runs, name):
     assert len(set(map(str.lower, result.column_names))) == result.num_columns
     if name.endswith("stage") and name != "last stage":
         assert result.column_names == docs.columns
-        assert all(row[extra] == [(1, extra)] for row in result.to_pylist() for extra in CLASHING.split())
+        assert all(
+            row[extra] == [(1, extra)] for row in result.to_pylist() for extra in CLASHING.split()
+        )
 
 
 def test_of_rows_that_share_an_id_the_greatest_text_stands(spark):
     rows = by_id(identified(odd_documents(spark, ROWS)))
-    assert [(row["text"], row["source"]) for row in rows] == [("same", "a"), ("b", None), (None, None)]
+    assert [(row["text"], row["source"]) for row in rows] == [
+        ("same", "a"),
+        ("b", None),
+        (None, None),
+    ]
 
 
 def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark):
     # Corrupted on purpose.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff\xe2").cast("string").alias("text"))
-    assert column(load_tokenizer().encode_verified(scan_licenses(docs)).drop("text"), "round_trip") == [True]
+    docs = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(b"a\xff\xe2").cast("string").alias("text")
+    )
+    assert column(
+        load_tokenizer().encode_verified(scan_licenses(docs)).drop("text"), "round_trip"
+    ) == [True]

@@ -36,7 +36,10 @@ def unigram_model(pieces: list[Piece]) -> bytes:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    listed = [field(1, field(1, p.text.encode()) + struct.pack("<BfBB", 21, p.score, 24, p.kind)) for p in pieces]
+    listed = [
+        field(1, field(1, p.text.encode()) + struct.pack("<BfBB", 21, p.score, 24, p.kind))
+        for p in pieces
+    ]
     return b"".join(listed) + field(2, b"\x18\x01\x98\x02\x01") + field(3, b"\x20\x00")
 
 
@@ -44,9 +47,13 @@ def unigram_model(pieces: list[Piece]) -> bytes:
 @given(st.sets(st.text("abé", min_size=1, max_size=4)), st.text("abéc", max_size=20))
 def test_the_trie_finds_exactly_the_keys_at_each_position(keys, text):
     values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
-    search = DoubleArrayTrie.of(values).prefixes(np.frombuffer(data + b"\xff", np.uint8), np.arange(len(data)))
+    search = DoubleArrayTrie.of(values).prefixes(
+        np.frombuffer(data + b"\xff", np.uint8), np.arange(len(data))
+    )
     found = {pair for starts, _, ids in search for pair in zip(starts, ids, strict=True)}
-    assert found == {(at, values[key]) for key in values for at in range(len(data)) if data.startswith(key, at)}
+    assert found == {
+        (at, values[key]) for key in values for at in range(len(data)) if data.startswith(key, at)
+    }
 
 
 @examples
@@ -59,7 +66,9 @@ def test_no_segmentation_scores_higher(scores, texts):
 
     @cache
     def best(rest: str) -> float:
-        options = [score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)]
+        options = [
+            score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)
+        ]
         return max([*options, fallback + best(rest[1:])]) if rest else 0
 
     tokenizer = UnigramTokenizer.of([*BYTES, *(Piece(*piece) for piece in scores.items())])
@@ -73,8 +82,14 @@ def test_the_library_agrees_on_the_same_unigram_model(pieces, tmp_path):
     (tmp_path / "unigram.model").write_bytes(unigram_model(pieces))
     tokenizer = UnigramTokenizer.of(read_pieces(str(tmp_path / "unigram.model")))
     library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
-    texts = ["Hello, world!\n\tÜber 東京 🦩 Привет", " two  spaces ", *(prose(20, n) for n in range(50))]
-    assert tokenizer.encode_block(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    texts = [
+        "Hello, world!\n\tÜber 東京 🦩 Привет",
+        " two  spaces ",
+        *(prose(20, n) for n in range(50)),
+    ]
+    assert tokenizer.encode_block(pa.array(texts)).to_pylist() == library.encode(
+        texts, num_threads=1
+    )
 
 
 def test_merge_ranks_become_log_probabilities(pieces):
@@ -92,8 +107,14 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, tokenizer):
 
 def test_ids_that_no_text_gives_are_decoded_all_the_same(spark, tokenizer):
     start, end, lone_byte = 1, 2, 3 + 0xE2
-    ids = frame(spark, enumerate([None, [start, end], [-5, None, 10**6], [lone_byte]]), "doc_id long, ids array<int>")
-    assert column(ids.withColumn("text", tokenizer.decode("ids")), "text") == ["", "", "⁇  ⁇  ⁇ ", "�"]
+    ids = frame(
+        spark,
+        enumerate([None, [start, end], [-5, None, 10**6], [lone_byte]]),
+        "doc_id long, ids array<int>",
+    )
+    assert column(
+        ids.withColumn("text", tokenizer.decode("ids")), "text"
+    ) == ["", "", "⁇  ⁇  ⁇ ", "�"]
 
 
 def test_a_vocabulary_without_bytes_is_refused():

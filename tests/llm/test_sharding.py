@@ -38,4 +38,6 @@ def test_written_shards_hold_all_rows_and_equal_keys_together(spark, target):
     rows = by_id(write_shards(assigned, target))
     assert rows == by_id(assigned)
     assert len({(row["text"], row["shard"]) for row in rows}) == len(ODD_TEXTS)
-    assert {path.name for path in Path(target).glob("shard=*")} == {f"shard={row['shard']}" for row in rows}
+    assert {path.name for path in Path(target).glob("shard=*")} == {
+        f"shard={row['shard']}" for row in rows
+    }

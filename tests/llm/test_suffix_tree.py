@@ -15,7 +15,11 @@ BORDER = None
 def made_up_text(seed: int) -> str:
     """Noise, and phrases in which the last word depends on one that is three words earlier."""
     rng = random.Random(seed)
-    phrases = ["North of the river", "south of the hills", *(f"n{rng.randrange(40)}" for _ in range(4))]
+    phrases = [
+        "North of the river",
+        "south of the hills",
+        *(f"n{rng.randrange(40)}" for _ in range(4)),
+    ]
     return " ".join(rng.choices(phrases, k=rng.randrange(12)))
 
 
@@ -29,8 +33,12 @@ class PlainTree:
                 for context in contexts:
                     self.counts[context][symbol] += 1
         enough = max(SETTINGS.min_count, SETTINGS.min_share * self.counts[()].total())
-        tried = [context for context, seen in self.counts.items() if context and seen.total() >= enough]
-        passed = [context for context in tried if self.divergence(context) >= SETTINGS.min_divergence]
+        tried = [
+            context for context, seen in self.counts.items() if context and seen.total() >= enough
+        ]
+        passed = [
+            context for context in tried if self.divergence(context) >= SETTINGS.min_divergence
+        ]
         self.tried = len(tried)
         self.kept = {(), *(context[cut:] for context in passed for cut in range(len(context)))}
 
@@ -52,11 +60,15 @@ class PlainTree:
 
     def divergence(self, context) -> float:
         seen = self.counts[context]
-        gains = [math.log(self.p(context, s, 1) / self.p(context[1:], s, 1)) for s in seen.elements()]
+        gains = [
+            math.log(self.p(context, s, 1) / self.p(context[1:], s, 1)) for s in seen.elements()
+        ]
         return sum(gains) / len(gains)
 
     def scores(self, text) -> tuple:
-        steps = [(max(self.kept.intersection(own), key=len), symbol) for own, symbol in self.steps(text)]
+        steps = [
+            (max(self.kept.intersection(own), key=len), symbol) for own, symbol in self.steps(text)
+        ]
         return (
             len(steps),
             sum(symbol in self.counts[()] for _, symbol in steps),
@@ -74,7 +86,9 @@ def tree(spark):
 
 
 def measures(result) -> list[tuple]:
-    return [(row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in by_id(result)]
+    return [
+        (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in by_id(result)
+    ]
 
 
 def test_contexts_of_several_lengths_are_kept_and_others_dropped(tree):
@@ -83,7 +97,9 @@ def test_contexts_of_several_lengths_are_kept_and_others_dropped(tree):
     assert lengths == Counter(map(len, plain.kept))
     assert set(lengths) == {0, 1, 2, 3} and lengths.total() < plain.tried
     for context in plain.kept:
-        assert math.isclose(sum(plain.p(context, symbol) for symbol in [*plain.counts[()], "unseen"]), 1)
+        assert math.isclose(
+            sum(plain.p(context, symbol) for symbol in [*plain.counts[()], "unseen"]), 1
+        )
 
 
 @pytest.mark.parametrize("broadcast_entries", [0, 50, 10**6])
@@ -91,7 +107,11 @@ def test_scores_are_those_of_the_plain_model_however_much_is_broadcast(
     spark, tree, broadcast_entries, monkeypatch
 ):
     monkeypatch.setattr(suffix_tree, "REQUEST_BYTES_PER_TASK", 500)
-    texts, plain = [*map(made_up_text, range(290, 340)), *ODD_TEXTS, "of the unheard of"], PlainTree(TRAINING)
+    texts, plain = [
+        *map(made_up_text, range(290, 340)),
+        *ODD_TEXTS,
+        "of the unheard of",
+    ], PlainTree(TRAINING)
     found = measures(score_texts(documents(spark, texts), tree, broadcast_entries))
     assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
 
@@ -105,4 +125,7 @@ def test_context_helps_on_held_out_texts_and_a_long_one_is_scored_whole(spark, t
 
 def test_a_tree_that_has_seen_nothing_knows_no_token(spark):
     tree = train_suffix_tree(documents(spark, []))
-    assert measures(score_texts(documents(spark, ["a b", None]), tree)) == [(3, 0, 0, 0), (1, 0, 0, 0)]
+    assert measures(score_texts(documents(spark, ["a b", None]), tree)) == [
+        (3, 0, 0, 0),
+        (1, 0, 0, 0),
+    ]

@@ -43,7 +43,9 @@ def test_held_out_documents_are_judged_rightly_and_their_sentences_located(spark
 
 def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     texts = ["", "grumkish", "calm", "Grumkish? Calm. GRUMKISH grumkish"]
-    leak, rude, calm, whole = [1 - p for p in column(score_toxicity(documents(spark, texts), model), "score")]
+    leak, rude, calm, whole = [
+        1 - p for p in column(score_toxicity(documents(spark, texts), model), "score")
+    ]
     assert math.isclose(whole, leak * (rude / leak) ** 2 * (calm / leak), rel_tol=1e-4)
     assert rude < 0.3
 

@@ -83,7 +83,13 @@ def test_a_file_with_other_content_fails_the_read(spark, archive, tmp_path):
 
 def test_odd_pages_and_the_least_size_of_a_revisit(spark, target):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 9", long_text()
-    rows = [(-1, None, None), (2, "", ""), (3, "a b\r\nX: y", tricky), (4, "u", long), (5, "u", long)]
+    rows = [
+        (-1, None, None),
+        (2, "", ""),
+        (3, "a b\r\nX: y", tricky),
+        (4, "u", long),
+        (5, "u", long),
+    ]
     write_archive(frame(spark, rows, PAGES), target, NOON, min_revisit_bytes=1)
     pages = by_id(read_archive(spark, target), "page_id")
     assert [(page["url"], page["payload"], page["refers_to"]) for page in pages] == [

@@ -74,7 +74,7 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def block_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Cut rows of texts or lists into blocks. A row that is larger than a block is one by itself."""
+    """Cut rows of texts or lists into blocks. A row larger than a block is one by itself."""
     sizes = np.full(len(columns[0]), ROW_OVERHEAD_BYTES)
     for column in columns:
         measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length

@@ -64,7 +64,9 @@ class Contexts:
             for depth in range(len(context)):
                 ancestors[depth, numbers[context]] = numbers[context[-depth - 1 :]]
         edges = np.array([numbers[context[1:]] ^ context[0] for context in ordered], np.int64)
-        children, zeros = Lookup(edges, np.arange(1, len(numbers))), np.zeros(len(numbers), np.int64)
+        children, zeros = (
+            Lookup(edges, np.arange(1, len(numbers))), np.zeros(len(numbers), np.int64)
+        )
         return cls(children, ancestors, np.ones(len(numbers), bool), zeros, zeros, discount, shards)
 
     @property
@@ -78,7 +80,7 @@ class Contexts:
         return replace(self, is_kept=is_kept)
 
     def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from 0, the positions that follow a kept context that long, and its node."""
+        """For each depth from 0, the positions after a kept context that long, and its node."""
         places, nodes, depth = np.arange(1, len(symbols)), np.full(len(symbols) - 1, ROOT), 0
         while len(places):
             yield places, nodes
@@ -88,7 +90,7 @@ class Contexts:
             places, nodes = places[deeper], nodes[deeper]
 
     def shard_of(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Where the count of a symbol after a node lies, with its counts after the node's ancestors.
+        """Where a symbol's count after a node lies, with its counts after the node's ancestors.
 
         A frequent symbol, which is a context itself, is spread by the word before it. Its count at
         the root then lies elsewhere, but is known to all as that context's total.

@@ -133,7 +133,9 @@ def _group(bucket: list[pa.RecordBatch]) -> pa.RecordBatch:
     ids, sizes = records["doc_id"].to_numpy().copy(), np.zeros(len(records), np.int64)
     np.minimum.at(ids, leaders, records["doc_id"].to_numpy())
     np.add.at(sizes, leaders, records["group_size"].to_numpy())
-    return pa.record_batch([ids, records["digest"], sizes, contents], schema=RECORD).filter(sizes > 0)
+    return (
+        pa.record_batch([ids, records["digest"], sizes, contents], schema=RECORD).filter(sizes > 0)
+    )
 
 
 class GraceTable(ExitStack):

@@ -25,7 +25,7 @@ MATCH = "likeness double, shared array<struct<start: int, other_start: int, leng
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of anchors and their inner substrings. About 2 / (k - s + 1) k-mers are anchors."""
+    """The lengths of anchors and their parts. The share of anchors is about 2 / (k - s + 1)."""
 
     k: int = 32
     s: int = 8
@@ -35,7 +35,7 @@ class Syncmers:
             raise ValueError("s must be positive, and k from 1 to 255 greater")
 
     def fingerprint(self, text: str) -> Column:
-        """The anchors of a whole text with their positions, as a string. Equal texts get equal ones.
+        """The anchors of a whole text with their positions, as a string.
 
         The first and last k-mer are added, so that no end of the text is left uncovered, and a text
         shorter than k is its own anchor. A null or empty text has the empty fingerprint.

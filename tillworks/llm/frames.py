@@ -5,7 +5,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ from tillworks.sources.scratch import materialize
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/{name}.parquet")
+
+
 def valid_text(column: str) -> Column:
     """The text with null as empty, and U+FFFD in place of bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -49,7 +53,9 @@ def by_blocks(compute: Callable[..., pa.Array], result_type: str, *inputs: Colum
 
     def in_blocks(*columns: pa.Array) -> pa.Array:
         blocks = block_slices(*columns)
-        return pa.concat_arrays([compute(*[column[block] for column in columns]) for block in blocks])
+        return pa.concat_arrays(
+            [compute(*[column[block] for column in columns]) for block in blocks]
+        )
 
     return F.arrow_udf(in_blocks, result_type)(*inputs)
 
@@ -76,7 +82,7 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but the shuffle files go at once, not at the next garbage collection."""
+    """Like ``materialize``, but its shuffle files go at once, without a garbage collection."""
     settings = rows.sparkSession.conf
     chosen = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")

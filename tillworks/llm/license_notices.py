@@ -55,7 +55,10 @@ _SENTENCES = [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *[
         (

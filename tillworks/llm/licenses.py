@@ -29,7 +29,12 @@ FIELDS = (
     "licenses array<string>, "
     "matches array<struct<license: string, containment: double, start: int, end: int>>"
 )
-_MATCH = {"license": pa.string(), "containment": pa.float64(), "start": pa.int32(), "end": pa.int32()}
+_MATCH = {
+    "license": pa.string(),
+    "containment": pa.float64(),
+    "start": pa.int32(),
+    "end": pa.int32(),
+}
 _RESULT = pa.struct({"licenses": pa.list_(pa.string()), "matches": pa.list_(pa.struct(_MATCH))})
 
 
@@ -62,7 +67,7 @@ def _window_keys(windows: np.ndarray, bands: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BandIndex:
-    """The buckets of templates with one stride. Any stretch of three strides lies in some window."""
+    """The buckets of templates with one stride. Any three strides of text lie in a window."""
 
     templates: list[Template]
     stride: int
@@ -141,7 +146,9 @@ class LicenseScanner:
             for text, places, template in index.retrieve(hashes, offsets):
                 found = template.shingles.searchsorted(hashes[places]) % len(template.shingles)
                 is_shared = template.shingles[found] == hashes[places]
-                first_places = dict(zip(found[is_shared][::-1], places[is_shared][::-1], strict=True))
+                first_places = dict(
+                    zip(found[is_shared][::-1], places[is_shared][::-1], strict=True)
+                )
                 share = len(first_places) / len(template.shingles)
                 if share >= self.containment:
                     own = np.array([*first_places.values()]) + words.offsets[text] - offsets[text]
@@ -151,7 +158,9 @@ class LicenseScanner:
         best = _without_overlaps(verified, len(words.starts))
         first, last = np.array([match[-2:] for match in best], np.int64).reshape(-1, 2).T
         matches = [[] for _ in range(len(texts))]
-        for match, text, *span in zip(best, words.text_of(first), *words.spans(first, last), strict=True):
+        for match, text, *span in zip(
+            best, words.text_of(first), *words.spans(first, last), strict=True
+        ):
             matches[text].append((match.license, match.containment, *span))
         return pa.array([(sorted({match[0] for match in own}), own) for own in matches], _RESULT)
 
@@ -178,7 +187,9 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
     from 0, the end excluded. Case, punctuation and line breaks do not matter. Of notices that
     overlap, such as those of two versions, the one that is found most fully wins.
 
-    Every row is scanned by itself and nothing is shuffled, so repeated rows and null ids stay. A null
-    or empty text has empty lists. Columns named like the results are replaced.
+    Every row is scanned by itself and nothing is shuffled, so repeated rows and null ids stay. A
+    null or empty text has empty lists. Columns named like the results are replaced.
     """
-    return with_fields(docs, (scanner or LicenseScanner.of()).scan_block, FIELDS, valid_text("text"))
+    return with_fields(
+        docs, (scanner or LicenseScanner.of()).scan_block, FIELDS, valid_text("text")
+    )

@@ -29,8 +29,8 @@ from tillworks.sources.scratch import materialize
 class Similarity(NamedTuple):
     """When documents are linked, and how candidates are found.
 
-    A pair at the threshold shares no bucket with a chance of (1 - threshold ** rows) ** bands, which
-    is three in a million by default, and less for pairs that are more alike.
+    A pair at the threshold shares no bucket with a chance of (1 - threshold ** rows) ** bands,
+    which is three in a million by default, and less for pairs that are more alike.
     """
 
     shingle_words: int = 5
@@ -48,8 +48,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """Group the documents that chains of links connect; a link is a Jaccard similarity of shingles.
 
     Words are what lies between white space, with A to Z in lower case. Returns per document its
-    ``doc_id``, ``n_shingles``, the smallest id that it reaches as ``component_id``, and whether it is
-    that one (``kept``). Shingles are compared by 64-bit hashes, and only between two documents.
+    ``doc_id``, ``n_shingles``, the smallest id that it reaches as ``component_id``, and whether it
+    is that one (``kept``). Shingles are compared by 64-bit hashes, and only between two documents.
 
     A text with fewer words than a shingle has them all as its one shingle. A null text, or one
     without words, is linked with nothing. Rows without an id are left out, rows that share an id
@@ -67,13 +67,17 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     nodes = materialize(members.select("node").distinct(), "nodes")
     sets = materialize(_full_sets(texts, nodes, similarity), "sets")
-    components = _joined(nodes.withColumn("component", F.col("node")), _stars(members), sets, similarity)
+    components = _joined(
+        nodes.withColumn("component", F.col("node")), _stars(members), sets, similarity
+    )
     unsettled = materialize(_unsettled(members, components).select("node").distinct(), "unsettled")
     if not unsettled.isEmpty():
         components = _settle(unsettled, components, sets, similarity)
 
     labelled = lookup_join(sketches, copies, ["doc_id"], key_count=copies.count())
-    labelled = labelled.withColumn("node", F.coalesce("node", "doc_id")).join(components, "node", "left")
+    labelled = labelled.withColumn("node", F.coalesce("node", "doc_id")).join(
+        components, "node", "left"
+    )
     component_id = F.coalesce("component", "node")
     return labelled.select(
         "doc_id",
@@ -84,7 +88,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``size`` and ``digest`` of each document's set, and its bucket in each of the ``bands``."""
+    """The ``size`` and ``digest`` of each document's set, and its buckets in ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -100,9 +104,11 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents whose set a document with a smaller id has too, with the smallest as ``node``."""
+    """The documents whose set one with a smaller id has too, with the smallest as ``node``."""
     worded = sketches.where(F.col("size") > 0).select("digest", "doc_id")
-    groups = worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    groups = worded.groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    )
     grouped = lookup_join(worded, groups.where(F.col("copies") > 1), ["digest"], "inner")
     copies = grouped.where(F.col("doc_id") != F.col("node")).select("doc_id", "node")
     return materialize(copies, "copies")
@@ -136,7 +142,7 @@ def _joined(
 ) -> DataFrame:
     """Each ``node`` with its ``component`` once those ``pairs`` that prove similar are linked."""
     pairs = pairs.where(F.col("src") != F.col("dst")).distinct()
-    # A hot centre comes last, when the rows are heavy enough for Spark to see the skew and split it.
+    # A hot centre comes last, when the rows are heavy enough for Spark to see and split it.
     for end in ("src", "dst"):
         pairs = pairs.join(sets.toDF(end, f"{end}_set"), end)
     common = F.size(F.array_intersect("src_set", "dst_set"))
@@ -179,7 +185,9 @@ def _settle(
         "bucket", "node", "size", (size - F.row_number().over(from_last)).alias("skipped")
     )
     prefixes = ordered.where(similarity.reached(size - skipped, size))
-    members = _with_centres(materialize_and_release(prefixes, "prefixes"), F.struct(skipped, "node"))
+    members = _with_centres(
+        materialize_and_release(prefixes, "prefixes"), F.struct(skipped, "node")
+    )
     least_union = F.greatest(size + F.col("centre.skipped"), skipped + F.col("least_size"))
     members = materialize(members.where(similarity.reached(size - skipped, least_union)), "members")
 
@@ -194,4 +202,6 @@ def _settle(
         (F.col("component") != F.col("other.component"))
         & similarity.reached(common, size + F.col("other.size") - common)
     )
-    return _joined(components, pairs.select("other.node", "node").toDF("src", "dst"), sets, similarity)
+    return _joined(
+        components, pairs.select("other.node", "node").toDF("src", "dst"), sets, similarity
+    )

@@ -4,10 +4,14 @@ Spark's cost per row is many times that of a record of a few numbers. So a task
 into one binary ``packet`` per ``shard``, and Spark groups the packets.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tillworks.llm.arrays import binaries, bytes_of, run_starts
+from tillworks.llm.arrays import binaries, bytes_of, mix, run_starts
 
 PACKETS = "shard int, packet binary"
 
@@ -28,3 +32,32 @@ def unpack(rows: pa.RecordBatch | pa.Table, layout: np.dtype) -> list[np.ndarray
     data = [bytes_of(chunk)[0] for chunk in pa.table(rows)["packet"].chunks]
     records = np.concatenate([np.zeros(0, np.uint8), *data]).view(layout)
     return [records[name].copy() for name in layout.names]
+
+
+def _addends(count: int) -> np.dtype:
+    return np.dtype(",".join(["<i8", *["<f8"] * count]))
+
+
+def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    numbers, distinct = pd.factorize(keys.astype(np.int64))
+    return [distinct, *(np.bincount(numbers, column).astype(float) for column in values)]
+
+
+def pack_sums(shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Packets of each key's sums of the values, dealt by key, for ``sum_packets``."""
+    sums = _summed(keys, *values)
+    return pack(mix(sums[0].view(np.uint64)) % shards, _addends(len(values)), *sums)
+
+
+def sum_packets(packets: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """A row per key with the totals of all ``pack_sums``, under these names."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts.append(unpack(batch, _addends(len(values))))
+            parts = [_summed(*map(np.concatenate, zip(*parts, strict=True)))]
+        yield pa.record_batch(parts[0], [key, *values])
+
+    schema = ", ".join([f"{key} long", *(f"{name} double" for name in values)])
+    return packets.groupBy("shard").applyInArrow(total, schema)

@@ -108,7 +108,9 @@ class UnigramTokenizer:
         piece, falls back to its bytes and is not mistaken for a space when decoded.
         """
         surfaces = [_surface(piece) for piece in pieces]
-        kinds, scores = np.array([p.kind for p in pieces]), np.array([p.score for p in pieces], float)
+        kinds, scores = np.array([p.kind for p in pieces]), np.array(
+            [p.score for p in pieces], float
+        )
         byte_ids = np.array(sorted(np.flatnonzero(kinds == BYTE), key=surfaces.__getitem__))
         if len(byte_ids) != 256:
             raise ValueError("byte fallback needs a vocabulary with all 256 byte pieces")
@@ -154,7 +156,9 @@ class UnigramTokenizer:
         """Cut the texts wherever no piece can span, and search each distinct segment once."""
         data, offsets = bytes_of(texts)
         has_text = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][has_text], SPACE), offsets + offsets_of(has_text)
+        data, offsets = (
+            np.insert(data, offsets[:-1][has_text], SPACE), offsets + offsets_of(has_text)
+        )
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -162,7 +166,9 @@ class UnigramTokenizer:
         segments = binaries(data, cuts).dictionary_encode()
         distinct = segments.dictionary
         paths = [self._best_paths(distinct[block]) for block in block_slices(distinct)]
-        paths = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(segments.indices)
+        paths = (
+            pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(segments.indices)
+        )
         return lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _lattice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +215,9 @@ class UnigramTokenizer:
     def decode_block(self, ids: pa.Array) -> pa.Array:
         """The UTF-8 bytes of each list of ids."""
         surfaces = pa.concat_arrays([self.surfaces, pa.array([UNKNOWN_TEXT.encode()])])
-        known = np.minimum(ids.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(self.surfaces))
+        known = np.minimum(
+            ids.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(self.surfaces)
+        )
         data, offsets = bytes_of(surfaces.take(known))
         offsets = offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         firsts = offsets[:-1][np.diff(offsets) > 0]

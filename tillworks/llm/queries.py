@@ -1,7 +1,7 @@
 """The corpus jobs: each applies one operator to a whole table in a source folder.
 
-The folder holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id, toxic) and
-``pages.parquet`` (page_id, url, html). A job needs only the tables that it reads.
+The folder holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id, toxic)
+and ``pages.parquet`` (page_id, url, html). A job needs only the tables that it reads.
 """
 
 import os
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.exact_dedup import exact_duplicates
-from tillworks.llm.frames import valid_text
+from tillworks.llm.frames import read_table
 from tillworks.llm.licenses import scan_licenses
 from tillworks.llm.mixing import pfair_mix
 from tillworks.llm.near_dedup import Similarity, near_duplicates
@@ -28,10 +28,6 @@ TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
 def held_out(folds: int) -> Column:
     """Whether a document lies in the one of so many folds that models do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 1).alias("held_out")
@@ -69,7 +65,9 @@ def archive_pages(
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def tokenize_documents(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, source: str, model_file: str | None = None
+) -> DataFrame:
     """Encode every document as SentencePiece ids, and confirm that they decode to its text."""
     encoded = load_tokenizer(model_file).encode_verified(read_table(spark, source, "documents"))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")

@@ -52,8 +52,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add the ``slot`` that each row's keys hash to and the ``shard`` that owns it.
 
-    The table has ``table_size`` rows and is broadcast, so placing a row is one lookup and nothing is
-    shuffled. Equal keys get the same shard, also in repeated rows, and null is a key like any
+    The table has ``table_size`` rows and is broadcast, so placing a row is one lookup and nothing
+    is shuffled. Equal keys get the same shard, also in repeated rows, and null is a key like any
     other. Columns named like the results are replaced, and no rows give no rows.
     """
     table = lookup_table(shards, table_size)

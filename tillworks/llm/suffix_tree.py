@@ -17,16 +17,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import lists, owners, text_blocks
 from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, merge_counts, symbols_of
 from tillworks.llm.frames import identified, materialize_and_release
-from tillworks.llm.packets import PACKETS, pack, unpack
+from tillworks.llm.packets import PACKETS, pack, pack_sums, sum_packets, unpack
 from tillworks.operators.joins import lookup_join, spread
 from tillworks.session import task_count
+from tillworks.sources.scratch import materialize
 
 TOKENS_PER_SHARD = 2_000_000
+NODE_SHARDS = 64
 RECORDS_AT_ONCE = 500_000
 # Stored packets are small, since Spark reads several thousand rows of a file at a time.
 STORED_RECORDS = 256
@@ -34,7 +35,7 @@ REQUEST_BYTES_PER_TASK = 32 << 20
 BROADCAST_ENTRIES = 1_000_000
 COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
 REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
-SUMS = "doc_id long, n_tokens long, n_known double, base_score double, score double"
+SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
 class TreeSettings(NamedTuple):
@@ -76,30 +77,34 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     contexts = Contexts.of(candidates, settings.discount, shards)
     counts = _count_symbols(texts, contexts)
 
-    def by_node(weigh: Callable[..., list[np.ndarray]], *fields: str) -> np.ndarray:
-        def add_up(nodes: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-            numbers, present = pd.factorize(nodes)
-            return [present, *(np.bincount(numbers, weights) for weights in weigh(nodes, *others))]
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, _, seen in (unpack(batch, COUNT) for batch in batches):
+            yield pack_sums(NODE_SHARDS, nodes, seen, np.ones(len(nodes)))
 
-        schema = ", ".join(["node int", *(f"{field} double" for field in fields)])
-        sums = np.zeros((len(fields), len(contexts.totals)))
-        for node, *values in _by_shard(counts, add_up, schema).groupBy("node").sum(*fields).collect():
-            sums[:, node] = values
-        return sums
-
-    totals, kinds = by_node(lambda nodes, _, seen: [seen, np.ones(len(nodes))], "total", "kinds")
-    contexts = replace(contexts, totals=totals, kinds=kinds)
-    is_tried = totals >= max(settings.min_count, settings.min_share * tokens)
+    contexts = replace(
+        contexts, **_by_node(counts.mapInArrow(totals, PACKETS), contexts, "totals", "kinds")
+    )
+    is_tried = contexts.totals >= max(settings.min_count, settings.min_share * tokens)
 
-    def gains(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
-        at, weights = np.flatnonzero(is_tried[nodes] & (nodes != ROOT)), np.zeros(len(nodes))
+    def gains(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(is_tried[nodes] & (nodes != ROOT))
         rows = contexts.probabilities(Lookup(nodes ^ symbols, seen), nodes[at], symbols[at], True)
         depth, entry = contexts.depths[nodes[at]], np.arange(len(at))
-        weights[at] = seen[at] * np.log(rows[depth, entry] / rows[depth - 1, entry])
-        return [weights]
+        ratios = rows[depth, entry] / rows[depth - 1, entry]
+        return pack_sums(NODE_SHARDS, nodes[at], seen[at] * np.log(ratios))
+
+    gain = _by_node(_by_shard(counts, gains, PACKETS), contexts, "gain")["gain"]
+    diverges = gain >= settings.min_divergence * contexts.totals
+    return SuffixTree(contexts.pruned(is_tried & diverges), counts)
 
-    (gain,) = by_node(gains, "gain")
-    return SuffixTree(contexts.pruned(is_tried & (gain >= settings.min_divergence * totals)), counts)
+
+def _by_node(packets: DataFrame, contexts: Contexts, *names: str) -> dict[str, np.ndarray]:
+    """The sums in packets that are keyed by node, as arrays."""
+    sums = np.zeros((len(names), len(contexts.totals)))
+    totals = materialize_and_release(sum_packets(packets, "node", names), "node_sums")
+    for node, *values in totals.collect():
+        sums[:, node] = values
+    return dict(zip(names, sums, strict=True))
 
 
 def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[int, list[tuple]]:
@@ -155,7 +160,9 @@ def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
         if parts:
             yield dealt(parts)
 
-    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
             parts = [merged([*parts, unpack(batch, COUNT)])]
@@ -166,12 +173,11 @@ def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
     return materialize_and_release(shards.applyInArrow(total, PACKETS), "counts")
 
 
-def _by_shard(counts: DataFrame, compute: Callable[..., list], schema: str) -> DataFrame:
-    """The columns that ``compute`` makes of each shard's nodes, symbols and counts."""
-    names = StructType.fromDDL(schema).names
+def _by_shard(counts: DataFrame, compute: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of each shard's nodes, symbols and counts."""
 
     def apply(packets: pa.Table) -> pa.Table:
-        return pa.table(compute(*unpack(packets, COUNT)), names)
+        return pa.table(compute(*unpack(packets, COUNT)))
 
     return counts.groupBy("shard").applyInArrow(apply, schema)
 
@@ -180,13 +186,15 @@ def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]
     """The keys and measures of each shard's most frequent entries, ``limit`` in all at most."""
     contexts = tree.contexts
 
-    def most_frequent(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> list:
+    def most_frequent(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
         kept, keys = np.flatnonzero(contexts.is_kept[nodes]), nodes ^ symbols
         top = kept[np.argsort(-seen[kept])[: limit // contexts.shards]]
-        return [keys[top], *contexts.measures(Lookup(keys, seen), nodes[top], symbols[top])]
+        measures = contexts.measures(Lookup(keys, seen), nodes[top], symbols[top])
+        return pa.record_batch([keys[top], *measures], ["key", *SUMS[1:]])
 
-    schema = "key long, known double, base_score double, score double"
-    keys, *measures = _by_shard(tree.counts, most_frequent, schema).toArrow().columns
+    schema = "key long, n_known double, base_score double, score double"
+    common = materialize_and_release(_by_shard(tree.counts, most_frequent, schema), "common")
+    keys, *measures = common.toArrow().columns
     return pd.Index(keys.to_numpy()), np.array([measure.to_numpy() for measure in measures])
 
 
@@ -203,16 +211,15 @@ def score_texts(
     A null text is empty. Rows without an id are left out, rows that share an id are one document
     (see ``identified``), other columns are ignored, and no rows give no rows.
     """
-    contexts, names = tree.contexts, StructType.fromDDL(SUMS).names
-    common = docs.sparkSession.sparkContext.broadcast(_common_entries(tree, broadcast_entries))
+    spark, contexts = docs.sparkSession, tree.contexts
+    common = spark.sparkContext.broadcast(_common_entries(tree, broadcast_entries))
+    tasks = task_count(spark)
 
-    def summed(doc_ids: np.ndarray, measures: np.ndarray) -> pa.Table:
-        numbers, distinct = pd.factorize(doc_ids)
-        sums = [np.bincount(numbers, measure).astype(float) for measure in measures]
-        return pa.table([distinct, np.bincount(numbers), *sums], names)
+    def sums(doc_ids: np.ndarray, measures: np.ndarray) -> pa.RecordBatch:
+        return pack_sums(tasks, doc_ids, np.ones(len(doc_ids)), *measures)
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of sums for the symbols that are known here, and packets of requests for the rest."""
+        """Packets of sums for the symbols known here, and of requests for the rest."""
         common_keys, measures = common.value
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
@@ -222,28 +229,31 @@ def score_texts(
             wanted = states[1:], symbols[1:], block["doc_id"].to_numpy()[owners(lengths)]
             entry = common_keys.get_indexer(wanted[0] ^ wanted[1])
             rare = [column[entry < 0] for column in wanted]
-            sums = summed(wanted[2][entry >= 0], measures[:, entry[entry >= 0]])
-            requests = pa.table(pack(contexts.shard_of(*rare[:2]), REQUEST, *rare))
-            yield from pa.concat_tables([sums, requests], promote_options="default").to_batches()
+            known = sums(wanted[2][entry >= 0], measures[:, entry[entry >= 0]])
+            requests = pack(contexts.shard_of(*rare[:2]), REQUEST, *rare)
+            for packets in (known, requests):
+                yield packets.append_column("asks", pa.repeat(packets is requests, len(packets)))
 
     def score_rare(requests: pa.Table, packets: pa.Table) -> pa.Table:
         nodes, symbols, seen = unpack(packets, COUNT)
         *wanted, doc_ids = unpack(requests, REQUEST)
-        return summed(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted))
+        return pa.table(sums(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)))
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-    partial = materialize_and_release(texts.mapInArrow(score_common, f"{SUMS}, {PACKETS}"), "partial")
-    requests, counts = _split_busy_shards(partial.select("shard", "packet").dropna(), tree.counts)
-    answers = requests.cogroup(counts).applyInArrow(score_rare, SUMS)
-    sums = partial.select(*names).dropna().union(answers).groupBy("doc_id").sum(*names[1:])
-    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return sums.toDF(*names).withColumns({"n_known": F.col("n_known").cast("long"), "perplexity": perplexity})
+    sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, asks boolean"), "packets")
+    requests, counts = _split_busy_shards(sent.where("asks"), tree.counts)
+    answers = requests.cogroup(counts).applyInArrow(score_rare, PACKETS)
+    totals = sum_packets(sent.where(~F.col("asks")).drop("asks").union(answers), "doc_id", SUMS)
+    whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
+    return totals.withColumns(
+        whole | {"perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))}
+    )
 
 
 def _split_busy_shards(requests: DataFrame, counts: DataFrame) -> list[GroupedData]:
     """Both grouped alike, a shard in as many copies as its requests need to be of bounded size."""
     copies = F.ceil(F.sum(F.length("packet")) / REQUEST_BYTES_PER_TASK).alias("copies")
-    demand = materialize_and_release(requests.groupBy("shard").agg(copies), "demand")
+    demand = materialize(requests.groupBy("shard").agg(copies), "demand")
     parts = (
         (requests, F.pmod(F.xxhash64("packet"), F.col("copies"))),
         (counts, F.explode(F.sequence(F.lit(0), F.col("copies") - 1))),

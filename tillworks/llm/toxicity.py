@@ -124,10 +124,13 @@ def score_toxicity(
     ``offending`` lists the sentences that are more likely toxic than not, and always the worst one
     of a toxic document, from first word to last in code points counted from 0, the end excluded.
 
-    Every row is scored by itself and nothing is shuffled, so repeated rows and null ids stay. A null
-    or empty text has no sentences and scores the leak. Columns named like the results are replaced.
+    Every row is scored by itself and nothing is shuffled, so repeated rows and null ids stay. A
+    null or empty text has no sentences and scores the leak. Columns named like the results are
+    replaced.
     """
-    return with_fields(docs, lambda texts: model.judge(texts, threshold), FIELDS, valid_text("text"))
+    return with_fields(
+        docs, lambda texts: model.judge(texts, threshold), FIELDS, valid_text("text")
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -113,7 +113,9 @@ def _shard_number(digests: DataFrame, shards: int) -> Column:
     """
     chance = F.xxhash64("page_id") / 2.0**64 + 0.5
     by_priority = digests.orderBy(chance / (F.col("size") + ROW_OVERHEAD_BYTES), "page_id")
-    sample = sorted(map(tuple, by_priority.select("url", "page_id").take(SAMPLES_PER_SHARD * shards)))
+    sample = sorted(
+        map(tuple, by_priority.select("url", "page_id").take(SAMPLES_PER_SHARD * shards))
+    )
     bounds = [sample[len(sample) * shard // shards] for shard in range(1, shards) if sample]
 
     def number(urls: pa.Array, ids: pa.Array) -> pa.Array:

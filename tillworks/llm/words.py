@@ -44,7 +44,9 @@ class Words(NamedTuple):
     def spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The starts and ends, in code points of their texts, of runs of words."""
         trailing_bytes = np.flatnonzero((self.raw & 0xC0) == 0x80)
-        places = np.array([self.text_starts[self.text_of(first)], self.starts[first], self.ends[last]])
+        places = np.array(
+            [self.text_starts[self.text_of(first)], self.starts[first], self.ends[last]]
+        )
         places -= np.searchsorted(trailing_bytes, places)
         return (places[1:] - places[0]).astype(np.int32)
 
