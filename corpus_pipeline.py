@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.exact_dedup import exact_duplicates
-from tillworks.llm.frames import only_kept
+from tillworks.llm.frames import only_kept, read_table
 from tillworks.llm.mixing import pfair_mix
 from tillworks.llm.near_dedup import near_duplicates
-from tillworks.llm.queries import load_tokenizer, read_table, toxicity_model
+from tillworks.llm.queries import load_tokenizer, toxicity_model
 from tillworks.llm.toxicity import drop_toxic
 from tillworks.sources.scratch import materialize
 
