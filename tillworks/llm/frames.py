@@ -78,7 +78,7 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents without those whose decision (doc_id, kept) is to go, one row for each id."""
     dropped = materialize(decisions.where(~F.col("kept")).select("doc_id"), "dropped")
     remaining = lookup_join(identified(docs), dropped, ["doc_id"], "left_anti", dropped.count())
-    return remaining.to(docs.schema)
+    return remaining.select(*["`{}`".format(name.replace("`", "``")) for name in docs.columns])
 
 
 def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
