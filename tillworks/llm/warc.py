@@ -111,11 +111,12 @@ def _shard_number(digests: DataFrame, shards: int) -> Column:
     Spark's own range bounds change from run to run. These come from a sample that hashes choose, in
     which a page's chance follows its size. The id in the key lets a hot URL span several shards.
     """
-    chance = F.xxhash64("page_id") / 2.0**64 + 0.5
-    by_priority = digests.orderBy(chance / (F.col("size") + ROW_OVERHEAD_BYTES), "page_id")
-    sample = sorted(
-        map(tuple, by_priority.select("url", "page_id").take(SAMPLES_PER_SHARD * shards))
-    )
+    wanted, weight = SAMPLES_PER_SHARD * shards, F.col("size") + ROW_OVERHEAD_BYTES
+    priority = (F.xxhash64("page_id") / 2.0**64 + 0.5) / weight
+    # About twice as many pages as are wanted pass, so no task has many to offer.
+    likely = digests.where(priority * digests.agg(F.sum(weight)).first()[0] <= 2 * wanted)
+    sample = likely.orderBy(priority, "page_id").select("url", "page_id").take(wanted)
+    sample = sorted(map(tuple, sample))
     bounds = [sample[len(sample) * shard // shards] for shard in range(1, shards) if sample]
 
     def number(urls: pa.Array, ids: pa.Array) -> pa.Array:
