@@ -37,6 +37,7 @@ class Training(NamedTuple):
     max_examples: int = 50_000  # labelled documents to learn from, chosen by a hash of their id
     max_features: int = 5_000  # the words and stems that tell most about the label
     min_evidence: float = 5.0  # log-likelihood ratio that a feature must reach to be one of them
+    min_odds_ratio: float = 3.0  # and its effect, since in a large sample even 'the' is significant
     penalty: float = 0.03  # L1 cost of a unit of weight, in nats
     steps: int = 400
     step_size: float = 0.2
@@ -210,7 +211,9 @@ def _telling_features(examples: DataFrame, settings: Training) -> np.ndarray:
         + _log_likelihood(all_toxic - toxic, all_total - total)
         - _log_likelihood(all_toxic, all_total)
     )
-    raising = counts.where(toxic * all_total > all_toxic * total)
+    raising = counts.where(
+        toxic * (all_total - all_toxic) > settings.min_odds_ratio * all_toxic * (total - toxic)
+    )
     best = raising.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "feature")
     return np.array([row.feature for row in best.take(settings.max_features)], np.int64)
 
