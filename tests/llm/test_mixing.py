@@ -33,11 +33,8 @@ def test_weights_are_exact_if_they_fit_a_period():
 
 
 def test_the_mix_keeps_its_weights_until_a_source_runs_out(spark, configure):
-    docs, weights = corpus(spark, {"web": 600, "books": 60, None: 90, "spam": 9}), {
-        "web": 5,
-        "books": 3,
-        "": 2,
-    }
+    docs = corpus(spark, {"web": 600, "books": 60, None: 90, "spam": 9})
+    weights = {"web": 5, "books": 3, "": 2}
     mixed = pfair_mix(docs, weights, block_size=2)
     rows, served = in_order(mixed), Counter()
     assert [row.position for row in rows] == list(range(len(rows)))
@@ -75,6 +72,20 @@ def test_by_default_only_sources_above_the_mean_are_thinned(spark):
     assert Counter(row.source for row in rows) == {"hot": 240, "a": 28, "b": 1}
 
 
+def test_weights_can_be_shares_of_tokens(spark):
+    lengths = [("long", 30)] * 40 + [("short", 3)] * 900 + [("short", None)]
+    docs = frame(
+        spark,
+        [(n, *row) for n, row in enumerate(lengths)],
+        "doc_id long, source string, tokens int",
+    )
+    served = Counter()
+    for row in in_order(pfair_mix(docs, {"long": 1, "short": 1}, size="tokens", block_size=50)):
+        served[row.source] += row.tokens or 1
+        assert abs(served["long"] - served.total() / 2) < 50 + 30
+    assert served["long"] == 1200
+
+
 def test_unsound_settings_are_refused(spark):
     for unsound in ({"weights": {"a": -1}}, {"max_period": 1}):
         with pytest.raises(ValueError):

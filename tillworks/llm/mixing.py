@@ -64,6 +64,7 @@ def pfair_mix(
     weights: Mapping[str, float] | None = None,
     slots: int | None = None,
     max_epochs: int = 1,
+    size: str | None = None,
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
     max_period: int = MAX_PERIOD,
@@ -79,6 +80,9 @@ def pfair_mix(
     that, a source's positions stay empty, as do those after the end of its last block. Weights are
     kept to about 1 / ``max_period``, which is also the most sources that can be mixed.
 
+    If ``size`` names a column, such as a count of tokens, then weights, blocks and positions are in
+    that unit instead. A document belongs to the block in which it starts, and counts at least 1.
+
     A null source is the source ''. Texts are not read. Rows without an id are left out, rows that
     share an id are one document (see ``identified``), columns named like the results are replaced,
     and no rows give no rows. The result does not depend on how the input is partitioned.
@@ -87,10 +91,11 @@ def pfair_mix(
         raise ValueError("block_size and max_epochs must be positive, and no weight negative")
     docs = identified(docs.drop(*RESULTS), content="source")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    sizes = dict(docs.groupBy(source).count().take(max_period + 1))
+    units = F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
+    sizes = dict(docs.groupBy(source).agg(F.sum(units)).take(max_period + 1))
     if len(sizes) > max_period:
         raise ValueError(f"there are more sources than max_period, {max_period}")
-    blocks = {name: -(-size * max_epochs // block_size) for name, size in sizes.items()}
+    blocks = {name: -(-total * max_epochs // block_size) for name, total in sizes.items()}
     if weights is None:
         weights = damped_targets(blocks)
         slots = sum(weights.values()) if slots is None else slots
@@ -115,11 +120,13 @@ def pfair_mix(
         "size": np.array([sizes[name] for name in names], np.int64),
         "first_turn": first_turns[:-1],
     }
-    share, size, block = F.col(plan)["share"], F.col(plan)["size"], F.col("block")
-    place, own_turn = F.col("epoch") * size + F.col(rank), F.col(plan)["first_turn"] + block % share
+    share, total, block = F.col(plan)["share"], F.col(plan)["size"], F.col("block")
+    place, own_turn = (
+        F.col("epoch") * total + F.col(rank), F.col(plan)["first_turn"] + block % share
+    )
     turns = _broadcast(docs, turn, {"number": np.arange(period), "slot": turns})
     scheduled = (
-        _ranked(docs, source, seed, rank)
+        _ranked(docs, source, units, seed, rank)
         .join(_broadcast(docs, plan, plans), source == F.col(plan)["source"], "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", _divide(place, F.lit(block_size)))
@@ -151,11 +158,11 @@ def _broadcast(docs: DataFrame, name: str, fields: Mapping[str, Sequence]) -> Da
     return F.broadcast(table.select(F.struct("*").alias(name)))
 
 
-def _ranked(docs: DataFrame, source: Column, seed: int, rank: str) -> DataFrame:
-    """Number the documents of each source from 0, in the order of a hash of their ids.
+def _ranked(docs: DataFrame, source: Column, units: Column, seed: int, rank: str) -> DataFrame:
+    """Add the units before each document in its source, in the order of a hash of the ids.
 
-    The hash's leading bits cut every source, however large, into even slices that are numbered
-    apart. A slice starts where the counts of the slices before it add up to.
+    The hash's leading bits cut every source, however large, into even slices that are summed
+    apart. A slice starts where the units of the slices before it add up to.
     """
     bits = (SLICES_PER_TASK * task_count(docs.sparkSession)).bit_length()
     order = F.xxhash64(F.lit(seed), "doc_id")
@@ -163,8 +170,10 @@ def _ranked(docs: DataFrame, source: Column, seed: int, rank: str) -> DataFrame:
     parts = F.struct(source.alias("source"), F.shiftright(order, 64 - bits).alias("number"))
     sliced = docs.withColumn(own_slice, parts)
     earlier = Window.partitionBy(f"{own_slice}.source").orderBy(f"{own_slice}.number")
-    start = F.sum("count").over(earlier) - F.col("count")
-    starts = sliced.groupBy(own_slice).count().select(own_slice, start.alias(before))
-    within = F.row_number().over(Window.partitionBy(own_slice).orderBy(order, "doc_id")) - 1
+    start = F.sum("units").over(earlier) - F.col("units")
+    starts = sliced.groupBy(own_slice).agg(F.sum(units).alias("units"))
+    starts = starts.select(own_slice, start.alias(before))
+    in_slice = Window.partitionBy(own_slice).orderBy(order, "doc_id")
+    within = F.sum(units).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - units
     ranked = sliced.join(starts, own_slice).withColumn(rank, F.col(before) + within)
     return ranked.drop(own_slice, before)
