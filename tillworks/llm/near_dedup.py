@@ -75,11 +75,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         components = _settle(unsettled, components, sets, similarity)
 
     labelled = lookup_join(sketches, copies, ["doc_id"], key_count=copies.count())
-    labelled = labelled.withColumn("node", F.coalesce("node", "doc_id")).join(
-        components, "node", "left"
-    )
+    labelled = labelled.withColumn("node", F.coalesce("node", "doc_id"))
     component_id = F.coalesce("component", "node")
-    return labelled.select(
+    return labelled.join(components, "node", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),

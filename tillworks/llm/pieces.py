@@ -108,9 +108,8 @@ class UnigramTokenizer:
         piece, falls back to its bytes and is not mistaken for a space when decoded.
         """
         surfaces = [_surface(piece) for piece in pieces]
-        kinds, scores = np.array([p.kind for p in pieces]), np.array(
-            [p.score for p in pieces], float
-        )
+        kinds = np.array([piece.kind for piece in pieces])
+        scores = np.array([piece.score for piece in pieces], float)
         byte_ids = np.array(sorted(np.flatnonzero(kinds == BYTE), key=surfaces.__getitem__))
         if len(byte_ids) != 256:
             raise ValueError("byte fallback needs a vocabulary with all 256 byte pieces")
