@@ -341,7 +341,7 @@ def test_a_check_delivers_both_halves_with_all_their_columns(spark, source, targ
 def test_a_check_without_a_target_writes_both_halves_on_trial(spark, source, caplog):
     caplog.set_level(logging.INFO, "tillworks")
     check_product_prices(spark, source)
-    assert "['products', 'rejected_products']" in caplog.text
+    assert "Published version 1" in caplog.text and "'rejected_products'" in caplog.text
 
 
 def test_a_review_that_arrives_after_a_check_in_place_is_admitted(spark, source):

@@ -124,10 +124,9 @@ def update_supplier(
     target: str | None = None,
 ) -> DataFrame:
     """Set the given details of one supplier, and return the outcome as ``call_procedures`` does."""
-    shop, details = Shop(spark, source), zip(
-        FIELDS, (supplier_name, contact_email, country), strict=True
-    )
+    shop = Shop(spark, source)
     shop.require("suppliers")
+    details = zip(FIELDS, (supplier_name, contact_email, country), strict=True)
     patch = F.struct(*[F.lit(value).cast("string").alias(field) for field, value in details])
     call = _direct_call(shop, supplier_id=F.lit(supplier_id).cast("bigint"), patch=patch)
     with shop.revise(target) as release:

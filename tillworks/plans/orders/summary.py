@@ -127,7 +127,8 @@ def refresh_order_summary(
             batch = batch.where(F.col("received_ts") < moment(until))
         batches[f"{since or ''}..{until or ''}"] = batch
     found = fingerprints({APPLIED_FILES: files, **batches})
-    periods = [period for period in batches if found[period].row_count]
+    is_first_run = APPLIED_FILES not in store.current()
+    periods = [period for period in batches if is_first_run or found[period].row_count]
     for period in periods:
         name, is_last = f"{period} {found[APPLIED_FILES].checksum}", period == periods[-1]
         merge_batch(store, name, batches[period], shop.codes, files if is_last else None)
