@@ -25,7 +25,7 @@ from tillworks.rules.statuses import (
     winning_changes,
     with_new_statuses,
 )
-from tillworks.rules.stock import restock, returns_by_order, returns_by_product
+from tillworks.rules.stock import returns_by_order, returns_by_product
 from tillworks.sources.codes import Codes
 from tillworks.sources.schemas import SchemaError, id_column
 from tillworks.sources.scratch import materialize
@@ -49,7 +49,10 @@ def replay(tables: Tables | Shop, changes: DataFrame, codes: Codes) -> tuple[dic
     winners = winning_changes(changes, codes, time="received_ts")
     last = materialize(of_open_orders(winners, tables[ORDERS], codes), "last_changes")
     returns = returns_by_product(tables[LINES], last.where(codes.is_cancelled("new_status_id")))
-    stock = restock(tables[STOCK], returns).select(*tables[STOCK].columns)
+    # Stock that nothing returns to stays as it is, even null.
+    units = F.coalesce(F.zeroifnull("stock_qty") + F.col("units_restored"), "stock_qty")
+    stock = tables[STOCK].join(returns, "product_id", "full").withColumn("stock_qty", units)
+    stock = stock.select(*tables[STOCK].columns)
     return {ORDERS: with_new_statuses(tables[ORDERS], last), STOCK: stock}, last
 
 
@@ -88,7 +91,7 @@ def restore_to_point_in_time(
     changed, last = replay(tables, logged, codes)
     with store.publish(after=current, fresh=True) as recovered:
         recovered.tables.update(shop.release.tables)
-        recovered.write_all(copied | changed)
+        recovered.write_all(copied | changed | {STOCK: changed[STOCK].fillna({"stock_qty": 0})})
 
     # A replay takes every change of an order up to its last one.
     arrival = sequenced_change("received_ts")
