@@ -12,7 +12,7 @@ from tillworks.llm.mixing import pfair_mix
 from tillworks.llm.near_dedup import near_duplicates
 from tillworks.llm.queries import load_tokenizer, toxicity_model
 from tillworks.llm.toxicity import drop_toxic
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, rolling_table, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each hands over to the next through a Parquet table."""
+    """Apply all stages to ``documents``; each hands over to the next through a Parquet table.
+
+    A stage's input and intermediate tables are dropped as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return STAGES[-1][1](spark, docs, sf_dir)
+    *filters, mix, encode = (stage for _, stage in STAGES)
+    with rolling_table(spark, "documents") as write:
+        for stage in filters:
+            with scratch_scope(spark):
+                docs = write(stage(spark, docs, sf_dir))
+        docs = materialize(mix(spark, docs, sf_dir), "mix")
+    return encode(spark, docs, sf_dir)
