@@ -71,7 +71,7 @@ def connected_components(
 
     In each pass a node merges into the neighbour with the lowest hash. The graph shrinks by a
     constant factor whatever its shape, so a chain of n nodes takes about log n passes (Bögeholz et
-    al., "In-database connected component analysis", 2020). The last passes would each cost a round
+    al., "In-database connected component analysis", 2020). The last passes would each cost a set
     of jobs for a few rows, so once no more than ``final_edges`` are left, one task finishes them.
     """
     merges = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import split, with_orphan_flag, with_reason
 from tillworks.operators.joins import union_all
-from tillworks.plans.admin.load import LOOKUP, constraint_faults
+from tillworks.plans.admin.load import LOOKUP, constraint_faults, with_scatter
 from tillworks.plans.integrity.values import row_address
 from tillworks.session import run_together
 from tillworks.sources.codes import Codes
@@ -33,6 +33,7 @@ def _admit(database: Draft, table: str, rows: DataFrame, codes: Codes) -> DataFr
         if parent != LOOKUP
     }
     linked = with_orphan_flag(rows.distinct(), parents, "is_orphan").join(stored, key, "left")
+    linked = with_scatter(linked, key)
     faults = {ALREADY_STORED: F.col("is_stored"), **constraint_faults(table, codes)}
     vetted = materialize(with_reason(linked, faults).select(*rows.columns, "reason"), table)
 

@@ -1,6 +1,6 @@
 """Creating the database from raw files, with all its constraints enforced."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,8 +61,13 @@ def _with_links(raw: Shop, database: Draft, table: str) -> DataFrame:
     return with_orphan_flag(rows, parents, "is_orphan")
 
 
+def with_scatter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``scatter``, which keeps the rows that lack a key from all meeting in one task."""
+    return rows.withColumn("scatter", F.when(any_null(key), F.xxhash64(*rows.columns)))
+
+
 def constraint_faults(table: str, codes: Codes) -> dict[str, Column]:
-    """The ways in which a row that has its links looked up can break its table's rules."""
+    """The ways in which a row, with its links and ``scatter``, can break its table's rules."""
     key, links = UNIQUE_KEYS[_loaded_name(table)], dict(FOREIGN_KEYS.get(table, ()))
     unknown_codes = [~codes.is_known(column) for column in links if links[column] == LOOKUP]
     return {
@@ -70,7 +75,7 @@ def constraint_faults(table: str, codes: Codes) -> dict[str, Column]:
         "check_failed": ~CHECKS[table]() if table in CHECKS else F.lit(False),
         NO_PARENT: any_true([F.col("is_orphan"), *unknown_codes]),
         "not_eligible": ~F.col("is_eligible") if table == SUBMISSIONS else F.lit(False),
-        "duplicate_key": F.count("*").over(Window.partitionBy(*key)) > 1,
+        "duplicate_key": F.count("*").over(Window.partitionBy(*key, "scatter")) > 1,
     }
 
 
@@ -79,7 +84,8 @@ def _load_table(raw: Shop, database: Draft, table: str) -> None:
     key = UNIQUE_KEYS[_loaded_name(table)]
     # One shuffle drops repeats, finds shared keys and gives each file a range of keys, by which
     # later jobs skip the files that they do not need.
-    in_key_order = _with_links(raw, database, table).repartitionByRange(*key).distinct()
+    rows = with_scatter(_with_links(raw, database, table), key)
+    in_key_order = rows.repartitionByRange(*key, "scatter").distinct()
     vetted = with_reason(in_key_order, constraint_faults(table, raw.codes))
     vetted = vetted.select(*raw[table].columns, "reason")
     database.write_split(vetted, _loaded_name(table), _quarantine_name(table), order=key)
