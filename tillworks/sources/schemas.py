@@ -133,6 +133,8 @@ SCHEMAS = {
 FEEDS = ("status_changes", "review_submissions", "service_requests")
 EXPORTS = ("legacy_customers", "legacy_order_lines")
 LOGINS_AND_MODERATION = ("account_credentials", "login_attempts", "review_verdicts")
+# The tables whose folders other systems add files to.
+GROWING = (*FEEDS, *EXPORTS, "login_attempts")
 
 UNIQUE_KEYS = {
     "lookup_codes": ("code_id",),

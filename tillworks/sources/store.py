@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tillworks.session import run_together
 from tillworks.sources.files import Location, decoded_path, file_of_row, unique_name
 from tillworks.sources.pruning import pruned_join
-from tillworks.sources.schemas import SCHEMAS
+from tillworks.sources.schemas import GROWING, SCHEMAS
 from tillworks.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -133,9 +133,9 @@ class Draft(Release):
         holders = pruned_join(located, touched, column, "left_semi").select("file_path")
         affected = tuple(sorted(decoded_path(uri) for (uri,) in holders.distinct().collect()))
         in_use = {path for file in {*files} - {*affected} for path in (file, dirname(file))}
-        # A linked folder stays even if all its files are replaced, since more may be delivered.
-        own = f"{self.folder}/{PARTS}/"
-        in_use |= {part for part in table.parts if not part.startswith(own)} - {*affected}
+        if name in GROWING:
+            # Its folder stays even if all files in it are replaced, since more may arrive.
+            in_use |= {*table.parts} - {*affected}
         amended = table._replace(replaced=table.replaced + affected)
         self.tables[name] = amended.with_parts(part for part in table.parts if part in in_use)
         self._write_changed(name, Table(table.schema, affected), change)
