@@ -9,7 +9,7 @@ from corpus_pipeline import STAGES
 from tests.llm.corpora import by_id, column
 from tests.support import frame, started
 from tillworks.llm.exact_dedup import exact_duplicates
-from tillworks.llm.fingerprints import Syncmers
+from tillworks.llm.fingerprints import fingerprint_documents
 from tillworks.llm.frames import identified
 from tillworks.llm.licenses import scan_licenses
 from tillworks.llm.mixing import pfair_mix
@@ -30,7 +30,7 @@ ROWS = [
 ]
 CLASHING = (
     "row count Score slot shard position rank slice plan node size kept digest matches "
-    "token_ids a.b"
+    "token_ids fingerprint weight a.b"
 )
 EVERY_ROW, EVERY_ID = [1, 1, 2, 2, 3, None], [1, 2, 3]
 
@@ -51,7 +51,7 @@ BY_ROW = {
     "toxicity": lambda docs, folder: score_toxicity(docs, toxicity_model(docs, folder)),
     "pieces": lambda docs, _: load_tokenizer().encode_verified(docs),
     "shards": lambda docs, folder: write_shards(assign_shards(docs, 3), f"{folder}/shards"),
-    "fingerprints": lambda docs, _: docs.withColumn("digest", Syncmers().fingerprint("text")),
+    "fingerprints": lambda docs, _: fingerprint_documents(docs),
     "licenses": lambda docs, _: scan_licenses(docs),
     "toxicity stage": stage("toxicity"),
     "last stage": stage("tokenization"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, binaries, lists, mix, offsets_of, run_starts, structs
@@ -111,6 +111,15 @@ class Syncmers:
         return len(starts) / union if union else 1.0, stretches
 
 
+def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+    """Add the ``fingerprint`` of each whole ``text``; equal texts get equal ones.
+
+    Every row is taken by itself and nothing is shuffled, so repeated rows and null ids stay. A null
+    text is empty, a column named like the result is replaced, and no rows give no rows.
+    """
+    return docs.withColumn("fingerprint", syncmers.fingerprint("text"))
+
+
 def anchors(fingerprint: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and positions in a fingerprint, in reading order."""
     stored = np.frombuffer(base64.b64decode(fingerprint or "") + bytes(8), np.uint8)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.exact_dedup import exact_duplicates
+from tillworks.llm.fingerprints import fingerprint_documents
 from tillworks.llm.frames import read_table
 from tillworks.llm.licenses import scan_licenses
 from tillworks.llm.mixing import pfair_mix
@@ -109,6 +110,12 @@ def near_duplicate_documents(spark: SparkSession, source: str, shingle_words: in
     return near_duplicates(read_table(spark, source, "documents"), Similarity(shingle_words))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprint every document, so that texts can later be compared without being read."""
+    docs = read_table(spark, source, "documents")
+    return fingerprint_documents(docs).select("doc_id", "fingerprint")
+
+
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """Find the license notices in every document, with their places."""
     docs = read_table(spark, source, "documents")
