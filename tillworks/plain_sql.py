@@ -7,5 +7,7 @@ from importlib.resources import files
 def plain_sql(job: Callable) -> str | None:
     """The DuckDB query in the ``.sql`` file that lies beside the job and bears its name, if any."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
