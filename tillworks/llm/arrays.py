@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works through its rows in blocks, so its memory follows this size or the longest text.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

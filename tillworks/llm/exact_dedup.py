@@ -46,13 +46,22 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     spill_folder = scratch_path(spark, "spill")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document as a member, which has no content, and the records of each bucketful."""
-        records = map(_records, text_blocks(batches))
-        while bucket := _take(records, bucket_bytes):
-            for block in bucket:
+        """Each document as a member, which has no content, and the records that stand for them.
+
+        Records that have copies wait for more while there is room, so a hot one leaves a task once.
+        """
+        records, waiting = map(_records, text_blocks(batches)), []
+        while fresh := _take(records, bucket_bytes // 8):
+            for block in fresh:
                 members = [block["doc_id"], block["digest"], *[pa.nulls(len(block))] * 2]
                 yield pa.record_batch(members, schema=RECORD)
-            yield _group(bucket)
+            groups = _group(waiting + fresh)
+            has_copies = groups["group_size"].to_numpy() > 1
+            waiting = [groups.filter(has_copies)]
+            yield groups.filter(~has_copies)
+            if waiting[0].nbytes > bucket_bytes // 8:
+                yield waiting.pop()
+        yield from waiting
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pass the members on, and give one row for each content that several documents have."""

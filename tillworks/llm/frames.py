@@ -9,15 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.llm.arrays import block_slices
+from tillworks.llm.arrays import BLOCK_BYTES, block_slices
 from tillworks.operators.joins import lookup_join
 from tillworks.session import apply_runtime_settings
 from tillworks.sources.scratch import materialize
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """The library's settings, and small Arrow batches: their buffers are never given back."""
+    apply_runtime_settings(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 4 * BLOCK_BYTES)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
@@ -26,13 +35,18 @@ def valid_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def chance(column: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the column's value."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row per id, for the operators in whose results documents refer to each other by id.
 
     Rows without an id are left out. Rows that share an id are one document, for which the row with
     the greatest content stands. Only the ids are shuffled unless one of them repeats.
     """
-    apply_runtime_settings(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
@@ -62,6 +76,7 @@ def by_blocks(compute: Callable[..., pa.Array], result_type: str, *inputs: Colum
 
 def with_fields(rows: DataFrame, compute: Callable, fields: str, *inputs: Column) -> DataFrame:
     """Add the fields of the structs that ``compute`` returns, in place of columns so named."""
+    prepare_session(rows.sparkSession)
     result = by_blocks(compute, fields, *inputs)
     return rows.withColumns({name: result[name] for name in StructType.fromDDL(fields).names})
 
