@@ -74,7 +74,7 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> N
 
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Run one of the shop's jobs.")
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run one job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in (jobs or all_jobs()).items():
         _add_command(commands, name, job)

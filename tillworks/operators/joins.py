@@ -93,13 +93,15 @@ def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, right_size: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, right_size: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """An inner join whose output for one key is too large for one task.
 
     Both sides carry ``right_size``, the key's number of right rows. Those rows are dealt into tiles
-    of about ``TILE_ROWS``, and the tiles are joined apart.
+    of about ``tile_rows``, and the tiles are joined apart.
     """
-    tiles = F.ceil(F.col(right_size) / TILE_ROWS)
+    tiles = F.ceil(F.col(right_size) / tile_rows)
     copies = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(right_size)
     return copies.join(spread(dealt, key, "tile").hint("merge"), [key, "tile"]).drop("tile")
