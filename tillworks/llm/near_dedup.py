@@ -25,6 +25,9 @@ from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup_join, tiled_join
 from tillworks.sources.scratch import materialize
 
+# Few buckets reach the last join, so they are cut into small tiles to occupy many tasks.
+TILE_MEMBERS = 64
+
 
 class Similarity(NamedTuple):
     """When documents are linked, and how candidates are found.
@@ -194,9 +197,12 @@ def _settle(
     remaining = materialize(_unsettled(members, components), "remaining")
     outside = remaining.join(centres, F.col("centre.node") == F.col("centre_node"))
     outside = outside.where(F.col("component") != F.col("centre_component"))
-    others = remaining.select("bucket", "peers", F.struct("*").alias("other"))
+    nearest = outside.groupBy("bucket").agg(F.min("skipped").alias("least_skipped"))
+    others = lookup_join(remaining, nearest, ["bucket"], "inner")
+    others = others.where(similarity.reached(size - skipped, size + F.col("least_skipped")))
+    others = others.select("bucket", "peers", F.struct("*").alias("other"))
     common = F.least(size - skipped, F.col("other.size") - F.col("other.skipped"))
-    pairs = tiled_join(outside, others, "bucket", "peers").where(
+    pairs = tiled_join(outside, others, "bucket", "peers", TILE_MEMBERS).where(
         (F.col("component") != F.col("other.component"))
         & similarity.reached(common, size + F.col("other.size") - common)
     )
