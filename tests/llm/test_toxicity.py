@@ -55,6 +55,11 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
     assert column(drop_toxic(docs, model), "text") == ODD_TEXTS
 
 
+def test_no_number_of_clean_sentences_makes_a_text_toxic(spark, model):
+    scores = column(score_toxicity(documents(spark, ["", "Calm. " * 10**6]), model), "score")
+    assert scores[0] == scores[1] < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(None, 1)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [INSULTS[0], None])

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import lists, offsets_of, owners, run_starts, structs, text_blocks
-from tillworks.llm.frames import valid_text, with_fields
+from tillworks.llm.frames import chance, valid_text, with_fields
 from tillworks.llm.words import SPACE, Words, hash_spans, plain_words
-from tillworks.operators.joins import lookup_join, spread
+from tillworks.operators.joins import lookup_join
 from tillworks.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -98,14 +98,15 @@ class ToxicityModel:
         sentences = _sentences(words)
         sentence, feature = _occurrences(words, sentences, self.features)
         odds = self.bias + np.bincount(sentence, self.weights[feature], len(sentences) - 1)
-        # -log(1 - p), which the noisy-or adds up.
-        hazards, text = np.logaddexp(0, odds), words.text_of(sentences[:-1])
+        # The noisy-or adds up -log(1 - p). A sentence without a feature counts for nothing, or
+        # length alone would make a text toxic.
+        hazards, text = np.logaddexp(0, odds) * (odds > self.bias), words.text_of(sentences[:-1])
         scores = -np.expm1(-np.logaddexp(0, self.leak) - np.bincount(text, hazards, len(texts)))
         toxic = scores >= threshold
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, text, hazards)
-        is_worst = toxic[text] & (hazards == worst[text]) & (odds > self.bias)
+        is_worst = toxic[text] & (hazards == worst[text]) & (hazards > 0)
         offending = np.flatnonzero((odds >= 0) | is_worst)
         start, end = words.spans(sentences[offending], sentences[offending + 1] - 1)
         spans = structs(start=start, end=end, score=-np.expm1(-hazards[offending]))
@@ -172,12 +173,14 @@ def train_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(limit)
+    known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    # About twice as many as are wanted pass, so no task has many to offer.
+    likely = known.where(chance("doc_id") * known.count() <= 2 * limit)
+    chosen = likely.orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     labelled = lookup_join(texts, chosen, ["doc_id"], "inner", key_count=limit)
     examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return materialize(spread(examples, "text"), "examples")
+    return materialize(examples, "examples")
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:

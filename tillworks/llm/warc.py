@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import BLOCK_BYTES, ROW_OVERHEAD_BYTES, block_slices
-from tillworks.llm.frames import identified, task_file_system, valid_text
+from tillworks.llm.frames import chance, identified, task_file_system, valid_text
 from tillworks.llm.warc_records import (
     PAGE_FIELDS,
     CorruptArchiveError,
@@ -112,7 +112,7 @@ def _shard_number(digests: DataFrame, shards: int) -> Column:
     which a page's chance follows its size. The id in the key lets a hot URL span several shards.
     """
     wanted, weight = SAMPLES_PER_SHARD * shards, F.col("size") + ROW_OVERHEAD_BYTES
-    priority = (F.xxhash64("page_id") / 2.0**64 + 0.5) / weight
+    priority = chance("page_id") / weight
     # About twice as many pages as are wanted pass, so no task has many to offer.
     likely = digests.where(priority * digests.agg(F.sum(weight)).first()[0] <= 2 * wanted)
     sample = likely.orderBy(priority, "page_id").select("url", "page_id").take(wanted)
