@@ -41,6 +41,7 @@ def test_the_mix_keeps_its_weights_until_a_source_runs_out(spark, configure):
     assert Counter(row.source for row in rows) == {"web": 102, "books": 60, None: 40}
     for row in rows[::2]:
         assert row.release <= row.slot < row.deadline and row.block == served[row.source or ""]
+        assert row.weight == weights[row.source or ""] / 10
         served[row.source or ""] += 1
         assert all(abs(10 * served[name] - (row.slot + 1) * weights[name]) < 10 for name in weights)
 

@@ -23,7 +23,7 @@ from tillworks.session import task_count
 BLOCK_SIZE = 4
 MAX_PERIOD = 200_000
 SLICES_PER_TASK = 4
-RESULTS = ("epoch", "block", "release", "deadline", "slot", "position")
+RESULTS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
 
 def pfair_schedule(shares: Sequence[int]) -> np.ndarray:
@@ -72,7 +72,8 @@ def pfair_mix(
     """Give documents their ``position`` in a mix that holds each ``source`` to its weight.
 
     Also adds the ``block`` of ``block_size`` documents, its ``release``, ``deadline`` and ``slot``,
-    and the ``epoch``. All of them are null for the documents that the mix does not use.
+    and the ``epoch``. All of them are null for the documents that the mix does not use. The share
+    that their source is held to is added as ``weight``.
 
     ``weights`` are shares of documents, on any scale; a source without one is not used. By default
     they are ``damped_targets``. The mix has ``slots`` blocks, by default as many as can be filled
@@ -121,9 +122,8 @@ def pfair_mix(
         "first_turn": first_turns[:-1],
     }
     share, total, block = F.col(plan)["share"], F.col(plan)["size"], F.col("block")
-    place, own_turn = (
-        F.col("epoch") * total + F.col(rank), F.col(plan)["first_turn"] + block % share
-    )
+    place = F.col("epoch") * total + F.col(rank)
+    own_turn = F.col(plan)["first_turn"] + block % share
     turns = _broadcast(docs, turn, {"number": np.arange(period), "slot": turns})
     scheduled = (
         _ranked(docs, source, units, seed, rank)
@@ -143,6 +143,7 @@ def pfair_mix(
     }
     return (
         scheduled.where((slot < slots) | (F.col("epoch") == 0))
+        .withColumn("weight", share / period)
         .withColumns({name: F.when(slot < slots, value) for name, value in results.items()})
         .drop(rank, plan, turn)
     )
