@@ -183,12 +183,16 @@ def _by_shard(counts: DataFrame, compute: Callable[..., pa.RecordBatch], schema:
 
 
 def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]:
-    """The keys and measures of each shard's most frequent entries, ``limit`` in all at most."""
-    contexts = tree.contexts
+    """The keys and measures of each shard's most frequent entries, ``limit`` in all at most.
+
+    A tenth of the room is reserved for the hottest, which get in however many shards there are.
+    """
+    contexts, reserve = tree.contexts, limit // 10
 
     def most_frequent(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
         kept, keys = np.flatnonzero(contexts.is_kept[nodes]), nodes ^ symbols
-        top = kept[np.argsort(-seen[kept])[: limit // contexts.shards]]
+        hot = np.count_nonzero(seen[kept] * float(reserve) >= contexts.totals.sum())
+        top = kept[np.argsort(-seen[kept])[: max(hot, (limit - reserve) // contexts.shards)]]
         measures = contexts.measures(Lookup(keys, seen), nodes[top], symbols[top])
         return pa.record_batch([keys[top], *measures], ["key", *SUMS[1:]])
 
