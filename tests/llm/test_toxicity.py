@@ -57,7 +57,7 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
 
 def test_no_number_of_clean_sentences_makes_a_text_toxic(spark, model):
     scores = column(score_toxicity(documents(spark, ["", "Calm. " * 10**6]), model), "score")
-    assert scores[0] == scores[1] < 0.1
+    assert scores[0] < scores[1] < 0.1
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(None, 1)]])

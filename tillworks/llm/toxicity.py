@@ -22,6 +22,8 @@ from tillworks.operators.joins import lookup_join
 from tillworks.sources.scratch import materialize
 
 THRESHOLD = 0.7
+# Sentences without any feature level off at this sum, so that length alone makes no text toxic.
+BACKGROUND_HAZARD = 0.05
 STEM_BYTES = (10, 9, 8, 7, 6, 5, 4)
 # A feature's lowest bits say how general it is: 0 for a word, and more the shorter a stem is.
 GENERALITY_BITS = 3
@@ -98,15 +100,19 @@ class ToxicityModel:
         sentences = _sentences(words)
         sentence, feature = _occurrences(words, sentences, self.features)
         odds = self.bias + np.bincount(sentence, self.weights[feature], len(sentences) - 1)
-        # The noisy-or adds up -log(1 - p). A sentence without a feature counts for nothing, or
-        # length alone would make a text toxic.
-        hazards, text = np.logaddexp(0, odds) * (odds > self.bias), words.text_of(sentences[:-1])
-        scores = -np.expm1(-np.logaddexp(0, self.leak) - np.bincount(text, hazards, len(texts)))
+        # -log(1 - p), which the noisy-or adds up.
+        hazards, text = np.logaddexp(0, odds), words.text_of(sentences[:-1])
+        has_feature = odds > self.bias
+        own, plain = (
+            np.bincount(text, hazards * of, len(texts)) for of in (has_feature, ~has_feature)
+        )
+        plain = BACKGROUND_HAZARD * np.tanh(plain / BACKGROUND_HAZARD)
+        scores = -np.expm1(-np.logaddexp(0, self.leak) - own - plain)
         toxic = scores >= threshold
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, text, hazards)
-        is_worst = toxic[text] & (hazards == worst[text]) & (hazards > 0)
+        is_worst = toxic[text] & (hazards == worst[text]) & has_feature
         offending = np.flatnonzero((odds >= 0) | is_worst)
         start, end = words.spans(sentences[offending], sentences[offending + 1] - 1)
         spans = structs(start=start, end=end, score=-np.expm1(-hazards[offending]))
