@@ -6,9 +6,11 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, long_text, words_of
 from tillworks.llm import suffix_tree
+from tillworks.llm.branches import LIFT, NO_WORD
+from tillworks.llm.packets import unpack
 from tillworks.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 
-SETTINGS = TreeSettings(max_depth=3, min_share=0.002)
+SETTINGS = TreeSettings(max_depth=3, hot_share=0.002)
 BORDER = None
 
 
@@ -32,7 +34,7 @@ class PlainTree:
             for contexts, symbol in self.steps(text):
                 for context in contexts:
                     self.counts[context][symbol] += 1
-        enough = max(SETTINGS.min_count, SETTINGS.min_share * self.counts[()].total())
+        enough = SETTINGS.min_count
         tried = [
             context for context, seen in self.counts.items() if context and seen.total() >= enough
         ]
@@ -91,9 +93,15 @@ def measures(result) -> list[tuple]:
     ]
 
 
+def kept_lengths(tree) -> Counter:
+    nodes, levels, _, symbols, _ = unpack(tree.lifts.toArrow(), LIFT)
+    in_branches = (tree.contexts.depths[nodes] + levels + 1)[symbols == NO_WORD]
+    return Counter([*tree.contexts.depths[tree.contexts.is_kept], *in_branches])
+
+
 def test_contexts_of_several_lengths_are_kept_and_others_dropped(tree):
     plain = PlainTree(TRAINING)
-    lengths = Counter(tree.contexts.depths[tree.contexts.is_kept])
+    lengths = kept_lengths(tree)
     assert lengths == Counter(map(len, plain.kept))
     assert set(lengths) == {0, 1, 2, 3} and lengths.total() < plain.tried
     for context in plain.kept:
@@ -116,6 +124,22 @@ def test_scores_are_those_of_the_plain_model_however_much_is_broadcast(
     assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
 
 
+@pytest.mark.parametrize("hot_share", [0.15, 1])
+def test_the_model_is_the_same_however_few_contexts_are_hot(spark, hot_share):
+    tree = train_suffix_tree(documents(spark, TRAINING), SETTINGS._replace(hot_share=hot_share))
+    texts, plain = [*map(made_up_text, range(290, 340)), *ODD_TEXTS], PlainTree(TRAINING)
+    assert tree.has_branches.any() and kept_lengths(tree) == Counter(map(len, plain.kept))
+    found = measures(score_texts(documents(spark, texts), tree))
+    assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+
+
+def test_a_repeated_phrase_is_learnt_however_large_the_rest_of_the_corpus(spark):
+    phrase = "one small phrase that keeps coming back"
+    tree = train_suffix_tree(documents(spark, [phrase] * 12 + ["filler " * 400_000]))
+    ((*_, base, score),) = measures(score_texts(documents(spark, [phrase]), tree))
+    assert base < -30 and score > -1
+
+
 def test_context_helps_on_held_out_texts_and_a_long_one_is_scored_whole(spark, tree):
     texts = [*map(made_up_text, range(500, 600)), f"{long_text()} river"]
     *held_out, long = measures(score_texts(documents(spark, texts), tree))

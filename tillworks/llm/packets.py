@@ -16,13 +16,17 @@ from tillworks.llm.arrays import binaries, bytes_of, mix, run_starts
 PACKETS = "shard int, packet binary"
 
 
-def pack(shards: np.ndarray, layout: np.dtype, *columns: np.ndarray) -> pa.RecordBatch:
-    """The records that the columns make, as one row for each shard that has any."""
+def pack(
+    shards: np.ndarray, layout: np.dtype, *columns: np.ndarray, per_row: int | None = None
+) -> pa.RecordBatch:
+    """The records that the columns make, in one row per shard or in rows of up to ``per_row``."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     records, shards = np.empty(len(order), layout), shards[order].astype(np.int32)
     for name, column in zip(layout.names, columns, strict=True):
         records[name] = column[order]
     starts = np.flatnonzero(run_starts(shards))
+    if per_row:
+        starts = np.union1d(starts, np.arange(0, len(order), per_row))
     packets = binaries(records.view(np.uint8), np.append(starts, len(order)) * layout.itemsize)
     return pa.record_batch([shards[starts], packets], ["shard", "packet"])
 

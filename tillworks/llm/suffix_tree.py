@@ -1,11 +1,11 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 The symbols are words and the end of a text. A context, the words just before a symbol, is tried if
-it has at least a set share of all positions, and kept if its next-symbol distribution diverges from
-that of the context one word shorter. A symbol is scored in the longest kept context before it.
+it occurs a set number of times, and kept if its next-symbol distribution diverges from that of the
+context one word shorter. A symbol is scored in the longest kept context before it.
 
-The share bounds the number of contexts, so the tree's shape goes to every task. The next-symbol
-counts grow with the corpus: they are never pruned, and stay in a table of shards.
+The contexts and their next-symbol counts grow with the corpus, and stay in tables of shards. Only
+the hot contexts go to every task, so that no shard has to take all positions of a common word.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillworks.llm import branches
 from tillworks.llm.arrays import lists, owners, text_blocks
 from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, merge_counts, symbols_of
 from tillworks.llm.frames import identified, materialize_and_release
 from tillworks.llm.packets import PACKETS, pack, pack_sums, sum_packets, unpack
-from tillworks.operators.joins import lookup_join, spread
+from tillworks.operators.joins import lookup_join, spread, union_all
 from tillworks.session import task_count
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_path, scratch_scope
 
 TOKENS_PER_SHARD = 2_000_000
 NODE_SHARDS = 64
@@ -33,8 +34,12 @@ RECORDS_AT_ONCE = 500_000
 STORED_RECORDS = 256
 REQUEST_BYTES_PER_TASK = 32 << 20
 BROADCAST_ENTRIES = 1_000_000
+# The positions go to their branches in turns, so only a part of that shuffle is on disk at once.
+TURNS = 3
 COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
 REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
+QUESTION = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("asker", "<i4")])
+ANSWER = np.dtype([("key", "<i8"), ("probability", "<f8"), ("left_out", "<f8")])
 SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -42,7 +47,7 @@ class TreeSettings(NamedTuple):
     """The settings of ``train_suffix_tree``."""
 
     max_depth: int = 4  # words in the longest context
-    min_share: float = 1e-4  # of all positions, so a depth has at most 1 / min_share contexts
+    hot_share: float = 1e-4  # of all positions, from which a context is hot; changes no score
     min_count: int = 10  # occurrences without which a context cannot be tested
     min_divergence: float = 0.02  # nats per symbol that a context must gain over its parent
     discount: float = 0.9  # taken off each count and given to the parent's distribution
@@ -50,10 +55,13 @@ class TreeSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The tree's shape, and packets of how often each symbol follows each node."""
+    """The hot nodes, packets of how often each symbol follows them, and those of the branches."""
 
     contexts: Contexts
     counts: DataFrame
+    lifts: DataFrame
+    has_branches: np.ndarray  # by hot node
+    max_depth: int
 
     @property
     def tokens(self) -> int:
@@ -61,7 +69,7 @@ class SuffixTree:
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn a tree from the whole ``text`` of every row, in two passes over them.
+    """Learn a tree from the whole ``text`` of every row.
 
     The test is the Kullback-Leibler divergence from the parent, estimated with each occurrence left
     out in turn, since over so many words every plain estimate looks large.
@@ -69,8 +77,8 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null text is empty, which is one end symbol. Repeated rows count as often as they occur, and
     no rows give a tree that has seen nothing.
     """
-    if not 0 < settings.discount < 1 or settings.min_count < 2 or settings.min_share <= 0:
-        raise ValueError("discount must be between 0 and 1, min_count above 1, min_share above 0")
+    if not 0 < settings.discount < 1 or settings.min_count < 2 or settings.hot_share <= 0:
+        raise ValueError("discount must be between 0 and 1, min_count above 1, hot_share above 0")
     texts = docs.select("text")
     tokens, candidates = _candidates(texts, settings)
     shards = max(task_count(docs.sparkSession), -(-tokens // TOKENS_PER_SHARD))
@@ -84,7 +92,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     contexts = replace(
         contexts, **_by_node(counts.mapInArrow(totals, PACKETS), contexts, "totals", "kinds")
     )
-    is_tried = contexts.totals >= max(settings.min_count, settings.min_share * tokens)
+    is_tried = contexts.totals >= settings.min_count
 
     def gains(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
         at = np.flatnonzero(is_tried[nodes] & (nodes != ROOT))
@@ -95,7 +103,88 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
 
     gain = _by_node(_by_shard(counts, gains, PACKETS), contexts, "gain")["gain"]
     diverges = gain >= settings.min_divergence * contexts.totals
-    return SuffixTree(contexts.pruned(is_tried & diverges), counts)
+
+    def branch_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, *_ in (unpack(batch, branches.LIFT) for batch in batches):
+            yield pack_sums(NODE_SHARDS, nodes, np.ones(len(nodes)))
+
+    lifts = _train_branches(texts, contexts, counts, settings)
+    has_branches = _by_node(lifts.mapInArrow(branch_sizes, PACKETS), contexts, "size")["size"] > 0
+    kept = contexts.pruned(is_tried & diverges | has_branches)
+    return SuffixTree(kept, counts, lifts, has_branches, settings.max_depth)
+
+
+def _train_branches(
+    texts: DataFrame, contexts: Contexts, counts: DataFrame, settings: TreeSettings
+) -> DataFrame:
+    """Grow all branches, fetch what they inherit from their hot nodes, and keep what diverges."""
+    spark, layout = texts.sparkSession, _position(settings.max_depth)
+
+    def grow(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
+        entries = branches.grow(*unpack(packets, layout), settings.min_count)
+        return pa.table(_stored(key[0], branches.ENTRY, entries))
+
+    def ask(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
+        nodes, *_, symbols = unpack(packets, branches.ENTRY)
+        nodes, symbols, _ = merge_counts(nodes, symbols)
+        asker = np.full(len(nodes), key[0].as_py())
+        return pa.table(pack(contexts.shard_of(nodes, symbols), QUESTION, nodes, symbols, asker))
+
+    def answer(questions: pa.Table, packets: pa.Table) -> pa.Table:
+        nodes, symbols, seen = unpack(packets, COUNT)
+        known = Lookup(nodes ^ symbols, seen)
+        nodes, symbols, askers = unpack(questions, QUESTION)
+        chances = [contexts.probabilities(known, nodes, symbols, out)[-1] for out in (False, True)]
+        return pa.table(pack(askers, ANSWER, nodes ^ symbols, *chances))
+
+    def prune(key: tuple[pa.Scalar, ...], entries: pa.Table, answers: pa.Table) -> pa.Table:
+        columns = unpack(entries, branches.ENTRY), unpack(answers, ANSWER)
+        lifts = branches.kept_lifts(*columns, settings.discount, settings.min_divergence)
+        return pa.table(_stored(key[0], branches.LIFT, lifts))
+
+    def grouped(packets: DataFrame) -> GroupedData:
+        return spread(packets, "shard").groupBy("shard")
+
+    path = scratch_path(spark, "lifts")
+    for turn in range(TURNS):
+        with scratch_scope(spark):
+            positions = _positions(texts, contexts, contexts.is_kept, settings.max_depth, turn)
+            grown = materialize_and_release(grouped(positions).applyInArrow(grow, PACKETS), "grown")
+            questions = grouped(grown).applyInArrow(ask, PACKETS)
+            answers = grouped(questions).cogroup(grouped(counts)).applyInArrow(answer, PACKETS)
+            answers = materialize_and_release(answers, "answers")
+            lifts = grouped(grown).cogroup(grouped(answers)).applyInArrow(prune, PACKETS)
+            materialize_and_release(lifts, "lifts").write.parquet(path, mode="append")
+    return spark.read.schema(PACKETS).parquet(path)
+
+
+def _position(max_depth: int, *ids: str) -> np.dtype:
+    words = ("words", "<i8", (max(max_depth, 1),))
+    return np.dtype([("node", "<i4"), words, *((name, "<i8") for name in ("symbol", *ids))])
+
+
+def _positions(
+    texts: DataFrame, contexts: Contexts, is_open: np.ndarray, max_depth: int, turn: int, *ids: str
+) -> DataFrame:
+    """Packets for one turn's shards, of the positions that enter a branch at an open hot node."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            symbols, lengths = symbols_of(block["text"])
+            places, nodes, depths = branches.branch_points(contexts, symbols, max_depth)
+            keys = branches.child_keys(nodes, symbols[places - depths - 1])
+            shards = keys % (TURNS * contexts.shards)
+            at = np.flatnonzero((shards // contexts.shards == turn) & is_open[nodes])
+            words = branches.older_words(symbols, places[at], depths[at], max_depth)
+            own_ids = [block[name].to_numpy()[owners(lengths)[places[at] - 1]] for name in ids]
+            columns = nodes[at], words, symbols[places[at]], *own_ids
+            yield pack(shards[at], _position(max_depth, *ids), *columns, per_row=STORED_RECORDS)
+
+    return texts.mapInArrow(deal, PACKETS)
+
+
+def _stored(shard: pa.Scalar, layout: np.dtype, columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pack(np.full(len(columns[0]), shard.as_py()), layout, *columns, per_row=STORED_RECORDS)
 
 
 def _by_node(packets: DataFrame, contexts: Contexts, *names: str) -> dict[str, np.ndarray]:
@@ -108,12 +197,12 @@ def _by_node(packets: DataFrame, contexts: Contexts, *names: str) -> dict[str, n
 
 
 def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[int, list[tuple]]:
-    """The number of symbols, and at most 2 / min_share contexts per depth, with all frequent ones.
+    """The number of symbols, and at most 2 / hot_share contexts per depth, with all hot ones.
 
     A block reports the contexts that have half the share in it. What goes unreported is less than
     half the share of the corpus, so the reports of a frequent context add up to the other half.
     """
-    share = settings.min_share / 2
+    share = settings.hot_share / 2
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -166,8 +255,7 @@ def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
         parts = []
         for batch in batches:
             parts = [merged([*parts, unpack(batch, COUNT)])]
-        packets = pack(np.arange(len(parts[0][0])) // STORED_RECORDS, COUNT, *parts[0])
-        yield packets.set_column(0, "shard", pa.repeat(key[0], len(packets)))
+        yield _stored(key[0], COUNT, parts[0])
 
     shards = spread(texts.mapInArrow(count, PACKETS), "shard").groupBy("shard")
     return materialize_and_release(shards.applyInArrow(total, PACKETS), "counts")
@@ -244,26 +332,47 @@ def score_texts(
         return pa.table(sums(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)))
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
+    lifts = union_all(_score_branches(texts, tree, turn) for turn in range(TURNS))
     sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, asks boolean"), "packets")
     requests, counts = _split_busy_shards(sent.where("asks"), tree.counts)
     answers = requests.cogroup(counts).applyInArrow(score_rare, PACKETS)
     totals = sum_packets(sent.where(~F.col("asks")).drop("asks").union(answers), "doc_id", SUMS)
+    totals = union_all([totals, lifts]).groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
     whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
     return totals.withColumns(
         whole | {"perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))}
     )
 
 
+def _score_branches(texts: DataFrame, tree: SuffixTree, turn: int) -> DataFrame:
+    """What the branches of one turn add to each document's ``score``."""
+    layout, schema = _position(tree.max_depth, "doc_id"), "doc_id long, score double"
+
+    def lift(requests: pa.Table, packets: pa.Table) -> pa.Table:
+        *wanted, doc_ids = unpack(requests, layout)
+        lifts = branches.total_lifts(unpack(packets, branches.LIFT), *wanted)
+        numbers, distinct = pd.factorize(doc_ids[lifts != 0])
+        scores = np.bincount(numbers, lifts[lifts != 0]).astype(float)
+        return pa.table({"doc_id": distinct, "score": scores})
+
+    # The positions are made twice, to be counted and to be sent, as they are larger than the texts.
+    sent = _positions(texts, tree.contexts, tree.has_branches, tree.max_depth, turn, "doc_id")
+    requests, lifts = _split_busy_shards(sent, tree.lifts)
+    sums = requests.cogroup(lifts).applyInArrow(lift, schema).groupBy("doc_id").sum("score")
+    return materialize_and_release(sums.toDF("doc_id", "score"), "lifted")
+
+
 def _split_busy_shards(requests: DataFrame, counts: DataFrame) -> list[GroupedData]:
     """Both grouped alike, a shard in as many copies as its requests need to be of bounded size."""
     copies = F.ceil(F.sum(F.length("packet")) / REQUEST_BYTES_PER_TASK).alias("copies")
     demand = materialize(requests.groupBy("shard").agg(copies), "demand")
+    shards = demand.count()
     parts = (
         (requests, F.pmod(F.xxhash64("packet"), F.col("copies"))),
         (counts, F.explode(F.sequence(F.lit(0), F.col("copies") - 1))),
     )
     return [
-        lookup_join(rows, demand, ["shard"], "inner", demand.count())
+        lookup_join(rows, demand, ["shard"], "inner", shards)
         .select("shard", part.alias("part"), "packet")
         .groupBy("shard", "part")
         for rows, part in parts
