@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import frame, rows_of
-from tillworks.llm.mixing import damped_targets, pfair_mix, pfair_schedule, whole_shares
+from tillworks.llm.mixing import (
+    backlog_lows,
+    damped_targets,
+    pfair_mix,
+    pfair_schedule,
+    schedule_range,
+    whole_shares,
+)
 
 
 def corpus(spark, sizes: dict):
@@ -26,9 +33,34 @@ def test_every_prefix_deviates_by_less_than_one_block(shares):
         assert abs(lags).max() < sum(shares)
 
 
-def test_weights_are_exact_if_they_fit_a_period():
-    assert whole_shares([0.5, 0.3, 0.2], 1000) == [5, 3, 2]
-    assert whole_shares([1, 2, 1e-9], 300) == [100, 200, 1]
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=12))
+def test_a_range_of_slots_is_scheduled_as_in_the_whole_period(shares):
+    whole = schedule_range(shares, 0, sum(shares), [])
+    for start in range(sum(shares)):
+        end = min(start + len(shares), sum(shares))
+        part = schedule_range(shares, start, end, backlog_lows(shares, 0, start))
+        assert (part == whole[:, start:end]).all()
+
+
+def test_every_source_gets_its_target_when_blocks_far_exceed_max_period(spark):
+    sizes = {"a": 2003, "b": 701, "c": 84, "d": 13, "e": 1}
+    targets = damped_targets(sizes)
+    rows = in_order(pfair_mix(corpus(spark, sizes), block_size=1, max_period=20))
+    assert Counter(row.source for row in rows) == targets
+    assert [row.position for row in rows] == list(range(len(rows)))
+    assert [row.source for row in rows] == ["abcde"[n] for n in pfair_schedule([*targets.values()])]
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_a_tiny_weight_is_not_raised(spark):
+    rows = in_order(pfair_mix(corpus(spark, {"a": 80, "b": 8}), {"a": 1, "b": 1e-30}, max_period=5))
+    assert [(row.source, row.position) for row in rows] == [("a", n) for n in range(80)]
+
+
+def test_weights_are_exact():
+    assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
+    assert whole_shares([1, 2, 1e-9]) == [10**9, 2 * 10**9, 1]
     assert list(pfair_schedule([2, 1, 1])) == [0, 1, 0, 2]
 
 

@@ -4,11 +4,14 @@ Each source is shuffled and cut into blocks. Block j of a source with share w, c
 released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the released
 block that is due first. No deadline is missed, so after any number t of slots each source has had
 t * w blocks, give or take less than one.
+
+Tasks schedule ranges of slots apart. Which blocks still wait where a range starts follows from the
+backlog before it: the blocks released before a slot, less the slots gone by.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -16,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import offsets_of
 from tillworks.llm.frames import identified, unused_name
 from tillworks.session import task_count
+from tillworks.sources.scratch import materialize
 
 BLOCK_SIZE = 4
 MAX_PERIOD = 200_000
 SLICES_PER_TASK = 4
 RESULTS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
+TURN = ("number", "block", "release", "deadline", "slot")
 
 
 def pfair_schedule(shares: Sequence[int]) -> np.ndarray:
@@ -31,26 +35,78 @@ def pfair_schedule(shares: Sequence[int]) -> np.ndarray:
 
     Equal deadlines go to the lower number. All lags are 0 at the end, so the schedule repeats.
     """
-    period, served = sum(shares), [0] * len(shares)
-    waiting, released = [(0, source) for source, share in enumerate(shares) if share], []
-    schedule = np.empty(period, np.int64)
-    for slot in range(period):
+    return schedule_range(shares, 0, sum(shares), [])[0]
+
+
+def schedule_range(shares: Sequence[int], start: int, end: int, lows: list[tuple]) -> np.ndarray:
+    """A row per field of TURN for these slots, given the ``backlog_lows`` from 0 to ``start``."""
+    period, served = sum(shares), _served_before(shares, start, lows)
+    waiting = sorted((served[n] * period // share, n) for n, share in enumerate(shares) if share)
+    released, turns = [], np.empty((len(TURN), end - start), np.int64)
+    for slot in range(start, end):
         while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            deadline = -(-(served[source] + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        source = schedule[slot] = heapq.heappop(released)[1]
+            release, source = heapq.heappop(waiting)
+            deadline = _ceiling((served[source] + 1) * period, shares[source])
+            heapq.heappush(released, (deadline, source, release))
+        deadline, source, release = heapq.heappop(released)
+        turns[:, slot - start] = source, served[source], release, deadline, slot
         served[source] += 1
         heapq.heappush(waiting, (served[source] * period // shares[source], source))
-    return schedule
+    return turns
+
+
+def backlog_lows(shares: Sequence[int], start: int, end: int) -> list[tuple]:
+    """The slots after ``start``, up to ``end``, whose backlog is below all later ones, with it."""
+    period = sum(shares)
+    releases = [
+        block * period // share - start
+        for share in shares
+        for block in range(_ceiling(start * share, period), _ceiling(end * share, period))
+    ]
+    before = sum(_ceiling(start * share, period) for share in shares) - start
+    changes = np.bincount(np.array(releases, np.int64), minlength=end - start) - 1
+    return _lows(enumerate((before + changes.cumsum()).tolist(), start + 1))
+
+
+def _lows(backlogs: Iterable[tuple]) -> list[tuple]:
+    lows = []
+    for slot, backlog in backlogs:
+        while lows and lows[-1][1] >= backlog:
+            lows.pop()
+        lows.append((slot, backlog))
+    return lows
+
+
+def _served_before(shares: Sequence[int], start: int, lows: list[tuple]) -> list[int]:
+    """How many blocks each source has had before slot ``start``.
+
+    All that were due, and perhaps one that is released but not due. Of those released before any
+    slot, no more than its backlog can still wait, and the ones that do are those due last.
+    """
+    period = sum(shares)
+    served, waiting = [start * share // period for share in shares], []
+    undecided = [n for n, share in enumerate(shares) if start * share % period]
+    releases = sorted(((served[n] * period // shares[n], n) for n in undecided), reverse=True)
+    for slot, backlog in lows:
+        while releases and releases[-1][0] < slot:
+            source = releases.pop()[1]
+            deadline = _ceiling((served[source] + 1) * period, shares[source])
+            heapq.heappush(waiting, (deadline, source))
+        while len(waiting) > backlog:
+            served[heapq.heappop(waiting)[1]] += 1
+    return served
 
 
-def whole_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """Positive weights as slots per period: exactly if they fit one, or else rounded."""
+def _ceiling(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
+
+
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Positive weights as slots in the shortest period that holds them exactly."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*[(weight / total).denominator for weight in exact]), max_period)
-    return [max(round(weight / total * period), 1) for weight in exact]
+    period = math.lcm(*[(weight / total).denominator for weight in exact])
+    return [int(weight / total * period) for weight in exact]
 
 
 def damped_targets(blocks: Mapping[str, int]) -> dict[str, int]:
@@ -79,7 +135,8 @@ def pfair_mix(
     they are ``damped_targets``. The mix has ``slots`` blocks, by default as many as can be filled
     with no source used more than ``max_epochs`` times; a document has a row for each use. Beyond
     that, a source's positions stay empty, as do those after the end of its last block. Weights are
-    kept to about 1 / ``max_period``, which is also the most sources that can be mixed.
+    kept exactly. ``max_period`` is the most slots that a task schedules at once, which changes no
+    result, and more sources than that are refused.
 
     If ``size`` names a column, such as a count of tokens, then weights, blocks and positions are in
     that unit instead. A document belongs to the block in which it starts, and counts at least 1.
@@ -101,60 +158,94 @@ def pfair_mix(
         weights = damped_targets(blocks)
         slots = sum(weights.values()) if slots is None else slots
     names = sorted(name for name in sizes if weights.get(name, 0) > 0)
-    shares = whole_shares([weights[name] for name in names], max_period)
-    period = sum(shares)
-    # The slots of the first source within a period, then those of the second, and so on.
-    turns = np.argsort(pfair_schedule(shares), kind="stable")
-    first_turns = offsets_of(shares)
-    if slots is None:
-        own_turns = np.split(turns, first_turns[1:])
-        first_unfilled = (
-            blocks[name] // len(own) * period + int(own[blocks[name] % len(own)])
-            for name, own in zip(names, own_turns, strict=False)
-        )
-        slots = min(first_unfilled, default=0)
+    shares = whole_shares([weights[name] for name in names])
+    period, supplies = sum(shares), [blocks[name] for name in names]
+    sources = list(zip(shares, supplies, strict=True))
+    # A source has run out by the time that the first block it lacks is due.
+    run_out = min((_ceiling((have + 1) * period, share) for share, have in sources), default=0)
+    horizon = max(run_out if slots is None else slots, 0)
+    length = min(period, horizon)
+    turns = _turns(docs, shares, length, max_period)
 
     rank, plan, turn = (unused_name(docs, name) for name in ("rank", "plan", "turn"))
     plans = {
         "source": pa.array(names, pa.string()),
-        "share": np.array(shares, np.int64),
+        "number": np.arange(len(names)),
+        "weight": np.array([share / period for share in shares]),
+        # The blocks after which a source's turns repeat. A share itself may exceed 64 bits.
+        "cycle": np.array([min(share, have + 1) for share, have in sources], np.int64),
         "size": np.array([sizes[name] for name in names], np.int64),
-        "first_turn": first_turns[:-1],
+        "blocks": np.array(supplies, np.int64),
     }
-    share, total, block = F.col(plan)["share"], F.col(plan)["size"], F.col("block")
+    plans, turns = _broadcast(docs, plan, plans), turns.select(F.struct("*").alias(turn))
+    cycle, total, block = F.col(plan)["cycle"], F.col(plan)["size"], F.col("block")
     place = F.col("epoch") * total + F.col(rank)
-    own_turn = F.col(plan)["first_turn"] + block % share
-    turns = _broadcast(docs, turn, {"number": np.arange(period), "slot": turns})
+    is_own_turn = [
+        F.col(plan)["number"] == F.col(turn)["number"],
+        F.coalesce(block % cycle, block) == F.col(turn)["block"],
+    ]
+    # Repeats beyond the horizon are all unused alike, and could overflow.
+    shift = F.least(_divide(block, cycle), F.lit(_ceiling(horizon, max(length, 1)))) * length
+    slot = shift + F.col(turn)["slot"]
+    if slots is None:
+        lacking = plans.withColumn("block", F.col(plan)["blocks"]).join(turns, is_own_turn)
+        slots = lacking.agg(F.zeroifnull(F.min(slot))).first()[0]
     scheduled = (
         _ranked(docs, source, units, seed, rank)
-        .join(_broadcast(docs, plan, plans), source == F.col(plan)["source"], "left")
+        .join(plans, source == F.col(plan)["source"], "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", _divide(place, F.lit(block_size)))
-        .join(turns, own_turn == F.col(turn)["number"], "left")
+        .join(turns, is_own_turn, "left")
     )
-    slot = _divide(block, share) * period + F.col(turn)["slot"]
     results = {
         "epoch": F.col("epoch"),
         "block": block,
-        "release": _divide(block * period, share),
-        "deadline": _divide((block + 1) * period + share - 1, share),
+        "release": shift + F.col(turn)["release"],
+        "deadline": shift + F.col(turn)["deadline"],
         "slot": slot,
         "position": slot * block_size + place % block_size,
     }
     return (
         scheduled.where((slot < slots) | (F.col("epoch") == 0))
-        .withColumn("weight", share / period)
+        .withColumn("weight", F.col(plan)["weight"])
         .withColumns({name: F.when(slot < slots, value) for name, value in results.items()})
         .drop(rank, plan, turn)
     )
 
 
+def _turns(docs: DataFrame, shares: Sequence[int], length: int, at_once: int) -> DataFrame:
+    """The schedule's first ``length`` slots, with the columns of TURN."""
+    spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
+    step = max(min(_ceiling(length, tasks), at_once), len(shares), 1)
+    starts = spark.range(0, length, step, max(min(_ceiling(length, step), tasks), 1))
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for batch in batches:
+            yield from ((start, min(start + step, length)) for start in batch["id"].to_pylist())
+
+    def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, end in ranges(batches):
+            yield pa.record_batch({"start": [start], "lows": [backlog_lows(shares, start, end)]})
+
+    lows = {0: []}
+    found = starts.mapInArrow(find_lows, "start long, lows array<array<long>>")
+    for start, own in sorted(found.collect()):
+        lows[start + step] = _lows([*lows[start], *own])
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, end in ranges(batches):
+            yield pa.record_batch(list(schedule_range(shares, start, end, lows[start])), list(TURN))
+
+    schema = ", ".join(f"{name} long" for name in TURN)
+    return materialize(starts.mapInArrow(schedule, schema), "turns")
+
+
 def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
 def _broadcast(docs: DataFrame, name: str, fields: Mapping[str, Sequence]) -> DataFrame:
-    """A table of at most a period's rows, as one struct column."""
+    """A table with a row per source, as one struct column."""
     table = docs.sparkSession.createDataFrame(pa.table(fields))
     return F.broadcast(table.select(F.struct("*").alias(name)))
 
