@@ -140,6 +140,12 @@ def test_a_repeated_phrase_is_learnt_however_large_the_rest_of_the_corpus(spark)
     assert base < -30 and score > -1
 
 
+def test_partial_scores_are_rows_that_spark_adds_up(spark, tree, capsys):
+    score_texts(documents(spark, TRAINING[:20]), tree, broadcast_entries=0).explain()
+    assert "partial_sum(n_known" in (plan := capsys.readouterr().out)
+    assert "FlatMapGroupsInArrow" not in plan
+
+
 def test_context_helps_on_held_out_texts_and_a_long_one_is_scored_whole(spark, tree):
     texts = [*map(made_up_text, range(500, 600)), f"{long_text()} river"]
     *held_out, long = measures(score_texts(documents(spark, texts), tree))

@@ -22,13 +22,12 @@ from tillworks.llm import branches
 from tillworks.llm.arrays import lists, owners, text_blocks
 from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, merge_counts, symbols_of
 from tillworks.llm.frames import identified, materialize_and_release
-from tillworks.llm.packets import PACKETS, pack, pack_sums, sum_packets, unpack
+from tillworks.llm.packets import PACKETS, pack, unpack
 from tillworks.operators.joins import lookup_join, spread, union_all
 from tillworks.session import task_count
 from tillworks.sources.scratch import materialize, scratch_path, scratch_scope
 
 TOKENS_PER_SHARD = 2_000_000
-NODE_SHARDS = 64
 RECORDS_AT_ONCE = 500_000
 # Stored packets are small, since Spark reads several thousand rows of a file at a time.
 STORED_RECORDS = 256
@@ -87,11 +86,10 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, _, seen in (unpack(batch, COUNT) for batch in batches):
-            yield pack_sums(NODE_SHARDS, nodes, seen, np.ones(len(nodes)))
+            yield _sums("node", nodes, totals=seen, kinds=np.ones(len(nodes)))
 
-    contexts = replace(
-        contexts, **_by_node(counts.mapInArrow(totals, PACKETS), contexts, "totals", "kinds")
-    )
+    sizes = counts.mapInArrow(totals, "node long, totals double, kinds double")
+    contexts = replace(contexts, **_by_node(sizes, contexts))
     is_tried = contexts.totals >= settings.min_count
 
     def gains(nodes: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
@@ -99,17 +97,18 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         rows = contexts.probabilities(Lookup(nodes ^ symbols, seen), nodes[at], symbols[at], True)
         depth, entry = contexts.depths[nodes[at]], np.arange(len(at))
         ratios = rows[depth, entry] / rows[depth - 1, entry]
-        return pack_sums(NODE_SHARDS, nodes[at], seen[at] * np.log(ratios))
+        return _sums("node", nodes[at], gain=seen[at] * np.log(ratios))
 
-    gain = _by_node(_by_shard(counts, gains, PACKETS), contexts, "gain")["gain"]
+    gain = _by_node(_by_shard(counts, gains, "node long, gain double"), contexts)["gain"]
     diverges = gain >= settings.min_divergence * contexts.totals
 
     def branch_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, *_ in (unpack(batch, branches.LIFT) for batch in batches):
-            yield pack_sums(NODE_SHARDS, nodes, np.ones(len(nodes)))
+            yield _sums("node", nodes, size=np.ones(len(nodes)))
 
     lifts = _train_branches(texts, contexts, counts, settings)
-    has_branches = _by_node(lifts.mapInArrow(branch_sizes, PACKETS), contexts, "size")["size"] > 0
+    branched = lifts.mapInArrow(branch_sizes, "node long, size double")
+    has_branches = _by_node(branched, contexts)["size"] > 0
     kept = contexts.pruned(is_tried & diverges | has_branches)
     return SuffixTree(kept, counts, lifts, has_branches, settings.max_depth)
 
@@ -187,11 +186,19 @@ def _stored(shard: pa.Scalar, layout: np.dtype, columns: list[np.ndarray]) -> pa
     return pack(np.full(len(columns[0]), shard.as_py()), layout, *columns, per_row=STORED_RECORDS)
 
 
-def _by_node(packets: DataFrame, contexts: Contexts, *names: str) -> dict[str, np.ndarray]:
-    """The sums in packets that are keyed by node, as arrays."""
+def _sums(key: str, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """A row for each distinct key, with its sums of the values."""
+    numbers, distinct = pd.factorize(keys.astype(np.int64))
+    sums = [np.bincount(numbers, column).astype(float) for column in values.values()]
+    return pa.record_batch([distinct, *sums], [key, *values])
+
+
+def _by_node(partial: DataFrame, contexts: Contexts) -> dict[str, np.ndarray]:
+    """The totals of partial sums that are keyed by hot node, as arrays."""
+    names = partial.columns[1:]
     sums = np.zeros((len(names), len(contexts.totals)))
-    totals = materialize_and_release(sum_packets(packets, "node", names), "node_sums")
-    for node, *values in totals.collect():
+    totals = partial.groupBy("node").sum(*names).toDF("node", *names)
+    for node, *values in materialize_and_release(totals, "node_sums").collect():
         sums[:, node] = values
     return dict(zip(names, sums, strict=True))
 
@@ -305,13 +312,14 @@ def score_texts(
     """
     spark, contexts = docs.sparkSession, tree.contexts
     common = spark.sparkContext.broadcast(_common_entries(tree, broadcast_entries))
-    tasks = task_count(spark)
+    partial = ", ".join(["doc_id long", *(f"{name} double" for name in SUMS)])
 
     def sums(doc_ids: np.ndarray, measures: np.ndarray) -> pa.RecordBatch:
-        return pack_sums(tasks, doc_ids, np.ones(len(doc_ids)), *measures)
+        values = np.ones(len(doc_ids)), *measures
+        return _sums("doc_id", doc_ids, **dict(zip(SUMS, values, strict=True)))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packets of sums for the symbols known here, and of requests for the rest."""
+        """Packets of requests for the rare symbols, and rows of sums for those known here."""
         common_keys, measures = common.value
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
@@ -323,8 +331,8 @@ def score_texts(
             rare = [column[entry < 0] for column in wanted]
             known = sums(wanted[2][entry >= 0], measures[:, entry[entry >= 0]])
             requests = pack(contexts.shard_of(*rare[:2]), REQUEST, *rare)
-            for packets in (known, requests):
-                yield packets.append_column("asks", pa.repeat(packets is requests, len(packets)))
+            both = [pa.table(requests), pa.table(known)]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
 
     def score_rare(requests: pa.Table, packets: pa.Table) -> pa.Table:
         nodes, symbols, seen = unpack(packets, COUNT)
@@ -333,11 +341,12 @@ def score_texts(
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
     lifts = union_all(_score_branches(texts, tree, turn) for turn in range(TURNS))
-    sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, asks boolean"), "packets")
-    requests, counts = _split_busy_shards(sent.where("asks"), tree.counts)
-    answers = requests.cogroup(counts).applyInArrow(score_rare, PACKETS)
-    totals = sum_packets(sent.where(~F.col("asks")).drop("asks").union(answers), "doc_id", SUMS)
-    totals = union_all([totals, lifts]).groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
+    sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, {partial}"), "packets")
+    asks = F.col("shard").isNotNull()
+    requests, counts = _split_busy_shards(sent.where(asks), tree.counts)
+    answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
+    parts = union_all([sent.where(~asks).select("doc_id", *SUMS), answers, lifts])
+    totals = parts.groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
     whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
     return totals.withColumns(
         whole | {"perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))}
@@ -351,9 +360,7 @@ def _score_branches(texts: DataFrame, tree: SuffixTree, turn: int) -> DataFrame:
     def lift(requests: pa.Table, packets: pa.Table) -> pa.Table:
         *wanted, doc_ids = unpack(requests, layout)
         lifts = branches.total_lifts(unpack(packets, branches.LIFT), *wanted)
-        numbers, distinct = pd.factorize(doc_ids[lifts != 0])
-        scores = np.bincount(numbers, lifts[lifts != 0]).astype(float)
-        return pa.table({"doc_id": distinct, "score": scores})
+        return pa.table(_sums("doc_id", doc_ids[lifts != 0], score=lifts[lifts != 0]))
 
     # The positions are made twice, to be counted and to be sent, as they are larger than the texts.
     sent = _positions(texts, tree.contexts, tree.has_branches, tree.max_depth, turn, "doc_id")
