@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.dealing import LEFT_TO_SPARK, Dealer
 from tillworks.sources.scratch import materialize
 
 
@@ -53,7 +54,9 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_true([F.col(column).isNull() for column in columns])
 
 
-def with_orphan_flag(child: DataFrame, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
+def with_orphan_flag(
+    child: DataFrame, parents: Mapping[str, DataFrame], flag: str, dealer: Dealer = LEFT_TO_SPARK
+) -> DataFrame:
     """Add whether any non-null foreign key of a row lacks its parent.
 
     ``parents`` maps each foreign key column to a one-column table of the parent's unique keys.
@@ -61,7 +64,8 @@ def with_orphan_flag(child: DataFrame, parents: Mapping[str, DataFrame], flag: s
     joined, dangling = child, []
     for column, parent_keys in parents.items():
         found = f"{column}_found"
-        joined = joined.join(parent_keys.toDF(found), F.col(column) == F.col(found), "left")
+        known = parent_keys.toDF(column).withColumn(found, F.lit(True))
+        joined = dealer.join(joined, known, column, "left")
         dangling.append(F.col(column).isNotNull() & F.col(found).isNull())
     return joined.select(*child.columns, any_true(dangling).alias(flag))
 

@@ -29,7 +29,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def hot_values(rows: DataFrame, key: Column | str) -> list:
+def hot_values(rows: DataFrame, key: Column | str, tasks: int | None = None) -> list:
     """The heaviest values of a key that have more rows than the limit, one per task at most.
 
     A value that misses the list for lack of room holds no more rows than an average task does.
@@ -37,19 +37,32 @@ def hot_values(rows: DataFrame, key: Column | str) -> list:
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     heavy = rows.groupBy(key).count().where(F.col("count") > limit)
-    return [value for value, _ in heavy.orderBy(F.desc("count")).take(task_count(spark))]
+    return [value for value, _ in heavy.orderBy(F.desc("count")).take(tasks or task_count(spark))]
 
 
-def salted(rows: DataFrame, per_key: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
+def with_salt(rows: DataFrame, key: str, hot: list, salts: int, by: Sequence[str]) -> DataFrame:
+    """Add a ``salt`` that parts the rows of hot and null keys ``by`` some columns, or by all."""
+    own = F.pmod(F.hash(*(by or rows.columns)), F.lit(salts))
+    is_parted = F.col(key).isin(hot) | F.col(key).isNull()
+    return rows.withColumn("salt", F.when(is_parted, own).otherwise(0))
+
+
+def salted(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    hot: list,
+    salts: int | None = None,
+    by: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """Both tables with a ``salt`` to join on beside the key, which deals out the ``hot`` values.
 
     Adaptive execution sees skew in compressed bytes only, and cannot part what one task has
     written.
     """
-    salts, is_hot = task_count(rows.sparkSession), F.col(key).isin(hot)
-    own = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    salts, is_hot = salts or task_count(rows.sparkSession), F.col(key).isin(hot)
     every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("salt", own), per_key.withColumn("salt", every)
+    return with_salt(rows, key, hot, salts, by), per_key.withColumn("salt", every)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:

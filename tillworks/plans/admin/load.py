@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_total, total_of
 from tillworks.operators.constraints import any_null, any_true, with_orphan_flag, with_reason
+from tillworks.operators.dealing import Dealer
 from tillworks.operators.joins import union_all
 from tillworks.rules.catalogue import has_valid_price
-from tillworks.rules.reviews import REVIEWS, delivered_lines, has_valid_rating, with_eligibility
+from tillworks.rules.lines import line_dealer
+from tillworks.rules.reviews import REVIEWS, delivered_purchases, has_valid_rating, with_eligibility
 from tillworks.session import run_together
 from tillworks.sources.codes import Codes
 from tillworks.sources.schemas import (
@@ -47,18 +49,19 @@ def _quarantine_name(table: str) -> str:
     return f"quarantined_{table}"
 
 
-def _with_links(raw: Shop, database: Draft, table: str) -> DataFrame:
+def _with_links(raw: Shop, database: Draft, table: str, dealer: Dealer) -> DataFrame:
     """A raw table with what the tables loaded before it say: ``is_orphan`` and ``is_eligible``."""
     rows = raw[table]
     if table == SUBMISSIONS:
         orders, lines = database["customer_orders"], database["order_items"]
-        rows = with_eligibility(rows.distinct(), delivered_lines(orders, lines, raw.codes))
+        purchases = delivered_purchases(orders, line_dealer(lines), raw.codes)
+        rows = with_eligibility(rows.distinct(), purchases)
     parents = {
         column: database[parent].select(id_column(parent))
         for column, parent in FOREIGN_KEYS.get(table, ())
         if parent != LOOKUP
     }
-    return with_orphan_flag(rows, parents, "is_orphan")
+    return with_orphan_flag(rows, parents, "is_orphan", dealer)
 
 
 def with_scatter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,11 +84,11 @@ def constraint_faults(table: str, codes: Codes) -> dict[str, Column]:
 
 def _load_table(raw: Shop, database: Draft, table: str) -> None:
     """Check a table against the parents already loaded; write its good rows and its bad ones."""
-    key = UNIQUE_KEYS[_loaded_name(table)]
+    key, dealer = UNIQUE_KEYS[_loaded_name(table)], Dealer.of(raw[table])
     # One shuffle drops repeats, finds shared keys and gives each file a range of keys, by which
     # later jobs skip the files that they do not need.
-    rows = with_scatter(_with_links(raw, database, table), key)
-    in_key_order = rows.repartitionByRange(*key, "scatter").distinct()
+    rows = with_scatter(_with_links(raw, database, table, dealer), key)
+    in_key_order = dealer.in_ranges(rows, *key, "scatter").distinct()
     vetted = with_reason(in_key_order, constraint_faults(table, raw.codes))
     vetted = vetted.select(*raw[table].columns, "reason")
     database.write_split(vetted, _loaded_name(table), _quarantine_name(table), order=key)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import with_reason
+from tillworks.operators.dealing import LEFT_TO_SPARK, Dealer
 from tillworks.operators.joins import lookup_join, with_match_flag
+from tillworks.rules.lines import line_dealer
 from tillworks.sources.codes import Codes
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
@@ -21,15 +23,23 @@ def has_valid_rating() -> Column:
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
 
 
-def delivered_lines(orders: DataFrame, lines: DataFrame, codes: Codes) -> DataFrame:
+def delivered_lines(
+    orders: DataFrame, lines: DataFrame, codes: Codes, dealer: Dealer = LEFT_TO_SPARK
+) -> DataFrame:
     """The lines of Delivered orders that name a customer, with the columns of their order."""
     delivered = orders.where(codes.is_delivered()).dropna(subset="customer_id")
-    return lines.join(delivered, "order_id")
+    return dealer.join(lines, delivered, "order_id")
+
+
+def delivered_purchases(orders: DataFrame, dealer: Dealer, codes: Codes) -> DataFrame:
+    """Each customer and product of the ``delivered_lines`` in a dealer's table, once."""
+    return dealer.aggregate(delivered_lines(orders, dealer.table, codes, dealer), PURCHASE)
 
 
 def stored_deliveries(shop: Shop) -> DataFrame:
     """``delivered_lines`` by the stored statuses."""
-    return delivered_lines(shop["customer_orders"], shop["order_items"], shop.codes)
+    lines = shop["order_items"]
+    return delivered_lines(shop["customer_orders"], lines, shop.codes, line_dealer(lines))
 
 
 def with_eligibility(reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -37,11 +47,12 @@ def with_eligibility(reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
     return with_match_flag(reviews, deliveries, PURCHASE, "is_eligible")
 
 
-def rated_reviews(shop: Shop) -> DataFrame:
+def rated_reviews(shop: Shop, dealer: Dealer | None = None) -> DataFrame:
     """Each submission with a valid rating, once and without its text, with ``is_eligible``."""
     rated = shop["review_submissions"].where(has_valid_rating())
     once = rated.select("review_id", *PURCHASE, "rating").distinct()
-    return with_eligibility(once, stored_deliveries(shop))
+    dealer = dealer or line_dealer(shop["order_items"])
+    return with_eligibility(once, delivered_purchases(shop["customer_orders"], dealer, shop.codes))
 
 
 def vet_submissions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
