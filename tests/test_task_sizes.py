@@ -58,3 +58,19 @@ def test_a_load_vets_and_writes_lines_in_tasks_of_bounded_size(spark, large_shop
     assert assert_matches_sql(job(spark, large_shop, target), job, large_shop) > 0
     files = Shop(spark, target)["order_items"].groupBy("_metadata.file_path").count().collect()
     assert len(files) > TASKS // 2 and max(size for _, size in files) < 2 * TASK_ROWS
+
+
+def test_root_causes_are_traced_from_a_trial_load_in_bounded_tasks(
+    spark, large_shop, configure, monkeypatch
+):
+    configure(HOT_KEY_ROWS, 5)
+    tasks, in_ranges = [], Dealer.in_ranges
+
+    def noting_tasks(dealer, rows, *keys):
+        tasks.append(dealer.tasks or 0)
+        return in_ranges(dealer, rows, *keys)
+
+    monkeypatch.setattr(Dealer, "in_ranges", noting_tasks)
+    job = JOBS["quarantine_root_causes"]
+    assert assert_matches_sql(job(spark, large_shop), job, large_shop) > 0
+    assert max(tasks) >= TASKS
