@@ -74,3 +74,12 @@ def test_root_causes_are_traced_from_a_trial_load_in_bounded_tasks(
     job = JOBS["quarantine_root_causes"]
     assert assert_matches_sql(job(spark, large_shop), job, large_shop) > 0
     assert max(tasks) >= TASKS
+
+
+@with_and_without_hot_keys
+def test_the_rollup_has_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    job = JOBS["category_revenue_rollup"]
+    result = job(spark, large_shop)
+    assert dealt_keys(result) >= {"order_id", "product_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0

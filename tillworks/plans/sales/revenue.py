@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label, month_of
 from tillworks.functions.money import total_of, total_of_lines
+from tillworks.rules.lines import line_dealer
 from tillworks.rules.sales import (
     sale_lines,
     standing_orders,
@@ -25,14 +26,18 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     ``order_count`` counts distinct orders, so it does not add up across categories.
     """
     shop = Shop(spark, source)
-    # Orders are joined last, so that the steps per order reuse that join's partitioning.
-    sales = with_category(shop["order_items"], shop).join(standing_orders(shop), "order_id")
+    dealer = line_dealer(shop["order_items"])
+    parts = totals_by_order_and_category(shop["order_items"], shop, dealer)
+    # Orders are joined last, so that all steps per order share one partitioning.
+    sales = parts.join(dealer.deal(standing_orders(shop), "order_id"), "order_id")
+    sales = sales.groupBy("order_id", "order_ts", "category_name").agg(
+        F.sum("units").alias("units"), total_of(F.col("revenue")).alias("revenue")
+    )
     # An order has one part per category. Counting only its first part counts it once, without the
     # fourfold expansion that a distinct count in a cube would need.
     part_number = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name"))
     cells = (
-        totals_by_order_and_category(sales)
-        .withColumn("part_number", part_number)
+        sales.withColumn("part_number", part_number)
         .groupBy(month_of("order_ts").alias("month"), "category_name")
         .agg(
             F.count("*").alias("parts"),

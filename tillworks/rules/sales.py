@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
-from tillworks.functions.money import as_total, or_zero, total_of, total_of_lines
+from tillworks.functions.money import as_total, line_total, or_zero, total_of, total_of_lines
+from tillworks.operators.dealing import LEFT_TO_SPARK, Dealer
 from tillworks.operators.joins import salted_join
 from tillworks.sources.codes import UNKNOWN
 from tillworks.sources.shop import Shop
@@ -45,22 +46,32 @@ def sold_orders(shop: Shop) -> DataFrame:
     return standing_orders(shop).join(totals_by_order(shop["order_items"]), "order_id")
 
 
-def with_category(rows: DataFrame, shop: Shop, keep_unknown: bool = True) -> DataFrame:
+def with_category(
+    rows: DataFrame, shop: Shop, keep_unknown: bool = True, dealer: Dealer = LEFT_TO_SPARK
+) -> DataFrame:
     """Add each product's ``category_name``. Rows without one get 'Unknown' or are left out."""
     products = shop["products"].select("product_id", "category_id")
     if keep_unknown:
-        joined = rows.join(products, "product_id", "left")
+        joined = dealer.join(rows, products, "product_id", "left")
     else:
-        joined = rows.join(products.where(shop.codes.is_known("category_id")), "product_id")
+        joined = dealer.join(rows, products.where(shop.codes.is_known("category_id")), "product_id")
     category_name = shop.codes.name_of("category_id", UNKNOWN)
     return joined.select(*rows.columns, category_name.alias("category_name"))
 
 
-def totals_by_order_and_category(sales: DataFrame) -> DataFrame:
+def totals_within_orders(lines: DataFrame, dealer: Dealer, *columns: str) -> DataFrame:
+    """``units`` and ``revenue`` per order and value of the columns, dealt by order."""
+    amounts = lines.withColumns({"units": F.col("quantity"), "revenue": as_total(line_total())})
+    sums = {"units": F.sum("units"), "revenue": total_of(F.col("revenue"))}
+    return dealer.aggregate(amounts, ["order_id"], columns, **sums)
+
+
+def totals_by_order_and_category(
+    lines: DataFrame, shop: Shop, dealer: Dealer, *columns: str
+) -> DataFrame:
     """``units`` and ``revenue`` per order and category, so that counting rows counts orders."""
-    return sales.groupBy("order_id", "order_ts", "category_name").agg(
-        F.sum("quantity").alias("units"), total_of_lines().alias("revenue")
-    )
+    named = with_category(lines, shop, dealer=dealer)
+    return totals_within_orders(named, dealer, *columns, "category_name")
 
 
 def category_sales(shop: Shop) -> DataFrame:

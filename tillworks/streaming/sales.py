@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import total_of
-from tillworks.rules.sales import totals_by_order_and_category, with_category
+from tillworks.operators.dealing import LEFT_TO_SPARK
+from tillworks.rules.sales import totals_by_order_and_category
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.store import Draft
@@ -26,8 +27,9 @@ def stream_daily_category_sales(
     shop = follower.shop
 
     def apply(release: Draft, orders: DataFrame) -> None:
-        lines = with_category(pruned_join(shop["order_items"], orders, "order_id"), shop)
-        parts = totals_by_order_and_category(lines).withColumn("order_day", day_of("order_ts"))
+        lines = pruned_join(shop["order_items"], orders, "order_id")
+        parts = totals_by_order_and_category(lines, shop, LEFT_TO_SPARK, "order_ts")
+        parts = parts.withColumn("order_day", day_of("order_ts"))
         sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
