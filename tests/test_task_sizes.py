@@ -83,3 +83,12 @@ def test_the_rollup_has_bounded_tasks(spark, large_shop, configure, dealt_keys,
     result = job(spark, large_shop)
     assert dealt_keys(result) >= {"order_id", "product_id"}
     assert assert_matches_sql(result, job, large_shop) > 0
+
+
+@with_and_without_hot_keys
+def test_the_scorecard_has_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    job = JOBS["supplier_scorecard"]
+    result = job(spark, large_shop)
+    assert dealt_keys(result) >= {"order_id", "product_id", "customer_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0

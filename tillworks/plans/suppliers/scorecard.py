@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import as_total, or_zero, total_of, total_of_lines
+from tillworks.functions.money import as_total, or_zero, total_of
+from tillworks.rules.lines import line_dealer
 from tillworks.rules.reviews import rated_reviews
+from tillworks.rules.sales import totals_within_orders
 from tillworks.sources.shop import Shop
 
 
@@ -17,12 +19,13 @@ def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     products = shop["products"].select("product_id", "supplier_id")
     cancelled = shop.codes.is_cancelled()
     ranges = products.groupBy("supplier_id").agg(F.count("*").alias("product_count"))
+    dealer = line_dealer(shop["order_items"])
+    supplied = dealer.join(shop["order_items"], products, "product_id")
     trade = (
-        shop["order_items"]
-        .join(products, "product_id")
-        .join(shop["customer_orders"], "order_id")
+        totals_within_orders(supplied, dealer, "supplier_id")
+        .join(dealer.deal(shop["customer_orders"], "order_id"), "order_id")
         .groupBy("supplier_id", "order_id", "status_id")
-        .agg(total_of_lines().alias("value"))
+        .agg(total_of(F.col("revenue")).alias("value"))
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -31,7 +34,7 @@ def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     ratings = (
-        rated_reviews(shop)
+        rated_reviews(shop, dealer)
         .where("is_eligible")
         .join(products, "product_id")
         .groupBy("supplier_id")
