@@ -27,17 +27,23 @@ def text_key(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def table_checksum(schema: StructType) -> Column:
-    """An aggregate digest of all rows that does not depend on their order.
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit digest of a whole row.
 
-    Row hashes are added, so a row that is there twice does not cancel itself. Spark's hash skips
-    nulls, which would let a value move to a null neighbour unnoticed; null flags prevent that for
-    columns, and the JSON form does for nested values.
+    Spark's hash skips nulls, which would let a value move to a null neighbour unnoticed; null flags
+    prevent that for columns, and the JSON form does for nested values.
     """
     nested = (ArrayType, MapType, StructType)
     values = [
         F.to_json(field.name) if isinstance(field.dataType, nested) else F.col(field.name)
         for field in schema
     ]
-    row_hash = F.xxhash64(*[value.isNull() for value in values], *values)
-    return F.coalesce(F.sum(row_hash.cast("decimal(28,0)")), F.lit(0)).cast("string")
+    return F.xxhash64(*[value.isNull() for value in values], *values)
+
+
+def table_checksum(schema: StructType) -> Column:
+    """An aggregate digest of all rows that does not depend on their order.
+
+    Row hashes are added, so a row that is there twice does not cancel itself.
+    """
+    return F.coalesce(F.sum(row_hash(schema).cast("decimal(28,0)")), F.lit(0)).cast("string")

@@ -5,15 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import first_true
+from tillworks.functions.hashing import row_hash
+from tillworks.operators.constraints import any_null, first_true
+from tillworks.operators.sieve import Sieve, without_keys
 
 
-def table_diff(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that differ, with their ``change_kind`` and whole ``old_row`` and ``new_row``."""
-    row = F.struct(*earlier.columns)
-    both = earlier.select(*key, row.alias("old_row")).join(
-        later.select(*key, row.alias("new_row")), list(key), "full"
+def _unequal_groups(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of the key's first column whose rows differ in their checksum, or lack a key."""
+    digest = row_hash(earlier.schema)
+    # The halves of a digest are added apart, so that no sum overflows.
+    halves = {"high": F.shiftright(digest, 32), "low": digest.bitwiseAND(2**32 - 1)}
+    before, after = (
+        rows.select(*key, *[(sign * half).alias(name) for name, half in halves.items()])
+        for rows, sign in ((earlier, -1), (later, 1))
     )
+    differs = (F.sum("high") != 0) | (F.sum("low") != 0) | F.bool_or(any_null(key))
+    return before.union(after).groupBy(key[0]).agg(differs.alias("differs")).where("differs")
+
+
+def table_diff(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that differ, with their ``change_kind`` and whole ``old_row`` and ``new_row``.
+
+    Under a key of several columns, such as an order's lines, whole groups are compared by their
+    checksums first, so the rows of unchanged groups stay out of the shuffle.
+    """
+    if len(key) > 1:
+        sieve = Sieve.of(_unequal_groups(earlier, later, key), key[:1])
+        earlier, later = sieve.passed(earlier), sieve.passed(later)
+    # Rows are put together after the join, which then carries each key once and no nested value.
+    values = [column for column in earlier.columns if column not in key]
+    sides, whole_rows = [], []
+    for name, rows in {"old_row": earlier, "new_row": later}.items():
+        own = {column: f"{name}_{column}" for column in values}
+        sides.append(rows.select(*key, *values, F.lit(True)).toDF(*key, *own.values(), name))
+        fields = [F.col(own.get(column, column)).alias(column) for column in earlier.columns]
+        whole_rows.append(F.when(F.col(name), F.struct(*fields)).alias(name))
+    both = sides[0].join(sides[1], list(key), "full").select(*key, *whole_rows)
     old, new = F.col("old_row"), F.col("new_row")
     kind = first_true({"insert": old.isNull(), "delete": new.isNull()}, otherwise="update")
     return both.where(~old.eqNullSafe(new)).select(*key, kind.alias("change_kind"), old, new)
@@ -21,5 +48,5 @@ def table_diff(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> Data
 
 def apply_diff(earlier: DataFrame, diff: DataFrame, key: Sequence[str]) -> DataFrame:
     """The later state, from the earlier one and their ``table_diff``."""
-    untouched = earlier.join(diff, list(key), "left_anti").select(*earlier.columns)
+    untouched = without_keys(earlier, diff, key)
     return untouched.unionByName(diff.where(F.col("new_row").isNotNull()).select("new_row.*"))

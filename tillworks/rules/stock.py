@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import salted_join
+from tillworks.operators.sieve import Sieve
 from tillworks.rules.statuses import closing_changes, of_open_orders
 from tillworks.sources.pruning import pruned
 from tillworks.sources.scratch import materialize
@@ -25,6 +26,7 @@ def _units_by(lines: DataFrame, key: str) -> DataFrame:
 def returns_by_product(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     """The ``units_restored`` by the cancelled orders' lines, zero and negative ones included."""
     nearby = pruned(lines.drop("unit_price"), cancelled, "order_id")
+    nearby = Sieve.of(cancelled, ["order_id"]).passed(nearby)
     return _units_by(salted_join(nearby, cancelled, "order_id", "left_semi"), "product_id")
 
 
