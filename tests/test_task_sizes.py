@@ -92,3 +92,22 @@ def test_the_scorecard_has_bounded_tasks(spark, large_shop, configure, dealt_key
     result = job(spark, large_shop)
     assert dealt_keys(result) >= {"order_id", "product_id", "customer_id"}
     assert assert_matches_sql(result, job, large_shop) > 0
+
+
+@with_and_without_hot_keys
+def test_a_backlog_of_sales_has_bounded_tasks(
+    spark, large_shop, configure, dealt_keys, monkeypatch, hot_rows
+):
+    configure(HOT_KEY_ROWS, hot_rows)
+    # The batch reads only the lines near its own orders.
+    configure(ROWS_PER_TASK, TASK_ROWS // 2)
+    parts, aggregate = [], Dealer.aggregate
+
+    def noting_parts(*arguments, **measures):
+        parts.append(aggregate(*arguments, **measures))
+        return parts[-1]
+
+    monkeypatch.setattr(Dealer, "aggregate", noting_parts)
+    job = JOBS["stream_daily_category_sales"]
+    assert assert_matches_sql(job(spark, large_shop), job, large_shop) > 0
+    assert dealt_keys(parts[0]) >= {"order_id", "product_id"}

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import total_of
-from tillworks.operators.dealing import LEFT_TO_SPARK
+from tillworks.operators.dealing import LEFT_TO_SPARK, rows_per_task
+from tillworks.rules.lines import line_dealer
 from tillworks.rules.sales import totals_by_order_and_category
 from tillworks.sources.keyed import KeyedTable
-from tillworks.sources.pruning import pruned_join
+from tillworks.sources.pruning import pruned
 from tillworks.sources.store import Draft
 from tillworks.streaming.runner import CATCH_UP, Follower, Pace
 
 DAILY_SALES = KeyedTable("daily_category_sales", ["order_day", "category_name"])
+# Up to this share of a task's rows, a batch is left to Spark, which can broadcast its orders.
+SMALL_BATCH = 0.1
 
 
 def stream_daily_category_sales(
@@ -27,8 +30,11 @@ def stream_daily_category_sales(
     shop = follower.shop
 
     def apply(release: Draft, orders: DataFrame) -> None:
-        lines = pruned_join(shop["order_items"], orders, "order_id")
-        parts = totals_by_order_and_category(lines, shop, LEFT_TO_SPARK, "order_ts")
+        lines = pruned(shop["order_items"], orders, "order_id")
+        is_small = orders.count() <= SMALL_BATCH * rows_per_task(spark)
+        dealer = LEFT_TO_SPARK if is_small else line_dealer(lines)
+        sold = dealer.join(lines, orders, "order_id")
+        parts = totals_by_order_and_category(sold, shop, dealer, "order_ts")
         parts = parts.withColumn("order_day", day_of("order_ts"))
         sales = parts.groupBy(*DAILY_SALES.key).agg(
             F.count("*").alias("order_count"),
