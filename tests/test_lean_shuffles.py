@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillworks.operators.diff import apply_diff, table_diff
+from tillworks.operators.graph import pagerank
 from tillworks.operators.sieve import Sieve
 
 
@@ -32,3 +33,11 @@ def test_only_changed_groups_are_joined_to_find_and_apply_a_diff(spark, capsys):
         (5000, 0, "insert", None, 1),
     ]
     assert rows_of(apply_diff(earlier, diff, key)) == rows_of(later)
+
+
+def test_pagerank_never_broadcasts_its_scores(spark, capsys):
+    ring = spark.range(4).selectExpr("id AS src", "(id + 1) % 4 AS dst", "1 AS weight")
+    scores = pagerank(ring, iterations=2, damping=0.5)
+    scores.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") >= 2
+    assert rows_of(scores) == [(node, 2, 0.25) for node in range(4)]

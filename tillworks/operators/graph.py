@@ -169,15 +169,15 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = both_ways(edges)
     nodes = links.groupBy("src").agg(F.sum("weight").alias("out"), F.count("*").alias("link_count"))
     nodes = materialize(nodes, "nodes")
-    node_count = nodes.count()
-    even_share = 1 / max(node_count, 1)
+    even_share = 1 / max(nodes.count(), 1)
     shares = links.join(nodes, "src").select("src", "dst", F.col("weight") / F.col("out"))
     shares = materialize(shares.toDF("src", "dst", "share"), "shares")
 
     scores = nodes.select("src", F.lit(even_share).alias("score"))
     received = F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        sent = lookup_join(shares, scores, ["src"], "inner", key_count=node_count)
+        # A broadcast would take all scores through the driver in every iteration.
+        sent = lookup_join(shares, scores.hint("merge"), ["src"], "inner")
         scores = sent.groupBy("dst").agg((1 - damping) * even_share + damping * received)
         scores = scores.toDF("src", "score")
         if done % ITERATIONS_PER_TABLE == 0:
