@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_shop
+from tests.support import assert_matches_sql, frame, rows_of, write_shop
 from tillworks import Shop
 from tillworks.jobs import all_jobs
 from tillworks.operators.dealing import ROWS_PER_TASK, Dealer
 from tillworks.operators.joins import HOT_KEY_ROWS
+from tillworks.plans.baskets.recommendations import _best_voted
 
 JOBS = all_jobs()
 TABLES = awkward_tables(seed=1)
@@ -111,3 +112,18 @@ def test_a_backlog_of_sales_has_bounded_tasks(
     job = JOBS["stream_daily_category_sales"]
     assert assert_matches_sql(job(spark, large_shop), job, large_shop) > 0
     assert dealt_keys(parts[0]) >= {"order_id", "product_id"}
+
+
+@with_and_without_hot_keys
+def test_votes_are_made_in_their_customers_task(spark, configure, capsys, hot_rows):
+    configure(ROWS_PER_TASK, 5)
+    configure(HOT_KEY_ROWS, hot_rows)
+    purchases = [(1, 1, 2), (1, 2, 1), *((2, product, 1) for product in range(2, 10))]
+    bought = frame(spark, purchases, "customer_id long, product_id long, times long")
+    strengths = [(1, 2, 900_000), (1, 3, 250_000), (2, 3, 125_000), (2, 1, 500_000), (2, 4, 1)]
+    rules = frame(spark, strengths, "product_id long, suggested long, strength int")
+    voted = _best_voted(bought, rules, places=1)
+    voted.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert rows_of(voted) == [(1, 1, 3, 0.625), (2, 1, 1, 0.5)]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
 from tillworks.operators.associations import Floors, association_rules
+from tillworks.operators.dealing import Dealer
 from tillworks.operators.itemsets import Baskets
 from tillworks.operators.joins import repeat_rows
 from tillworks.operators.ordered import OrderedRows, total
+from tillworks.operators.sieve import Sieve
 from tillworks.plans.baskets.together import baskets_of
 from tillworks.rules.sales import standing_orders
 from tillworks.sources.scratch import materialize
@@ -26,7 +28,7 @@ def _rules(baskets: Baskets, floors: Floors) -> DataFrame:
     """Who buys ``product_id`` also buys ``suggested``, with this ``strength``."""
     rules = association_rules(baskets, floors)
     tempered = F.col("evidence").cast("double") / (F.col("src_weight") + PRIOR_ORDERS)
-    strength = F.ceil(tempered * FULL_STRENGTH)
+    strength = F.ceil(tempered * FULL_STRENGTH).cast("int")
     return rules.select("src", "dst", strength).toDF("product_id", "suggested", "strength")
 
 
@@ -37,6 +39,42 @@ def _best(candidates: DataFrame, places: int) -> DataFrame:
     return placed.where(F.col("place") <= places)
 
 
+def _best_voted(bought: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """Each customer's best products by the votes of their purchases, without those they own.
+
+    A purchase takes its product's rules along as one row. They become votes only in the customer's
+    task, where they are summed and ranked too. Customers too large for a task are dealt by product.
+    """
+    ballots = rules.groupBy("product_id").agg(
+        F.collect_list(F.struct("suggested", "strength")).alias("rules")
+    )
+    ballots = ballots.select("product_id", "rules.suggested", "rules.strength")
+    ballots = materialize(ballots, "rules")
+    buyers = bought.groupBy("product_id").count().join(ballots, "product_id", "left")
+    cast = F.sum(F.col("count") * (F.zeroifnull(F.array_size("suggested")) + 1))
+    dealer = Dealer.of(bought, rows=buyers.agg(cast).first()[0] or 0)
+
+    def best(purchases: DataFrame) -> DataFrame:
+        # The product bought follows the suggested ones, and is known by its lack of a strength.
+        products = F.array_append(F.coalesce("suggested", F.array()), F.col("product_id"))
+        votes = purchases.select(
+            "customer_id", "times", "strength", F.posexplode(products).alias("at", "product_id")
+        )
+        vote = F.col("times") * F.get("strength", "at")
+        scores = votes.groupBy(*PURCHASE).agg(
+            (F.sum(vote) / FULL_STRENGTH).alias("score"), F.bool_or(vote.isNull()).alias("is_own")
+        )
+        is_new = ~F.col("is_own") | F.col("product_id").isNull()
+        return _best(scores.where(is_new & F.col("score").isNotNull()), places)
+
+    purchases = bought.join(ballots, "product_id", "left")
+    if not (huge := dealer.tasks and dealer.hot("customer_id")):
+        return best(dealer.deal(purchases, "customer_id"))
+    is_huge = F.col("customer_id").isin(huge)
+    usual = dealer.deal(purchases.where(~is_huge), "customer_id")
+    return best(usual).unionByName(best(purchases.where(is_huge)))
+
+
 def _bestsellers_for(customers: DataFrame, bought: DataFrame, places: int) -> DataFrame:
     """The products with most buyers: for each customer, ``places`` more than they ``own``."""
     popularity = bought.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
@@ -71,15 +109,13 @@ def recommend_products(
     orders = orders.where(F.col("order_ts") < moment(day))
     sales = shop["order_items"].join(orders, "order_id")
     bought = materialize(sales.groupBy(*PURCHASE).agg(F.count("*").alias("times")), "bought")
-    votes = (
-        bought.join(materialize(_rules(baskets_of(orders, shop), floors), "rules"), "product_id")
-        .groupBy("customer_id", F.col("suggested").alias("product_id"))
-        .agg((F.sum(F.col("times") * F.col("strength")) / FULL_STRENGTH).alias("score"))
-    )
-    voted = materialize(_best(votes.join(bought, PURCHASE, "left_anti"), places), "voted")
+    rules = _rules(baskets_of(orders, shop), floors)
+    voted = materialize(_best_voted(bought, rules, places), "voted")
 
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("own"))
     short = customers.join(voted.where(F.col("place") == places), "customer_id", "left_anti")
+    short = materialize(short, "short")
     taken = bought.select(*PURCHASE).unionByName(voted.select(*PURCHASE))
+    taken = Sieve.of(short, ["customer_id"]).passed(taken)
     fillers = _bestsellers_for(short, bought, places).join(taken, PURCHASE, "left_anti")
     return _best(voted.drop("place").unionByName(fillers), places)
