@@ -127,3 +127,12 @@ def test_votes_are_made_in_their_customers_task(spark, configure, capsys, hot_ro
     plan = capsys.readouterr().out
     assert plan.index("Generate") < plan.index("Exchange")
     assert rows_of(voted) == [(1, 1, 3, 0.625), (2, 1, 1, 0.5)]
+
+
+@with_and_without_hot_keys
+def test_the_history_has_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    job = JOBS["order_history"]
+    result = job(spark, large_shop)
+    assert dealt_keys(result) >= {"order_id", "product_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.defaults import BUSINESS_DAY
 from tillworks.functions.dates import day_of, within_days
 from tillworks.functions.money import TOTAL, as_total, line_total
-from tillworks.operators.joins import hot_values, lookup_join, salted
+from tillworks.operators.dealing import Dealer
+from tillworks.operators.joins import lookup_join, salted
+from tillworks.rules.lines import line_dealer
 from tillworks.rules.sales import totals_by_order
 from tillworks.sources.pruning import pruned_join
 from tillworks.sources.shop import Shop
@@ -20,18 +22,20 @@ def _supplied_products(shop: Shop, how: str) -> DataFrame:
     return products.join(suppliers, "supplier_id", how)
 
 
-def _with_lines_and_total(orders: DataFrame, items: DataFrame) -> DataFrame:
+def _with_lines_and_total(orders: DataFrame, items: DataFrame, dealer: Dealer) -> DataFrame:
     """One join and a window on its keys, through which a filter on the order reaches both scans.
 
     The lines of a huge order are dealt over all tasks, so its total is added up beforehand.
     """
-    huge, summed = hot_values(items, "order_id"), F.sum(line_total())
+    huge, summed = dealer.hot("order_id"), F.sum(line_total())
     if not huge:
         total = summed.over(Window.partitionBy("order_id"))
+        orders, items = (dealer.deal(side, "order_id") for side in (orders, items))
         return orders.join(items, "order_id", "left").withColumn("order_total", as_total(total))
     totals = totals_by_order(items.where(F.col("order_id").isin(huge)))
     orders = lookup_join(orders, totals, ["order_id"], key_count=len(huge))
-    items, orders = salted(items, orders, "order_id", huge)
+    items, orders = salted(items, orders, "order_id", huge, dealer.tasks)
+    orders, items = (dealer.deal(side, "order_id", "salt") for side in (orders, items))
     rows = orders.join(items, ["order_id", "salt"], "left")
     total = F.coalesce("order_total", summed.over(Window.partitionBy("order_id", "salt")))
     is_unused_salt = F.col("line_no").isNull() & F.col("order_total").isNotNull()
@@ -41,9 +45,11 @@ def _with_lines_and_total(orders: DataFrame, items: DataFrame) -> DataFrame:
 def history_rows(shop: Shop) -> DataFrame:
     """One row per order line, or one without line columns for an order that has no lines."""
     names, codes = shop["customers"].select("customer_id", "full_name"), shop.codes
-    orders = shop["customer_orders"].join(names, "customer_id", "left")
-    rows = _with_lines_and_total(orders, shop["order_items"])
-    return rows.join(_supplied_products(shop, "left"), "product_id", "left").select(
+    orders, dealer = shop["customer_orders"], line_dealer(shop["order_items"])
+    orders = Dealer.of(orders, ["order_id"]).join(orders, names, "customer_id", "left")
+    rows = _with_lines_and_total(orders, shop["order_items"], dealer)
+    products = _supplied_products(shop, "left")
+    return dealer.join(rows, products, "product_id", "left", many_nulls=True).select(
         "order_id",
         "order_ts",
         "customer_id",
