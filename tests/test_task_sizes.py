@@ -136,3 +136,12 @@ def test_the_history_has_bounded_tasks(spark, large_shop, configure, dealt_keys,
     result = job(spark, large_shop)
     assert dealt_keys(result) >= {"order_id", "product_id"}
     assert assert_matches_sql(result, job, large_shop) > 0
+
+
+@with_and_without_hot_keys
+def test_price_periods_have_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    job = JOBS["product_price_periods"]
+    result = job(spark, large_shop)
+    assert dealt_keys(result) >= {"order_id", "product_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
+from tillworks.rules.lines import line_dealer
 from tillworks.sources.shop import Shop
 
 
@@ -15,10 +16,11 @@ def product_price_periods(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     charged = shop["order_items"].where(F.col("unit_price") > 0)
+    dealer = line_dealer(shop["order_items"])
+    dated = dealer.join(charged, shop["customer_orders"], "order_id")
+    dated = dated.withColumns({"day": day_of("order_ts"), "rarity": F.lit(-1)})
     daily = (
-        charged.join(shop["customer_orders"], "order_id")
-        .groupBy("product_id", day_of("order_ts").alias("day"), "unit_price")
-        .agg((-F.count("*")).alias("rarity"))
+        dealer.aggregate(dated, ["product_id", "day"], ["unit_price"], rarity=F.sum("rarity"))
         .groupBy("product_id", "day")
         .agg(F.min(F.struct("rarity", "unit_price"))["unit_price"].alias("unit_price"))
     )
@@ -26,12 +28,13 @@ def product_price_periods(spark: SparkSession, source: str) -> DataFrame:
     by_day = Window.partitionBy("product_id").orderBy("day")
     repriced = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(by_day))
     periods = (
-        daily.withColumn("repriced_on", F.when(repriced, F.col("day")))
+        dealer.deal(daily, "product_id")
+        .withColumn("repriced_on", F.when(repriced, F.col("day")))
         .withColumn("first_day", F.max("repriced_on").over(by_day))
         .groupBy("product_id", "first_day", "unit_price")
         .agg(F.max("day").alias("last_day"), F.count("*").alias("selling_days"))
     )
-    return periods.join(shop["products"], "product_id", "left").select(
+    return periods.join(dealer.deal(shop["products"], "product_id"), "product_id", "left").select(
         "product_id",
         "first_day",
         "last_day",
