@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillworks.operators import profile
 from tillworks.operators.diff import apply_diff, table_diff
 from tillworks.operators.graph import pagerank
 from tillworks.operators.sieve import Sieve
@@ -41,3 +42,21 @@ def test_pagerank_never_broadcasts_its_scores(spark, capsys):
     scores.explain()
     assert capsys.readouterr().out.count("SortMergeJoin") >= 2
     assert rows_of(scores) == [(node, 2, 0.25) for node in range(4)]
+
+
+def test_dependencies_are_the_same_whichever_values_are_common(spark, monkeypatch, capsys):
+    rows = spark.range(60).selectExpr("id % 2 AS a", "id % 6 AS b", "nullif(id % 20, 0) AS c")
+    expected = [
+        ("a", "b", 2, 2, 40),
+        ("a", "c", 2, 2, 54),
+        ("b", "a", 6, 0, 0),
+        ("b", "c", 6, 6, 54),
+        ("c", "a", 19, 0, 0),
+        ("c", "b", 19, 19, 38),
+    ]
+    for common_rows in (1, 5, 100):
+        monkeypatch.setattr(profile, "COMMON_ROWS", common_rows)
+        found = profile.functional_dependencies(rows)
+        found.explain()
+        assert "Generate explode(later" in capsys.readouterr().out
+        assert rows_of(found) == expected

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from tillworks.functions.hashing import text_key
 from tillworks.functions.money import or_zero
 from tillworks.functions.text import is_blank
+from tillworks.operators.dealing import Dealer
 from tillworks.operators.itemsets import with_pairs
 from tillworks.operators.joins import lookup_join, spread, union_all
 from tillworks.sources.scratch import materialize
@@ -16,6 +17,9 @@ from tillworks.sources.scratch import materialize
 # 2**14 registers give distinct counts with a standard error below 1 percent.
 SKETCH_BITS = 14
 DIGEST_BYTES = 16
+# A value in more rows than this is common. Its code is raised, so that it sorts after all others.
+COMMON_ROWS = 10_000
+COMMON = 1 << 62
 
 
 def _compact(text: Column) -> Column:
@@ -76,6 +80,23 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(measures, rows.schema)).alias("all")).select(F.inline("all"))
 
 
+def _repeated_pairs(coded: DataFrame, dealer: Dealer) -> DataFrame:
+    """The pairs of codes that several rows of sorted ``items`` hold, with their ``count``.
+
+    A row goes to the task of each of its values with the codes after it, and is paired only there,
+    so the many pairs that occur once are never shuffled. Common values would crowd a task; their
+    pairs with each other are summed before the shuffle instead.
+    """
+    firsts = coded.select("items", F.posexplode("items").alias("position", "item_a"))
+    later = F.slice("items", F.col("position") + 2, F.size("items")).alias("later")
+    rare = dealer.deal(firsts.where(F.col("item_a") < COMMON).select("item_a", later), "item_a")
+    common = coded.select(F.filter("items", lambda code: code >= COMMON).alias("items"))
+    return union_all(
+        pairs.groupBy("item_a", "item_b").count().where(F.col("count") > 1)
+        for pairs in (rare.withColumn("item_b", F.explode("later")), with_pairs(common))
+    )
+
+
 def functional_dependencies(rows: DataFrame) -> DataFrame:
     """For each pair of columns, how far the ``determinant`` is from fixing the ``dependent``.
 
@@ -88,25 +109,30 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
     """
     texts = F.array(*[_compact(F.col(column).cast("string")) for column in rows.columns])
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), texts.alias("texts"))
-    cells = materialize(numbered, "rows").select(
-        "row", F.posexplode("texts").alias("first", "text")
-    )
+    numbered, width = materialize(numbered, "rows"), len(rows.columns)
+    dealer = Dealer.of(numbered, rows=numbered.count() * width)
+
+    def column_of(code: str) -> Column:
+        return (F.col(code) % COMMON % width).cast("int")
+
+    cells = numbered.select("row", F.posexplode("texts").alias("first", "text"))
     cells = cells.select("row", F.struct("first", "text").alias("cell"))
     values = cells.groupBy("cell").agg(F.min("row").alias("code"), F.count("*").alias("rows"))
-    values = materialize(values, "values")
+    raised = F.when(F.col("rows") > COMMON_ROWS, COMMON).otherwise(0)
+    code = F.col("code") * width + F.col("cell.first") + raised
+    values = materialize(values.withColumn("code", code), "values")
     repeated = values.where(F.col("rows") > 1)
     determinants = values.where(F.col("cell.text").isNotNull()).select("cell.first", "code", "rows")
 
-    coded = lookup_join(cells, repeated, ["cell"], "inner").select("row", "cell.first", "code")
-    coded = spread(coded, "row").groupBy("row")
-    coded = coded.agg(F.sort_array(F.collect_list(F.struct("first", "code"))).alias("items"))
-    joint = with_pairs(coded).select("item_a.*", "item_b.*").toDF("a", "a_code", "b", "b_code")
-    joint = joint.groupBy(*joint.columns).count().where(F.col("count") > 1)
-    mirrored = joint.select(F.stack(F.lit(2), "a", "a_code", "b", "b", "b_code", "a"), "count")
-    commonest = mirrored.toDF("first", "code", "second", "count").groupBy("first", "code", "second")
+    coded = lookup_join(cells, repeated, ["cell"], "inner").select("row", "code")
+    coded = dealer.deal(coded, "row") if dealer.tasks else spread(coded, "row")
+    coded = coded.groupBy("row").agg(F.sort_array(F.collect_list("code")).alias("items"))
+    both_ways = F.stack(F.lit(2), "item_a", column_of("item_b"), "item_b", column_of("item_a"))
+    mirrored = _repeated_pairs(coded, dealer).select(both_ways, "count")
+    commonest = mirrored.toDF("code", "second", "count").groupBy("code", "second")
     agreeing = (
         commonest.agg(F.max("count").alias("count"))
-        .join(determinants.where(F.col("rows") > 1), ["first", "code"])
+        .join(determinants.where(F.col("rows") > 1), "code")
         .groupBy("first", "second")
         .agg(
             F.count_if(F.col("count") == F.col("rows")).alias("unanimous"),
