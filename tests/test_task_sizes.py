@@ -145,3 +145,12 @@ def test_price_periods_have_bounded_tasks(spark, large_shop, configure, dealt_ke
     result = job(spark, large_shop)
     assert dealt_keys(result) >= {"order_id", "product_id"}
     assert assert_matches_sql(result, job, large_shop) > 0
+
+
+@with_and_without_hot_keys
+def test_invitations_have_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    job = JOBS["review_invitations"]
+    result = job(spark, large_shop)
+    assert dealt_keys(result) >= {"order_id", "product_id", "customer_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero
 from tillworks.operators.constraints import split
 from tillworks.operators.joins import repeat_rows
+from tillworks.rules.lines import line_dealer
 from tillworks.rules.reviews import (
     HIGHEST_RATING,
     LOWEST_RATING,
@@ -98,19 +99,23 @@ def review_invitations(spark: SparkSession, source: str) -> DataFrame:
     shop = Shop(spark, source)
     active = shop["customers"].where("is_active")
     orders = shop["customer_orders"].join(active, "customer_id", "left_semi")
-    delivered = delivered_lines(orders, shop["order_items"], shop.codes)
-    purchases = (
-        delivered.select(*PURCHASE, "order_ts", "order_id")
-        .distinct()
-        .groupBy(*PURCHASE)
-        .agg(
-            F.count("*").alias("delivered_orders"),
-            F.max(F.struct("order_ts", "order_id")).alias("last"),
-        )
+    dealer = line_dealer(shop["order_items"])
+    delivered = delivered_lines(orders, shop["order_items"], shop.codes, dealer)
+    # The lines of an order are in one task already, unless it is too large for that.
+    is_parted = dealer.tasks and dealer.hot("order_id")
+    keys, within = (PURCHASE, []) if is_parted else ([], PURCHASE)
+    once = dealer.aggregate(delivered, ["order_id", *keys], ["order_ts", *within]).select(
+        *PURCHASE,
+        F.lit(1).alias("delivered_orders"),
+        F.struct("order_ts", "order_id").alias("last"),
+    )
+    purchases = dealer.aggregate(
+        once, PURCHASE, delivered_orders=F.sum("delivered_orders"), last=F.max("last")
     )
     reviewed = shop["review_submissions"].where(has_valid_rating()).select(*PURCHASE).distinct()
-    unrated = purchases.join(reviewed, PURCHASE, "left_anti")
-    return unrated.join(shop["products"], "product_id", "left_semi").select(
+    unrated = purchases.join(dealer.deal(reviewed, *PURCHASE), PURCHASE, "left_anti")
+    catalogued = shop["products"].select("product_id").distinct()
+    return dealer.join(unrated, catalogued, "product_id").select(
         *PURCHASE,
         "delivered_orders",
         F.col("last.order_id").alias("last_order_id"),
