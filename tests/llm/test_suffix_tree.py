@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, long_text, words_of
-from tillworks.llm import suffix_tree
+from tillworks.llm import branches, suffix_tree
 from tillworks.llm.branches import LIFT, NO_WORD
 from tillworks.llm.packets import unpack
 from tillworks.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
@@ -133,6 +134,25 @@ def test_the_model_is_the_same_however_few_contexts_are_hot(spark, hot_share):
     assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
 
 
+def test_scoring_sends_its_requests_in_parts_and_a_full_filter_changes_no_score(
+    spark, tree, monkeypatch
+):
+    sent, split = [], suffix_tree._split_busy_shards
+
+    def noting_requests(requests, counts, *others):
+        if counts is tree.counts:
+            sent.append(sum(len(row.packet) for row in requests.collect()))
+        return split(requests, counts, *others)
+
+    monkeypatch.setattr(suffix_tree, "_split_busy_shards", noting_requests)
+    full = spark.sparkContext.broadcast(np.full(branches.FILTER_WORDS, -1))
+    monkeypatch.setattr(suffix_tree, "_kept_filter", lambda _: full)
+    texts, plain = [*map(made_up_text, range(290, 340))], PlainTree(TRAINING)
+    found = measures(score_texts(documents(spark, texts), tree, broadcast_entries=0))
+    assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+    assert max(sent) < 0.7 * sum(sent)
+
+
 def test_a_repeated_phrase_is_learnt_however_large_the_rest_of_the_corpus(spark):
     phrase = "one small phrase that keeps coming back"
     tree = train_suffix_tree(documents(spark, [phrase] * 12 + ["filler " * 400_000]))

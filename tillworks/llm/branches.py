@@ -22,12 +22,24 @@ ENTRY = np.dtype(
 LIFT = np.dtype(
     [("node", "<i4"), ("level", "<i2"), ("context", "<i8"), ("symbol", "<i8"), ("lift", "<f8")]
 )
+# The size of the Bloom filter of kept contexts. What it lets through in vain changes no score.
+FILTER_WORDS = 1 << 20
 
 
 def child_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix((parents ^ words).view(np.uint64)).view(np.int64)
 
 
+def filter_places(keys: np.ndarray) -> list[np.ndarray]:
+    """Each context's word in the filter, and its bits there."""
+    return [keys % FILTER_WORDS, (1 << (keys >> 40 & 63)) | (1 << (keys >> 50 & 63))]
+
+
+def may_be_kept(kept_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words, bits = filter_places(keys)
+    return kept_filter[words] & bits == bits
+
+
 def branch_points(contexts: Contexts, symbols: np.ndarray, max_depth: int) -> list[np.ndarray]:
     """The positions whose context can outgrow its longest hot node, that node and its depth."""
     nodes, depths = np.zeros((2, len(symbols)), np.int32)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ RECORDS_AT_ONCE = 500_000
 STORED_RECORDS = 256
 REQUEST_BYTES_PER_TASK = 32 << 20
 BROADCAST_ENTRIES = 1_000_000
-# The positions go to their branches in turns, so only a part of that shuffle is on disk at once.
+# The positions go to their shards in turns, so only a part of that shuffle is on disk at once.
 TURNS = 3
+# Scoring takes as many turns as it needs for each to send at most this share of all positions.
+SCORED_PER_TURN = 0.2
 COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
 REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
 QUESTION = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("asker", "<i4")])
@@ -147,7 +150,9 @@ def _train_branches(
     path = scratch_path(spark, "lifts")
     for turn in range(TURNS):
         with scratch_scope(spark):
-            positions = _positions(texts, contexts, contexts.is_kept, settings.max_depth, turn)
+            positions = _positions(
+                texts, contexts, contexts.is_kept, settings.max_depth, turn, TURNS
+            )
             grown = materialize_and_release(grouped(positions).applyInArrow(grow, PACKETS), "grown")
             questions = grouped(grown).applyInArrow(ask, PACKETS)
             answers = grouped(questions).cogroup(grouped(counts)).applyInArrow(answer, PACKETS)
@@ -162,22 +167,43 @@ def _position(max_depth: int, *ids: str) -> np.dtype:
     return np.dtype([("node", "<i4"), words, *((name, "<i8") for name in ("symbol", *ids))])
 
 
+def _entrances(
+    symbols: np.ndarray,
+    contexts: Contexts,
+    is_open: np.ndarray,
+    max_depth: int,
+    kept_filter: Broadcast | None,
+) -> list[np.ndarray]:
+    """The ``branch_points`` at open hot nodes with their shards, less those the filter stops."""
+    places, nodes, depths = branches.branch_points(contexts, symbols, max_depth)
+    keys, enters = branches.child_keys(nodes, symbols[places - depths - 1]), is_open[nodes]
+    if kept_filter:
+        enters &= branches.may_be_kept(kept_filter.value, keys)
+    return [places[enters], nodes[enters], depths[enters], keys[enters] % (TURNS * contexts.shards)]
+
+
 def _positions(
-    texts: DataFrame, contexts: Contexts, is_open: np.ndarray, max_depth: int, turn: int, *ids: str
+    texts: DataFrame,
+    contexts: Contexts,
+    is_open: np.ndarray,
+    max_depth: int,
+    turn: int,
+    turns: int,
+    *ids: str,
+    kept_filter: Broadcast | None = None,
 ) -> DataFrame:
     """Packets for one turn's shards, of the positions that enter a branch at an open hot node."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
-            places, nodes, depths = branches.branch_points(contexts, symbols, max_depth)
-            keys = branches.child_keys(nodes, symbols[places - depths - 1])
-            shards = keys % (TURNS * contexts.shards)
-            at = np.flatnonzero((shards // contexts.shards == turn) & is_open[nodes])
-            words = branches.older_words(symbols, places[at], depths[at], max_depth)
-            own_ids = [block[name].to_numpy()[owners(lengths)[places[at] - 1]] for name in ids]
-            columns = nodes[at], words, symbols[places[at]], *own_ids
-            yield pack(shards[at], _position(max_depth, *ids), *columns, per_row=STORED_RECORDS)
+            entrances = _entrances(symbols, contexts, is_open, max_depth, kept_filter)
+            at = np.flatnonzero(entrances[-1] % turns == turn)
+            places, nodes, depths, shards = (column[at] for column in entrances)
+            words = branches.older_words(symbols, places, depths, max_depth)
+            own_ids = [block[name].to_numpy()[owners(lengths)[places - 1]] for name in ids]
+            columns = nodes, words, symbols[places], *own_ids
+            yield pack(shards, _position(max_depth, *ids), *columns, per_row=STORED_RECORDS)
 
     return texts.mapInArrow(deal, PACKETS)
 
@@ -339,22 +365,45 @@ def score_texts(
         *wanted, doc_ids = unpack(requests, REQUEST)
         return pa.table(sums(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)))
 
+    def by_document(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
+
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-    lifts = union_all(_score_branches(texts, tree, turn) for turn in range(TURNS))
+    lifts = _score_branches(texts, tree)
     sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, {partial}"), "packets")
     asks = F.col("shard").isNotNull()
-    requests, counts = _split_busy_shards(sent.where(asks), tree.counts)
-    answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
-    parts = union_all([sent.where(~asks).select("doc_id", *SUMS), answers, lifts])
-    totals = parts.groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
+    parts = [sent.where(~asks).select("doc_id", *SUMS), lifts]
+    for turn in range(TURNS):
+        asked = sent.where(F.col("shard") % TURNS == turn)
+        sizes = asked.select("shard", F.length("packet").alias("size"))
+        requests, counts = _split_busy_shards(asked, tree.counts, sizes)
+        answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
+        parts.append(materialize_and_release(by_document(answers), "answers"))
+    totals = by_document(union_all(parts))
     whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
     return totals.withColumns(
         whole | {"perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))}
     )
 
 
-def _score_branches(texts: DataFrame, tree: SuffixTree, turn: int) -> DataFrame:
-    """What the branches of one turn add to each document's ``score``."""
+def _kept_filter(tree: SuffixTree) -> Broadcast:
+    """A Bloom filter of fixed size that holds the first context of every kept branch."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, levels, keys, symbols, _ in (unpack(batch, branches.LIFT) for batch in batches):
+            firsts = keys[(levels == 0) & (symbols == branches.NO_WORD)]
+            yield pa.record_batch(branches.filter_places(firsts), ["word", "bits"])
+
+    marks = tree.lifts.mapInArrow(places, "word long, bits long")
+    words, bits = marks.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    kept_filter = np.zeros(branches.FILTER_WORDS, np.int64)
+    kept_filter[words.to_numpy()] = bits.to_numpy()
+    return tree.lifts.sparkSession.sparkContext.broadcast(kept_filter)
+
+
+def _score_branches(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """What the branches add to each document's ``score``, in a row per turn."""
+    shape, kept_filter = (tree.contexts, tree.has_branches, tree.max_depth), _kept_filter(tree)
     layout, schema = _position(tree.max_depth, "doc_id"), "doc_id long, score double"
 
     def lift(requests: pa.Table, packets: pa.Table) -> pa.Table:
@@ -362,17 +411,36 @@ def _score_branches(texts: DataFrame, tree: SuffixTree, turn: int) -> DataFrame:
         lifts = branches.total_lifts(unpack(packets, branches.LIFT), *wanted)
         return pa.table(_sums("doc_id", doc_ids[lifts != 0], score=lifts[lifts != 0]))
 
-    # The positions are made twice, to be counted and to be sent, as they are larger than the texts.
-    sent = _positions(texts, tree.contexts, tree.has_branches, tree.max_depth, turn, "doc_id")
-    requests, lifts = _split_busy_shards(sent, tree.lifts)
-    sums = requests.cogroup(lifts).applyInArrow(lift, schema).groupBy("doc_id").sum("score")
-    return materialize_and_release(sums.toDF("doc_id", "score"), "lifted")
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes that each shard will be sent, and without a shard those of all positions."""
+        for block in text_blocks(batches):
+            symbols = symbols_of(block["text"])[0]
+            sent = np.bincount(_entrances(symbols, *shape, kept_filter)[-1])
+            shards = np.flatnonzero(sent)
+            sizes = np.append(sent[shards], len(symbols)) * layout.itemsize
+            yield pa.record_batch([pa.array([*shards, None], pa.int32()), sizes], ["shard", "size"])
 
-def _split_busy_shards(requests: DataFrame, counts: DataFrame) -> list[GroupedData]:
-    """Both grouped alike, a shard in as many copies as its requests need to be of bounded size."""
-    copies = F.ceil(F.sum(F.length("packet")) / REQUEST_BYTES_PER_TASK).alias("copies")
-    demand = materialize(requests.groupBy("shard").agg(copies), "demand")
+    sizes = texts.mapInArrow(count, "shard int, size long").groupBy("shard").sum("size")
+    sizes = materialize(sizes.toDF("shard", "size"), "sizes")
+    asks = F.col("shard").isNotNull()
+    sent_share = F.sum(F.when(asks, F.col("size"))) / F.sum(F.when(~asks, F.col("size")))
+    turns, lifted = sizes.agg(F.ceil(sent_share / SCORED_PER_TURN)).first()[0] or 1, []
+    for turn in range(turns):
+        sent = _positions(texts, *shape, turn, turns, "doc_id", kept_filter=kept_filter)
+        own_sizes = sizes.where(F.col("shard") % turns == turn)
+        requests, lifts = _split_busy_shards(sent, tree.lifts, own_sizes)
+        sums = requests.cogroup(lifts).applyInArrow(lift, schema).groupBy("doc_id").sum("score")
+        lifted.append(materialize_and_release(sums.toDF("doc_id", "score"), "lifted"))
+    kept_filter.unpersist()
+    return union_all(lifted)
+
+
+def _split_busy_shards(
+    requests: DataFrame, counts: DataFrame, sizes: DataFrame
+) -> list[GroupedData]:
+    """Both grouped alike, a shard in as many copies as the ``sizes`` of its requests call for."""
+    copies = F.ceil(F.sum("size") / REQUEST_BYTES_PER_TASK).alias("copies")
+    demand = materialize(sizes.groupBy("shard").agg(copies), "demand")
     shards = demand.count()
     parts = (
         (requests, F.pmod(F.xxhash64("packet"), F.col("copies"))),
