@@ -77,6 +77,28 @@ def test_root_causes_are_traced_from_a_trial_load_in_bounded_tasks(
     assert max(tasks) >= TASKS
 
 
+@with_and_without_hot_keys
+def test_root_causes_are_traced_one_reference_at_a_time_in_bounded_tasks(
+    spark, large_shop, target, configure, monkeypatch, capsys, hot_rows
+):
+    JOBS["load_shop_database"](spark, large_shop, target)
+    configure(HOT_KEY_ROWS, hot_rows)
+    configure(ROWS_PER_TASK, TASK_ROWS // 4)
+    dealt, deal = set(), Dealer.deal
+
+    def noting_keys(dealer, rows, *keys):
+        dealt.update(keys if dealer.tasks else ())
+        return deal(dealer, rows, *keys)
+
+    monkeypatch.setattr(Dealer, "deal", noting_keys)
+    job = JOBS["quarantine_root_causes"]
+    result = job(spark, target)
+    result.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert dealt >= {"order_id", "customer_id", "product_id"}
+    assert assert_matches_sql(result, job, large_shop) > 0
+
+
 @with_and_without_hot_keys
 def test_the_rollup_has_bounded_tasks(spark, large_shop, configure, dealt_keys, hot_rows):
     configure(HOT_KEY_ROWS, hot_rows)

@@ -24,6 +24,7 @@ from tillworks.sources.schemas import (
     UNIQUE_KEYS,
     id_column,
 )
+from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
 
@@ -134,26 +135,36 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
-def _blocked_totals() -> list[Column]:
-    return [
-        F.sum("blocked_lines").alias("blocked_lines"),
-        total_of(F.col("blocked_value")).alias("blocked_value"),
-    ]
+def _blocked_totals() -> dict[str, Column]:
+    return {
+        "blocked_lines": F.sum("blocked_lines"),
+        "blocked_value": total_of(F.col("blocked_value")),
+    }
+
+
+def _unloaded_parents(database: Shop, orphans: DataFrame, column: str, parent: str) -> DataFrame:
+    """The orphans' totals by unloaded parent, with that parent's own ``reason`` and references."""
+    key, links = id_column(parent), dict(FOREIGN_KEYS.get(parent, ()))
+    loaded, rejected = database[parent].select(key), database[_quarantine_name(parent)]
+    rows = union_all(side.select() for side in (orphans, loaded, rejected)).count()
+    dealer = Dealer.of(orphans, rows=rows)
+    one_version = {name: F.first(name) for name in ("reason", *links)}
+    return (
+        dealer.aggregate(orphans, [column], **_blocked_totals())
+        .withColumnRenamed(column, key)
+        .join(dealer.deal(loaded, key), key, "left_anti")
+        .join(Dealer.of(rejected, rows=rows).aggregate(rejected, [key], **one_version), key, "left")
+        .fillna({"reason": "absent"})
+    )
 
 
 def _causes(database: Shop, table: str, orphans: DataFrame) -> Iterator[DataFrame]:
     """Charge the orphans' totals to their unloaded parents, and on up while those are orphans."""
     for column, parent in FOREIGN_KEYS.get(table, ()):
-        key = id_column(parent)
-        unloaded = (
-            orphans.groupBy(F.col(column).alias(key))
-            .agg(*_blocked_totals())
-            .join(database[parent], key, "left_anti")
-            .join(database[_quarantine_name(parent)].dropDuplicates([key]), key, "left")
-            .fillna({"reason": "absent"})
-        )
-        at_fault = unloaded.where(F.col("reason") != NO_PARENT)
-        yield at_fault.withColumns({"table_name": F.lit(parent), "row_id": F.col(key)})
+        # Each step is stored, or one task of the union would run the joins of all steps.
+        unloaded = materialize(_unloaded_parents(database, orphans, column, parent), "unloaded")
+        at_fault, row_id = unloaded.where(F.col("reason") != NO_PARENT), F.col(id_column(parent))
+        yield at_fault.withColumns({"table_name": F.lit(parent), "row_id": row_id})
         yield from _causes(database, parent, unloaded.where(F.col("reason") == NO_PARENT))
 
 
@@ -172,4 +183,6 @@ def quarantine_root_causes(spark: SparkSession, source: str) -> DataFrame:
     lines = database[_quarantine_name("order_items")].where(F.col("reason") == NO_PARENT)
     lines = lines.withColumns({"blocked_lines": F.lit(1), "blocked_value": line_total()})
     causes = union_all(_causes(database, "order_items", lines))
-    return causes.groupBy("table_name", "row_id", "reason").agg(*_blocked_totals())
+    totals = [total.alias(name) for name, total in _blocked_totals().items()]
+    cause = ["table_name", "row_id", "reason"]
+    return Dealer.of(causes).deal(causes, *cause).groupBy(cause).agg(*totals)
