@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -153,6 +155,33 @@ def test_scoring_sends_its_requests_in_parts_and_a_full_filter_changes_no_score(
     assert max(sent) < 0.7 * sum(sent)
 
 
+def test_a_position_travels_in_a_few_bytes_and_answered_requests_leave_the_disk(spark, monkeypatch):
+    sizes, request_files = [], []
+    deal, split = suffix_tree._positions, suffix_tree._split_busy_shards
+
+    def noting_sizes(*arguments, **options):
+        packets = deal(*arguments, **options)
+        sizes.append(sum(len(part) for row in packets.drop("shard").collect() for part in row))
+        return packets
+
+    def noting_files(requests, counts, *others):
+        if counts is tree.counts:
+            request_files.extend(Path(urlparse(uri).path) for uri in requests.inputFiles())
+        return split(requests, counts, *others)
+
+    monkeypatch.setattr(suffix_tree, "_positions", noting_sizes)
+    monkeypatch.setattr(suffix_tree, "_split_busy_shards", noting_files)
+    docs = documents(spark, TRAINING)
+    tree = train_suffix_tree(docs, SETTINGS._replace(hot_share=1))
+    assert 0 < sum(sizes) < 12 * tree.tokens
+    sizes.clear()
+    scores = score_texts(docs, tree, broadcast_entries=0)
+    assert 0 < sum(sizes) < 20 * tree.tokens
+    assert request_files and not any(path.exists() for path in request_files)
+    plain = PlainTree(TRAINING)
+    assert measures(scores) == [pytest.approx(plain.scores(text), rel=1e-9) for text in TRAINING]
+
+
 def test_a_repeated_phrase_is_learnt_however_large_the_rest_of_the_corpus(spark):
     phrase = "one small phrase that keeps coming back"
     tree = train_suffix_tree(documents(spark, [phrase] * 12 + ["filler " * 400_000]))

@@ -4,13 +4,10 @@ A branch is a hot node, one older word, and all longer contexts that end so. It
 shard, where it is grown, tested and read. Its contexts are known by 64-bit hashes, as words are.
 """
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 
-from tillworks.llm.arrays import mix
-from tillworks.llm.contexts import END, Contexts
+from tillworks.llm.arrays import mix, ranges
 
 NO_WORD = 0x4E4F4E45 << 32
 # How often a symbol follows a context that is ``level`` + 1 words longer than its hot node.
@@ -32,7 +29,7 @@ def child_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def filter_places(keys: np.ndarray) -> list[np.ndarray]:
     """Each context's word in the filter, and its bits there."""
-    return [keys % FILTER_WORDS, (1 << (keys >> 40 & 63)) | (1 << (keys >> 50 & 63))]
+    return [keys & (FILTER_WORDS - 1), (1 << (keys >> 40 & 63)) | (1 << (keys >> 50 & 63))]
 
 
 def may_be_kept(kept_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -40,33 +37,28 @@ def may_be_kept(kept_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return kept_filter[words] & bits == bits
 
 
-def branch_points(contexts: Contexts, symbols: np.ndarray, max_depth: int) -> list[np.ndarray]:
-    """The positions whose context can outgrow its longest hot node, that node and its depth."""
-    nodes, depths = np.zeros((2, len(symbols)), np.int32)
-    unpruned = replace(contexts, is_kept=np.ones_like(contexts.is_kept))
-    for depth, (places, found) in enumerate(unpruned.walk(symbols)):
-        nodes[places], depths[places] = found, depth
-    places = np.arange(1, len(symbols))
-    places = places[_can_grow(symbols, places, depths[1:], max_depth)]
-    return [places, nodes[places], depths[places]]
-
-
-def older_words(
-    symbols: np.ndarray, places: np.ndarray, depths: np.ndarray, max_depth: int
-) -> np.ndarray:
-    """A row per position of the words before its context of that depth, the nearest first."""
-    words, at = np.full((len(places), max(max_depth, 1)), NO_WORD), np.arange(len(places))
-    for level in range(max_depth):
-        at = at[_can_grow(symbols, places[at], depths[at] + level, max_depth)]
-        words[at, level] = symbols[places[at] - depths[at] - level - 1]
-    return words
+def words_before(lengths: np.ndarray, max_depth: int) -> np.ndarray:
+    """By position, how long its context can be. None reaches back beyond the start of its text."""
+    return np.append(0, np.minimum(ranges(1, lengths), max_depth))
 
 
-def _can_grow(
-    symbols: np.ndarray, places: np.ndarray, depths: np.ndarray, max_depth: int
+def kept_levels(
+    kept_filter: np.ndarray,
+    symbols: np.ndarray,
+    nodes: np.ndarray,
+    nearest: np.ndarray,
+    room: np.ndarray,
 ) -> np.ndarray:
-    """No context reaches back beyond the start of its text."""
-    return (depths < max_depth) & ((depths == 0) | (symbols[places - depths] != END))
+    """By how many of ``room`` words, from ``nearest`` back, a kept context may outgrow a node."""
+    levels, at = np.zeros(len(nodes), np.int32), np.flatnonzero(room)
+    keys, level = nodes[at], 0
+    while len(at):
+        keys = child_keys(keys, symbols[nearest[at] - level])
+        passed, level = np.flatnonzero(may_be_kept(kept_filter, keys)), level + 1
+        levels[at[passed]] = level
+        passed = passed[room[at[passed]] > level]
+        at, keys = at[passed], keys[passed]
+    return levels
 
 
 def grow(nodes: np.ndarray, words: np.ndarray, symbols: np.ndarray, min_count: int) -> list:
@@ -76,7 +68,8 @@ def grow(nodes: np.ndarray, words: np.ndarray, symbols: np.ndarray, min_count: i
         keys = child_keys(parents, older[at])
         numbers = pd.factorize(keys)[0]
         is_tried = (np.bincount(numbers)[numbers] >= min_count) & (older[at] != NO_WORD)
-        at, parents, keys = at[is_tried], parents[is_tried], keys[is_tried]
+        tried = np.flatnonzero(is_tried)
+        at, parents, keys = at[tried], parents[tried], keys[tried]
         entries = pd.factorize(keys ^ symbols[at])[0]
         seen = np.bincount(entries)
         one = np.empty_like(seen)
@@ -130,9 +123,12 @@ def total_lifts(
     index, totals = pd.Index(contexts ^ own_symbols), np.zeros(len(nodes))
     at, keys = np.arange(len(nodes)), nodes
     for older in words.T:
-        keys = child_keys(keys, older[at])
+        longer = np.flatnonzero(older[at] != NO_WORD)
+        at = at[longer]
+        keys = child_keys(keys[longer], older[at])
         unseen = index.get_indexer(keys ^ NO_WORD)
-        at, keys, unseen = (column[unseen >= 0] for column in (at, keys, unseen))
+        kept = np.flatnonzero(unseen >= 0)
+        at, keys, unseen = at[kept], keys[kept], unseen[kept]
         entry = index.get_indexer(keys ^ symbols[at])
         totals[at] += lifts[np.where(entry >= 0, entry, unseen)]
     return totals

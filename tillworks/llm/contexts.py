@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,12 @@ def merge_counts(nodes: np.ndarray, symbols: np.ndarray, counts: np.ndarray | No
     return [own_nodes, keys ^ own_nodes, np.bincount(numbers, counts).astype(np.int64)]
 
 
+def by_symbol(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Nodes, symbols and counts with equal symbols side by side, where they compress well."""
+    order = np.argsort(columns[1])
+    return [column[order] for column in columns]
+
+
 class Lookup:
     """A hash table for whole arrays of keys, in which an absent key has the value 0."""
 
@@ -79,9 +86,12 @@ class Contexts:
         is_kept[ROOT] = is_kept[self.ancestors[:, passes]] = True
         return replace(self, is_kept=is_kept)
 
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def walk(
+        self, symbols: np.ndarray, places: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 0, the positions after a kept context that long, and its node."""
-        places, nodes, depth = np.arange(1, len(symbols)), np.full(len(symbols) - 1, ROOT), 0
+        places = np.arange(1, len(symbols)) if places is None else places
+        nodes, depth = np.full(len(places), ROOT), 0
         while len(places):
             yield places, nodes
             depth += 1
@@ -89,6 +99,13 @@ class Contexts:
             deeper = np.flatnonzero((nodes != ROOT) & self.is_kept[nodes])
             places, nodes = places[deeper], nodes[deeper]
 
+    def longest(self, symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        """The node of the longest kept context before each of these positions, and its depth."""
+        nodes, depths = np.zeros((2, len(symbols)), np.int32)
+        for depth, (at, found) in islice(enumerate(self.walk(symbols, places)), 1, None):
+            nodes[at], depths[at] = found, depth
+        return [nodes[places], depths[places]]
+
     def shard_of(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Where a symbol's count after a node lies, with its counts after the node's ancestors.
 

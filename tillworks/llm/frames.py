@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -96,12 +97,18 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return remaining.select(*["`{}`".format(name.replace("`", "``")) for name in docs.columns])
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A query that is made and run in this block drops its shuffle files as soon as it ends."""
+    chosen = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, chosen)
+
+
 def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but its shuffle files go at once, without a garbage collection."""
-    settings = rows.sparkSession.conf
-    chosen = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"), label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, chosen)

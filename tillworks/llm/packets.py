@@ -12,14 +12,19 @@ from tillworks.llm.arrays import binaries, bytes_of, run_starts
 PACKETS = "shard int, packet binary"
 
 
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The stable order by shard. Narrow numbers are sorted by radix."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def pack(
     shards: np.ndarray, layout: np.dtype, *columns: np.ndarray, per_row: int | None = None
 ) -> pa.RecordBatch:
     """The records that the columns make, in one row per shard or in rows of up to ``per_row``."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = shard_order(shards)
     records, shards = np.empty(len(order), layout), shards[order].astype(np.int32)
     for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column[order]
+        records[name] = column.take(order, axis=0)
     starts = np.flatnonzero(run_starts(shards))
     if per_row:
         starts = np.union1d(starts, np.arange(0, len(order), per_row))
@@ -27,8 +32,10 @@ def pack(
     return pa.record_batch([shards[starts], packets], ["shard", "packet"])
 
 
-def unpack(rows: pa.RecordBatch | pa.Table, layout: np.dtype) -> list[np.ndarray]:
+def unpack(
+    rows: pa.RecordBatch | pa.Table, layout: np.dtype, column: str = "packet"
+) -> list[np.ndarray]:
     """The columns of all records in these packets."""
-    data = [bytes_of(chunk)[0] for chunk in pa.table(rows)["packet"].chunks]
+    data = [bytes_of(chunk)[0] for chunk in pa.table(rows)[column].chunks]
     records = np.concatenate([np.zeros(0, np.uint8), *data]).view(layout)
     return [records[name].copy() for name in layout.names]

@@ -20,29 +20,40 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.llm import branches
-from tillworks.llm.arrays import lists, owners, text_blocks
-from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, merge_counts, symbols_of
-from tillworks.llm.frames import identified, materialize_and_release
+from tillworks.llm.arrays import lists, offsets_of, owners, text_blocks
+from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, by_symbol, merge_counts, symbols_of
+from tillworks.llm.frames import identified, materialize_and_release, releasing_shuffles
 from tillworks.llm.packets import PACKETS, pack, unpack
+from tillworks.llm.positions import (
+    CODED_WORDS,
+    POSITIONS,
+    Codebook,
+    pack_positions,
+    position_layout,
+    unpack_positions,
+)
 from tillworks.operators.joins import lookup_join, spread, union_all
 from tillworks.session import task_count
-from tillworks.sources.scratch import materialize, scratch_path, scratch_scope
+from tillworks.sources.scratch import materialize, rolling_table, scratch_path, scratch_scope
 
 TOKENS_PER_SHARD = 2_000_000
 RECORDS_AT_ONCE = 500_000
 # Stored packets are small, since Spark reads several thousand rows of a file at a time.
 STORED_RECORDS = 256
+SENT_RECORDS = 2048
 REQUEST_BYTES_PER_TASK = 32 << 20
 BROADCAST_ENTRIES = 1_000_000
 # The positions go to their shards in turns, so only a part of that shuffle is on disk at once.
 TURNS = 3
-# Scoring takes as many turns as it needs for each to send at most this share of all positions.
-SCORED_PER_TURN = 0.2
+# A word with less than this share of all positions is not worth a code. It changes no score.
+CODED_SHARE = 5e-7
 COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
 REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
 QUESTION = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("asker", "<i4")])
 ANSWER = np.dtype([("key", "<i8"), ("probability", "<f8"), ("left_out", "<f8")])
+CONTEXT = np.dtype([("node", "<i4"), ("context", "<i8")])
 SUMS = ("n_tokens", "n_known", "base_score", "score")
+TWO_KINDS = f"{PACKETS}, other_shard int, other_packet binary"
 
 
 class TreeSettings(NamedTuple):
@@ -62,8 +73,10 @@ class SuffixTree:
     contexts: Contexts
     counts: DataFrame
     lifts: DataFrame
+    branch_contexts: DataFrame  # packets that only name the contexts among the lifts
     has_branches: np.ndarray  # by hot node
     max_depth: int
+    codebook: Broadcast
 
     @property
     def tokens(self) -> int:
@@ -106,31 +119,48 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     diverges = gain >= settings.min_divergence * contexts.totals
 
     def branch_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, *_ in (unpack(batch, branches.LIFT) for batch in batches):
+        for nodes, _ in (unpack(batch, CONTEXT) for batch in batches):
             yield _sums("node", nodes, size=np.ones(len(nodes)))
 
-    lifts = _train_branches(texts, contexts, counts, settings)
-    branched = lifts.mapInArrow(branch_sizes, "node long, size double")
+    codebook = _codebook(counts, tokens)
+    lifts, named = _train_branches(texts, contexts, counts, codebook, settings)
+    branched = named.mapInArrow(branch_sizes, "node long, size double")
     has_branches = _by_node(branched, contexts)["size"] > 0
     kept = contexts.pruned(is_tried & diverges | has_branches)
-    return SuffixTree(kept, counts, lifts, has_branches, settings.max_depth)
+    return SuffixTree(kept, counts, lifts, named, has_branches, settings.max_depth, codebook)
+
+
+def _codebook(counts: DataFrame, tokens: int) -> Broadcast:
+    """A ``Codebook`` of the most frequent symbols."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, symbols, seen in (unpack(batch, COUNT) for batch in batches):
+            at = np.flatnonzero((nodes == ROOT) & (seen >= CODED_SHARE * tokens))
+            yield pa.record_batch([seen[at], symbols[at]], ["count", "symbol"])
+
+    words = counts.mapInArrow(frequent, "count long, symbol long")
+    top = words.orderBy(F.desc("count"), "symbol").limit(CODED_WORDS).toArrow()
+    return counts.sparkSession.sparkContext.broadcast(Codebook(top["symbol"].to_numpy()[::-1]))
 
 
 def _train_branches(
-    texts: DataFrame, contexts: Contexts, counts: DataFrame, settings: TreeSettings
-) -> DataFrame:
+    texts: DataFrame,
+    contexts: Contexts,
+    counts: DataFrame,
+    codebook: Broadcast,
+    settings: TreeSettings,
+) -> list[DataFrame]:
     """Grow all branches, fetch what they inherit from their hot nodes, and keep what diverges."""
-    spark, layout = texts.sparkSession, _position(settings.max_depth)
+    spark, layout = texts.sparkSession, position_layout(len(contexts.totals), settings.max_depth)
 
     def grow(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
-        entries = branches.grow(*unpack(packets, layout), settings.min_count)
-        return pa.table(_stored(key[0], branches.ENTRY, entries))
-
-    def ask(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
-        nodes, *_, symbols = unpack(packets, branches.ENTRY)
-        nodes, symbols, _ = merge_counts(nodes, symbols)
+        """A shard's entries, and its questions for the shards of counts."""
+        positions = unpack_positions(packets, layout, codebook.value)
+        nodes, levels, *_, symbols = entries = branches.grow(*positions, settings.min_count)
+        nodes, symbols, _ = by_symbol(merge_counts(nodes[levels == 0], symbols[levels == 0]))
         asker = np.full(len(nodes), key[0].as_py())
-        return pa.table(pack(contexts.shard_of(nodes, symbols), QUESTION, nodes, symbols, asker))
+        questions = pack(contexts.shard_of(nodes, symbols), QUESTION, nodes, symbols, asker)
+        return _side_by_side(_stored(key[0], branches.ENTRY, entries), questions)
 
     def answer(questions: pa.Table, packets: pa.Table) -> pa.Table:
         nodes, symbols, seen = unpack(packets, COUNT)
@@ -142,70 +172,87 @@ def _train_branches(
     def prune(key: tuple[pa.Scalar, ...], entries: pa.Table, answers: pa.Table) -> pa.Table:
         columns = unpack(entries, branches.ENTRY), unpack(answers, ANSWER)
         lifts = branches.kept_lifts(*columns, settings.discount, settings.min_divergence)
-        return pa.table(_stored(key[0], branches.LIFT, lifts))
+        nodes, _, keys, symbols, _ = lifts
+        named = [column[symbols == branches.NO_WORD] for column in (nodes, keys)]
+        return _side_by_side(_stored(key[0], branches.LIFT, lifts), _stored(key[0], CONTEXT, named))
 
     def grouped(packets: DataFrame) -> GroupedData:
         return spread(packets, "shard").groupBy("shard")
 
     path = scratch_path(spark, "lifts")
     for turn in range(TURNS):
-        with scratch_scope(spark):
-            positions = _positions(
-                texts, contexts, contexts.is_kept, settings.max_depth, turn, TURNS
-            )
-            grown = materialize_and_release(grouped(positions).applyInArrow(grow, PACKETS), "grown")
-            questions = grouped(grown).applyInArrow(ask, PACKETS)
+        with scratch_scope(spark), releasing_shuffles(spark):
+            positions = _positions(texts, contexts, codebook, settings.max_depth, turn)
+            grown = grouped(positions).applyInArrow(grow, TWO_KINDS)
+            grown, questions = _apart(materialize(grown, "grown"))
             answers = grouped(questions).cogroup(grouped(counts)).applyInArrow(answer, PACKETS)
-            answers = materialize_and_release(answers, "answers")
-            lifts = grouped(grown).cogroup(grouped(answers)).applyInArrow(prune, PACKETS)
-            materialize_and_release(lifts, "lifts").write.parquet(path, mode="append")
-    return spark.read.schema(PACKETS).parquet(path)
+            lifts = grouped(grown).cogroup(grouped(answers)).applyInArrow(prune, TWO_KINDS)
+            # The lifts are the largest table, and the one that stays on disk the longest.
+            lifts.write.parquet(path, mode="append", compression="zstd")
+    return _apart(spark.read.schema(TWO_KINDS).parquet(path))
 
 
-def _position(max_depth: int, *ids: str) -> np.dtype:
-    words = ("words", "<i8", (max(max_depth, 1),))
-    return np.dtype([("node", "<i4"), words, *((name, "<i8") for name in ("symbol", *ids))])
+def _side_by_side(first: pa.RecordBatch, second: pa.RecordBatch) -> pa.Table:
+    """Packets of TWO_KINDS in one table, from which either can be read without the other."""
+    return _stacked(first, second.rename_columns(["other_shard", "other_packet"]))
 
 
-def _entrances(
-    symbols: np.ndarray,
+def _apart(both: DataFrame) -> list[DataFrame]:
+    """The inverse of ``_side_by_side``."""
+    kinds = both.select("shard", "packet"), both.select("other_shard", "other_packet")
+    return [kind.toDF("shard", "packet").where(F.col("shard").isNotNull()) for kind in kinds]
+
+
+def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (hashes & 0xFFFFFFFF) * parts >> 32
+
+
+def _branch_shards(
     contexts: Contexts,
-    is_open: np.ndarray,
-    max_depth: int,
-    kept_filter: Broadcast | None,
-) -> list[np.ndarray]:
-    """The ``branch_points`` at open hot nodes with their shards, less those the filter stops."""
-    places, nodes, depths = branches.branch_points(contexts, symbols, max_depth)
-    keys, enters = branches.child_keys(nodes, symbols[places - depths - 1]), is_open[nodes]
-    if kept_filter:
-        enters &= branches.may_be_kept(kept_filter.value, keys)
-    return [places[enters], nodes[enters], depths[enters], keys[enters] % (TURNS * contexts.shards)]
+    symbols: np.ndarray,
+    places: np.ndarray,
+    nodes: np.ndarray,
+    depths: np.ndarray,
+) -> np.ndarray:
+    """Where each position's branch lies. Its last word tells the turn, without any walk."""
+    keys = branches.child_keys(nodes, symbols[places - depths - 1])
+    return _part_of(symbols[places - 1], TURNS) * contexts.shards + _part_of(keys, contexts.shards)
 
 
 def _positions(
     texts: DataFrame,
     contexts: Contexts,
-    is_open: np.ndarray,
+    codebook: Broadcast,
     max_depth: int,
     turn: int,
-    turns: int,
     *ids: str,
     kept_filter: Broadcast | None = None,
 ) -> DataFrame:
-    """Packets for one turn's shards, of the positions that enter a branch at an open hot node."""
+    """One turn's positions that enter a branch, with the older words that the filter lets by."""
+    layout = position_layout(len(contexts.totals), max_depth, *ids)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
-            entrances = _entrances(symbols, contexts, is_open, max_depth, kept_filter)
-            at = np.flatnonzero(entrances[-1] % turns == turn)
-            places, nodes, depths, shards = (column[at] for column in entrances)
-            words = branches.older_words(symbols, places, depths, max_depth)
-            own_ids = [block[name].to_numpy()[owners(lengths)[places - 1]] for name in ids]
-            columns = nodes, words, symbols[places], *own_ids
-            yield pack(shards, _position(max_depth, *ids), *columns, per_row=STORED_RECORDS)
+            places = np.flatnonzero(_part_of(symbols[:-1], TURNS) == turn) + 1
+            nodes, depths = contexts.longest(symbols, places)
+            sent = branches.words_before(lengths, max_depth)[places] - depths
+            if kept_filter:
+                nearest = places - depths - 1
+                sent = branches.kept_levels(kept_filter.value, symbols, nodes, nearest, sent)
+            at = np.flatnonzero(sent > 0)
+            places, nodes, depths, sent = places[at], nodes[at], depths[at], sent[at]
+            shards = _branch_shards(contexts, symbols, places, nodes, depths)
+            own_ids = [np.repeat(block[name].to_numpy(), lengths)[places - 1] for name in ids]
+            columns = symbols, [places, depths, sent], nodes, *own_ids
+            yield pack_positions(shards, layout, codebook.value, *columns, per_row=SENT_RECORDS)
 
-    return texts.mapInArrow(deal, PACKETS)
+    return texts.mapInArrow(deal, POSITIONS)
+
+
+def _stacked(*batches: pa.RecordBatch) -> pa.Table:
+    """Rows of several kinds in one table, each null in the columns of the others."""
+    return pa.concat_tables(map(pa.table, batches), promote_options="default")
 
 
 def _stored(shard: pa.Scalar, layout: np.dtype, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -268,7 +315,7 @@ def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
         return merge_counts(*map(np.concatenate, zip(*parts, strict=True)))
 
     def dealt(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        nodes, symbols, seen = merged(parts)
+        nodes, symbols, seen = by_symbol(merged(parts))
         return pack(contexts.shard_of(nodes, symbols), COUNT, nodes, symbols, seen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,8 +334,10 @@ def _count_symbols(texts: DataFrame, contexts: Contexts) -> DataFrame:
     ) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            parts = [merged([*parts, unpack(batch, COUNT)])]
-        yield _stored(key[0], COUNT, parts[0])
+            if sum(len(part[0]) for part in parts[1:]) > RECORDS_AT_ONCE:
+                parts = [merged(parts)]
+            parts.append(unpack(batch, COUNT))
+        yield _stored(key[0], COUNT, by_symbol(merged(parts)))
 
     shards = spread(texts.mapInArrow(count, PACKETS), "shard").groupBy("shard")
     return materialize_and_release(shards.applyInArrow(total, PACKETS), "counts")
@@ -307,6 +356,7 @@ def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]
     """The keys and measures of each shard's most frequent entries, ``limit`` in all at most.
 
     A tenth of the room is reserved for the hottest, which get in however many shards there are.
+    An entry has a row of SUMS, and a last row of zeros stands for all other entries.
     """
     contexts, reserve = tree.contexts, limit // 10
 
@@ -320,7 +370,8 @@ def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]
     schema = "key long, n_known double, base_score double, score double"
     common = materialize_and_release(_by_shard(tree.counts, most_frequent, schema), "common")
     keys, *measures = common.toArrow().columns
-    return pd.Index(keys.to_numpy()), np.array([measure.to_numpy() for measure in measures])
+    rows = np.column_stack([np.ones(len(keys)), *(measure.to_numpy() for measure in measures)])
+    return pd.Index(keys.to_numpy()), np.vstack([rows, np.zeros(len(SUMS))])
 
 
 def score_texts(
@@ -336,49 +387,62 @@ def score_texts(
     A null text is empty. Rows without an id are left out, rows that share an id are one document
     (see ``identified``), other columns are ignored, and no rows give no rows.
     """
-    spark, contexts = docs.sparkSession, tree.contexts
+    spark, contexts, max_depth = docs.sparkSession, tree.contexts, tree.max_depth
     common = spark.sparkContext.broadcast(_common_entries(tree, broadcast_entries))
     partial = ", ".join(["doc_id long", *(f"{name} double" for name in SUMS)])
 
-    def sums(doc_ids: np.ndarray, measures: np.ndarray) -> pa.RecordBatch:
-        values = np.ones(len(doc_ids)), *measures
-        return _sums("doc_id", doc_ids, **dict(zip(SUMS, values, strict=True)))
+    def entering(symbols: np.ndarray, lengths: np.ndarray, *points: np.ndarray) -> pa.RecordBatch:
+        """How many of these positions each shard of branches may be sent."""
+        at = np.flatnonzero(branches.words_before(lengths, max_depth)[1:] > points[-1])
+        sent = np.bincount(_branch_shards(contexts, symbols, *(column[at] for column in points)))
+        return pa.record_batch([np.flatnonzero(sent), sent[sent > 0]], ["entered", "positions"])
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packets of requests for the rare symbols, and rows of sums for those known here."""
+        """Requests for the rare symbols, sums for those known here, and the load on branches."""
         common_keys, measures = common.value
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
-            states = np.zeros(len(symbols), np.int32)
-            for places, nodes in contexts.walk(symbols):
-                states[places] = nodes
-            wanted = states[1:], symbols[1:], block["doc_id"].to_numpy()[owners(lengths)]
-            entry = common_keys.get_indexer(wanted[0] ^ wanted[1])
-            rare = [column[entry < 0] for column in wanted]
-            known = sums(wanted[2][entry >= 0], measures[:, entry[entry >= 0]])
-            requests = pack(contexts.shard_of(*rare[:2]), REQUEST, *rare)
-            both = [pa.table(requests), pa.table(known)]
-            yield from pa.concat_tables(both, promote_options="default").to_batches()
+            places, starts = np.arange(1, len(symbols)), offsets_of(lengths)[:-1]
+            nodes, depths = contexts.longest(symbols, places)
+            entry = common_keys.get_indexer(nodes ^ symbols[1:])
+            sums = [np.add.reduceat(values, starts) for values in measures.take(entry, axis=0).T]
+            at = np.flatnonzero(entry < 0)
+            rare = nodes[at], symbols[at + 1], block["doc_id"].to_numpy()[owners(lengths)[at]]
+            yield from _stacked(
+                pack(contexts.shard_of(*rare[:2]), REQUEST, *rare, per_row=STORED_RECORDS),
+                pa.record_batch([block["doc_id"], *sums], ["doc_id", *SUMS]),
+                entering(symbols, lengths, places, nodes, depths),
+            ).to_batches()
 
     def score_rare(requests: pa.Table, packets: pa.Table) -> pa.Table:
         nodes, symbols, seen = unpack(packets, COUNT)
         *wanted, doc_ids = unpack(requests, REQUEST)
-        return pa.table(sums(doc_ids, contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)))
+        values = np.ones(len(doc_ids)), *contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)
+        return pa.table(_sums("doc_id", doc_ids, **dict(zip(SUMS, values, strict=True))))
 
     def by_document(parts: DataFrame) -> DataFrame:
         return parts.groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-    lifts = _score_branches(texts, tree)
-    sent = materialize(texts.mapInArrow(score_common, f"{PACKETS}, {partial}"), "packets")
-    asks = F.col("shard").isNotNull()
-    parts = [sent.where(~asks).select("doc_id", *SUMS), lifts]
-    for turn in range(TURNS):
-        asked = sent.where(F.col("shard") % TURNS == turn)
-        sizes = asked.select("shard", F.length("packet").alias("size"))
-        requests, counts = _split_busy_shards(asked, tree.counts, sizes)
-        answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
-        parts.append(materialize_and_release(by_document(answers), "answers"))
+    # The requests for rare symbols are answered and dropped before the branches get theirs.
+    with rolling_table(spark, "packets") as store, releasing_shuffles(spark):
+        schema = f"{PACKETS}, {partial}, entered long, positions long"
+        sent = store(texts.mapInArrow(score_common, schema))
+        common.unpersist()
+        measures = F.sum(F.length("packet")).alias("size"), F.sum("positions").alias("positions")
+        load = materialize(sent.groupBy("shard", "entered").agg(*measures), "load")
+        known = sent.where(F.col("doc_id").isNotNull()).select("doc_id", *SUMS)
+        parts = [materialize(known, "known")]
+        for turn in range(TURNS):
+            in_turn = F.col("shard") % TURNS == turn
+            asked = sent.where(in_turn).select("shard", "packet")
+            requests, counts = _split_busy_shards(asked, tree.counts, load.where(in_turn))
+            answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
+            parts.append(materialize(by_document(answers), "answers"))
+    kept_filter = _kept_filter(tree)
+    load = load.select(F.col("entered").cast("int").alias("shard"), "positions")
+    parts += [_score_branches(texts, tree, kept_filter, load, turn) for turn in range(TURNS)]
+    kept_filter.unpersist()
     totals = by_document(union_all(parts))
     whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
     return totals.withColumns(
@@ -387,52 +451,39 @@ def score_texts(
 
 
 def _kept_filter(tree: SuffixTree) -> Broadcast:
-    """A Bloom filter of fixed size that holds the first context of every kept branch."""
+    """A Bloom filter of fixed size that holds every kept context of the branches."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, levels, keys, symbols, _ in (unpack(batch, branches.LIFT) for batch in batches):
-            firsts = keys[(levels == 0) & (symbols == branches.NO_WORD)]
-            yield pa.record_batch(branches.filter_places(firsts), ["word", "bits"])
+        for _, keys in (unpack(batch, CONTEXT) for batch in batches):
+            yield pa.record_batch(branches.filter_places(keys), ["word", "bits"])
 
-    marks = tree.lifts.mapInArrow(places, "word long, bits long")
+    marks = tree.branch_contexts.mapInArrow(places, "word long, bits long")
     words, bits = marks.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
     kept_filter = np.zeros(branches.FILTER_WORDS, np.int64)
     kept_filter[words.to_numpy()] = bits.to_numpy()
     return tree.lifts.sparkSession.sparkContext.broadcast(kept_filter)
 
 
-def _score_branches(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """What the branches add to each document's ``score``, in a row per turn."""
-    shape, kept_filter = (tree.contexts, tree.has_branches, tree.max_depth), _kept_filter(tree)
-    layout, schema = _position(tree.max_depth, "doc_id"), "doc_id long, score double"
+def _score_branches(
+    texts: DataFrame, tree: SuffixTree, kept_filter: Broadcast, load: DataFrame, turn: int
+) -> DataFrame:
+    """What one turn's branches add to each document's ``score``."""
+    contexts, codebook = tree.contexts, tree.codebook
+    layout = position_layout(len(contexts.totals), tree.max_depth, "doc_id")
 
     def lift(requests: pa.Table, packets: pa.Table) -> pa.Table:
-        *wanted, doc_ids = unpack(requests, layout)
+        *wanted, doc_ids = unpack_positions(requests, layout, codebook.value)
         lifts = branches.total_lifts(unpack(packets, branches.LIFT), *wanted)
-        return pa.table(_sums("doc_id", doc_ids[lifts != 0], score=lifts[lifts != 0]))
+        return pa.table(_sums("doc_id", doc_ids, score=lifts))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that each shard will be sent, and without a shard those of all positions."""
-        for block in text_blocks(batches):
-            symbols = symbols_of(block["text"])[0]
-            sent = np.bincount(_entrances(symbols, *shape, kept_filter)[-1])
-            shards = np.flatnonzero(sent)
-            sizes = np.append(sent[shards], len(symbols)) * layout.itemsize
-            yield pa.record_batch([pa.array([*shards, None], pa.int32()), sizes], ["shard", "size"])
-
-    sizes = texts.mapInArrow(count, "shard int, size long").groupBy("shard").sum("size")
-    sizes = materialize(sizes.toDF("shard", "size"), "sizes")
-    asks = F.col("shard").isNotNull()
-    sent_share = F.sum(F.when(asks, F.col("size"))) / F.sum(F.when(~asks, F.col("size")))
-    turns, lifted = sizes.agg(F.ceil(sent_share / SCORED_PER_TURN)).first()[0] or 1, []
-    for turn in range(turns):
-        sent = _positions(texts, *shape, turn, turns, "doc_id", kept_filter=kept_filter)
-        own_sizes = sizes.where(F.col("shard") % turns == turn)
-        requests, lifts = _split_busy_shards(sent, tree.lifts, own_sizes)
-        sums = requests.cogroup(lifts).applyInArrow(lift, schema).groupBy("doc_id").sum("score")
-        lifted.append(materialize_and_release(sums.toDF("doc_id", "score"), "lifted"))
-    kept_filter.unpersist()
-    return union_all(lifted)
+    in_turn = F.col("shard").between(turn * contexts.shards, (turn + 1) * contexts.shards - 1)
+    sizes = load.where(in_turn).withColumn("size", F.col("positions") * layout.itemsize)
+    shape = contexts, codebook, tree.max_depth
+    sent = _positions(texts, *shape, turn, "doc_id", kept_filter=kept_filter)
+    requests, lifts = _split_busy_shards(sent, tree.lifts.where(in_turn), sizes)
+    sums = requests.cogroup(lifts).applyInArrow(lift, "doc_id long, score double")
+    sums = sums.groupBy("doc_id").agg(F.sum("score").alias("score"))
+    return materialize_and_release(sums, "lifted")
 
 
 def _split_busy_shards(
@@ -448,7 +499,7 @@ def _split_busy_shards(
     )
     return [
         lookup_join(rows, demand, ["shard"], "inner", shards)
-        .select("shard", part.alias("part"), "packet")
+        .select(*rows.columns, part.alias("part"))
         .groupBy("shard", "part")
         for rows, part in parts
     ]
