@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData, PandasCogroupedOps
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, long_text, words_of
 from tillworks.llm import branches, suffix_tree
+from tillworks.llm.arrays import BLOCK_BYTES
 from tillworks.llm.branches import LIFT, NO_WORD
 from tillworks.llm.packets import unpack
 from tillworks.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
@@ -195,6 +197,58 @@ def test_partial_scores_are_rows_that_spark_adds_up(spark, tree, capsys):
     assert "FlatMapGroupsInArrow" not in plan
 
 
+@pytest.fixture
+def rows_made_with(monkeypatch):
+    """Start a list of the number of rows from each grouped step that returns these columns."""
+
+    def watch(*columns: str) -> list[int]:
+        made = []
+
+        def counting(apply):
+            def applied(*arguments):
+                rows = apply(*arguments)
+                if set(columns) <= set(rows.columns):
+                    made.append(rows.toArrow().num_rows)
+                return rows
+
+            return applied
+
+        for kind in (GroupedData, PandasCogroupedOps):
+            monkeypatch.setattr(kind, "applyInArrow", counting(kind.applyInArrow))
+        return made
+
+    return watch
+
+
+def test_a_document_makes_a_few_rows_however_many_shards_it_needs(spark, tree, rows_made_with):
+    texts = [" ".join(map(made_up_text, range(seed, seed + 30))) for seed in range(300)]
+    made, plain = rows_made_with("doc_id"), PlainTree(TRAINING)
+    found = measures(score_texts(documents(spark, texts).coalesce(2), tree, broadcast_entries=0))
+    assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+    assert len(texts) <= max(made) < 1.2 * len(texts)
+
+
+def test_many_shuffle_partitions_do_not_multiply_the_partial_gains(
+    spark, configure, rows_made_with
+):
+    made, cores = rows_made_with("node", "gain"), spark.sparkContext.defaultParallelism
+    for partitions in (cores, 4 * cores):
+        configure("spark.sql.shuffle.partitions", partitions)
+        tree = train_suffix_tree(documents(spark, TRAINING), SETTINGS)
+    assert made[0] == made[1] > 0
+    texts, plain = TRAINING[280:], PlainTree(TRAINING)
+    found = measures(score_texts(documents(spark, texts), tree, broadcast_entries=0))
+    assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+
+
+def test_a_task_with_several_bundles_scores_each_document_as_its_own(spark, tree):
+    kinds = [" ".join(map(made_up_text, range(seed, seed + 150))) for seed in range(7)]
+    plain = PlainTree(TRAINING)
+    found = measures(score_texts(documents(spark, kinds * 130).coalesce(1), tree, 50))
+    assert sum(map(len, kinds * 130)) > 2 * BLOCK_BYTES
+    assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in kinds] * 130
+
+
 def test_context_helps_on_held_out_texts_and_a_long_one_is_scored_whole(spark, tree):
     texts = [*map(made_up_text, range(500, 600)), f"{long_text()} river"]
     *held_out, long = measures(score_texts(documents(spark, texts), tree))

@@ -48,17 +48,21 @@ def kept_levels(
     nodes: np.ndarray,
     nearest: np.ndarray,
     room: np.ndarray,
-) -> np.ndarray:
-    """By how many of ``room`` words, from ``nearest`` back, a kept context may outgrow a node."""
+) -> list[np.ndarray]:
+    """By how many of ``room`` words, from ``nearest`` back, a kept context may outgrow a node.
+
+    Also returns the key of the context that is so long.
+    """
     levels, at = np.zeros(len(nodes), np.int32), np.flatnonzero(room)
-    keys, level = nodes[at], 0
+    keys, level, longest = nodes[at], 0, np.zeros(len(nodes), np.int64)
     while len(at):
         keys = child_keys(keys, symbols[nearest[at] - level])
         passed, level = np.flatnonzero(may_be_kept(kept_filter, keys)), level + 1
-        levels[at[passed]] = level
-        passed = passed[room[at[passed]] > level]
         at, keys = at[passed], keys[passed]
-    return levels
+        levels[at], longest[at] = level, keys
+        passed = np.flatnonzero(room[at] > level)
+        at, keys = at[passed], keys[passed]
+    return [levels, longest]
 
 
 def grow(nodes: np.ndarray, words: np.ndarray, symbols: np.ndarray, min_count: int) -> list:

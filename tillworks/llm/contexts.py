@@ -59,10 +59,13 @@ class Contexts:
     totals: np.ndarray  # symbols seen after the context
     kinds: np.ndarray  # distinct ones among them
     discount: float
-    shards: int
+    shards: int  # of the counts after these nodes
+    branch_shards: int  # in each turn
 
     @classmethod
-    def of(cls, contexts: Sequence[tuple], discount: float, shards: int) -> "Contexts":
+    def of(
+        cls, contexts: Sequence[tuple], discount: float, shards: int, branch_shards: int
+    ) -> "Contexts":
         """The tree of these contexts, oldest symbol first, among which is every suffix of each."""
         ordered = sorted(contexts, key=lambda context: (len(context), context))
         numbers = {context: number for number, context in enumerate([(), *ordered])}
@@ -74,7 +77,8 @@ class Contexts:
         children, zeros = (
             Lookup(edges, np.arange(1, len(numbers))), np.zeros(len(numbers), np.int64)
         )
-        return cls(children, ancestors, np.ones(len(numbers), bool), zeros, zeros, discount, shards)
+        is_kept = np.ones(len(numbers), bool)
+        return cls(children, ancestors, is_kept, zeros, zeros, discount, shards, branch_shards)
 
     @property
     def depths(self) -> np.ndarray:

@@ -31,6 +31,11 @@ class Codebook:
         codes = self.slots[words >> (64 - SLOT_BITS)]
         return codes * (self.words.take(codes) == words)
 
+    def shortened(self, words: np.ndarray) -> np.ndarray:
+        """Each word's code, which compresses well, or its hash if it has none."""
+        codes = self.codes_of(words)
+        return np.where(codes == UNCODED, words, codes)
+
 
 def position_layout(nodes: int, max_depth: int, *ids: str) -> np.dtype:
     """The codes of a symbol and its older words, one of so many hot ``nodes``, and any ids."""

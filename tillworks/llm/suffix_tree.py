@@ -16,13 +16,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import branches
-from tillworks.llm.arrays import lists, offsets_of, owners, text_blocks
+from tillworks.llm.arrays import lists, offsets_of, text_blocks
 from tillworks.llm.contexts import END, ROOT, Contexts, Lookup, by_symbol, merge_counts, symbols_of
 from tillworks.llm.frames import identified, materialize_and_release, releasing_shuffles
+from tillworks.llm.lookups import (
+    REPLIES,
+    TICKET,
+    USE_BYTES,
+    answered,
+    distinct_requests,
+    document_sums,
+    with_uses,
+)
 from tillworks.llm.packets import PACKETS, pack, unpack
 from tillworks.llm.positions import (
     CODED_WORDS,
@@ -37,6 +46,8 @@ from tillworks.session import task_count
 from tillworks.sources.scratch import materialize, rolling_table, scratch_path, scratch_scope
 
 TOKENS_PER_SHARD = 2_000_000
+# A shard of counts reports sums for every hot node, which pays only with this many tokens for each.
+TOKENS_PER_NODE_SUM = 100
 RECORDS_AT_ONCE = 500_000
 # Stored packets are small, since Spark reads several thousand rows of a file at a time.
 STORED_RECORDS = 256
@@ -48,7 +59,7 @@ TURNS = 3
 # A word with less than this share of all positions is not worth a code. It changes no score.
 CODED_SHARE = 5e-7
 COUNT = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("count", "<i8")])
-REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("doc_id", "<i8")])
+REQUEST = np.dtype([("node", "<i4"), ("symbol", "<i8")])
 QUESTION = np.dtype([("node", "<i4"), ("symbol", "<i8"), ("asker", "<i4")])
 ANSWER = np.dtype([("key", "<i8"), ("probability", "<f8"), ("left_out", "<f8")])
 CONTEXT = np.dtype([("node", "<i4"), ("context", "<i8")])
@@ -72,7 +83,7 @@ class SuffixTree:
 
     contexts: Contexts
     counts: DataFrame
-    lifts: DataFrame
+    lifts: DataFrame  # with their symbols as the codebook shortens them
     branch_contexts: DataFrame  # packets that only name the contexts among the lifts
     has_branches: np.ndarray  # by hot node
     max_depth: int
@@ -96,8 +107,8 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         raise ValueError("discount must be between 0 and 1, min_count above 1, hot_share above 0")
     texts = docs.select("text")
     tokens, candidates = _candidates(texts, settings)
-    shards = max(task_count(docs.sparkSession), -(-tokens // TOKENS_PER_SHARD))
-    contexts = Contexts.of(candidates, settings.discount, shards)
+    shards = _shard_counts(docs.sparkSession, tokens, len(candidates) + 1)
+    contexts = Contexts.of(candidates, settings.discount, *shards)
     counts = _count_symbols(texts, contexts)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +141,13 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     return SuffixTree(kept, counts, lifts, named, has_branches, settings.max_depth, codebook)
 
 
+def _shard_counts(spark: SparkSession, tokens: int, nodes: int) -> tuple[int, int]:
+    """How many shards hold the counts of the hot nodes, and how many a turn's branches."""
+    needed, tasks = -(-tokens // TOKENS_PER_SHARD), task_count(spark)
+    useful = max(spark.sparkContext.defaultParallelism, tokens // (nodes * TOKENS_PER_NODE_SUM))
+    return max(needed, TURNS, min(tasks, useful)), max(needed, tasks)
+
+
 def _codebook(counts: DataFrame, tokens: int) -> Broadcast:
     """A ``Codebook`` of the most frequent symbols."""
 
@@ -172,7 +190,8 @@ def _train_branches(
     def prune(key: tuple[pa.Scalar, ...], entries: pa.Table, answers: pa.Table) -> pa.Table:
         columns = unpack(entries, branches.ENTRY), unpack(answers, ANSWER)
         lifts = branches.kept_lifts(*columns, settings.discount, settings.min_divergence)
-        nodes, _, keys, symbols, _ = lifts
+        nodes, levels, keys, symbols, values = lifts
+        lifts = [nodes, levels, keys, codebook.value.shortened(symbols), values]
         named = [column[symbols == branches.NO_WORD] for column in (nodes, keys)]
         return _side_by_side(_stored(key[0], branches.LIFT, lifts), _stored(key[0], CONTEXT, named))
 
@@ -216,7 +235,8 @@ def _branch_shards(
 ) -> np.ndarray:
     """Where each position's branch lies. Its last word tells the turn, without any walk."""
     keys = branches.child_keys(nodes, symbols[places - depths - 1])
-    return _part_of(symbols[places - 1], TURNS) * contexts.shards + _part_of(keys, contexts.shards)
+    shards = contexts.branch_shards
+    return _part_of(symbols[places - 1], TURNS) * shards + _part_of(keys, shards)
 
 
 def _positions(
@@ -225,28 +245,47 @@ def _positions(
     codebook: Broadcast,
     max_depth: int,
     turn: int,
-    *ids: str,
     kept_filter: Broadcast | None = None,
 ) -> DataFrame:
-    """One turn's positions that enter a branch, with the older words that the filter lets by."""
-    layout = position_layout(len(contexts.totals), max_depth, *ids)
+    """One turn's positions that enter a branch.
+
+    With a filter they are requests (see ``lookups``), with the older words that it lets by.
+    """
+    layout = position_layout(len(contexts.totals), max_depth)
+
+    def in_turn(symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """The places, their hot nodes and depths, and how many older words each has."""
+        places = np.flatnonzero(_part_of(symbols[:-1], TURNS) == turn) + 1
+        nodes, depths = contexts.longest(symbols, places)
+        return [places, nodes, depths, branches.words_before(lengths, max_depth)[places] - depths]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             symbols, lengths = symbols_of(block["text"])
-            places = np.flatnonzero(_part_of(symbols[:-1], TURNS) == turn) + 1
-            nodes, depths = contexts.longest(symbols, places)
-            sent = branches.words_before(lengths, max_depth)[places] - depths
-            if kept_filter:
-                nearest = places - depths - 1
-                sent = branches.kept_levels(kept_filter.value, symbols, nodes, nearest, sent)
-            at = np.flatnonzero(sent > 0)
-            places, nodes, depths, sent = places[at], nodes[at], depths[at], sent[at]
+            found = in_turn(symbols, lengths)
+            at = np.flatnonzero(found[-1] > 0)
+            places, nodes, depths, sent = (column[at] for column in found)
             shards = _branch_shards(contexts, symbols, places, nodes, depths)
-            own_ids = [np.repeat(block[name].to_numpy(), lengths)[places - 1] for name in ids]
-            columns = symbols, [places, depths, sent], nodes, *own_ids
+            columns = symbols, [places, depths, sent], nodes
             yield pack_positions(shards, layout, codebook.value, *columns, per_row=SENT_RECORDS)
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            doc_ids, (symbols, lengths) = block["doc_id"].to_numpy(), symbols_of(block["text"])
+            places, nodes, depths, room = in_turn(symbols, lengths)
+            nearest = places - depths - 1
+            sent, keys = branches.kept_levels(kept_filter.value, symbols, nodes, nearest, room)
+            at = np.flatnonzero(sent > 0)
+            places, nodes, depths, sent = places[at], nodes[at], depths[at], sent[at]
+            shards = _branch_shards(contexts, symbols, places, nodes, depths)
+            one, uses = distinct_requests(keys[at] ^ symbols[places], shards)
+            columns = codebook.value, symbols, [places[one], depths[one], sent[one]], nodes[one]
+            requests = pack_positions(shards[one], layout, *columns, per_row=SENT_RECORDS)
+            yield from with_uses(requests, layout, uses, np.repeat(doc_ids, lengths)[places - 1])
+
+    if kept_filter:
+        # A task that is repeated must number its requests as it did before.
+        return texts.sortWithinPartitions("doc_id").mapInArrow(ask, f"{POSITIONS}, {TICKET}")
     return texts.mapInArrow(deal, POSITIONS)
 
 
@@ -356,7 +395,7 @@ def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]
     """The keys and measures of each shard's most frequent entries, ``limit`` in all at most.
 
     A tenth of the room is reserved for the hottest, which get in however many shards there are.
-    An entry has a row of SUMS, and a last row of zeros stands for all other entries.
+    An entry has a row of measures, and a last row of zeros stands for all other entries.
     """
     contexts, reserve = tree.contexts, limit // 10
 
@@ -370,8 +409,8 @@ def _common_entries(tree: SuffixTree, limit: int) -> tuple[pd.Index, np.ndarray]
     schema = "key long, n_known double, base_score double, score double"
     common = materialize_and_release(_by_shard(tree.counts, most_frequent, schema), "common")
     keys, *measures = common.toArrow().columns
-    rows = np.column_stack([np.ones(len(keys)), *(measure.to_numpy() for measure in measures)])
-    return pd.Index(keys.to_numpy()), np.vstack([rows, np.zeros(len(SUMS))])
+    rows = np.column_stack([measure.to_numpy() for measure in measures])
+    return pd.Index(keys.to_numpy()), np.vstack([rows, np.zeros(len(measures))])
 
 
 def score_texts(
@@ -382,7 +421,7 @@ def score_texts(
     Also returns ``n_tokens`` with the end, how many of them were seen in training (``n_known``),
     ``base_score`` under the root alone, and the ``perplexity``. The most frequent entries, at most
     ``broadcast_entries``, are looked up in the tasks, which keeps hot words out of the shuffle. The
-    other symbols are sent to their shards, so that number changes the plan and never a score.
+    others are fetched from their shards, so that number changes the plan and never a score.
 
     A null text is empty. Rows without an id are left out, rows that share an id are one document
     (see ``identified``), other columns are ignored, and no rows give no rows.
@@ -397,36 +436,44 @@ def score_texts(
         sent = np.bincount(_branch_shards(contexts, symbols, *(column[at] for column in points)))
         return pa.record_batch([np.flatnonzero(sent), sent[sent > 0]], ["entered", "positions"])
 
+    def ask(nodes: np.ndarray, symbols: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A bundle of requests for each turn."""
+        shards, keys = contexts.shard_of(nodes, symbols), nodes ^ symbols
+        turns = shards % TURNS
+        for at in (np.flatnonzero(turns == turn) for turn in range(TURNS)):
+            one, uses = distinct_requests(keys[at], shards[at])
+            one = at[one]
+            requests = pack(shards[one], REQUEST, nodes[one], symbols[one], per_row=STORED_RECORDS)
+            yield from with_uses(requests, REQUEST, uses, ids[at])
+
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Requests for the rare symbols, sums for those known here, and the load on branches."""
         common_keys, measures = common.value
         for block in text_blocks(batches):
-            symbols, lengths = symbols_of(block["text"])
+            doc_ids, (symbols, lengths) = block["doc_id"].to_numpy(), symbols_of(block["text"])
             places, starts = np.arange(1, len(symbols)), offsets_of(lengths)[:-1]
             nodes, depths = contexts.longest(symbols, places)
             entry = common_keys.get_indexer(nodes ^ symbols[1:])
             sums = [np.add.reduceat(values, starts) for values in measures.take(entry, axis=0).T]
             at = np.flatnonzero(entry < 0)
-            rare = nodes[at], symbols[at + 1], block["doc_id"].to_numpy()[owners(lengths)[at]]
             yield from _stacked(
-                pack(contexts.shard_of(*rare[:2]), REQUEST, *rare, per_row=STORED_RECORDS),
-                pa.record_batch([block["doc_id"], *sums], ["doc_id", *SUMS]),
+                *ask(nodes[at], symbols[at + 1], np.repeat(doc_ids, lengths)[at]),
+                pa.record_batch([doc_ids, lengths.astype(float), *sums], ["doc_id", *SUMS]),
                 entering(symbols, lengths, places, nodes, depths),
             ).to_batches()
 
-    def score_rare(requests: pa.Table, packets: pa.Table) -> pa.Table:
+    def score_rare(rows: pa.Table, packets: pa.Table) -> pa.Table:
         nodes, symbols, seen = unpack(packets, COUNT)
-        *wanted, doc_ids = unpack(requests, REQUEST)
-        values = np.ones(len(doc_ids)), *contexts.measures(Lookup(nodes ^ symbols, seen), *wanted)
-        return pa.table(_sums("doc_id", doc_ids, **dict(zip(SUMS, values, strict=True))))
 
-    def by_document(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
+        def measured(requests: pa.Table) -> np.ndarray:
+            return contexts.measures(Lookup(nodes ^ symbols, seen), *unpack(requests, REQUEST))
+
+        return answered(rows, REQUEST, measured)
 
     texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
     # The requests for rare symbols are answered and dropped before the branches get theirs.
     with rolling_table(spark, "packets") as store, releasing_shuffles(spark):
-        schema = f"{PACKETS}, {partial}, entered long, positions long"
+        schema = f"{PACKETS}, {TICKET}, {partial}, entered long, positions long"
         sent = store(texts.mapInArrow(score_common, schema))
         common.unpersist()
         measures = F.sum(F.length("packet")).alias("size"), F.sum("positions").alias("positions")
@@ -435,15 +482,15 @@ def score_texts(
         parts = [materialize(known, "known")]
         for turn in range(TURNS):
             in_turn = F.col("shard") % TURNS == turn
-            asked = sent.where(in_turn).select("shard", "packet")
+            asked = sent.where(in_turn).select("shard", "packet", "ticket")
             requests, counts = _split_busy_shards(asked, tree.counts, load.where(in_turn))
-            answers = requests.cogroup(counts).applyInArrow(score_rare, partial)
-            parts.append(materialize(by_document(answers), "answers"))
+            replies = requests.cogroup(counts).applyInArrow(score_rare, REPLIES)
+            parts.append(materialize(document_sums(replies, SUMS[1:]), "answers"))
     kept_filter = _kept_filter(tree)
     load = load.select(F.col("entered").cast("int").alias("shard"), "positions")
     parts += [_score_branches(texts, tree, kept_filter, load, turn) for turn in range(TURNS)]
     kept_filter.unpersist()
-    totals = by_document(union_all(parts))
+    totals = union_all(parts).groupBy("doc_id").sum(*SUMS).toDF("doc_id", *SUMS)
     whole = {name: F.col(name).cast("long") for name in SUMS[:2]}
     return totals.withColumns(
         whole | {"perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))}
@@ -468,22 +515,24 @@ def _score_branches(
     texts: DataFrame, tree: SuffixTree, kept_filter: Broadcast, load: DataFrame, turn: int
 ) -> DataFrame:
     """What one turn's branches add to each document's ``score``."""
-    contexts, codebook = tree.contexts, tree.codebook
-    layout = position_layout(len(contexts.totals), tree.max_depth, "doc_id")
-
-    def lift(requests: pa.Table, packets: pa.Table) -> pa.Table:
-        *wanted, doc_ids = unpack_positions(requests, layout, codebook.value)
-        lifts = branches.total_lifts(unpack(packets, branches.LIFT), *wanted)
-        return pa.table(_sums("doc_id", doc_ids, score=lifts))
-
-    in_turn = F.col("shard").between(turn * contexts.shards, (turn + 1) * contexts.shards - 1)
-    sizes = load.where(in_turn).withColumn("size", F.col("positions") * layout.itemsize)
-    shape = contexts, codebook, tree.max_depth
-    sent = _positions(texts, *shape, turn, "doc_id", kept_filter=kept_filter)
+    contexts, codebook, shards = tree.contexts, tree.codebook, tree.contexts.branch_shards
+    layout = position_layout(len(contexts.totals), tree.max_depth)
+
+    def lift(rows: pa.Table, packets: pa.Table) -> pa.Table:
+        def lifted(requests: pa.Table) -> list[np.ndarray]:
+            nodes, words, symbols = unpack_positions(requests, layout, codebook.value)
+            wanted = nodes, words, codebook.value.shortened(symbols)
+            return [branches.total_lifts(unpack(packets, branches.LIFT), *wanted)]
+
+        return answered(rows, layout, lifted)
+
+    in_turn = F.col("shard").between(turn * shards, (turn + 1) * shards - 1)
+    position_bytes = layout.itemsize + USE_BYTES
+    sizes = load.where(in_turn).withColumn("size", F.col("positions") * position_bytes)
+    sent = _positions(texts, contexts, codebook, tree.max_depth, turn, kept_filter)
     requests, lifts = _split_busy_shards(sent, tree.lifts.where(in_turn), sizes)
-    sums = requests.cogroup(lifts).applyInArrow(lift, "doc_id long, score double")
-    sums = sums.groupBy("doc_id").agg(F.sum("score").alias("score"))
-    return materialize_and_release(sums, "lifted")
+    replies = requests.cogroup(lifts).applyInArrow(lift, REPLIES)
+    return materialize_and_release(document_sums(replies, ["score"]), "lifted")
 
 
 def _split_busy_shards(
